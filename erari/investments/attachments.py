@@ -27,8 +27,8 @@ def _files_under(key: str) -> Column:
     return F.transform(F.coalesce(as_list(value(key)), F.array()), described)
 
 
-def manifest(projects: DataFrame) -> DataFrame:
-    """One row per attachment that has content, numbered per project and target, with its ``file_text``."""
+def manifest(projects: DataFrame, collection_id: str) -> DataFrame:
+    """One upload record per attachment that has content, numbered per project and target."""
 
     def with_content(keys: tuple[str, ...]) -> Column:
         return F.filter(F.concat(*map(_files_under, keys)), lambda file: ~is_blank(file.file_text))
@@ -43,13 +43,9 @@ def manifest(projects: DataFrame) -> DataFrame:
             (F.col("position") + 1).alias("item_no"),
             "file.source_key",
             *(as_text(F.col("file")[name]).alias(name) for name in _DESCRIBED_BY),
+            F.lit(collection_id).alias("collection_id"),
+            json_record(id=F.col("file.attachment_id"), code=F.col("file.attachment_code")).alias("description"),
             F.replace(F.replace("file.file_text", F.lit("\r")), F.lit("\n")).alias("file_text"),
         )
         .withColumns({"file_chars": F.length("file_text").cast("bigint"), "file_sha256": F.sha2("file_text", 256)})
     )
-
-
-def upload_records(attachments: DataFrame, collection_id: str) -> DataFrame:
-    """Add to a :func:`manifest` what else an upload needs: the collection and a description."""
-    description = json_record(id=F.col("attachment_id"), code=F.col("attachment_code"))
-    return attachments.withColumns({"collection_id": F.lit(collection_id), "description": description})

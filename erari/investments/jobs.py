@@ -59,7 +59,11 @@ class Prepared:
 
 
 def refresh_investments(
-    inputs: Inputs, output: str, selection: Selection = EVERYTHING, collection_id: str = DEFAULT_COLLECTION
+    inputs: Inputs,
+    output: str,
+    selection: Selection = EVERYTHING,
+    collection_id: str = DEFAULT_COLLECTION,
+    kept_codes: DataFrame | None = None,
 ) -> DataFrame:
     """The whole investments job. Returns all projects that remain, each created, updated or untouched."""
     prepared, table = run_together(
@@ -69,7 +73,7 @@ def refresh_investments(
     (_, changes), deleted = run_together(
         inputs.spark,
         lambda: _write_outbox(prepared, stored, output),
-        lambda: _write_deletions(prepared.entries, stored, inputs, output),
+        lambda: _write_deletions(prepared.entries, stored, inputs, output, kept_codes),
     )
     table.replace(_with_ids(changes, stored, inputs), cleared=deleted)
     remaining = with_status(changes, stored, "stored_id", removed=deleted)
@@ -215,7 +219,7 @@ def _add_missing_terms(uses: DataFrame, inputs: Inputs, output: str) -> DataFram
 
 
 def _write_manifest(projects: DataFrame, organizations: DataFrame, output: str, collection_id: str) -> DataFrame:
-    records = attachments.upload_records(attachments.manifest(projects), collection_id)
+    records = attachments.manifest(projects, collection_id)
     return ATTACHMENTS.at(projects.sparkSession, output).replace(records, cleared=organizations)
 
 
@@ -231,10 +235,7 @@ def _write_deletions(
 ) -> DataFrame:
     # What an earlier run deleted but the portal still lists is asked for again, not one more of its copies.
     still_listed = sync.stored_investments(inputs.table("stored_projects")).join(stored, "stored_id", "left_anti")
-    codes = sync.listed_codes(entries)
-    if kept_codes is not None:
-        codes = codes.unionByName(kept_codes)
-    unlisted = sync.deletions(entries, codes, union_all([stored, still_listed]))
+    unlisted = sync.deletions(entries, sync.listed_codes(entries, kept_codes), union_all([stored, still_listed]))
     skipped = sync.index_health(entries).filter(~F.col("readable")).select(*_ORGANIZATION)
     return run_together(
         inputs.spark,

@@ -38,9 +38,10 @@ def outbox(actions: DataFrame) -> DataFrame:
     return actions.filter(F.col("action").isin(CREATE, UPDATE))
 
 
-def listed_codes(entries: DataFrame) -> DataFrame:
-    """The public codes of all entries of all index documents, once each."""
-    return entries.select("organization_id", F.col("code").alias("external_id")).dropna().distinct()
+def listed_codes(entries: DataFrame, kept_codes: DataFrame | None = None) -> DataFrame:
+    """The public codes of all entries of all index documents, and any that are kept by hand, once each."""
+    codes = entries.select("organization_id", F.col("code").alias("external_id")).dropna()
+    return (codes if kept_codes is None else codes.unionByName(kept_codes)).distinct()
 
 
 def index_health(entries: DataFrame) -> DataFrame:

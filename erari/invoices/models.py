@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from erari.budgets.rows import EXPENSE, kind, label_code, label_name
 from erari.functions.numbers import or_zero, ratio
-from erari.functions.text import strip, unless_empty
+from erari.functions.text import or_empty, strip, unless_empty
 from erari.invoices.cleaning import invoices, with_delay
 from erari.invoices.payments import PAYMENT_TERM_DAYS
 from erari.operators.effects import fit_effects, with_score
@@ -150,12 +150,13 @@ def _habits() -> Column:
 
 
 def _phrases(text: str) -> Column:
-    """The words of a text and the pairs of adjacent ones, in order. Words under three letters are left out."""
-    words = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"\p{L}[\p{L}·]{2,}"), 0)
+    """Each word of three or more letters, alone and paired with the word before or the start of the text."""
+    words = F.regexp_extract_all(F.lower(or_empty(text)), F.lit(r"\p{L}[\p{L}·]{2,}"), 0)
 
     def with_pairs(all_words: Column) -> Column:
-        return F.flatten(
-            F.transform(all_words, lambda word, no: F.array(word, F.concat(word, F.lit(" "), F.get(all_words, no + 1))))
-        )
+        def alone_and_paired(word: Column, no: Column) -> Column:
+            return F.array(word, F.concat(or_empty(F.get(all_words, no - 1)), F.lit(" "), word))
+
+        return F.flatten(F.transform(all_words, alone_and_paired))
 
     return F.flatten(F.transform(F.array(words), with_pairs))

@@ -25,6 +25,7 @@ def deliver_all(
     endpoints: Endpoints = Endpoints(),
     collection_id: str = DEFAULT_COLLECTION,
     page_size: int = DEFAULT_PAGE_SIZE,
+    kept_codes: DataFrame | None = None,
 ) -> DataFrame:
     """Deliver in four waves and return all receipts.
 
@@ -51,7 +52,7 @@ def deliver_all(
     )
     outbox = sync.outbox(sync.upsert_actions(staged(_answered_documents(prepared, waves[0])), stored))
     deliver(requests.project_requests(outbox, endpoints), _after(waves, requests.plan_requests(pages, 1, endpoints)))
-    deletions = sync.deletions(prepared.entries, sync.listed_codes(prepared.entries), stored)
+    deletions = sync.deletions(prepared.entries, sync.listed_codes(prepared.entries, kept_codes), stored)
     deliver(_after(waves, requests.deletion_requests(deletions, endpoints), requests.plan_requests(pages, 2, endpoints)))
     deliver(_after(waves, requests.announcements(union_all(waves), endpoints)))
     return union_all(waves)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erari.filesystem import Folder
+from erari.sources import files
 from erari.sources.lookups import Lookups
 from erari.sources.schemas import SCHEMAS
 
@@ -26,7 +27,11 @@ _LARGEST_SPREAD_TABLE = 1024**3
 
 @dataclass(frozen=True)
 class Inputs:
-    """The tables ``<folder>/<name>.parquet``, each a file or a folder. ``given`` frames take their place."""
+    """The input tables of a folder.
+
+    A table is the ``given`` frame of its name, or else ``<folder>/<name>.parquet`` (a file or a
+    folder), or else read from the downloaded files in the folder; see :mod:`erari.sources.files`.
+    """
 
     spark: SparkSession
     folder: str
@@ -38,6 +43,8 @@ class Inputs:
     def table(self, name: str) -> DataFrame:
         if name in self.given:
             return self.given[name]
+        if name in files.READERS and not Folder(self.spark, self.folder).has(f"{name}.parquet"):
+            return files.READERS[name](self.spark, self.folder)
         rows = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
         return self._spread(rows, name) if name in _SPREAD_KEYS else rows
 
@@ -50,12 +57,12 @@ class Inputs:
 
     def _spread(self, rows: DataFrame, name: str) -> DataFrame:
         """Share out a small table that comes in too few files to occupy the cores. Large ones stay as they lie."""
-        files, cores = len(rows.inputFiles()), self.spark.sparkContext.defaultParallelism
-        if 2 * files > cores:
+        file_count, cores = len(rows.inputFiles()), self.spark.sparkContext.defaultParallelism
+        if 2 * file_count > cores:
             return rows
         size = Folder(self.spark, self.path(name)).size()
         tasks = min(cores, size // _BYTES_WORTH_A_TASK)
-        if size > _LARGEST_SPREAD_TABLE or tasks <= files:
+        if size > _LARGEST_SPREAD_TABLE or tasks <= file_count:
             return rows
         return rows.repartition(tasks, *_SPREAD_KEYS[name])
 

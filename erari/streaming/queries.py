@@ -19,7 +19,10 @@ def invoice_monthly_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def invoice_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Invoice rows delivered more than once, however far apart."""
-    return jobs.INVOICE_REPEATS.replay(Inputs(spark, folder), scratch_folder(spark)).drop("digest")
+    repeats = jobs.INVOICE_REPEATS.replay(Inputs(spark, folder), scratch_folder(spark))
+    return repeats.select(
+        "first_row_id", "last_row_id", "organization_id", "copies", "first_received_at", "last_received_at"
+    )
 
 
 def budget_execution(spark: SparkSession, folder: str) -> DataFrame:
