@@ -1,6 +1,6 @@
 """The catalogue of custom categories: the names that the portal shows for groups, programs and projects."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from erari.budgets.rows import BUDGET_FILE, CUSTOM, EXPENSE, REVENUE, kind
@@ -13,50 +13,55 @@ CATEGORY_KEY = ("organization_id", "area_name", "kind", "code")
 CREATE, UPDATE, KEEP = "create", "update", "keep"
 
 _NAMING_LABELS = ("programa", "subprograma", "prjnom")
-# Narrower than the pattern of the sums: revenue programs, whose codes start with I, are not catalogued.
-_CODE_AND_NAME = r"\A([\d-]+)-([^\n]*)"
 
 
-def _coded(labels: DataFrame) -> DataFrame:
-    """Keep the rows whose unstripped ``label`` starts with a code, adding ``code`` and ``name``."""
-    coded = with_costly_column(labels, "code", F.regexp_extract("label", _CODE_AND_NAME, 1))
-    return with_costly_column(coded.filter(F.col("code") != ""), "name", F.regexp_extract("label", _CODE_AND_NAME, 2))
+def _coded_labels(rows: DataFrame, revenue_programs: bool = False, among: Column | None = None) -> DataFrame:
+    """The unstripped labels of rows with a kind that start with a code, as ``code`` and ``name``.
 
-
-def _naming_labels(rows: DataFrame) -> DataFrame:
+    Unlike in the sums, codes with an ``I`` count only if ``revenue_programs`` says so.
+    """
     each_label = one_row_each({"label_no": no, "label": F.col(name)} for no, name in enumerate(_NAMING_LABELS))
-    with_kind = with_costly_column(rows, "kind", kind()).filter(F.col("kind").isNotNull())
-    return with_kind.select(*BUDGET_FILE, "kind", "row_id", each_label)
+    labels = with_costly_column(rows, "kind", kind()).dropna(subset=["kind"]).select("*", each_label)
+    code = F.regexp_extract("label", r"\A([I\d-]+)-" if revenue_programs else r"\A([\d-]+)-", 1)
+    name = F.substring_index(F.substr("label", F.length("code") + 2), "\n", 1)
+    return (
+        with_costly_column(labels if among is None else labels.filter(among), "code", code)
+        .filter(F.col("code") != "")
+        .select(*BUDGET_FILE, "kind", "row_id", "label_no", "label", "code", name.alias("name"))
+    )
 
 
-def _offers(rows: DataFrame) -> DataFrame:
+def _offers(rows: DataFrame, revenue_programs: bool = False) -> DataFrame:
     """The names that rows offer for codes."""
-    return _coded(_naming_labels(rows)).filter(F.col("name") != "")
+    return _coded_labels(rows, revenue_programs).filter(F.col("name") != "")
 
 
 def nameless_labels(rows: DataFrame) -> DataFrame:
     """Labels that have a code but no name, and so cannot enter the catalogue."""
-    return _coded(_naming_labels(rows)).filter(F.col("name") == "").drop("label_no", "name")
+    ends_in_hyphen = F.substring_index("label", "\n", 1).endswith("-")
+    return _coded_labels(rows, among=ends_in_hyphen).filter(F.col("name") == "").drop("label_no", "name")
 
 
-def catalogue(rows: DataFrame, files: DataFrame, categories: Pairs) -> DataFrame:
+def catalogue(rows: DataFrame, files: DataFrame, categories: Pairs, revenue_programs: bool = False) -> DataFrame:
     """One ``name`` per category of each organization that has budget ``files``.
 
     The category list names its own codes, for both kinds. Any other code takes the first name that
     the latest year offers for it.
     """
     listed_names = first_sources(categories)
-    listed = constant(
-        [{"kind": side, "code": code, "name": name} for side in (EXPENSE, REVENUE) for code, name in listed_names.items()],
-        "array<struct<kind string, code string, name string>>",
+    listed = (
+        files.select("organization_id")
+        .distinct()
+        .withColumn("kind", F.explode(F.lit([EXPENSE, REVENUE])))
+        .select("*", F.explode(constant(listed_names, "map<string,string>")).alias("code", "name"))
     )
     precedence = F.struct(-F.col("file_year").cast("bigint"), "row_id", "label_no")
     return (
-        _offers(rows)
+        _offers(rows, revenue_programs)
         .filter(~F.col("code").isin(list(listed_names)))
         .groupBy("organization_id", "kind", "code")
         .agg(F.min_by("name", precedence).alias("name"))
-        .unionByName(files.select("organization_id").distinct().select("*", F.inline(listed)))
+        .unionByName(listed)
         .withColumn("area_name", F.lit(CUSTOM))
     )
 

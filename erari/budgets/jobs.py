@@ -55,7 +55,7 @@ def refresh_budgets(
     """
     spark = inputs.spark
     files, records = ingest_budget_files(inputs, output, selection)
-    rows = _as_budget_rows(records)
+    rows = inputs.corrections.of_sums(_as_budget_rows(records))
     lines_table = LINES.at(spark, output)
     organizations = files.select("organization_id").distinct()
 
@@ -162,7 +162,7 @@ def _merge_categories(rows: DataFrame, files: DataFrame, inputs: Inputs, output:
     spark = inputs.spark
     table = CATEGORIES.at(spark, output)
     stored = table.read_or(inputs.table("stored_categories"))
-    names = categories.catalogue(rows, files, inputs.lookups.categories)
+    names = categories.catalogue(rows, files, inputs.lookups.categories, inputs.corrections.revenue_programs)
     changes, *_ = run_together(
         spark,
         lambda: staged(categories.category_changes(names, stored)),

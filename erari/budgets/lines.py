@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from erari.budgets.rollup import additions
 from erari.budgets.rows import AREAS, BUDGET_FILE, CUSTOM, EXPENSE, FUNCTIONAL, PHASES, PLANNED, group_code
-from erari.functions.numbers import money_sum, per_inhabitant
+from erari.corrections import Corrections
+from erari.functions.numbers import cents_sum, per_inhabitant
 from erari.operators.reshape import union_all
 from erari.sources.dimensions import census_with_fallback, territories
 from erari.sources.inputs import Inputs
@@ -34,7 +35,7 @@ def budget_lines(
     positive population give no lines; only the planned phase may use the year before's population.
     """
     categories = inputs.lookups.categories
-    lines = hierarchy_lines(rows, categories, phases, areas)
+    lines = hierarchy_lines(rows, categories, phases, areas, inputs.corrections)
     if breakdowns:
         lines = union_all([chapter_breakdowns(rows, categories), lines])
     inhabited = (
@@ -57,7 +58,9 @@ def budget_lines(
     )
 
 
-def hierarchy_lines(rows: DataFrame, categories: Pairs, phases: Sequence[str], areas: Sequence[str]) -> DataFrame:
+def hierarchy_lines(
+    rows: DataFrame, categories: Pairs, phases: Sequence[str], areas: Sequence[str], corrections: Corrections
+) -> DataFrame:
     """One line per shown code, with its level and parent.
 
     Deeper economic and functional codes only matter as relatives of shown ones, so they are cut to
@@ -72,7 +75,7 @@ def hierarchy_lines(rows: DataFrame, categories: Pairs, phases: Sequence[str], a
         .withColumn("code", F.when(is_custom, code).otherwise(F.substring(code, 1, DEEPEST_LEVEL + 1)))
         .groupBy(*_HIERARCHY, "kind", "code")
         .agg(
-            money_sum("amount").alias("amount"),
+            cents_sum("cents").alias("amount"),
             F.max("row_id").alias("last_row"),
             F.max_by("group_no", "row_id").alias("last_group"),
         )
@@ -80,8 +83,10 @@ def hierarchy_lines(rows: DataFrame, categories: Pairs, phases: Sequence[str], a
     )
     prefix = F.left(code, length - 1)
     custom_level = F.when(length < PROGRAM_LENGTH, 1).when(length == PROGRAM_LENGTH, 2).otherwise(3)
-    custom_parent = F.when(length == PROGRAM_LENGTH, _program_group(categories)).when(length > PROGRAM_LENGTH, prefix)
-    is_shown = is_custom | ((length <= DEEPEST_LEVEL) & (F.col("amount") != 0) & _has_relative(prefix))
+    group = group_code(_last_group(corrections.parents_by_kind), categories)
+    custom_parent = F.when(length == PROGRAM_LENGTH, group).when(length > PROGRAM_LENGTH, prefix)
+    adds_detail = _has_relative(prefix) | F.lit(corrections.only_children)
+    is_shown = is_custom | ((length <= DEEPEST_LEVEL) & (F.col("amount") != 0) & adds_detail)
     return (
         sums.select(
             *BUDGET_FILE,
@@ -99,10 +104,10 @@ def hierarchy_lines(rows: DataFrame, categories: Pairs, phases: Sequence[str], a
     )
 
 
-def _program_group(categories: Pairs) -> Column:
+def _last_group(always_own_kind: bool) -> Column:
     """A program's parent is the group of its last row: of its own kind when planned, else of either kind."""
     either_kind = F.max_by("last_group", "last_row").over(Window.partitionBy(*_HIERARCHY, "code"))
-    return group_code(F.when(F.col("phase") == PLANNED, F.col("last_group")).otherwise(either_kind), categories)
+    return F.when((F.col("phase") == PLANNED) | F.lit(always_own_kind), F.col("last_group")).otherwise(either_kind)
 
 
 def _has_relative(parent: Column) -> Column:
@@ -122,7 +127,7 @@ def chapter_breakdowns(rows: DataFrame, categories: Pairs) -> DataFrame:
     return (
         additions(rows, categories, [PLANNED], [CUSTOM, FUNCTIONAL])
         .groupBy(*_HIERARCHY, "kind", "code", "chapter")
-        .agg(money_sum("amount").alias("amount"), F.count("chapter").alias("rows_with_chapter"))
+        .agg(cents_sum("cents").alias("amount"), F.count("chapter").alias("rows_with_chapter"))
         .filter(F.col("rows_with_chapter") > 0)
         .select(
             *BUDGET_FILE,

@@ -78,7 +78,7 @@ def _concept_sums(rows: DataFrame, categories: Pairs) -> DataFrame:
 def cluster_spending(inputs: Inputs, output: str, clusters: int = 4) -> DataFrame:
     """Group budget files by their mix of planned spending over the ten functions, with k-means."""
     profiles = staged(_spending_profiles(inputs.table("budget_rows"), inputs.lookups.categories))
-    assigned = _with_cluster(profiles, clusters)
+    assigned = staged(_with_cluster(profiles, clusters))
     means = assigned.groupBy("cluster").agg(
         F.array(*(F.avg(F.col("profile")[digit]) for digit in range(10))).alias("mean_profile"),
         F.count("*").alias("budgets"),
@@ -144,7 +144,8 @@ def suggest_groups(inputs: Inputs, output: str, year: int) -> DataFrame:
 
     open_rows = rows.filter(~is_mapped | (F.col("file_year") == year))
     hints = open_rows.select("row_id", F.posexplode_outer("hints").alias("no", "feature"))
-    winners = tally_votes(hints.withColumn("emphasis", F.get(F.lit(list(_GROUP_HINTS.values())), "no")), model, "row_id")
+    emphasis = F.get(F.lit(list(_GROUP_HINTS.values())), "no")
+    winners = tally_votes(hints.withColumn("emphasis", emphasis), model, "row_id")
     commonest = model.filter(F.col("feature") == _ANY_ROW).agg(F.max("label")).scalar()
     suggestions = staged(
         open_rows.join(winners, "row_id", "left").select(

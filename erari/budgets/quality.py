@@ -73,7 +73,7 @@ def budget_files(rows: DataFrame) -> DataFrame:
 def unmapped_labels(rows: DataFrame, categories: Pairs) -> DataFrame:
     """Labels with neither a code nor a category, over all organizations, and the planned money behind them."""
     text = F.col("label_text")
-    labels = with_phases(rows).select("organization_id", "planned", each_label()).withColumn("label_text", strip("label"))
+    labels = with_phases(rows).select("*", each_label()).withColumn("label_text", strip("label"))
     return (
         with_costly_column(labels, "is_unmapped", (label_code(text, categories) == "") & (text != ""))
         .filter("is_unmapped")

@@ -18,7 +18,7 @@ from erari.budgets.rows import (
     label_code,
     with_phases,
 )
-from erari.functions.numbers import MONEY, money_sum, or_zero, ratio
+from erari.functions.numbers import MONEY, cents_sum, or_zero, ratio, to_cents
 from erari.functions.text import strip
 from erari.operators.reshape import one_row_each, with_costly_column
 from erari.sources.lookups import Pairs
@@ -29,19 +29,19 @@ _CUSTOM_AMOUNTS = {PLANNED: "planned", EXECUTED: "project_executed", UPDATED: "p
 def additions(
     rows: DataFrame, categories: Pairs, phases: Sequence[str] = PHASES, areas: Sequence[str] = AREAS
 ) -> DataFrame:
-    """What each row adds where: one row per phase it is in and label, with ``code`` and ``amount``.
+    """What each row adds where: one row per phase it is in and label, with ``code`` and ``cents``.
 
     All labels of an area share one space of codes, so a code found in two labels of a row gets the
     amount twice. Blank labels are skipped when planning and add to the empty code otherwise.
     """
     each_phase = one_row_each(
-        {"phase": phase, "line_amount": F.col(phase), "custom_amount": F.col(_CUSTOM_AMOUNTS[phase])}
+        {"phase": phase, "line_cents": to_cents(F.col(phase)), "custom_cents": to_cents(F.col(_CUSTOM_AMOUNTS[phase]))}
         for phase in phases
     )
     labels = (
         with_phases(rows)
         .select("*", each_phase)
-        .filter(F.col("line_amount").isNotNull())
+        .filter(F.col("line_cents").isNotNull())
         .withColumn("group_no", group_no(categories))
         .select("*", each_label(areas))
     )
@@ -56,7 +56,7 @@ def additions(
         "code",
         "chapter",
         "group_no",
-        F.when(F.col("area") == CUSTOM, F.col("custom_amount")).otherwise(F.col("line_amount")).alias("amount"),
+        F.when(F.col("area") == CUSTOM, F.col("custom_cents")).otherwise(F.col("line_cents")).alias("cents"),
     )
 
 
@@ -65,7 +65,7 @@ def code_rollup(rows: DataFrame, categories: Pairs) -> DataFrame:
     return (
         additions(rows, categories)
         .groupBy(*BUDGET_FILE, "phase", "area", "kind", "code")
-        .agg(money_sum("amount").alias("amount"), F.count("*").alias("labels"))
+        .agg(cents_sum("cents").alias("amount"), F.count("*").alias("labels"))
     )
 
 
@@ -78,7 +78,7 @@ def execution_rates(rows: DataFrame, categories: Pairs) -> DataFrame:
         .groupBy(*BUDGET_FILE, "area", "kind", "code")
         .agg(
             *(
-                money_sum(F.when(F.col("phase") == phase, F.col("amount"))).alias(phase)
+                cents_sum(F.when(F.col("phase") == phase, F.col("cents"))).alias(phase)
                 for phase in (PLANNED, UPDATED, EXECUTED)
             )
         )

@@ -33,7 +33,9 @@ def totals(lines: DataFrame) -> DataFrame:
     return (
         lines.filter((F.col("type") == ECONOMIC) & (F.col("level") == 1))
         .groupBy(*BUDGET_FILE, "province_id", "autonomous_region_id", "phase", "kind")
-        .agg(F.count("*").alias("chapters"), F.max("population").alias("population"), money_sum("amount").alias("total"))
+        .agg(
+            F.count("*").alias("chapters"), F.max("population").alias("population"), money_sum("amount").alias("total")
+        )
         .withColumn("total_per_inhabitant", per_inhabitant(F.col("total"), F.col("population")))
     )
 

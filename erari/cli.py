@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from erari.budgets import jobs as budgets
 from erari.budgets.rows import PHASES
+from erari.corrections import Corrections
 from erari.datasets import jobs as datasets
 from erari.investments import jobs as investments
 from erari.invoices import jobs as invoices
@@ -81,8 +82,9 @@ _JOB_OPTIONS = {
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run a command and return the exit status: 1 after violations in a strict run or undelivered requests."""
     options = _parser().parse_args(arguments)
+    corrections = Corrections(**dict.fromkeys(getattr(options, "correct", []), True))
     try:
-        return options.run(Inputs(spark or build_session(), options.input), options)
+        return options.run(Inputs(spark or build_session(), options.input, corrections=corrections), options)
     except ViolationsFound as violations:
         print(violations, file=sys.stderr)
         return 1
@@ -102,6 +104,8 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument("--organizations", type=int, nargs="+", help="only these; all by default")
             command.add_argument("--years", type=int, nargs="+", help="of yearly files, only these")
             command.add_argument("--plans", nargs="+", help="of plans, only these")
+            corrections = [correction.name for correction in fields(Corrections)]
+            command.add_argument("--correct", nargs="+", default=[], choices=corrections, help="quirks to correct")
             for parameter in sorted(_JOB_OPTIONS.keys() & inspect.signature(job).parameters.keys()):
                 flag, settings = _JOB_OPTIONS[parameter]
                 command.add_argument(flag, dest=parameter, default=argparse.SUPPRESS, **settings)

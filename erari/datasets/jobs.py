@@ -17,7 +17,9 @@ COSTS_KEY = ("organization_id", "file_year", "record_no")
 DEBT_KEY = ("organization_id", "record_no")
 
 COSTS = Table("costs/costs", key=["organization_id"])
-DEBT_TABLES = {name: Table(f"debt/{name}", key=["organization_id"]) for name in ("debt_total", "debt_entity", "debt_trend")}
+DEBT_TABLES = {
+    name: Table(f"debt/{name}", key=["organization_id"]) for name in ("debt_total", "debt_entity", "debt_trend")
+}
 FORMAT_CHECKS = Table("format_checks", key=["file_id"])
 
 
@@ -37,7 +39,8 @@ def load_costs(inputs: Inputs, output: str, selection: Selection = EVERYTHING) -
 def load_debt(inputs: Inputs, output: str, selection: Selection = EVERYTHING) -> dict[str, DataFrame]:
     """Check all debt files, then replace each organization's rows in the three tables. Returns them by name."""
     file_name = F.col("file_name")
-    downloads = selection.of(inputs.table("source_files")).filter(file_name.isin([f"{name}.csv" for name in DEBT_TABLES]))
+    is_debt = file_name.isin([f"{name}.csv" for name in DEBT_TABLES])
+    downloads = selection.of(inputs.table("source_files")).filter(is_debt)
     admitted = admit_files(downloads, f"{output}/debt")
 
     def load(name: str) -> DataFrame:

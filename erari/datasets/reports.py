@@ -18,7 +18,7 @@ CURRENT_REVENUE_CHAPTERS = ("1", "2", "3", "4", "5")
 
 
 def _current_records(downloads: DataFrame, headers: Mapping[str, str]) -> DataFrame:
-    return read_records(downloads, current_files(check_downloads(downloads)), headers)
+    return read_records(downloads, staged(current_files(check_downloads(downloads)).select("file_id")), headers)
 
 
 def costs_year_change(downloads: DataFrame, populations: DataFrame) -> DataFrame:
@@ -83,7 +83,11 @@ def column_profile(downloads: DataFrame) -> DataFrame:
         files.select("file_name", "records", F.posexplode("header").alias("position", "column_name"))
         .dropna(subset=["column_name"])
         .groupBy(*key)
-        .agg(F.count("*").alias("files"), F.count_distinct("position").alias("positions"), F.sum("records").alias("cells"))
+        .agg(
+            F.count("*").alias("files"),
+            F.count_distinct("position").alias("positions"),
+            F.sum("records").alias("cells"),
+        )
     )
     values = (
         read_open_records(downloads, files)

@@ -40,7 +40,7 @@ def is_json_null(value: Column) -> Column:
     return value.isNull() | F.is_variant_null(value)
 
 
-def _is_number(value: Column) -> Column:
+def is_number(value: Column) -> Column:
     return F.substring_index(F.schema_of_variant(value), "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE")
 
 
@@ -49,13 +49,17 @@ def as_string(value: Column) -> Column:
 
 
 def as_number(value: Column) -> Column:
-    return F.when(_is_number(value), value.try_cast("double"))
+    return F.when(is_number(value), value.try_cast("double"))
 
 
 def as_text(value: Column) -> Column:
     """A string as it is, or a number in digits, a whole one without a fraction."""
-    digits = F.regexp_replace(value.try_cast("string"), r"\.0\z", "")
-    return F.coalesce(as_string(value), F.when(_is_number(value), digits))
+    json_type, double = F.schema_of_variant(value), value.try_cast("double")
+    return (
+        F.when(json_type == "STRING", value.try_cast("string"))
+        .when((json_type == "DOUBLE") & (double % 1 == 0), double.try_cast("decimal(38,0)").cast("string"))
+        .when(is_number(value), value.try_cast("string"))
+    )
 
 
 def as_amount(value: Column) -> Column:
@@ -68,36 +72,16 @@ def json_record(**members: Column) -> Column:
     return F.to_json(F.struct(*(value.alias(name) for name, value in members.items())), {"ignoreNullFields": "false"})
 
 
-def json_text(value: Column) -> Column:
-    """JSON text of any one value; ``null`` for null."""
-    in_brackets = F.to_json(F.array(value), {"ignoreNullFields": "false"})
-    return _inside_brackets(in_brackets)
-
-
 def json_members(**members: Column) -> Column:
     """JSON text of an object's members without the braces, for :func:`json_object`."""
-    return _inside_brackets(json_record(**members))
-
-
-def json_member(name: Column, value_text: Column) -> Column:
-    """One member whose name is data and whose value is JSON text already."""
-    return F.concat(json_text(name), F.lit(":"), value_text)
+    return F.regexp_extract(json_record(**members), r"(?s)\A.(.*).\z", 1)
 
 
 def json_object(*members: Column) -> Column:
-    """JSON text of an object from member texts or lists of them. Null members are left out."""
+    """JSON text of an object from member texts. Null members are left out."""
     return F.concat(F.lit("{"), F.concat_ws(",", *members), F.lit("}"))
 
 
-def json_list(*elements: Column) -> Column:
-    """JSON text of a list from element texts or lists of them."""
-    return F.concat(F.lit("["), F.concat_ws(",", *elements), F.lit("]"))
-
-
-def request_body(*members: Column) -> Column:
-    """The portal's envelope around an entity's attributes."""
-    return F.concat(F.lit('{"data":{"attributes":'), json_object(*members), F.lit("}}"))
-
-
-def _inside_brackets(text: Column) -> Column:
-    return F.regexp_extract(text, r"(?s)\A.(.*).\z", 1)
+def json_list(elements: Column) -> Column:
+    """JSON text of a list from an array of element texts."""
+    return F.concat(F.lit("["), F.concat_ws(",", elements), F.lit("]"))

@@ -1,5 +1,7 @@
 """Reading numbers leniently, and exact money arithmetic."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -40,7 +42,7 @@ def amount(cell: Column | str) -> Column:
     """A cell's number in exact cents, halves away from zero.
 
     Thousands points are not understood, so ``1.234,56`` is 1.23, as in the figures already
-    published. :func:`grouped_amount` reads such a cell as it was meant.
+    published. See :class:`erari.corrections.Corrections`.
     """
     return _leading_decimal(_commas_as_points(cell), MONEY)
 
@@ -54,9 +56,8 @@ def is_grouped_number(cell: Column | str) -> Column:
     return strip(cell).rlike(_GROUPED_NUMBER)
 
 
-def grouped_amount(cell: Column | str) -> Column:
-    """The amount of a cell whose points separate thousands."""
-    return amount(F.replace(cell, F.lit("."), F.lit("")))
+def without_thousands_points(cell: Column | str) -> Column:
+    return F.replace(cell, F.lit("."))
 
 
 def or_zero(value: Column | str) -> Column:
@@ -68,6 +69,16 @@ def money_sum(value: Column | str) -> Column:
     return F.sum(value).cast(MONEY)
 
 
+def to_cents(value: Column) -> Column:
+    """An amount as a whole number, which Spark adds several times faster than a wide decimal."""
+    return (value * 100).cast("bigint")
+
+
+def cents_sum(cents: Column | str) -> Column:
+    """Aggregate: the exact sum of :func:`to_cents` values, as an amount."""
+    return (F.sum(cents) * F.lit(Decimal("0.01"))).cast(MONEY)
+
+
 def money_sum_if(condition: Column, value: Column) -> Column:
     """Aggregate: the exact sum of the amounts that meet a condition; 0 without any."""
     return or_zero(money_sum(F.when(condition, value)))

@@ -31,21 +31,20 @@ def value(key: str) -> Column:
 def index_entries(index: DataFrame) -> DataFrame:
     """One row per entry of each index document. A document without any has one row with a null ``position``."""
     entry = F.col("entry")
-    return (
+    entries = (
         with_costly_column(index, "entries", as_list(member(parsed("raw_json"), ENTRIES_PATH)))
         .withColumn("readable", F.col("entries").isNotNull())
         .select("*", F.posexplode_outer("entries").alias("position", "element"))
         .withColumn("entry", as_object(F.col("element")))
-        .withColumn("project_id", as_text(entry["id"]))
-        .select(
-            *PROJECT,
-            "document_id",
-            "readable",
-            "position",
-            as_text(entry["codi"]).alias("code"),
-            F.concat("project_id", F.when(F.col("new_api"), NEW_SUFFIX).otherwise(OLD_SUFFIX)).alias("file_name"),
-            F.map_filter(entry, lambda key, _: key.isin(*EXTRA_KEYS)).alias("extras"),
-        )
+    )
+    return with_costly_column(entries, "project_id", as_text(entry["id"])).select(
+        *PROJECT,
+        "document_id",
+        "readable",
+        "position",
+        as_text(entry["codi"]).alias("code"),
+        F.concat("project_id", F.when(F.col("new_api"), NEW_SUFFIX).otherwise(OLD_SUFFIX)).alias("file_name"),
+        F.map_filter(entry, lambda key, _: key.isin(*EXTRA_KEYS)).alias("extras"),
     )
 
 

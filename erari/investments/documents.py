@@ -7,18 +7,7 @@ elsewhere (terms, table rows and attachments) travels as separate items and is j
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from erari.functions.json_values import (
-    as_list,
-    as_number,
-    as_string,
-    as_text,
-    json_list,
-    json_member,
-    json_object,
-    json_record,
-    json_text,
-    request_body,
-)
+from erari.functions.json_values import as_list, as_string, as_text, is_number, json_list, json_record
 from erari.functions.text import or_empty
 from erari.investments.attachments import DOCUMENTS, GALLERY
 from erari.investments.content import PROJECT, value
@@ -27,6 +16,9 @@ from erari.investments.form import DATE, LOCALIZED, PLUGIN, TYPE_LABEL_UID, VOCA
 from erari.investments.vocabularies import BY_EXTERNAL_ID, TERM_KEY
 from erari.operators.reshape import union_all
 
+# The keys whose values make a project's type label.
+_TYPE_KEYS = ("tipus_projecte", "tipus")
+
 
 def term_uses(projects: DataFrame, form: Form, custom_fields: DataFrame) -> DataFrame:
     """Vocabulary choices and table cells in one shape; ``is_cell`` tells them apart."""
@@ -58,15 +50,19 @@ def project_documents(
             F.max("is_pending").alias("is_pending"),
         )
     )
-    type_label = F.concat_ws(" - ", *(or_empty(as_string(value(key))) for key in ("tipus_projecte", "tipus")))
-    own_members = {
-        "external_id": json_text(F.col("external_id")),
-        "title_translations": json_record(ca=F.col("title")),
-        GALLERY: json_list(_items_of(F.lit(GALLERY))),
-        DOCUMENTS: json_list(_items_of(F.lit(DOCUMENTS))),
-        TYPE_LABEL_UID: json_record(ca=F.col("type_label")),
+    gallery, documents = _items_of(F.lit(GALLERY)), _items_of(F.lit(DOCUMENTS))
+    own_attributes = {
+        "external_id": F.col("external_id").cast("variant"),
+        "title_translations": _localized(F.col("title")),
+        GALLERY: F.parse_json(json_list(gallery)),
+        DOCUMENTS: F.parse_json(json_list(documents)),
+        TYPE_LABEL_UID: _localized(F.col("type_label")),
     }
-    fields = field_list([field for field in form.fields if field.uid not in own_members])
+    fields = field_list([field for field in form.fields if field.uid not in own_attributes])
+    attributes = F.map_concat(
+        F.map_from_arrays(fields.uid, F.transform(fields, _attribute)),
+        F.map_from_arrays(F.lit(list(own_attributes)), F.array(*own_attributes.values())),
+    )
     return (
         projects.join(items, list(PROJECT), "left")
         .withColumns(
@@ -74,7 +70,7 @@ def project_documents(
                 "items": F.coalesce("items", F.array()),
                 "external_id": as_text(value("codi")),
                 "title": as_string(value("nom_projecte")),
-                "type_label": type_label,
+                "type_label": F.concat_ws(" - ", *(or_empty(as_string(value(key))) for key in _TYPE_KEYS)),
             }
         )
         .select(
@@ -82,12 +78,9 @@ def project_documents(
             "external_id",
             "title",
             "type_label",
-            F.size(_items_of(F.lit(GALLERY))).cast("bigint").alias("gallery_files"),
-            F.size(_items_of(F.lit(DOCUMENTS))).cast("bigint").alias("document_files"),
-            request_body(
-                F.transform(fields, lambda field: json_member(field.uid, _field_json(field))),
-                *(json_member(F.lit(name), text) for name, text in own_members.items()),
-            ).alias("document"),
+            F.size(gallery).cast("bigint").alias("gallery_files"),
+            F.size(documents).cast("bigint").alias("document_files"),
+            json_record(data=F.struct(attributes.alias("attributes"))).alias("document"),
             "listed_at",
             (~F.col("is_pending").eqNullSafe(True)).alias("is_complete"),
         )
@@ -98,17 +91,22 @@ def _items_of(uid: Column) -> Column:
     return F.filter("items", lambda item: item.uid == uid).json
 
 
-def _field_json(field: Column) -> Column:
-    given, items, null = F.col("content")[field.source_key], _items_of(field.uid), F.lit("null")
-    plain = F.when(as_number(given).isNotNull() & (field.field_type != DATE), F.to_json(given)).otherwise(
-        json_text(plain_text(field.uid, field.field_type, as_string(given)))
-    )
+def _localized(text: Column) -> Column:
+    return F.to_variant_object(F.struct(text.alias("ca")))
+
+
+def _attribute(field: Column) -> Column:
+    """A form field's value in the document."""
+    given, items = F.col("content")[field.source_key], _items_of(field.uid)
+    listed = F.parse_json(json_list(items))
+    text = plain_text(field.uid, field.field_type, as_string(given))
+    plain = F.when((field.field_type != DATE) & is_number(given), given).otherwise(text.cast("variant"))
     return (
-        F.when(field.is_table & (F.size(field.column_types) > 0), F.nvl2(as_list(given), json_list(items), null))
-        .when((field.field_type == VOCABULARY) & field.is_multiple, json_list(items))
-        .when(field.field_type == VOCABULARY, F.coalesce(F.get(items, 0), null))
-        .when(field.field_type == PLUGIN, F.coalesce(F.to_json(given), null))
-        .when(field.field_type == LOCALIZED, json_object(json_member(F.lit("ca"), plain)))
+        F.when(field.is_table & (F.size(field.column_types) > 0), F.when(as_list(given).isNotNull(), listed))
+        .when((field.field_type == VOCABULARY) & field.is_multiple, listed)
+        .when(field.field_type == VOCABULARY, F.parse_json(F.get(items, 0)))
+        .when(field.field_type == PLUGIN, given)
+        .when(field.field_type == LOCALIZED, _localized(plain))
         .otherwise(plain)
     )
 
@@ -117,34 +115,33 @@ def _term_items(uses: DataFrame, created_terms: DataFrame) -> DataFrame:
     """One JSON value per vocabulary choice and one JSON object per table row."""
     term_id, is_cell = F.coalesce("term_id", "created_id"), F.col("is_cell")
     # The portal wants the ids of a multiple choice as strings, and any other as a number.
-    is_multiple_choice = ~is_cell & (F.col("matched_by") == BY_EXTERNAL_ID)
-    text = (
-        F.when(term_id.isNotNull() & is_multiple_choice, json_text(term_id.cast("string")))
-        .when(term_id.isNotNull(), term_id.cast("string"))
-        .when(F.col("number_value").isNotNull(), json_text(F.col("number_value")))
-        .otherwise(json_text(F.col("text_value")))
+    id_as_string = F.when(~is_cell & (F.col("matched_by") == BY_EXTERNAL_ID), term_id.cast("string"))
+    candidates = (id_as_string, term_id, F.col("number_value"), F.col("text_value"))
+    resolved = uses.join(created_terms.withColumnRenamed("term_id", "created_id"), list(TERM_KEY), "left").withColumns(
+        {
+            "value": F.coalesce(*(each.cast("variant") for each in candidates), F.parse_json(F.lit("null"))),
+            "is_pending": term_id.isNull() & F.isnotnull("vocabulary_id") & F.isnotnull("term_key"),
+        }
     )
-    return (
-        uses.join(created_terms.withColumnRenamed("term_id", "created_id"), list(TERM_KEY), "left")
-        .withColumn("text", text)
-        .withColumn("text", F.when(is_cell, json_member(F.col("column_id"), F.col("text"))).otherwise(F.col("text")))
-        .groupBy(*PROJECT, "uid", "item_no", "is_cell")
-        .agg(
-            F.sort_array(F.collect_list(F.when(~is_cell | F.isnotnull("column_id"), F.col("text")))).alias("parts"),
-            F.max(term_id.isNull() & F.isnotnull("vocabulary_id") & F.isnotnull("term_key")).alias("is_pending"),
-        )
-        .withColumn("json", F.when(is_cell, json_object(F.col("parts"))).otherwise(F.get("parts", 0)))
-        .drop("is_cell", "parts")
+    item = [*PROJECT, "uid", "item_no"]
+    cells = F.collect_list(F.when(F.isnotnull("column_id"), F.struct("column_id", "value")))
+    table_rows = (
+        resolved.filter(is_cell)
+        .groupBy(*item)
+        .agg(F.max("is_pending").alias("is_pending"), F.to_variant_object(F.map_from_entries(cells)).alias("value"))
     )
+    all_items = union_all([resolved.filter(~is_cell), table_rows])
+    return all_items.select(*item, "is_pending", F.to_json("value").alias("json"))
 
 
 def _attachment_items(attachments: DataFrame) -> DataFrame:
     """The gallery holds addresses only; documents also keep their names."""
+    address = F.to_json(F.col("url").cast("variant"))
     described = json_record(file_name=F.col("file_name"), url=F.col("url"), nom=F.col("name"))
     return attachments.select(
         *PROJECT,
         F.col("target").alias("uid"),
         "item_no",
         F.isnull("url").alias("is_pending"),
-        F.when(F.col("target") == GALLERY, json_text(F.col("url"))).otherwise(described).alias("json"),
+        F.when(F.col("target") == GALLERY, address).otherwise(described).alias("json"),
     )

@@ -22,7 +22,8 @@ STATE_HISTORY_UID = "estats"
 def each_field(projects: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """One row per project and field: the field's definition and the ``value`` under its source key."""
     values = F.transform(
-        field_list(fields), lambda field: F.struct(field.alias("field"), F.col("content")[field.source_key].alias("value"))
+        field_list(fields),
+        lambda field: F.struct(field.alias("field"), F.col("content")[field.source_key].alias("value")),
     )
     return projects.select(*PROJECT, F.inline(values)).select(*PROJECT, "field.*", "value")
 
@@ -98,7 +99,9 @@ def table_cells(projects: DataFrame, form: Form, custom_fields: DataFrame) -> Da
     present_columns = F.map_filter("column_types", lambda name, _: is_state_name(name) | F.map_contains_key(row, name))
     state_term = F.to_variant_object(F.struct(row["codi"].alias("id"), row["nom"].alias("nom")))
     is_term, is_date = F.col("column_type").eqNullSafe("vocabulary"), F.col("column_type").eqNullSafe(DATE)
-    text = F.when(is_term, as_text(member(cell, "nom"))).when(is_date, _date_text(F.col("text"))).otherwise(F.col("text"))
+    text = (
+        F.when(is_term, as_text(member(cell, "nom"))).when(is_date, _date_text(F.col("text"))).otherwise(F.col("text"))
+    )
     cells = (
         each_field(projects, form.table_fields)
         .withColumn("rows", as_list(F.col("value")))
@@ -113,7 +116,7 @@ def table_cells(projects: DataFrame, form: Form, custom_fields: DataFrame) -> Da
             "column_id",
             text.alias("text_value"),
             F.when(~is_term & ~is_date, as_number(cell)).alias("number_value"),
-            F.when(is_term, F.col("table_vocabulary_id")).alias("vocabulary_id"),
+            F.when(is_term, F.col("column_vocabularies")[F.col("column_id")]).alias("vocabulary_id"),
             F.when(is_term, as_text(member(cell, "id"))).alias("source_id"),
             F.lit(BY_EXTERNAL_ID).alias("matched_by"),
         )

@@ -3,6 +3,7 @@
 The field definitions are settings. The terms of their vocabularies grow with the data and stay in Spark.
 """
 
+import re
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
@@ -20,7 +21,7 @@ RESERVED_UIDS = ("gallery", "documents", "budget", TYPE_LABEL_UID)
 
 _FIELD_LIST = """array<struct<
     uid string, source_key string, field_type string, vocabulary_id string, is_multiple boolean,
-    is_table boolean, column_types map<string,string>, table_vocabulary_id string
+    is_table boolean, column_types map<string,string>, column_vocabularies map<string,string>
 >>"""
 
 
@@ -33,11 +34,16 @@ class Field:
     is_multiple: bool
     is_table: bool
     column_types: dict[str, str | None]
-    table_vocabulary_id: str | None
+    column_vocabularies: dict[str, str | None]
 
     @classmethod
-    def from_definition(cls, row: Row, source_key: str) -> "Field":
+    def from_definition(cls, row: Row, source_key: str, heed_data_source: bool) -> "Field":
         columns = [column for column in row.table_columns or [] if column and column.id is not None]
+
+        def vocabulary_of(column: Row) -> str | None:
+            named = re.findall(r"\d+$", column.data_source or "") if heed_data_source else []
+            return next(iter(named or row.vocabulary_ids or []), None)
+
         return cls(
             uid=row.uid,
             source_key=source_key,
@@ -46,7 +52,7 @@ class Field:
             is_multiple=row.vocabulary_type == "multiple_select",
             is_table=row.plugin_type == "table",
             column_types={column.id: column.column_type for column in columns},
-            table_vocabulary_id=row.vocabulary_ids[0] if row.vocabulary_ids else None,
+            column_vocabularies={column.id: vocabulary_of(column) for column in columns},
         )
 
 
@@ -59,12 +65,12 @@ class Form:
 
     @classmethod
     def read(cls, inputs: Inputs) -> "Form":
-        source_keys = first_sources(inputs.lookups.source_keys)
+        keys, heed_data_source = first_sources(inputs.lookups.source_keys), inputs.corrections.column_vocabularies
         rows = settings_rows(inputs.table("custom_fields").drop("vocabulary_terms"), "custom_fields")
         rows = sorted((row for row in rows if row.uid not in RESERVED_UIDS), key=lambda row: row.uid)
         return cls(
-            tuple(Field.from_definition(row, source_keys[row.uid]) for row in rows if row.uid in source_keys),
-            tuple(row.uid for row in rows if row.uid not in source_keys),
+            tuple(Field.from_definition(row, keys[row.uid], heed_data_source) for row in rows if row.uid in keys),
+            tuple(row.uid for row in rows if row.uid not in keys),
         )
 
     @property

@@ -123,8 +123,7 @@ def transform_projects(
     """Write each project's document as one JSON line in its organization's folder, and return the projects."""
     prepared = prepare(inputs, output, selection, collection_id)
     shaped = staged(prepared.documents().drop("listed_at", "is_complete"))
-    lines = shaped.withColumnRenamed("document", "line")
-    export_lines(lines, f"{output}/{FOLDER}/documents", _ORGANIZATION, cleared=prepared.entries)
+    export_lines(shaped, F.col("document"), f"{output}/{FOLDER}/documents", _ORGANIZATION, cleared=prepared.entries)
     return shaped
 
 
@@ -148,9 +147,8 @@ def delete_projects(
     entries, table = run_together(
         inputs.spark, lambda: _read_index(inputs, selection), lambda: _project_table(inputs, output)
     )
-    stored = table.read()
-    deleted = _write_deletions(entries, stored, inputs, output, kept_codes)
-    table.replace(stored.limit(0), cleared=deleted)
+    deleted = _write_deletions(entries, table.read(), inputs, output, kept_codes)
+    table.clear(deleted)
     return deleted
 
 
@@ -207,12 +205,12 @@ def _project_table(inputs: Inputs, output: str) -> StoredTable:
 
 
 def _with_ids(changes: DataFrame, stored: DataFrame, inputs: Inputs) -> DataFrame:
-    return with_missing_ids(changes, sync.PUBLIC_CODE, "stored_id", union_all([stored, inputs.table("stored_projects")]))
+    taken = union_all([stored, inputs.table("stored_projects")])
+    return with_missing_ids(changes, sync.PUBLIC_CODE, "stored_id", taken)
 
 
 def _add_missing_terms(uses: DataFrame, inputs: Inputs, output: str) -> DataFrame:
-    table, no_key = VOCABULARIES.at(inputs.spark, output), F.lit(None).cast("string")
-    given = vocabularies.form_terms(inputs.table("custom_fields")).withColumns({"matched_by": no_key, "term_key": no_key})
+    table, given = VOCABULARIES.at(inputs.spark, output), vocabularies.form_terms(inputs.table("custom_fields"))
     terms = staged(vocabularies.new_terms(uses, given.unionByName(table.read()) if table.exists() else given))
     table.replace(union_all([given, vocabularies.as_vocabulary_rows(terms)]))
     return terms

@@ -34,8 +34,8 @@ def index_violations(entries: DataFrame) -> DataFrame:
     rule = F.when(~F.col("readable"), "unreadable_index").when(
         F.isnotnull("position") & F.isnull("project_id"), "entry_without_id"
     )
-    findings = entries.select("organization_id", rule.alias("rule"), F.col("document_id").cast("string").alias("subject"))
-    return findings.dropna().distinct()
+    subject = F.col("document_id").cast("string")
+    return entries.select("organization_id", rule.alias("rule"), subject.alias("subject")).dropna().distinct()
 
 
 def violations(entries: DataFrame, files: DataFrame, form: Form) -> DataFrame:

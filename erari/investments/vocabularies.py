@@ -41,7 +41,8 @@ def with_term_id(uses: DataFrame, custom_fields: DataFrame) -> DataFrame:
 
 def form_terms(custom_fields: DataFrame) -> DataFrame:
     """The terms that came with the form, once per vocabulary even if several fields share it."""
-    return _field_terms(custom_fields).drop("uid").distinct()
+    no_key = F.lit(None).cast("string")
+    return _field_terms(custom_fields).drop("uid").distinct().withColumns({"matched_by": no_key, "term_key": no_key})
 
 
 def created_terms(vocabularies: DataFrame) -> DataFrame:

@@ -59,8 +59,8 @@ def value_outliers(rows: DataFrame, min_invoices: int = 10, deviations: int = 10
         .select("provider", F.col("median").alias("median_amount"))
     )
     excess, deviation = F.col("amount") - F.col("median_amount"), F.col("median")
-    centred = charges.join(centres, provider)
-    spreads = medians(distribution(centred.withColumn("distance", F.abs(excess)), provider, "distance"), provider, "distance")
+    distances = charges.join(centres, provider).withColumn("distance", F.abs(excess))
+    spreads = medians(distribution(distances, provider, "distance"), provider, "distance")
     return (
         charges.join(centres.join(spreads, provider), provider)
         .filter((deviation > 0) & (excess > deviations * deviation))

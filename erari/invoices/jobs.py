@@ -28,7 +28,7 @@ def refresh_invoices(inputs: Inputs, output: str, selection: Selection = EVERYTH
     files = admit_files(downloads, f"{output}/{FOLDER}")
     origin = ["organization_id", "record_no", "file_id"]
     rows = staged(read_records(downloads, files, INVOICE_HEADERS).select(*origin, *INVOICE_CELLS))
-    return _replace_invoices(rows, origin, files, inputs, output)
+    return _replace_invoices(inputs.corrections.of_sums(rows), origin, files, inputs, output)
 
 
 def load_invoices(inputs: Inputs, output: str, selection: Selection = EVERYTHING) -> DataFrame:

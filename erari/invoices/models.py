@@ -1,5 +1,7 @@
 """Models learnt from invoices. Each job saves its model and scores with the saved one."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from erari.invoices.cleaning import invoices, with_delay
 from erari.invoices.payments import PAYMENT_TERM_DAYS
 from erari.operators.effects import fit_effects, with_score
 from erari.operators.ordered import distribution
+from erari.operators.reshape import one_row_each, union_all
 from erari.operators.votes import learn_votes, tally_votes
 from erari.sinks.tables import Table
 from erari.sources.inputs import Inputs
@@ -88,37 +91,30 @@ def suggest_budget_codes(inputs: Inputs, output: str) -> DataFrame:
     books that subconcept, and the function or program whose name the subject echoes.
     """
     spark = inputs.spark
+    subjects = invoices(inputs.table("invoice_rows")).select(
+        "row_id", "organization_id", strip("concepte_fra").alias("subject"), _words("concepte_fra").alias("words")
+    )
     bookings, subjects = run_together(
-        spark,
-        lambda: staged(_bookings(inputs.table("budget_rows"))),
-        lambda: staged(
-            invoices(inputs.table("invoice_rows")).select(
-                "row_id", "organization_id", strip("concepte_fra").alias("subject")
-            )
-        ),
+        spark, partial(staged, _bookings(inputs.table("budget_rows"))), partial(staged, subjects)
     )
 
-    def learn(table: Table, features: Column, label: str) -> DataFrame:
-        examples = bookings.select(F.explode(features).alias("feature"), F.col(label).alias("label"))
-        return table.at(spark, output).overwrite(learn_votes(examples.dropna()))
+    def learn(table: Table, label: str, *examples: DataFrame) -> DataFrame:
+        labelled = union_all(examples).select("feature", F.col(label).alias("label"))
+        return table.at(spark, output).overwrite(learn_votes(labelled.dropna()))
 
     economic_model, functional_model = run_together(
         spark,
-        lambda: learn(ECONOMIC_CODE_MODEL, _phrases("economic_name"), "economic"),
-        lambda: learn(FUNCTIONAL_CODE_MODEL, F.concat(_habits(), _phrases("functional_name")), "functional"),
-    )
-    # Subjects lead with what was bought and trail off into particulars.
-    wording = subjects.select("row_id", F.posexplode(_phrases("subject")).alias("no", "feature")).select(
-        "row_id", "feature", (1 / (1 + F.col("no") / 2)).alias("emphasis")
+        lambda: learn(ECONOMIC_CODE_MODEL, "economic", _phrases(bookings, "economic_name")),
+        lambda: learn(FUNCTIONAL_CODE_MODEL, "functional", _phrases(bookings, "functional_name"), _habits(bookings)),
     )
+    wording = _phrases(subjects, "words")
     economic = tally_votes(wording, economic_model, "row_id").toDF("row_id", "economic", "economic_confidence")
-    coded = staged(subjects.join(economic, "row_id", "left"))
-    habits = coded.select("row_id", F.posexplode(_habits()).alias("no", "feature")).select(
-        "row_id", "feature", F.when(F.col("no") == 0, 4.0).otherwise(1.0).alias("emphasis")
-    )
-    functional = tally_votes(wording.unionByName(habits), functional_model, "row_id")
+    coded = staged(subjects.drop("words").join(economic, "row_id", "left"))
+    functional = tally_votes(union_all([wording, _habits(coded)]), functional_model, "row_id")
     return coded.join(functional, "row_id", "left").select(
-        *subjects.columns,
+        "row_id",
+        "organization_id",
+        "subject",
         F.col("economic").alias("economic_budget_line_code"),
         or_zero("economic_confidence").alias("economic_confidence"),
         F.col("label").alias("functional_budget_line_code"),
@@ -137,26 +133,27 @@ def _bookings(budget_rows: DataFrame) -> DataFrame:
             "organization_id",
             unless_empty(label_code(subconcept, ())).alias("economic"),
             unless_empty(label_code(function, ())).alias("functional"),
-            label_name(subconcept).alias("economic_name"),
-            F.concat_ws(" ", label_name(function), label_name(program)).alias("functional_name"),
+            _words(label_name(subconcept)).alias("economic_name"),
+            _words(F.concat_ws(" ", label_name(function), label_name(program))).alias("functional_name"),
         )
     )
 
 
-def _habits() -> Column:
-    """Features for booking the subconcept ``economic``: in this organization, and in any."""
-    anywhere = F.concat(F.lit("#"), "economic")
-    return F.array(F.concat(anywhere, F.lit("@"), F.col("organization_id").cast("string")), anywhere)
-
+def _words(text: Column | str) -> Column:
+    """Articles, numbers and other words of fewer than three letters tell nothing."""
+    return F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}[\p{L}·]{2,}"), 0)
 
-def _phrases(text: str) -> Column:
-    """Each word of three or more letters, alone and paired with the word before or the start of the text."""
-    words = F.regexp_extract_all(F.lower(or_empty(text)), F.lit(r"\p{L}[\p{L}·]{2,}"), 0)
 
-    def with_pairs(all_words: Column) -> Column:
-        def alone_and_paired(word: Column, no: Column) -> Column:
-            return F.array(word, F.concat(or_empty(F.get(all_words, no - 1)), F.lit(" "), word))
+def _phrases(rows: DataFrame, words: str) -> DataFrame:
+    """A row for each word alone and one for it with what precedes it. Subjects lead with what was bought."""
+    word, lead = F.col("word"), 1 / (1 + F.col("no"))
+    in_context = F.concat(or_empty(F.get(words, F.col("no") - 1)), F.lit(" "), word)
+    features = [{"feature": in_context, "emphasis": lead}, {"feature": word, "emphasis": lead / 2}]
+    return rows.select("*", F.posexplode(words).alias("no", "word")).select("*", one_row_each(features))
 
-        return F.flatten(F.transform(all_words, alone_and_paired))
 
-    return F.flatten(F.transform(F.array(words), with_pairs))
+def _habits(rows: DataFrame) -> DataFrame:
+    """A row for booking the subconcept ``economic`` in this organization, and a weaker one for booking it anywhere."""
+    anywhere = F.concat(F.lit("#"), "economic")
+    here = F.concat(anywhere, F.lit("@"), F.col("organization_id").cast("string"))
+    return rows.select("*", one_row_each([{"feature": here, "emphasis": 4.0}, {"feature": anywhere, "emphasis": 1.0}]))

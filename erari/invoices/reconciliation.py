@@ -8,30 +8,22 @@ from pyspark.sql import functions as F
 from erari.budgets.rows import EXPENSE, with_phases
 from erari.functions.numbers import (
     amount,
-    grouped_amount,
     is_grouped_number,
     is_plain_number,
     money_sum,
     money_sum_if,
     or_zero,
     ratio,
+    without_thousands_points,
 )
 from erari.functions.text import is_blank
 from erari.invoices.cleaning import invoices
 from erari.operators.reshape import with_costly_column
+from erari.sources.schemas import BUDGET_SUMS, INVOICE_SUMS
 
 # Expense chapters that are paid by invoice: goods and services, and investment.
 INVOICED_CHAPTERS = ("2", "6")
 
-_BUDGET_SUMS = (
-    "impassig_v3",
-    "impassig_v4",
-    "importpartotal",
-    "importprjpartotal",
-    "importpardefin",
-    "importprjpardefin",
-)
-
 
 def invoices_against_budget(invoice_rows: DataFrame, budget_rows: DataFrame) -> DataFrame:
     """Each year's invoiced sum beside the executed spending that invoices should account for."""
@@ -58,10 +50,12 @@ def misread_amounts(invoice_rows: DataFrame, budget_rows: DataFrame) -> DataFram
         return rows.unpivot("organization_id", list(columns), "column_name", "cell").dropna(subset=["cell"])
 
     notation = (
-        F.when(is_plain_number("cell"), "plain").when(is_grouped_number("cell"), "grouped").when(~is_blank("cell"), "odd")
+        F.when(is_plain_number("cell"), "plain")
+        .when(is_grouped_number("cell"), "grouped")
+        .when(~is_blank("cell"), "odd")
     )
     is_grouped = F.col("notation") == "grouped"
-    all_cells = cells(budget_rows, _BUDGET_SUMS).unionByName(cells(invoice_rows, ["import_fra"]))
+    all_cells = cells(budget_rows, BUDGET_SUMS).unionByName(cells(invoice_rows, INVOICE_SUMS))
     return (
         with_costly_column(all_cells, "notation", notation)
         .dropna(subset=["notation"])
@@ -69,6 +63,6 @@ def misread_amounts(invoice_rows: DataFrame, budget_rows: DataFrame) -> DataFram
         .agg(
             *(F.count_if(F.col("notation") == name).alias(f"{name}_cells") for name in ("plain", "grouped", "odd")),
             money_sum_if(is_grouped, amount("cell")).alias("read_sum"),
-            money_sum_if(is_grouped, grouped_amount("cell")).alias("meant_sum"),
+            money_sum_if(is_grouped, amount(without_thousands_points("cell"))).alias("meant_sum"),
         )
     )

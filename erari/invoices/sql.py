@@ -24,8 +24,9 @@ INVOICE_FACTS = f"""{WITH_INVOICES}
 SELECT row_id, organization_id, province_id, autonomous_region_id, row_id || ':' || organization_id AS invoice_id,
     CAST(invoice_date AS VARCHAR) AS invoice_date, CAST(payment_date AS VARCHAR) AS payment_date,
     {number("import_fra")} AS value, paid,
-    {stripped("nif_prov")} AS provider_id, {stripped("nom_prov")} AS provider_name, {stripped("concepte_fra")} AS subject,
-    freelance, CAST(NULL AS VARCHAR) AS economic_budget_line_code, CAST(NULL AS VARCHAR) AS functional_budget_line_code
+    {stripped("nif_prov")} AS provider_id, {stripped("nom_prov")} AS provider_name,
+    {stripped("concepte_fra")} AS subject, freelance,
+    CAST(NULL AS VARCHAR) AS economic_budget_line_code, CAST(NULL AS VARCHAR) AS functional_budget_line_code
 FROM invoice LEFT JOIN places ON place_id = organization_id
 """
 

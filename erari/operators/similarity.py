@@ -7,9 +7,12 @@ which loses no qualifying pair (prefix filtering; Bayardo et al., 2007). No buck
 
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from erari.operators.reshape import with_costly_column
 from erari.workspace import staged, staged_with_metrics
 
 _HASHES_PER_BAND = 6
@@ -20,9 +23,7 @@ def trigrams(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(text, F.lit(r"(?s)(?=(...))."), 1))
 
 
-def similar_pairs(
-    texts: DataFrame, threshold: float, miss_rate: float = 0.002, crowd_size: int = 200
-) -> DataFrame:
+def similar_pairs(texts: DataFrame, threshold: float, miss_rate: float = 0.002, crowd_size: int = 200) -> DataFrame:
     """``(text_a, text_b, similarity)`` for distinct values of ``text`` with at least that Jaccard similarity.
 
     A pair right at the threshold is missed with probability ``miss_rate``, more similar ones far
@@ -34,31 +35,31 @@ def similar_pairs(
         is_crowded = F.col("members") > crowd_size
         split, _ = _shared_buckets(_split_by_rare_trigrams(members.filter(is_crowded), threshold))
         members = members.filter(~is_crowded).unionByName(split)
-    shared = F.size(F.array_intersect("grams_a", "grams_b"))
+    pairs = _candidates(members, threshold, crowd_size)
+    shared = F.size(F.array_intersect(trigrams(F.col("text_a")), trigrams(F.col("text_b"))))
     return (
-        _candidates(members, threshold, crowd_size)
-        .withColumns({"grams_a": trigrams(F.col("text_a")), "grams_b": trigrams(F.col("text_b"))})
-        .withColumn("shared", F.explode(F.array(shared)))
-        .withColumn("similarity", F.col("shared") / (F.size("grams_a") + F.size("grams_b") - F.col("shared")))
+        with_costly_column(pairs, "shared", shared)
+        .withColumn("similarity", F.col("shared") / (F.col("size_a") + F.col("size_b") - F.col("shared")))
         .filter(F.col("similarity") >= threshold)
         .select("text_a", "text_b", "similarity")
     )
 
 
 def _minhash_buckets(texts: DataFrame, bands: int) -> DataFrame:
-    def smallest_hash(no: int) -> Column:
-        return F.array_min(F.transform("hashes", lambda gram: F.xxhash64(gram + F.col("seed") + no)))
+    """One row per text and band. Hundreds of hashes per trigram are what numpy is for."""
+    multipliers = np.random.default_rng(0).integers(2**64, size=(bands, _HASHES_PER_BAND), dtype=np.uint64) | 1
+
+    @F.arrow_udf("array<bigint>")
+    def buckets(gram_hashes: pa.Array) -> pa.Array:
+        grams, offsets = gram_hashes.flatten().to_numpy().view(np.uint64), gram_hashes.offsets.to_numpy()
+        starts = offsets[:-1] - offsets[0]
+        keys = [sum(np.minimum.reduceat(grams * factor, starts) * factor for factor in band) for band in multipliers]
+        return pa.ListArray.from_arrays(np.arange(len(offsets)) * bands, np.column_stack(keys).ravel().view(np.int64))
 
-    seeds = F.sequence(F.lit(0), F.lit((bands - 1) * _HASHES_PER_BAND), F.lit(_HASHES_PER_BAND))
     return (
         texts.filter(F.length("text") >= 3)
-        .withColumn("hashes", F.transform(trigrams(F.col("text")), lambda gram: F.shiftright(F.xxhash64(gram), 1)))
-        .withColumn("seed", F.explode(seeds))
-        .select(
-            "text",
-            F.size("hashes").alias("grams"),
-            F.xxhash64(*(smallest_hash(no) for no in range(_HASHES_PER_BAND))).alias("bucket"),
-        )
+        .withColumn("hashes", F.transform(trigrams(F.col("text")), lambda gram: F.xxhash64(gram)))
+        .select("text", F.size("hashes").alias("grams"), F.explode(buckets("hashes")).alias("bucket"))
     )
 
 
@@ -110,6 +111,6 @@ def _candidates(members: DataFrame, threshold: float, tile_size: int) -> DataFra
     return (
         left.join(right, ["bucket", "tile"])
         .filter((F.col("text_a") < F.col("text_b")) & may_qualify)
-        .select("text_a", "text_b")
+        .select("text_a", "text_b", "size_a", "size_b")
         .distinct()
     )

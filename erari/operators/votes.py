@@ -33,6 +33,7 @@ def tally_votes(cases: DataFrame, votes: DataFrame, case_id: str) -> DataFrame:
     """
     return (
         cases.join(votes, "feature")
+        .repartition(case_id)
         .groupBy(case_id, "label")
         .agg(F.sum((F.col("weight") * F.col("emphasis")).cast("decimal(8,6)")).alias("votes"))
         .groupBy(case_id)

@@ -90,7 +90,7 @@ def write_requests(
     else:
         requests = staged(paged_requests(plans, page_size))
         line = F.format_string('{"wave":%d,"page_no":%d,"request":%s}', "wave", "page_no", "body")
-    export_lines(requests.withColumn("line", line), f"{output}/{FOLDER}/requests", PLAN, cleared=plans.levels)
+    export_lines(requests, line, f"{output}/{FOLDER}/requests", PLAN, cleared=plans.levels)
     return requests
 
 

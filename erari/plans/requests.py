@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from erari.functions.json_values import json_list, json_member, json_members, json_record, request_body
+from erari.functions.json_values import json_list, json_members, json_object, json_record
 from erari.operators.reshape import union_all
 from erari.plans.fields import name_translations
 from erari.plans.projects import PLAN, Plans
@@ -61,7 +61,8 @@ def _requests(items: DataFrame, plans: Plans) -> DataFrame:
         return F.sort_array(F.collect_list(F.when(is_element, F.struct("order", "external_id", "json"))))
 
     reset = F.col("reset_plan") & (F.col("wave") == 0)
-    lists = (json_member(F.lit(name), json_list(F.col(name).json)) for name in _LIST_NAMES.values())
+    lists = (F.concat(F.lit(f'"{name}":'), json_list(F.col(name).json)) for name in _LIST_NAMES.values())
+    attributes = json_object(json_members(reset_plan=reset), *lists)
     return (
         items.groupBy(*PLAN, "wave", "page_no")
         .agg(*(elements(list_no).alias(name) for list_no, name in _LIST_NAMES.items()))
@@ -77,6 +78,6 @@ def _requests(items: DataFrame, plans: Plans) -> DataFrame:
             F.size(_LIST_NAMES[CATEGORIES]).cast("bigint").alias("category_terms"),
             F.size(_LIST_NAMES[STATUSES]).cast("bigint").alias("status_terms"),
             F.array_join(F.col(_LIST_NAMES[PROJECTS]).external_id, ",").alias("project_ids"),
-            request_body(json_members(reset_plan=reset), *lists).alias("body"),
+            F.concat(F.lit('{"data":{"attributes":'), attributes, F.lit("}}")).alias("body"),
         )
     )

@@ -68,7 +68,8 @@ SELECT row_id, organization_id, plan_name, coalesce(len(l_dates) > 0, false) AS
     {_date_field("Data inici prevista")} AS planned_start, {_date_field("Data final prevista")} AS planned_end,
     {_date_field("Data inici real")} AS starts_at, {_date_field("Data final real")} AS ends_at,
     CAST(if(has_dates, 4 - len(list_intersect(
-        [d.literal FOR d IN l_dates], ['Data inici prevista', 'Data final prevista', 'Data inici real', 'Data final real']
+        [d.literal FOR d IN l_dates],
+        ['Data inici prevista', 'Data final prevista', 'Data inici real', 'Data final real']
     )), 0) AS INT) AS missing_labels
 FROM project
 """
@@ -115,7 +116,8 @@ PROJECT_LEVELS = f"{_WITH} SELECT organization_id, plan_name, project_level, lev
 
 TREE_PATHS = f"""{_WITH}
 SELECT organization_id, plan_name, id,
-    CASE WHEN next_id IS NULL THEN 'rooted' WHEN list_contains(w.path, next_id) THEN 'cyclic' ELSE 'orphaned' END AS status,
+    CASE WHEN next_id IS NULL THEN 'rooted'
+        WHEN list_contains(w.path, next_id) THEN 'cyclic' ELSE 'orphaned' END AS status,
     CASE WHEN next_id IS NULL THEN CAST(len(w.path) AS INT) END AS depth,
     CASE WHEN next_id IS NULL THEN w.path[1] END AS root_id,
     CASE WHEN next_id IS NULL THEN array_to_string(w.path, '/') END AS path,

@@ -97,7 +97,8 @@ def _with_history(requests: DataFrame, receipts: DataFrame | None) -> DataFrame:
     if receipts is None:
         known = requests.withColumn("last", F.lit(None).cast(f"struct<{string_columns(earlier)}, http_status int>"))
     else:
-        known = requests.join(receipts.select("subject", F.struct(*earlier, "http_status").alias("last")), "subject", "left")
+        history = receipts.select("subject", F.struct(*earlier, "http_status").alias("last"))
+        known = requests.join(history, "subject", "left")
     is_unchanged = F.col("version").eqNullSafe(F.col("last.version"))
     is_done = is_unchanged & (F.col("last.outcome") == DELIVERED)
     new_key = F.sha2(F.concat_ws(" ", "subject", "version", "last.idempotency_key"), 256)

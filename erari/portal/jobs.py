@@ -53,7 +53,9 @@ def deliver_all(
     outbox = sync.outbox(sync.upsert_actions(staged(_answered_documents(prepared, waves[0])), stored))
     deliver(requests.project_requests(outbox, endpoints), _after(waves, requests.plan_requests(pages, 1, endpoints)))
     deletions = sync.deletions(prepared.entries, sync.listed_codes(prepared.entries, kept_codes), stored)
-    deliver(_after(waves, requests.deletion_requests(deletions, endpoints), requests.plan_requests(pages, 2, endpoints)))
+    deliver(
+        _after(waves, requests.deletion_requests(deletions, endpoints), requests.plan_requests(pages, 2, endpoints))
+    )
     deliver(_after(waves, requests.announcements(union_all(waves), endpoints)))
     return union_all(waves)
 
@@ -61,7 +63,8 @@ def deliver_all(
 def _after(waves: Sequence[DataFrame], *parts: DataFrame) -> DataFrame:
     """Hold the requests of an organization and module that has an undelivered one in the earlier waves."""
     key = ["organization_id", "module"]
-    blocked = union_all(waves).filter(F.col("outcome") != DELIVERED).select(*key, F.lit(True).alias("blocked")).distinct()
+    undelivered = union_all(waves).filter(F.col("outcome") != DELIVERED)
+    blocked = undelivered.select(*key, F.lit(True).alias("blocked")).distinct()
     return union_all(parts).join(blocked, key, "left").withColumn("ready", F.isnull("blocked")).drop("blocked")
 
 

@@ -15,7 +15,6 @@ from erari.functions.json_values import json_record
 from erari.investments.content import PROJECT
 from erari.investments.sync import PUBLIC_CODE
 from erari.investments.vocabularies import TERM_KEY
-from erari.operators.reshape import union_all
 from erari.plans.projects import PLAN
 
 INVESTMENTS, PLANS = "investments", "plans"
@@ -127,10 +126,6 @@ def announcements(receipts: DataFrame, endpoints: Endpoints) -> DataFrame:
     updates = receipts.dropna(subset=key).groupBy(*key).agg(combined_version("idempotency_key").alias("version"))
     shared = {"module": F.col("module"), "version": F.col("version")}
     event = F.when(F.col("module") == PLANS, _EVENTS[PLANS]).otherwise(_EVENTS[INVESTMENTS])
-    activities = updates.withColumn("event", event)
-    return union_all(
-        [
-            _requests(activities, "activity", [*key, "event"], "POST", endpoints.activities, body=subject(["event"]), **shared),
-            _requests(updates, "cache", key, "DELETE", endpoints.cache, **shared),
-        ]
-    )
+    events, body = updates.withColumn("event", event), json_record(event=F.col("event"))
+    activities = _requests(events, "activity", [*key, "event"], "POST", endpoints.activities, body=body, **shared)
+    return activities.unionByName(_requests(updates, "cache", key, "DELETE", endpoints.cache, **shared))

@@ -59,8 +59,8 @@ class HttpTransport:
             body = None if request.body is None else request.body.encode()
             connection.request(request.method, base.path.rstrip("/") + request.path, body, headers)
             answer = connection.getresponse()
-            wait = answer.getheader("Retry-After", "")
-            return Response(answer.status, answer.read().decode(errors="replace"), float(wait) if wait.isdecimal() else 0.0)
+            text, wait = answer.read().decode(errors="replace"), answer.getheader("Retry-After", "")
+            return Response(answer.status, text, float(wait) if wait.isdecimal() else 0.0)
         except (OSError, http.client.HTTPException) as error:
             return Response(NO_ANSWER, repr(error))
         finally:

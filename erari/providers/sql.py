@@ -65,7 +65,8 @@ reach (provider, reached) AS (
     SELECT DISTINCT provider, provider FROM named
     UNION SELECT provider, other FROM reach JOIN link ON one = reached
 )
-SELECT provider, group_id, count(*) OVER members AS group_size, CAST(sum(row_count) OVER members AS BIGINT) AS group_rows
+SELECT provider, group_id, count(*) OVER members AS group_size,
+    CAST(sum(row_count) OVER members AS BIGINT) AS group_rows
 FROM (SELECT provider, min(reached) AS group_id FROM reach GROUP BY provider)
 JOIN (SELECT provider, sum(row_count) AS row_count FROM named GROUP BY provider) USING (provider)
 WINDOW members AS (PARTITION BY group_id)

@@ -13,6 +13,11 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Of a JSON key given twice the last value counts; otherwise the document would be unreadable.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # The JVM changes the case of Latin text just as well, without seconds of loading Unicode tables.
+    "spark.sql.icu.caseMappings.enabled": "false",
+    # A job runs hundreds of stages, many of them alike; compile their code once and not per session.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

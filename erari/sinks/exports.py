@@ -2,25 +2,31 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from erari.filesystem import Folder
 from erari.functions.json_values import json_record
+from erari.operators.reshape import union_all
 
 
-def export_lines(lines: DataFrame, path: str, folders: Sequence[str], cleared: DataFrame) -> None:
-    """Write the text column ``line`` below ``path``, replacing the folders that get a line and no others.
+def export_lines(rows: DataFrame, line: Column, path: str, folders: Sequence[str], cleared: DataFrame) -> None:
+    """Write a line of text for each row, replacing the folders below ``path`` that get one and no others.
 
-    Folders in ``cleared`` that would get none are replaced by one empty line, which readers skip.
-    Ranges keep a small folder in one file and share a large one among tasks. ``lines`` is read more
-    than once, so it should come from a stored or staged table.
+    Folders in ``cleared`` that get none are replaced by one empty line, which readers skip. Ranges
+    keep a small folder in one file and share a large one among tasks. ``rows`` is read more than
+    once, so it should be a stored or staged table.
     """
-    emptied = cleared.select(*folders).distinct().join(lines.select(*folders).distinct(), list(folders), "left_anti")
+    spark = rows.sparkSession
+    lines = rows.withColumn("_spread", F.xxhash64(*rows.columns))
+    if Folder(spark, path).names():
+        filled = rows.select(*folders).distinct()
+        lines = union_all([lines, cleared.select(*folders).distinct().join(filled, list(folders), "left_anti")])
     (
-        lines.select(*folders, "line")
-        .unionByName(emptied.withColumn("line", F.lit("")))
-        .repartitionByRange(*folders, F.xxhash64("line"))
+        lines.repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), *folders, "_spread")
+        .sortWithinPartitions(*folders)
+        .select(*folders, F.nvl2("_spread", line, F.lit("")).alias("line"))
         .write.partitionBy(*folders)
         .option("partitionOverwriteMode", "dynamic")
         .mode("overwrite")
@@ -30,8 +36,7 @@ def export_lines(lines: DataFrame, path: str, folders: Sequence[str], cleared: D
 
 def export_records(rows: DataFrame, path: str, folders: Sequence[str], cleared: DataFrame) -> None:
     """:func:`export_lines` with each row as one JSON record, null members included."""
-    record = json_record(**{name: F.col(name) for name in rows.columns})
-    export_lines(rows.withColumn("line", record), path, folders, cleared)
+    export_lines(rows, json_record(**{name: F.col(name) for name in rows.columns}), path, folders, cleared)
 
 
 def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -50,13 +50,16 @@ class StoredTable:
         loads = self._loads_in_force()
         if not loads:
             raise FileNotFoundError(f"Nothing has been loaded into {self.path}.")
+        folders = [f"{self.path}/load={no}" for no in loads]
         reader = self.spark.read.options(basePath=self.path, mergeSchema=len(loads) > 1)
         if self.table.schema:
             reader = reader.schema(f"{self.table.schema}, _is_row boolean, load int")
-        rows = reader.parquet(*(f"{self.path}/load={no}" for no in loads))
-        if len(loads) > 1:
+        rows = reader.parquet(*folders)
+        if self.table.key and len(loads) > 1:
+            # Read on their own, small later loads are known to be small, and the first is not shuffled.
             later = (
-                rows.filter(F.col("load") > loads[0])
+                reader.schema(rows.schema)
+                .parquet(*folders[1:])
                 .groupBy(*(F.col(name).alias(f"_later_{name}") for name in self.table.key))
                 .agg(F.max("load").alias("_later_load"))
             )
@@ -75,24 +78,35 @@ class StoredTable:
 
     def overwrite(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table and return them as written. Earlier loads may then be expired."""
-        return self._add_load(rows, None, _WHOLE)
+        return self._add_load(rows, None, [_WHOLE])
 
     def replace(self, rows: DataFrame, cleared: DataFrame | None = None) -> DataFrame:
         """Replace the rows of every key in ``rows`` or in ``cleared``, and return ``rows`` as written."""
         loads = self._loads_in_force()
-        written = self._add_load(rows, cleared if loads else None, _CHANGES)
+        written = self._add_load(rows, cleared if loads else None, [_CHANGES])
         if len(loads) >= self.table.max_loads:
             self.overwrite(self.read())
         return written
 
-    def _add_load(self, rows: DataFrame, cleared: DataFrame | None, marker: str) -> DataFrame:
+    def clear(self, keys: DataFrame) -> None:
+        """Leave these keys without rows."""
+        self.replace(keys.select(*self.table.key).filter(F.lit(False)), cleared=keys)
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Add a stream's batch to a table without a key, unless it was added just before a stop."""
+        loads, batch_marker = self._loads_in_force(), f"_BATCH_{batch_id}"
+        if not loads or not Folder(self.spark, self.path).has(f"load={loads[-1]}/{batch_marker}"):
+            self._add_load(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")), None, [batch_marker, _CHANGES])
+
+    def _add_load(self, rows: DataFrame, cleared: DataFrame | None, markers: Sequence[str]) -> DataFrame:
         load = rows.withColumn("_is_row", F.lit(True))
         if cleared is not None:
             bare_keys = cleared.select(*self.table.key).distinct().withColumn("_is_row", F.lit(False))
             load = load.unionByName(bare_keys, allowMissingColumns=True)
         folder = f"{self.path}/load={max(self._load_numbers(), default=0) + 1}"
         load.write.partitionBy(*self.table.partition_by).parquet(folder)
-        Folder(self.spark, folder).touch(marker)
+        for marker in markers:
+            Folder(self.spark, folder).touch(marker)
         return self.spark.read.schema(load.schema).parquet(folder).filter("_is_row").select(*rows.columns)
 
     def _load_numbers(self) -> list[int]:

@@ -7,6 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from erari.corrections import Corrections
 from erari.filesystem import Folder
 from erari.sources import files
 from erari.sources.lookups import Lookups
@@ -36,17 +37,22 @@ class Inputs:
     spark: SparkSession
     folder: str
     given: Mapping[str, DataFrame] = field(default_factory=dict)
+    corrections: Corrections = Corrections()
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
+    def is_parquet(self, name: str) -> bool:
+        return name not in self.given and Folder(self.spark, self.folder).has(f"{name}.parquet")
+
     def table(self, name: str) -> DataFrame:
         if name in self.given:
-            return self.given[name]
-        if name in files.READERS and not Folder(self.spark, self.folder).has(f"{name}.parquet"):
-            return files.READERS[name](self.spark, self.folder)
-        rows = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
-        return self._spread(rows, name) if name in _SPREAD_KEYS else rows
+            rows = self.given[name]
+        elif name in files.READERS and not self.is_parquet(name):
+            rows = files.READERS[name](self.spark, self.folder)
+        else:
+            rows = self._spread(self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name)), name)
+        return self.corrections.of_sums(rows)
 
     def with_tables(self, **tables: DataFrame) -> "Inputs":
         return replace(self, given={**self.given, **tables})
@@ -58,7 +64,7 @@ class Inputs:
     def _spread(self, rows: DataFrame, name: str) -> DataFrame:
         """Share out a small table that comes in too few files to occupy the cores. Large ones stay as they lie."""
         file_count, cores = len(rows.inputFiles()), self.spark.sparkContext.defaultParallelism
-        if 2 * file_count > cores:
+        if name not in _SPREAD_KEYS or 2 * file_count > cores:
             return rows
         size = Folder(self.spark, self.path(name)).size()
         tasks = min(cores, size // _BYTES_WORTH_A_TASK)

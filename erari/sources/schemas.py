@@ -3,6 +3,14 @@
 from collections.abc import Iterable
 
 # Cell columns of a budget CSV file; its headers are these names in upper case.
+BUDGET_SUMS = (
+    "impassig_v3",
+    "impassig_v4",
+    "importpartotal",
+    "importprjpartotal",
+    "importpardefin",
+    "importprjpardefin",
+)
 BUDGET_CELLS = (
     "tippartida",
     "anyacum",
@@ -18,12 +26,7 @@ BUDGET_CELLS = (
     "parclsfun_1d",
     "parclsfun_2d",
     "parclsfun",
-    "impassig_v3",
-    "impassig_v4",
-    "importpartotal",
-    "importprjpartotal",
-    "importpardefin",
-    "importprjpardefin",
+    *BUDGET_SUMS,
 )
 BUDGET_HEADERS = {name: name.upper() for name in BUDGET_CELLS}
 
@@ -38,6 +41,7 @@ INVOICE_HEADERS = {
     "concepte_fra": "CONCEPTE_FRA",
 }
 INVOICE_CELLS = tuple(INVOICE_HEADERS)
+INVOICE_SUMS = ("import_fra",)
 
 
 def string_columns(names: Iterable[str]) -> str:

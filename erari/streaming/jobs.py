@@ -27,10 +27,9 @@ from erari.workspace import run_together, staged
 # An invoice that reaches us more than this many days after its date counts as late.
 LATE_ARRIVAL_DAYS = 30
 
-# Appending is replacing by batch: a repeated batch takes the place of its first attempt.
-INVOICES = Table("streams/invoices", key=["batch_id"], max_loads=1024)
-QUARANTINED_INVOICE_ROWS = Table("streams/quarantined_invoice_rows", key=["batch_id"])
-INVOICE_COUNTERS = Table("streams/invoice_counters", key=["batch_id"])
+INVOICES = Table("streams/invoices")
+QUARANTINED_INVOICE_ROWS = Table("streams/quarantined_invoice_rows")
+INVOICE_COUNTERS = Table("streams/invoice_counters")
 MONTHLY_TOTALS = Table("streams/monthly_totals", key=["organization_id", "invoice_month"])
 REPEATS = Table("streams/repeats", key=["organization_id", "digest"])
 EXECUTION = Table("streams/execution", key=[*BUDGET_FILE, "kind", "chapter"])
@@ -40,15 +39,13 @@ UNREADABLE_DETAILS = Table("streams/unreadable_details", key=[*FILE_KEY, "fetche
 
 
 def _append_invoices(batch: DataFrame, batch_id: int, inputs: Inputs, output: str) -> None:
-    def append(table: Table, rows: DataFrame) -> None:
-        table.at(inputs.spark, output).replace(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
-
+    spark = inputs.spark
     facts = invoice_facts(batch, inputs.table("places"), ["row_id", "organization_id"]).drop(*BUDGET_CODES)
     run_together(
-        inputs.spark,
-        lambda: append(INVOICES, facts),
-        lambda: append(QUARANTINED_INVOICE_ROWS, quarantined_rows(batch)),
-        lambda: append(INVOICE_COUNTERS, run_counters(batch)),
+        spark,
+        lambda: INVOICES.at(spark, output).append(facts, batch_id),
+        lambda: QUARANTINED_INVOICE_ROWS.at(spark, output).append(quarantined_rows(batch), batch_id),
+        lambda: INVOICE_COUNTERS.at(spark, output).append(run_counters(batch), batch_id),
     )
 
 

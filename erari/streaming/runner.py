@@ -1,7 +1,8 @@
 """Starting a stream, and feeding one from a table."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,13 @@ from erari.sources.inputs import Inputs
 from erari.sources.schemas import SCHEMAS
 from erari.workspace import scratch_folder
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def read_stream(spark: SparkSession, table_name: str, path: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that arrive in a folder, with an input table's declared schema."""
@@ -36,7 +44,10 @@ class StreamJob:
     store: Callable[[DataFrame, int, Inputs, str], None] | None = None
 
     def start(self, stream: DataFrame, inputs: Inputs, output: str, interval: str | None = None) -> StreamingQuery:
-        """Run a batch every ``interval``, or without one catch up and stop. Progress is kept beside the table."""
+        """Run a batch every ``interval``, or without one catch up and stop. Progress is kept beside the table.
+
+        State never expires, so it is kept in RocksDB and not on the heap unless the session chooses otherwise.
+        """
         table = self.table.at(inputs.spark, output)
 
         def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -45,25 +56,38 @@ class StreamJob:
             else:
                 table.replace(batch)
 
-        return (
+        writer = (
             self.changes(stream)
             .writeStream.outputMode("update")
             .foreachBatch(write_batch)
             .option("checkpointLocation", f"{table.path}_progress")
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
-            .start()
         )
+        with _unless_set(inputs.spark, _STATE_ON_DISK):
+            return writer.start()
 
     def replay(self, inputs: Inputs, output: str, batches: int = 3) -> DataFrame:
         """Feed the whole source table through the job in about so many batches, and return the stored table.
 
-        A batch takes whole files, so a table with too few is first copied into more.
+        A batch takes whole Parquet files, so a table with too few is first copied into more.
         """
-        rows, path = inputs.table(self.source), inputs.path(self.source)
-        files = len(rows.inputFiles())
-        if files < batches or self.source in inputs.given:
-            files, path = batches * math.ceil(rows.rdd.getNumPartitions() / 2), f"{scratch_folder(inputs.spark)}/rows"
-            rows.repartition(max(files, batches)).write.parquet(path)
-        stream = read_stream(inputs.spark, self.source, path, max(files // batches, 1))
-        self.start(stream, inputs, output).awaitTermination()
-        return self.table.at(inputs.spark, output).read()
+        spark, rows, path = inputs.spark, inputs.table(self.source), inputs.path(self.source)
+        files = len(rows.inputFiles()) if inputs.is_parquet(self.source) else 0
+        if files < batches:
+            files, path = max(batches, spark.sparkContext.defaultParallelism), f"{scratch_folder(spark)}/rows"
+            rows.repartition(files).write.parquet(path)
+        self.start(read_stream(spark, self.source, path, math.ceil(files / batches)), inputs, output).awaitTermination()
+        return self.table.at(spark, output).read()
+
+
+@contextmanager
+def _unless_set(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply the settings that the session leaves open, just long enough for a starting stream to copy them."""
+    open_names = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in open_names:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in open_names:
+            spark.conf.unset(name)

@@ -22,16 +22,17 @@ PLACES = [
     for no in (1, 2, 3, 4)
 ]
 POPULATIONS = [
-    {"place_id": place, "census_year": year, "population": 1000 * place} for place in (1, 2) for year in (2024, 2025, 2026)
+    {"place_id": place, "census_year": year, "population": 1000 * place}
+    for place in (1, 2)
+    for year in (2024, 2025, 2026)
 ]
+_SOURCE_KEYS = (
+    "nom_projecte tipus estat estats zones wkt data_inici import financament tasques any_pla mapa documents imagenes"
+).split()
 _LISTS = {
     "category": [("Deute públic", "9"), ("Enllumenat", "10"), ("Ingressos, genèrics", "16")],
     "quote_repair": [('"Can Roca"', "Can Roca"), ('"Sol, lluna"', "Sol, lluna")],
-    "source_key": [
-        (key, key.replace("_", "-"))
-        for key in "nom_projecte tipus estat estats zones wkt data_inici import financament tasques any_pla mapa".split()
-    ]
-    + [("titol_antic", "nom-projecte"), ("documents", "documents"), ("imagenes", "imagenes")],
+    "source_key": [*((key, key.replace("_", "-")) for key in _SOURCE_KEYS), ("titol_antic", "nom-projecte")],
 }
 LOOKUP_ENTRIES = [
     {"list_name": name, "source_text": source, "target_text": target}
@@ -170,12 +171,18 @@ def plan_node(node_id: str | None, parent: str | None, level: str | None, **cell
 def download(name: str, content: str | bytes, month: int = 1, organization: int = 1, **columns) -> Record:
     if isinstance(content, str):
         content = content.encode("utf-8" if name.startswith("debt") else "latin-1")
-    return {"organization_id": organization, "file_name": name, "fetched_at": instant(month), "raw_bytes": content, **columns}
+    return {
+        "organization_id": organization,
+        "file_name": name,
+        "fetched_at": instant(month),
+        "raw_bytes": content,
+        **columns,
+    }
 
 
 def _csv(headers: dict[str, str], rows: Iterable[Record]) -> str:
     text = io.StringIO()
-    csv.writer(text).writerows([headers.values(), *([row[name] if name in row else None for name in headers] for row in rows)])
+    csv.writer(text).writerows([headers.values(), *(map(row.get, headers) for row in rows)])
     return text.getvalue()
 
 

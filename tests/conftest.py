@@ -15,7 +15,13 @@ from tests.odd_rows import odd_tables
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(
-        {"spark.master": "local[*]", "spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"}
+        {
+            "spark.master": "local[*]",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.ui.showConsoleProgress": "false",
+            "spark.sql.ui.explainMode": "simple",
+            "spark.sql.ui.retainedExecutions": "10",
+        }
     )
     session.sparkContext.setLogLevel("ERROR")
     yield session
@@ -62,10 +68,10 @@ def stop_before(monkeypatch):
     def stopping(table: Table) -> Iterator[None]:
         add_load = StoredTable._add_load
 
-        def add_load_or_stop(stored: StoredTable, rows, cleared, marker):
+        def add_load_or_stop(stored: StoredTable, rows, cleared, markers):
             if stored.table != table:
-                return add_load(stored, rows, cleared, marker)
-            add_load(stored, rows, cleared, "_UNFINISHED")
+                return add_load(stored, rows, cleared, markers)
+            add_load(stored, rows, cleared, markers[:-1])
             raise Stopped("stopped for the test")
 
         with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):

@@ -25,7 +25,9 @@ _BUDGET_CELLS = {
     "tippartida": ["Despeses"] * 6 + ["Ingressos", " Ingressos\n", "despeses", None],
     "anyacum": ["2024", "2025", " 2025", "2026,0", "+02026", "25", None],
     "desacum": ["Obligaciones Reconocidas", "Derechos Reconocidos Netos ", "Presupuesto Actual", "Altres", None],
-    "programa": ["1651-Llum", "1651-Llums ", "0111-Deute", "I003-Genèrics", " 1651-x", "1651-", "12-3-", "-5-x", *_BLANKS],
+    "programa": [
+        "1651-Llum", "1651-Llums ", "0111-Deute", "I003-Genèrics", " 1651-x", "1651-", "12-3-", "-5-x", *_BLANKS
+    ],
     "subprograma": ["16511-Viari", "1651-Llum", '01111-El "gran", deute', "16511-a\nb", "10-Repetit", "--", *_BLANKS],
     "prjnom": ["1651105-001-Fanals", "0111105-001-Pla", "Sense codi", "\xa0", "1651-\n", "Deute públic", *_BLANKS],
     "parclsfun_grp": ["Enllumenat", " Enllumenat ", "Deute públic", "Ingressos, genèrics", "enllumenat", *_BLANKS],
@@ -37,12 +39,13 @@ _BUDGET_CELLS = {
     "parclsfun_2d": ["16-Benestar", "15-Urbanisme", "01-Deute", *_BLANKS],
     "parclsfun": ["165-Enllumenat", "163-Neteja", "011-Deute", *_BLANKS],
     **dict.fromkeys(
-        ["impassig_v3", "impassig_v4", "importpartotal", "importprjpartotal", "importpardefin", "importprjpardefin"], _SUMS
+        ["impassig_v3", "impassig_v4", "importpartotal", "importprjpartotal", "importpardefin", "importprjpardefin"],
+        _SUMS,
     ),
 }
 _DAYS = [
-    *("31-DES.-2021", "1-GEN.-2025", "31-DEC-2025", "1-JAN-2026", "8-GEN.-2026", " 9 - GEN. - 2026 10:30", "31-GEN.-2026"),
-    *("1-FEBR.-2026-x", "31-DES.-2026", "1-GEN.-2027", "29-FEB-24", "5-MARÇ-2026"),
+    *("31-DES.-2021", "1-GEN.-2025", "31-DEC-2025", "1-JAN-2026", "8-GEN.-2026", "31-GEN.-2026", "5-MARÇ-2026"),
+    *("31-DES.-2026", "1-GEN.-2027", "29-FEB-24", " 9 - GEN. - 2026 10:30", "1-FEBR.-2026-x"),
 ]
 _BAD_DAYS = [*_BLANKS, "29-FEB-2025", "1-gen.-2026", "1-GEN.", "0-JAN-2026", "1-JAN-10000", "1/JAN/2026"]
 _INVOICE_CELLS = {
@@ -57,7 +60,8 @@ _INVOICE_CELLS = {
     "concepte_fra": ["Energia", " energia", "Neteja viària", *_BLANKS],
 }
 _PLAN_DATES = [*_BLANKS, "3/1/2024", "03/01/2024", "31/02/2024", "2026-12-31", "30/12/2026", "aviat", "1/2/"]
-_PROJECT_DATES = [*_BLANKS, "2026-01-05", " 2026-02-01T10:00", "05/01/2026", "5/1/2026", "2026-02-30", "0000-01-01"]
+_PROJECT_DATES = ["2026-01-05", " 2026-02-01T10:00", "05/01/2026"] * 4
+_PROJECT_DATES += [*_BLANKS, "5/1/2026", "2026-02-30", "0000-01-01"]
 
 
 class _Dice(random.Random):
@@ -126,8 +130,13 @@ def _downloads(dice: _Dice) -> list[Record]:
             "any": ["2024", "2025", " 2025x", "0", ""],
             "concepte": ["Aigua", " Aigua ", "aigua", '"Llum,\r\n""nova"""', '""', " "],
         }
-        lines = [[dice.choice(cells.get(name, ["10", '"-2,5"', "", "0"])) for name in headers] for _ in range(dice.randrange(6))]
-        return dice.choice(["\n", "\r\n", "\n\r\n"]).join(",".join(line) for line in [headers, *lines]) + dice.choice(["", "\n"])
+        lines = [
+            [dice.choice(cells.get(name, ["10", '"-2,5"', "", "0"])) for name in headers]
+            for _ in range(dice.randrange(6))
+        ]
+        return dice.choice(["\n", "\r\n", "\n\r\n"]).join(
+            ",".join(line) for line in [headers, *lines]
+        ) + dice.choice(["", "\n"])
 
     invoices = [dice.row(_INVOICE_CELLS) for _ in range(5)]
     invoices += [{**row, "estat_fra": "Conformada"} for row in invoices]
@@ -150,7 +159,9 @@ def _downloads(dice: _Dice) -> list[Record]:
     ]
     for file in dice.sample(files, len(files) // 4):
         content = file["raw_bytes"]
-        file["raw_bytes"] = dice.choice([b"", b"\r\n\n", content + b'\n"', content + b"\nx\n", content[:-9], content + b"\xe9"])
+        file["raw_bytes"] = dice.choice(
+            [b"", b"\r\n\n", content + b'\n"', content + b"\nx\n", content[:-9], content + b"\xe9"]
+        )
     dice.shuffle(files)
     return files
 
@@ -229,7 +240,9 @@ def _plan_nodes(dice: _Dice) -> list[Record]:
             "l_dates": [dice.some({"literal": labels, "data": _PLAN_DATES})],
             "l_comentaris": [dice.some({"data": _PLAN_DATES, "valor": ["Z", "A", None]})],
             "l_trimestres": [
-                dice.some({"literal": ["1er Trimestre", "5è"], "estat": ["RETARD", "SENSE", "?"], "valor": ["40", None]})
+                dice.some(
+                    {"literal": ["1er Trimestre", "5è"], "estat": ["RETARD", "SENSE", "?"], "valor": ["40", None]}
+                )
             ],
             **dict.fromkeys(["l_valoracions", "nom_responsable", "nomouact"], choice),
         }

@@ -93,7 +93,9 @@ def examine(row: Record, repairs: list[tuple[str, str]]) -> Download:
 def downloads(folder: str, name_pattern: str = ".*") -> list[Download]:
     """The examined downloads with a matching name, oldest first."""
     entries = sorted(read_table(folder, "lookup_entries"), key=lambda entry: entry["entry_id"])
-    repairs = [(entry["source_text"], entry["target_text"]) for entry in entries if entry["list_name"] == "quote_repair"]
+    repairs = [
+        (entry["source_text"], entry["target_text"]) for entry in entries if entry["list_name"] == "quote_repair"
+    ]
     rows = [row for row in read_table(folder, "source_files") if re.fullmatch(name_pattern, row["file_name"])]
     return sorted((examine(row, repairs) for row in rows), key=lambda file: file.version)
 

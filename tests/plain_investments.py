@@ -7,6 +7,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import date
 from decimal import Decimal
+from operator import itemgetter
 
 from tests.building import read_table
 from tests.comparing import Record, grouped
@@ -38,7 +39,8 @@ def objects(value: object) -> list[dict]:
 
 def day(value: object) -> date | None:
     written = strip(string(value))
-    iso, slashed = re.fullmatch(r"(\d{4})-(\d\d)-(\d\d)(?:T.*)?", written), re.fullmatch(r"(\d\d)/(\d\d)/(\d{4})", written)
+    iso = re.fullmatch(r"(\d{4})-(\d\d)-(\d\d)(?:T.*)?", written)
+    slashed = re.fullmatch(r"(\d\d)/(\d\d)/(\d{4})", written)
     try:
         return date(*map(int, iso.groups() if iso else reversed(slashed.groups()))) if iso or slashed else None
     except ValueError:
@@ -96,7 +98,9 @@ class Source:
         self.projects = [project for project in self.listed if project.content is not None]
         self.stored = [row for row in read_table(folder, "stored_projects") if row["plan_name"] is None]
         lookups = sorted(read_table(folder, "lookup_entries"), key=lambda entry: -entry["entry_id"])
-        mapping = [(entry["target_text"], entry["source_text"]) for entry in lookups if entry["list_name"] == "source_key"]
+        mapping = [
+            (entry["target_text"], entry["source_text"]) for entry in lookups if entry["list_name"] == "source_key"
+        ]
         self.known_keys = {key for _, key in mapping}
         self.fields = [
             {**field, "key": dict(mapping)[field["uid"]]}
@@ -105,7 +109,9 @@ class Source:
         ]
 
     def _listed(self) -> Iterator[Project]:
-        by_id = grouped(enumerate(self.entries), lambda item: (item[1][0]["organization_id"], text(item[1][1].get("id"))))
+        by_id = grouped(
+            enumerate(self.entries), lambda item: (item[1][0]["organization_id"], text(item[1][1].get("id")))
+        )
         for (organization, project_id), found in by_id.items():
             place, (document, entry) = found[-1]
             if project_id is not None:
@@ -155,7 +161,9 @@ class Source:
             for field in (field for field in self.fields if field["plugin_type"] == "table"):
                 rows = objects(project.get(field["key"]))
                 if field["uid"] == "estats":
-                    rows = sorted(rows, key=lambda row: (text(row.get("codi")) is not None, text(row.get("codi")) or ""))
+                    rows = sorted(
+                        rows, key=lambda row: (text(row.get("codi")) is not None, text(row.get("codi")) or "")
+                    )
                     rows = [row | {"nom": {"id": row.get("codi"), "nom": row.get("nom")}} for row in rows]
                 for no, row in enumerate(rows, 1):
                     for column in (column for column in field["table_columns"] or [] if column["id"] in row):
@@ -183,8 +191,10 @@ class Source:
                     }
 
     def actions(self) -> Iterator[Record]:
-        for (organization, code), rivals in grouped(self.projects, lambda p: (p.organization, text(p.get("codi")))).items():
-            ids = [row["stored_id"] for row in self.stored if (row["organization_id"], row["external_id"]) == (organization, code)]
+        stored = grouped(self.stored, itemgetter("organization_id", "external_id"))
+        by_code = grouped(self.projects, lambda project: (project.organization, text(project.get("codi"))))
+        for (organization, code), rivals in by_code.items():
+            ids = [row["stored_id"] for row in stored.get((organization, code), [])]
             for project in rivals:
                 if code is None:
                     action = "reject"
@@ -201,7 +211,7 @@ class Source:
 
     def deletions(self) -> Iterator[Record]:
         codes = {(document["organization_id"], text(entry.get("codi"))) for document, entry in self.entries}
-        for (organization, code), rows in grouped(self.stored, lambda r: (r["organization_id"], r["external_id"])).items():
+        for (organization, code), rows in grouped(self.stored, itemgetter("organization_id", "external_id")).items():
             index = [document["entries"] for document in self.index if document["organization_id"] == organization]
             if index and None not in index and (code is None or (organization, code) not in codes):
                 last = max(row["stored_id"] for row in rows)

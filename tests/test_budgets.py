@@ -60,8 +60,12 @@ def test_two_runs_end_with_the_lines_of_the_current_files(spark, folder, tmp_pat
 
 
 def test_planned_lines_of_a_budget_small_enough_to_add_up_by_hand(inputs_of):
-    debt_labels = ["0111-D", "01111-D", "0111105-001-P", "Deute públic", "3-F", "31-I", "310-I", "31000-I", "0-D", "01-D", "011-D"]
-    tax_labels = ["I003-G", "I0031-G", None, "Ingressos, genèrics", "1-I", "11-C", "113-IBI", "11300-IBI", None, None, None]
+    debt_labels = [
+        "0111-D", "01111-D", "0111105-001-P", "Deute públic", "3-F", "31-I", "310-I", "31000-I", "0-D", "01-D", "011-D"
+    ]
+    tax_labels = [
+        "I003-G", "I0031-G", None, "Ingressos, genèrics", "1-I", "11-C", "113-IBI", "11300-IBI", None, None, None
+    ]
     inputs = inputs_of(
         budget_rows=[
             budget_row(**dict(zip(LABELS, debt_labels)), impassig_v3="1000,50"),
@@ -103,7 +107,12 @@ def _budget(total: str, month: int, year: int = 2025, organization: int = 1, **c
 
 
 def test_refresh_replaces_file_by_file_and_survives_a_stop(spark, inputs_of, output, stop_before):
-    first = [_budget("1", 5, 2024), _budget("2", 5), _budget("3", 5, 2026, programa="1651-Nom nou"), _budget("4", 5, organization=2)]
+    first = [
+        _budget("1", 5, 2024),
+        _budget("2", 5),
+        _budget("3", 5, 2026, programa="1651-Nom nou"),
+        _budget("4", 5, organization=2),
+    ]
     jobs.refresh_budgets(inputs_of(source_files=first), output)
     second = inputs_of(
         source_files=[
@@ -142,7 +151,8 @@ def test_lines_are_published_and_their_problems_reported(spark, inputs_of, outpu
     executed = {"desacum": "Obligaciones Reconocidas", "importpartotal": "7"}
     rows = [budget_row(**executed, prjnom=None), budget_row(**executed, importprjpartotal="1", organization_id=9)]
     lines = jobs.publish_lines(inputs_of(budget_rows=rows), output, EXECUTED)
-    assert picked(_published(output, EXECUTED), "type", "code", "parent_code") == picked(lines, "type", "code", "parent_code")
+    columns = ("type", "code", "parent_code")
+    assert picked(_published(output, EXECUTED), *columns) == picked(lines, *columns)
     violations = picked(jobs.ROW_VIOLATIONS.at(spark, output).read(), "rule", "column_name")
     assert violations == [("null_amount", "importprjpartotal"), ("null_label", "prjnom")]
     assert picked(jobs.UNLOADABLE_FILES.at(spark, output).read(), "organization_id", "has_place") == [(9, False)]
@@ -171,7 +181,9 @@ def test_totals_and_annual_data_replace_only_what_is_selected(spark, inputs_of,
     def budgets(total: str, organizations: list[int]):
         cells = {"impassig_v3": total, "impassig_v4": total}
         return inputs_of(
-            budget_rows=[budget_row(organization_id=no, file_year=year, **cells) for no in organizations for year in (2024, 2025)]
+            budget_rows=[
+                budget_row(organization_id=no, file_year=year, **cells) for no in organizations for year in (2024, 2025)
+            ]
         )
 
     jobs.update_totals(budgets("1", [1, 2]), output)
@@ -180,5 +192,6 @@ def test_totals_and_annual_data_replace_only_what_is_selected(spark, inputs_of,
     assert totals == [(1, 2024, 1), (1, 2025, 1), (2, 2024, 1), (2, 2025, 5)]
 
     jobs.publish_annual_data(budgets("1", [1, 2]), output)
-    published = jobs.publish_annual_data(budgets("5", [1]), output, Selection(years=[2025])).filter(F.col("code") == "22")
-    assert picked(published, "organization_id", "file_year", "amount") == [(1, 2024, 1), (1, 2025, 5), (2, 2024, 1)]
+    published = jobs.publish_annual_data(budgets("5", [1]), output, Selection(years=[2025]))
+    article = picked(published.filter(F.col("code") == "22"), "organization_id", "file_year", "amount")
+    assert article == [(1, 2024, 1), (1, 2025, 5), (2, 2024, 1)]

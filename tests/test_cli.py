@@ -35,13 +35,23 @@ _STATES = {
 }
 _PLAN = [
     {"id": 1, "id_plan": "5", "nivell": "1", "es_fulla": "0", "l_estats": []},
-    {"id": 2, "id_plan": "5", "id_parent": "1", "nivell": 2, "es_fulla": "1", "l_estats": [{"codi": "OK"}], "NomOUAct": "Vies"},
+    {
+        "id": 2,
+        "id_plan": "5",
+        "id_parent": "1",
+        "nivell": 2,
+        "es_fulla": "1",
+        "l_estats": [{"codi": "OK"}],
+        "NomOUAct": "Vies",
+    },
     {"id": 3, "id_plan": "6", "nivell": "2", "es_fulla": "1", "l_estats": ""},
 ]
 _FILES = {
     "places.csv": "place_id,slug,province_id,autonomous_region_id\n1,town,10,20\n",
     "populations.csv": "place_id,census_year,population\n1,2025,1000\n",
-    "lookup_entries.csv": "entry_id,list_name,source_text,target_text\n1,category,Enllumenat,10\n2,source_key,estats,estats\n",
+    "lookup_entries.csv": (
+        "entry_id,list_name,source_text,target_text\n1,category,Enllumenat,10\n2,source_key,estats,estats\n"
+    ),
     "form.json": json.dumps({"data": [{"attributes": _STATES}]}, indent=1),
     "1/csv/budget_2025.csv": budget_csv(budget_row(programa="1651-Il·luminació")),
     "1/csv/2026-03-01/invoices.csv": invoice_csv(invoice_row(data_fra="5-MARÇ-2026")),
@@ -49,7 +59,9 @@ _FILES = {
     "2/csv/costs_2024.csv": "a,b\nshort\n",
     "1/investments/index/list-new.json": index_document({"id": 7, "codi": "A"})["raw_json"],
     "1/investments/details/7-new.json": detail_file("7-new.json", {"codi": "A", "estats": [{"codi": "5"}]})["raw_json"],
-    "1/investments/stored.json": json.dumps({"data": [{"id": str(no), "attributes": {"external_id": code}} for no, code in enumerate("ABC")]}),
+    "1/investments/stored.json": json.dumps(
+        {"data": [{"id": str(no), "attributes": {"external_id": code}} for no, code in enumerate("ABC")]}
+    ),
     "1/investments/keep/by_hand.txt": "X\tB\n",
     "1/plans/agenda 2030.json": json.dumps(_PLAN),
 }
@@ -85,7 +97,9 @@ def test_investments(spark, run, output):
 
 def test_plans(spark, run, output, tmp_path):
     run("plans", "--source-plan-id", "5")
-    projects = picked(plans.PROJECTS.at(spark, output).read(), "plan_name", "external_id", "status_external_id", "nomouact")
+    projects = picked(
+        plans.PROJECTS.at(spark, output).read(), "plan_name", "external_id", "status_external_id", "nomouact"
+    )
     assert projects == [("agenda 2030", "2", "OK", "Vies")]
     (tmp_path / "input/1/plans/broken.json").write_text("[{")
     with pytest.raises(Exception, match="broken.json of organization 1"):

@@ -54,7 +54,9 @@ def test_format_check(spark, folder):
 
 def test_random_texts_are_checked_and_cut_like_one_character_at_a_time(inputs_of):
     dice, pieces = random.Random(7), ["a", "b", "é", " ", ",", ",", '"', '""', '"a,\n"', "\n", "\n", "\r\n", "\r"]
-    texts = [dice.choice(["", "x,y\n", "x\n"]) + "".join(dice.choices(pieces, k=dice.randrange(9))) for _ in range(5000)]
+    texts = [
+        dice.choice(["", "x,y\n", "x\n"]) + "".join(dice.choices(pieces, k=dice.randrange(9))) for _ in range(5000)
+    ]
     inputs = inputs_of(source_files=[download("costs_2024.csv", text) for text in texts])
     expected = plain_csv.downloads(inputs.folder)
     checks = check_downloads(inputs.table("source_files"))
@@ -91,7 +93,9 @@ def test_costs_load(spark, folder):
 
 def test_debt_load(spark, folder):
     files = plain_csv.current(folder, r"debt_(total|entity|trend)\.csv")
-    expected = _cells(files, organization_id=itemgetter("organization_id"), table_name=lambda file: file["file_name"][:-4])
+    expected = _cells(
+        files, organization_id=itemgetter("organization_id"), table_name=lambda file: file["file_name"][:-4]
+    )
     assert_same_rows(queries.debt_load(spark, folder), expected)
 
 
@@ -117,8 +121,11 @@ def test_debt_is_replaced_even_by_nothing_and_never_by_an_older_file(inputs_of,
     def load(*files):
         return picked(jobs.load_debt(inputs_of(source_files=files), output)["debt_total"], "organization_id", "import")
 
-    assert load(*(download("debt_total.csv", "import\n5\n", 5, organization) for organization in (1, 2))) == [(1, "5"), (2, "5")]
-    assert load(download("debt_total.csv", "import\n", 6), download("debt_total.csv", "import\n4\n", 4, 2)) == [(2, "5")]
+    def debt(text: str, month: int, organization: int) -> dict:
+        return download("debt_total.csv", f"import\n{text}\n", month, organization)
+
+    assert load(debt("5", month=5, organization=1), debt("5", month=5, organization=2)) == [(1, "5"), (2, "5")]
+    assert load(debt("", month=6, organization=1), debt("4", month=4, organization=2)) == [(2, "5")]
 
 
 def test_header_names_beyond_the_column_limit_lose_no_cell(inputs_of):
@@ -181,7 +188,9 @@ def test_debt_burden(spark, folder):
     """
     revenues = {(row["organization_id"], row["file_year"]): row["revenue"] for row in sql_records(revenue_sql, folder)}
     records = plain_csv.current_records(folder, r"debt_total\.csv", {"year": "any", "sum": "import"})
-    years = grouped(records, lambda row: (row["organization_id"], int(re.match(r"([+-]?\d+)?", strip(row["year"]))[0] or 0)))
+    years = grouped(
+        records, lambda row: (row["organization_id"], int(re.match(r"([+-]?\d+)?", strip(row["year"]))[0] or 0))
+    )
     populations, expected = _populations(folder), []
     for key, rows in years.items():
         debt, heads, revenue = sum(amount(row["sum"]) for row in rows), populations.get(key, 0), revenues.get(key)

@@ -15,7 +15,9 @@ def check(spark, request):
 
     def run(function, cases: dict):
         cells = spark.createDataFrame([(cell,) for cell in cases], "cell string").coalesce(1)
-        assert {row["cell"]: row["result"] for row in records(cells.withColumn("result", function(cells.cell)))} == cases
+        assert {
+            row["cell"]: row["result"] for row in records(cells.withColumn("result", function(cells.cell)))
+        } == cases
 
     spark.conf.set("spark.sql.ansi.enabled", request.param)
     yield run
@@ -49,7 +51,10 @@ def test_numbers(check):
 def test_amounts_are_rounded_as_decimals_away_from_zero(check):
     cases = {"2,675": "2.68", "-0,005": "-0.01", "1e-999999": "0", "9999999999999999,99": "9999999999999999.99"}
     check(numbers.amount, {cell: Decimal(result) for cell, result in cases.items()})
-    check(numbers.grouped_amount, {"-1.234.567,891": Decimal("-1234567.89")})
+
+
+def test_thousands_points_are_recognized(check):
+    check(numbers.is_grouped_number, {" -1.234.567,891": True, "1.234": False, "1234.567,8": False, "12,5": False})
 
 
 def test_per_inhabitant(check):
@@ -86,7 +91,9 @@ def test_utc_day_ignores_the_session_time_zone(spark, check):
 
 
 def test_only_one_whole_json_value_is_valid(check):
-    cases = {' {"a": 1}\n': True, "null": True, "": False, '{"a":1} x': False, "[1]]": False, "1,2": False, '{"a":': False}
+    cases = {
+        ' {"a": 1}\n': True, "null": True, "": False, '{"a":1} x': False, "[1]]": False, "1,2": False, '{"a":': False
+    }
     check(lambda cell: json_values.parsed(cell).isNotNull(), cases)
 
 
@@ -100,9 +107,11 @@ def test_json_values_of_another_type_read_as_null(check):
 
 
 def test_json_text_survives_any_character(check):
-    cells = ['a"b\\c\n\0 😀', "", None]
-    check(lambda cell: F.from_json(json_values.json_list(json_values.json_text(cell)), "array<string>"), {c: [c] for c in cells})
-    check(lambda cell: json_values.json_object(json_values.json_members(a=cell), F.lit(None)), {None: json.dumps({"a": None}, separators=",:")})
+    def written(cell):
+        return json_values.json_list(F.array(json_values.json_object(json_values.json_members(a=cell), F.lit(None))))
+
+    cells = ['a"b\\c\n\0} 😀', "", None]
+    check(written, {cell: json.dumps([{"a": cell}], separators=",:", ensure_ascii=False) for cell in cells})
 
 
 def test_csv_cells_and_header(check):

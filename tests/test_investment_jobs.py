@@ -48,7 +48,9 @@ def test_refresh_stores_documents_and_reports_what_it_left_alone(spark, inputs,
         return picked(table.at(spark, output).read(), *columns)
 
     jobs.refresh_investments(inputs, output, collection_id="12")
-    projects = {code: (no, document) for no, code, document in stored(jobs.PROJECTS, "stored_id", "external_id", "document")}
+    projects = {
+        code: (no, document) for no, code, document in stored(jobs.PROJECTS, "stored_id", "external_id", "document")
+    }
     assert json.loads(projects["A"][1])["data"]["attributes"]["tipus"] is None
     assert projects["B"][0] > 900
     assert projects["C"] == (2, None)

@@ -126,14 +126,17 @@ def test_documents_hold_every_field(spark, folder, source, output):
         assert document["gallery"] == [f"sha256:{file['file_sha256']}" for file in gallery]
         assert [file["nom"] for file in document["documents"]] == [file["name"] for file in attached]
         for field in source.fields:
-            items, given, written = uses.get((*key, field["uid"]), []), project.get(field["key"]), document[field["uid"]]
+            items = uses.get((*key, field["uid"]), [])
+            given, written = project.get(field["key"]), document[field["uid"]]
             if field["vocabulary_type"] == "multiple_select":
                 assert written == [None if value is None else str(value) for value in map(value_of, items)]
             elif field["field_type"] == "vocabulary_options":
                 assert written == (value_of(items[0]) if items else None)
             elif field["table_columns"]:
                 numbers = range(1, len(objects(given)) + 1)
-                table = [{cell["column_id"]: value_of(cell) for cell in items if cell["row_no"] == no} for no in numbers]
+                table = [
+                    {cell["column_id"]: value_of(cell) for cell in items if cell["row_no"] == no} for no in numbers
+                ]
                 assert written == (table if isinstance(given, list) else None)
             elif field["field_type"] == "plugin":
                 assert written == given
@@ -178,8 +181,11 @@ def test_violations(spark, folder, source):
 
 def test_cost_overruns(spark, folder, source):
     expected = []
-    for key, projects in grouped(source.projects, lambda p: (p.organization, strip(string(p.get("tipus_projecte"))))).items():
-        sums = [[money(p.get(f"import_{stage}")) for stage in ("licitacio", "adjudicacio", "liquidacio")] for p in projects]
+    by_type = grouped(source.projects, lambda p: (p.organization, strip(string(p.get("tipus_projecte")))))
+    for key, projects in by_type.items():
+        sums = [
+            [money(p.get(f"import_{stage}")) for stage in ("licitacio", "adjudicacio", "liquidacio")] for p in projects
+        ]
         if finished := [three for three in sums if min(three) > 0]:
             tendered, awarded, settled = map(sum, zip(*finished))
             expected.append(
@@ -236,12 +242,17 @@ def test_zone_totals(spark, folder, source):
 
 
 def test_budget_links(spark, folder, source):
-    budgets = {(row["organization_id"], row["file_year"], row["code"]): row for row in sql_records(PROJECT_CODE_SUMS, folder)}
-    by_code = grouped(source.projects, lambda p: (p.organization, number(p.get("any_partida")), strip(string(p.get("partida")))))
+    budgets = {
+        (row["organization_id"], row["file_year"], row["code"]): row for row in sql_records(PROJECT_CODE_SUMS, folder)
+    }
+    by_code = grouped(
+        source.projects, lambda p: (p.organization, number(p.get("any_partida")), strip(string(p.get("partida"))))
+    )
     expected = []
     for (organization, year, code), projects in by_code.items():
         if code and year is not None and year.is_integer():
-            budget, awarded = budgets.get((organization, year, code), {}), sum(money(p.get("import_adjudicacio")) for p in projects)
+            budget = budgets.get((organization, year, code), {})
+            awarded = sum(money(project.get("import_adjudicacio")) for project in projects)
             expected.append(
                 {
                     "organization_id": organization,
@@ -265,6 +276,7 @@ def test_contractor_invoices(spark, folder, source):
     for invoice in sql_records(f"{WITH_INVOICES} SELECT organization_id, nom_prov, amount FROM invoice", folder):
         counts[invoice["organization_id"], name_key(invoice["nom_prov"])] += 1
         sums[invoice["organization_id"], name_key(invoice["nom_prov"])] += invoice["amount"]
+    by_contractor = grouped(source.projects, lambda p: (p.organization, name_key(p.get("adjudicatari"))))
     expected = [
         {
             "organization_id": key[0],
@@ -274,7 +286,7 @@ def test_contractor_invoices(spark, folder, source):
             "invoices": counts[key],
             "invoiced": Decimal(sums[key]),
         }
-        for key, projects in grouped(source.projects, lambda p: (p.organization, name_key(p.get("adjudicatari")))).items()
+        for key, projects in by_contractor.items()
         if key[1]
     ]
     assert_same_rows(queries.contractor_invoices(spark, folder), expected)

@@ -33,7 +33,9 @@ def test_matches_sql(spark, folder, query, statement):
 
 def test_two_runs_end_with_the_invoices_of_the_current_files(spark, folder, tmp_path):
     current = plain_csv.current_records(folder, r"invoices\.csv", INVOICE_HEADERS)
-    expected = sql_records(sql.INVOICE_FACTS, write_inputs(tmp_path, invoice_rows=current, places=read_table(folder, "places")))
+    expected = sql_records(
+        sql.INVOICE_FACTS, write_inputs(tmp_path, invoice_rows=current, places=read_table(folder, "places"))
+    )
     for invoice in expected:
         record = current[invoice.pop("row_id") - 1]
         invoice.update(record_no=record["record_no"], file_id=record["file_id"], invoice_id=None)
@@ -52,7 +54,9 @@ def test_file_changes(spark, folder):
     for organization, files in grouped(good, itemgetter("organization_id")).items():
         for before, after in pairwise(files):
             old, new = tally(before), tally(after)
-            old_rest, new_rest = (Counter(identity for identity, _ in rest.elements()) for rest in (old - new, new - old))
+            old_rest, new_rest = (
+                Counter(identity for identity, _ in rest.elements()) for rest in (old - new, new - old)
+            )
             expected.append(
                 {
                     "file_id": after["file_id"],
@@ -97,7 +101,9 @@ def test_a_load_replaces_its_organizations_and_accounts_for_every_row(spark, inp
         stored = jobs.load_invoices(inputs_of(invoice_rows=rows), output, Selection(organizations=[1, 2]))
         assert picked(stored, "organization_id", "value") == [(1, 7), (1, 7), (3, 100.5)]
     assert picked(jobs.QUARANTINED_ROWS.at(spark, output).read(), "row_id") == [(3,)]
-    counters = picked(jobs.COUNTERS.at(spark, output).read(), "organization_id", "transformed", "skipped_date", "quarantined")
+    counters = picked(
+        jobs.COUNTERS.at(spark, output).read(), "organization_id", "transformed", "skipped_date", "quarantined"
+    )
     assert counters == [(1, 2, 0, 1), (2, 0, 1, 0), (3, 1, 0, 0)]
 
 

@@ -23,13 +23,17 @@ def test_the_forecast_beats_the_plan(spark, folder, output):
     assert picked(forecasts, *columns) == picked(cases, *columns)
     assert all(0 <= row["forecast"] < math.inf for row in forecasts)
     (report,) = records(budget_models.FORECAST_ERROR.at(spark, output).read())
-    assert report["forecast_error"] == pytest.approx(sum(abs(row["forecast"] - float(row["executed"])) for row in forecasts))
+    assert report["forecast_error"] == pytest.approx(
+        sum(abs(row["forecast"] - float(row["executed"])) for row in forecasts)
+    )
     assert len(forecasts) < 200 or report["forecast_error"] <= 0.7 * report["plan_error"]
 
 
 def test_the_forecast_does_not_look_at_its_own_year(spark, sample, tmp_path):
     inputs = Inputs(spark, sample)
-    hidden = inputs.table("budget_rows").withColumn("importpartotal", F.expr("if(file_year < 2026, importpartotal, '1')"))
+    hidden = inputs.table("budget_rows").withColumn(
+        "importpartotal", F.expr("if(file_year < 2026, importpartotal, '1')")
+    )
     seeing, blind = (
         budget_models.forecast_execution(given, str(tmp_path), 2026).drop("executed")
         for given in (inputs, inputs.with_tables(budget_rows=hidden))
@@ -58,8 +62,12 @@ def test_every_budget_is_nearest_to_its_own_cluster(spark, folder, output):
 @pytest.mark.parametrize("functions", [["1", "1", "1"], ["1", "2", "1"]])
 def test_few_distinct_profiles_give_as_few_clusters(inputs_of, output, functions):
     rows = [budget_row(organization_id=no, parclsfun_1d=f"{code}-F") for no, code in enumerate(functions)]
-    result = set(picked(budget_models.cluster_spending(inputs_of(budget_rows=rows), output), "cluster", "top_code", "distance"))
-    assert sorted((cluster, distance) for cluster, _, distance in result) == [(no, 0) for no in range(len(set(functions)))]
+    result = set(
+        picked(budget_models.cluster_spending(inputs_of(budget_rows=rows), output), "cluster", "top_code", "distance")
+    )
+    assert sorted((cluster, distance) for cluster, _, distance in result) == [
+        (no, 0) for no in range(len(set(functions)))
+    ]
 
 
 def test_group_suggestions_are_mostly_right(spark, folder, output):
@@ -70,7 +78,9 @@ def test_group_suggestions_are_mostly_right(spark, folder, output):
     assert {row["suggested_code"] for row in suggestions} <= {code for _, code in inputs.lookups.categories}
     assert all(0 <= row["confidence"] <= 1 for row in suggestions)
     hits = [row["suggested_code"] == row["group_code"] for row in suggestions if row["group_code"]]
-    assert picked(budget_models.GROUP_ACCURACY.at(spark, output).read(), "accuracy") == [(pytest.approx(np.mean(hits)),)]
+    assert picked(budget_models.GROUP_ACCURACY.at(spark, output).read(), "accuracy") == [
+        (pytest.approx(np.mean(hits)),)
+    ]
     assert len(hits) < 1000 or np.mean(hits) >= 0.85
 
 
@@ -81,10 +91,14 @@ def test_with_nothing_to_learn_from_a_group_is_still_suggested(inputs_of, output
 
 def test_late_invoices_get_the_higher_probabilities(spark, folder, output):
     predictions = records(invoice_models.predict_late_payments(Inputs(spark, folder), output, 2026))
-    outcomes = f"{WITH_INVOICES} SELECT row_id, if(paid AND delay >= 0, delay > 30, NULL) AS late FROM invoice WHERE invoice_year >= 2026"
+    outcomes = f"""{WITH_INVOICES}
+        SELECT row_id, if(paid AND delay >= 0, delay > 30, NULL) AS late FROM invoice WHERE invoice_year >= 2026
+    """
     assert picked(predictions, "row_id", "late") == picked(sql_records(outcomes, folder), "row_id", "late")
     assert all(0 <= row["late_probability"] <= 1 for row in predictions)
-    late, timely = ([row["late_probability"] for row in predictions if row["late"] is outcome] for outcome in (True, False))
+    late, timely = (
+        [row["late_probability"] for row in predictions if row["late"] is outcome] for outcome in (True, False)
+    )
     area = (np.sign(np.subtract.outer(late, timely)).mean() + 1) / 2
     assert picked(invoice_models.LATE_PAYMENT_QUALITY.at(spark, output).read(), "auc") == [(pytest.approx(area),)]
     assert len(late) + len(timely) < 1000 or area >= 0.7
@@ -97,7 +111,9 @@ def test_budget_codes_follow_the_wording_and_the_organization(inputs_of, output)
         budget_row(**cleaning, parclsfun="163-Vies"),
         budget_row(**cleaning, parclsfun="323-Escoles", organization_id=2),
     ]
-    subjects = [(1, "Factura d'ENERGIA elèctrica, gener"), (1, "Neteja de març"), (2, "Neteja de març"), (1, "Res"), (1, None)]
+    subjects = [
+        (1, "Factura d'ENERGIA elèctrica, gener"), (1, "Neteja de març"), (2, "Neteja de març"), (1, "Res"), (1, None)
+    ]
     invoices = [invoice_row(organization_id=organization, concepte_fra=subject) for organization, subject in subjects]
     suggestions = invoice_models.suggest_budget_codes(inputs_of(budget_rows=budgets, invoice_rows=invoices), output)
     codes = picked(suggestions, "row_id", "economic_budget_line_code", "functional_budget_line_code")
@@ -112,5 +128,7 @@ def test_subjects_that_open_with_a_subconcept_get_its_code(spark, sample, output
         ) ON starts_with(concepte_fra, name || ' ') GROUP BY row_id
     """
     expected = picked(sql_records(openings, sample), "row_id", "code")
-    suggested = picked(invoice_models.suggest_budget_codes(Inputs(spark, sample), output), "row_id", "economic_budget_line_code")
+    suggested = picked(
+        invoice_models.suggest_budget_codes(Inputs(spark, sample), output), "row_id", "economic_budget_line_code"
+    )
     assert len(set(expected) & set(suggested)) >= 0.9 * len(expected) > 1000

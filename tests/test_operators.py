@@ -29,7 +29,10 @@ def test_previous_rows_are_found_across_blocks(spark):
 
 def test_distribution_and_medians(spark):
     dice = random.Random(2)
-    values = [Decimal(dice.choice([0, -5, 7, dice.randrange(-(10**9), 10**9), dice.randrange(990, 1010)])) / 100 for _ in range(600)]
+    values = [
+        Decimal(dice.choice([0, -5, 7, dice.randrange(-(10**9), 10**9), dice.randrange(990, 1010)])) / 100
+        for _ in range(600)
+    ]
     rows = [(min(dice.randrange(40), dice.randrange(40)), value) for value in values]
     groups = {key: [value for _, value in found] for key, found in grouped(rows, lambda row: row[0]).items()}
     ranks = distribution(spark.createDataFrame(rows, "key int, value decimal(18,2)"), ["key"], "value")
@@ -68,7 +71,9 @@ def _nodes(spark, parents: dict):
 
 def test_root_paths(spark, parents):
     walks = {key: _walk(parents, *key) for key in parents}
-    expected = [(*key, status, seen[::-1] if status == "rooted" else None) for key, (seen, status) in sorted(walks.items())]
+    expected = [
+        (*key, status, seen[::-1] if status == "rooted" else None) for key, (seen, status) in sorted(walks.items())
+    ]
     assert picked(with_root_paths(_nodes(spark, parents), ["tree"]), "tree", "id", "status", "path") == expected
 
 
@@ -86,7 +91,9 @@ def test_descendant_sums_count_each_node_once(spark, parents, only_a_cycle):
 
 def test_components_of_long_chains_and_a_star(spark):
     shuffled = random.Random(4).sample(range(1000, 1200), 200)
-    links = [(no, no + 1) for no in range(100)] + list(zip(shuffled, shuffled[1:])) + [(5999, no) for no in range(5000, 5050)]
+    links = [(no, no + 1) for no in range(100)] + list(zip(shuffled, shuffled[1:])) + [
+        (5999, no) for no in range(5000, 5050)
+    ]
     found = smallest_connected(spark.createDataFrame([*links, (9000, 9000), (1, 0)], "a int, b int"), "a", "b")
     members = {node for link in links for node in link} - {0, 1000, 5000}
     assert picked(found, "member", "smallest") == [(node, node // 1000 * 1000) for node in sorted(members)]
@@ -111,7 +118,9 @@ def test_similar_pairs_against_all_pairs_whether_or_not_buckets_are_split(spark)
 def test_new_ids_are_unique_above_the_taken_ones_and_repeatable(spark):
     rows = spark.range(10_000).select(F.col("id").alias("key"), F.when(F.col("id") < 3, F.col("id")).alias("id"))
     taken = spark.range(50_000)
-    first, again = (picked(with_missing_ids(part, ["key"], "id", taken), "key", "id") for part in (rows, rows.repartition(3)))
+    first, again = (
+        picked(with_missing_ids(part, ["key"], "id", taken), "key", "id") for part in (rows, rows.repartition(3))
+    )
     assert first == again
     assert first[:3] == [(0, 0), (1, 1), (2, 2)]
     assert len({new for _, new in first[3:] if new >= 50_000}) == 9_997

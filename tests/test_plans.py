@@ -43,9 +43,14 @@ def _named(row: dict, *members: str) -> dict:
 
 
 def _project(row: dict, dates: dict, paragraphs: dict) -> dict:
-    plain = ("external_id", "visibility_level", "moderation_stage", "category_external_id", "status_external_id", "progress")
+    plain = (
+        "external_id", "visibility_level", "moderation_stage", "category_external_id", "status_external_id", "progress"
+    )
     project = _named(row, *plain)
-    project |= {f"custom_field_vocabulary_options_{name}": row[name] for name in ("l_valoracions", "nom_responsable", "nomouact")}
+    project |= {
+        f"custom_field_vocabulary_options_{name}": row[name]
+        for name in ("l_valoracions", "nom_responsable", "nomouact")
+    }
     project |= {f"custom_field_string_{name}": row[name] for name in ("codi", "descripcio")}
     if dates["has_dates"]:
         project |= {name: dates[name] for name in ("starts_at", "ends_at")}
@@ -60,7 +65,8 @@ def test_a_request_wraps_its_plan(spark, folder):
         return grouped(sorted(sql_records(statement, folder), key=itemgetter(order)), of_plan)
 
     projects, dates, paragraphs, categories = (
-        by_plan(statement, "row_id") for statement in (sql.PROJECTS, sql.PROJECT_DATES, sql.PROJECT_PARAGRAPHS, sql.CATEGORY_TERMS)
+        by_plan(statement, "row_id")
+        for statement in (sql.PROJECTS, sql.PROJECT_DATES, sql.PROJECT_PARAGRAPHS, sql.CATEGORY_TERMS)
     )
     statuses, expected = by_plan(sql.STATUS_TERMS, "term_no"), []
     for level in sql_records(sql.PROJECT_LEVELS, folder):
@@ -129,7 +135,9 @@ def test_refresh_resets_or_merges_and_is_never_left_half_done(spark, inputs_of,
     assert stored(jobs.PROJECTS) == before
     jobs.refresh_plans(second, output)
 
-    assert stored(jobs.PROJECTS) == [("action_1", "p2"), ("action_1", "p3"), *(("agenda_1", p) for p in ("p1", "p2", "p3"))]
+    assert stored(jobs.PROJECTS) == [
+        ("action_1", "p2"), ("action_1", "p3"), *(("agenda_1", p) for p in ("p1", "p2", "p3"))
+    ]
     assert stored(jobs.CATEGORY_TERMS) == [("action_1", "c2"), ("agenda_1", "c1"), ("agenda_1", "c2")]
     assert stored(jobs.PROJECTS_WITHOUT_ID) == [("action_1", None), ("agenda_1", None)]
     projects = records(jobs.PROJECTS.at(spark, output).read())

@@ -44,12 +44,16 @@ def run(inputs_of, tmp_path, output):
     logs = (tmp_path / f"{no}.log" for no in range(10))
 
     def deliver(refused: str | None = None, title: str = "Pont"):
-        detail = {"codi": "A", "nom_projecte": title, "tipus": "Nou", "imagenes": [{"filename": "a.png", "content": "QQ=="}]}
+        detail = {
+            "codi": "A", "nom_projecte": title, "tipus": "Nou", "imagenes": [{"filename": "a.png", "content": "QQ=="}]
+        }
         inputs = inputs_of(
             investment_index=[index_document({"id": 1, "codi": "A"})],
             investment_details=[detail_file("1-new.json", detail)],
             stored_projects=[{"stored_id": 40, "organization_id": 1, "external_id": "GONE"}],
-            plan_nodes=[plan_node("c", None, "2", plan_name="action 1"), plan_node("p", "c", "7", plan_name="action 1")],
+            plan_nodes=[
+                plan_node("c", None, "2", plan_name="action 1"), plan_node("p", "c", "7", plan_name="action 1")
+            ],
         )
         log = next(logs)
         log.touch()
@@ -68,14 +72,18 @@ def test_a_failure_holds_back_its_dependents_and_a_rerun_sends_only_the_rest(run
         "attachment": "failed",
         **dict.fromkeys(["project", "deletion", "activity", "cache"], "held"),
     }
-    pages = [json.loads(r["body"])["data"]["attributes"] for r in sent if r["path"] == "/organizations/1/plans/action%201"]
+    pages = [
+        json.loads(r["body"])["data"]["attributes"] for r in sent if r["path"] == "/organizations/1/plans/action%201"
+    ]
     assert [(page["reset_plan"], len(page["projects"])) for page in pages] == [(True, 0), (False, 0), (False, 1)]
     failed_keys = [request["idempotency_key"] for request in sent if request["path"].endswith("/attachments")]
 
     outcomes, sent = run()
     assert {outcome for *_, outcome in outcomes} == {"delivered"}
     paths = [request["path"].removeprefix("/organizations/1/") for request in sent]
-    assert paths[:3] + sorted(paths[3:]) == ["attachments", "projects", "projects/40", "activities", "caches/investments"]
+    assert paths[:3] + sorted(paths[3:]) == [
+        "attachments", "projects", "projects/40", "activities", "caches/investments"
+    ]
     assert failed_keys == [sent[0]["idempotency_key"]] * 2
     project = json.loads(sent[1]["body"])["data"]["attributes"]
     assert (project["tipus"], project["gallery"]) == (777, ["/files/a.png"])
@@ -89,7 +97,9 @@ def test_a_dry_run_has_a_receipt_for_everything(spark, sample):
     kinds = Counter(receipt["kind"] for receipt in receipts)
     assert kinds["project"] == sum(row["action"] in ("create", "update") for row in source.actions())
     assert kinds["deletion"] == len(list(source.deletions()))
-    assert kinds["attachment"] == len(set(picked(source.attachments(), "organization_id", "project_id", "file_name", "file_sha256")))
+    assert kinds["attachment"] == len(
+        set(picked(source.attachments(), "organization_id", "project_id", "file_name", "file_sha256"))
+    )
     assert kinds["plan"] == len(sql_records(PROJECT_LEVELS, sample))
     assert {(receipt["outcome"], receipt["attempts"]) for receipt in receipts} == {("delivered", 1)}
     assert len({receipt["idempotency_key"] for receipt in receipts}) == len(receipts)
@@ -98,8 +108,12 @@ def test_a_dry_run_has_a_receipt_for_everything(spark, sample):
 def test_a_sender_keeps_its_pace_and_backs_off(monkeypatch):
     clock, times = [0.0], []
     answers = iter([Response(200, ""), Response(503, ""), Response(429, "", 30), Response(500, ""), Response(422, "")])
-    monkeypatch.setattr(transport, "time", SimpleNamespace(monotonic=lambda: clock[-1], sleep=lambda s: clock.append(clock[-1] + s)))
-    sender = Sender(SimpleNamespace(send=lambda _: times.append(clock[-1]) or next(answers)), interval=2, attempts=3, backoff=5)
+    monkeypatch.setattr(
+        transport, "time", SimpleNamespace(monotonic=lambda: clock[-1], sleep=lambda s: clock.append(clock[-1] + s))
+    )
+    sender = Sender(
+        SimpleNamespace(send=lambda _: times.append(clock[-1]) or next(answers)), interval=2, attempts=3, backoff=5
+    )
     results = [sender.send(REQUEST) for _ in range(3)]
     assert [(response.status, attempts) for response, attempts in results] == [(200, 1), (500, 3), (422, 1)]
     assert times == [0, 2, 7, 37, 57]

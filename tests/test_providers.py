@@ -24,7 +24,8 @@ def test_matches_sql(spark, folder, query, statement):
 
 def test_near_matches_are_exact_and_nearly_all_there(spark, folder):
     columns = ("name_a", "name_b", "similarity")
-    found, expected = picked(queries.name_near_matches(spark, folder), *columns), sql_records(sql.ALL_NEAR_MATCHES, folder)
+    found = picked(queries.name_near_matches(spark, folder), *columns)
+    expected = sql_records(sql.ALL_NEAR_MATCHES, folder)
     assert set(found) <= set(picked(expected, *columns))
     assert len(found) == len(set(found)) >= 0.95 * len(expected) > 0
 

@@ -59,7 +59,8 @@ def test_shuffled_arrivals_and_a_stop_within_a_batch_change_nothing(spark, odd,
     random.Random(1).shuffle(rows)
 
     def catch_up():
-        job.start(read_stream(spark, job.source, str(tmp_path / "arrivals")), Inputs(spark, odd), output).awaitTermination()
+        arrivals = read_stream(spark, job.source, str(tmp_path / "arrivals"))
+        job.start(arrivals, Inputs(spark, odd), output).awaitTermination()
 
     write_table(tmp_path / "arrivals" / "1.parquet", job.source, rows[::3])
     catch_up()
