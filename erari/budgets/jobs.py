@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from erari.budgets import categories, quality, summaries
 from erari.budgets.lines import budget_lines
 from erari.budgets.rows import BUDGET_FILE, ECONOMIC, FUNCTIONAL, PLANNED
-from erari.filesystem import Folder
 from erari.operators.merge import with_missing_ids
+from erari.periods import BUBBLE_YEARS
 from erari.sinks.exports import export_records, read_export
 from erari.sinks.quarantine import fail_on_any
 from erari.sinks.tables import Table
@@ -27,6 +27,7 @@ ROWS = Table(
     schema=f"organization_id bigint, file_year int, record_no int, file_id bigint, {string_columns(BUDGET_CELLS)}",
 )
 LINES = Table(f"{FOLDER}/lines", key=BUDGET_FILE)
+NAMED_LINES = Table(f"{FOLDER}/named_lines", key=BUDGET_FILE)
 TOTALS = Table(f"{FOLDER}/totals", key=BUDGET_FILE)
 CATEGORIES = Table(f"{FOLDER}/categories", key=["category_id"])
 NAME_HISTORY = Table(f"{FOLDER}/category_names", key=["organization_id"])
@@ -34,8 +35,6 @@ ROW_VIOLATIONS = Table(f"{FOLDER}/row_violations", key=BUDGET_FILE)
 UNLOADABLE_FILES = Table(f"{FOLDER}/unloadable_files", key=BUDGET_FILE)
 NAMELESS_LABELS = Table(f"{FOLDER}/nameless_labels", key=["organization_id"])
 
-_YEAR_FOLDERS = ("file_year", "organization_id")
-
 
 def export_path(output: str, dataset: str) -> str:
     """Where a JSON dataset is published: ``bubbles``, ``annual`` or the lines of a phase."""
@@ -46,7 +45,7 @@ def refresh_budgets(
     inputs: Inputs,
     output: str,
     selection: Selection = EVERYTHING,
-    bubble_years: Sequence[int] = summaries.BUBBLE_YEARS,
+    bubble_years: Sequence[int] = BUBBLE_YEARS,
 ) -> DataFrame:
     """The whole budget job, from downloads to lines, categories, totals and exports. Returns all stored lines.
 
@@ -95,7 +94,7 @@ def publish_lines(inputs: Inputs, output: str, phase: str, selection: Selection
 
     def write_lines() -> DataFrame:
         lines = staged(budget_lines(rows, inputs, [phase], breakdowns=phase == PLANNED).drop("phase"))
-        export_records(lines, export_path(output, phase), _YEAR_FOLDERS, cleared=files)
+        export_records(lines, export_path(output, phase), ["file_year", "organization_id"], cleared=files)
         return lines
 
     return run_together(inputs.spark, write_lines, lambda: _report_problems(rows, files, inputs, output))[0]
@@ -128,20 +127,17 @@ def publish_bubbles(inputs: Inputs, output: str, selection: Selection = EVERYTHI
     """Replace each selected organization's bubble chart dataset, with the selected years side by side."""
     rows = selection.of(inputs.table("budget_rows"))
     lines = budget_lines(rows, inputs, [PLANNED], [ECONOMIC, FUNCTIONAL])
-    return _write_bubbles(lines, rows, output, sorted(selection.years or summaries.BUBBLE_YEARS))
+    return _write_bubbles(lines, rows, output, sorted(selection.years or BUBBLE_YEARS))
 
 
 def publish_annual_data(inputs: Inputs, output: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Replace the open dataset of each selected year of ``budget_rows``, and return all years as published."""
-    spark, path = inputs.spark, export_path(output, "annual")
     rows = selection.of(inputs.table("budget_rows"))
     lines = summaries.named_lines(budget_lines(rows, inputs), rows, inputs.lookups.categories)
-    files = rows.select(*BUDGET_FILE).distinct()
-    if Folder(spark, path).names():
-        published = selection.of(read_export(spark, path, lines.schema)).select(*BUDGET_FILE).distinct()
-        files = files.unionByName(published.join(files.select("file_year").distinct(), "file_year", "left_semi"))
-    _write_annual_data(lines, files, output)
-    return read_export(spark, path, lines.schema)
+    stored = selection.of(NAMED_LINES.at(inputs.spark, output).read_or(rows)).select(*BUDGET_FILE)
+    in_these_years = stored.join(rows.select("file_year").distinct(), "file_year", "left_semi")
+    _write_annual_data(lines, rows.select(*BUDGET_FILE).unionByName(in_these_years), output)
+    return read_export(inputs.spark, export_path(output, "annual"), lines.schema)
 
 
 def _as_budget_rows(records: DataFrame) -> DataFrame:
@@ -153,8 +149,12 @@ def _report_problems(rows: DataFrame, files: DataFrame, inputs: Inputs, output:
     coverage = quality.population_coverage(
         files.select(*BUDGET_FILE), inputs.table("places"), inputs.table("populations")
     )
-    UNLOADABLE_FILES.at(inputs.spark, output).replace(coverage.filter(~F.col("executed_loadable")), cleared=files)
-    ROW_VIOLATIONS.at(inputs.spark, output).replace(quality.row_violations(rows), cleared=files)
+    spark = inputs.spark
+    run_together(
+        spark,
+        lambda: ROW_VIOLATIONS.at(spark, output).replace(quality.row_violations(rows), cleared=files),
+        lambda: UNLOADABLE_FILES.at(spark, output).replace(coverage.filter(~F.col("executed_loadable")), cleared=files),
+    )
 
 
 def _merge_categories(rows: DataFrame, files: DataFrame, inputs: Inputs, output: str) -> DataFrame:
@@ -180,4 +180,11 @@ def _write_bubbles(lines: DataFrame, files: DataFrame, output: str, years: Seque
 
 
 def _write_annual_data(named_lines: DataFrame, files: DataFrame, output: str) -> None:
-    export_records(staged(named_lines), export_path(output, "annual"), _YEAR_FOLDERS, cleared=files)
+    """Store the named lines of the budget files, and export their years with the lines of all organizations."""
+    table = NAMED_LINES.at(named_lines.sparkSession, output)
+    had_lines, published = table.exists(), table.replace(named_lines, cleared=files)
+    years = files.select("file_year").distinct()
+    if had_lines:
+        years = staged(years)
+        published = table.read().join(years, "file_year", "left_semi").select(*named_lines.columns)
+    export_records(published, export_path(output, "annual"), ["file_year"], cleared=years)

@@ -9,6 +9,7 @@ from erari.budgets.rows import (
     BUDGET_FILE,
     CUSTOM,
     LABELS,
+    PHASES,
     accrues_in_file_year,
     each_label,
     group_code,
@@ -16,11 +17,13 @@ from erari.budgets.rows import (
     label_code,
     with_phases,
 )
-from erari.functions.numbers import money_sum, or_zero
+from erari.corrections import Corrections
+from erari.functions.numbers import MONEY, is_grouped_number, money_sum, or_zero
 from erari.functions.text import strip
-from erari.operators.reshape import with_costly_column
+from erari.operators.reshape import union_all, with_costly_column
 from erari.sources.dimensions import census_with_fallback, territories
 from erari.sources.lookups import Pairs
+from erari.sources.schemas import BUDGET_SUMS
 
 
 def row_violations(rows: DataFrame) -> DataFrame:
@@ -70,6 +73,27 @@ def budget_files(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*BUDGET_FILE).agg(F.count("*").alias("row_count"))
 
 
+def thousands_effects(rows: DataFrame) -> DataFrame:
+    """The chapters whose sums would change if thousands points were read as meant, and by how much.
+
+    The same rows are summed as they are and corrected, and only rows with such a cell can differ.
+    """
+    key = [*BUDGET_FILE, "phase", "kind", "chapter"]
+
+    def amounts(version: DataFrame, name: str) -> DataFrame:
+        return with_phases(version).unpivot([*BUDGET_FILE, "kind", "chapter"], list(PHASES), "phase", name).dropna()
+
+    affected = rows.filter(F.greatest(*(F.col(name).contains(".") & is_grouped_number(name) for name in BUDGET_SUMS)))
+    corrected = Corrections(thousands_points=True).of_sums(affected)
+    return (
+        union_all([amounts(rows, "published"), amounts(affected, "misread"), amounts(corrected, "meant")])
+        .groupBy(*key)
+        .agg(money_sum("published").alias("published"), (F.sum("meant") - F.sum("misread")).cast(MONEY).alias("lost"))
+        .filter(F.col("lost") != 0)
+        .withColumn("corrected", (F.col("published") + F.col("lost")).cast(MONEY))
+    )
+
+
 def unmapped_labels(rows: DataFrame, categories: Pairs) -> DataFrame:
     """Labels with neither a code nor a category, over all organizations, and the planned money behind them."""
     text = F.col("label_text")

@@ -5,12 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from erari.budgets import categories, jobs, models, quality, rollup, summaries
 from erari.budgets.lines import budget_lines
 from erari.budgets.rows import ECONOMIC, EXECUTED, FUNCTIONAL, PLANNED, UPDATED
+from erari.periods import CURRENT_YEAR
 from erari.sources.inputs import Inputs
 from erari.sources.intake import two_runs
 from erari.workspace import scratch_folder
 
-CURRENT_YEAR = 2026
-
 
 def refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The stored lines of all phases after two successive runs of the whole budget job."""
@@ -103,6 +102,11 @@ def row_violations(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.check_rows(Inputs(spark, folder), scratch_folder(spark))
 
 
+def thousands_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """What each chapter's sum would become with the correction of thousands points switched on."""
+    return quality.thousands_effects(Inputs(spark, folder).table("budget_rows"))
+
+
 def unmapped_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Labels that give no code, with the planned money behind them."""
     inputs = Inputs(spark, folder)

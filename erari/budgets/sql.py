@@ -1,7 +1,8 @@
 """The budget results as DuckDB SQL over the input tables."""
 
 from erari.budgets.rows import LABELS
-from erari.functions.sql import amount, blank, integer, money, per_head, ratio, stripped
+from erari.functions.sql import amount, blank, grouped_number, integer, money, per_head, ratio, stripped
+from erari.sources.schemas import BUDGET_SUMS
 
 _PLANNED_CELL = "CASE WHEN file_year IN (2025, 2026) THEN impassig_v3 ELSE impassig_v4 END"
 
@@ -197,7 +198,7 @@ PEER_RANKING = f"""{_WITH}
 SELECT organization_id, file_year, code, autonomous_region_id, amount_per_inhabitant,
     count(*) OVER region AS peers,
     rank() OVER (region ORDER BY amount_per_inhabitant DESC) AS peer_rank,
-    median(CAST(amount_per_inhabitant AS DOUBLE)) OVER region AS peer_median
+    CAST(median(CAST(amount_per_inhabitant AS DECIMAL(18, 3))) OVER region AS DOUBLE) AS peer_median
 FROM line WHERE phase = 'planned' AND type = 'functional' AND level IN (1, 2)
 WINDOW region AS (PARTITION BY autonomous_region_id, file_year, code)
 """
@@ -219,6 +220,21 @@ UNION ALL SELECT row_id, 'null_amount', 'importprjpardefin', organization_id, fi
 FROM typed WHERE is_updated AND importprjpardefin IS NULL
 """
 
+_CHAPTER_SUMS = f"""
+    SELECT organization_id, file_year, phase, kind, chapter, {money("sum(amount)")} AS total
+    FROM ({TYPED_BUDGET_ROWS}) UNPIVOT (amount FOR phase IN (planned, executed, updated)) GROUP BY ALL
+"""
+_CORRECTED_SUMS = ", ".join(f"if({grouped_number(c)}, replace({c}, '.', ''), {c}) AS {c}" for c in BUDGET_SUMS)
+
+THOUSANDS_EFFECTS = f"""
+WITH fixed AS (SELECT * REPLACE ({_CORRECTED_SUMS}) FROM budget_rows)
+SELECT organization_id, file_year, phase, kind, chapter, as_read.total AS published,
+    {money("as_meant.total - as_read.total")} AS lost, as_meant.total AS corrected
+FROM ({_CHAPTER_SUMS}) as_read JOIN (WITH budget_rows AS (FROM fixed) {_CHAPTER_SUMS}) as_meant
+    USING (organization_id, file_year, phase, kind, chapter)
+WHERE lost <> 0
+"""
+
 UNMAPPED_LABELS = f"""{_WITH}
 SELECT column_name, label_text, count(*) AS row_count, count(DISTINCT organization_id) AS organizations,
     {money("coalesce(sum(planned), 0)")} AS planned_amount

@@ -25,8 +25,6 @@ from erari.operators.reshape import one_row_each, with_costly_column
 from erari.sources.lookups import Pairs
 from erari.workspace import staged
 
-BUBBLE_YEARS = (2024, 2025, 2026)
-
 
 def totals(lines: DataFrame) -> DataFrame:
     """Total expense and revenue per budget file and phase: the sum of its economic chapters."""
@@ -57,7 +55,7 @@ def territory_totals(organization_totals: DataFrame) -> DataFrame:
     )
 
 
-def bubbles(lines: DataFrame, years: Sequence[int] = BUBBLE_YEARS) -> DataFrame:
+def bubbles(lines: DataFrame, years: Sequence[int]) -> DataFrame:
     """Planned second-level lines with the years side by side: functions of spending, sources of revenue."""
 
     def of_year(measure: str, year: int) -> Column:

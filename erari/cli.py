@@ -101,7 +101,7 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--input", required=True, help="folder of input tables or downloaded files")
         command.add_argument("--output", required=True, help="folder of the stored tables and exports")
         if job:
-            command.add_argument("--organizations", type=int, nargs="+", help="only these; all by default")
+            command.add_argument("--organizations", nargs="+", help="only these, by id or slug; all by default")
             command.add_argument("--years", type=int, nargs="+", help="of yearly files, only these")
             command.add_argument("--plans", nargs="+", help="of plans, only these")
             corrections = [correction.name for correction in fields(Corrections)]
@@ -136,7 +136,18 @@ def _job_arguments(inputs: Inputs, options: argparse.Namespace) -> dict:
     arguments = {name: value for name, value in vars(options).items() if name in _JOB_OPTIONS}
     if "kept_codes" in inspect.signature(options.job).parameters:
         arguments["kept_codes"] = files.kept_codes(inputs.spark, inputs.folder)
-    return {"selection": Selection(options.organizations, options.years, options.plans), **arguments}
+    organizations = options.organizations and _organization_ids(inputs, options.organizations)
+    return {"selection": Selection(organizations, options.years, options.plans), **arguments}
+
+
+def _organization_ids(inputs: Inputs, names: Sequence[str]) -> list[int]:
+    ids = {name: int(name) for name in names if name.isdecimal()}
+    if slugs := [name for name in names if name not in ids]:
+        places = inputs.table("places")
+        ids.update(places.filter(places.slug.isin(slugs)).groupBy("slug").min("place_id").collect())
+    if unknown := [name for name in names if name not in ids]:
+        raise SystemExit(f"No place has the slug {', '.join(unknown)}.")
+    return list(ids.values())
 
 
 def _run_job(inputs: Inputs, options: argparse.Namespace) -> int:

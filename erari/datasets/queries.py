@@ -28,6 +28,12 @@ def format_check(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.check_formats(Inputs(spark, folder), scratch_folder(spark))
 
 
+def source_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    """The sources whose latest downloads are malformed, so that older figures stay in force."""
+    inputs = Inputs(spark, folder)
+    return reports.source_freshness(inputs.table("source_files"), inputs.lookups.quote_repairs)
+
+
 def column_profile(spark: SparkSession, folder: str) -> DataFrame:
     """The header-defined columns of the costs and debt files, to show drift and empty columns."""
     return reports.column_profile(Inputs(spark, folder).table("source_files"))

@@ -1,4 +1,4 @@
-"""Reports on the costs and debt files that are in force."""
+"""Reports on the downloaded files, and on the costs and debt that they state."""
 
 from collections.abc import Mapping
 
@@ -6,10 +6,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from erari.budgets.rows import REVENUE, with_phases
+from erari.functions.dates import utc_day
 from erari.functions.numbers import amount, integer, money_sum, or_zero, per_inhabitant, ratio
 from erari.functions.text import strip
 from erari.sources.dimensions import census
-from erari.sources.downloads import check_downloads, current_files, read_open_records, read_records, yearly_downloads
+from erari.sources.downloads import (
+    FILE_KEY,
+    VERSION,
+    check_downloads,
+    current_files,
+    read_open_records,
+    read_records,
+    yearly_downloads,
+)
+from erari.sources.lookups import Pairs
 from erari.workspace import staged
 
 COST_HEADERS = {"service": "concepte", "cost_text": "import"}
@@ -113,3 +123,33 @@ def column_profile(downloads: DataFrame) -> DataFrame:
             "max_length",
         )
     )
+
+
+def source_freshness(downloads: DataFrame, quote_repairs: Pairs) -> DataFrame:
+    """For each organization and file name, whether the file in force is the latest that was fetched.
+
+    A malformed download changes nothing, so a source can break and leave old figures standing
+    unnoticed. ``status`` is ``fresh``, ``stale`` (with ``failures_since`` and ``days_behind``) or
+    ``never_loaded``.
+    """
+    checks = staged(check_downloads(downloads, quote_repairs).select(*FILE_KEY, *VERSION, "problem"))
+    version, in_force = F.struct(*VERSION), F.col("in_force")
+    status = F.when(in_force.isNull(), "never_loaded").when(F.col("failures_since") > 0, "stale").otherwise("fresh")
+    return (
+        checks.join(current_files(checks).select(*FILE_KEY, version.alias("in_force")), list(FILE_KEY), "left")
+        .groupBy(*FILE_KEY, "in_force")
+        .agg(
+            F.count("*").alias("downloads"),
+            F.count_if(in_force.isNull() | (version > in_force)).alias("failures_since"),
+            F.max_by("problem", version).alias("last_problem"),
+            F.max("fetched_at").alias("last_fetched_at"),
+        )
+        .withColumns(
+            {
+                "current_file_id": in_force.file_id,
+                "days_behind": F.datediff(utc_day("last_fetched_at"), utc_day(in_force.fetched_at)),
+                "status": status,
+            }
+        )
+        .drop("in_force")
+    )

@@ -7,7 +7,7 @@ class Folder:
     """A folder on the session's Hadoop file systems: local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path_of = spark._jvm.org.apache.hadoop.fs.Path
+        self._path_of = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._path_of(path)
         self._storage = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 

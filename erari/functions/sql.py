@@ -39,6 +39,10 @@ def amount(text: str) -> str:
     return f"coalesce(try_cast({_decimal_text(_with_points(text))} AS DECIMAL(18, 2)), 0)"
 
 
+def grouped_number(text: str) -> str:
+    return rf"regexp_full_match({stripped(text)}, '[+-]?[0-9]{{1,3}}(\.[0-9]{{3}})+,[0-9]+')"
+
+
 def money(value: str) -> str:
     return f"CAST({value} AS DECIMAL(18, 2))"
 

@@ -22,6 +22,8 @@ NEW_DETAIL_PATH, NEW_SUFFIX = "items[0].detallobrainv[0]", "-new.json"
 OLD_DETAIL_PATH, OLD_SUFFIX = "items[0].detallobre2[0]", ".json"
 EXTRA_KEYS = ("element", "import", "nom_servei_gestor", "tipus", "tipus_projecte")
 
+KeyTest = Callable[[Column], Column]
+
 
 def value(key: str) -> Column:
     """What the content holds under a key."""
@@ -79,21 +81,23 @@ def listing(projects: DataFrame) -> DataFrame:
     )
 
 
-def with_detail(details: DataFrame) -> DataFrame:
-    """Replace each download's JSON text by its ``detail`` object; null if it is unreadable."""
-    path = F.when(F.col("file_name").endswith(NEW_SUFFIX), f"$.{NEW_DETAIL_PATH}").otherwise(f"$.{OLD_DETAIL_PATH}")
-    detail = as_object(F.try_variant_get(parsed("raw_json"), path, "variant"))
-    return with_costly_column(details, "detail", detail).drop("raw_json")
+def with_detail(details: DataFrame, is_wanted: KeyTest | None = None) -> DataFrame:
+    """Replace each download's JSON text by the wanted keys of its ``detail`` object; null if it is unreadable.
 
+    Most of a download's bytes are attachments, and dropping them here keeps them out of every shuffle.
+    """
+    document, is_new = F.col("document"), F.col("file_name").endswith(NEW_SUFFIX)
+    detail = as_object(F.when(is_new, member(document, NEW_DETAIL_PATH)).otherwise(member(document, OLD_DETAIL_PATH)))
+    if is_wanted:
+        detail = F.map_filter(detail, lambda key, _: is_wanted(key))
+    documents = details.withColumn("document", parsed("raw_json"))
+    return with_costly_column(documents, "detail", detail).drop("raw_json", "document")
 
-def latest_details(details: DataFrame, is_wanted: Callable[[Column], Column] | None = None) -> DataFrame:
-    """The ``detail`` of each file's latest download, cut down to the wanted keys.
 
-    Most of a download's bytes are attachments, and cutting them first keeps them out of the shuffle.
-    """
-    detail = F.map_filter("detail", lambda key, _: is_wanted(key)) if is_wanted else F.col("detail")
+def latest_details(details: DataFrame, is_wanted: KeyTest | None = None) -> DataFrame:
+    """The ``detail`` of each file's latest download, even if that one is unreadable."""
     return (
-        with_costly_column(with_detail(details), "detail", detail)
+        with_detail(details, is_wanted)
         .groupBy("organization_id", "file_name")
         .agg(F.max_by("detail", "fetched_at").alias("detail"), F.max("fetched_at").alias("fetched_at"))
     )
@@ -110,7 +114,7 @@ def paired_files(listed: DataFrame, latest: DataFrame, how: str = "full") -> Dat
     return merged.select(*PROJECT, "listed_at", "file_name", "fetched_at", "content")
 
 
-def projects_where(inputs: Inputs, is_wanted: Callable[[Column], Column]) -> DataFrame:
+def projects_where(inputs: Inputs, is_wanted: KeyTest) -> DataFrame:
     """The listed projects that have a readable detail file, with at least the wanted keys of their content."""
     listed = listed_projects(index_entries(inputs.table("investment_index")))
     latest = latest_details(inputs.table("investment_details"), is_wanted)

@@ -103,17 +103,16 @@ def prepare(inputs: Inputs, output: str, selection: Selection, collection_id: st
         _add_missing_terms(uses, inputs, output)
         return uses
 
-    def list_attachments() -> DataFrame:
-        return _write_manifest(projects.withColumn("content", F.col("attached")), entries, output, collection_id)
-
-    def report_problems() -> None:
-        organizations = entries.select(*_ORGANIZATION).union(files.select(*_ORGANIZATION))
-        VIOLATIONS.at(spark, output).replace(quality.violations(entries, files, form), cleared=organizations)
-        UNKNOWN_KEYS.at(spark, output).overwrite(quality.unknown_keys(projects, known_keys))
-        unmapped = custom_fields.filter(F.col("uid").isin(list(form.unmapped_uids)))
-        UNMAPPED_FIELDS.at(spark, output).overwrite(unmapped.select("uid", "field_type"))
-
-    uses, manifest, _ = run_together(spark, resolve_terms, list_attachments, report_problems)
+    organizations = entries.select(*_ORGANIZATION).union(files.select(*_ORGANIZATION))
+    unmapped = custom_fields.filter(F.col("uid").isin(list(form.unmapped_uids))).select("uid", "field_type")
+    uses, manifest, *_ = run_together(
+        spark,
+        resolve_terms,
+        lambda: _write_manifest(projects.withColumn("content", F.col("attached")), entries, output, collection_id),
+        lambda: VIOLATIONS.at(spark, output).replace(quality.violations(entries, files, form), cleared=organizations),
+        lambda: UNKNOWN_KEYS.at(spark, output).overwrite(quality.unknown_keys(projects, known_keys)),
+        lambda: UNMAPPED_FIELDS.at(spark, output).overwrite(unmapped),
+    )
     return Prepared(form, entries, projects, uses, VOCABULARIES.at(spark, output).read(), manifest)
 
 

@@ -54,11 +54,11 @@ def predict_late_payments(inputs: Inputs, output: str, year: int) -> DataFrame:
     model = LATE_PAYMENT_MODEL.at(inputs.spark, output).overwrite(effects)
     predictions = staged(
         with_score(cases.filter(F.col("invoice_year") >= year), model, _LATENESS_FACTORS).select(
-            "row_id", "organization_id", "late", _logistic(F.col("score")).alias("late_probability")
+            "row_id", "organization_id", "invoice_year", "late", _logistic(F.col("score")).alias("late_probability")
         )
     )
     LATE_PAYMENT_QUALITY.at(inputs.spark, output).overwrite(_ranking_quality(predictions))
-    return predictions
+    return predictions.drop("invoice_year")
 
 
 def _logistic(log_odds: Column) -> Column:
@@ -66,12 +66,16 @@ def _logistic(log_odds: Column) -> Column:
 
 
 def _ranking_quality(predictions: DataFrame) -> DataFrame:
-    """The area under the ROC curve over the settled invoices, from the rank sum of the late ones."""
-    settled = predictions.dropna(subset=["late"])
+    """Each year's area under the ROC curve over its settled invoices, from the rank sum of the late ones.
+
+    Probabilities are ranked by their first seven decimals, which bounds the values to be ordered.
+    """
+    settled = predictions.dropna(subset=["late"]).withColumn("grade", F.floor(F.col("late_probability") * 1e7))
     is_late, late = F.col("late"), F.col("late_invoices").cast("double")
     mid_rank = F.col("rows_below") + (F.col("ties") + 1) / 2
     return (
-        settled.join(distribution(settled, [], "late_probability"), "late_probability")
+        settled.join(distribution(settled, ["invoice_year"], "grade"), ["invoice_year", "grade"])
+        .groupBy("invoice_year")
         .agg(
             F.count("*").alias("settled_invoices"),
             F.count_if(is_late).alias("late_invoices"),

@@ -5,12 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from erari.invoices import audits, cleaning, jobs, models, payments, reconciliation
+from erari.periods import CURRENT_YEAR, FIRST_INVOICE_YEAR
 from erari.sources.inputs import Inputs
 from erari.sources.intake import two_runs
 from erari.workspace import scratch_folder
 
-FIRST_YEAR, CURRENT_YEAR = 2022, 2026
-
 
 def load(spark: SparkSession, folder: str) -> DataFrame:
     """The stored invoices after cleaning and loading all invoice rows."""
@@ -41,7 +40,7 @@ def unpaid_aging(spark: SparkSession, folder: str, year: int = CURRENT_YEAR) ->
 
 
 def month_end_balances(
-    spark: SparkSession, folder: str, first_year: int = FIRST_YEAR, last_year: int = CURRENT_YEAR
+    spark: SparkSession, folder: str, first_year: int = FIRST_INVOICE_YEAR, last_year: int = CURRENT_YEAR
 ) -> DataFrame:
     """What each organization owed its providers at the end of every month."""
     return payments.month_end_balances(Inputs(spark, folder).table("invoice_rows"), first_year, last_year)

@@ -1,7 +1,7 @@
 """The invoice results as DuckDB SQL over the input tables."""
 
 from erari.budgets.sql import TYPED_BUDGET_ROWS
-from erari.functions.sql import amount, blank, invoice_day, money, number, ratio, stripped
+from erari.functions.sql import amount, blank, grouped_number, invoice_day, money, number, ratio, stripped
 
 WITH_INVOICES = f"""
 WITH RECURSIVE judged AS (
@@ -44,7 +44,8 @@ FROM judged GROUP BY ALL
 PAYMENT_PERIODS = f"""{WITH_INVOICES}
 SELECT organization_id, left(CAST(payment_date AS VARCHAR), 7) AS payment_month,
     count(*) AS invoices, {money("sum(amount)")} AS total,
-    sum(CAST(amount AS DOUBLE) * delay) / sum(amount) AS weighted_days, median(delay) AS median_days,
+    {ratio("sum(CAST(amount AS DECIMAL(28, 2)) * delay)", "sum(amount)")} AS weighted_days,
+    median(delay) AS median_days,
     count(*) FILTER (delay > 30) AS late_invoices, {money("sum(if(delay > 30, amount, 0))")} AS late_total
 FROM invoice WHERE paid AND amount > 0 AND delay >= 0 GROUP BY ALL
 """
@@ -114,7 +115,7 @@ WITH cells AS (
 classed AS (
     SELECT *, {amount("cell")} AS as_read, {amount("replace(cell, '.', '')")} AS as_meant,
         regexp_full_match({stripped("cell")}, '[+-]?[0-9]+([,.][0-9]+)?') AS is_plain,
-        regexp_full_match({stripped("cell")}, '[+-]?[0-9]{{1,3}}(\.[0-9]{{3}})+,[0-9]+') AS is_grouped
+        {grouped_number("cell")} AS is_grouped
     FROM cells WHERE NOT {blank("cell")}
 )
 SELECT organization_id, column_name, count(*) FILTER (is_plain) AS plain_cells,

@@ -4,13 +4,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from erari.periods import CURRENT_YEAR
 from erari.plans import fields, jobs, reports
 from erari.plans.projects import PLAN, Plans
 from erari.sources.inputs import Inputs
 from erari.workspace import scratch_folder
 
-CURRENT_YEAR = 2026
-
 
 def _plans(spark: SparkSession, folder: str) -> Plans:
     return Plans.of(Inputs(spark, folder).table("plan_nodes"))
@@ -72,6 +71,11 @@ def progress_rollup(spark: SparkSession, folder: str) -> DataFrame:
     return reports.progress_rollup(_plans(spark, folder))
 
 
+def leftover_projects(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored projects of merged plans that the source no longer keeps up to date."""
+    return reports.leftover_projects(_plans(spark, folder), Inputs(spark, folder).table("stored_projects"))
+
+
 def schedule_slippage(spark: SparkSession, folder: str, year: int = CURRENT_YEAR) -> DataFrame:
     """Late and, at the end of the year, overdue projects per responsible unit."""
     return reports.schedule_slippage(_plans(spark, folder), date(year, 12, 31))

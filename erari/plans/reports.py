@@ -62,6 +62,28 @@ def progress_rollup(plans: Plans) -> DataFrame:
     )
 
 
+def leftover_projects(plans: Plans, stored: DataFrame) -> DataFrame:
+    """Stored projects of merged plans that no load touches any more, since merging never deletes.
+
+    ``reason`` is ``withdrawn`` (the plan has no such node), ``no_project`` (the node lies on
+    another level or has not started) or ``copy`` (an earlier stored project gets the updates).
+    """
+    key = [*PLAN, "external_id"]
+    nodes = plans.classified_nodes().groupBy(*PLAN, F.col("id").alias("external_id"))
+    reason = (
+        F.when(F.isnull("is_project"), "withdrawn")
+        .when(~F.col("is_project"), "no_project")
+        .when(F.col("stored_id") > F.col("updated_id"), "copy")
+    )
+    return (
+        stored.join(plans.levels.filter(~F.col("reset_plan")), list(PLAN), "left_semi")
+        .join(nodes.agg(F.max("is_project").alias("is_project")), key, "left")
+        .join(stored.groupBy(*key).agg(F.min("stored_id").alias("updated_id")), key, "left")
+        .select(*stored.columns, reason.alias("reason"))
+        .dropna(subset=["reason"])
+    )
+
+
 def schedule_slippage(plans: Plans, as_of: date) -> DataFrame:
     """Per responsible unit, the projects that ended late and those still open past their due day."""
     due, end, slip = F.col("due"), F.col("end"), F.col("slip")

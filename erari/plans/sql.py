@@ -147,6 +147,17 @@ FROM (
 GROUP BY ALL
 """
 
+LEFTOVER_PROJECTS = f"""{_WITH}
+SELECT s.*,
+    CASE WHEN count(row_id) = 0 THEN 'withdrawn' WHEN NOT bool_or(is_project) THEN 'no_project'
+        WHEN stored_id > min(stored_id) OVER (PARTITION BY s.organization_id, s.plan_name, external_id) THEN 'copy'
+    END AS reason
+FROM stored_projects s SEMI JOIN plan_level USING (organization_id, plan_name)
+LEFT JOIN levelled n ON n.organization_id = s.organization_id AND n.plan_name = s.plan_name AND n.id = external_id
+WHERE NOT starts_with(s.plan_name, 'action')
+GROUP BY stored_id, s.organization_id, s.plan_name, external_id, title QUALIFY reason IS NOT NULL
+"""
+
 REFRESHED_PROJECTS = f"""{_WITH},
 kept AS (
     SELECT * FROM stored_projects

@@ -13,13 +13,13 @@ from erari.sources import files
 from erari.sources.lookups import Lookups
 from erari.sources.schemas import SCHEMAS
 
-# Tables whose rows take far longer to interpret than to read, with columns that spread them evenly.
+# Tables whose rows take far longer to interpret than to read, each with its unique column if it has one.
 _SPREAD_KEYS = {
     "budget_rows": ("row_id",),
     "invoice_rows": ("row_id",),
     "source_files": ("file_id",),
     "investment_index": ("document_id",),
-    "investment_details": ("organization_id", "file_name", "fetched_at"),
+    "investment_details": (),
     "plan_nodes": ("row_id",),
 }
 _BYTES_WORTH_A_TASK = 128 * 1024

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from erari.periods import SECOND_RUN_START
 from erari.sinks.tables import Table
 from erari.sources.downloads import FILE_KEY, VERSION, check_downloads, current_files, is_well_formed
 from erari.sources.inputs import Inputs
@@ -12,9 +13,6 @@ from erari.workspace import staged
 MALFORMED_FILES = Table("malformed_files", key=["file_id"])
 FILES_IN_FORCE = Table("files_in_force", key=FILE_KEY)
 
-# Where the reports that replay a year of downloads end the first run and start the second.
-SECOND_RUN_START = "2026-09-01T00:00:00Z"
-
 
 def screen_downloads(downloads: DataFrame, folder: str, quote_repairs: Pairs = ()) -> DataFrame:
     """Check all downloads, quarantine the malformed ones in ``folder`` and return the latest well-formed ones."""

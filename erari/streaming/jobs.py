@@ -107,8 +107,9 @@ def latest_projects(details: DataFrame) -> DataFrame:
         as_string(detail["nom_projecte"]).alias("title"),
         rewritten(F.lit("estat"), as_string(detail["estat"])).alias("state"),
     )
+    downloads = with_detail(details, lambda key: key.isin("codi", "nom_projecte", "estat"))
     return (
-        with_costly_column(with_detail(details), "project", project)
+        with_costly_column(downloads, "project", project)
         .groupBy(*FILE_KEY, F.when(detail.isNull(), F.col("fetched_at")).alias("unreadable_at"))
         .agg(F.max("project").alias("project"))
         .select(*FILE_KEY, "project.*", F.isnull("unreadable_at").alias("readable"))

@@ -34,6 +34,7 @@ from tests.comparing import assert_same_rows, picked, records, sql_records
         (queries.hierarchy_gaps, sql.HIERARCHY_GAPS),
         (queries.peer_ranking, sql.PEER_RANKING),
         (queries.row_violations, sql.ROW_VIOLATIONS),
+        (queries.thousands_effects, sql.THOUSANDS_EFFECTS),
         (queries.unmapped_labels, sql.UNMAPPED_LABELS),
         (queries.parent_conflicts, sql.PARENT_CONFLICTS),
         (queries.population_coverage, sql.POPULATION_COVERAGE),

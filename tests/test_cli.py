@@ -84,7 +84,9 @@ def test_budgets(spark, run, output):
 
 
 def test_invoices(spark, run, output):
-    run("invoices", "--organizations", "1")
+    with pytest.raises(SystemExit, match="nowhere"):
+        run("invoices", "--organizations", "nowhere")
+    run("invoices", "--organizations", "town")
     assert picked(invoices.INVOICES.at(spark, output).read(), "province_id", "invoice_date") == [(10, "2026-03-05")]
 
 

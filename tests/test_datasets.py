@@ -1,5 +1,6 @@
 import random
 import re
+from itertools import takewhile
 from operator import itemgetter
 
 import pytest
@@ -52,6 +53,27 @@ def test_format_check(spark, folder):
     assert_same_rows(queries.format_check(spark, folder), expected)
 
 
+def test_source_freshness(spark, folder):
+    expected = []
+    for files in grouped(plain_csv.downloads(folder), itemgetter("organization_id", "file_name")).values():
+        last, failures = files[-1], list(takewhile(lambda file: file.problem, reversed(files)))
+        good = files[-len(failures) - 1] if len(failures) < len(files) else None
+        expected.append(
+            {
+                "organization_id": last["organization_id"],
+                "file_name": last["file_name"],
+                "downloads": len(files),
+                "failures_since": len(failures),
+                "last_problem": last.problem,
+                "last_fetched_at": last["fetched_at"],
+                "current_file_id": good and good["file_id"],
+                "days_behind": good and (last["fetched_at"].date() - good["fetched_at"].date()).days,
+                "status": "never_loaded" if not good else "stale" if failures else "fresh",
+            }
+        )
+    assert_same_rows(queries.source_freshness(spark, folder), expected)
+
+
 def test_random_texts_are_checked_and_cut_like_one_character_at_a_time(inputs_of):
     dice, pieces = random.Random(7), ["a", "b", "é", " ", ",", ",", '"', '""', '"a,\n"', "\n", "\n", "\r\n", "\r"]
     texts = [

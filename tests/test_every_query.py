@@ -3,8 +3,8 @@
 import importlib
 import inspect
 import re
+from concurrent.futures import ThreadPoolExecutor
 
-import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from erari.budgets import queries as budgets
@@ -27,34 +27,27 @@ def _plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.fixture(scope="module")
-def empty(spark, tmp_path_factory) -> str:
-    return write_inputs(
-        tmp_path_factory.mktemp("empty"), places=[], populations=[], lookup_entries=[], custom_fields=[]
-    )
+def test_empty_input_gives_no_rows_by_plans_that_scale(spark, tmp_path, monkeypatch):
+    empty = write_inputs(tmp_path, places=[], populations=[], lookup_entries=[], custom_fields=[])
+    write_parquet = DataFrameWriter.parquet
 
+    def checked(frame: DataFrame) -> DataFrame:
+        assert not re.search("CartesianProduct|Broadcast|BatchEvalPython", _plan(frame))
+        return frame
 
-@pytest.fixture
-def as_if_large(spark):
-    """With no table small enough to broadcast, any broadcast left in a plan is an unchecked one."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_empty_input_gives_no_rows_by_plans_that_scale(spark, empty, as_if_large, monkeypatch, name):
-    plans, write_parquet = [], DataFrameWriter.parquet
-
-    def record_plan(writer: DataFrameWriter, path: str) -> None:
-        plans.append(_plan(writer._df))
+    def check_and_write(writer: DataFrameWriter, path: str) -> None:
+        checked(writer._df)
         write_parquet(writer, path)
 
-    monkeypatch.setattr(DataFrameWriter, "parquet", record_plan)
-    result = QUERIES[name](spark, empty)
-    for plan in [*plans, _plan(result)]:
-        assert not re.search("CartesianProduct|Broadcast|BatchEvalPython", plan)
-    assert result.isEmpty()
+    monkeypatch.setattr(DataFrameWriter, "parquet", check_and_write)
+    # With no table counting as small, any broadcast left in a plan is one that nobody has checked.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        with ThreadPoolExecutor(max_workers=6) as pool:
+            counts = pool.map(lambda query: checked(query(spark, empty)).count(), QUERIES.values())
+            assert dict(zip(QUERIES, counts)) == dict.fromkeys(QUERIES, 0)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
 def test_the_rollup_scans_and_shuffles_once(spark, odd):
@@ -71,7 +64,7 @@ def test_a_report_reads_only_its_columns_and_parses_each_date_once(spark, odd):
 def test_attachments_are_dropped_before_any_shuffle(spark, odd):
     steps = _plan(investments.zone_totals(spark, odd)).split("+- ")
     last_shuffle = max(no for no, step in enumerate(steps) if "Exchange hashpartitioning" in step)
-    assert any("map_filter(detail" in step for step in steps[last_shuffle:])
+    assert any("detallobrainv" in step and "map_filter" in step for step in steps[last_shuffle:])
 
 
 def test_a_ranking_keeps_only_the_leaders_before_it_shuffles(spark, odd):

@@ -31,12 +31,12 @@ def inputs(inputs_of):
     )
 
 
-@pytest.mark.parametrize("stopped_at", [jobs.ATTACHMENTS, jobs.DELETIONS], ids=lambda table: table.name)
-def test_a_restarted_or_repeated_refresh_ends_like_an_unbroken_one(spark, inputs, tmp_path, stop_before, stopped_at):
+def test_a_restarted_or_repeated_refresh_ends_like_an_unbroken_one(spark, inputs, tmp_path, stop_before):
     unbroken, restarted = str(tmp_path / "unbroken"), str(tmp_path / "restarted")
     jobs.refresh_investments(inputs, unbroken)
-    with stop_before(stopped_at):
-        jobs.refresh_investments(inputs, restarted)
+    for stopped_at in (jobs.ATTACHMENTS, jobs.DELETIONS):
+        with stop_before(stopped_at):
+            jobs.refresh_investments(inputs, restarted)
     for _ in range(2):
         jobs.refresh_investments(inputs, restarted)
         for table in (jobs.PROJECTS, jobs.VOCABULARIES, jobs.ATTACHMENTS):

@@ -26,6 +26,7 @@ LISTS = ("projects", "categories_vocabulary_terms", "statuses_vocabulary_terms")
         (queries.tree_paths, sql.TREE_PATHS),
         (queries.progress_rollup, sql.PROGRESS_ROLLUP),
         (queries.schedule_slippage, sql.SCHEDULE_SLIPPAGE),
+        (queries.leftover_projects, sql.LEFTOVER_PROJECTS),
         (queries.refresh, sql.REFRESHED_PROJECTS),
     ],
     ids=lambda value: getattr(value, "__name__", "sql"),
