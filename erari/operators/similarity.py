@@ -13,9 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erari.operators.reshape import with_costly_column
-from erari.workspace import staged, staged_with_metrics
+from erari.session import shuffle_partitions
+from erari.workspace import staged
 
 _HASHES_PER_BAND = 6
+_TEXTS_PER_TILE = 256
 
 
 def trigrams(text: Column) -> Column:
@@ -23,29 +25,41 @@ def trigrams(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(text, F.lit(r"(?s)(?=(...))."), 1))
 
 
-def similar_pairs(texts: DataFrame, threshold: float, miss_rate: float = 0.002, crowd_size: int = 200) -> DataFrame:
+def similar_pairs(texts: DataFrame, threshold: float, miss_rate: float = 0.002, crowd_size: int = 4) -> DataFrame:
     """``(text_a, text_b, similarity)`` for distinct values of ``text`` with at least that Jaccard similarity.
 
     A pair right at the threshold is missed with probability ``miss_rate``, more similar ones far
     less often. Buckets of more than ``crowd_size`` texts are split.
     """
-    bands = max(1, math.ceil(math.log(miss_rate) / math.log1p(-min(threshold, 0.99) ** _HASHES_PER_BAND)))
-    members, largest = _shared_buckets(_minhash_buckets(texts, bands))
-    if largest > crowd_size:
-        is_crowded = F.col("members") > crowd_size
-        split, _ = _shared_buckets(_split_by_rare_trigrams(members.filter(is_crowded), threshold))
-        members = members.filter(~is_crowded).unionByName(split)
-    pairs = _candidates(members, threshold, crowd_size)
-    shared = F.size(F.array_intersect(trigrams(F.col("text_a")), trigrams(F.col("text_b"))))
+    bands = max(1, math.ceil(math.log(miss_rate) / math.log1p(-(min(threshold, 0.99) ** _HASHES_PER_BAND))))
+    sets = staged(_trigram_sets(texts.repartition(shuffle_partitions(texts.sparkSession), "text")))
+    members = _in_shared_buckets(_minhash_buckets(sets, bands))
+    is_crowded = F.col("members") > crowd_size
+    split = _in_shared_buckets(_split_by_rare_trigrams(members.filter(is_crowded), sets, threshold))
+    pairs = (
+        _candidates(members.filter(~is_crowded).unionByName(split), threshold)
+        .join(sets.toDF("text_a", "grams_a"), "text_a")
+        .join(sets.toDF("text_b", "grams_b"), "text_b")
+    )
     return (
-        with_costly_column(pairs, "shared", shared)
-        .withColumn("similarity", F.col("shared") / (F.col("size_a") + F.col("size_b") - F.col("shared")))
+        with_costly_column(pairs, "shared", F.size(F.array_intersect("grams_a", "grams_b")))
+        .withColumn("similarity", F.col("shared") / (F.size("grams_a") + F.size("grams_b") - F.col("shared")))
         .filter(F.col("similarity") >= threshold)
         .select("text_a", "text_b", "similarity")
     )
 
 
-def _minhash_buckets(texts: DataFrame, bands: int) -> DataFrame:
+def _trigram_sets(texts: DataFrame) -> DataFrame:
+    """Each text that has trigrams, with its ``grams`` from the rarest to the commonest."""
+    grams = texts.select("text", F.explode(trigrams(F.col("text"))).alias("gram"))
+    return (
+        grams.join(grams.groupBy("gram").agg(F.count("*").alias("uses")), "gram", "left")
+        .groupBy("text")
+        .agg(F.sort_array(F.collect_list(F.struct("uses", "gram"))).gram.alias("grams"))
+    )
+
+
+def _minhash_buckets(sets: DataFrame, bands: int) -> DataFrame:
     """One row per text and band. Hundreds of hashes per trigram are what numpy is for."""
     multipliers = np.random.default_rng(0).integers(2**64, size=(bands, _HASHES_PER_BAND), dtype=np.uint64) | 1
 
@@ -56,61 +70,57 @@ def _minhash_buckets(texts: DataFrame, bands: int) -> DataFrame:
         keys = [sum(np.minimum.reduceat(grams * factor, starts) * factor for factor in band) for band in multipliers]
         return pa.ListArray.from_arrays(np.arange(len(offsets)) * bands, np.column_stack(keys).ravel().view(np.int64))
 
-    return (
-        texts.filter(F.length("text") >= 3)
-        .withColumn("hashes", F.transform(trigrams(F.col("text")), lambda gram: F.xxhash64(gram)))
-        .select("text", F.size("hashes").alias("grams"), F.explode(buckets("hashes")).alias("bucket"))
+    hashes = F.transform("grams", lambda gram: F.xxhash64(gram))
+    return sets.select(
+        "text",
+        F.size("grams").alias("size"),
+        F.lit(True).alias("as_smaller"),
+        F.explode(buckets(hashes)).alias("bucket"),
     )
 
 
-def _shared_buckets(members: DataFrame) -> tuple[DataFrame, int]:
-    """The members of buckets that hold several texts, with the count of ``members``, and the largest count."""
+def _in_shared_buckets(members: DataFrame) -> DataFrame:
+    """The members of buckets that can yield a pair, with the counts of all ``members`` and of the ``smaller_ones``."""
     members = staged(members)
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("members")).filter(F.col("members") > 1)
-    shared, metrics = staged_with_metrics(members.join(sizes, "bucket"), largest=F.max("members"))
-    return shared, metrics["largest"] or 0
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("members"), F.count_if("as_smaller").alias("smaller_ones"))
+    return staged(members.join(sizes.filter((F.col("members") > 1) & (F.col("smaller_ones") > 0)), "bucket"))
 
 
-def _split_by_rare_trigrams(members: DataFrame, threshold: float) -> DataFrame:
-    """Give each member one sub-bucket per trigram of its prefix.
+def _split_by_rare_trigrams(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Give each member one sub-bucket for each of its rarest trigrams, leaving out the wording of the crowd.
 
-    Two sets that overlap enough share one of their first ``n - ceil(threshold * n) + 1`` elements in
-    any common order. Rarest first, that leaves out the wording that made the crowd.
+    Of two similar sets, the larger lacks a match for at most ``1 - t`` of its trigrams and the
+    smaller for at most ``(1 - t) / (1 + t)``. So the rarest one that they share lies within those
+    fractions; ``as_smaller`` marks the sub-buckets within the narrower.
     """
-    grams = members.select("text").distinct().withColumn("gram", F.explode(trigrams(F.col("text"))))
-    prefix_length = F.floor(F.size("ordered") * (1 - threshold) + 1e-9) + 1
-    prefixes = (
-        grams.join(grams.groupBy("gram").agg(F.count("*").alias("uses")), "gram")
-        .groupBy("text")
-        .agg(F.sort_array(F.collect_list(F.struct("uses", "gram"))).alias("ordered"))
-        .select("text", F.slice("ordered.gram", 1, prefix_length.cast("int")).alias("prefix"))
-    )
+
+    def unmatched(fraction: float) -> Column:
+        return F.floor(F.col("size") * fraction + 1e-9).cast("int")
+
+    rarest = sets.withColumn("size", F.size("grams")).select("text", F.slice("grams", 1, unmatched(1 - threshold) + 1))
     return (
-        members.join(prefixes, "text")
-        .withColumn("gram", F.explode("prefix"))
-        .select("text", "grams", F.xxhash64("bucket", "gram").alias("bucket"))
+        members.join(rarest.toDF("text", "rarest"), "text")
+        .select("*", F.posexplode("rarest").alias("rarer", "gram"))
+        .select(
+            "text",
+            "size",
+            (F.col("rarer") <= unmatched((1 - threshold) / (1 + threshold))).alias("as_smaller"),
+            F.xxhash64("bucket", "gram").alias("bucket"),
+        )
     )
 
 
-def _candidates(members: DataFrame, threshold: float, tile_size: int) -> DataFrame:
-    """Distinct pairs of similar length that share a bucket. A bucket that is still large is joined in tiles."""
-    tiles = F.ceil(F.col("members") / tile_size)
-    left = members.select(
-        "bucket",
-        F.pmod(F.xxhash64("text"), tiles).alias("tile"),
-        F.col("text").alias("text_a"),
-        F.col("grams").alias("size_a"),
-    )
-    right = members.select(
-        "bucket",
-        F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile"),
-        F.col("text").alias("text_b"),
-        F.col("grams").alias("size_b"),
-    )
-    may_qualify = F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= threshold
+def _candidates(members: DataFrame, threshold: float) -> DataFrame:
+    """Distinct pairs of similar size that share a bucket. A bucket that is still large is joined in tiles."""
+    member, smaller, larger = F.struct("size", "text"), F.col("smaller"), F.col("larger")
+    tiles = F.ceil(F.col("smaller_ones") / _TEXTS_PER_TILE)
+    own_tile, every_tile = F.pmod(F.xxhash64("text"), tiles), F.explode(F.sequence(F.lit(0), tiles - 1))
     return (
-        left.join(right, ["bucket", "tile"])
-        .filter((F.col("text_a") < F.col("text_b")) & may_qualify)
-        .select("text_a", "text_b", "size_a", "size_b")
+        members.filter("as_smaller")
+        .select("bucket", own_tile.alias("tile"), member.alias("smaller"))
+        .join(members.select("bucket", every_tile.alias("tile"), member.alias("larger")), ["bucket", "tile"])
+        .filter((smaller < larger) & (smaller["size"] / larger["size"] >= threshold))
+        .select(F.least(smaller.text, larger.text), F.greatest(smaller.text, larger.text))
+        .toDF("text_a", "text_b")
         .distinct()
     )

@@ -24,6 +24,15 @@ def with_root_paths(nodes: DataFrame, keys: Sequence[str]) -> DataFrame:
     node, and cyclic if it never ends.
     """
     is_open = F.col("status").isNull()
+    step = {
+        "parent": F.col("above.parent"),
+        "path": F.concat("above.path", "path"),
+        "status": (
+            F.when(F.col("above").isNull(), ORPHANED)
+            .when(F.arrays_overlap("above.path", "path"), CYCLIC)
+            .otherwise(F.col("above.status"))
+        ),
+    }
     walks = staged(nodes.withColumns({"path": F.array("id"), "status": F.when(F.col("parent").isNull(), ROOTED)}))
     ended = []
     while True:
@@ -31,18 +40,7 @@ def with_root_paths(nodes: DataFrame, keys: Sequence[str]) -> DataFrame:
             *keys, F.col("id").alias("parent"), F.struct("parent", "path", "status").alias("above")
         )
         ended.append(walks.filter(~is_open))
-        extended = (
-            walks.filter(is_open)
-            .join(above, [*keys, "parent"], "left")
-            .withColumns(
-                {
-                    "parent": F.col("above.parent"),
-                    "path": F.concat("above.path", "path"),
-                    "status": F.when(F.col("above").isNull(), ORPHANED).otherwise(F.col("above.status")),
-                }
-            )
-            .drop("above")
-        )
+        extended = walks.filter(is_open).join(above, [*keys, "parent"], "left").withColumns(step).drop("above")
         walks, counts = staged_with_metrics(extended, open=F.count_if(is_open), ended=F.count("status"))
         # The topmost open walk of a finite chain ends in every pass, so if none ended only cycles are left.
         if not counts["open"] or not counts["ended"]:

@@ -23,6 +23,11 @@ DEFAULT_SETTINGS = {
 }
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's shuffle width. Naming it keeps Spark from merging small partitions that are much work."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session with the default settings, overridden by ``settings``."""
     return SparkSession.builder.appName("erari").config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()

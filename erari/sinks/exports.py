@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from erari.filesystem import Folder
 from erari.functions.json_values import json_record
 from erari.operators.reshape import union_all
+from erari.session import shuffle_partitions
 
 
 def export_lines(rows: DataFrame, line: Column, path: str, folders: Sequence[str], cleared: DataFrame) -> None:
@@ -24,7 +25,7 @@ def export_lines(rows: DataFrame, line: Column, path: str, folders: Sequence[str
         filled = rows.select(*folders).distinct()
         lines = union_all([lines, cleared.select(*folders).distinct().join(filled, list(folders), "left_anti")])
     (
-        lines.repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), *folders, "_spread")
+        lines.repartitionByRange(shuffle_partitions(spark), *folders, "_spread")
         .sortWithinPartitions(*folders)
         .select(*folders, F.nvl2("_spread", line, F.lit("")).alias("line"))
         .write.partitionBy(*folders)
