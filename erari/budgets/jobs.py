@@ -117,10 +117,15 @@ def upsert_categories(inputs: Inputs, output: str, selection: Selection = EVERYT
 
 
 def update_totals(inputs: Inputs, output: str, selection: Selection = EVERYTHING) -> DataFrame:
-    """Replace the stored totals of the selected budget files of ``budget_rows``, and return the new ones."""
-    rows = selection.of(inputs.table("budget_rows"))
-    totals = summaries.totals(budget_lines(rows, inputs, areas=[ECONOMIC]))
-    return TOTALS.at(inputs.spark, output).replace(totals, cleared=rows)
+    """Replace the stored totals of the selected budget files of ``budget_rows``, and return the new ones.
+
+    What is selected by name and no longer has any rows loses its totals.
+    """
+    rows, table = selection.of(inputs.table("budget_rows")), TOTALS.at(inputs.spark, output)
+    files = rows.select(*BUDGET_FILE)
+    if selection != EVERYTHING and table.exists():
+        files = files.unionByName(selection.of(table.read()).select(*BUDGET_FILE))
+    return table.replace(summaries.totals(budget_lines(rows, inputs, areas=[ECONOMIC])), cleared=files)
 
 
 def publish_bubbles(inputs: Inputs, output: str, selection: Selection = EVERYTHING) -> DataFrame:

@@ -66,7 +66,7 @@ def forecast_execution(inputs: Inputs, output: str, year: int) -> DataFrame:
 def _concept_sums(rows: DataFrame, categories: Pairs) -> DataFrame:
     """Planned and executed sums of the three-character economic concepts that have a positive plan."""
     return (
-        with_costly_column(with_phases(rows), "code", label_code(strip("parclseco_3d"), categories))
+        with_costly_column(with_phases(rows), "code", label_code("parclseco_3d", categories))
         .filter(F.length("code") == 3)
         .groupBy(*BUDGET_FILE, "kind", "code")
         .agg(money_sum("planned").alias("planned"), or_zero(money_sum("executed")).alias("executed"))
@@ -99,7 +99,7 @@ def _spending_profiles(rows: DataFrame, categories: Pairs) -> DataFrame:
         for digit in range(10)
     )
     return (
-        with_costly_column(spending, "code", label_code(strip("parclsfun_1d"), categories))
+        with_costly_column(spending, "code", label_code("parclsfun_1d", categories))
         .filter(F.col("code").rlike(r"\A\d\z"))
         .groupBy(*BUDGET_FILE, "code")
         .agg(money_sum("planned").alias("planned"))
@@ -127,8 +127,8 @@ def suggest_groups(inputs: Inputs, output: str, year: int) -> DataFrame:
     categories = inputs.lookups.categories
 
     def hint(column: str) -> Column:
-        text = strip(column)
-        return F.concat(F.lit(f"{column}:"), F.coalesce(unless_empty(label_code(text, ())), unless_empty(text)))
+        code_or_text = F.coalesce(unless_empty(label_code(column)), unless_empty(strip(column)))
+        return F.concat(F.lit(f"{column}:"), code_or_text)
 
     rows = inputs.table("budget_rows").select(
         "row_id",

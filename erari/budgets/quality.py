@@ -96,12 +96,10 @@ def thousands_effects(rows: DataFrame) -> DataFrame:
 
 def unmapped_labels(rows: DataFrame, categories: Pairs) -> DataFrame:
     """Labels with neither a code nor a category, over all organizations, and the planned money behind them."""
-    text = F.col("label_text")
-    labels = with_phases(rows).select("*", each_label()).withColumn("label_text", strip("label"))
     return (
-        with_costly_column(labels, "is_unmapped", (label_code(text, categories) == "") & (text != ""))
-        .filter("is_unmapped")
-        .groupBy(F.get(F.lit(list(LABELS)), "label_no").alias("column_name"), text)
+        with_costly_column(with_phases(rows).select("*", each_label()), "code", label_code("label", categories))
+        .filter(F.col("code") == "")
+        .groupBy(F.get(F.lit(list(LABELS)), "label_no").alias("column_name"), strip("label").alias("label_text"))
         .agg(
             F.count("*").alias("row_count"),
             F.count_distinct("organization_id").alias("organizations"),
@@ -113,7 +111,7 @@ def unmapped_labels(rows: DataFrame, categories: Pairs) -> DataFrame:
 def parent_conflicts(rows: DataFrame, categories: Pairs) -> DataFrame:
     """Planned programs filed under several groups: the parent that is published, and the usual one."""
     planned = with_phases(rows).filter("is_planned")
-    codes = {f"{label}_code": label_code(strip(label), categories) for label in AREA_LABELS[CUSTOM]}
+    codes = {f"{label}_code": label_code(label, categories) for label in AREA_LABELS[CUSTOM]}
     per_group = (
         planned.withColumns({**codes, "group_code": group_code(group_no(categories), categories)})
         .withColumn("code", F.explode(F.array_distinct(F.array(*codes))))

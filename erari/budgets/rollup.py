@@ -19,7 +19,7 @@ from erari.budgets.rows import (
     with_phases,
 )
 from erari.functions.numbers import MONEY, cents_sum, or_zero, ratio, to_cents
-from erari.functions.text import strip
+from erari.functions.text import or_empty
 from erari.operators.reshape import one_row_each, with_costly_column
 from erari.sources.lookups import Pairs
 
@@ -45,15 +45,14 @@ def additions(
         .withColumn("group_no", group_no(categories))
         .select("*", each_label(areas))
     )
-    text = F.col("label")
-    counted = with_costly_column(labels, "label", strip(text)).filter((F.col("phase") != PLANNED) | (text != ""))
-    return with_costly_column(counted, "code", label_code(text, categories)).select(
+    coded = with_costly_column(labels, "code", label_code("label", categories))
+    return coded.filter((F.col("phase") != PLANNED) | F.isnotnull("code")).select(
         *BUDGET_FILE,
         "row_id",
         "phase",
         "area",
         "kind",
-        "code",
+        or_empty("code").alias("code"),
         "chapter",
         "group_no",
         F.when(F.col("area") == CUSTOM, F.col("custom_cents")).otherwise(F.col("line_cents")).alias("cents"),

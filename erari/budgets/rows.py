@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from erari.functions.literals import constant, looked_up
 from erari.functions.numbers import amount, integer
-from erari.functions.text import is_blank, strip, unless_empty
+from erari.functions.text import WHITE_SPACE_CLASS, is_blank, strip, unless_empty
 from erari.operators.reshape import one_row_each
 from erari.sources.lookups import Pairs, first_wins
 
@@ -35,7 +35,8 @@ LABELS = tuple(label for labels in AREA_LABELS.values() for label in labels)
 # Years whose approved budget is version 3 of the plan; in all others it is version 4.
 VERSION_3_YEARS = (2025, 2026)
 
-_CODE_AND_NAME = r"\A([I\d-]+)-([^\n]++)\z"
+# A code, a hyphen and a name on one line, with any white space around them.
+_CODE_AND_NAME = rf"\A{WHITE_SPACE_CLASS}*+([I\d-]+)-([^\n]*[^\s\x00]){WHITE_SPACE_CLASS}*+\z"
 
 
 def kind() -> Column:
@@ -91,15 +92,15 @@ def each_label(areas: Sequence[str] = AREAS) -> Column:
     )
 
 
-def label_code(text: Column, categories: Pairs) -> Column:
-    """The code of a stripped label: the one it starts with, else its category's, else the empty code."""
-    own_code = unless_empty(F.regexp_extract(text, _CODE_AND_NAME, 1))
-    return F.coalesce(own_code, looked_up(text, first_wins(categories)), F.lit(""))
+def label_code(label: Column | str, categories: Pairs = ()) -> Column:
+    """The code that a label starts with, else its category's, else the empty code. Null for a blank label."""
+    own_code = unless_empty(F.regexp_extract(label, _CODE_AND_NAME, 1))
+    return F.coalesce(own_code, looked_up(strip(label), first_wins(categories)), F.when(~is_blank(label), ""))
 
 
-def label_name(text: Column) -> Column:
-    """The name in a stripped label: what follows its code, or all of it."""
-    return strip(F.regexp_replace(text, _CODE_AND_NAME, "$2"))
+def label_name(label: Column | str) -> Column:
+    """What follows a label's code, or all of it, stripped."""
+    return strip(F.regexp_replace(label, _CODE_AND_NAME, "$2"))
 
 
 def group_no(categories: Pairs) -> Column:

@@ -19,7 +19,6 @@ from erari.budgets.rows import (
     label_name,
 )
 from erari.functions.numbers import MONEY, money_sum, or_zero, per_inhabitant, ratio
-from erari.functions.text import strip
 from erari.operators.ordered import distribution, medians
 from erari.operators.reshape import one_row_each, with_costly_column
 from erari.sources.lookups import Pairs
@@ -86,10 +85,9 @@ def named_lines(lines: DataFrame, rows: DataFrame, categories: Pairs) -> DataFra
         .select(*BUDGET_FILE, "kind", "row_id", each_label())
         .groupBy(*BUDGET_FILE, "kind", "area", "label_no", "label")
         .agg(F.min("row_id").alias("row_id"))
-        .withColumn("label", strip("label"))
     )
     names = (
-        with_costly_column(labels, "code", label_code(F.col("label"), categories))
+        with_costly_column(labels, "code", label_code("label", categories))
         .filter(F.length("code").between(1, SUBPROGRAM_LENGTH))
         .groupBy(*BUDGET_FILE, F.col("area").alias("type"), "kind", "code")
         .agg(label_name(F.min_by("label", F.struct("row_id", "label_no"))).alias("name"))

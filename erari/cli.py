@@ -29,29 +29,29 @@ from erari.sources.inputs import Inputs, Selection
 from erari.streaming import jobs as streams
 from erari.streaming.runner import read_stream
 
-JOBS: dict[str, Callable] = {
-    "budgets": budgets.refresh_budgets,
-    "invoices": invoices.refresh_invoices,
-    "investments": investments.refresh_investments,
-    "plans": plans.refresh_plans,
-    "costs": datasets.load_costs,
-    "debt": datasets.load_debt,
-    "budget-files": budgets.ingest_budget_files,
-    "budget-lines": budgets.publish_lines,
-    "budget-categories": budgets.upsert_categories,
-    "budget-totals": budgets.update_totals,
-    "budget-bubbles": budgets.publish_bubbles,
-    "budget-annual": budgets.publish_annual_data,
-    "invoice-rows": invoices.load_invoices,
-    "provider-counts": providers.update_provider_counts,
-    "investment-index": investments.extract_index,
-    "investment-documents": investments.transform_projects,
-    "investment-upserts": investments.upsert_projects,
-    "investment-deletions": investments.delete_projects,
-    "plan-requests": plans.write_requests,
-    "check-files": datasets.check_formats,
-    "check-budget-rows": budgets.check_rows,
-    "check-investments": investments.check_source,
+JOBS: dict[str, tuple[Callable, str]] = {
+    "budgets": (budgets.refresh_budgets, "load budget files: lines, categories, totals and exports"),
+    "invoices": (invoices.refresh_invoices, "load invoice files"),
+    "investments": (investments.refresh_investments, "bring the stored investment projects in step with the source"),
+    "plans": (plans.refresh_plans, "reset or merge the stored plans"),
+    "costs": (datasets.load_costs, "load the yearly costs files into one dataset"),
+    "debt": (datasets.load_debt, "load the debt files into their three tables"),
+    "budget-files": (budgets.ingest_budget_files, "only check budget files and store their rows"),
+    "budget-lines": (budgets.publish_lines, "export one phase's lines of budget_rows"),
+    "budget-categories": (budgets.upsert_categories, "merge the categories of budget_rows into the stored ones"),
+    "budget-totals": (budgets.update_totals, "store the totals of budget_rows"),
+    "budget-bubbles": (budgets.publish_bubbles, "export the bubble chart data of budget_rows"),
+    "budget-annual": (budgets.publish_annual_data, "export the yearly open datasets of budget_rows"),
+    "invoice-rows": (invoices.load_invoices, "load invoice_rows"),
+    "provider-counts": (providers.update_provider_counts, "store summaries for counting distinct providers"),
+    "investment-index": (investments.extract_index, "list the detail files to download, the codes and the extra data"),
+    "investment-documents": (investments.transform_projects, "export one JSON document per project"),
+    "investment-upserts": (investments.upsert_projects, "only create and update projects"),
+    "investment-deletions": (investments.delete_projects, "only delete the projects that are no longer listed"),
+    "plan-requests": (plans.write_requests, "export one JSON request per plan"),
+    "check-files": (datasets.check_formats, "check the encoding and format of all CSV downloads"),
+    "check-budget-rows": (budgets.check_rows, "list the budget_rows that lack a required value"),
+    "check-investments": (investments.check_source, "list what is wrong in the investment source"),
 }
 STREAMS = {
     "invoices": streams.INVOICE_LOAD,
@@ -94,8 +94,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="erari", description="Municipal open-finance data on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add_command(name: str, run: Callable, job: Callable | None = None) -> argparse.ArgumentParser:
-        summary = inspect.getdoc(job or run).splitlines()[0].split(". ")[0].replace("``", "")
+    def add_command(name: str, summary: str, run: Callable, job: Callable | None = None) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary, description=summary)
         command.set_defaults(run=run, job=job)
         command.add_argument("--input", required=True, help="folder of input tables or downloaded files")
@@ -111,10 +110,10 @@ def _parser() -> argparse.ArgumentParser:
                 command.add_argument(flag, dest=parameter, default=argparse.SUPPRESS, **settings)
         return command
 
-    for name, job in JOBS.items():
-        add_command(name, _run_job, job)
+    for name, (job, summary) in JOBS.items():
+        add_command(name, summary, _run_job, job)
 
-    deliver = add_command("deliver", _deliver, deliver_all)
+    deliver = add_command("deliver", "send investments and plans to the portal", _deliver, deliver_all)
     target = deliver.add_mutually_exclusive_group(required=True)
     target.add_argument("--portal", help=f"base address; executors take the token from ${HttpTransport.token_variable}")
     target.add_argument("--dry-run", action="store_true", help="send nothing")
@@ -123,12 +122,13 @@ def _parser() -> argparse.ArgumentParser:
     for endpoint in fields(Endpoints):
         deliver.add_argument(f"--{endpoint.name}-path", default=endpoint.default, help="default: %(default)s")
 
-    stream = add_command("stream", _stream)
+    stream = add_command("stream", "keep a table up to date from arriving Parquet files", _stream)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--interval", help="such as '5 minutes'; without it, catch up and stop")
     stream.add_argument("--files-per-batch", type=int)
 
-    add_command("report", _report).add_argument("query", type=_find_query, help="such as providers.ranking")
+    report = add_command("report", "write the result of any query to a new Parquet folder", _report)
+    report.add_argument("query", type=_find_query, help="such as providers.ranking")
     return parser
 
 
@@ -167,7 +167,6 @@ def _deliver(inputs: Inputs, options: argparse.Namespace) -> int:
 
 
 def _stream(inputs: Inputs, options: argparse.Namespace) -> int:
-    """Keep a table up to date from the Parquet files that arrive in an input table's folder."""
     job = STREAMS[options.name]
     arrivals = read_stream(inputs.spark, job.source, inputs.path(job.source), options.files_per_batch)
     job.start(arrivals, inputs, options.output, options.interval).awaitTermination()
@@ -175,7 +174,6 @@ def _stream(inputs: Inputs, options: argparse.Namespace) -> int:
 
 
 def _report(inputs: Inputs, options: argparse.Namespace) -> int:
-    """Write the result of any function of a package's queries module to a new Parquet folder."""
     options.query(inputs.spark, inputs.folder).write.parquet(options.output)
     return 0
 

@@ -100,7 +100,7 @@ def budget_links(inputs: Inputs) -> DataFrame:
     )
     expenses = with_phases(inputs.table("budget_rows")).filter(F.col("kind") == EXPENSE)
     budgeted = (
-        with_costly_column(expenses, "code", label_code(strip("prjnom"), inputs.lookups.categories))
+        with_costly_column(expenses, "code", label_code("prjnom", inputs.lookups.categories))
         .groupBy(*key)
         .agg(money_sum("project_updated").alias("updated"), money_sum("project_executed").alias("executed"))
     )

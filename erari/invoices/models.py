@@ -128,17 +128,16 @@ def suggest_budget_codes(inputs: Inputs, output: str) -> DataFrame:
 
 def _bookings(budget_rows: DataFrame) -> DataFrame:
     """Which subconcept each organization spends under which function and program, with their names."""
-    subconcept, function, program = (strip(label) for label in ("parclseco", "parclsfun", "programa"))
     return (
         budget_rows.filter(kind() == EXPENSE)
         .select("organization_id", "parclseco", "parclsfun", "programa")
         .distinct()
         .select(
             "organization_id",
-            unless_empty(label_code(subconcept, ())).alias("economic"),
-            unless_empty(label_code(function, ())).alias("functional"),
-            _words(label_name(subconcept)).alias("economic_name"),
-            _words(F.concat_ws(" ", label_name(function), label_name(program))).alias("functional_name"),
+            unless_empty(label_code("parclseco")).alias("economic"),
+            unless_empty(label_code("parclsfun")).alias("functional"),
+            _words(label_name("parclseco")).alias("economic_name"),
+            _words(F.concat_ws(" ", label_name("parclsfun"), label_name("programa"))).alias("functional_name"),
         )
     )
 

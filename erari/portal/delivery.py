@@ -7,7 +7,7 @@ has a receipt is not sent again until it changes, so a rerun only retries what f
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from erari.portal import transport as transport_module
 from erari.portal.transport import Request, Sender, Transport
 from erari.sinks.tables import Table
 from erari.sources.schemas import string_columns
-from erari.workspace import staged, staged_with_metrics
+from erari.workspace import staged_with_metrics
 
 # Tasks get the transport's code along with it, so executors need not have this library installed.
 cloudpickle.register_pickle_by_value(transport_module)
@@ -26,7 +26,7 @@ DELIVERED, FAILED, HELD = "delivered", "failed", "held"
 RECEIPTS = Table("receipts", key=["subject"])
 
 _ABOUT = ("module", "kind", "organization_id", "subject", "method", "path", "body_bytes", "version", "idempotency_key")
-_ANSWER = "http_status int, response string, attempts int"
+_RESPONSE = "http_status int, response string, attempts int"
 
 
 @dataclass(frozen=True)
@@ -48,12 +48,15 @@ class Courier:
     pace: Pace = Pace()
 
     def deliver(self, requests: DataFrame) -> DataFrame:
-        """Send what is ready and not yet delivered, and return a receipt for every request."""
+        """Send what is ready and not yet delivered, and return a receipt for every request.
+
+        A receipt's ``answer`` is the id or address that the portal assigned, or its whole response to a failure.
+        """
         table = RECEIPTS.at(requests.sparkSession, f"{self.output}/portal/{self.transport.destination}")
         outbox, counts = staged_with_metrics(
             _with_history(requests, table.read() if table.exists() else None), due=F.count_if(F.isnull("outcome"))
         )
-        receipts = outbox.dropna(subset=["outcome"]).drop("body")
+        receipts = outbox.dropna(subset=["outcome"]).drop("body", "answer_path")
         if counts["due"]:
             receipts = union_all([receipts, self._send(outbox.filter(F.isnull("outcome")))])
         return table.replace(receipts)
@@ -62,28 +65,38 @@ class Courier:
         senders = self.pace.senders or due.sparkSession.sparkContext.defaultParallelism
         interval = senders / self.pace.requests_per_second if self.pace.requests_per_second else 0.0
         send_all = _sending(self.transport, interval, self.pace.attempts, self.pace.backoff_seconds)
-        answers = (
-            due.repartition(senders, "subject")
-            .select("subject", *Request._fields)
-            .mapInPandas(send_all, f"subject string, {_ANSWER}")
-        )
-        outcome = F.when(F.col("http_status").between(200, 299), DELIVERED).otherwise(FAILED)
+        shared_out = due.select(*_ABOUT, "answer_path", "body").repartition(senders, "subject")
+        status, answer = F.col("http_status"), F.call_function("get_json_object", "response", "answer_path")
         # Sending a deletion again finds nothing to delete, which is what was asked for.
-        outcome = F.when((F.col("method") == "DELETE") & (F.col("http_status") == 404), DELIVERED).otherwise(outcome)
-        return staged(answers).join(due.select(*_ABOUT), "subject").withColumn("outcome", outcome)
+        is_accepted = status.between(200, 299) | ((F.col("method") == "DELETE") & (status == 404))
+        is_done = is_accepted & (F.isnull("answer_path") | answer.isNotNull())
+        return (
+            shared_out.mapInArrow(send_all, f"{shared_out.drop('body').schema.toDDL()}, {_RESPONSE}")
+            .withColumns(
+                {
+                    "outcome": F.when(is_done, DELIVERED).otherwise(FAILED),
+                    "answer": F.when(is_done, answer).otherwise(F.col("response")),
+                }
+            )
+            .drop("answer_path", "response")
+        )
 
 
 def _sending(
     transport: Transport, interval: float, attempts: int, backoff: float
-) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    def send_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A task that sends its requests in turn and replaces each body by the response."""
+
+    def send_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sender = Sender(transport, interval, attempts, backoff)
         for batch in batches:
-            answers = []
-            for subject, *request in batch.itertuples(index=False):
-                response, attempts_made = sender.send(Request(*request))
-                answers.append((subject, response.status, response.body, attempts_made))
-            yield pd.DataFrame(answers, columns=["subject", "http_status", "response", "attempts"])
+            answers = [sender.send(Request(**row)) for row in batch.select(Request._fields).to_pylist()]
+            yield (
+                batch.drop_columns("body")
+                .append_column("http_status", pa.array([response.status for response, _ in answers], pa.int32()))
+                .append_column("response", pa.array([response.body for response, _ in answers], pa.string()))
+                .append_column("attempts", pa.array([count for _, count in answers], pa.int32()))
+            )
 
     return send_all
 
@@ -93,7 +106,7 @@ def _with_history(requests: DataFrame, receipts: DataFrame | None) -> DataFrame:
 
     A subject's idempotency keys form a chain, so going back to an earlier state is a new request.
     """
-    earlier = ["version", "idempotency_key", "outcome", "response"]
+    earlier = ["version", "idempotency_key", "outcome", "answer"]
     if receipts is None:
         known = requests.withColumn("last", F.lit(None).cast(f"struct<{string_columns(earlier)}, http_status int>"))
     else:
@@ -111,7 +124,8 @@ def _with_history(requests: DataFrame, receipts: DataFrame | None) -> DataFrame:
         *_ABOUT,
         F.when(is_done, DELIVERED).when(~F.col("ready"), HELD).alias("outcome"),
         F.when(is_done, F.col("last.http_status")).alias("http_status"),
-        F.when(is_done, F.col("last.response")).alias("response"),
+        F.when(is_done, F.col("last.answer")).alias("answer"),
         F.lit(0).alias("attempts"),
+        "answer_path",
         F.when(~is_done & F.col("ready"), F.col("body")).alias("body"),
     )

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from erari.investments import documents, sync
@@ -71,12 +71,11 @@ def _after(waves: Sequence[DataFrame], *parts: DataFrame) -> DataFrame:
 def _answered_documents(prepared: Prepared, receipts: DataFrame) -> DataFrame:
     """The project documents with the term ids and attachment addresses that the portal has assigned."""
 
-    def with_answer(rows: DataFrame, key: Sequence[str], kind: str, answer: Column) -> DataFrame:
-        answers = receipts.filter((F.col("kind") == kind) & (F.col("outcome") == DELIVERED)).select("subject", answer)
-        return rows.withColumn("subject", requests.subject(key)).join(answers, "subject", "left").drop("subject")
+    def with_answer(rows: DataFrame, key: Sequence[str], kind: str) -> DataFrame:
+        answers = receipts.filter((F.col("kind") == kind) & (F.col("outcome") == DELIVERED)).select("subject", "answer")
+        return rows.withColumn("subject", requests.subject(key)).join(answers, "subject", "left")
 
-    term_id = F.get_json_object("response", "$.id").try_cast("bigint").alias("term_id")
-    url = F.get_json_object("response", "$.attachment.url").alias("url")
-    terms = with_answer(created_terms(prepared.vocabularies).drop("term_id"), TERM_KEY, "term", term_id)
-    files = with_answer(prepared.attachments, requests.ATTACHMENT_KEY, "attachment", url)
+    terms = with_answer(created_terms(prepared.vocabularies), TERM_KEY, "term")
+    terms = terms.select(*TERM_KEY, F.col("answer").try_cast("bigint").alias("term_id"))
+    files = with_answer(prepared.attachments, requests.ATTACHMENT_KEY, "attachment").withColumnRenamed("answer", "url")
     return documents.project_documents(prepared.projects, prepared.form, prepared.term_uses, terms, files)

@@ -12,4 +12,4 @@ from erari.workspace import scratch_folder
 def dry_run(spark: SparkSession, folder: str) -> DataFrame:
     """A receipt for every request that a delivery would send, wave by wave. Nothing leaves the cluster."""
     courier = Courier(DryRun(), scratch_folder(spark), Pace(requests_per_second=None))
-    return deliver_all(Inputs(spark, folder), courier).drop("version", "response")
+    return deliver_all(Inputs(spark, folder), courier).drop("version", "answer")

@@ -2,6 +2,7 @@
 
 ``subject`` identifies the thing in the portal that a request changes, and ``version`` the state it
 puts it in. A request that is not ``ready`` depends on one that has not been delivered.
+``answer_path`` says where the portal's response must hold a value that later requests need.
 """
 
 from collections.abc import Sequence
@@ -60,6 +61,7 @@ def _requests(rows: DataFrame, kind: str, key: Sequence[str], method: str, endpo
         "module": F.lit(INVESTMENTS),
         "organization_id": F.col("organization_id"),
         "body": F.lit(None).cast("string"),
+        "answer_path": F.lit(None).cast("string"),
         "ready": F.lit(True),
         "version": F.lit(""),
     }
@@ -82,6 +84,7 @@ def term_requests(vocabularies: DataFrame, endpoints: Endpoints) -> DataFrame:
         "POST",
         endpoints.terms,
         body=F.to_json(F.struct(term.alias("term"))),
+        answer_path=F.lit("$.id"),
         organization_id=F.lit(None).cast("bigint"),
     )
 
@@ -90,8 +93,8 @@ def attachment_requests(uploads: DataFrame, endpoints: Endpoints) -> DataFrame:
     """One request per upload record, but only one for a file that a project lists several times."""
     file = F.struct("file_name", "collection_id", "description", "name", F.col("file_text").alias("file"))
     files = uploads.groupBy(*ATTACHMENT_KEY).agg(F.min_by(file, F.struct("target", "item_no")).alias("attachment"))
-    body = json_record(attachment=F.col("attachment"))
-    return _requests(files, "attachment", ATTACHMENT_KEY, "POST", endpoints.attachments, body=body)
+    body, address = json_record(attachment=F.col("attachment")), F.lit("$.attachment.url")
+    return _requests(files, "attachment", ATTACHMENT_KEY, "POST", endpoints.attachments, body=body, answer_path=address)
 
 
 def project_requests(outbox: DataFrame, endpoints: Endpoints) -> DataFrame:

@@ -38,6 +38,8 @@ class Table:
 
 @dataclass(frozen=True)
 class StoredTable:
+    """A declared table at its place in storage."""
+
     spark: SparkSession
     path: str
     table: Table

@@ -191,6 +191,8 @@ def test_totals_and_annual_data_replace_only_what_is_selected(spark, inputs_of,
     jobs.update_totals(budgets("5", [1, 2]), output, Selection(organizations=[2], years=[2025]))
     totals = picked(jobs.TOTALS.at(spark, output).read(), "organization_id", "file_year", "total")
     assert totals == [(1, 2024, 1), (1, 2025, 1), (2, 2024, 1), (2, 2025, 5)]
+    jobs.update_totals(budgets("5", [1]), output, Selection(organizations=[2]))
+    assert picked(jobs.TOTALS.at(spark, output).read(), "organization_id", "total") == [(1, 1), (1, 1)]
 
     jobs.publish_annual_data(budgets("1", [1, 2]), output)
     published = jobs.publish_annual_data(budgets("5", [1]), output, Selection(years=[2025]))

@@ -9,11 +9,14 @@ from types import SimpleNamespace
 
 import pytest
 
+from erari.investments.vocabularies import TERM_KEY
 from erari.plans.sql import PROJECT_LEVELS
 from erari.portal import queries, transport
 from erari.portal.delivery import Courier, Pace
 from erari.portal.jobs import deliver_all
+from erari.portal.requests import Endpoints, term_requests
 from erari.portal.transport import HttpTransport, Request, Response, Sender
+from erari.sources.schemas import string_columns
 from tests.building import detail_file, index_document, plan_node
 from tests.comparing import picked, records, sql_records
 from tests.plain_investments import Source
@@ -92,6 +95,15 @@ def test_a_failure_holds_back_its_dependents_and_a_rerun_sends_only_the_rest(run
     assert len(run(title="Pont nou")[1]) == 3
 
 
+def test_a_term_accepted_without_an_id_has_failed(spark, output):
+    terms = spark.createDataFrame(
+        [("7", "name", "Nou", "Nou", None)], string_columns([*TERM_KEY, "name_ca", "external_id"])
+    )
+    silent = SimpleNamespace(destination="test", send=lambda _: SimpleNamespace(status=200, body="{}", retry_after=0))
+    receipts = Courier(silent, output, Pace(None, senders=1)).deliver(term_requests(terms, Endpoints()))
+    assert picked(receipts, "path", "outcome", "answer") == [("/admin/api/vocabularies/7/terms", "failed", "{}")]
+
+
 def test_a_dry_run_has_a_receipt_for_everything(spark, sample):
     receipts, source = records(queries.dry_run(spark, sample)), Source(sample)
     kinds = Counter(receipt["kind"] for receipt in receipts)
