@@ -4,7 +4,7 @@ from erari.budgets.sql import TYPED_BUDGET_ROWS
 from erari.functions.sql import amount, blank, grouped_number, invoice_day, money, number, ratio, stripped
 
 WITH_INVOICES = f"""
-WITH RECURSIVE judged AS (
+WITH classed AS (
     SELECT *, {invoice_day("data_fra")} AS invoice_date, {invoice_day("data_pagament")} AS payment_date,
         CASE WHEN invoice_date IS NULL THEN 'skipped_date'
             WHEN estat_fra IN ('Abonament compensat', 'Proposta pagament', 'Retornada a proveïdor') THEN 'skipped_state'
@@ -16,7 +16,7 @@ invoice AS (
     SELECT *, CAST(year(invoice_date) AS INT) AS invoice_year, {amount("import_fra")} AS amount,
         lower({stripped("estat_fra")}) = 'pagada' AS paid, coalesce(upper({stripped("nif_prov")}), '') AS provider,
         coalesce(NOT regexp_matches(nif_prov, '^[A-Za-z]'), true) AS freelance, payment_date - invoice_date AS delay
-    FROM judged WHERE outcome = 'transformed'
+    FROM classed WHERE outcome = 'transformed'
 )
 """
 
@@ -38,7 +38,7 @@ SELECT organization_id, count(*) AS input_rows,
     count(*) FILTER (outcome = 'transformed') AS transformed,
     count(*) FILTER (outcome = 'transformed' AND payment_date IS NULL AND NOT {blank("data_pagament")})
         AS unreadable_payment_dates
-FROM judged GROUP BY ALL
+FROM classed GROUP BY ALL
 """
 
 PAYMENT_PERIODS = f"""{WITH_INVOICES}

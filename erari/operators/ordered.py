@@ -4,9 +4,9 @@ A plain window sorts a whole group in one task. These operators cut each group i
 follow its order, work on the blocks in parallel and pass only one row per block further up.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 # Bands per factor of e. A band spans about 3% of its values, and all 18-digit numbers fit in 2,700.
@@ -40,49 +40,51 @@ def with_previous(
     return linked.drop("_last", "_apart", *block_names)
 
 
-def distribution(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """One row per group and distinct value, with its place in the group's ascending order.
+def with_running_totals(
+    rows: DataFrame, keys: Sequence[str], order: str, block: Column, measures: Mapping[str, Column]
+) -> DataFrame:
+    """Add for each measure ``<name>_below``, its sum over a group's earlier rows, and ``group_<name>``, over all.
 
-    ``ties`` counts the rows with that value, ``rows_below`` and ``sum_below`` count and add the
-    smaller ones, and ``group_rows`` and ``group_sum`` the whole group. Keys and values must not be null.
+    ``order`` must be unique within a group, and ``block`` must rise with it. Neither keys nor blocks may be null.
     """
-    number = F.col(value)
-    band = (F.signum(number) * F.floor(F.log1p(F.abs(number)) * _BAND_RESOLUTION)).cast("int")
-    values = (
-        rows.groupBy(*keys, value)
-        .agg(F.count("*").alias("ties"))
-        .withColumns({"_band": F.coalesce(band, F.lit(0)), "_sum": number * F.col("ties")})
-    )
 
-    def before(measure: str, window: Window) -> Column:
-        return F.coalesce(F.sum(measure).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    def before(name: str, window: WindowSpec) -> Column:
+        return F.coalesce(F.sum(f"_{name}").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
 
-    group = Window.partitionBy(*keys).orderBy("_band")
+    # A block that cannot be null keeps Spark from pushing the join's null check down to the source.
+    measured = rows.withColumns({"_block": F.coalesce(block, F.lit(0))} | {f"_{n}": m for n, m in measures.items()})
+    group = Window.partitionBy(*keys).orderBy("_block")
     whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    bands = (
-        values.groupBy(*keys, "_band")
-        .agg(F.sum("ties").alias("ties"), F.sum("_sum").alias("_sum"))
+    blocks = (
+        measured.groupBy(*keys, "_block")
+        .agg(*(F.sum(f"_{name}").alias(f"_{name}") for name in measures))
         .select(
             *keys,
-            "_band",
-            before("ties", group).alias("_rows_below_band"),
-            before("_sum", group).alias("_sum_below_band"),
-            F.sum("ties").over(whole_group).alias("group_rows"),
-            F.sum("_sum").over(whole_group).alias("group_sum"),
+            "_block",
+            *(before(name, group).alias(f"{name}_below") for name in measures),
+            *(F.sum(f"_{name}").over(whole_group).alias(f"group_{name}") for name in measures),
         )
     )
-    in_band = Window.partitionBy(*keys, "_band").orderBy(value)
-    return values.join(bands, [*keys, "_band"]).select(
-        *keys,
-        value,
-        "ties",
-        (F.col("_rows_below_band") + before("ties", in_band)).alias("rows_below"),
-        (F.col("_sum_below_band") + before("_sum", in_band)).alias("sum_below"),
-        "group_rows",
-        "group_sum",
+    in_block = Window.partitionBy(*keys, "_block").orderBy(order)
+    return (
+        measured.join(blocks, [*keys, "_block"])
+        .withColumns({f"{name}_below": F.col(f"{name}_below") + before(name, in_block) for name in measures})
+        .drop("_block", *(f"_{name}" for name in measures))
     )
 
 
+def distribution(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """One row per group and distinct value, with its place in the group's ascending order.
+
+    ``ties`` counts the rows with that value, ``rows_below`` and ``sum_below`` count and add the
+    smaller ones, and ``group_rows`` and ``group_sum`` the whole group. Keys and values must not be null.
+    """
+    number, ties = F.col(value), F.col("ties")
+    band = (F.signum(number) * F.floor(F.log1p(F.abs(number)) * _BAND_RESOLUTION)).cast("int")
+    values = rows.groupBy(*keys, value).agg(F.count("*").alias("ties"))
+    return with_running_totals(values, keys, value, band, {"rows": ties, "sum": number * ties})
+
+
 def medians(values: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Each group's exact ``median`` and ``group_rows``, from its :func:`distribution`."""
     below, through = F.col("rows_below"), F.col("rows_below") + F.col("ties")

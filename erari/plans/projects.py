@@ -3,12 +3,13 @@
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erari.functions.json_values import json_members, json_object, parsed
 from erari.functions.numbers import point_number
 from erari.functions.text import is_blank, or_empty, slug
+from erari.operators.ordered import id_range, with_running_totals
 from erari.plans import fields
 from erari.plans.settings import PLAN_TYPES, PlanType, per_type
 from erari.workspace import staged
@@ -120,16 +121,17 @@ class Plans:
         )
 
     def status_terms(self) -> DataFrame:
-        """Each plan's distinct states in order of first appearance. Only the distinct ones are sorted."""
-        return (
+        """Each plan's distinct states, numbered in order of first appearance."""
+        states = (
             self.nodes.select(*PLAN, "row_id", F.posexplode("l_estats").alias("position", "state"))
             .groupBy(*PLAN, F.col("state.codi").alias("external_id"), F.col("state.nom").alias("name_ca"))
             .agg(F.min(F.struct("row_id", "position")).alias("first_seen"))
-            .select(
-                *PLAN,
-                F.row_number().over(Window.partitionBy(*PLAN).orderBy("first_seen")).alias("term_no"),
-                "external_id",
-                "name_ca",
-                F.col("external_id").alias("slug"),
-            )
+        )
+        counted = with_running_totals(states, PLAN, "first_seen", id_range("first_seen.row_id"), {"terms": F.lit(1)})
+        return counted.select(
+            *PLAN,
+            (F.col("terms_below") + 1).cast("int").alias("term_no"),
+            "external_id",
+            "name_ca",
+            F.col("external_id").alias("slug"),
         )

@@ -1,19 +1,27 @@
 """Comparing results as bags of rows."""
 
+import inspect
 import math
 from collections import defaultdict
 from collections.abc import Callable, Iterable
 from datetime import UTC, datetime
+from types import ModuleType
 from typing import Any
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from erari.sources.schemas import SCHEMAS
 
 Record = dict[str, Any]
 
 
+def queries_of(module: ModuleType) -> list[Callable[[SparkSession, str], DataFrame]]:
+    """The public functions that a queries module defines."""
+    functions = inspect.getmembers(module, inspect.isfunction)
+    return [query for name, query in functions if query.__module__ == module.__name__ and not name.startswith("_")]
+
+
 def records(frame: DataFrame) -> list[Record]:
     return frame.toArrow().to_pylist()
 

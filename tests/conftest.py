@@ -1,7 +1,12 @@
+import inspect
 import os
 from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from copy import deepcopy
+from functools import cache
 from pathlib import Path
+from types import ModuleType
 
 import pytest
 
@@ -9,6 +14,7 @@ from erari.session import build_session
 from erari.sinks.tables import StoredTable, Table
 from erari.sources.inputs import Inputs
 from tests.building import write_inputs
+from tests.comparing import Record, queries_of, records
 from tests.odd_rows import odd_tables
 
 
@@ -50,6 +56,18 @@ def folder(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="session")
+def result_of(spark) -> Callable[[Callable, str], list[Record]]:
+    """Gives a query's rows over a folder. A package's queries run side by side, as small ones leave cores idle."""
+
+    @cache
+    def run_all(module: ModuleType, folder: str) -> dict[Callable, Future]:
+        with ThreadPoolExecutor(max_workers=6) as pool:
+            return {query: pool.submit(lambda q: records(q(spark, folder)), query) for query in queries_of(module)}
+
+    return lambda query, folder: deepcopy(run_all(inspect.getmodule(query), folder)[query].result())
+
+
 @pytest.fixture
 def inputs_of(spark, tmp_path_factory) -> Callable[..., Inputs]:
     """Makes the inputs of a run from rows by table name."""

@@ -41,23 +41,23 @@ from tests.comparing import assert_same_rows, picked, records, sql_records
     ],
     ids=lambda value: getattr(value, "__name__", "sql"),
 )
-def test_matches_sql(spark, folder, query, statement):
-    assert_same_rows(query(spark, folder), sql_records(statement, folder))
+def test_matches_sql(result_of, folder, query, statement):
+    assert_same_rows(result_of(query, folder), sql_records(statement, folder))
 
 
-def test_files_ingest(spark, folder):
+def test_files_ingest(result_of, folder):
     expected = plain_csv.current_records(folder, r"budget_\d{4}\.csv", BUDGET_HEADERS)
-    assert_same_rows(queries.files_ingest(spark, folder), expected)
+    assert_same_rows(result_of(queries.files_ingest, folder), expected)
 
 
-def test_two_runs_end_with_the_lines_of_the_current_files(spark, folder, tmp_path):
+def test_two_runs_end_with_the_lines_of_the_current_files(result_of, folder, tmp_path):
     current = plain_csv.current_records(folder, r"budget_\d{4}\.csv", BUDGET_HEADERS)
     as_rows = write_inputs(
         tmp_path,
         budget_rows=[record | {"row_id": record["record_no"]} for record in current],
         **{name: read_table(folder, name) for name in ("places", "populations", "lookup_entries")},
     )
-    assert_same_rows(queries.refresh(spark, folder), sql_records(sql.ALL_LINES, as_rows))
+    assert_same_rows(result_of(queries.refresh, folder), sql_records(sql.ALL_LINES, as_rows))
 
 
 def test_planned_lines_of_a_budget_small_enough_to_add_up_by_hand(inputs_of):

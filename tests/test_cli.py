@@ -1,4 +1,4 @@
-"""The command line, run over a folder of downloaded files."""
+"""The command line, run over a folder of files that are made up for the test, some broken on purpose."""
 
 import json
 

@@ -35,7 +35,7 @@ def _populations(folder: str) -> dict[tuple[int, int], int]:
     return {(row["place_id"], row["census_year"]): row["population"] or 0 for row in read_table(folder, "populations")}
 
 
-def test_format_check(spark, folder):
+def test_format_check(result_of, folder):
     in_force = {file["file_id"] for file in plain_csv.current(folder)}
     expected = [
         {
@@ -50,10 +50,10 @@ def test_format_check(spark, folder):
         }
         for file in plain_csv.downloads(folder)
     ]
-    assert_same_rows(queries.format_check(spark, folder), expected)
+    assert_same_rows(result_of(queries.format_check, folder), expected)
 
 
-def test_source_freshness(spark, folder):
+def test_source_freshness(result_of, folder):
     expected = []
     for files in grouped(plain_csv.downloads(folder), itemgetter("organization_id", "file_name")).values():
         last, failures = files[-1], list(takewhile(lambda file: file.problem, reversed(files)))
@@ -71,10 +71,11 @@ def test_source_freshness(spark, folder):
                 "status": "never_loaded" if not good else "stale" if failures else "fresh",
             }
         )
-    assert_same_rows(queries.source_freshness(spark, folder), expected)
+    assert_same_rows(result_of(queries.source_freshness, folder), expected)
 
 
 def test_random_texts_are_checked_and_cut_like_one_character_at_a_time(inputs_of):
+    # The texts are made up for the test, and most are malformed on purpose.
     dice, pieces = random.Random(7), ["a", "b", "é", " ", ",", ",", '"', '""', '"a,\n"', "\n", "\n", "\r\n", "\r"]
     texts = [
         dice.choice(["", "x,y\n", "x\n"]) + "".join(dice.choices(pieces, k=dice.randrange(9))) for _ in range(5000)
@@ -107,18 +108,18 @@ def test_a_strict_format_check_fails_after_writing_its_results(spark, inputs_of,
     assert picked(jobs.FORMAT_CHECKS.at(spark, output).read(), "problem") == [("cell_count",)]
 
 
-def test_costs_load(spark, folder):
+def test_costs_load(result_of, folder):
     files = plain_csv.current(folder, COSTS)
     expected = _cells(files, organization_id=itemgetter("organization_id"), file_year=lambda file: file.year)
-    assert_same_rows(queries.costs_load(spark, folder), expected)
+    assert_same_rows(result_of(queries.costs_load, folder), expected)
 
 
-def test_debt_load(spark, folder):
+def test_debt_load(result_of, folder):
     files = plain_csv.current(folder, r"debt_(total|entity|trend)\.csv")
     expected = _cells(
         files, organization_id=itemgetter("organization_id"), table_name=lambda file: file["file_name"][:-4]
     )
-    assert_same_rows(queries.debt_load(spark, folder), expected)
+    assert_same_rows(result_of(queries.debt_load, folder), expected)
 
 
 def test_costs_replace_an_organization_and_gain_columns(spark, inputs_of, output):
@@ -159,7 +160,7 @@ def test_header_names_beyond_the_column_limit_lose_no_cell(inputs_of):
     assert cells == [(1, "a", "1"), (1, "b", "2"), (1, "c", "3"), (2, "a", "4")]
 
 
-def test_column_profile(spark, folder):
+def test_column_profile(result_of, folder):
     expected = []
     for file_name, files in grouped(plain_csv.current(folder, "(costs|debt).*"), itemgetter("file_name")).items():
         for name in {name for file in files for name in file.header if name}:
@@ -179,10 +180,10 @@ def test_column_profile(spark, folder):
                     "max_length": max(map(len, filled), default=None),
                 }
             )
-    assert_same_rows(queries.column_profile(spark, folder), expected)
+    assert_same_rows(result_of(queries.column_profile, folder), expected)
 
 
-def test_costs_year_change(spark, folder):
+def test_costs_year_change(result_of, folder):
     records = plain_csv.current_records(folder, COSTS, {"service": "concepte", "sum": "import"})
     groups = grouped(records, lambda row: (row["organization_id"], row["file_year"], strip(row["service"])))
     costs = {key: sum(amount(row["sum"]) for row in rows) for key, rows in groups.items() if key[2]}
@@ -200,10 +201,10 @@ def test_costs_year_change(spark, folder):
                 "change_rate": float((cost - previous) / previous) if (previous or 0) > 0 else None,
             }
         )
-    assert_same_rows(queries.costs_year_change(spark, folder), expected)
+    assert_same_rows(result_of(queries.costs_year_change, folder), expected)
 
 
-def test_debt_burden(spark, folder):
+def test_debt_burden(result_of, folder):
     revenue_sql = f"""
         SELECT organization_id, file_year, sum(executed) AS revenue FROM ({TYPED_BUDGET_ROWS})
         WHERE kind = 'I' AND chapter IN ('1', '2', '3', '4', '5') GROUP BY ALL
@@ -227,4 +228,4 @@ def test_debt_burden(spark, folder):
                     "debt_ratio": float(debt / revenue) if (revenue or 0) > 0 else None,
                 }
             )
-    assert_same_rows(queries.debt_burden(spark, folder), expected)
+    assert_same_rows(result_of(queries.debt_burden, folder), expected)

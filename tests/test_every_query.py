@@ -1,7 +1,6 @@
 """What holds for every job and report: it copes with empty tables, and its plans would scale."""
 
 import importlib
-import inspect
 import re
 from concurrent.futures import ThreadPoolExecutor
 
@@ -13,13 +12,13 @@ from erari.invoices import queries as invoices
 from erari.providers import queries as providers
 from erari.sources.inputs import Inputs, Selection
 from tests.building import write_inputs
+from tests.comparing import queries_of
 
 PACKAGES = ("budgets", "invoices", "providers", "investments", "plans", "datasets", "portal", "streaming")
 QUERIES = {
-    f"{package}.{name}": function
+    f"{package}.{query.__name__}": query
     for package in PACKAGES
-    for name, function in inspect.getmembers(importlib.import_module(f"erari.{package}.queries"), inspect.isfunction)
-    if function.__module__.endswith(".queries") and not name.startswith("_")
+    for query in queries_of(importlib.import_module(f"erari.{package}.queries"))
 }
 
 

@@ -25,7 +25,7 @@ def source(folder) -> Source:
     return Source(folder)
 
 
-def test_index_extract(spark, folder, source):
+def test_index_extract(result_of, folder, source):
     expected = [
         project.key
         | {key: string(project.entry.get(key)) for key in EXTRA_KEYS if key != "import"}
@@ -38,7 +38,7 @@ def test_index_extract(spark, folder, source):
         }
         for project in source.listed
     ]
-    assert_same_rows(queries.index_extract(spark, folder), expected)
+    assert_same_rows(result_of(queries.index_extract, folder), expected)
 
 
 @pytest.mark.parametrize(
@@ -52,19 +52,19 @@ def test_index_extract(spark, folder, source):
         (queries.projects_delete, Source.deletions),
     ],
 )
-def test_matches_plain_python(spark, folder, source, query, expected):
-    assert_same_rows(query(spark, folder), expected(source))
+def test_matches_plain_python(result_of, folder, source, query, expected):
+    assert_same_rows(result_of(query, folder), expected(source))
 
 
-def test_refresh_applies_upserts_and_then_deletions(spark, folder, source):
+def test_refresh_applies_upserts_and_then_deletions(result_of, folder, source):
     table = {row["stored_id"]: row | {"project_id": None, "status": "untouched"} for row in source.stored}
     for no, request in enumerate(source.actions()):
         if request["action"] in ("create", "update"):
             table[request["stored_id"] or ("new", no)] = request | {"status": request["action"] + "d"}
     for deletion in source.deletions():
         del table[deletion["stored_id"]]
-    result = queries.refresh(spark, folder)
-    assert picked(result, *result.columns) == picked(table.values(), *result.columns)
+    result = result_of(queries.refresh, folder)
+    assert picked(result, *result[0]) == picked(table.values(), *result[0])
 
 
 def _term_uses(source: Source) -> list[dict]:
@@ -80,7 +80,7 @@ def _term_uses(source: Source) -> list[dict]:
     ]
 
 
-def test_new_terms(spark, folder, source):
+def test_new_terms(result_of, folder, source):
     unresolved = [use for use in _term_uses(source) if use["term_id"] is None and None not in use["term"]]
     expected = [
         dict(zip(("vocabulary_id", "matched_by", "term_key"), term))
@@ -91,7 +91,7 @@ def test_new_terms(spark, folder, source):
         }
         for term, uses in grouped(unresolved, itemgetter("term")).items()
     ]
-    terms = records(queries.new_terms(spark, folder))
+    terms = result_of(queries.new_terms, folder)
     new_ids = {term.pop("new_term_id") for term in terms}
     taken = {term["id"] for field in read_table(folder, "custom_fields") for term in field["vocabulary_terms"] or []}
     assert_same_rows(terms, expected)
@@ -142,7 +142,7 @@ def test_documents_hold_every_field(spark, folder, source, output):
                 assert written == given
 
 
-def test_unknown_keys(spark, folder, source):
+def test_unknown_keys(result_of, folder, source):
     unknown = [(key, project) for project in source.projects for key in project.content.keys() - source.known_keys]
     expected = [
         {
@@ -153,10 +153,10 @@ def test_unknown_keys(spark, folder, source):
         }
         for key, found in grouped(unknown, itemgetter(0)).items()
     ]
-    assert_same_rows(queries.unknown_keys(spark, folder), expected)
+    assert_same_rows(result_of(queries.unknown_keys, folder), expected)
 
 
-def test_violations(spark, folder, source):
+def test_violations(result_of, folder, source):
     expected = set()
     for document in source.index:
         if document["entries"] is None:
@@ -176,10 +176,10 @@ def test_violations(spark, folder, source):
             value = project.get(field["key"])
             if field["field_type"] == "date" and strip(value) and not day(value):
                 expected.add((project.organization, "bad_date", f"{project.id}:{field['uid']}"))
-    assert picked(queries.violations(spark, folder), "organization_id", "rule", "subject") == sorted(expected)
+    assert picked(result_of(queries.violations, folder), "organization_id", "rule", "subject") == sorted(expected)
 
 
-def test_cost_overruns(spark, folder, source):
+def test_cost_overruns(result_of, folder, source):
     expected = []
     by_type = grouped(source.projects, lambda p: (p.organization, strip(string(p.get("tipus_projecte")))))
     for key, projects in by_type.items():
@@ -201,10 +201,10 @@ def test_cost_overruns(spark, folder, source):
                     "large_overruns": sum(last > Decimal("1.1") * middle for _, middle, last in finished),
                 }
             )
-    assert_same_rows(queries.cost_overruns(spark, folder), expected)
+    assert_same_rows(result_of(queries.cost_overruns, folder), expected)
 
 
-def test_state_durations(spark, folder, source):
+def test_state_durations(result_of, folder, source):
     moves = []
     for project in source.projects:
         states = [(day(state.get("data")), text(state.get("codi"))) for state in objects(project.get("estats"))]
@@ -220,10 +220,10 @@ def test_state_durations(spark, folder, source):
         }
         for key, found in grouped(moves, itemgetter(0)).items()
     ]
-    assert_same_rows(queries.state_durations(spark, folder), expected)
+    assert_same_rows(result_of(queries.state_durations, folder), expected)
 
 
-def test_zone_totals(spark, folder, source):
+def test_zone_totals(result_of, folder, source):
     shares = []
     for project in source.projects:
         zones = {text(zone.get("id")) for zone in objects(project.get("zones"))} - {None} or {""}
@@ -238,10 +238,10 @@ def test_zone_totals(spark, folder, source):
         }
         for (organization, zone), found in grouped(shares, itemgetter(0)).items()
     ]
-    assert_same_rows(queries.zone_totals(spark, folder), expected)
+    assert_same_rows(result_of(queries.zone_totals, folder), expected)
 
 
-def test_budget_links(spark, folder, source):
+def test_budget_links(result_of, folder, source):
     budgets = {
         (row["organization_id"], row["file_year"], row["code"]): row for row in sql_records(PROJECT_CODE_SUMS, folder)
     }
@@ -265,10 +265,10 @@ def test_budget_links(spark, folder, source):
                     "over_budget": None if budget.get("updated") is None else awarded > budget["updated"],
                 }
             )
-    assert_same_rows(queries.budget_links(spark, folder), expected)
+    assert_same_rows(result_of(queries.budget_links, folder), expected)
 
 
-def test_contractor_invoices(spark, folder, source):
+def test_contractor_invoices(result_of, folder, source):
     def name_key(name: str | None) -> str:
         return strip(re.sub(" +", " ", re.sub("[.,]", "", (name or "").upper())))
 
@@ -289,4 +289,4 @@ def test_contractor_invoices(spark, folder, source):
         for key, projects in by_contractor.items()
         if key[1]
     ]
-    assert_same_rows(queries.contractor_invoices(spark, folder), expected)
+    assert_same_rows(result_of(queries.contractor_invoices, folder), expected)

@@ -9,7 +9,7 @@ from erari.sources.inputs import Selection
 from erari.sources.schemas import INVOICE_HEADERS
 from tests import plain_csv
 from tests.building import download, invoice_csv, invoice_row, read_table, write_inputs
-from tests.comparing import assert_same_rows, grouped, picked, records, sql_records
+from tests.comparing import assert_same_rows, grouped, picked, sql_records
 
 
 @pytest.mark.parametrize(
@@ -27,11 +27,11 @@ from tests.comparing import assert_same_rows, grouped, picked, records, sql_reco
     ],
     ids=lambda value: getattr(value, "__name__", "sql"),
 )
-def test_matches_sql(spark, folder, query, statement):
-    assert_same_rows(query(spark, folder), sql_records(statement, folder))
+def test_matches_sql(result_of, folder, query, statement):
+    assert_same_rows(result_of(query, folder), sql_records(statement, folder))
 
 
-def test_two_runs_end_with_the_invoices_of_the_current_files(spark, folder, tmp_path):
+def test_two_runs_end_with_the_invoices_of_the_current_files(result_of, folder, tmp_path):
     current = plain_csv.current_records(folder, r"invoices\.csv", INVOICE_HEADERS)
     expected = sql_records(
         sql.INVOICE_FACTS, write_inputs(tmp_path, invoice_rows=current, places=read_table(folder, "places"))
@@ -39,12 +39,12 @@ def test_two_runs_end_with_the_invoices_of_the_current_files(spark, folder, tmp_
     for invoice in expected:
         record = current[invoice.pop("row_id") - 1]
         invoice.update(record_no=record["record_no"], file_id=record["file_id"], invoice_id=None)
-    stored = records(queries.files_refresh(spark, folder))
+    stored = result_of(queries.files_refresh, folder)
     assert len({invoice["invoice_id"] for invoice in stored} - {None}) == len(stored)
     assert_same_rows([invoice | {"invoice_id": None} for invoice in stored], expected)
 
 
-def test_file_changes(spark, folder):
+def test_file_changes(result_of, folder):
     def tally(file: plain_csv.Download) -> Counter:
         identity, state = ("DATA_FRA", "IMPORT", "NIF_PROV", "NOM_PROV", "CONCEPTE_FRA"), ("ESTAT_FRA", "DATA_PAGAMENT")
         return Counter((tuple(map(record.get, identity)), tuple(map(record.get, state))) for record in file.records)
@@ -68,13 +68,13 @@ def test_file_changes(spark, folder):
                     "removed": (old_rest - new_rest).total(),
                 }
             )
-    assert_same_rows(queries.file_changes(spark, folder), expected)
+    assert_same_rows(result_of(queries.file_changes, folder), expected)
 
 
-def test_quantiles_are_amounts_near_their_exact_rank(spark, folder):
+def test_quantiles_are_amounts_near_their_exact_rank(result_of, folder):
     group_of = itemgetter("organization_id", "invoice_year", "freelance")
     groups = grouped(sql_records(f"{sql.WITH_INVOICES} FROM invoice ORDER BY amount", folder), group_of)
-    estimates = records(queries.value_quantiles(spark, folder))
+    estimates = result_of(queries.value_quantiles, folder)
     assert {group_of(row): row["invoices"] for row in estimates} == {key: len(rows) for key, rows in groups.items()}
     for row in estimates:
         for name, quantile in {"p50": 0.5, "p90": 0.9, "p99": 0.99}.items():

@@ -1,4 +1,4 @@
-"""The models are judged on data that they have not learnt from."""
+"""The models are scored on data that they have not learnt from."""
 
 import math
 from operator import itemgetter

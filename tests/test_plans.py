@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from erari.functions.json_values import json_members
 from erari.plans import jobs, queries, sql
+from erari.plans.projects import Plans
 from erari.plans.settings import PlanType
 from tests.building import plan_node
 from tests.comparing import assert_same_rows, grouped, picked, records, sql_records
@@ -31,8 +32,17 @@ LISTS = ("projects", "categories_vocabulary_terms", "statuses_vocabulary_terms")
     ],
     ids=lambda value: getattr(value, "__name__", "sql"),
 )
-def test_matches_sql(spark, folder, query, statement):
-    assert_same_rows(query(spark, folder), sql_records(statement, folder))
+def test_matches_sql(result_of, folder, query, statement):
+    assert_same_rows(result_of(query, folder), sql_records(statement, folder))
+
+
+def test_statuses_are_numbered_across_distant_rows(inputs_of):
+    states = {5: "BA", 70_000: "AC", 70_001: "D", 9_000_000_000: "EB"}
+    nodes = [
+        plan_node("n", None, "1", row_id=no, l_estats=[{"codi": c} for c in codes]) for no, codes in states.items()
+    ]
+    terms = Plans.of(inputs_of(plan_nodes=nodes).table("plan_nodes")).status_terms()
+    assert picked(terms, "term_no", "slug") == list(enumerate("BACDE", 1))
 
 
 def _attributes(request: dict) -> dict:
@@ -61,7 +71,7 @@ def _project(row: dict, dates: dict, paragraphs: dict) -> dict:
     return project | {f"custom_field_paragraph_{name}": text for name, text in texts.items() if text is not None}
 
 
-def test_a_request_wraps_its_plan(spark, folder):
+def test_a_request_wraps_its_plan(result_of, folder):
     def by_plan(statement: str, order: str) -> dict:
         return grouped(sorted(sql_records(statement, folder), key=itemgetter(order)), of_plan)
 
@@ -81,14 +91,14 @@ def test_a_request_wraps_its_plan(spark, folder):
         body = json.dumps({"reset_plan": reset} | dict(zip(LISTS, lists)), sort_keys=True)
         counts = dict(zip(("projects", "category_terms", "status_terms"), map(len, lists)))
         expected.append(level | counts | {"reset_plan": reset, "project_ids": ids, "body": body})
-    requests = records(queries.request_documents(spark, folder))
+    requests = result_of(queries.request_documents, folder)
     assert_same_rows([row | {"body": json.dumps(_attributes(row), sort_keys=True)} for row in requests], expected)
 
 
-def test_pages_add_up_to_the_whole_request_and_reset_once(spark, odd):
+def test_pages_add_up_to_the_whole_request_and_reset_once(spark, result_of, odd):
     paged = records(queries.request_pages(spark, odd, page_size=7).orderBy("wave", "page_no"))
     assert max(page["projects"] + page["category_terms"] for page in paged) <= 7
-    for request in records(queries.request_documents(spark, odd)):
+    for request in result_of(queries.request_documents, odd):
         whole, pages = _attributes(request), [_attributes(page) for page in paged if of_plan(page) == of_plan(request)]
         assert [page["reset_plan"] for page in pages] == [whole["reset_plan"]] + [False] * (len(pages) - 1)
         for name in LISTS:

@@ -4,7 +4,7 @@ import pytest
 
 from erari.providers import jobs, queries, spending, sql
 from tests.building import invoice_row
-from tests.comparing import assert_same_rows, picked, records, sql_records
+from tests.comparing import assert_same_rows, picked, sql_records
 
 
 @pytest.mark.parametrize(
@@ -18,22 +18,24 @@ from tests.comparing import assert_same_rows, picked, records, sql_records
     ],
     ids=lambda value: getattr(value, "__name__", "sql"),
 )
-def test_matches_sql(spark, folder, query, statement):
-    assert_same_rows(query(spark, folder), sql_records(statement, folder))
+def test_matches_sql(result_of, folder, query, statement):
+    assert_same_rows(result_of(query, folder), sql_records(statement, folder))
 
 
-def test_near_matches_are_exact_and_nearly_all_there(spark, folder):
+def test_near_matches_are_exact_and_nearly_all_there(result_of, folder):
     columns = ("name_a", "name_b", "similarity")
-    found = picked(queries.name_near_matches(spark, folder), *columns)
+    found = picked(result_of(queries.name_near_matches, folder), *columns)
     expected = sql_records(sql.ALL_NEAR_MATCHES, folder)
     assert set(found) <= set(picked(expected, *columns))
     assert len(found) == len(set(found)) >= 0.95 * len(expected) > 0
 
 
-def test_count_estimates_are_close(spark, folder):
+def test_count_estimates_are_close(result_of, folder):
     scope_of = itemgetter("scope", "scope_id", "invoice_year", "invoices")
     exact = {scope_of(row): row["providers"] for row in sql_records(sql.EXACT_PROVIDER_COUNTS, folder)}
-    estimates = {scope_of(row): row["providers_estimate"] for row in records(queries.count_estimates(spark, folder))}
+    estimates = {
+        scope_of(row): row["providers_estimate"] for row in result_of(queries.count_estimates, folder)
+    }
     assert estimates == pytest.approx(exact, rel=0.05, abs=2)
 
 

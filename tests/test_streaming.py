@@ -47,9 +47,9 @@ CASES = {
 
 
 @pytest.mark.parametrize("case", CASES)
-def test_a_replay_ends_with_the_batch_result(spark, sample, case):
+def test_a_replay_ends_with_the_batch_result(result_of, sample, case):
     query, _, expected = CASES[case]
-    assert_same_rows(query(spark, sample), expected(sample))
+    assert_same_rows(result_of(query, sample), expected(sample))
 
 
 @pytest.mark.parametrize("case", CASES)
