@@ -126,9 +126,9 @@ def chapter_breakdowns(rows: DataFrame, categories: Pairs) -> DataFrame:
     area = F.col("area")
     return (
         additions(rows, categories, [PLANNED], [CUSTOM, FUNCTIONAL])
+        .dropna(subset=["chapter"])
         .groupBy(*_HIERARCHY, "kind", "code", "chapter")
-        .agg(cents_sum("cents").alias("amount"), F.count("chapter").alias("rows_with_chapter"))
-        .filter(F.col("rows_with_chapter") > 0)
+        .agg(cents_sum("cents").alias("amount"))
         .select(
             *BUDGET_FILE,
             "phase",

@@ -4,11 +4,12 @@ Delivery is at least once: a lost task sends its share again, under the same ide
 has a receipt is not sent again until it changes, so a rerun only retries what failed or was held.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +28,7 @@ RECEIPTS = Table("receipts", key=["subject"])
 
 _ABOUT = ("module", "kind", "organization_id", "subject", "method", "path", "body_bytes", "version", "idempotency_key")
 _RESPONSE = "http_status int, response string, attempts int"
+_SLOW_ANSWER_SECONDS = 4
 
 
 @dataclass(frozen=True)
@@ -38,6 +40,11 @@ class Pace:
     attempts: int = 3
     backoff_seconds: float = 2.0
 
+    def senders_on(self, cores: int) -> int:
+        """Unless told, use all cores, or as many as keep up a limited rate when answers are slow."""
+        enough = math.ceil(self.requests_per_second * _SLOW_ANSWER_SECONDS) if self.requests_per_second else cores
+        return self.senders or min(cores, enough)
+
 
 @dataclass(frozen=True)
 class Courier:
@@ -62,9 +69,8 @@ class Courier:
         return table.replace(receipts)
 
     def _send(self, due: DataFrame) -> DataFrame:
-        senders = self.pace.senders or due.sparkSession.sparkContext.defaultParallelism
-        interval = senders / self.pace.requests_per_second if self.pace.requests_per_second else 0.0
-        send_all = _sending(self.transport, interval, self.pace.attempts, self.pace.backoff_seconds)
+        senders = self.pace.senders_on(due.sparkSession.sparkContext.defaultParallelism)
+        send_all = _sending(self.transport, self.pace, senders)
         shared_out = due.select(*_ABOUT, "answer_path", "body").repartition(senders, "subject")
         status, answer = F.col("http_status"), F.call_function("get_json_object", "response", "answer_path")
         # Sending a deletion again finds nothing to delete, which is what was asked for.
@@ -83,12 +89,14 @@ class Courier:
 
 
 def _sending(
-    transport: Transport, interval: float, attempts: int, backoff: float
+    transport: Transport, pace: Pace, senders: int
 ) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """A task that sends its requests in turn and replaces each body by the response."""
+    """A task that sends its requests in turn and replaces each body by the response. Tasks start staggered."""
+    gap = 1 / pace.requests_per_second if pace.requests_per_second else 0.0
+    attempts, backoff = pace.attempts, pace.backoff_seconds
 
     def send_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sender = Sender(transport, interval, attempts, backoff)
+        sender = Sender(transport, gap * senders, attempts, backoff, delay=gap * TaskContext.get().partitionId())
         for batch in batches:
             answers = [sender.send(Request(**row)) for row in batch.select(Request._fields).to_pylist()]
             yield (

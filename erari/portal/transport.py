@@ -81,9 +81,9 @@ class DryRun:
 class Sender:
     """Sends requests one after another, at least ``interval`` seconds apart, retrying with doubling pauses."""
 
-    def __init__(self, transport: Transport, interval: float, attempts: int, backoff: float):
+    def __init__(self, transport: Transport, interval: float, attempts: int, backoff: float, delay: float = 0.0):
         self._transport, self._interval, self._attempts, self._backoff = transport, interval, attempts, backoff
-        self._next_turn = time.monotonic()
+        self._next_turn = time.monotonic() + delay
 
     def send(self, request: Request) -> tuple[Response, int]:
         """The last response, and the attempts that it took."""

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erari.functions import csv_text
+from erari.functions.literals import constant
 from erari.operators.reshape import with_costly_column
 from erari.sources.lookups import Pairs
 
@@ -34,18 +35,22 @@ def _decoded(downloads: DataFrame, quote_repairs: Pairs) -> DataFrame:
     """
     utf8 = F.regexp_replace(F.try_validate_utf8(F.col("raw_bytes").cast("string")), r"\A\uFEFF", "")
     text = F.when(F.col("file_name").startswith("debt"), utf8).otherwise(F.decode("raw_bytes", "ISO-8859-1"))
-    files = downloads.withColumns({"text": text, "repairs": F.lit(0)}).drop("raw_bytes")
-    for faulty, repaired in quote_repairs:
-        applies = F.col("file_name").startswith("budget") & F.col("text").contains(faulty)
-        removed_bytes = F.octet_length("text") - F.octet_length(F.replace("text", F.lit(faulty)))
-        occurrences = (removed_bytes / max(len(faulty.encode()), 1)).cast("int")
-        files = files.withColumns(
-            {
-                "repairs": F.col("repairs") + F.when(applies, occurrences).otherwise(0),
-                "text": F.when(applies, F.replace("text", F.lit(faulty), F.lit(repaired))).otherwise(F.col("text")),
-            }
-        )
-    return files
+    unrepaired = F.struct(text.alias("text"), F.lit(0).alias("repairs"))
+    repair_list = constant([pair for pair in quote_repairs if pair[0]], "array<array<string>>")
+    applicable = F.when(F.col("file_name").startswith("budget"), repair_list).otherwise(F.array())
+    return downloads.select("*", F.inline(F.array(F.aggregate(applicable, unrepaired, _repair)))).drop("raw_bytes")
+
+
+def _repair(file: Column, pair: Column) -> Column:
+    faulty, repaired = pair[0], pair[1]
+    occurrences = (F.octet_length(file.text) - F.octet_length(F.replace(file.text, faulty))) / F.octet_length(faulty)
+    return F.when(
+        file.text.contains(faulty),
+        F.struct(
+            F.replace(file.text, faulty, repaired).alias("text"),
+            (file.repairs + occurrences.cast("int")).alias("repairs"),
+        ),
+    ).otherwise(file)
 
 
 def check_downloads(downloads: DataFrame, quote_repairs: Pairs = ()) -> DataFrame:

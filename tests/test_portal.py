@@ -2,6 +2,7 @@
 
 import http.client
 import json
+import time
 from collections import Counter
 from dataclasses import dataclass
 from pathlib import Path
@@ -22,6 +23,7 @@ from tests.comparing import picked, records, sql_records
 from tests.plain_investments import Source
 
 REQUEST = Request("POST", "/projects", '{"name":"Plaça"}', "key-1")
+TERM_COLUMNS = string_columns([*TERM_KEY, "name_ca", "external_id"])
 
 
 def recording_portal(log: Path, refused: str | None = None):
@@ -96,14 +98,23 @@ def test_a_failure_holds_back_its_dependents_and_a_rerun_sends_only_the_rest(run
 
 
 def test_a_term_accepted_without_an_id_has_failed(spark, output):
-    terms = spark.createDataFrame(
-        [("7", "name", "Nou", "Nou", None)], string_columns([*TERM_KEY, "name_ca", "external_id"])
-    )
+    terms = spark.createDataFrame([("7", "name", "Nou", "Nou", None)], TERM_COLUMNS)
     silent = SimpleNamespace(destination="test", send=lambda _: SimpleNamespace(status=200, body="{}", retry_after=0))
     receipts = Courier(silent, output, Pace(None, senders=1)).deliver(term_requests(terms, Endpoints()))
     assert picked(receipts, "path", "outcome", "answer") == [("/admin/api/vocabularies/7/terms", "failed", "{}")]
 
 
+def test_all_senders_together_keep_to_the_rate(spark, output):
+    def answer_with_the_time(_):
+        return SimpleNamespace(status=200, body=json.dumps({"id": time.time()}), retry_after=0)
+
+    terms = spark.createDataFrame([("7", "name", str(no), "Nou", None) for no in range(9)], TERM_COLUMNS)
+    courier = Courier(SimpleNamespace(destination="test", send=answer_with_the_time), output, Pace(5, senders=2))
+    times = [float(answer) for (answer,) in picked(courier.deliver(term_requests(terms, Endpoints())), "answer")]
+    assert max(times) - min(times) > 1.5
+    assert (Pace(0.5).senders_on(1000), Pace(None).senders_on(1000)) == (2, 1000)
+
+
 def test_a_dry_run_has_a_receipt_for_everything(spark, sample):
     receipts, source = records(queries.dry_run(spark, sample)), Source(sample)
     kinds = Counter(receipt["kind"] for receipt in receipts)
