@@ -39,7 +39,7 @@ def number(cell: Column | str) -> Column:
 
 
 def amount(cell: Column | str) -> Column:
-    """A cell's number in exact cents, halves away from zero.
+    """A cell's number in exact cents, halves away from zero; 0 if there is none or it has over 16 whole digits.
 
     Thousands points are not understood, so ``1.234,56`` is 1.23, as in the figures already
     published. See :class:`erari.corrections.Corrections`.
