@@ -7,6 +7,7 @@ number of edges never grows, and the number of passes grows with the logarithm o
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from erari.operators.reshape import as_lookup
 from erari.workspace import staged, staged_with_metrics
 
 
@@ -26,7 +27,7 @@ def smallest_connected(links: DataFrame, left: str, right: str) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the low end of each edge on to that node's own smallest neighbour."""
     smallest = edges.groupBy("high").agg(F.min("low").alias("smallest")).withColumnRenamed("high", "low")
-    return edges.join(smallest, "low", "left").select(
+    return edges.join(as_lookup(smallest), "low", "left").select(
         "high", F.coalesce("smallest", "low").alias("low"), F.col("smallest").isNotNull().alias("moved")
     )
 
@@ -36,7 +37,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     smallest = edges.groupBy("high").agg(F.min("low").alias("smallest"))
     stays = F.col("low") == F.col("smallest")
     return (
-        edges.join(smallest, "high")
+        edges.join(as_lookup(smallest), "high")
         .select(
             F.when(stays, F.col("high")).otherwise(F.col("low")).alias("high"),
             F.col("smallest").alias("low"),

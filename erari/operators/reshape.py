@@ -7,6 +7,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from erari.session import apply_required_settings
+
 
 def one_row_each(variants: Iterable[Mapping[str, Any]]) -> Column:
     """A generator that turns a row into one row per variant, given as columns or constants by name."""
@@ -24,6 +26,16 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
 
 
+def as_lookup(rows: DataFrame) -> DataFrame:
+    """Prepare the result of an aggregate, window or join to be joined to rows of which one key may hold most.
+
+    Spark splits a join's hot partition only if both sides come straight from a shuffle, and it does
+    not shuffle a side that is already partitioned by the key. Behind a generator it no longer knows that.
+    """
+    apply_required_settings(rows.sparkSession)
+    return rows.select(F.inline(F.array(F.struct("*"))))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name. A column that a frame lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

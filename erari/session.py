@@ -4,15 +4,20 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# What the jobs rely on. They apply these to any session that they are handed.
+REQUIRED_SETTINGS = {
+    # Split a join's hot partition even if that costs another shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Of a JSON key given twice the last value counts; otherwise the document would be unreadable.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+}
+
 DEFAULT_SETTINGS = {
+    **REQUIRED_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Split a join's hot partition even if that costs another shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Text and JSON cost much more to process than to shuffle, so small partitions are worth a task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-    # Of a JSON key given twice the last value counts; otherwise the document would be unreadable.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # The JVM changes the case of Latin text just as well, without seconds of loading Unicode tables.
     "spark.sql.icu.caseMappings.enabled": "false",
     # A job runs hundreds of stages, many of them alike; compile their code once and not per session.
@@ -23,6 +28,12 @@ DEFAULT_SETTINGS = {
 }
 
 
+def apply_required_settings(spark: SparkSession) -> None:
+    """Make a session that was built elsewhere fit for the jobs."""
+    for name, value in REQUIRED_SETTINGS.items():
+        spark.conf.set(name, value)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle width. Naming it keeps Spark from merging small partitions that are much work."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

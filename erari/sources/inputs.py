@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from erari.corrections import Corrections
 from erari.filesystem import Folder
+from erari.session import apply_required_settings
 from erari.sources import files
 from erari.sources.lookups import Lookups
 from erari.sources.schemas import SCHEMAS
@@ -39,6 +40,9 @@ class Inputs:
     given: Mapping[str, DataFrame] = field(default_factory=dict)
     corrections: Corrections = Corrections()
 
+    def __post_init__(self) -> None:
+        apply_required_settings(self.spark)
+
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
