@@ -11,6 +11,10 @@ class Folder:
         self._path = self._path_of(path)
         self._storage = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def address(self) -> str:
+        """The folder's full URI, for libraries that do not know the session's default file system."""
+        return self._storage.makeQualified(self._path).toUri().toASCIIString()
+
     def names(self) -> list[str]:
         """The names of the folder's direct children; none if it does not exist."""
         if not self._storage.exists(self._path):

@@ -32,14 +32,14 @@ def scratch_folder(spark: SparkSession) -> str:
     return Folder(spark, shared_folder(spark)).make_temporary(f"erari-{uuid.uuid4().hex}")
 
 
-def staged(rows: DataFrame) -> DataFrame:
+def staged(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` now, into a scratch Parquet table, and return that table.
 
     This cuts the lineage in a way that survives the loss of executors. Readers prune its columns,
     and Spark plans their joins from its true size.
     """
     path = f"{scratch_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
