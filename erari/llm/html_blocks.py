@@ -20,13 +20,14 @@ _IN_HEAD = frozenset("base link meta template".split())
 # Start tags that end an open element of these names, if it is the innermost block.
 _ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDS["tr"] = {"td", "th", "tr"}
-# Words in a class, id or role that mark something other than the article.
-_FURNITURE_WORDS = frozenset(
-    "ad ads adsense advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary "
-    "consent contentinfo cookie cookies dialog disqus footer gdpr header masthead menu modal nav navbar navigation "
-    "newsletter notice pager pagination popup promo related replies reply share sharing sidebar social sponsor "
-    "sponsored subscribe toolbar widget".split()
+# Words in a class, id or role that mark something other than the article, unless it is a name like "has-sidebar".
+COMMENT_WORDS = frozenset("comment commentlist comments disqus replies reply".split())
+_FURNITURE_WORDS = COMMENT_WORDS | frozenset(
+    "ad ads adsense advert advertisement adverts alert banner breadcrumb breadcrumbs complementary consent contentinfo "
+    "cookie cookies dialog footer gdpr header masthead menu modal nav navbar navigation newsletter notice pager "
+    "pagination popup promo related share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+_LAYOUT_WORDS = frozenset("has layout no with without".split())
 
 _TOKEN = re.compile(
     rf"""<(?:
@@ -51,6 +52,8 @@ class Element:
     step: str
     parent: "Element | None"
     first: int
+    # What makes it furniture, if anything.
+    marks: set[str]
     # The innermost element, this one included, that is furniture, that is a container, and that is a block.
     furniture: "Element | None" = None
     container: "Element | None" = None
@@ -93,7 +96,7 @@ def parse(markup: str) -> Page:
 
 class _Reader:
     def __init__(self) -> None:
-        self.current = root = Element("", "", None, 0)
+        self.current = root = Element("", "", None, 0, set())
         root.container = root.block = root
         self.page = Page(containers=[root])
         self.open_tags: Counter[str] = Counter()
@@ -145,8 +148,9 @@ class _Reader:
         if self.open_tags["article"]:
             # An article's own header holds its title.
             marks.discard("header")
-        self.current = element = Element(tag, tag + classes, parent, len(self.page.blocks))
-        element.furniture = element if marks and tag not in ("body", "html", "main") else parent.furniture
+        self.current = element = Element(tag, tag + classes, parent, len(self.page.blocks), marks)
+        if tag not in ("body", "html", "main"):
+            element.furniture = element if marks else parent.furniture
         element.block = element if tag in _BLOCKS else parent.block
         element.container = parent.container
         if tag in _CONTAINERS or tag in _BLOCKS and element.furniture is element:
@@ -171,7 +175,8 @@ def _described(attributes: str) -> tuple[str, set[str]]:
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     names = [f"#{name}" for name in values.get("id", "").split()]
     names += [f".{name}" for name in values.get("class", "").split()]
-    marks = {word.lower() for word in _NAME_WORD.findall(" ".join([*names, values.get("role", "")]))} & _FURNITURE_WORDS
+    wordings = ({word.lower() for word in _NAME_WORD.findall(name)} for name in [*names, values.get("role", "")])
+    marks = {word for words in wordings if not words & _LAYOUT_WORDS for word in words & _FURNITURE_WORDS}
     if "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", "")):
         marks.add("hidden")
     return "".join(sorted({_NUMBERED.sub("0", name.lower()) for name in names})), marks

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from erari.llm.html_blocks import Element, Page, parse
+from erari.llm.html_blocks import COMMENT_WORDS, Element, Page, parse
 from erari.operators.reshape import as_lookup
 from erari.workspace import staged
 
@@ -22,9 +22,8 @@ _PATH_STEPS = 6
 # The share of a container's score that the next one around it gets. Above a half, two sections beat either alone.
 _PASSED_UP = 0.7
 _WEIGHT_OF_TAG = {"article": 3.0, "main": 1.5}
-# Furniture wins only on a page that has next to nothing else, as when all of it is wrapped in a form.
-_WEIGHT_OF_FURNITURE = 0.001
-_WRAPPERS = ("div", "form", "section", "table", "td", "article")
+# An article can be wrapped in a form, or in an element with a misleading name. It wins if the page has little else.
+_WEIGHT_IN_FURNITURE = 0.01
 
 
 def main_texts(pages: DataFrame, min_votes: int = 2, min_share: float = 0.2) -> DataFrame:
@@ -120,8 +119,9 @@ def _weight(container: Element) -> float:
     weight, furniture = _WEIGHT_OF_TAG.get(container.tag, 1.0), container.furniture
     if furniture is None:
         return weight
-    may_hold_article = furniture.tag in _WRAPPERS and (furniture is not container or container.tag == "article")
-    return weight * _WEIGHT_OF_FURNITURE * may_hold_article
+    in_form = furniture.tag == "form" and furniture is not container
+    misnamed = container.tag == "article" and not furniture.marks & {furniture.tag, "hidden", *COMMENT_WORDS}
+    return weight * _WEIGHT_IN_FURNITURE * (in_form or misnamed)
 
 
 def _best(scores: dict[Element, float]) -> Element | None:

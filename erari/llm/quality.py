@@ -1,9 +1,10 @@
 """Quality rules: how far a document's characters and common words diverge from those of a language.
 
 Two base rules reject texts that are too short or that mostly repeat themselves. From all other
-documents each language gets a *reference*: its shares of the character classes, and of its
-commonest words and all the rest. A document is kept if its own two histograms lie within a
-Jensen-Shannon distance of one reference. Any language's will do, so a wrong ``lang`` does no harm.
+documents each language gets a *reference*: the shares of its commonest words and of all the rest,
+and those of the character classes in its median document, which junk among them does not move. A
+document is kept if its own two histograms lie within a Jensen-Shannon distance of one reference.
+Any language's will do, so a wrong ``lang`` does no harm.
 
 A short text's histogram is noisy. The limits therefore widen as texts get shorter, and below a
 minimum length a histogram is not judged at all.
@@ -31,6 +32,9 @@ _PUNCTUATION = ".,;:?'\"()-"
 _COUNTED_SYMBOLS = b"#*$%&|<>"
 _AROUND_WORDS = string.punctuation + "¡¿«»‘’“”„…"
 
+# A document's share of a character class is tallied in so many steps, to find the median.
+_SHARE_STEPS = 500
+
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _VERDICT = (
     f"{', '.join(f'{name} bigint' for name in _COUNTS)}, base_failed boolean, kept boolean, "
@@ -45,8 +49,8 @@ class QualityRules:
     min_words: int = 20
     repeat_window: int = 8
     max_repeat_percent: int = 30
-    max_character_distance: float = 0.2
-    max_word_distance: float = 0.35
+    max_character_distance: float = 0.18
+    max_word_distance: float = 0.25
     min_judged_characters: int = 100
     min_judged_words: int = 50
     common_words: int = 24
@@ -102,23 +106,28 @@ def language_references(documents: DataFrame, rules: QualityRules = QualityRules
                 yield from counts.append_column("lang", pa.repeat(lang, len(counts))).to_batches()
 
     texts = documents.select(F.make_valid_utf8("text").alias("text"), F.coalesce("lang", F.lit("")).alias("lang"))
-    commonest = Window.partitionBy("lang", "kind").orderBy(F.desc("count"), "item")
     counts = (
         texts.mapInArrow(count, "kind string, item string, count bigint, lang string")
         .groupBy("lang", "kind", "item")
         .agg(F.sum("count").alias("count"))
-        .withColumn("rank", F.row_number().over(commonest))
-        .filter(F.col("rank") <= max(rules.common_words, len(CHARACTER_CLASSES)))
     )
+    kind, of_kind = F.col("kind"), Window.partitionBy("lang", "kind")
+    # Cutting all kinds at one rank lets Spark drop the rare words before it shuffles them. No other kind is as long.
+    ranked = counts.withColumn("rank", F.row_number().over(of_kind.orderBy(F.desc("count"), "item")))
     with releasing_shuffles(documents.sparkSession):
-        counts = staged(counts)
-    totals = counts.filter(F.col("kind") == "total")
-    corpus_words = totals.agg(F.sum("count")).first()[0] or 0
-    least = max(rules.min_reference_words, rules.min_reference_share * corpus_words, 1)
-    tallies: dict[str, dict[str, dict[str, int]]] = {}
-    for row in sorted(counts.join(totals.filter(F.col("count") >= least).select("lang"), "lang").collect()):
-        if row.kind != "word" or row.rank <= rules.common_words:
-            tallies.setdefault(row.lang, {}).setdefault(row.kind, {})[row.item] = row["count"]
+        counts = staged(ranked.filter(F.col("rank") <= max(rules.common_words, _SHARE_STEPS + 1)))
+    totals = counts.filter(kind == "total")
+    least = max(rules.min_reference_words, rules.min_reference_share * (totals.agg(F.sum("count")).first()[0] or 0), 1)
+    medians = (
+        counts.filter(kind.isin(*CHARACTER_CLASSES))
+        .groupBy("lang", F.lit("character"), "kind")
+        .agg(F.percentile(F.col("item").try_cast("int"), 0.5, F.col("count")))
+    )
+    words = counts.filter(kind.isin("word", "total") & (F.col("rank") <= rules.common_words)).drop("rank")
+    summaries = words.union(medians).join(totals.filter(F.col("count") >= least), "lang", "left_semi")
+    tallies: dict[str, dict[str, dict[str, float]]] = {}
+    for lang, kind_name, item, amount in sorted(summaries.collect()):
+        tallies.setdefault(lang, {}).setdefault(kind_name, {})[item] = amount
     return [_reference(lang, tally) for lang, tally in tallies.items()]
 
 
@@ -136,7 +145,7 @@ def _reference(lang: str, tally: dict[str, dict[str, int]]) -> Reference:
     characters, words, total = tally["character"], tally.get("word", {}), tally["total"]["words"]
     return Reference(
         lang,
-        tuple(characters[name] / sum(characters.values()) for name in CHARACTER_CLASSES),
+        tuple(characters[name] / max(sum(characters.values()), 1) for name in CHARACTER_CLASSES),
         tuple(words),
         tuple(count / total for count in [*words.values(), total - sum(words.values())]),
     )
@@ -262,21 +271,23 @@ def _repeated_words(words: Words, width: int) -> np.ndarray:
 
 
 def _corpus_counts(texts: pa.Array, rules: QualityRules) -> pa.Table:
-    """``(kind, item, count)`` for the texts that pass the base rules: their words, their characters and a total."""
-    characters, total, words = np.zeros(len(CHARACTER_CLASSES), np.int64), 0, []
+    """``(kind, item, count)`` for the texts that pass the base rules.
+
+    The kinds are ``word``, the ``total`` of words, and each character class, whose items are its shares of a text.
+    """
+
+    def tally(kind: str, items: pa.Array, counts: Sequence[int]) -> pa.Table:
+        return pa.table({"kind": pa.repeat(kind, len(items)), "item": items.cast(pa.string()), "count": counts})
+
+    tallies = []
     for part in arrays.text_slices(texts):
         measures = _Measures(part, rules)
         passed = ~measures.base_failed
         counts = np.bincount(measures.words.ids[passed[measures.row_of_word]], minlength=len(measures.plain_words))
-        words.append(pa.table({"item": measures.plain_words.cast(pa.string()), "count": counts}).filter(counts > 0))
-        characters += measures.characters[passed].sum(axis=0)
-        total += counts.sum()
-    words = pa.concat_tables(words).filter(pc.field("item") != "")
-    words = words.group_by("item", use_threads=False).aggregate([("count", "sum")])
-    others = {
-        "kind": ["character"] * len(characters) + ["total"],
-        "item": [*CHARACTER_CLASSES, "words"],
-        "count": np.append(characters, total),
-    }
-    words = {"kind": pa.repeat("word", len(words)), "item": words["item"], "count": words["count_sum"]}
-    return pa.concat_tables([pa.table(others), pa.table(words)])
+        tallies += [tally("word", measures.plain_words, counts), tally("total", pa.array(["words"]), [counts.sum()])]
+        characters = measures.characters[passed]
+        shares = np.rint(_SHARE_STEPS * characters / np.maximum(characters.sum(axis=1, keepdims=True), 1)).astype(int)
+        tallies += [tally(name, pa.array(own), np.ones_like(own)) for name, own in zip(CHARACTER_CLASSES, shares.T)]
+    counted = pa.concat_tables(tallies).filter((pc.field("item") != "") & (pc.field("count") > 0))
+    summed = counted.group_by(["kind", "item"], use_threads=False).aggregate([("count", "sum")])
+    return summed.rename_columns({"count_sum": "count"})
