@@ -109,3 +109,7 @@ def binary_rows(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """Each row's values as one binary value."""
     buffers = [None, pa.py_buffer(offsets * values.itemsize), pa.py_buffer(np.ascontiguousarray(values))]
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+
+
+def sorted_by(rows: pa.Table, *columns: str) -> pa.Table:
+    return rows.sort_by([(name, "ascending") for name in columns])

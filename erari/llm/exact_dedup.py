@@ -158,6 +158,8 @@ def _merged_across_pages(index: DataFrame) -> DataFrame:
     place = ["key", "page", "link"]
     same_text = Window.partitionBy("key", "text")
     groups = index.filter("is_head").select(
-        *place, F.max("keep_id").over(same_text).alias("keep_id"), F.sum("group_size").over(same_text).alias("group_size")
+        *place,
+        F.max("keep_id").over(same_text).alias("keep_id"),
+        F.sum("group_size").over(same_text).alias("group_size"),
     )
     return index.drop("keep_id", "group_size", "text").join(groups, place)

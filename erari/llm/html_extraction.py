@@ -57,7 +57,7 @@ def host_of(url: Column | str) -> Column:
 
 
 def winning_paths(pages: DataFrame, min_votes: int, min_share: float) -> DataFrame:
-    """For each ``host``, the ``paths`` with enough of its votes, most first and then by name: ``1 / min_share`` at most."""
+    """For each ``host``, the ``paths`` with enough of its votes, by votes and name: ``1 / min_share`` at most."""
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

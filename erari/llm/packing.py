@@ -69,7 +69,7 @@ def pack(pieces: DataFrame, capacity: int, pool_size: int = 16_384) -> DataFrame
 
     def place(pool: pa.Table) -> pa.Table:
         first_id = pool["shard"][0].as_py() << 32
-        rows = pa.Table.from_struct_array(pool["row"]).sort_by([(name, "ascending") for name in _PIECE_KEY])
+        rows = arrays.sorted_by(pa.Table.from_struct_array(pool["row"]), *_PIECE_KEY)
         bins, offsets = minimum_slack_bins(rows["length"].to_numpy(), capacity)
         return rows.append_column("sequence_id", [bins + first_id]).append_column("offset", [offsets])
 

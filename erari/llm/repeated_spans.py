@@ -101,9 +101,8 @@ def without_repeated_spans(documents: DataFrame, search: SpanSearch = SpanSearch
         answers = staged(by_shard(questions, shards).applyInArrow(lambda got: _answers(got, search), PARCELS))
         replies = anchor_counts.withColumn("is_count", F.lit(True)).union(answers.withColumn("is_count", F.lit(False)))
         spans = by_shard(pieces, shards).cogroup(by_shard(replies, shards)).applyInArrow(mark, _SPANS)
-        by_document = staged(
-            spans.groupBy("doc_id", "text_key").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
-        )
+        in_order = F.sort_array(F.collect_set(F.struct("start", "end")))
+        by_document = staged(spans.groupBy("doc_id", "text_key").agg(in_order.alias("spans")))
     return (
         texts.join(by_document, ["doc_id", "text_key"], "left")
         .select("doc_id", F.length("text").cast("bigint").alias("n_bytes"), _cut("text", "spans").alias("cut"))
@@ -128,7 +127,7 @@ class _Shard:
 
     def __init__(self, pieces: pa.Table, search: SpanSearch):
         self.search = search
-        self.pieces = pieces.sort_by([(name, "ascending") for name in ("doc_id", "text_key", "start")])
+        self.pieces = arrays.sorted_by(pieces, "doc_id", "text_key", "start")
         self.data, self.offsets = arrays.flat_bytes(self.pieces["text"].combine_chunks())
         self.excerpts = _split(self._anchor_runs(), search.reach)
         # Excerpts that another, identical one stands in for, each time with those others.

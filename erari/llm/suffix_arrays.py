@@ -89,7 +89,7 @@ def earliest_holders(data: np.ndarray, sizes: np.ndarray, holders: np.ndarray, l
 
 
 def _window_classes(text: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Number the different windows at ``starts`` in sorted order: each start's number, and each number's first start."""
+    """Number the distinct windows at ``starts`` in order: each start's number, and each number's first start."""
     order = suffix_array(text)
     runs = np.cumsum(common_prefixes(text, order, length) < length)
     is_start = np.zeros(len(text), bool)

@@ -176,7 +176,7 @@ def _bigram_counts(examples: DataFrame, terms: tuple[str, ...]) -> np.ndarray:
 
 
 def _words_and_stems(texts: pa.Array) -> tuple[Words, pa.Array, pa.Array]:
-    """The words of texts, and for each entry of their vocabulary its lower-case form and its stem, such as ``abcd-``."""
+    """The words of texts, and their vocabulary in lower case and as stems such as ``abcd-``."""
     words = words_of(texts, _SEPARATORS)
     forms = pc.utf8_lower(pc.utf8_trim(words.vocabulary.view(pa.large_string()), _AROUND_WORDS)).cast(pa.string())
     return words, forms, pc.binary_join_element_wise(pc.utf8_slice_codeunits(forms, 0, _STEM_LETTERS), "", "-")

@@ -71,6 +71,10 @@ class ShardSet:
     def sequences(self) -> int:
         return -(-self.tokens // self.layout.sequence_length)
 
+    @property
+    def files(self) -> int:
+        return -(-self.sequences // self.layout.sequences_per_shard)
+
     @property
     def stride(self) -> int:
         return self.layout.sequence_length * np.dtype(self.dtype).itemsize
@@ -79,7 +83,7 @@ class ShardSet:
         """The sequences in training order, from any slot on."""
         storage, path = pyarrow.fs.FileSystem.from_uri(self.folder)
         first, skipped = divmod(from_slot, self.layout.sequences_per_shard)
-        for shard in range(first, math.ceil(self.sequences / self.layout.sequences_per_shard)):
+        for shard in range(first, self.files):
             with storage.open_input_file(f"{path}/{_file_name(shard)}") as file:
                 file.seek(min(skipped * self.stride, file.size()) if shard == first else 0)
                 while record := file.read(self.stride):
@@ -87,7 +91,12 @@ class ShardSet:
 
 
 def write_shards(
-    documents: DataFrame, folder: str, vocabulary: Vocabulary, layout: Layout, block_bytes: int = 32 << 20
+    documents: DataFrame,
+    folder: str,
+    vocabulary: Vocabulary,
+    layout: Layout,
+    block_bytes: int = 32 << 20,
+    passes: int = 3,
 ) -> DataFrame:
     """Write rows of ``(doc_id, text)`` as ``shard-<n>.bin`` files, and return the index that is stored beside them.
 
@@ -96,6 +105,9 @@ def write_shards(
     take two bytes if they all fit, else four. The manifest is written last and marks the set as
     finished; a finished set is never overwritten, while a stopped run may simply be repeated.
 
+    A task tokenizes about ``block_bytes`` of text. The shards are written in some ``passes`` over
+    the stream, so that only that share of the ids lies in shuffle files at any time.
+
     Null text is empty and adds just the end id. Every row is a document, whatever its id, and other
     columns are ignored. An empty table gives a manifest and no shards.
     """
@@ -114,8 +126,10 @@ def write_shards(
         shards = ShardSet(target.address(), layout, dtype, totals["tokens"] or 0)
         placed = stream.join(blocks.select("block", "tokens_below"), "block")
         placed = placed.withColumn("start", F.col("start") + F.col("tokens_below"))
-        index_name = f"index-{uuid.uuid4().hex}"
-        _written(_fragments(placed, shards), shards).write.parquet(f"{folder}/{index_name}")
+        index_name, per_pass = f"index-{uuid.uuid4().hex}", max(1, math.ceil(shards.files / passes))
+        for first in range(0, max(shards.files, 1), per_pass):
+            fragments = _fragments(placed, shards).filter(F.col("shard").between(first, first + per_pass - 1))
+            _written(fragments, shards, per_pass).write.mode("append").parquet(f"{folder}/{index_name}")
     manifest = {"layout": asdict(layout), "dtype": dtype, "tokens": shards.tokens, "index": index_name}
     _write_whole(shards.folder, MANIFEST, json.dumps(manifest, indent=2).encode())
     return spark.read.schema(_INDEX).parquet(f"{folder}/{index_name}")
@@ -151,8 +165,7 @@ def _token_stream(
     order = F.shiftrightunsigned(F.xxhash64(F.lit(layout.key), "doc_id", "text_key"), 64 - _ORDER_BITS)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = pa.Table.from_batches(batches).sort_by([(name, "ascending") for name in ("order", "doc_id", "text_key")])
-        before = 0
+        block, before = arrays.sorted_by(pa.Table.from_batches(batches), "order", "doc_id", "text_key"), 0
         for rows, ids, counts in Encoder(vocabulary, layout.end_id).documents(block):
             offsets = arrays.offsets_of(counts)
             packed = arrays.binary_rows(ids.astype(dtype), offsets).cast(pa.binary())
@@ -192,12 +205,12 @@ def _fragments(stream: DataFrame, shards: ShardSet) -> DataFrame:
     return stream.mapInArrow(cut, "shard int, slot bigint, sequence bigint, offset bigint, doc_id bigint, ids binary")
 
 
-def _written(fragments: DataFrame, shards: ShardSet) -> DataFrame:
+def _written(fragments: DataFrame, shards: ShardSet, tasks: int) -> DataFrame:
     """Write each range of slots as a file, and describe its sequences."""
-    per_shard, length = shards.layout.sequences_per_shard, shards.layout.sequence_length
+    length = shards.layout.sequence_length
 
     def write(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([("slot", "ascending"), ("offset", "ascending")])
+        rows = arrays.sorted_by(rows, "slot", "offset")
         firsts = np.flatnonzero(arrays.run_heads(rows["slot"].to_numpy()))
         bounds, heads = np.append(firsts, len(rows)), rows.select(["slot", "shard", "sequence"]).take(firsts)
         data, offsets = arrays.flat_bytes(rows["ids"].combine_chunks())
@@ -217,7 +230,7 @@ def _written(fragments: DataFrame, shards: ShardSet) -> DataFrame:
             }
         )
 
-    return by_shard(fragments, max(1, math.ceil(shards.sequences / per_shard))).applyInArrow(write, _INDEX)
+    return by_shard(fragments, tasks).applyInArrow(write, _INDEX)
 
 
 def _file_name(shard: int) -> str:

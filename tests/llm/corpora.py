@@ -8,7 +8,10 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-COMMON_WORDS = {"en": "the of and to a in is it that was".split(), "de": "der die und in den von zu das mit ist".split()}
+COMMON_WORDS = {
+    "en": "the of and to a in is it that was".split(),
+    "de": "der die und in den von zu das mit ist".split(),
+}
 # Names that the operators use for their own columns.
 CLASHING = "row key shard size kept hash copies text_key turn verdict page owner label start offset host score".split()
 
@@ -63,4 +66,5 @@ def documents_of(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
 
 
 def stored_rows(folder: str, table: str, *columns: str) -> list[tuple]:
-    return [tuple(row.values()) for row in pq.read_table(f"{folder}/{table}.parquet", columns=list(columns)).to_pylist()]
+    rows = pq.read_table(f"{folder}/{table}.parquet", columns=list(columns)).to_pylist()
+    return [tuple(row.values()) for row in rows]

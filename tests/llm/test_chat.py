@@ -32,7 +32,7 @@ def test_snapshots_and_odd_rows_collapse_as_by_brute_force(spark):
         for conv_id in range(100, 220)
         for turn in range(chance.randint(1, 7))
     ]
-    rows += [(conv_id, turn, "user", f"line {turn}") for conv_id, count in ((1, 2500), (2, 2499)) for turn in range(count)]
+    rows += [(conv_id, turn, "user", f"line {turn}") for conv_id in (1, 2) for turn in range(2501 - conv_id)]
     rows += [(None, 0, "user", "alone"), (3, 0, "user", "alone"), (4, None, None, None), (5, 0, "unknown", "")]
     rows += [(6, 0, "user", "b"), (6, 0, "user", "a"), (6, 0, "user", "a"), (7, -5, "user", "a"), (8, 0, "use", "ra")]
     rows += [(9, 0, "user", "b"), (9, 1, "user", "a"), (10, 0, "user", "long " * 200_000)]

@@ -20,6 +20,7 @@ FURNITURE = (
     "<section class='comments'><article><p>A long comment, longer than all the rest of it</p></article></section>"
     "<!-- <p>old</p> --><div hidden>Not shown</div><footer>&copy; Site</footer>"
 )
+SCRAPS = [*"<>/=\"'& x", "<!--", "<p", "</p>", "<div", "</div>", "<td>", "<head>", "<a>", "</a>"]
 
 
 def blog_page(no: int, article: str, thread: str) -> str:
@@ -50,7 +51,7 @@ def test_a_page_on_its_own(markup, expected):
     assert main_text(markup) == expected
 
 
-@given(st.lists(st.sampled_from([*"<>/=\"'& x", "<!--", "<p", "</p>", "<div", "</div>", "<td>", "<head>", "<a>", "</a>"])))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_any_text_can_be_read(parts):
     text = main_text("".join(parts))
     assert text == " ".join(text.split())

@@ -44,7 +44,8 @@ def test_the_query_meets_the_targets(spark, sample):
 
 
 def test_odd_rows_and_a_hot_source_meet_the_targets_in_any_partitioning(spark):
-    rows = [*odd_rows(), (20, None, "en", "silent"), *((100 + no, "w " * (no % 4), "en", "hot") for no in range(30_000))]
+    rows = [*odd_rows(), (20, None, "en", "silent")]
+    rows += [(100 + no, "w " * (no % 4), "en", "hot") for no in range(30_000)]
     documents = documents_of(spark, rows)
     mix = recipe.training_mix(documents)
     decisions = records(mix.decisions())

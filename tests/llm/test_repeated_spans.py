@@ -14,7 +14,8 @@ from erari.llm.suffix_arrays import common_prefixes, earliest_holders, suffix_ar
 from tests.comparing import picked
 from tests.llm.corpora import documents_of, edited, odd_rows, prose, stored_rows
 
-REPETITIVE = st.lists(st.sampled_from([b"\0", b"a", b"ab", b"\xff", b"\0" * 9, b"abcabcabc"]), max_size=40).map(b"".join)
+SCRAPS = [b"\0", b"a", b"ab", b"\xff", b"\0" * 9, b"abcabcabc"]
+REPETITIVE = st.lists(st.sampled_from(SCRAPS), max_size=40).map(b"".join)
 
 
 def plain_cuts(rows: list[tuple], length: int) -> list[dict]:

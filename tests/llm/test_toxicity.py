@@ -66,4 +66,5 @@ def test_an_unseen_form_is_caught_by_its_stem_and_odd_rows_are_scored(spark):
 def test_without_evidence_every_text_gets_the_share_of_toxic_examples(spark, labels, expected):
     documents = documents_of(spark, [(no, prose(no, no)) for no in range(5)])
     model = fit_toxicity(documents, spark.createDataFrame(labels, LABELS))
-    assert [row[0] for row in documents.select(model.score("text")).collect()] == pytest.approx([expected] * 5, abs=1e-3)
+    found = [row[0] for row in documents.select(model.score("text")).collect()]
+    assert found == pytest.approx([expected] * 5, abs=1e-3)
