@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from erari.budgets import categories, quality, summaries
-from erari.budgets.lines import budget_lines
-from erari.budgets.rows import BUDGET_FILE, ECONOMIC, FUNCTIONAL, PLANNED
+from erari.budgets.lines import LINE_KEY, budget_lines
+from erari.budgets.rows import BUDGET_FILE, ECONOMIC, FUNCTIONAL, PHASES, PLANNED, as_budget_rows
 from erari.operators.merge import with_missing_ids
+from erari.operators.reshape import as_lookup
 from erari.periods import BUBBLE_YEARS
+from erari.sinks.announcements import Announcements
 from erari.sinks.exports import export_records, read_export
 from erari.sinks.quarantine import fail_on_any
 from erari.sinks.tables import Table
@@ -34,6 +36,10 @@ NAME_HISTORY = Table(f"{FOLDER}/category_names", key=["organization_id"])
 ROW_VIOLATIONS = Table(f"{FOLDER}/row_violations", key=BUDGET_FILE)
 UNLOADABLE_FILES = Table(f"{FOLDER}/unloadable_files", key=BUDGET_FILE)
 NAMELESS_LABELS = Table(f"{FOLDER}/nameless_labels", key=["organization_id"])
+OVERSIZED_LINES = Table(f"{FOLDER}/oversized_lines", key=[*BUDGET_FILE, "phase"])
+ANNOUNCEMENTS = Announcements(FOLDER, "budgets_updated", clear_cache=True)
+
+_OVERSIZED_LINE = (*OVERSIZED_LINES.key, *LINE_KEY)
 
 
 def export_path(output: str, dataset: str) -> str:
@@ -46,17 +52,19 @@ def refresh_budgets(
     output: str,
     selection: Selection = EVERYTHING,
     bubble_years: Sequence[int] = BUBBLE_YEARS,
+    run_no: int | None = None,
 ) -> DataFrame:
     """The whole budget job, from downloads to lines, categories, totals and exports. Returns all stored lines.
 
     A well-formed download replaces everything derived from its organization and year, even by
     nothing. Each file is cut into rows once; all phases and areas are summed from those together.
+    The update is announced once all of this is stored.
     """
     spark = inputs.spark
     files, records = ingest_budget_files(inputs, output, selection)
-    rows = inputs.corrections.of_sums(_as_budget_rows(records))
+    rows = inputs.corrections.of_sums(as_budget_rows(records))
     lines_table = LINES.at(spark, output)
-    organizations = files.select("organization_id").distinct()
+    organizations = as_lookup(files.select("organization_id").distinct())
 
     def load_lines() -> None:
         lines = lines_table.replace(budget_lines(rows, inputs, breakdowns=True), cleared=files)
@@ -64,17 +72,20 @@ def refresh_budgets(
         run_together(
             spark,
             lambda: TOTALS.at(spark, output).replace(summaries.totals(lines), cleared=files),
+            lambda: _report_oversized(lines, files, PHASES, output),
             lambda: _write_bubbles(all_years, files, output, bubble_years),
             lambda: _write_annual_data(summaries.named_lines(lines, rows, inputs.lookups.categories), files, output),
         )
 
     def load_categories() -> None:
         # Names of later years win, so the years that this run does not load have a say as well.
-        all_years = _as_budget_rows(ROWS.at(spark, output).read()).join(organizations, "organization_id", "left_semi")
+        all_years = as_budget_rows(ROWS.at(spark, output).read()).join(organizations, "organization_id", "left_semi")
         _merge_categories(all_years, files, inputs, output)
 
-    run_together(spark, load_lines, load_categories, lambda: _report_problems(rows, files, inputs, output))
-    return lines_table.read()
+    run_together(spark, load_lines, load_categories, lambda: _report_problems(rows, inputs, output, files))
+    stored = lines_table.read()
+    ANNOUNCEMENTS.add(files, stored, output, run_no)
+    return stored
 
 
 def ingest_budget_files(inputs: Inputs, output: str, selection: Selection = EVERYTHING) -> tuple[DataFrame, DataFrame]:
@@ -90,14 +101,18 @@ def ingest_budget_files(inputs: Inputs, output: str, selection: Selection = EVER
 def publish_lines(inputs: Inputs, output: str, phase: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Write one phase's lines of ``budget_rows`` as JSON records per organization and year, and return them."""
     rows = selection.of(inputs.table("budget_rows"))
-    files = quality.budget_files(rows)
-
-    def write_lines() -> DataFrame:
-        lines = staged(budget_lines(rows, inputs, [phase], breakdowns=phase == PLANNED).drop("phase"))
-        export_records(lines, export_path(output, phase), ["file_year", "organization_id"], cleared=files)
-        return lines
-
-    return run_together(inputs.spark, write_lines, lambda: _report_problems(rows, files, inputs, output))[0]
+    lines, files = run_together(
+        inputs.spark,
+        lambda: staged(budget_lines(rows, inputs, [phase], breakdowns=phase == PLANNED)),
+        lambda: _report_problems(rows, inputs, output),
+    )
+    records, key = lines.drop("phase"), [name for name in LINE_KEY if name in lines.columns]
+    run_together(
+        inputs.spark,
+        lambda: export_records(records, export_path(output, phase), ["file_year", "organization_id"], files, key),
+        lambda: _report_oversized(lines, files, [phase], output),
+    )
+    return records
 
 
 def check_rows(inputs: Inputs, output: str, selection: Selection = EVERYTHING, strict: bool = False) -> DataFrame:
@@ -145,21 +160,30 @@ def publish_annual_data(inputs: Inputs, output: str, selection: Selection = EVER
     return read_export(inputs.spark, export_path(output, "annual"), lines.schema)
 
 
-def _as_budget_rows(records: DataFrame) -> DataFrame:
-    return records.withColumn("row_id", F.col("record_no").cast("bigint"))
+def _report_problems(rows: DataFrame, inputs: Inputs, output: str, files: DataFrame | None = None) -> DataFrame:
+    """Quarantine the rows that break a rule, and the files that lack a place or a population. Returns the files.
 
-
-def _report_problems(rows: DataFrame, files: DataFrame, inputs: Inputs, output: str) -> None:
-    """Quarantine the rows that break a rule, and the files that lack a place or a population."""
-    coverage = quality.population_coverage(
-        files.select(*BUDGET_FILE), inputs.table("places"), inputs.table("populations")
-    )
-    spark = inputs.spark
+    Unless they are given, the files are those of the rows, found in the same scan as the violations.
+    """
+    if files is None:
+        findings = staged(quality.violations_and_files(rows))
+        violations, files = findings.dropna(subset=["rule"]), findings.filter(F.isnull("rule"))
+    else:
+        violations = quality.row_violations(rows)
+    spark, files = inputs.spark, files.select(*BUDGET_FILE)
+    coverage = quality.population_coverage(files, inputs.table("places"), inputs.table("populations"))
     run_together(
         spark,
-        lambda: ROW_VIOLATIONS.at(spark, output).replace(quality.row_violations(rows), cleared=files),
+        lambda: ROW_VIOLATIONS.at(spark, output).replace(violations, cleared=files),
         lambda: UNLOADABLE_FILES.at(spark, output).replace(coverage.filter(~F.col("executed_loadable")), cleared=files),
     )
+    return files
+
+
+def _report_oversized(lines: DataFrame, files: DataFrame, phases: Sequence[str], output: str) -> None:
+    oversized = lines.filter(F.isnull("amount")).select(*(name for name in lines.columns if name in _OVERSIZED_LINE))
+    cleared = files.withColumn("phase", F.explode(F.lit(list(phases))))
+    OVERSIZED_LINES.at(lines.sparkSession, output).replace(oversized, cleared=cleared)
 
 
 def _merge_categories(rows: DataFrame, files: DataFrame, inputs: Inputs, output: str) -> DataFrame:

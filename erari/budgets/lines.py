@@ -6,20 +6,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from erari.budgets.rollup import additions
-from erari.budgets.rows import AREAS, BUDGET_FILE, CUSTOM, EXPENSE, FUNCTIONAL, PHASES, PLANNED, group_code
+from erari.budgets.rows import AREAS, BUDGET_FILE, CUSTOM, ECONOMIC, EXPENSE, FUNCTIONAL, PHASES, PLANNED, group_code
 from erari.corrections import Corrections
-from erari.functions.numbers import cents_sum, per_inhabitant
-from erari.operators.reshape import union_all
+from erari.functions.numbers import cents_sum, per_inhabitant, sum_of_sums
+from erari.operators.reshape import as_lookup, union_all
 from erari.sources.dimensions import census_with_fallback, territories
 from erari.sources.inputs import Inputs
 from erari.sources.lookups import Pairs
+from erari.workspace import staged
 
 # Custom codes: groups have up to 3 characters, programs 4 and subprograms 5. Projects are not shown.
 PROGRAM_LENGTH, SUBPROGRAM_LENGTH = 4, 5
 # Economic and functional codes gain one character per level, and three levels are shown.
 DEEPEST_LEVEL = 3
-
-_HIERARCHY = (*BUDGET_FILE, "phase", "area")
+# With the budget file and the phase, these tell lines apart.
+LINE_KEY = ("type", "kind", "code", "custom_code", "functional_code")
 
 
 def budget_lines(
@@ -28,23 +29,29 @@ def budget_lines(
     phases: Sequence[str] = PHASES,
     areas: Sequence[str] = AREAS,
     breakdowns: bool = False,
+    file_key: Sequence[str] = BUDGET_FILE,
 ) -> DataFrame:
     """The lines of the given phases and areas, and with ``breakdowns`` the planned sums by chapter.
 
     ``inputs`` supplies the category list, places and populations. Budget files without a place or a
     positive population give no lines; only the planned phase may use the year before's population.
+    A longer ``file_key`` keeps several versions of a budget file apart. A sum too large for an
+    amount is null. The rows are read and summed once, for lines and breakdowns together.
     """
-    categories = inputs.lookups.categories
-    lines = hierarchy_lines(rows, categories, phases, areas, inputs.corrections)
+    categories, hierarchy = inputs.lookups.categories, [*file_key, "phase", "area"]
+    sums = _code_sums(additions(rows, categories, phases, areas, file_key), hierarchy, breakdowns)
+    if breakdowns:
+        sums = staged(sums)
+    lines = _hierarchy_lines(sums, hierarchy, categories, inputs.corrections)
     if breakdowns:
-        lines = union_all([chapter_breakdowns(rows, categories), lines])
+        lines = union_all([_chapter_breakdowns(sums, file_key), lines])
     inhabited = (
         census_with_fallback(inputs.table("populations"))
         .filter(F.col("population") > 0)
         .join(territories(inputs.table("places")), "organization_id")
     )
     return (
-        lines.join(inhabited, list(BUDGET_FILE))
+        lines.join(as_lookup(inhabited), list(BUDGET_FILE))
         .filter((F.col("phase") == PLANNED) | (F.col("population_year") == F.col("file_year")))
         .select(
             "organization_id",
@@ -58,40 +65,61 @@ def budget_lines(
     )
 
 
-def hierarchy_lines(
-    rows: DataFrame, categories: Pairs, phases: Sequence[str], areas: Sequence[str], corrections: Corrections
-) -> DataFrame:
-    """One line per shown code, with its level and parent.
+def _in_hierarchy() -> Column:
+    """Whether a code is shown, or can decide whether another is."""
+    is_custom = F.col("area") == CUSTOM
+    return F.when(is_custom, F.length("code").between(1, SUBPROGRAM_LENGTH)).otherwise(
+        (F.col("area") != FUNCTIONAL) | (F.col("kind") == EXPENSE)
+    )
+
+
+def _shortened_code() -> Column:
+    """Deeper economic and functional codes only matter as relatives of shown ones, so one more character will do.
 
-    Deeper economic and functional codes only matter as relatives of shown ones, so they are cut to
-    one character more before summing. That bounds the codes of a hierarchy, and with them the
-    windows below, by the alphabet rather than by the size of the file.
+    That bounds the codes of a hierarchy, and with them its windows, by the alphabet and not by the size of the file.
     """
-    code, length, is_custom = F.col("code"), F.length("code"), F.col("area") == CUSTOM
-    sums = (
-        additions(rows, categories, phases, areas)
-        .filter(~is_custom | length.between(1, SUBPROGRAM_LENGTH))
-        .filter((F.col("area") != FUNCTIONAL) | (F.col("kind") == EXPENSE))
-        .withColumn("code", F.when(is_custom, code).otherwise(F.substring(code, 1, DEEPEST_LEVEL + 1)))
-        .groupBy(*_HIERARCHY, "kind", "code")
+    return F.when(F.col("area") == CUSTOM, F.col("code")).otherwise(F.substring("code", 1, DEEPEST_LEVEL + 1))
+
+
+def _code_sums(added: DataFrame, hierarchy: Sequence[str], breakdowns: bool) -> DataFrame:
+    """The sum of each code, split by ``chapter`` where a breakdown needs that, with the group of its last row."""
+    is_split = F.lit(breakdowns) & (F.col("phase") == PLANNED) & (F.col("area") != ECONOMIC) & F.isnotnull("chapter")
+    code = F.when(is_split, F.col("code")).otherwise(_shortened_code())
+    return (
+        added.filter(is_split | _in_hierarchy())
+        .groupBy(*hierarchy, "kind", code.alias("code"), F.when(is_split, F.col("chapter")).alias("chapter"))
         .agg(
             cents_sum("cents").alias("amount"),
             F.max("row_id").alias("last_row"),
             F.max_by("group_no", "row_id").alias("last_group"),
         )
-        .repartition(*_HIERARCHY)
+    )
+
+
+def _hierarchy_lines(
+    sums: DataFrame, hierarchy: Sequence[str], categories: Pairs, corrections: Corrections
+) -> DataFrame:
+    """One line per shown code, with its level and parent."""
+    code, length, is_custom = F.col("code"), F.length("code"), F.col("area") == CUSTOM
+    sums = (
+        sums.filter(_in_hierarchy())
+        .groupBy(*hierarchy, "kind", _shortened_code().alias("code"))
+        .agg(
+            sum_of_sums("amount").alias("amount"),
+            F.max("last_row").alias("last_row"),
+            F.max_by("last_group", "last_row").alias("last_group"),
+        )
+        .repartition(*hierarchy)
     )
     prefix = F.left(code, length - 1)
     custom_level = F.when(length < PROGRAM_LENGTH, 1).when(length == PROGRAM_LENGTH, 2).otherwise(3)
-    group = group_code(_last_group(corrections.parents_by_kind), categories)
+    group = group_code(_last_group(hierarchy, corrections.parents_by_kind), categories)
     custom_parent = F.when(length == PROGRAM_LENGTH, group).when(length > PROGRAM_LENGTH, prefix)
-    adds_detail = _has_relative(prefix) | F.lit(corrections.only_children)
-    is_shown = is_custom | ((length <= DEEPEST_LEVEL) & (F.col("amount") != 0) & adds_detail)
+    adds_detail = _has_relative(hierarchy, prefix) | F.lit(corrections.only_children)
+    is_shown = is_custom | ((length <= DEEPEST_LEVEL) & ~F.col("amount").eqNullSafe(0) & adds_detail)
     return (
         sums.select(
-            *BUDGET_FILE,
-            "phase",
-            F.col("area").alias("type"),
+            *hierarchy,
             "kind",
             "code",
             F.when(is_custom, custom_level).otherwise(length).alias("level"),
@@ -101,44 +129,39 @@ def hierarchy_lines(
         )
         .filter("is_shown")
         .drop("is_shown")
+        .withColumnRenamed("area", "type")
     )
 
 
-def _last_group(always_own_kind: bool) -> Column:
+def _last_group(hierarchy: Sequence[str], always_own_kind: bool) -> Column:
     """A program's parent is the group of its last row: of its own kind when planned, else of either kind."""
-    either_kind = F.max_by("last_group", "last_row").over(Window.partitionBy(*_HIERARCHY, "code"))
+    either_kind = F.max_by("last_group", "last_row").over(Window.partitionBy(*hierarchy, "code"))
     return F.when((F.col("phase") == PLANNED) | F.lit(always_own_kind), F.col("last_group")).otherwise(either_kind)
 
 
-def _has_relative(parent: Column) -> Column:
+def _has_relative(hierarchy: Sequence[str], parent: Column) -> Column:
     """Whether another code lies under the same parent. An only child would just repeat its parent's line.
 
     Codes with a common prefix are adjacent in sorted order, the prefix itself first, so looking at
     both neighbours is enough.
     """
-    in_order = Window.partitionBy(*_HIERARCHY, "kind").orderBy("code")
+    in_order = Window.partitionBy(*hierarchy, "kind").orderBy("code")
     before, after = F.lag("code").over(in_order), F.lead("code").over(in_order)
     return after.startswith(parent) | (before.startswith(parent) & (before != parent))
 
 
-def chapter_breakdowns(rows: DataFrame, categories: Pairs) -> DataFrame:
+def _chapter_breakdowns(sums: DataFrame, file_key: Sequence[str]) -> DataFrame:
     """The planned sum of every custom and functional code, shown or not, split by economic chapter."""
     area = F.col("area")
-    return (
-        additions(rows, categories, [PLANNED], [CUSTOM, FUNCTIONAL])
-        .dropna(subset=["chapter"])
-        .groupBy(*_HIERARCHY, "kind", "code", "chapter")
-        .agg(cents_sum("cents").alias("amount"))
-        .select(
-            *BUDGET_FILE,
-            "phase",
-            F.concat(F.lit("economic-"), area).alias("type"),
-            "kind",
-            F.col("chapter").alias("code"),
-            F.lit(1).alias("level"),
-            F.lit(None).cast("string").alias("parent_code"),
-            F.when(area == CUSTOM, F.col("code")).alias("custom_code"),
-            F.when(area == FUNCTIONAL, F.col("code")).alias("functional_code"),
-            "amount",
-        )
+    return sums.dropna(subset=["chapter"]).select(
+        *file_key,
+        "phase",
+        F.concat(F.lit("economic-"), area).alias("type"),
+        "kind",
+        F.col("chapter").alias("code"),
+        F.lit(1).alias("level"),
+        F.lit(None).cast("string").alias("parent_code"),
+        F.when(area == CUSTOM, F.col("code")).alias("custom_code"),
+        F.when(area == FUNCTIONAL, F.col("code")).alias("functional_code"),
+        "amount",
     )

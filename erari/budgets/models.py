@@ -69,7 +69,7 @@ def _concept_sums(rows: DataFrame, categories: Pairs) -> DataFrame:
         with_costly_column(with_phases(rows), "code", label_code("parclseco_3d", categories))
         .filter(F.length("code") == 3)
         .groupBy(*BUDGET_FILE, "kind", "code")
-        .agg(money_sum("planned").alias("planned"), or_zero(money_sum("executed")).alias("executed"))
+        .agg(money_sum("planned").alias("planned"), money_sum(or_zero("executed")).alias("executed"))
         .filter(F.col("planned") > 0)
         .withColumn("chapter", F.substring("code", 1, 1))
     )

@@ -18,16 +18,28 @@ from erari.budgets.rows import (
     with_phases,
 )
 from erari.corrections import Corrections
-from erari.functions.numbers import MONEY, is_grouped_number, money_sum, or_zero
+from erari.functions.numbers import as_money, is_grouped_number, is_oversized, money_sum, or_zero
 from erari.functions.text import strip
 from erari.operators.reshape import union_all, with_costly_column
 from erari.sources.dimensions import census_with_fallback, territories
 from erari.sources.lookups import Pairs
 from erari.sources.schemas import BUDGET_SUMS
 
+OVERSIZED_AMOUNT = "oversized_amount"
+
 
 def row_violations(rows: DataFrame) -> DataFrame:
     """One row per budget row, broken rule and column at fault, with the raw cell."""
+    return _findings(rows).dropna(subset=["rule"])
+
+
+def violations_and_files(rows: DataFrame) -> DataFrame:
+    """The :func:`row_violations`, and from the same scan one row without a ``rule`` for each budget file."""
+    return _findings(rows).distinct()
+
+
+def _findings(rows: DataFrame) -> DataFrame:
+    """Each row's violations, and an empty finding that names only its file."""
     has_kind, is_executed, is_updated = F.col("kind").isNotNull(), F.col("is_executed"), F.col("is_updated")
     is_accounted = is_executed | is_updated
     rules = [
@@ -38,15 +50,20 @@ def row_violations(rows: DataFrame) -> DataFrame:
         ("null_amount", "importpartotal", is_executed & F.isnull("importpartotal")),
         ("null_amount", "importprjpartotal", is_executed & F.isnull("importprjpartotal")),
         ("null_amount", "importprjpardefin", is_updated & F.isnull("importprjpardefin")),
+        *((OVERSIZED_AMOUNT, name, has_kind & is_oversized(name)) for name in BUDGET_SUMS),
     ]
     findings = (F.when(broken, F.array(F.lit(rule), F.lit(column), column)) for rule, column, broken in rules)
     finding = F.col("finding")
     return (
         with_phases(rows)
-        .withColumn("finding", F.explode(F.array(*findings)))
+        .withColumn("finding", F.explode(F.array(F.array(), *findings)))
         .filter(finding.isNotNull())
         .select(
-            "row_id", finding[0].alias("rule"), finding[1].alias("column_name"), *BUDGET_FILE, finding[2].alias("cell")
+            F.when(F.size(finding) > 0, F.col("row_id")).alias("row_id"),
+            F.get(finding, 0).alias("rule"),
+            F.get(finding, 1).alias("column_name"),
+            *BUDGET_FILE,
+            F.get(finding, 2).alias("cell"),
         )
     )
 
@@ -88,9 +105,9 @@ def thousands_effects(rows: DataFrame) -> DataFrame:
     return (
         union_all([amounts(rows, "published"), amounts(affected, "misread"), amounts(corrected, "meant")])
         .groupBy(*key)
-        .agg(money_sum("published").alias("published"), (F.sum("meant") - F.sum("misread")).cast(MONEY).alias("lost"))
+        .agg(money_sum("published").alias("published"), as_money(F.sum("meant") - F.sum("misread")).alias("lost"))
         .filter(F.col("lost") != 0)
-        .withColumn("corrected", (F.col("published") + F.col("lost")).cast(MONEY))
+        .withColumn("corrected", as_money(F.col("published") + F.col("lost")))
     )
 
 
@@ -103,7 +120,7 @@ def unmapped_labels(rows: DataFrame, categories: Pairs) -> DataFrame:
         .agg(
             F.count("*").alias("row_count"),
             F.count_distinct("organization_id").alias("organizations"),
-            or_zero(money_sum("planned")).alias("planned_amount"),
+            money_sum(or_zero("planned")).alias("planned_amount"),
         )
     )
 

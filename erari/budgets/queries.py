@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from erari.budgets import categories, jobs, models, quality, rollup, summaries
+from erari.budgets import categories, jobs, models, quality, revisions, rollup, summaries
 from erari.budgets.lines import budget_lines
 from erari.budgets.rows import ECONOMIC, EXECUTED, FUNCTIONAL, PLANNED, UPDATED
 from erari.periods import CURRENT_YEAR
@@ -40,6 +40,11 @@ def updated_lines(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.publish_lines(Inputs(spark, folder), scratch_folder(spark), UPDATED)
 
 
+def line_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """The published lines that each new download of a budget file adds, removes or changes."""
+    return revisions.line_revisions(Inputs(spark, folder))
+
+
 def category_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Every stored and newly named custom category, with whether it is created, updated or kept."""
     return jobs.upsert_categories(Inputs(spark, folder), scratch_folder(spark))
@@ -99,7 +104,8 @@ def peer_ranking(spark: SparkSession, folder: str) -> DataFrame:
 
 def row_violations(spark: SparkSession, folder: str) -> DataFrame:
     """The budget rows that lack a required value."""
-    return jobs.check_rows(Inputs(spark, folder), scratch_folder(spark))
+    violations = jobs.check_rows(Inputs(spark, folder), scratch_folder(spark))
+    return violations.filter(violations.rule != quality.OVERSIZED_AMOUNT)
 
 
 def thousands_effects(spark: SparkSession, folder: str) -> DataFrame:

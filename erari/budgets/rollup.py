@@ -18,7 +18,7 @@ from erari.budgets.rows import (
     label_code,
     with_phases,
 )
-from erari.functions.numbers import MONEY, cents_sum, or_zero, ratio, to_cents
+from erari.functions.numbers import as_money, cents_sum, or_zero, ratio, to_cents
 from erari.functions.text import or_empty
 from erari.operators.reshape import one_row_each, with_costly_column
 from erari.sources.lookups import Pairs
@@ -27,35 +27,34 @@ _CUSTOM_AMOUNTS = {PLANNED: "planned", EXECUTED: "project_executed", UPDATED: "p
 
 
 def additions(
-    rows: DataFrame, categories: Pairs, phases: Sequence[str] = PHASES, areas: Sequence[str] = AREAS
+    rows: DataFrame,
+    categories: Pairs,
+    phases: Sequence[str] = PHASES,
+    areas: Sequence[str] = AREAS,
+    file_key: Sequence[str] = BUDGET_FILE,
 ) -> DataFrame:
-    """What each row adds where: one row per phase it is in and label, with ``code`` and ``cents``.
+    """What each row adds where: one row per label and phase it is in, with ``code`` and ``cents``.
 
     All labels of an area share one space of codes, so a code found in two labels of a row gets the
     amount twice. Blank labels are skipped when planning and add to the empty code otherwise.
     """
+    is_custom = F.col("area") == CUSTOM
+    in_cents = {name: to_cents(F.col(name)) for phase in phases for name in (phase, _CUSTOM_AMOUNTS[phase])}
     each_phase = one_row_each(
-        {"phase": phase, "line_cents": to_cents(F.col(phase)), "custom_cents": to_cents(F.col(_CUSTOM_AMOUNTS[phase]))}
+        {"phase": phase, "cents": F.when(is_custom, F.col(_CUSTOM_AMOUNTS[phase])).otherwise(F.col(phase))}
         for phase in phases
     )
     labels = (
-        with_phases(rows)
-        .select("*", each_phase)
-        .filter(F.col("line_cents").isNotNull())
-        .withColumn("group_no", group_no(categories))
+        with_costly_column(with_phases(rows), "counts", F.greatest(F.lit(False), *(f"is_{phase}" for phase in phases)))
+        .filter("counts")
+        .withColumns({"group_no": group_no(categories), **in_cents})
         .select("*", each_label(areas))
     )
-    coded = with_costly_column(labels, "code", label_code("label", categories))
-    return coded.filter((F.col("phase") != PLANNED) | F.isnotnull("code")).select(
-        *BUDGET_FILE,
-        "row_id",
-        "phase",
-        "area",
-        "kind",
-        or_empty("code").alias("code"),
-        "chapter",
-        "group_no",
-        F.when(F.col("area") == CUSTOM, F.col("custom_cents")).otherwise(F.col("line_cents")).alias("cents"),
+    return (
+        with_costly_column(labels, "code", label_code("label", categories))
+        .select(*file_key, "row_id", "area", "kind", "code", "chapter", "group_no", each_phase)
+        .filter(F.isnotnull("cents") & ((F.col("phase") != PLANNED) | F.isnotnull("code")))
+        .withColumn("code", or_empty("code"))
     )
 
 
@@ -83,8 +82,8 @@ def execution_rates(rows: DataFrame, categories: Pairs) -> DataFrame:
         )
         .withColumns(
             {
-                "modification": (updated - planned).cast(MONEY),
-                "unspent": (updated - executed).cast(MONEY),
+                "modification": as_money(updated - planned),
+                "unspent": as_money(updated - executed),
                 "execution_rate": ratio(executed, updated),
             }
         )

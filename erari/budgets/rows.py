@@ -39,6 +39,11 @@ VERSION_3_YEARS = (2025, 2026)
 _CODE_AND_NAME = rf"\A{WHITE_SPACE_CLASS}*+([I\d-]+)-([^\n]*[^\s\x00]){WHITE_SPACE_CLASS}*+\z"
 
 
+def as_budget_rows(records: DataFrame) -> DataFrame:
+    """The records of downloaded files as budget rows. Only the order of ``row_id`` within a file matters."""
+    return records.withColumn("row_id", F.col("record_no").cast("bigint"))
+
+
 def kind() -> Column:
     return looked_up(strip("tippartida"), KINDS)
 

@@ -18,9 +18,9 @@ from erari.budgets.rows import (
     label_code,
     label_name,
 )
-from erari.functions.numbers import MONEY, money_sum, or_zero, per_inhabitant, ratio
+from erari.functions.numbers import as_money, money_sum, or_zero, per_inhabitant, ratio, sum_of_sums
 from erari.operators.ordered import distribution, medians
-from erari.operators.reshape import one_row_each, with_costly_column
+from erari.operators.reshape import as_lookup, one_row_each, with_costly_column
 from erari.sources.lookups import Pairs
 from erari.workspace import staged
 
@@ -31,7 +31,9 @@ def totals(lines: DataFrame) -> DataFrame:
         lines.filter((F.col("type") == ECONOMIC) & (F.col("level") == 1))
         .groupBy(*BUDGET_FILE, "province_id", "autonomous_region_id", "phase", "kind")
         .agg(
-            F.count("*").alias("chapters"), F.max("population").alias("population"), money_sum("amount").alias("total")
+            F.count("*").alias("chapters"),
+            F.max("population").alias("population"),
+            sum_of_sums("amount").alias("total"),
         )
         .withColumn("total_per_inhabitant", per_inhabitant(F.col("total"), F.col("population")))
     )
@@ -48,7 +50,7 @@ def territory_totals(organization_totals: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("organizations"),
             F.sum("population").alias("population"),
-            money_sum("total").alias("total"),
+            sum_of_sums("total").alias("total"),
         )
         .withColumn("total_per_inhabitant", per_inhabitant(F.col("total"), F.col("population")))
     )
@@ -124,7 +126,7 @@ def hierarchy_gaps(lines: DataFrame) -> DataFrame:
             money_sum("from_child").alias("children_amount"),
         )
         .filter((F.col("children") > 0) & ~F.col("amount").eqNullSafe(F.col("children_amount")))
-        .withColumn("gap", (or_zero("amount") - F.col("children_amount")).cast(MONEY))
+        .withColumn("gap", as_money(or_zero("amount") - F.col("children_amount")))
     )
 
 
@@ -139,7 +141,7 @@ def peer_ranking(lines: DataFrame) -> DataFrame:
     levels = staged(distribution(functions, peers, spending))
     return (
         functions.join(levels, [*peers, spending])
-        .join(medians(levels, peers, spending).drop("group_rows"), peers)
+        .join(as_lookup(medians(levels, peers, spending).drop("group_rows")), peers)
         .select(
             *functions.columns,
             F.col("group_rows").alias("peers"),

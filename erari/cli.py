@@ -6,6 +6,7 @@ import inspect
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import fields, replace
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,12 +44,14 @@ JOBS: dict[str, tuple[Callable, str]] = {
     "budget-bubbles": (budgets.publish_bubbles, "export the bubble chart data of budget_rows"),
     "budget-annual": (budgets.publish_annual_data, "export the yearly open datasets of budget_rows"),
     "invoice-rows": (invoices.load_invoices, "load invoice_rows"),
+    "invoice-export": (invoices.export_invoices, "export the invoices of invoice_rows as the portal's JSON records"),
     "provider-counts": (providers.update_provider_counts, "store summaries for counting distinct providers"),
     "investment-index": (investments.extract_index, "list the detail files to download, the codes and the extra data"),
     "investment-documents": (investments.transform_projects, "export one JSON document per project"),
     "investment-upserts": (investments.upsert_projects, "only create and update projects"),
     "investment-deletions": (investments.delete_projects, "only delete the projects that are no longer listed"),
     "plan-requests": (plans.write_requests, "export one JSON request per plan"),
+    "dataset-uploads": (datasets.queue_uploads, "queue the costs and debt files for upload as open datasets"),
     "check-files": (datasets.check_formats, "check the encoding and format of all CSV downloads"),
     "check-budget-rows": (budgets.check_rows, "list the budget_rows that lack a required value"),
     "check-investments": (investments.check_source, "list what is wrong in the investment source"),
@@ -68,7 +71,12 @@ _JOB_OPTIONS = {
     "strict": ("--strict", {"action": "store_true", "help": "fail if there is any violation"}),
     "bubble_years": ("--bubble-years", {"type": int, "nargs": "+", "help": "the years of the bubble chart"}),
     "collection_id": ("--collection-id", {"help": "the portal's collection for attachments"}),
-    "page_size": ("--page-size", {"type": int, "help": "cut plans with more nodes into several requests"}),
+    "page_size": ("--page-size", {"type": int, "help": "cut plans with more elements into several requests"}),
+    "run_no": ("--run-no", {"type": int, "help": "the run's number in announcements; by default the next"}),
+    "template": (
+        "--template",
+        {"type": lambda path: Path(path).read_text(encoding="utf-8"), "help": "JSON file that documents start from"},
+    ),
     "plan_types": (
         "--source-plan-id",
         {

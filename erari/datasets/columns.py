@@ -7,11 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Beyond this many header names, the rarer ones share one map column.
-MAX_COLUMNS = 500
-OTHER_CELLS = "other_cells"
-
-_RESERVED = {"organization_id", "file_year", "record_no", "load", OTHER_CELLS}
+_RESERVED = {"organization_id", "file_year", "record_no", "load"}
 
 
 def column_name(header: str) -> str:
@@ -22,17 +18,14 @@ def column_name(header: str) -> str:
     return f"{readable}-{hashlib.sha256(header.encode()).hexdigest()[:10]}"
 
 
-def as_columns(records: DataFrame, files: DataFrame, key: Sequence[str], max_columns: int = MAX_COLUMNS) -> DataFrame:
+def as_columns(records: DataFrame, files: DataFrame, key: Sequence[str]) -> DataFrame:
     """Spread the ``cells`` of records over a text column per name in the headers of their ``files``.
 
-    Each column keeps its exact header in its metadata.
+    The distinct names are collected, since they are the table's schema. Each column keeps its exact
+    header in its metadata.
     """
-    usage = files.select(F.explode("header").alias("name")).dropna().groupBy("name").count()
-    commonest = [row.name for row in usage.orderBy(F.desc("count"), "name").take(max_columns + 1)]
-    headers = commonest[:max_columns]
-    columns = [F.col("cells")[header].alias(column_name(header), metadata={"header": header}) for header in headers]
-    if len(commonest) > max_columns:
-        columns.append(F.map_filter("cells", lambda header, _: ~header.isin(headers)).alias(OTHER_CELLS))
+    headers = sorted(name for (name,) in files.select(F.explode("header")).dropna().distinct().collect())
+    columns = (F.col("cells")[header].alias(column_name(header), metadata={"header": header}) for header in headers)
     return records.select(*key, *columns)
 
 
@@ -41,8 +34,5 @@ def as_cells(table: DataFrame, key: Sequence[str]) -> DataFrame:
     fields = [field for field in table.schema if "header" in field.metadata]
     names = F.array(*(F.lit(field.metadata["header"]) for field in fields))
     cells = F.arrays_zip(names, F.array(*(table[field.name] for field in fields)))
-    cell_list = "array<struct<column_name string, cell string>>"
-    cells = cells.cast(cell_list)
-    if OTHER_CELLS in table.columns:
-        cells = F.concat(cells, F.coalesce(F.map_entries(OTHER_CELLS).cast(cell_list), F.array()))
+    cells = cells.cast("array<struct<column_name string, cell string>>")
     return table.select(*key, F.inline(cells)).dropna(subset=["cell"])

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from erari.datasets.columns import as_columns
+from erari.datasets.uploads import DATASET, dataset_downloads, upload_requests
 from erari.sinks.quarantine import fail_on_any
 from erari.sinks.tables import Table
 from erari.sources.downloads import check_downloads, current_files, is_well_formed, read_open_records, yearly_downloads
@@ -20,6 +21,7 @@ COSTS = Table("costs/costs", key=["organization_id"])
 DEBT_TABLES = {
     name: Table(f"debt/{name}", key=["organization_id"]) for name in ("debt_total", "debt_entity", "debt_trend")
 }
+UPLOAD_OUTBOX = Table("dataset_uploads/outbox", key=DATASET)
 FORMAT_CHECKS = Table("format_checks", key=["file_id"])
 
 
@@ -52,6 +54,18 @@ def load_debt(inputs: Inputs, output: str, selection: Selection = EVERYTHING) ->
     return dict(zip(DEBT_TABLES, run_together(inputs.spark, *(partial(load, name) for name in DEBT_TABLES))))
 
 
+def queue_uploads(inputs: Inputs, output: str, selection: Selection = EVERYTHING) -> DataFrame:
+    """Queue the current costs and debt files of the selected organizations for upload, and return the whole outbox.
+
+    A dataset's requests replace its earlier ones in one load, so none is ever queued twice. They
+    always cover all its years, since the first of them empties the dataset.
+    """
+    downloads = Selection(selection.organizations).of(dataset_downloads(inputs.table("source_files")))
+    outbox = UPLOAD_OUTBOX.at(inputs.spark, output)
+    outbox.replace(upload_requests(downloads, screen_downloads(downloads, f"{output}/dataset_uploads")))
+    return outbox.read()
+
+
 def check_formats(inputs: Inputs, output: str, selection: Selection = EVERYTHING, strict: bool = False) -> DataFrame:
     """Store and return the check of every download. A ``strict`` run then fails if any is malformed."""
     checks = check_downloads(selection.of(inputs.table("source_files")), inputs.lookups.quote_repairs)

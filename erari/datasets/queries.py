@@ -23,6 +23,11 @@ def debt_load(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def upload_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """The requests that publish each current costs and debt file, with the size and digest of their payloads."""
+    return jobs.queue_uploads(Inputs(spark, folder), scratch_folder(spark)).drop("payload")
+
+
 def format_check(spark: SparkSession, folder: str) -> DataFrame:
     """The encoding and CSV format of every download, and whether it is the file in force."""
     return jobs.check_formats(Inputs(spark, folder), scratch_folder(spark))

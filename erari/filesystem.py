@@ -1,5 +1,7 @@
 """The few file operations that the jobs need, on any storage that Spark can address."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import SparkSession
 
 
@@ -21,6 +23,13 @@ class Folder:
             return []
         return [status.getPath().getName() for status in self._storage.listStatus(self._path)]
 
+    def matching(self, pattern: str) -> list[str]:
+        """The names of the paths below the folder that a glob pattern matches."""
+        return [status.getPath().getName() for status in self._matches(pattern)]
+
+    def has_any(self, pattern: str) -> bool:
+        return len(self._matches(pattern)) > 0
+
     def has(self, name: str) -> bool:
         return self._storage.exists(self._path_of(self._path, name))
 
@@ -40,3 +49,11 @@ class Folder:
         self._storage.mkdirs(child)
         self._storage.deleteOnExit(child)
         return child.toString()
+
+    def remove_temporary(self) -> None:
+        """Remove a folder of :meth:`make_temporary` now. Any other folder is left alone."""
+        if self._storage.cancelDeleteOnExit(self._path):
+            self._storage.delete(self._path, True)
+
+    def _matches(self, pattern: str) -> Sequence:
+        return self._storage.globStatus(self._path_of(self._path, pattern)) or []

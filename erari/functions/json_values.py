@@ -10,16 +10,54 @@ from pyspark.sql import functions as F
 from erari.functions.numbers import amount
 
 _END_MARK = "end of the document"
+_STRICT_AND_UNLIMITED = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+    "maxNumLen": str(2**31 - 1),
+    "columnNameOfCorruptRecord": "fault",
+}
+_STRING = r'"(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
 
 
 def parsed(json_text: Column | str) -> Column:
     """The value of a JSON text; null if the text is anything but exactly one valid value.
 
     Spark stops reading after the first value, so the text is parsed inside a list whose second
-    element must come out intact.
+    element must come out intact. Its quick parser refuses very long strings, so whatever it refuses
+    is read again by :func:`parsed_as`. One value holds 128 MB; larger texts need that function with
+    a type that has several, or :func:`without_strings`.
     """
     values = as_list(F.try_parse_json(F.concat(F.lit("["), json_text, F.lit(f',"{_END_MARK}"]'))))
-    return F.get(values, F.when(F.get(values, 1).try_cast("string") == _END_MARK, 0))
+    quickly = F.get(values, F.when(F.get(values, 1).try_cast("string") == _END_MARK, 0))
+    return F.coalesce(quickly, parsed_as(json_text, "variant"))
+
+
+def parsed_as(json_text: Column | str, data_type: str) -> Column:
+    """The value of a JSON text of any size; null unless the text is exactly one valid value of that type."""
+    wrapped = F.concat(F.lit('{"values":['), json_text, F.lit(f'],"end":"{_END_MARK}"}}'))
+    read = F.from_json(wrapped, f"values array<{data_type}>, end string, fault string", _STRICT_AND_UNLIMITED)
+    intact = F.filter(F.array(read), lambda it: it.fault.isNull() & (it.end == _END_MARK) & (F.size(it["values"]) == 1))
+    return F.get(F.get(intact, 0)["values"], 0)
+
+
+def strings_under(json_text: Column | str, key: str) -> Column:
+    """All strings that a JSON text has under a plain key, at any depth, in order. The text is not parsed."""
+    literals = F.regexp_extract_all(json_text, F.lit(_string_member(key)), 1)
+    return F.transform(literals, lambda literal: parsed_as(literal, "string"))
+
+
+def without_strings(json_text: Column | str, key: str) -> Column:
+    """The text with ``{"lifted": n}`` in place of the n-th, from 0, of its :func:`strings_under` a key."""
+
+    def after_reference(piece: Column, no: Column) -> Column:
+        return F.concat(F.when(no > 0, F.format_string(f'"{key}":{{"lifted":%d}}', no - 1)).otherwise(""), piece)
+
+    return F.array_join(F.transform(F.split(json_text, _string_member(key)), after_reference), "")
+
+
+def _string_member(key: str) -> str:
+    return rf'(?<!\\)"{key}"[ \t\n\r]*+:[ \t\n\r]*+({_STRING})'
 
 
 def member(value: Column, path: str) -> Column:

@@ -16,8 +16,10 @@ _GROUPED_NUMBER = r"\A[+-]?\d{1,3}(?:\.\d{3})++,\d+\z"
 
 
 def integer(cell: Column | str) -> Column:
-    """The sign and digits that start a cell; 0 if there are none."""
-    return F.coalesce(F.regexp_extract(cell, _LEADING_INTEGER, 1).try_cast("bigint"), F.lit(0))
+    """The sign and digits that start a cell; 0 if there are none, and the nearest bigint if they are too many."""
+    digits = F.regexp_extract(cell, _LEADING_INTEGER, 1)
+    nearest = F.when(digits.startswith("-"), -(2**63)).when(digits != "", 2**63 - 1)
+    return F.coalesce(digits.try_cast("bigint"), nearest, F.lit(0))
 
 
 def _leading_decimal(cell: Column | str, data_type: str) -> Column:
@@ -39,14 +41,21 @@ def number(cell: Column | str) -> Column:
 
 
 def amount(cell: Column | str) -> Column:
-    """A cell's number in exact cents, halves away from zero; 0 if there is none or it has over 16 whole digits.
+    """A cell's number in exact cents, halves away from zero; 0 if there is none.
 
-    Thousands points are not understood, so ``1.234,56`` is 1.23, as in the figures already
-    published. See :class:`erari.corrections.Corrections`.
+    A cell that :func:`is_oversized` adds nothing either; the jobs quarantine such cells. Thousands
+    points are not understood, so ``1.234,56`` is 1.23, as in the figures already published. See
+    :class:`erari.corrections.Corrections`.
     """
     return _leading_decimal(_commas_as_points(cell), MONEY)
 
 
+def is_oversized(cell: Column | str) -> Column:
+    """Whether a cell's number has more whole digits than an amount. Only a long cell or an exponent can have."""
+    may_be = (F.octet_length(cell) > 16) | F.contains(cell, F.lit("e")) | F.contains(cell, F.lit("E"))
+    return may_be & (F.abs(number(cell)) > 1) & (amount(cell) == 0)
+
+
 def is_plain_number(cell: Column | str) -> Column:
     return strip(cell).rlike(_PLAIN_NUMBER)
 
@@ -64,9 +73,19 @@ def or_zero(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(0))
 
 
+def as_money(value: Column) -> Column:
+    """A result as an amount. One that does not fit is null, so that it neither misleads nor stops the job."""
+    return value.try_cast(MONEY)
+
+
 def money_sum(value: Column | str) -> Column:
-    """Aggregate: the exact sum of amounts; null without any."""
-    return F.sum(value).cast(MONEY)
+    """Aggregate: the exact sum of amounts; null without any, or if it does not fit."""
+    return as_money(F.sum(value))
+
+
+def sum_of_sums(value: Column | str) -> Column:
+    """Aggregate: the sum of earlier sums; null if it or any of them does not fit."""
+    return F.when(F.count(value) == F.count("*"), money_sum(value))
 
 
 def to_cents(value: Column) -> Column:
@@ -75,13 +94,13 @@ def to_cents(value: Column) -> Column:
 
 
 def cents_sum(cents: Column | str) -> Column:
-    """Aggregate: the exact sum of :func:`to_cents` values, as an amount."""
-    return (F.sum(cents) * F.lit(Decimal("0.01"))).cast(MONEY)
+    """Aggregate: the exact sum of :func:`to_cents` values, as an amount; null if it does not fit."""
+    return as_money(F.try_sum(cents) * F.lit(Decimal("0.01")))
 
 
 def money_sum_if(condition: Column, value: Column) -> Column:
     """Aggregate: the exact sum of the amounts that meet a condition; 0 without any."""
-    return or_zero(money_sum(F.when(condition, value)))
+    return as_money(or_zero(F.sum(F.when(condition, value))))
 
 
 def per_inhabitant(total: Column, population: Column) -> Column:

@@ -1,12 +1,18 @@
-"""The images and documents that come base64-encoded inside a project's detail file."""
+"""The images and documents that come base64-encoded inside a project's detail file.
+
+They are most of a source's bytes. So their upload records are written straight from the scan of
+the downloads, and only descriptions and digests are matched with the projects.
+"""
+
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erari.functions.json_values import as_list, as_string, as_text, json_record, member
 from erari.functions.text import is_blank
-from erari.investments.content import PROJECT, value
-from erari.operators.reshape import one_row_each
+from erari.investments.content import ATTACHMENT_TEXT_KEY, PROJECT
+from erari.operators.reshape import with_costly_column
 
 GALLERY, DOCUMENTS = "gallery", "documents"
 # The source lists that feed each of the portal's two collections, in order.
@@ -16,36 +22,70 @@ ATTACHMENT_KEYS = tuple(key for keys in TARGET_KEYS.values() for key in keys)
 _DESCRIBED_BY = {"file_name": "filename", "name": "nom", "attachment_id": "id", "attachment_code": "codi"}
 
 
-def _files_under(key: str) -> Column:
-    def described(file: Column) -> Column:
-        return F.struct(
-            F.lit(key).alias("source_key"),
-            *(member(file, source).alias(name) for name, source in _DESCRIBED_BY.items()),
-            as_string(member(file, "content")).alias("file_text"),
-        )
+def set_apart(downloads: DataFrame, kept_keys: Collection[str] = ()) -> DataFrame:
+    """Move the attachments out of each download's ``detail``, into ``attached`` and ``file_texts``.
+
+    Attachments without content are dropped, and the others numbered per target. Their keys stay in
+    ``detail``, with an empty list in place of any list that is not under one of ``kept_keys``.
+    """
 
-    return F.transform(F.coalesce(as_list(value(key)), F.array()), described)
+    def with_digest(file: Column) -> Column:
+        sized = file.withField("file_chars", F.length(file.file_text).cast("bigint"))
+        return sized.withField("file_sha256", F.sha2(file.file_text, 256)).dropFields("file_text")
+
+    def emptied(key: Column, given: Column) -> Column:
+        is_bulky = key.isin(sorted(set(ATTACHMENT_KEYS).difference(kept_keys))) & as_list(given).isNotNull()
+        return F.when(is_bulky, F.parse_json(F.lit("[]"))).otherwise(given)
+
+    columns = {
+        "attached": F.transform("files", with_digest),
+        "file_texts": F.col("files.file_text"),
+        "detail": F.transform_values("detail", emptied),
+    }
+    listed = with_costly_column(downloads, "files", F.concat(*map(_files_for, TARGET_KEYS)))
+    return listed.withColumns(columns).drop("files", "lifted")
+
+
+def upload_records(downloads: DataFrame, collection_id: str) -> DataFrame:
+    """What the portal is sent for each attachment of :func:`set_apart`. The manifest says which ones are due."""
+    return downloads.select("organization_id", F.inline(F.arrays_zip("attached", "file_texts"))).select(
+        "organization_id",
+        *(f"attached.{name}" for name in ("upload_id", "file_name", "name", "description")),
+        F.lit(collection_id).alias("collection_id"),
+        F.col("file_texts").alias("file_text"),
+    )
 
 
 def manifest(projects: DataFrame, collection_id: str) -> DataFrame:
-    """One upload record per attachment that has content, numbered per project and target."""
-
-    def with_content(keys: tuple[str, ...]) -> Column:
-        return F.filter(F.concat(*map(_files_under, keys)), lambda file: ~is_blank(file.file_text))
-
-    targets = one_row_each({"target": target, "files": with_content(keys)} for target, keys in TARGET_KEYS.items())
-    return (
-        projects.select(*PROJECT, targets)
-        .select(*PROJECT, "target", F.posexplode("files").alias("position", "file"))
-        .select(
-            *PROJECT,
-            "target",
-            (F.col("position") + 1).alias("item_no"),
-            "file.source_key",
-            *(as_text(F.col("file")[name]).alias(name) for name in _DESCRIBED_BY),
-            F.lit(collection_id).alias("collection_id"),
-            json_record(id=F.col("file.attachment_id"), code=F.col("file.attachment_code")).alias("description"),
-            F.replace(F.replace("file.file_text", F.lit("\r")), F.lit("\n")).alias("file_text"),
+    """One row per attachment of the projects, with all of its upload record but the text."""
+    return projects.select(*PROJECT, F.inline("attached")).withColumn("collection_id", F.lit(collection_id))
+
+
+def _files_for(target: str) -> Column:
+    def files_under(key: str) -> Column:
+        files = F.coalesce(as_list(F.col("detail")[key]), F.array())
+        return F.transform(files, lambda file: _as_given(key, file))
+
+    def numbered(file: Column, position: Column) -> Column:
+        download = ["organization_id", "file_name", F.unix_micros("fetched_at")]
+        return F.struct(
+            F.lit(target).alias("target"),
+            (position + 1).alias("item_no"),
+            file.source_key.alias("source_key"),
+            *(as_text(file[name]).alias(name) for name in _DESCRIBED_BY),
+            json_record(id=file.attachment_id, code=file.attachment_code).alias("description"),
+            F.concat_ws("/", *download, F.lit(target), position + 1).alias("upload_id"),
+            F.replace(F.replace(file.file_text, F.lit("\r")), F.lit("\n")).alias("file_text"),
         )
-        .withColumns({"file_chars": F.length("file_text").cast("bigint"), "file_sha256": F.sha2("file_text", 256)})
+
+    listed = F.concat(*map(files_under, TARGET_KEYS[target]))
+    return F.transform(F.filter(listed, lambda file: ~is_blank(file.file_text)), numbered)
+
+
+def _as_given(key: str, file: Column) -> Column:
+    lifted = F.get("lifted", F.try_variant_get(file, f"$.{ATTACHMENT_TEXT_KEY}.lifted", "int"))
+    return F.struct(
+        F.lit(key).alias("source_key"),
+        *(member(file, source).alias(name) for name, source in _DESCRIBED_BY.items()),
+        F.coalesce(as_string(member(file, ATTACHMENT_TEXT_KEY)), lifted).alias("file_text"),
     )

@@ -10,9 +10,22 @@ from collections.abc import Callable, Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from erari.functions.json_values import as_list, as_number, as_object, as_string, as_text, member, parsed
+from erari.functions.json_values import (
+    as_list,
+    as_number,
+    as_object,
+    as_string,
+    as_text,
+    member,
+    parsed,
+    parsed_as,
+    strings_under,
+    without_strings,
+)
 from erari.operators.reshape import with_costly_column
+from erari.sources.downloads import FILE_KEY
 from erari.sources.inputs import Inputs
+from erari.workspace import LARGEST_BROADCAST_BYTES, staged_with_metrics
 
 PROJECT = ("organization_id", "project_id")
 
@@ -21,6 +34,12 @@ ENTRIES_PATH = "items[0].llistaobres2"
 NEW_DETAIL_PATH, NEW_SUFFIX = "items[0].detallobrainv[0]", "-new.json"
 OLD_DETAIL_PATH, OLD_SUFFIX = "items[0].detallobre2[0]", ".json"
 EXTRA_KEYS = ("element", "import", "nom_servei_gestor", "tipus", "tipus_projecte")
+ATTACHMENT_TEXT_KEY = "content"
+
+# An index that is too large for one value is read with a value for each entry.
+_INDEX_BY_ENTRY = "struct<items: array<struct<llistaobres2: array<variant>>>>"
+# The attachments of a larger download are taken out of its text, so that the rest fits one value.
+_LARGEST_WHOLE_DOWNLOAD = 32 << 20
 
 KeyTest = Callable[[Column], Column]
 
@@ -33,8 +52,10 @@ def value(key: str) -> Column:
 def index_entries(index: DataFrame) -> DataFrame:
     """One row per entry of each index document. A document without any has one row with a null ``position``."""
     entry = F.col("entry")
+    of_huge_index = F.get(parsed_as("raw_json", _INDEX_BY_ENTRY)["items"], 0).llistaobres2
+    listed = F.coalesce(as_list(member(parsed("raw_json"), ENTRIES_PATH)), of_huge_index)
     entries = (
-        with_costly_column(index, "entries", as_list(member(parsed("raw_json"), ENTRIES_PATH)))
+        with_costly_column(index, "entries", listed)
         .withColumn("readable", F.col("entries").isNotNull())
         .select("*", F.posexplode_outer("entries").alias("position", "element"))
         .withColumn("entry", as_object(F.col("element")))
@@ -84,23 +105,48 @@ def listing(projects: DataFrame) -> DataFrame:
 def with_detail(details: DataFrame, is_wanted: KeyTest | None = None) -> DataFrame:
     """Replace each download's JSON text by the wanted keys of its ``detail`` object; null if it is unreadable.
 
-    Most of a download's bytes are attachments, and dropping them here keeps them out of every shuffle.
+    Most of a download's bytes are attachments, and dropping them here keeps them out of every
+    shuffle. Those of a huge download are in ``lifted``; see :func:`without_strings`.
     """
     document, is_new = F.col("document"), F.col("file_name").endswith(NEW_SUFFIX)
     detail = as_object(F.when(is_new, member(document, NEW_DETAIL_PATH)).otherwise(member(document, OLD_DETAIL_PATH)))
     if is_wanted:
         detail = F.map_filter(detail, lambda key, _: is_wanted(key))
-    documents = details.withColumn("document", parsed("raw_json"))
+    huge = F.when(F.octet_length("raw_json") > _LARGEST_WHOLE_DOWNLOAD, F.col("raw_json"))
+    documents = details.withColumns(
+        {
+            "document": parsed(F.coalesce(without_strings(huge, ATTACHMENT_TEXT_KEY), "raw_json")),
+            "lifted": strings_under(huge, ATTACHMENT_TEXT_KEY),
+        }
+    )
     return with_costly_column(documents, "detail", detail).drop("raw_json", "document")
 
 
-def latest_details(details: DataFrame, is_wanted: KeyTest | None = None) -> DataFrame:
-    """The ``detail`` of each file's latest download, even if that one is unreadable."""
-    return (
-        with_detail(details, is_wanted)
-        .groupBy("organization_id", "file_name")
-        .agg(F.max_by("detail", "fetched_at").alias("detail"), F.max("fetched_at").alias("fetched_at"))
+def worth_parsing(details: DataFrame) -> DataFrame:
+    """Leave out superseded downloads, if that needs no shuffle of their text. :func:`latest_of` drops any others."""
+    newest = F.col("newest")
+    refetched, totals = staged_with_metrics(
+        details.groupBy(*FILE_KEY)
+        .agg(F.min("fetched_at").alias("oldest"), F.max("fetched_at").alias("newest"))
+        .filter(F.col("oldest") < newest)
+        .select(F.struct(*FILE_KEY).alias("file"), newest),
+        size=F.sum(F.octet_length("file.file_name") + 64),
     )
+    if not totals["size"] or totals["size"] > LARGEST_BROADCAST_BYTES:
+        return details
+    is_superseded = (F.struct(*FILE_KEY) == F.col("file")) & (F.col("fetched_at") < newest)
+    return details.join(F.broadcast(refetched), is_superseded, "left_anti")
+
+
+def latest_of(downloads: DataFrame) -> DataFrame:
+    """Each file's latest download, even if that one is unreadable."""
+    others = (name for name in downloads.columns if name not in FILE_KEY)
+    return downloads.groupBy(*FILE_KEY).agg(*(F.max_by(name, "fetched_at").alias(name) for name in others))
+
+
+def latest_details(details: DataFrame, is_wanted: KeyTest) -> DataFrame:
+    """The wanted keys of the ``detail`` of each file's latest download."""
+    return latest_of(with_detail(worth_parsing(details), is_wanted).drop("lifted"))
 
 
 def paired_files(listed: DataFrame, latest: DataFrame, how: str = "full") -> DataFrame:
@@ -109,9 +155,8 @@ def paired_files(listed: DataFrame, latest: DataFrame, how: str = "full") -> Dat
     A file that nobody lists has a null ``project_id``, a project without download a null ``fetched_at``.
     """
     not_overridden = F.map_filter("detail", lambda key, _: ~F.map_contains_key("extras", key))
-    pairs = listed.join(latest, ["organization_id", "file_name"], how)
-    merged = with_costly_column(pairs, "content", F.map_concat(not_overridden, "extras"))
-    return merged.select(*PROJECT, "listed_at", "file_name", "fetched_at", "content")
+    pairs = listed.select(*PROJECT, "listed_at", "file_name", "extras").join(latest, list(FILE_KEY), how)
+    return with_costly_column(pairs, "content", F.map_concat(not_overridden, "extras")).drop("detail", "extras")
 
 
 def projects_where(inputs: Inputs, is_wanted: KeyTest) -> DataFrame:

@@ -4,20 +4,38 @@ Plain fields are written straight from the content. Only what needs an id or an
 elsewhere (terms, table rows and attachments) travels as separate items and is joined back.
 """
 
+import json
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from erari.functions.json_values import as_list, as_string, as_text, is_number, json_list, json_record
-from erari.functions.text import or_empty
+from erari.functions.json_values import (
+    as_list,
+    as_string,
+    as_text,
+    is_number,
+    json_list,
+    json_record,
+    member,
+    parsed,
+    parsed_as,
+)
+from erari.functions.text import is_blank, or_empty
 from erari.investments.attachments import DOCUMENTS, GALLERY
 from erari.investments.content import PROJECT, value
 from erari.investments.fields import plain_text, table_cells, term_links
 from erari.investments.form import DATE, LOCALIZED, PLUGIN, TYPE_LABEL_UID, VOCABULARY, Form, field_list
 from erari.investments.vocabularies import BY_EXTERNAL_ID, TERM_KEY
-from erari.operators.reshape import union_all
+from erari.operators.reshape import union_all, with_costly_column
 
 # The keys whose values make a project's type label.
 _TYPE_KEYS = ("tipus_projecte", "tipus")
+# What the portal answers to an upload, and the attachment that an answer is about.
+ANSWER = {"file_name": "string", "url": "string", "human_readable_url": "string", "file_size": "bigint"}
+ATTACHMENT = (*PROJECT, "target", "item_no")
+
+BARE_TEMPLATE = "{}"
 
 
 def term_uses(projects: DataFrame, form: Form, custom_fields: DataFrame) -> DataFrame:
@@ -32,14 +50,26 @@ def with_pending_address(attachments: DataFrame) -> DataFrame:
     return attachments.withColumn("url", F.concat(F.lit("sha256:"), "file_sha256"))
 
 
+def with_answers(attachments: DataFrame, answers: DataFrame) -> DataFrame:
+    """The manifest with the ``ANSWER`` to each upload, null without one. Of several, one with an address counts."""
+    answer = F.struct(*(F.col(name).try_cast(data_type).alias(name) for name, data_type in ANSWER.items()))
+    best = answers.filter(~is_blank("url")).groupBy(*ATTACHMENT).agg(F.max(answer).alias("answer"))
+    return attachments.join(best, list(ATTACHMENT), "left").select(*ATTACHMENT, "name", "answer.*")
+
+
 def project_documents(
-    projects: DataFrame, form: Form, uses: DataFrame, created_terms: DataFrame, attachments: DataFrame
+    projects: DataFrame,
+    form: Form,
+    uses: DataFrame,
+    created_terms: DataFrame,
+    attachments: DataFrame,
+    template: str = BARE_TEMPLATE,
 ) -> DataFrame:
-    """One row per project with its ``document``.
+    """One row per project with its ``document``: the JSON ``template``, with its attributes in ``data.attributes``.
 
     ``uses`` are the projects' :func:`term_uses`, ``created_terms`` give ids to those that the form
-    lacks, and ``attachments`` is the manifest with a ``url``. ``is_complete`` is false if an id or
-    an address is missing.
+    lacks, and ``attachments`` is the manifest with a ``url`` and any more of the ``ANSWER``.
+    ``is_complete`` is false if an id or an address is missing.
     """
     items = (
         _term_items(uses, created_terms)
@@ -55,10 +85,11 @@ def project_documents(
         "external_id": F.col("external_id").cast("variant"),
         "title_translations": _localized(F.col("title")),
         GALLERY: F.parse_json(json_list(gallery)),
-        DOCUMENTS: F.parse_json(json_list(documents)),
+        DOCUMENTS: parsed_as(json_list(documents), "variant"),
         TYPE_LABEL_UID: _localized(F.col("type_label")),
     }
     fields = field_list([field for field in form.fields if field.uid not in own_attributes])
+    opening, closing = _around_attributes(template, [*own_attributes, *(field.uid for field in form.fields)])
     attributes = F.map_concat(
         F.map_from_arrays(fields.uid, F.transform(fields, _attribute)),
         F.map_from_arrays(F.lit(list(own_attributes)), F.array(*own_attributes.values())),
@@ -80,13 +111,41 @@ def project_documents(
             "type_label",
             F.size(gallery).cast("bigint").alias("gallery_files"),
             F.size(documents).cast("bigint").alias("document_files"),
-            json_record(data=F.struct(attributes.alias("attributes"))).alias("document"),
+            F.concat(F.lit(opening), F.substr(F.to_json(attributes), F.lit(2)), F.lit(closing)).alias("document"),
             "listed_at",
             (~F.col("is_pending").eqNullSafe(True)).alias("is_complete"),
         )
     )
 
 
+def body_summaries(bodies: DataFrame) -> DataFrame:
+    """Each project's JSON ``body``, beside the code, budget, addresses and size of documents that it states."""
+
+    def of_each(attribute: str, data_type: str) -> Column:
+        return member(F.col("attributes"), attribute).try_cast(f"array<{data_type}>")
+
+    documents = of_each(DOCUMENTS, "struct<human_readable_url string, file_size bigint>")
+    sizes = F.array_compact(documents.file_size)
+    return with_costly_column(bodies, "attributes", member(parsed("body"), "data.attributes")).select(
+        *PROJECT,
+        *(as_text(member(F.col("attributes"), name)).alias(name) for name in ("external_id", "budget")),
+        F.concat_ws(",", of_each(GALLERY, "string")).alias("gallery_urls"),
+        F.concat_ws(",", documents.human_readable_url).alias("document_links"),
+        F.aggregate(sizes, F.lit(0).cast("bigint"), lambda total, size: total + size).alias("document_size"),
+        "body",
+    )
+
+
+def _around_attributes(template: str, replaced: Collection[str]) -> tuple[str, str]:
+    """The template's text up to where more attributes can follow, and from the end of the attributes on."""
+    envelope, mark = json.loads(template), "\0 further attributes"
+    data = envelope["data"] = envelope.get("data") or {}
+    kept = {name: given for name, given in (data.get("attributes") or {}).items() if name not in replaced}
+    data["attributes"] = kept | {mark: 0}
+    opening, _, closing = json.dumps(envelope, separators=(",", ":")).partition(f"{json.dumps(mark)}:0}}")
+    return opening, closing
+
+
 def _items_of(uid: Column) -> Column:
     return F.filter("items", lambda item: item.uid == uid).json
 
@@ -98,13 +157,13 @@ def _localized(text: Column) -> Column:
 def _attribute(field: Column) -> Column:
     """A form field's value in the document."""
     given, items = F.col("content")[field.source_key], _items_of(field.uid)
-    listed = F.parse_json(json_list(items))
+    listed = parsed_as(json_list(items), "variant")
     text = plain_text(field.uid, field.field_type, as_string(given))
     plain = F.when((field.field_type != DATE) & is_number(given), given).otherwise(text.cast("variant"))
     return (
         F.when(field.is_table & (F.size(field.column_types) > 0), F.when(as_list(given).isNotNull(), listed))
         .when((field.field_type == VOCABULARY) & field.is_multiple, listed)
-        .when(field.field_type == VOCABULARY, F.parse_json(F.get(items, 0)))
+        .when(field.field_type == VOCABULARY, parsed_as(F.get(items, 0), "variant"))
         .when(field.field_type == PLUGIN, given)
         .when(field.field_type == LOCALIZED, _localized(plain))
         .otherwise(plain)
@@ -135,9 +194,10 @@ def _term_items(uses: DataFrame, created_terms: DataFrame) -> DataFrame:
 
 
 def _attachment_items(attachments: DataFrame) -> DataFrame:
-    """The gallery holds addresses only; documents also keep their names."""
+    """The gallery holds addresses only; documents also keep their names and the rest of the answer."""
     address = F.to_json(F.col("url").cast("variant"))
-    described = json_record(file_name=F.col("file_name"), url=F.col("url"), nom=F.col("name"))
+    answered = {name: F.col(name) for name in ANSWER if name in attachments.columns}
+    described = json_record(**answered, nom=F.col("name"))
     return attachments.select(
         *PROJECT,
         F.col("target").alias("uid"),

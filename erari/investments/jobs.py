@@ -4,6 +4,7 @@ The project table starts as a copy of the portal's ``stored_projects``. A run ch
 step and in a single load, so a stopped run has not changed it at all.
 """
 
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from erari.investments import attachments, content, documents, quality, sync, vocabularies
 from erari.investments.content import PROJECT
+from erari.investments.documents import BARE_TEMPLATE
 from erari.investments.form import Form, source_keys
 from erari.investments.vocabularies import TERM_KEY
 from erari.operators.merge import with_missing_ids, with_status
@@ -30,10 +32,12 @@ PROJECT_CODES = Table(f"{FOLDER}/project_codes", key=_ORGANIZATION)
 EXTRA_DATA = Table(f"{FOLDER}/extra_data", key=_ORGANIZATION)
 INDEX_VIOLATIONS = Table(f"{FOLDER}/index_violations", key=_ORGANIZATION)
 VIOLATIONS = Table(f"{FOLDER}/violations", key=_ORGANIZATION)
-UNKNOWN_KEYS = Table(f"{FOLDER}/unknown_keys")
+UNKNOWN_KEYS = Table(f"{FOLDER}/unknown_keys", key=_ORGANIZATION)
 UNMAPPED_FIELDS = Table(f"{FOLDER}/unmapped_fields")
 VOCABULARIES = Table(f"{FOLDER}/vocabularies", key=TERM_KEY)
 ATTACHMENTS = Table(f"{FOLDER}/attachments", key=_ORGANIZATION)
+UPLOAD_RECORDS = Table(f"{FOLDER}/upload_records", key=_ORGANIZATION)
+UNANSWERED_UPLOADS = Table(f"{FOLDER}/unanswered_uploads", key=_ORGANIZATION)
 OUTBOX = Table(f"{FOLDER}/outbox", key=_ORGANIZATION)
 DELETIONS = Table(f"{FOLDER}/deletions", key=_ORGANIZATION)
 SKIPPED_ORGANIZATIONS = Table(f"{FOLDER}/skipped_organizations", key=_ORGANIZATION)
@@ -50,12 +54,13 @@ class Prepared:
     term_uses: DataFrame
     vocabularies: DataFrame
     attachments: DataFrame
+    upload_records: DataFrame
 
-    def documents(self) -> DataFrame:
-        """The project documents with this library's own term ids and attachment addresses."""
+    def documents(self, files: DataFrame | None = None, template: str = BARE_TEMPLATE) -> DataFrame:
+        """The project documents with this library's own term ids, and the addresses of ``files`` or else its own."""
         terms = vocabularies.created_terms(self.vocabularies)
-        files = documents.with_pending_address(self.attachments)
-        return documents.project_documents(self.projects, self.form, self.term_uses, terms, files)
+        files = documents.with_pending_address(self.attachments) if files is None else files
+        return documents.project_documents(self.projects, self.form, self.term_uses, terms, files, template)
 
 
 def refresh_investments(
@@ -84,18 +89,13 @@ def prepare(inputs: Inputs, output: str, selection: Selection, collection_id: st
     """Parse each JSON text once, report what is wrong, add missing terms and list the attachments."""
     spark, form, known_keys = inputs.spark, Form.read(inputs), inputs.lookups.source_keys
     custom_fields = inputs.table("custom_fields")
-    entries = _read_index(inputs, selection)
-    details = content.latest_details(selection.of(inputs.table("investment_details")))
-    # Attachments get a column of their own, which only the manifest reads.
-    bulky = set(attachments.ATTACHMENT_KEYS).intersection(dict(known_keys)).difference(source_keys(form.fields))
-    files = staged(
-        content.paired_files(content.listed_projects(entries), details).withColumns(
-            {
-                "attached": F.map_filter("content", lambda key, _: key.isin(*attachments.ATTACHMENT_KEYS)),
-                "content": F.map_filter("content", lambda key, _: ~key.isin(sorted(bulky))),
-            }
-        )
+    entries, downloads = run_together(
+        spark,
+        lambda: _read_index(inputs, selection),
+        lambda: _read_downloads(selection.of(inputs.table("investment_details")), kept_keys=source_keys(form.fields)),
     )
+    latest = content.latest_of(downloads.drop("file_texts"))
+    files = staged(content.paired_files(content.listed_projects(entries), latest))
     projects = files.filter(F.isnotnull("content"))
 
     def resolve_terms() -> DataFrame:
@@ -105,15 +105,16 @@ def prepare(inputs: Inputs, output: str, selection: Selection, collection_id: st
 
     organizations = entries.select(*_ORGANIZATION).union(files.select(*_ORGANIZATION))
     unmapped = custom_fields.filter(F.col("uid").isin(list(form.unmapped_uids))).select("uid", "field_type")
-    uses, manifest, *_ = run_together(
+    unknown_keys = quality.unknown_key_counts(projects, known_keys)
+    uses, (manifest, uploads), *_ = run_together(
         spark,
         resolve_terms,
-        lambda: _write_manifest(projects.withColumn("content", F.col("attached")), entries, output, collection_id),
+        lambda: _write_attachments(projects, downloads, organizations, output, collection_id),
         lambda: VIOLATIONS.at(spark, output).replace(quality.violations(entries, files, form), cleared=organizations),
-        lambda: UNKNOWN_KEYS.at(spark, output).overwrite(quality.unknown_keys(projects, known_keys)),
+        lambda: UNKNOWN_KEYS.at(spark, output).replace(unknown_keys, cleared=organizations),
         lambda: UNMAPPED_FIELDS.at(spark, output).overwrite(unmapped),
     )
-    return Prepared(form, entries, projects, uses, VOCABULARIES.at(spark, output).read(), manifest)
+    return Prepared(form, entries, projects, uses, VOCABULARIES.at(spark, output).read(), manifest, uploads)
 
 
 def transform_projects(
@@ -122,10 +123,36 @@ def transform_projects(
     """Write each project's document as one JSON line in its organization's folder, and return the projects."""
     prepared = prepare(inputs, output, selection, collection_id)
     shaped = staged(prepared.documents().drop("listed_at", "is_complete"))
-    export_lines(shaped, F.col("document"), f"{output}/{FOLDER}/documents", _ORGANIZATION, cleared=prepared.entries)
+    export_lines(shaped, F.col("document"), f"{output}/{FOLDER}/documents", _ORGANIZATION, prepared.entries, PROJECT)
     return shaped
 
 
+def write_request_bodies(
+    inputs: Inputs,
+    output: str,
+    answers_to: Callable[[DataFrame], DataFrame],
+    template: str = BARE_TEMPLATE,
+    selection: Selection = EVERYTHING,
+    collection_id: str = DEFAULT_COLLECTION,
+) -> DataFrame:
+    """Write and return each project's ``body``: the template with its document and the answers to its uploads.
+
+    ``answers_to`` gets the manifest, and gives rows of ``documents.ATTACHMENT`` and ``documents.ANSWER``.
+    A project with an upload that has no address is held back, and that upload is reported.
+    """
+    prepared = prepare(inputs, output, selection, collection_id)
+    files = staged(documents.with_answers(prepared.attachments, answers_to(prepared.attachments)))
+    unanswered = files.filter(F.isnull("url")).select(*documents.ATTACHMENT, "name")
+    complete = prepared.documents(files, template).filter("is_complete")
+    bodies, _ = run_together(
+        inputs.spark,
+        lambda: staged(complete.select(*PROJECT, F.col("document").alias("body"))),
+        lambda: UNANSWERED_UPLOADS.at(inputs.spark, output).replace(unanswered, cleared=prepared.entries),
+    )
+    export_lines(bodies, F.col("body"), f"{output}/{FOLDER}/request_bodies", _ORGANIZATION, prepared.entries, PROJECT)
+    return bodies
+
+
 def upsert_projects(
     inputs: Inputs, output: str, selection: Selection = EVERYTHING, collection_id: str = DEFAULT_COLLECTION
 ) -> DataFrame:
@@ -188,15 +215,24 @@ def create_terms(inputs: Inputs, output: str) -> DataFrame:
 
 
 def list_uploads(inputs: Inputs, output: str, collection_id: str = DEFAULT_COLLECTION) -> DataFrame:
-    """Write and return an upload record for every attachment."""
-    projects = content.projects_with(inputs, attachments.ATTACHMENT_KEYS)
-    return _write_manifest(projects, inputs.table("investment_index"), output, collection_id)
+    """Write an upload record for every attachment, and write and return the manifest of those that are due."""
+    index = inputs.table("investment_index")
+    downloads = _read_downloads(inputs.table("investment_details"), lambda key: key.isin(*attachments.ATTACHMENT_KEYS))
+    listed = content.listed_projects(content.index_entries(index))
+    projects = content.paired_files(listed, content.latest_of(downloads.drop("file_texts")), "inner")
+    return _write_attachments(projects, downloads, index, output, collection_id)[0]
 
 
 def _read_index(inputs: Inputs, selection: Selection) -> DataFrame:
     return staged(content.index_entries(selection.of(inputs.table("investment_index"))))
 
 
+def _read_downloads(
+    details: DataFrame, is_wanted: content.KeyTest | None = None, kept_keys: Collection[str] = ()
+) -> DataFrame:
+    return staged(attachments.set_apart(content.with_detail(content.worth_parsing(details), is_wanted), kept_keys))
+
+
 def _project_table(inputs: Inputs, output: str) -> StoredTable:
     table = PROJECTS.at(inputs.spark, output)
     table.seed(sync.stored_investments(inputs.table("stored_projects")))
@@ -215,9 +251,17 @@ def _add_missing_terms(uses: DataFrame, inputs: Inputs, output: str) -> DataFram
     return terms
 
 
-def _write_manifest(projects: DataFrame, organizations: DataFrame, output: str, collection_id: str) -> DataFrame:
-    records = attachments.manifest(projects, collection_id)
-    return ATTACHMENTS.at(projects.sparkSession, output).replace(records, cleared=organizations)
+def _write_attachments(
+    projects: DataFrame, downloads: DataFrame, organizations: DataFrame, output: str, collection_id: str
+) -> list[DataFrame]:
+    """The manifest and the upload records, as stored."""
+    spark, manifest = projects.sparkSession, attachments.manifest(projects, collection_id)
+    records = attachments.upload_records(downloads, collection_id)
+    return run_together(
+        spark,
+        lambda: ATTACHMENTS.at(spark, output).replace(manifest, cleared=organizations),
+        lambda: UPLOAD_RECORDS.at(spark, output).replace(records, cleared=organizations),
+    )
 
 
 def _write_outbox(prepared: Prepared, stored: DataFrame, output: str) -> tuple[DataFrame, DataFrame]:

@@ -15,17 +15,22 @@ def is_unknown_key(key: Column, source_keys: Pairs) -> Column:
     return ~key.isin([source for source, _ in source_keys])
 
 
-def unknown_keys(projects: DataFrame, source_keys: Pairs) -> DataFrame:
-    """The content keys that the key mapping lacks: usually the first sign that a source has changed."""
+def unknown_key_counts(projects: DataFrame, source_keys: Pairs) -> DataFrame:
+    """Each organization's content keys that the key mapping lacks: often the first sign that a source has changed."""
     unknown = F.map_filter("content", lambda key, _: is_unknown_key(key, source_keys))
     return (
         projects.select("organization_id", F.explode(unknown).alias("json_key", "value"))
-        .groupBy("json_key")
-        .agg(
-            F.count("*").alias("projects"),
-            F.count_if(is_json_null(F.col("value"))).alias("null_values"),
-            F.count_distinct("organization_id").alias("organizations"),
-        )
+        .groupBy("organization_id", "json_key")
+        .agg(F.count("*").alias("projects"), F.count_if(is_json_null(F.col("value"))).alias("null_values"))
+    )
+
+
+def unknown_keys(counts: DataFrame) -> DataFrame:
+    """:func:`unknown_key_counts` added up over the organizations."""
+    return counts.groupBy("json_key").agg(
+        F.sum("projects").alias("projects"),
+        F.sum("null_values").alias("null_values"),
+        F.count("*").alias("organizations"),
     )
 
 

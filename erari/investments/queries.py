@@ -1,12 +1,15 @@
 """Investment jobs and reports over a folder of input tables. Jobs write to a scratch folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from erari.investments import content, fields, jobs, quality, reports
+from erari.investments import content, documents, fields, jobs, quality, reports
 from erari.investments.form import Form, source_keys
 from erari.sources.inputs import Inputs
 from erari.workspace import scratch_folder
 
+_SAMPLE_TEMPLATE = '{"data":{"type":"projects","attributes":{"external_id":"new","budget":"pending"}}}'
+
 
 def refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The stored projects after the whole investments job, each created, updated or untouched."""
@@ -23,6 +26,18 @@ def projects_transform(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.transform_projects(Inputs(spark, folder), scratch_folder(spark))
 
 
+def request_bodies(spark: SparkSession, folder: str, template: str = _SAMPLE_TEMPLATE) -> DataFrame:
+    """Each project's document completed for sending. Nothing is uploaded: addresses are made from the digests."""
+
+    def stand_in_answers(manifest: DataFrame) -> DataFrame:
+        folders = {"url": "/files/", "human_readable_url": "/docs/"}
+        addresses = {name: F.concat(F.lit(start), "file_sha256") for name, start in folders.items()}
+        return manifest.withColumns(addresses).withColumnRenamed("file_chars", "file_size")
+
+    bodies = jobs.write_request_bodies(Inputs(spark, folder), scratch_folder(spark), stand_in_answers, template)
+    return documents.body_summaries(bodies)
+
+
 def projects_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each project is created, updated, superseded or rejected."""
     return jobs.upsert_projects(Inputs(spark, folder), scratch_folder(spark))
@@ -65,14 +80,15 @@ def new_terms(spark: SparkSession, folder: str) -> DataFrame:
 def attachment_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """The images and documents to upload, with the length and digest of their content."""
     uploads = jobs.list_uploads(Inputs(spark, folder), scratch_folder(spark))
-    return uploads.drop("file_text", "collection_id", "description")
+    return uploads.drop("upload_id", "collection_id", "description")
 
 
 def unknown_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The JSON keys that sources send and the key mapping does not know."""
     inputs = Inputs(spark, folder)
     known = inputs.lookups.source_keys
-    return quality.unknown_keys(content.projects_where(inputs, lambda key: quality.is_unknown_key(key, known)), known)
+    projects = content.projects_where(inputs, lambda key: quality.is_unknown_key(key, known))
+    return quality.unknown_keys(quality.unknown_key_counts(projects, known))
 
 
 def violations(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from erari.operators.merge import with_stored_id
+from erari.operators.reshape import as_lookup
 
 PUBLIC_CODE = ("organization_id", "external_id")
 REJECT, SUPERSEDED, UPDATE, CREATE = "reject", "superseded", "update", "create"
@@ -20,6 +21,7 @@ def upsert_actions(documents: DataFrame, stored: DataFrame) -> DataFrame:
     the same code all but the last listed are superseded.
     """
     last_listed = documents.groupBy(*PUBLIC_CODE).agg(F.max("listed_at").alias("last_listed"))
+    codes = as_lookup(with_stored_id(last_listed, stored, PUBLIC_CODE, "stored_id"))
     action = (
         F.when(F.isnull("external_id"), REJECT)
         .when(F.col("listed_at") < F.col("last_listed"), SUPERSEDED)
@@ -27,7 +29,7 @@ def upsert_actions(documents: DataFrame, stored: DataFrame) -> DataFrame:
         .otherwise(CREATE)
     )
     return (
-        documents.join(with_stored_id(last_listed, stored, PUBLIC_CODE, "stored_id"), list(PUBLIC_CODE), "left")
+        documents.join(codes, list(PUBLIC_CODE), "left")
         .withColumn("action", action)
         .select(*documents.columns, "action", F.when(F.col("action") == UPDATE, F.col("stored_id")).alias("stored_id"))
     )
@@ -58,6 +60,6 @@ def deletions(entries: DataFrame, codes: DataFrame, stored: DataFrame) -> DataFr
         stored.groupBy(*PUBLIC_CODE)
         .agg(F.max("stored_id").alias("stored_id"), F.count("*").alias("copies"))
         .join(codes, list(PUBLIC_CODE), "left_anti")
-        .join(index_health(entries).filter("readable"), "organization_id", "left_semi")
+        .join(as_lookup(index_health(entries).filter("readable")), "organization_id", "left_semi")
         .select("stored_id", *PUBLIC_CODE, "copies")
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from erari.operators.merge import with_new_ids
-from erari.operators.reshape import one_row_each
+from erari.operators.reshape import as_lookup, one_row_each
 
 BY_EXTERNAL_ID, BY_NAME = "external_id", "name"
 # What a created term is known by, in all organizations and fields.
@@ -36,7 +36,7 @@ def with_term_id(uses: DataFrame, custom_fields: DataFrame) -> DataFrame:
         .groupBy(*lookup)
         .agg(F.min_by("term_id", "position").alias("term_id"))
     )
-    return uses.join(first_matches, lookup, "left").select(*uses.columns, "term_id")
+    return uses.join(as_lookup(first_matches), lookup, "left").select(*uses.columns, "term_id")
 
 
 def form_terms(custom_fields: DataFrame) -> DataFrame:

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from erari.functions.dates import utc_day
 from erari.functions.numbers import or_zero, ratio
 from erari.functions.text import or_empty, strip
 from erari.invoices.cleaning import provider_invoices
 from erari.operators.ordered import distribution, id_range, medians, with_previous
-from erari.operators.reshape import one_row_each, with_costly_column
-from erari.sources.downloads import VERSION, check_downloads, is_well_formed, read_records
+from erari.operators.reshape import as_lookup, with_costly_column
+from erari.sources.downloads import read_records
 from erari.sources.schemas import INVOICE_HEADERS
+from erari.sources.versions import roles_in, successions
 from erari.workspace import staged
 
 # A record is the same invoice as long as these cells stay, and it changes when the others do.
@@ -62,7 +62,7 @@ def value_outliers(rows: DataFrame, min_invoices: int = 10, deviations: int = 10
     distances = charges.join(centres, provider).withColumn("distance", F.abs(excess))
     spreads = medians(distribution(distances, provider, "distance"), provider, "distance")
     return (
-        charges.join(centres.join(spreads, provider), provider)
+        charges.join(as_lookup(centres.join(spreads, provider)), provider)
         .filter((deviation > 0) & (excess > deviations * deviation))
         .select(
             *charges.columns,
@@ -80,22 +80,10 @@ def file_changes(downloads: DataFrame) -> DataFrame:
     then per identity. Repeated records never multiply.
     """
     downloads = invoice_downloads(downloads)
-    files = check_downloads(downloads).filter(is_well_formed()).select("organization_id", *VERSION)
-    comparisons = staged(
-        with_previous(files, ["organization_id"], VERSION, ["file_id"], blocks=[utc_day("fetched_at")])
-        .select("file_id", "organization_id", F.col("previous.file_id").alias("previous_file_id"))
-        .dropna()
-    )
-    as_new = {"source": F.col("file_id"), "comparison": F.col("file_id"), "is_new": True}
-    as_old = {"source": F.col("previous_file_id"), "comparison": F.col("file_id"), "is_new": False}
-    roles = (
-        comparisons.select(one_row_each([as_new, as_old]))
-        .groupBy(F.col("source").alias("file_id"))
-        .agg(F.collect_list(F.struct("comparison", "is_new")).alias("roles"))
-    )
+    comparisons = successions(downloads).drop("file_name")
     paired = F.least("new", "old")
     counts = (
-        read_records(downloads, roles, INVOICE_HEADERS)
+        read_records(downloads, roles_in(comparisons), INVOICE_HEADERS)
         .select(*_IDENTITY, *_STATE, F.inline("roles"))
         .groupBy("comparison", *_IDENTITY, *_STATE)
         .agg(F.count_if("is_new").alias("new"), F.count_if(~F.col("is_new")).alias("old"))

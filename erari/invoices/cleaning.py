@@ -1,5 +1,6 @@
 """From raw invoice rows to invoice facts. Everything here works row by row, on tables and on streams."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -100,6 +101,25 @@ def invoice_facts(rows: DataFrame, places: DataFrame, origin: Sequence[str]) ->
     )
 
 
+def portal_records(facts: DataFrame) -> DataFrame:
+    """:func:`invoice_facts` as the portal imports them. JSON has no infinity, so such a value is null."""
+    return facts.select(
+        F.col("organization_id").alias("location_id"),
+        "province_id",
+        "autonomous_region_id",
+        F.when(F.abs("value") < math.inf, F.col("value")).alias("value"),
+        F.col("invoice_date").alias("date"),
+        "invoice_id",
+        "provider_id",
+        "provider_name",
+        "payment_date",
+        "paid",
+        "subject",
+        "freelance",
+        *BUDGET_CODES,
+    )
+
+
 def quarantined_rows(rows: DataFrame) -> DataFrame:
     """The rows that would be invoices if their state and value were not null."""
     incomplete = rows.filter(F.isnull("estat_fra") | F.isnull("import_fra"))

@@ -3,9 +3,13 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from erari.functions.numbers import is_oversized
 from erari.invoices.audits import invoice_downloads
-from erari.invoices.cleaning import invoice_facts, quarantined_rows, run_counters
+from erari.invoices.cleaning import invoice_facts, portal_records, quarantined_rows, run_counters
+from erari.sinks.announcements import Announcements
+from erari.sinks.exports import export_records, read_export
 from erari.sinks.tables import Table
 from erari.sources.downloads import read_records
 from erari.sources.inputs import EVERYTHING, Inputs, Selection
@@ -17,18 +21,25 @@ FOLDER = "invoices"
 INVOICES = Table(f"{FOLDER}/invoices", key=["organization_id"])
 QUARANTINED_ROWS = Table(f"{FOLDER}/quarantined_rows", key=["organization_id"])
 COUNTERS = Table(f"{FOLDER}/counters", key=["organization_id"])
+# Rows whose value is too large for an amount. They are loaded, but add nothing to the sums of the reports.
+OVERSIZED_ROWS = Table(f"{FOLDER}/oversized_rows", key=["organization_id"])
+ANNOUNCEMENTS = Announcements(FOLDER, "providers_updated", clear_cache=False)
 
 
-def refresh_invoices(inputs: Inputs, output: str, selection: Selection = EVERYTHING) -> DataFrame:
+def refresh_invoices(
+    inputs: Inputs, output: str, selection: Selection = EVERYTHING, run_no: int | None = None
+) -> DataFrame:
     """The whole invoice job, from downloads to the stored invoices, all of which it returns.
 
-    A well-formed download replaces all invoices of its organization, even by none.
+    A well-formed download replaces all invoices of its organization, even by none, and is then announced.
     """
     downloads = selection.of(invoice_downloads(inputs.table("source_files")))
     files = admit_files(downloads, f"{output}/{FOLDER}")
     origin = ["organization_id", "record_no", "file_id"]
     rows = staged(read_records(downloads, files, INVOICE_HEADERS).select(*origin, *INVOICE_CELLS))
-    return _replace_invoices(inputs.corrections.of_sums(rows), origin, files, inputs, output)
+    stored = _replace_invoices(inputs.corrections.of_sums(rows), origin, files, inputs, output)
+    ANNOUNCEMENTS.add(files, stored, output, run_no)
+    return stored
 
 
 def load_invoices(inputs: Inputs, output: str, selection: Selection = EVERYTHING) -> DataFrame:
@@ -37,15 +48,29 @@ def load_invoices(inputs: Inputs, output: str, selection: Selection = EVERYTHING
     return _replace_invoices(rows, ["row_id", "organization_id"], rows, inputs, output)
 
 
+def export_invoices(inputs: Inputs, output: str, selection: Selection = EVERYTHING) -> DataFrame:
+    """Replace the JSON dataset of each selected organization in ``invoice_rows``, and read back all datasets.
+
+    An organization that is selected by name and has no rows gets an empty one.
+    """
+    spark, rows, path = inputs.spark, selection.of(inputs.table("invoice_rows")), f"{output}/{FOLDER}/export"
+    records = staged(portal_records(invoice_facts(rows, inputs.table("places"), ["row_id", "organization_id"])))
+    named = spark.range(1).select(F.explode(F.lit(list(selection.organizations or [])).cast("array<bigint>")))
+    exported = rows.select(F.col("organization_id").alias("location_id")).union(named)
+    export_records(records, path, ["location_id"], exported, key=["invoice_id"])
+    return read_export(spark, path, records.schema)
+
+
 def _replace_invoices(
     rows: DataFrame, origin: Sequence[str], organizations: DataFrame, inputs: Inputs, output: str
 ) -> DataFrame:
     spark = inputs.spark
-    table = INVOICES.at(spark, output)
+    table, oversized = INVOICES.at(spark, output), rows.filter(is_oversized("import_fra")).select(*origin, "import_fra")
     run_together(
         spark,
         lambda: table.replace(invoice_facts(rows, inputs.table("places"), origin), cleared=organizations),
         lambda: QUARANTINED_ROWS.at(spark, output).replace(quarantined_rows(rows), cleared=organizations),
+        lambda: OVERSIZED_ROWS.at(spark, output).replace(oversized, cleared=organizations),
         lambda: COUNTERS.at(spark, output).replace(run_counters(rows), cleared=organizations),
     )
     return table.read()

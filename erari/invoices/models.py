@@ -12,7 +12,7 @@ from erari.invoices.cleaning import invoices, with_delay
 from erari.invoices.payments import PAYMENT_TERM_DAYS
 from erari.operators.effects import fit_effects, with_score
 from erari.operators.ordered import distribution
-from erari.operators.reshape import one_row_each, union_all
+from erari.operators.reshape import as_lookup, one_row_each, union_all
 from erari.operators.votes import learn_votes, tally_votes
 from erari.sinks.tables import Table
 from erari.sources.inputs import Inputs
@@ -74,7 +74,7 @@ def _ranking_quality(predictions: DataFrame) -> DataFrame:
     is_late, late = F.col("late"), F.col("late_invoices").cast("double")
     mid_rank = F.col("rows_below") + (F.col("ties") + 1) / 2
     return (
-        settled.join(distribution(settled, ["invoice_year"], "grade"), ["invoice_year", "grade"])
+        settled.join(as_lookup(distribution(settled, ["invoice_year"], "grade")), ["invoice_year", "grade"])
         .groupBy("invoice_year")
         .agg(
             F.count("*").alias("settled_invoices"),

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from erari.functions.dates import iso_day, iso_month
-from erari.functions.numbers import MONEY, money_sum, money_sum_if, or_zero, ratio
+from erari.functions.numbers import as_money, money_sum, money_sum_if, or_zero, ratio
 from erari.invoices.cleaning import invoices, with_delay
 from erari.operators.reshape import one_row_each, with_costly_column
 
@@ -91,7 +91,7 @@ def month_end_balances(rows: DataFrame, first_year: int, last_year: int) -> Data
             "organization_id",
             F.last_day(F.add_months(F.lit(date(first_year, 1, 1)), "month_no")).alias("month_end"),
             or_zero(F.sum(change["count"]).over(so_far)).alias("open_invoices"),
-            or_zero(F.sum(change["worth"]).over(so_far)).cast(MONEY).alias("open_total"),
+            as_money(or_zero(F.sum(change["worth"]).over(so_far))).alias("open_total"),
         )
     )
 

@@ -24,6 +24,11 @@ def files_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.refresh_invoices(later, output)
 
 
+def json_export(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleaned invoices as the JSON records that the portal imports, read back from their export."""
+    return jobs.export_invoices(Inputs(spark, folder), scratch_folder(spark))
+
+
 def run_counters(spark: SparkSession, folder: str) -> DataFrame:
     """Each organization's invoice rows counted as transformed, skipped or quarantined."""
     return cleaning.run_counters(Inputs(spark, folder).table("invoice_rows"))
@@ -78,6 +83,12 @@ def misread_amounts(spark: SparkSession, folder: str) -> DataFrame:
     return reconciliation.misread_amounts(inputs.table("invoice_rows"), inputs.table("budget_rows"))
 
 
+def amount_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    """How large each organization's sums get, and where cells or their totals are too large to be amounts."""
+    inputs = Inputs(spark, folder)
+    return reconciliation.amount_ranges(inputs.table("invoice_rows"), inputs.table("budget_rows"))
+
+
 def late_payments(spark: SparkSession, folder: str, year: int = CURRENT_YEAR) -> DataFrame:
     """The probability that each invoice from the year on takes more than 30 days to be paid."""
     return models.predict_late_payments(Inputs(spark, folder), scratch_folder(spark), year)

@@ -9,9 +9,11 @@ from erari.budgets.rows import EXPENSE, with_phases
 from erari.functions.numbers import (
     amount,
     is_grouped_number,
+    is_oversized,
     is_plain_number,
     money_sum,
     money_sum_if,
+    number,
     or_zero,
     ratio,
     without_thousands_points,
@@ -45,19 +47,14 @@ def invoices_against_budget(invoice_rows: DataFrame, budget_rows: DataFrame) ->
 
 def misread_amounts(invoice_rows: DataFrame, budget_rows: DataFrame) -> DataFrame:
     """How each organization writes its sums, and what reading thousands points as decimal points loses."""
-
-    def cells(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-        return rows.unpivot("organization_id", list(columns), "column_name", "cell").dropna(subset=["cell"])
-
     notation = (
         F.when(is_plain_number("cell"), "plain")
         .when(is_grouped_number("cell"), "grouped")
         .when(~is_blank("cell"), "odd")
     )
     is_grouped = F.col("notation") == "grouped"
-    all_cells = cells(budget_rows, BUDGET_SUMS).unionByName(cells(invoice_rows, INVOICE_SUMS))
     return (
-        with_costly_column(all_cells, "notation", notation)
+        with_costly_column(_sum_cells(invoice_rows, budget_rows), "notation", notation)
         .dropna(subset=["notation"])
         .groupBy("organization_id", "column_name")
         .agg(
@@ -66,3 +63,27 @@ def misread_amounts(invoice_rows: DataFrame, budget_rows: DataFrame) -> DataFram
             money_sum_if(is_grouped, amount(without_thousands_points("cell"))).alias("meant_sum"),
         )
     )
+
+
+def amount_ranges(invoice_rows: DataFrame, budget_rows: DataFrame) -> DataFrame:
+    """How large each organization's sums get, column by column, and how many cells are too large to be amounts.
+
+    ``turnover`` adds the amounts without their signs. Where it is null it does not fit, and other sums may not.
+    """
+    return (
+        _sum_cells(invoice_rows, budget_rows)
+        .groupBy("organization_id", "column_name")
+        .agg(
+            F.count("*").alias("cells"),
+            F.count_if(is_oversized("cell")).alias("oversized_cells"),
+            F.max(F.abs(number("cell"))).alias("largest"),
+            money_sum(F.abs(amount("cell"))).alias("turnover"),
+        )
+    )
+
+
+def _sum_cells(invoice_rows: DataFrame, budget_rows: DataFrame) -> DataFrame:
+    def cells(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        return rows.unpivot("organization_id", list(columns), "column_name", "cell").dropna(subset=["cell"])
+
+    return cells(budget_rows, BUDGET_SUMS).unionByName(cells(invoice_rows, INVOICE_SUMS))

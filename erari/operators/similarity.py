@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from erari.operators.reshape import with_costly_column
+from erari.operators.reshape import as_lookup, with_costly_column
 from erari.session import shuffle_partitions
 from erari.workspace import staged
 
@@ -53,7 +53,7 @@ def _trigram_sets(texts: DataFrame) -> DataFrame:
     """Each text that has trigrams, with its ``grams`` from the rarest to the commonest."""
     grams = texts.select("text", F.explode(trigrams(F.col("text"))).alias("gram"))
     return (
-        grams.join(grams.groupBy("gram").agg(F.count("*").alias("uses")), "gram", "left")
+        grams.join(as_lookup(grams.groupBy("gram").agg(F.count("*").alias("uses"))), "gram", "left")
         .groupBy("text")
         .agg(F.sort_array(F.collect_list(F.struct("uses", "gram"))).gram.alias("grams"))
     )
@@ -83,7 +83,8 @@ def _in_shared_buckets(members: DataFrame) -> DataFrame:
     """The members of buckets that can yield a pair, with the counts of all ``members`` and of the ``smaller_ones``."""
     members = staged(members)
     sizes = members.groupBy("bucket").agg(F.count("*").alias("members"), F.count_if("as_smaller").alias("smaller_ones"))
-    return staged(members.join(sizes.filter((F.col("members") > 1) & (F.col("smaller_ones") > 0)), "bucket"))
+    shared = sizes.filter((F.col("members") > 1) & (F.col("smaller_ones") > 0))
+    return staged(members.join(as_lookup(shared), "bucket"))
 
 
 def _split_by_rare_trigrams(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from erari.functions.numbers import or_zero
-from erari.operators.reshape import union_all
+from erari.operators.reshape import as_lookup, union_all
 from erari.workspace import staged, staged_with_metrics
 
 ROOTED, ORPHANED, CYCLIC = "rooted", "orphaned", "cyclic"
@@ -137,6 +137,6 @@ def _cycle_sums(state: DataFrame, keys: Sequence[str], measures: Sequence[str])
         .groupBy(*keys, "lowest")
         .agg(*(F.sum(name).alias(f"{name}_cycle") for name in measures))
     )
-    return on_cycle.join(cycles, [*keys, "lowest"]).select(
+    return on_cycle.join(as_lookup(cycles), [*keys, "lowest"]).select(
         *keys, "id", *((F.col(f"{name}_cycle") - F.col(name)).alias(name) for name in measures)
     )

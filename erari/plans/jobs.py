@@ -14,6 +14,7 @@ from erari.plans.requests import paged_requests, whole_requests
 from erari.plans.settings import PLAN_TYPES, PlanType
 from erari.sinks.exports import export_lines
 from erari.sinks.tables import Table
+from erari.sources import files
 from erari.sources.inputs import EVERYTHING, Inputs, Selection
 from erari.workspace import run_together, staged
 
@@ -24,6 +25,16 @@ CATEGORY_TERMS = Table(f"{FOLDER}/category_terms", key=_IN_PLAN)
 STATUS_TERMS = Table(f"{FOLDER}/status_terms", key=_IN_PLAN)
 PROJECTS_WITHOUT_ID = Table(f"{FOLDER}/projects_without_id", key=PLAN)
 LOADED_COUNTS = Table(f"{FOLDER}/loaded_counts", key=PLAN)
+UNREADABLE_FILES = Table(f"{FOLDER}/unreadable_files", key=PLAN)
+
+
+def read_plans(inputs: Inputs, output: str, selection: Selection, plan_types: Sequence[PlanType] = PLAN_TYPES) -> Plans:
+    """The selected plans. One whose file is unreadable is quarantined and has no nodes, so it stays as stored."""
+    plans = Plans.of(selection.of(inputs.table("plan_nodes")), plan_types).with_staged_levels()
+    if inputs.is_downloaded("plan_nodes"):
+        unreadable = selection.of(files.unreadable_plans(inputs.spark, inputs.folder))
+        UNREADABLE_FILES.at(inputs.spark, output).replace(unreadable, cleared=plans.levels)
+    return plans
 
 
 def refresh_plans(
@@ -38,7 +49,7 @@ def refresh_plans(
     table = PROJECTS.at(spark, output)
     plans, _ = run_together(
         spark,
-        Plans.of(selection.of(inputs.table("plan_nodes")), plan_types).with_staged_levels,
+        lambda: read_plans(inputs, output, selection, plan_types),
         lambda: table.seed(snapshot.dropna(subset=["plan_name"])),
     )
     stored, reset_plans = table.read(), plans.levels.filter("reset_plan")
@@ -84,13 +95,13 @@ def write_requests(
 
     With a ``page_size`` larger plans get several requests, each a JSON line with its wave and page.
     """
-    plans = Plans.of(selection.of(inputs.table("plan_nodes")), plan_types).with_staged_levels()
+    plans = read_plans(inputs, output, selection, plan_types)
     if page_size is None:
-        requests, line = staged(whole_requests(plans)), F.col("body")
+        requests, line, key = staged(whole_requests(plans)), F.col("body"), PLAN
     else:
-        requests = staged(paged_requests(plans, page_size))
+        requests, key = staged(paged_requests(plans, page_size)), ("wave", "page_no")
         line = F.format_string('{"wave":%d,"page_no":%d,"request":%s}', "wave", "page_no", "body")
-    export_lines(requests, line, f"{output}/{FOLDER}/requests", PLAN, cleared=plans.levels)
+    export_lines(requests, line, f"{output}/{FOLDER}/requests", PLAN, plans.levels, key)
     return requests
 
 

@@ -10,6 +10,7 @@ from erari.functions.json_values import json_members, json_object, parsed
 from erari.functions.numbers import point_number
 from erari.functions.text import is_blank, or_empty, slug
 from erari.operators.ordered import id_range, with_running_totals
+from erari.operators.reshape import as_lookup
 from erari.plans import fields
 from erari.plans.settings import PLAN_TYPES, PlanType, per_type
 from erari.workspace import staged
@@ -19,9 +20,13 @@ ROOT_LEVEL = "1"
 PUBLICATION = {"visibility_level": "published", "moderation_stage": "approved"}
 
 
+def category_slug() -> Column:
+    return slug(F.concat_ws("-", or_empty("codi_tipus"), or_empty("id")))
+
+
 @dataclass(frozen=True)
 class Plans:
-    """Plan nodes with one row of ``levels`` per plan: its ``project_level``, ``reset_plan`` and size."""
+    """Plan nodes with one row of ``levels`` per plan: its ``project_level`` and ``reset_plan``."""
 
     nodes: DataFrame
     levels: DataFrame
@@ -36,13 +41,12 @@ class Plans:
         is_detected = F.count_if(is_leaf) == 1
         default_level = per_type(plan_types, lambda plan_type: plan_type.default_level)
         levels = (
-            nodes.groupBy(*PLAN, F.col("es_fulla").eqNullSafe("1").alias("is_leaf"), "nivell")
-            .agg(F.count("*").alias("nodes"))
+            nodes.select(*PLAN, F.col("es_fulla").eqNullSafe("1").alias("is_leaf"), "nivell")
+            .distinct()
             .groupBy(*PLAN)
             .agg(
                 F.when(is_detected, F.max_by("nivell", is_leaf)).otherwise(default_level).alias("project_level"),
                 is_detected.alias("level_detected"),
-                F.sum("nodes").alias("plan_nodes"),
             )
             .withColumn("reset_plan", per_type(plan_types, lambda plan_type: plan_type.reset))
         )
@@ -57,7 +61,7 @@ class Plans:
         level = F.col("nivell")
         on_project_level = level.eqNullSafe(F.col("project_level"))
         is_unstarted = is_blank(fields.first_state()) & F.col("progres").eqNullSafe("0")
-        return self.nodes.join(self.levels.select(*PLAN, "project_level"), list(PLAN), "left").withColumns(
+        return self.nodes.join(as_lookup(self.levels.select(*PLAN, "project_level")), list(PLAN), "left").withColumns(
             {
                 "is_project": on_project_level & ~is_unstarted,
                 "is_category": ~on_project_level & ~level.eqNullSafe(ROOT_LEVEL),
@@ -68,7 +72,11 @@ class Plans:
         return self.classified_nodes().filter("is_project")
 
     def projects(self, **further: Column) -> DataFrame:
-        """One record per project row. ``further`` columns may use the record's as well as the node's."""
+        """One record per project row."""
+        return self.records_of(self.project_rows(), **further)
+
+    def records_of(self, nodes: DataFrame, **further: Column) -> DataFrame:
+        """Nodes as project records. ``further`` columns may use the record's as well as the node's."""
         choices = dict.fromkeys(name for plan_type in self.plan_types for name in plan_type.vocabulary_fields)
         strings = dict.fromkeys(name for plan_type in self.plan_types for name in plan_type.string_fields)
         record = {
@@ -82,8 +90,7 @@ class Plans:
             **{name: F.lit(text) for name, text in PUBLICATION.items()},
         }
         return (
-            self.project_rows()
-            .withColumns({name: parsed(name) for name in choices})
+            nodes.withColumns({name: parsed(name) for name in choices})
             .withColumns(record)
             .select("row_id", *PLAN, *record, *(column.alias(name) for name, column in further.items()))
         )
@@ -116,7 +123,7 @@ class Plans:
                 F.col("id").alias("external_id"),
                 F.col("id_parent").alias("parent_id"),
                 F.col("nom").alias("name_ca"),
-                slug(F.concat_ws("-", or_empty("codi_tipus"), or_empty("id"))).alias("slug"),
+                category_slug().alias("slug"),
             )
         )
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from erari.functions.dates import plan_day
 from erari.functions.json_values import parsed
 from erari.functions.numbers import point_number
+from erari.operators.reshape import as_lookup
 from erari.operators.trees import descendant_sums, with_root_paths
 from erari.plans import fields
 from erari.plans.projects import PLAN, Plans
@@ -76,9 +77,9 @@ def leftover_projects(plans: Plans, stored: DataFrame) -> DataFrame:
         .when(F.col("stored_id") > F.col("updated_id"), "copy")
     )
     return (
-        stored.join(plans.levels.filter(~F.col("reset_plan")), list(PLAN), "left_semi")
-        .join(nodes.agg(F.max("is_project").alias("is_project")), key, "left")
-        .join(stored.groupBy(*key).agg(F.min("stored_id").alias("updated_id")), key, "left")
+        stored.join(as_lookup(plans.levels.filter(~F.col("reset_plan"))), list(PLAN), "left_semi")
+        .join(as_lookup(nodes.agg(F.max("is_project").alias("is_project"))), key, "left")
+        .join(as_lookup(stored.groupBy(*key).agg(F.min("stored_id").alias("updated_id"))), key, "left")
         .select(*stored.columns, reason.alias("reason"))
         .dropna(subset=["reason"])
     )

@@ -1,18 +1,23 @@
 """The requests that load a plan into the portal."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from erari.functions.json_values import json_list, json_members, json_object, json_record
+from erari.operators.ordered import id_range, with_running_totals
 from erari.operators.reshape import union_all
+from erari.operators.trees import with_root_paths
 from erari.plans.fields import name_translations
-from erari.plans.projects import PLAN, Plans
+from erari.plans.projects import PLAN, Plans, category_slug
+from erari.workspace import staged, staged_with_metrics
 
 # The lists of a request, in the order in which the portal needs them.
 STATUSES, CATEGORIES, PROJECTS = 0, 1, 2
 _LIST_NAMES = {CATEGORIES: "categories_vocabulary_terms", STATUSES: "statuses_vocabulary_terms", PROJECTS: "projects"}
 
 DEFAULT_PAGE_SIZE = 10_000
+# No order suits categories on or below a cycle, so they go after all others.
+_DEPTH_OF_CYCLES = 2**31
 
 
 def whole_requests(plans: Plans) -> DataFrame:
@@ -22,37 +27,80 @@ def whole_requests(plans: Plans) -> DataFrame:
 
 
 def paged_requests(plans: Plans, page_size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
-    """Requests of at most ``page_size`` nodes each, so that no task or request holds a huge plan.
+    """Requests of at most ``page_size`` elements each, so that no task or request holds a huge plan.
 
-    A plan that fits is one request in ``wave`` 0. A larger one opens with its reset and statuses in
-    wave 0, followed by pages of categories in wave 1 and pages of projects in wave 2.
+    A plan that fits is one request in ``wave`` 0. A larger one opens there with its reset and first
+    statuses. Its further waves, numbered without gaps, hold the other statuses, the categories with
+    parents before children, and the projects. The pages of one wave may be sent in any order.
     """
-    wave = F.when(F.col("plan_nodes") > page_size, F.col("list")).otherwise(0)
-    items = (
-        _items(plans)
-        .join(plans.levels.filter(F.col("plan_nodes") > page_size).select(*PLAN, "plan_nodes"), list(PLAN), "left")
-        .withColumn("wave", wave)
-        .withColumn("page_no", F.when(F.col("wave") > 0, F.floor(F.col("order") / page_size)).otherwise(0))
+    items = staged(_items(plans))
+    sizes = items.groupBy(*PLAN).agg(F.count("json").alias("elements"))
+    large, counts = staged_with_metrics(sizes.filter(F.col("elements") > page_size), plans=F.count("*"))
+    at_once = {"wave": F.lit(0), "page_no": F.lit(0).cast("bigint")}
+    if not counts["plans"]:
+        return _requests(items.withColumns(at_once), plans)
+    sized, is_paged = items.join(large, list(PLAN), "left"), F.isnotnull("elements") & F.isnotnull("json")
+    paged = _in_waves(_in_pages(_with_depth(sized.filter(is_paged)), page_size))
+    return _requests(union_all([sized.filter(~is_paged).withColumns(at_once), paged]), plans)
+
+
+def _with_depth(items: DataFrame) -> DataFrame:
+    """Add the number of categories above each category, and 0 for other elements. Of an id, the first row counts."""
+    is_category, parent = F.col("list") == CATEGORIES, F.col("parent")
+    categories = items.filter(is_category)
+    nodes = staged(
+        categories.dropna(subset=["external_id"])
+        .groupBy(*PLAN, F.col("external_id").alias("id"))
+        .agg(F.min_by("parent_id", "order").alias("parent"))
     )
-    return _requests(items, plans)
+    known = nodes.select(*PLAN, F.col("id").alias("parent"), F.lit(True).alias("is_known"))
+    forest = nodes.join(known, [*PLAN, "parent"], "left").withColumn("parent", F.when(F.col("is_known"), parent))
+    depths = with_root_paths(forest.drop("is_known"), PLAN).select(
+        *PLAN, F.col("id").alias("parent_id"), F.coalesce(F.array_size("path"), F.lit(_DEPTH_OF_CYCLES)).alias("depth")
+    )
+    placed = categories.join(depths, [*PLAN, "parent_id"], "left")
+    return staged(union_all([placed, items.filter(~is_category)]).fillna({"depth": 0}))
+
+
+def _in_pages(items: DataFrame, page_size: int) -> DataFrame:
+    """Number each list by depth and then in source order, and cut it by that number."""
+    block = F.col("depth").cast("decimal(10)") * 2**48 + id_range("order")
+    ordered = items.withColumn("place", F.struct("depth", "order"))
+    numbered = with_running_totals(ordered, [*PLAN, "list"], "place", block, {"items": F.lit(1)})
+    return numbered.withColumns({"order": F.col("items_below"), "page_no": F.floor(F.col("items_below") / page_size)})
+
+
+def _in_waves(items: DataFrame) -> DataFrame:
+    """Pages rise in depth, so one that holds a parent of another's has the smaller sum of least and greatest depth."""
+    page, opens = [*PLAN, "list", "page_no"], (F.col("list") == STATUSES) & (F.col("page_no") == 0)
+    items = staged(items)
+    waves = (
+        items.filter(~opens)
+        .groupBy(*page)
+        .agg((F.min("depth") + F.max("depth")).alias("depths"))
+        .select(*page, F.dense_rank().over(Window.partitionBy(*PLAN).orderBy("list", "depths")).alias("wave"))
+    )
+    return items.join(waves, page, "left").fillna({"wave": 0})
 
 
 def _items(plans: Plans) -> DataFrame:
     """Every element of every list as JSON, and one empty item per plan so that no plan goes without a request."""
 
-    def term(*members: str) -> Column:
-        return json_record(name_translations=name_translations("name_ca"), **{name: F.col(name) for name in members})
-
-    def items(rows: DataFrame, list_no: int, order: Column, text: Column) -> DataFrame:
-        return rows.withColumns({"list": F.lit(list_no), "order": order.cast("bigint"), "json": text})
-
-    all_items = [
-        items(plans.projects(json=plans.project_json()), PROJECTS, F.col("row_id"), F.col("json")),
-        items(plans.category_terms(), CATEGORIES, F.col("row_id"), term("slug", "parent_id", "external_id")),
-        items(plans.status_terms(), STATUSES, F.col("term_no"), term("slug", "external_id")),
-        items(plans.levels.select(*PLAN), STATUSES, F.lit(0), F.lit(None)),
-    ]
-    return union_all(all_items).select(*PLAN, "list", "order", "external_id", "json")
+    def term(**members: Column) -> Column:
+        return json_record(name_translations=name_translations("name_ca"), **members, external_id=F.col("external_id"))
+
+    is_project = F.col("is_project")
+    category = term(slug=category_slug(), parent_id=F.col("id_parent"))
+    nodes = plans.records_of(
+        plans.classified_nodes().filter(is_project | F.col("is_category")),
+        list=F.when(is_project, PROJECTS).otherwise(CATEGORIES),
+        order=F.col("row_id"),
+        parent_id=F.col("id_parent"),
+        json=F.when(is_project, plans.project_json()).otherwise(category),
+    )
+    statuses = plans.status_terms().withColumns({"order": F.col("term_no"), "json": term(slug=F.col("slug"))})
+    others = union_all([statuses, plans.levels.select(*PLAN)]).withColumn("list", F.lit(STATUSES))
+    return union_all([nodes, others]).select(*PLAN, "list", "order", "external_id", "parent_id", "json")
 
 
 def _requests(items: DataFrame, plans: Plans) -> DataFrame:

@@ -2,6 +2,7 @@
 
 Delivery is at least once: a lost task sends its share again, under the same idempotency keys. What
 has a receipt is not sent again until it changes, so a rerun only retries what failed or was held.
+Receipts are stored batch by batch, so a stopped run repeats one batch at most.
 """
 
 import math
@@ -13,12 +14,14 @@ from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from erari.investments.documents import ANSWER
 from erari.operators.reshape import union_all
 from erari.portal import transport as transport_module
+from erari.portal.requests import with_file
 from erari.portal.transport import Request, Sender, Transport
 from erari.sinks.tables import Table
 from erari.sources.schemas import string_columns
-from erari.workspace import staged_with_metrics
+from erari.workspace import LARGEST_BROADCAST_BYTES, staged, staged_with_metrics
 
 # Tasks get the transport's code along with it, so executors need not have this library installed.
 cloudpickle.register_pickle_by_value(transport_module)
@@ -26,9 +29,12 @@ cloudpickle.register_pickle_by_value(transport_module)
 DELIVERED, FAILED, HELD = "delivered", "failed", "held"
 RECEIPTS = Table("receipts", key=["subject"])
 
-_ABOUT = ("module", "kind", "organization_id", "subject", "method", "path", "body_bytes", "version", "idempotency_key")
+_ABOUT = "module kind organization_id scope subject method path body_bytes version idempotency_key".split()
 _RESPONSE = "http_status int, response string, attempts int"
+_UPLOADED = f"struct<{string_columns(ANSWER)}>"
 _SLOW_ANSWER_SECONDS = 4
+_SECONDS_PER_BATCH = 600
+_UNTHROTTLED_BATCH = 100_000
 
 
 @dataclass(frozen=True)
@@ -39,6 +45,12 @@ class Pace:
     senders: int | None = None
     attempts: int = 3
     backoff_seconds: float = 2.0
+    batch_size: int | None = None
+
+    def batches_for(self, requests: int) -> int:
+        """Unless told, a batch is about ten minutes' worth of a limited rate."""
+        usual = self.requests_per_second * _SECONDS_PER_BATCH if self.requests_per_second else _UNTHROTTLED_BATCH
+        return math.ceil(requests / max(self.batch_size or usual, 1))
 
     def senders_on(self, cores: int) -> int:
         """Unless told, use all cores, or as many as keep up a limited rate when answers are slow."""
@@ -54,24 +66,37 @@ class Courier:
     output: str
     pace: Pace = Pace()
 
-    def deliver(self, requests: DataFrame) -> DataFrame:
+    def deliver(self, requests: DataFrame, upload_records: DataFrame | None = None) -> DataFrame:
         """Send what is ready and not yet delivered, and return a receipt for every request.
 
-        A receipt's ``answer`` is the id or address that the portal assigned, or its whole response to a failure.
+        A receipt's ``answer`` is the id or address that the portal assigned, or its whole response to
+        a failure; ``uploaded`` is all that it said about an attachment.
         """
         table = RECEIPTS.at(requests.sparkSession, f"{self.output}/portal/{self.transport.destination}")
-        outbox, counts = staged_with_metrics(
-            _with_history(requests, table.read() if table.exists() else None), due=F.count_if(F.isnull("outcome"))
+        is_due = F.isnull("outcome")
+        outbox, totals = staged_with_metrics(
+            _with_history(requests, table.read() if table.exists() else None),
+            due=F.count_if(is_due),
+            upload_bytes=F.sum(F.when(is_due & F.isnotnull("upload_id"), F.octet_length(F.to_json(F.struct("*"))))),
         )
-        receipts = outbox.dropna(subset=["outcome"]).drop("body", "answer_path")
-        if counts["due"]:
-            receipts = union_all([receipts, self._send(outbox.filter(F.isnull("outcome")))])
-        return table.replace(receipts)
+        settled, due = outbox.filter(~is_due).drop("body", "answer_path", "upload_id"), outbox.filter(is_due)
+        if totals["upload_bytes"]:
+            due = _with_files(due, upload_records, are_few=totals["upload_bytes"] <= LARGEST_BROADCAST_BYTES)
+        batches = self.pace.batches_for(totals["due"])
+        if batches <= 1:
+            return table.replace(union_all([settled, self._send(due)]) if batches else settled)
+        due = staged(due.withColumn("batch", F.pmod(F.xxhash64("subject"), batches)).sortWithinPartitions("batch"))
+        table.replace(settled)
+        for batch in range(batches):
+            table.replace(self._send(due.filter(F.col("batch") == batch)))
+        return staged(table.read().join(outbox, "subject", "left_semi"))
 
     def _send(self, due: DataFrame) -> DataFrame:
         senders = self.pace.senders_on(due.sparkSession.sparkContext.defaultParallelism)
         send_all = _sending(self.transport, self.pace, senders)
         shared_out = due.select(*_ABOUT, "answer_path", "body").repartition(senders, "subject")
+        # A download that was stored twice has its upload records twice.
+        shared_out = shared_out.dropDuplicates(["subject"])
         status, answer = F.col("http_status"), F.call_function("get_json_object", "response", "answer_path")
         # Sending a deletion again finds nothing to delete, which is what was asked for.
         is_accepted = status.between(200, 299) | ((F.col("method") == "DELETE") & (status == 404))
@@ -82,12 +107,21 @@ class Courier:
                 {
                     "outcome": F.when(is_done, DELIVERED).otherwise(FAILED),
                     "answer": F.when(is_done, answer).otherwise(F.col("response")),
+                    "uploaded": F.when(is_done, F.from_json("response", f"attachment {_UPLOADED}").attachment),
                 }
             )
             .drop("answer_path", "response")
         )
 
 
+def _with_files(due: DataFrame, upload_records: DataFrame, are_few: bool) -> DataFrame:
+    """Put the files into the bodies. Few requests go to where the files lie, so that only those due are moved."""
+    uploads, files = due.dropna(subset=["upload_id"]), upload_records.select("upload_id", "file_text")
+    filled = files.join(F.broadcast(uploads) if are_few else uploads, "upload_id")
+    filled = filled.withColumn("body", with_file(F.col("body"), F.col("file_text"))).drop("file_text")
+    return due.filter(F.isnull("upload_id")).unionByName(filled)
+
+
 def _sending(
     transport: Transport, pace: Pace, senders: int
 ) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -114,26 +148,23 @@ def _with_history(requests: DataFrame, receipts: DataFrame | None) -> DataFrame:
 
     A subject's idempotency keys form a chain, so going back to an earlier state is a new request.
     """
-    earlier = ["version", "idempotency_key", "outcome", "answer"]
+    texts = ["version", "idempotency_key", "outcome", "answer"]
     if receipts is None:
-        known = requests.withColumn("last", F.lit(None).cast(f"struct<{string_columns(earlier)}, http_status int>"))
+        no_receipt = F.lit(None).cast(f"struct<{string_columns(texts)}, http_status int, uploaded {_UPLOADED}>")
+        known = requests.withColumn("last", no_receipt)
     else:
-        history = receipts.select("subject", F.struct(*earlier, "http_status").alias("last"))
+        history = receipts.select("subject", F.struct(*texts, "http_status", "uploaded").alias("last"))
         known = requests.join(history, "subject", "left")
     is_unchanged = F.col("version").eqNullSafe(F.col("last.version"))
     is_done = is_unchanged & (F.col("last.outcome") == DELIVERED)
     new_key = F.sha2(F.concat_ws(" ", "subject", "version", "last.idempotency_key"), 256)
-    return known.withColumns(
-        {
-            "body_bytes": F.octet_length("body"),
-            "idempotency_key": F.when(is_unchanged, F.col("last.idempotency_key")).otherwise(new_key),
-        }
-    ).select(
+    key = F.when(is_unchanged, F.col("last.idempotency_key")).otherwise(new_key)
+    return known.withColumn("idempotency_key", key).select(
         *_ABOUT,
         F.when(is_done, DELIVERED).when(~F.col("ready"), HELD).alias("outcome"),
-        F.when(is_done, F.col("last.http_status")).alias("http_status"),
-        F.when(is_done, F.col("last.answer")).alias("answer"),
+        *(F.when(is_done, F.col("last")[name]).alias(name) for name in ("http_status", "answer", "uploaded")),
         F.lit(0).alias("attempts"),
         "answer_path",
+        "upload_id",
         F.when(~is_done & F.col("ready"), F.col("body")).alias("body"),
     )

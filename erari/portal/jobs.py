@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from erari.investments import documents, sync
 from erari.investments.jobs import DEFAULT_COLLECTION, Prepared, prepare
 from erari.investments.vocabularies import TERM_KEY, created_terms
-from erari.operators.reshape import union_all
-from erari.plans.projects import Plans
+from erari.operators.reshape import as_lookup, union_all
+from erari.plans.jobs import read_plans
 from erari.plans.requests import DEFAULT_PAGE_SIZE, paged_requests
 from erari.portal import requests
 from erari.portal.delivery import DELIVERED, Courier
 from erari.portal.requests import Endpoints
 from erari.sources.inputs import EVERYTHING, Inputs, Selection
-from erari.workspace import run_together, staged
+from erari.workspace import run_together, staged, staged_with_metrics
 
 
 def deliver_all(
@@ -26,56 +26,64 @@ def deliver_all(
     collection_id: str = DEFAULT_COLLECTION,
     page_size: int = DEFAULT_PAGE_SIZE,
     kept_codes: DataFrame | None = None,
+    template: str = documents.BARE_TEMPLATE,
 ) -> DataFrame:
-    """Deliver in four waves and return all receipts.
+    """Deliver wave by wave and return all receipts.
 
     Terms and attachments go first, since projects carry the ids and addresses that the portal
-    answers with. Deletions follow the projects. An organization's update is announced once all its
-    requests of a module are delivered; a failure holds back what depends on it and nothing else.
+    answers with. Deletions follow the projects. Each plan goes on as long as its own pages are
+    accepted. An organization's update is announced once all its requests of a module are delivered.
+    So a failure holds back what depends on it and nothing else.
     """
-    plans = Plans.of(selection.of(inputs.table("plan_nodes")))
-    prepared, pages = run_together(
-        inputs.spark,
-        lambda: prepare(inputs, courier.output, selection, collection_id),
-        lambda: staged(paged_requests(plans.with_staged_levels(), page_size)),
-    )
-    stored = sync.stored_investments(inputs.table("stored_projects"))
-    waves: list[DataFrame] = []
+
+    def plan_pages() -> tuple[DataFrame, dict]:
+        pages = staged(paged_requests(read_plans(inputs, courier.output, selection), page_size))
+        return staged_with_metrics(requests.with_plan_version(pages), last_wave=F.max("wave"))
 
     def deliver(*parts: DataFrame) -> None:
-        waves.append(courier.deliver(union_all(parts)).withColumn("wave", F.lit(len(waves))))
+        receipts = courier.deliver(union_all(parts), prepared.upload_records)
+        waves.append(receipts.withColumn("wave", F.lit(len(waves))))
+
+    def next_pages() -> DataFrame:
+        return _after(waves[-1:], requests.plan_requests(pages, len(waves), endpoints))
 
+    waves: list[DataFrame] = []
+    prepared, (pages, paging) = run_together(
+        inputs.spark, lambda: prepare(inputs, courier.output, selection, collection_id), plan_pages
+    )
+    stored = sync.stored_investments(inputs.table("stored_projects"))
     deliver(
         requests.term_requests(prepared.vocabularies, endpoints),
         requests.attachment_requests(prepared.attachments, endpoints),
         requests.plan_requests(pages, 0, endpoints),
     )
-    outbox = sync.outbox(sync.upsert_actions(staged(_answered_documents(prepared, waves[0])), stored))
-    deliver(requests.project_requests(outbox, endpoints), _after(waves, requests.plan_requests(pages, 1, endpoints)))
+    outbox = sync.outbox(sync.upsert_actions(staged(_answered_documents(prepared, waves[0], template)), stored))
+    deliver(requests.project_requests(outbox, endpoints), next_pages())
     deletions = sync.deletions(prepared.entries, sync.listed_codes(prepared.entries, kept_codes), stored)
-    deliver(
-        _after(waves, requests.deletion_requests(deletions, endpoints), requests.plan_requests(pages, 2, endpoints))
-    )
-    deliver(_after(waves, requests.announcements(union_all(waves), endpoints)))
+    deliver(_after(waves, requests.deletion_requests(deletions, endpoints)), next_pages())
+    while len(waves) <= (paging["last_wave"] or 0):
+        deliver(next_pages())
+    deliver(_after(waves, requests.announcements(union_all(waves), endpoints), ["organization_id", "module"]))
     return union_all(waves)
 
 
-def _after(waves: Sequence[DataFrame], *parts: DataFrame) -> DataFrame:
-    """Hold the requests of an organization and module that has an undelivered one in the earlier waves."""
-    key = ["organization_id", "module"]
+def _after(waves: Sequence[DataFrame], pending: DataFrame, key: Sequence[str] = ("scope",)) -> DataFrame:
+    """Hold the requests that share their key with an undelivered one of the earlier waves."""
     undelivered = union_all(waves).filter(F.col("outcome") != DELIVERED)
-    blocked = undelivered.select(*key, F.lit(True).alias("blocked")).distinct()
-    return union_all(parts).join(blocked, key, "left").withColumn("ready", F.isnull("blocked")).drop("blocked")
+    blocked = as_lookup(undelivered.select(*key, F.lit(True).alias("blocked")).distinct())
+    return pending.join(blocked, list(key), "left").withColumn("ready", F.isnull("blocked")).drop("blocked")
 
 
-def _answered_documents(prepared: Prepared, receipts: DataFrame) -> DataFrame:
+def _answered_documents(prepared: Prepared, receipts: DataFrame, template: str) -> DataFrame:
     """The project documents with the term ids and attachment addresses that the portal has assigned."""
 
-    def with_answer(rows: DataFrame, key: Sequence[str], kind: str) -> DataFrame:
-        answers = receipts.filter((F.col("kind") == kind) & (F.col("outcome") == DELIVERED)).select("subject", "answer")
-        return rows.withColumn("subject", requests.subject(key)).join(answers, "subject", "left")
+    def with_receipt(rows: DataFrame, key: Sequence[str], kind: str) -> DataFrame:
+        delivered = receipts.filter((F.col("kind") == kind) & (F.col("outcome") == DELIVERED))
+        about = rows.withColumn("subject", requests.subject(key))
+        return about.join(delivered.select("subject", "answer", "uploaded"), "subject", "left")
 
-    terms = with_answer(created_terms(prepared.vocabularies), TERM_KEY, "term")
+    terms = with_receipt(created_terms(prepared.vocabularies), TERM_KEY, "term")
     terms = terms.select(*TERM_KEY, F.col("answer").try_cast("bigint").alias("term_id"))
-    files = with_answer(prepared.attachments, requests.ATTACHMENT_KEY, "attachment").withColumnRenamed("answer", "url")
-    return documents.project_documents(prepared.projects, prepared.form, prepared.term_uses, terms, files)
+    uploads = with_receipt(prepared.attachments, requests.ATTACHMENT_KEY, "attachment")
+    files = documents.with_answers(prepared.attachments, uploads.select(*documents.ATTACHMENT, "uploaded.*"))
+    return documents.project_documents(prepared.projects, prepared.form, prepared.term_uses, terms, files, template)

@@ -1,15 +1,31 @@
-"""A delivery over a folder of input tables, as a dry run that contacts no portal."""
+"""What a folder of input tables would make the jobs tell the portal. Nothing here contacts one."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from erari.budgets import jobs as budgets
+from erari.invoices import jobs as invoices
+from erari.operators.reshape import union_all
 from erari.portal.delivery import Courier, Pace
 from erari.portal.jobs import deliver_all
 from erari.portal.transport import DryRun
 from erari.sources.inputs import Inputs
-from erari.workspace import scratch_folder
+from erari.sources.intake import two_runs
+from erari.workspace import run_together, scratch_folder
 
 
 def dry_run(spark: SparkSession, folder: str) -> DataFrame:
     """A receipt for every request that a delivery would send, wave by wave. Nothing leaves the cluster."""
     courier = Courier(DryRun(), scratch_folder(spark), Pace(requests_per_second=None))
-    return deliver_all(Inputs(spark, folder), courier).drop("version", "answer")
+    return deliver_all(Inputs(spark, folder), courier).drop("version", "answer", "uploaded")
+
+
+def load_announcements(spark: SparkSession, folder: str) -> DataFrame:
+    """The updates that two successive runs of the budget and invoice jobs announce."""
+    output = scratch_folder(spark)
+    for run_no, inputs in enumerate(two_runs(Inputs(spark, folder)), 1):
+        jobs = (budgets.refresh_budgets, invoices.refresh_invoices)
+        run_together(spark, *(partial(job, inputs, output, run_no=run_no) for job in jobs))
+    outboxes = (budgets.ANNOUNCEMENTS, invoices.ANNOUNCEMENTS)
+    return union_all(outbox.table.at(spark, output).read() for outbox in outboxes).drop("file_ids")

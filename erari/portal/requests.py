@@ -1,8 +1,9 @@
 """Each kind of request as a table: what it is about, where it goes and what it says.
 
 ``subject`` identifies the thing in the portal that a request changes, and ``version`` the state it
-puts it in. A request that is not ``ready`` depends on one that has not been delivered.
-``answer_path`` says where the portal's response must hold a value that later requests need.
+puts it in. A request that is not ``ready`` depends on one that has not been delivered; ``scope``
+names the requests that may depend on each other. ``answer_path`` says where the portal's response
+must hold a value that later requests need. A body with an ``upload_id`` gets that file when it is sent.
 """
 
 from collections.abc import Sequence
@@ -16,6 +17,7 @@ from erari.functions.json_values import json_record
 from erari.investments.content import PROJECT
 from erari.investments.sync import PUBLIC_CODE
 from erari.investments.vocabularies import TERM_KEY
+from erari.operators.reshape import as_lookup
 from erari.plans.projects import PLAN
 
 INVESTMENTS, PLANS = "investments", "plans"
@@ -60,18 +62,23 @@ def _requests(rows: DataFrame, kind: str, key: Sequence[str], method: str, endpo
     defaults = {
         "module": F.lit(INVESTMENTS),
         "organization_id": F.col("organization_id"),
-        "body": F.lit(None).cast("string"),
-        "answer_path": F.lit(None).cast("string"),
+        **dict.fromkeys(["scope", "body", "upload_id", "answer_path"], F.lit(None).cast("string")),
+        "file_chars": F.lit(0).cast("bigint"),
         "ready": F.lit(True),
         "version": F.lit(""),
     }
+    derived = {
+        "scope": F.concat_ws("/", "module", "organization_id", "scope"),
+        "body_bytes": F.octet_length("body") + F.col("file_chars"),
+        "version": F.sha2(F.concat_ws(" ", "version", "method", "path", "body"), 256),
+    }
     return rows.select(
         F.lit(kind).alias("kind"),
         subject(key).alias("subject"),
         F.lit(method).alias("method"),
         _path(endpoint).alias("path"),
         *(value.alias(name) for name, value in {**defaults, **given}.items()),
-    ).withColumn("version", F.sha2(F.concat_ws(" ", "version", "method", "path", "body"), 256))
+    ).withColumns(derived)
 
 
 def term_requests(vocabularies: DataFrame, endpoints: Endpoints) -> DataFrame:
@@ -89,12 +96,27 @@ def term_requests(vocabularies: DataFrame, endpoints: Endpoints) -> DataFrame:
     )
 
 
-def attachment_requests(uploads: DataFrame, endpoints: Endpoints) -> DataFrame:
-    """One request per upload record, but only one for a file that a project lists several times."""
-    file = F.struct("file_name", "collection_id", "description", "name", F.col("file_text").alias("file"))
-    files = uploads.groupBy(*ATTACHMENT_KEY).agg(F.min_by(file, F.struct("target", "item_no")).alias("attachment"))
-    body, address = json_record(attachment=F.col("attachment")), F.lit("$.attachment.url")
-    return _requests(files, "attachment", ATTACHMENT_KEY, "POST", endpoints.attachments, body=body, answer_path=address)
+def attachment_requests(manifest: DataFrame, endpoints: Endpoints) -> DataFrame:
+    """One request per attachment, but only one for a file that a project lists several times."""
+    listed = F.struct("collection_id", "description", "name", "upload_id", "file_chars")
+    files = manifest.groupBy(*ATTACHMENT_KEY).agg(F.min_by(listed, F.struct("target", "item_no")).alias("first"))
+    attachment = F.struct("file_name", "collection_id", "description", "name", F.lit("").alias("file"))
+    return _requests(
+        files.select(*ATTACHMENT_KEY, "first.*"),
+        "attachment",
+        ATTACHMENT_KEY,
+        "POST",
+        endpoints.attachments,
+        body=json_record(attachment=attachment),
+        answer_path=F.lit("$.attachment.url"),
+        **{name: F.col(name) for name in ("upload_id", "file_chars")},
+    )
+
+
+def with_file(body: Column, file_text: Column) -> Column:
+    """The body of an attachment request with the text in place of its empty file, which comes last."""
+    before_file = F.left(body, F.length(body) - len('"file":""}}'))
+    return F.concat(before_file, F.substr(json_record(file=file_text), F.lit(2)), F.lit("}"))
 
 
 def project_requests(outbox: DataFrame, endpoints: Endpoints) -> DataFrame:
@@ -108,16 +130,22 @@ def deletion_requests(deletions: DataFrame, endpoints: Endpoints) -> DataFrame:
     return _requests(deletions, "deletion", PUBLIC_CODE, "DELETE", endpoints.project)
 
 
-def plan_requests(pages: DataFrame, wave: int, endpoints: Endpoints) -> DataFrame:
-    """One wave of plan pages. A plan may be reset, so when any of its pages changes all are sent again."""
+def with_plan_version(pages: DataFrame) -> DataFrame:
+    """A plan may be reset, so its pages share a ``version``: when any of them changes, all are sent again."""
     versions = pages.groupBy(*PLAN).agg(combined_version("wave", "page_no", "body").alias("version"))
+    return pages.join(as_lookup(versions), list(PLAN))
+
+
+def plan_requests(pages: DataFrame, wave: int, endpoints: Endpoints) -> DataFrame:
+    """One wave of the pages of :func:`with_plan_version`."""
     return _requests(
-        pages.filter(F.col("wave") == wave).join(versions, list(PLAN)),
+        pages.filter(F.col("wave") == wave),
         "plan",
         [*PLAN, "wave", "page_no"],
         "PUT",
         endpoints.plan,
         module=F.lit(PLANS),
+        scope=F.col("plan_name"),
         body=F.col("body"),
         version=F.col("version"),
     )

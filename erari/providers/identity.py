@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from erari.functions.dates import iso_day
-from erari.functions.numbers import money_sum
+from erari.functions.numbers import is_oversized, money_sum
 from erari.functions.text import name_key, strip, unless_empty
 from erari.invoices.cleaning import provider, provider_invoices
 from erari.operators.components import smallest_connected
-from erari.operators.reshape import with_costly_column
+from erari.operators.reshape import as_lookup, with_costly_column
 from erari.operators.similarity import similar_pairs
 from erari.workspace import staged
 
@@ -17,8 +17,10 @@ def directory(rows: DataFrame) -> DataFrame:
     """One record per tax id over all organizations, with its usual name and its activity.
 
     One pass counts a provider's invoices per name and per organization; the record is made from those counts.
+    The ``total`` is null if it, or the worth of one of the ``oversized_invoices``, is too large for an amount.
     """
     per_name, per_organization = F.col("name").isNotNull(), F.col("organization_id").isNotNull()
+    oversized = F.sum(F.when(per_organization, F.col("oversized")))
     return (
         provider_invoices(rows)
         .withColumn("name", unless_empty(strip("nom_prov")))
@@ -26,6 +28,7 @@ def directory(rows: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("invoices"),
             F.sum("amount").alias("total"),
+            F.count_if(is_oversized("import_fra")).alias("oversized"),
             F.min("invoice_date").alias("first_date"),
             F.max("invoice_date").alias("last_date"),
         )
@@ -35,9 +38,10 @@ def directory(rows: DataFrame) -> DataFrame:
             F.count_if(per_name).alias("names"),
             F.count_if(per_organization).alias("organizations"),
             F.sum(F.when(per_organization, F.col("invoices"))).alias("invoices"),
-            money_sum(F.when(per_organization, F.col("total"))).alias("total"),
+            F.when(oversized == 0, money_sum(F.when(per_organization, F.col("total")))).alias("total"),
             iso_day(F.min("first_date")).alias("first_date"),
             iso_day(F.max("last_date")).alias("last_date"),
+            oversized.alias("oversized_invoices"),
         )
     )
 
@@ -54,7 +58,7 @@ def identity_groups(rows: DataFrame) -> DataFrame:
         .filter(F.col("provider") != "")
         .select("provider", name_key("nom_prov").alias("name"), "rows")
     )
-    links = uses.join(uses.groupBy("name").agg(F.min("provider").alias("first_user")), "name")
+    links = uses.join(as_lookup(uses.groupBy("name").agg(F.min("provider").alias("first_user"))), "name")
     leaders = smallest_connected(links, "provider", "first_user").withColumnRenamed("member", "provider")
     members = (
         uses.groupBy("provider")
@@ -63,7 +67,7 @@ def identity_groups(rows: DataFrame) -> DataFrame:
         .withColumn("group_id", F.coalesce("smallest", "provider"))
     )
     groups = members.groupBy("group_id").agg(F.count("*").alias("group_size"), F.sum("rows").alias("group_rows"))
-    return members.join(groups, "group_id").select("provider", "group_id", "group_size", "group_rows")
+    return members.join(as_lookup(groups), "group_id").select("provider", "group_id", "group_size", "group_rows")
 
 
 def near_matches(rows: DataFrame, threshold: float = 0.7) -> DataFrame:

@@ -7,12 +7,16 @@ from erari.sinks.tables import Table
 from erari.sources.inputs import EVERYTHING, Inputs, Selection
 
 DIRECTORY = Table("providers/directory")
+OVERSIZED_TOTALS = Table("providers/oversized_totals")
 SKETCHES = Table("providers/sketches", key=["organization_id"])
 
 
 def rebuild_directory(inputs: Inputs, output: str) -> DataFrame:
-    """Write and return the table of all providers."""
-    return DIRECTORY.at(inputs.spark, output).overwrite(identity.directory(inputs.table("invoice_rows")))
+    """Write and return the table of all providers, and report those whose total is too large to be stated."""
+    directory = DIRECTORY.at(inputs.spark, output).overwrite(identity.directory(inputs.table("invoice_rows")))
+    oversized = directory.filter(directory.total.isNull()).select("provider", "invoices", "oversized_invoices")
+    OVERSIZED_TOTALS.at(inputs.spark, output).overwrite(oversized)
+    return directory.drop("oversized_invoices")
 
 
 def update_provider_counts(inputs: Inputs, output: str, selection: Selection = EVERYTHING) -> DataFrame:

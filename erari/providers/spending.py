@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from erari.functions.dates import iso_day
-from erari.functions.numbers import MONEY, money_sum, ratio
+from erari.functions.numbers import as_money, money_sum, ratio
 from erari.invoices.cleaning import provider_invoices
 from erari.operators.ordered import distribution
 from erari.operators.reshape import one_row_each, with_costly_column
@@ -55,10 +55,10 @@ def concentration(rows: DataFrame) -> DataFrame:
     ``concentration`` is the Herfindahl index; ``providers_for_80`` counts the largest providers that
     together reach 80% of the total. Providers whose credit notes outweigh their invoices are left out.
     """
-    total, ties, everyone = F.col("total"), F.col("ties"), F.col("group_sum").cast(MONEY)
+    total, ties, everyone = F.col("total"), F.col("ties"), as_money(F.col("group_sum"))
     share = ratio(total, everyone)
     # Those not needed for 80% are the smallest providers that together stay within a fifth.
-    room = everyone - 5 * F.col("sum_below").cast(MONEY)
+    room = everyone - 5 * as_money(F.col("sum_below"))
     not_needed = F.least(F.greatest(F.call_function("div", room, 5 * total), F.lit(0)), ties)
     return (
         distribution(_yearly_totals(rows).filter(total > 0), _YEAR, "total")
@@ -89,7 +89,7 @@ def rolling_spend(rows: DataFrame, threshold: int = TENDER_THRESHOLD, days: int
         .withColumns(
             {
                 "window_invoices": F.sum("invoices").over(past_days),
-                "window_total": F.sum("total").over(past_days).cast(MONEY),
+                "window_total": as_money(F.sum("total").over(past_days)),
             }
         )
         .select(

@@ -12,15 +12,17 @@ from erari.operators.reshape import union_all
 from erari.session import shuffle_partitions
 
 
-def export_lines(rows: DataFrame, line: Column, path: str, folders: Sequence[str], cleared: DataFrame) -> None:
+def export_lines(
+    rows: DataFrame, line: Column, path: str, folders: Sequence[str], cleared: DataFrame, key: Sequence[str] = ()
+) -> None:
     """Write a line of text for each row, replacing the folders below ``path`` that get one and no others.
 
     Folders in ``cleared`` that get none are replaced by one empty line, which readers skip. Ranges
-    keep a small folder in one file and share a large one among tasks. ``rows`` is read more than
-    once, so it should be a stored or staged table.
+    keep a small folder in one file and share a large one among tasks, by a hash of ``key`` or else
+    of all columns. ``rows`` is read more than once, so it should be a stored or staged table.
     """
     spark = rows.sparkSession
-    lines = rows.withColumn("_spread", F.xxhash64(*rows.columns))
+    lines = rows.withColumn("_spread", F.xxhash64(*key or rows.columns))
     if Folder(spark, path).names():
         filled = rows.select(*folders).distinct()
         lines = union_all([lines, cleared.select(*folders).distinct().join(filled, list(folders), "left_anti")])
@@ -35,11 +37,13 @@ def export_lines(rows: DataFrame, line: Column, path: str, folders: Sequence[str
     )
 
 
-def export_records(rows: DataFrame, path: str, folders: Sequence[str], cleared: DataFrame) -> None:
+def export_records(
+    rows: DataFrame, path: str, folders: Sequence[str], cleared: DataFrame, key: Sequence[str] = ()
+) -> None:
     """:func:`export_lines` with each row as one JSON record, null members included."""
-    export_lines(rows, json_record(**{name: F.col(name) for name in rows.columns}), path, folders, cleared)
+    export_lines(rows, json_record(**{name: F.col(name) for name in rows.columns}), path, folders, cleared, key)
 
 
 def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read back the records of :func:`export_records`."""
-    return spark.read.schema(schema).option("mode", "FAILFAST").json(path).select(*schema.names)
+    return spark.read.schema(schema).options(mode="FAILFAST", maxStringLen=2**31 - 1).json(path).select(*schema.names)

@@ -6,6 +6,7 @@ a key's rows are those of the last complete load that names the key. A load cost
 and a stopped one leaves the table as it was. One job at a time may write to a table.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -13,9 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erari.filesystem import Folder
+from erari.operators.reshape import as_lookup
 
 # Markers of a complete load: one that changes some keys, and one that holds the whole table.
 _CHANGES, _WHOLE = "_CHANGES", "_WHOLE"
+# Followed by a number, it marks a load that holds the rows of all loads from that one on.
+_MERGED_FROM = "_MERGED_FROM_"
 
 
 @dataclass(frozen=True)
@@ -23,7 +27,7 @@ class Table:
     """Declares an output table: its name below an output folder and the key it is replaced by.
 
     A partitioned table also declares its ``schema``, since an empty load leaves no file to take it
-    from. After ``max_loads`` loads a table is rewritten as one, which keeps reading it cheap.
+    from. Loads are merged so that at most ``max_loads`` are in force, which keeps reading cheap.
     """
 
     name: str
@@ -52,22 +56,12 @@ class StoredTable:
         loads = self._loads_in_force()
         if not loads:
             raise FileNotFoundError(f"Nothing has been loaded into {self.path}.")
-        folders = [f"{self.path}/load={no}" for no in loads]
-        reader = self.spark.read.options(basePath=self.path, mergeSchema=len(loads) > 1)
-        if self.table.schema:
-            reader = reader.schema(f"{self.table.schema}, _is_row boolean, load int")
-        rows = reader.parquet(*folders)
-        if self.table.key and len(loads) > 1:
-            # Read on their own, small later loads are known to be small, and the first is not shuffled.
-            later = (
-                reader.schema(rows.schema)
-                .parquet(*folders[1:])
-                .groupBy(*(F.col(name).alias(f"_later_{name}") for name in self.table.key))
-                .agg(F.max("load").alias("_later_load"))
-            )
-            same_key = [F.col(name).eqNullSafe(F.col(f"_later_{name}")) for name in self.table.key]
-            rows = rows.join(later, [*same_key, F.col("load") < F.col("_later_load")], "left_anti")
-        return rows.filter("_is_row").drop("_is_row", "load")
+        return self._read(loads)
+
+    def expired_loads(self) -> list[str]:
+        """The folders that later loads have made needless. They may be removed once no reader has them open."""
+        loads = self._loads_in_force()
+        return [f"{self.path}/load={no}" for no in self._load_numbers() if loads and no < loads[-1] and no not in loads]
 
     def read_or(self, seed: DataFrame) -> DataFrame:
         """The table, or ``seed`` as long as nothing has been loaded."""
@@ -97,8 +91,41 @@ class StoredTable:
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add a stream's batch to a table without a key, unless it was added just before a stop."""
         loads, batch_marker = self._loads_in_force(), f"_BATCH_{batch_id}"
-        if not loads or not Folder(self.spark, self.path).has(f"load={loads[-1]}/{batch_marker}"):
-            self._add_load(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")), None, [batch_marker, _CHANGES])
+        if loads and Folder(self.spark, self.path).has(f"load={loads[-1]}/{batch_marker}"):
+            return
+        rows, markers = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")), [batch_marker, _CHANGES]
+        if len(loads) >= self.table.max_loads:
+            merged = self._loads_to_merge(loads)
+            rows = self._read(merged).unionByName(rows, allowMissingColumns=True)
+            last_kept = max((no for no in loads if no < merged[0]), default=0)
+            markers.insert(0, f"{_MERGED_FROM}{last_kept + 1}")
+        self._add_load(rows, None, markers)
+
+    def _read(self, loads: Sequence[int]) -> DataFrame:
+        folders = [f"{self.path}/load={no}" for no in loads]
+        reader = self.spark.read.options(basePath=self.path, mergeSchema=len(loads) > 1)
+        if self.table.schema:
+            reader = reader.schema(f"{self.table.schema}, _is_row boolean, load int")
+        rows = reader.parquet(*folders)
+        if self.table.key and len(loads) > 1:
+            # Read on their own, small later loads are known to be small, and the first is not shuffled.
+            later = (
+                reader.schema(rows.schema)
+                .parquet(*folders[1:])
+                .groupBy(*(F.col(name).alias(f"_later_{name}") for name in self.table.key))
+                .agg(F.max("load").alias("_later_load"))
+            )
+            same_key = [F.col(name).eqNullSafe(F.col(f"_later_{name}")) for name in self.table.key]
+            rows = rows.join(as_lookup(later), [*same_key, F.col("load") < F.col("_later_load")], "left_anti")
+        return rows.filter("_is_row").drop("_is_row", "load")
+
+    def _loads_to_merge(self, loads: Sequence[int]) -> Sequence[int]:
+        """The last loads, back to one that is larger than they are together. So a row is seldom rewritten."""
+        sizes = [Folder(self.spark, f"{self.path}/load={no}").size() for no in loads]
+        first = max(len(loads) - 2, 0)
+        while first and sizes[first - 1] <= sum(sizes[first:]):
+            first -= 1
+        return loads[first:]
 
     def _add_load(self, rows: DataFrame, cleared: DataFrame | None, markers: Sequence[str]) -> DataFrame:
         load = rows.withColumn("_is_row", F.lit(True))
@@ -116,11 +143,18 @@ class StoredTable:
         return sorted(int(name.removeprefix("load=")) for name in names if name.startswith("load="))
 
     def _loads_in_force(self) -> list[int]:
-        """The complete loads since the last one that holds the whole table, oldest first."""
-        folder, loads = Folder(self.spark, self.path), []
+        """The complete loads whose rows no later one has taken over, oldest first."""
+        loads, merged_from = [], math.inf
         for no in reversed(self._load_numbers()):
-            if folder.has(f"load={no}/{_WHOLE}"):
+            markers = Folder(self.spark, f"{self.path}/load={no}").matching("_*") if no < merged_from else []
+            if _WHOLE in markers:
                 return [no, *loads]
-            if folder.has(f"load={no}/{_CHANGES}"):
+            if _CHANGES in markers:
                 loads.insert(0, no)
+                merged_from = _first_merged(markers, no)
         return loads
+
+
+def _first_merged(markers: Sequence[str], own: int) -> int:
+    """The earliest load whose rows a load holds."""
+    return next((int(name.removeprefix(_MERGED_FROM)) for name in markers if name.startswith(_MERGED_FROM)), own)

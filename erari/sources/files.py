@@ -13,18 +13,23 @@ Beside those lie ``form.json``, the portal's description of the investment form,
 ``places.csv``, ``populations.csv`` and ``lookup_entries.csv``.
 """
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
-from erari.functions.json_values import as_list, as_text, member, parsed
+from erari.filesystem import Folder
+from erari.functions.json_values import as_text, member, parsed_as
+from erari.operators.reshape import with_costly_column
 from erari.sources.schemas import SCHEMAS
 
 # Plan fields that keep their JSON text because the source sends a string or a list, with their keys there.
 _JSON_TEXT_FIELDS = {"l_valoracions": "l_valoracions", "nom_responsable": "nom_responsable", "nomouact": "NomOUAct"}
 
+_BINARY_FILE = "path string, modificationTime timestamp, content binary"
+
 _FORM = """data array<struct<attributes struct<
     uid string, field_type string,
     vocabulary_terms array<struct<id bigint, external_id string, name string, name_translations struct<ca string>>>,
@@ -37,33 +42,35 @@ _FORM = """data array<struct<attributes struct<
 >>>"""
 
 
-def _files(spark: SparkSession, folder: str, place: str) -> DataFrame:
-    """The files at a place, given as a pattern, within any organization's folder. No other file is opened."""
-    path, pattern = F.col("_metadata.file_path"), rf"/(\d+)/{place}\z"
-    return (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(folder)
-        .filter(path.rlike(pattern))
-        .select(
-            F.regexp_extract(path, pattern, 1).cast("bigint").alias("organization_id"),
-            F.substring_index("path", "/", -1).alias("file_name"),
-            F.col("modificationTime").alias("fetched_at"),
-            F.xxhash64("path", "modificationTime").alias("file_id"),
-            F.col("content").alias("raw_bytes"),
-            F.col("content").cast("string").alias("text"),
-        )
+def _files(spark: SparkSession, folder: str, subfolder: str, name: str) -> DataFrame:
+    """The files in a subfolder of any organization whose path there matches ``name``. No other folder is listed.
+
+    A ``subfolder`` may also be one file, with an empty ``name``.
+    """
+    places, pattern = f"[0-9]*/{subfolder}", rf"/(\d+)/{re.escape(subfolder)}{name and '/'}{name}\z"
+    if Folder(spark, folder).has_any(places):
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{folder}/{places}")
+        files = files.filter(F.col("_metadata.file_path").rlike(pattern))
+    else:
+        files = spark.createDataFrame([], _BINARY_FILE)
+    return files.select(
+        F.regexp_extract("path", pattern, 1).cast("bigint").alias("organization_id"),
+        F.substring_index("path", "/", -1).alias("file_name"),
+        F.col("modificationTime").alias("fetched_at"),
+        F.xxhash64("path", "modificationTime").alias("file_id"),
+        F.col("content").alias("raw_bytes"),
+        F.col("content").cast("string").alias("text"),
     )
 
 
 def source_files(spark: SparkSession, folder: str) -> DataFrame:
-    files = _files(spark, folder, r"csv/(?:[^/]+/)?[^/]+\.csv")
+    files = _files(spark, folder, "csv", r"(?:[^/]+/)?[^/]+\.csv")
     return files.select("file_id", "organization_id", "file_name", "fetched_at", "raw_bytes")
 
 
 def investment_index(spark: SparkSession, folder: str) -> DataFrame:
     """Documents are numbered in the order in which they were fetched."""
-    return _files(spark, folder, r"investments/index/[^/]+\.json").select(
+    return _files(spark, folder, "investments/index", r"[^/]+\.json").select(
         (F.shiftleft(F.unix_millis("fetched_at"), 20) + F.pmod("file_id", F.lit(1 << 20))).alias("document_id"),
         "organization_id",
         F.col("file_name").endswith("-new.json").alias("new_api"),
@@ -72,14 +79,20 @@ def investment_index(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def investment_details(spark: SparkSession, folder: str) -> DataFrame:
-    files = _files(spark, folder, r"investments/details/[^/]+\.json")
+    files = _files(spark, folder, "investments/details", r"[^/]+\.json")
     return files.select("file_name", "organization_id", "fetched_at", F.col("text").alias("raw_json"))
 
 
-def _required_list(value: Column) -> Column:
-    """A cut-off file must not pass for an empty one, so it fails the job."""
-    complaint = F.format_string("%s of organization %d is not the expected JSON.", "file_name", "organization_id")
-    return F.coalesce(as_list(value), F.raise_error(complaint))
+def _plan_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Each plan's ``nodes``; null if its file is not one JSON list."""
+    files = _files(spark, folder, "plans", r"[^/]+\.json")
+    named = files.withColumn("plan_name", F.regexp_replace("file_name", r"\.json\z", ""))
+    return with_costly_column(named, "nodes", parsed_as("text", "array<variant>"))
+
+
+def unreadable_plans(spark: SparkSession, folder: str) -> DataFrame:
+    """The plan files that give no nodes because they are cut off or otherwise not the expected JSON."""
+    return _plan_files(spark, folder).filter(F.isnull("nodes")).select("organization_id", "plan_name", "fetched_at")
 
 
 def plan_nodes(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,23 +105,25 @@ def plan_nodes(spark: SparkSession, folder: str) -> DataFrame:
         return value.try_cast(field.dataType) if isinstance(field.dataType, ArrayType) else as_text(value)
 
     return (
-        _files(spark, folder, r"plans/[^/]+\.json")
-        .withColumn("nodes", parsed("text"))
-        .select("*", F.posexplode(_required_list(F.col("nodes"))).alias("position", "node"))
+        _plan_files(spark, folder)
+        .select("*", F.posexplode("nodes").alias("position", "node"))
         .select(
             F.col("position").cast("bigint").alias("row_id"),
             "organization_id",
-            F.regexp_replace("file_name", r"\.json\z", "").alias("plan_name"),
+            "plan_name",
             *(read(field).alias(field.name) for field in StructType.fromDDL(SCHEMAS["plan_nodes"])[3:]),
         )
     )
 
 
 def stored_projects(spark: SparkSession, folder: str) -> DataFrame:
+    """The portal's own listings. One that is cut off must not pass for an empty portal, so it fails the job."""
     project = F.col("project")
+    complaint = F.format_string("%s of organization %d is not the expected JSON.", "file_name", "organization_id")
+    listed = F.coalesce(parsed_as("text", "struct<data: array<variant>>").data, F.raise_error(complaint))
     return (
-        _files(spark, folder, r"investments/stored\.json")
-        .withColumn("project", F.explode(_required_list(member(parsed("text"), "data"))))
+        _files(spark, folder, "investments/stored.json", "")
+        .withColumn("project", F.explode(listed))
         .select(
             as_text(member(project, "id")).cast("bigint").alias("stored_id"),
             "organization_id",
@@ -122,7 +137,7 @@ def stored_projects(spark: SparkSession, folder: str) -> DataFrame:
 def kept_codes(spark: SparkSession, folder: str) -> DataFrame:
     """The codes in all of an organization's lists, once each."""
     codes = F.explode(F.regexp_extract_all("text", F.lit(r"\S+"), 0)).alias("external_id")
-    return _files(spark, folder, r"investments/keep/[^/]+\.txt").select("organization_id", codes).distinct()
+    return _files(spark, folder, "investments/keep", r"[^/]+\.txt").select("organization_id", codes).distinct()
 
 
 def custom_fields(spark: SparkSession, folder: str) -> DataFrame:

@@ -49,10 +49,13 @@ class Inputs:
     def is_parquet(self, name: str) -> bool:
         return name not in self.given and Folder(self.spark, self.folder).has(f"{name}.parquet")
 
+    def is_downloaded(self, name: str) -> bool:
+        return name in files.READERS and name not in self.given and not self.is_parquet(name)
+
     def table(self, name: str) -> DataFrame:
         if name in self.given:
             rows = self.given[name]
-        elif name in files.READERS and not self.is_parquet(name):
+        elif self.is_downloaded(name):
             rows = files.READERS[name](self.spark, self.folder)
         else:
             rows = self._spread(self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name)), name)

@@ -87,7 +87,7 @@ def chapter_execution(rows: DataFrame) -> DataFrame:
         with_costly_column(with_phases(rows), "counts", counts)
         .filter("counts")
         .groupBy(*BUDGET_FILE, "kind", "chapter")
-        .agg(*(or_zero(money_sum(phase)).alias(phase) for phase in (PLANNED, UPDATED, EXECUTED)))
+        .agg(*(money_sum(or_zero(phase)).alias(phase) for phase in (PLANNED, UPDATED, EXECUTED)))
         .withColumn("execution_rate", ratio(F.col(EXECUTED), F.col(UPDATED)))
     )
 

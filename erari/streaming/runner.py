@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from erari.sinks.tables import Table
 from erari.sources.inputs import Inputs
 from erari.sources.schemas import SCHEMAS
-from erari.workspace import scratch_folder
+from erari.workspace import scratch_folder, scratch_scope
 
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -51,10 +51,11 @@ class StreamJob:
         table = self.table.at(inputs.spark, output)
 
         def write_batch(batch: DataFrame, batch_id: int) -> None:
-            if self.store:
-                self.store(batch, batch_id, inputs, output)
-            else:
-                table.replace(batch)
+            with scratch_scope(inputs.spark):
+                if self.store:
+                    self.store(batch, batch_id, inputs, output)
+                else:
+                    table.replace(batch)
 
         writer = (
             self.changes(stream)

@@ -2,8 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -11,6 +13,11 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from erari.filesystem import Folder
 
+# A table is broadcast by hint only after it has been measured against this.
+LARGEST_BROADCAST_BYTES = 64 << 20
+
+_scoped_folders: ContextVar[list[str]] = ContextVar("scoped_folders")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach: ``spark.checkpoint.dir``.
@@ -28,8 +35,23 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Make a new, empty folder on shared storage that lasts until the application ends."""
-    return Folder(spark, shared_folder(spark)).make_temporary(f"erari-{uuid.uuid4().hex}")
+    """Make a new, empty folder on shared storage. It lasts as long as its :func:`scratch_scope` or the application."""
+    folder = Folder(spark, shared_folder(spark)).make_temporary(f"erari-{uuid.uuid4().hex}")
+    _scoped_folders.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders and staged tables that are made within, when it ends."""
+    folders: list[str] = []
+    token = _scoped_folders.set(folders)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(token)
+        for folder in folders:
+            Folder(spark, folder).remove_temporary()
 
 
 def staged(rows: DataFrame, compression: str | None = None) -> DataFrame:
@@ -57,5 +79,5 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """
     in_job_group = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max_workers=len(steps)) as pool:
-        futures = [pool.submit(in_job_group(step)) for step in steps]
+        futures = [pool.submit(copy_context().run, in_job_group(step)) for step in steps]
     return [future.result() for future in futures]

@@ -19,10 +19,14 @@ from tests.odd_rows import odd_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = build_session(
         {
             "spark.master": "local[*]",
+            "spark.driver.memory": "4g",
+            # Tests run thousands of tiny queries, on which the JVM's optimizing compiler costs more than it saves.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.checkpoint.dir": tmp_path_factory.mktemp("shared").as_uri(),
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.ui.explainMode": "simple",
@@ -37,6 +41,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample() -> str:
     """A folder of generated input tables for twenty organizations."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01.", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

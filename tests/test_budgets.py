@@ -1,20 +1,22 @@
 import json
 from decimal import Decimal
+from itertools import pairwise
+from operator import itemgetter
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from erari.budgets import jobs, queries, sql
-from erari.budgets.lines import budget_lines
+from erari.budgets.lines import LINE_KEY, budget_lines
 from erari.budgets.rows import EXECUTED, LABELS, PLANNED
 from erari.sinks.quarantine import ViolationsFound
-from erari.sources.inputs import Selection
+from erari.sources.inputs import Inputs, Selection
 from erari.sources.intake import MALFORMED_FILES
 from erari.sources.schemas import BUDGET_HEADERS
 from tests import plain_csv
 from tests.building import budget_csv, budget_row, download, read_table, write_inputs
-from tests.comparing import assert_same_rows, picked, records, sql_records
+from tests.comparing import assert_same_rows, grouped, picked, records, sql_records
 
 
 @pytest.mark.parametrize(
@@ -198,3 +200,40 @@ def test_totals_and_annual_data_replace_only_what_is_selected(spark, inputs_of,
     published = jobs.publish_annual_data(budgets("5", [1]), output, Selection(years=[2025]))
     article = picked(published.filter(F.col("code") == "22"), "organization_id", "file_year", "amount")
     assert article == [(1, 2024, 1), (1, 2025, 5), (2, 2024, 1)]
+
+
+def test_revisions_are_the_differences_between_the_lines_of_successive_downloads(spark, result_of, folder, tmp_path):
+    files = [file for file in plain_csv.downloads(folder, r"budget_\d{4}\.csv") if not file.problem]
+    files.sort(key=itemgetter("fetched_at", "file_id"))
+    # Each download stands in as an organization of its own, with the place and population of the real one.
+    own = {
+        name: [row | {"place_id": file["file_id"]} for file in files for row in rows.get(file["organization_id"], [])]
+        for name in ("places", "populations")
+        for rows in [grouped(read_table(folder, name), itemgetter("place_id"))]
+    }
+    own["budget_rows"] = [
+        {name: record.get(header) for name, header in BUDGET_HEADERS.items()}
+        | {"organization_id": file["file_id"], "file_year": int(file["file_name"][7:11])}
+        for file in files
+        for record in file.records
+    ]
+    inputs = Inputs(spark, write_inputs(tmp_path, lookup_entries=read_table(folder, "lookup_entries"), **own))
+    lines = records(budget_lines(inputs.table("budget_rows"), inputs, breakdowns=True))
+    lines_of, key, expected = grouped(lines, itemgetter("organization_id")), ("file_year", "phase", *LINE_KEY), []
+    for versions in grouped(files, itemgetter("organization_id", "file_name")).values():
+        for earlier, later in pairwise(versions):
+            old, new = (
+                {itemgetter(*key)(line): (line["amount"], line["parent_code"]) for line in lines_of.get(no, [])}
+                for no in (earlier["file_id"], later["file_id"])
+            )
+            about = {name: later[name] for name in ("file_id", "organization_id")}
+            expected += [
+                about
+                | dict(zip(key, line), previous_file_id=earlier["file_id"])
+                | {"change": "added" if line not in old else "removed" if line not in new else "changed"}
+                | dict(zip(("previous_amount", "previous_parent_code"), old.get(line, (None, None))))
+                | dict(zip(("amount", "parent_code"), new.get(line, (None, None))))
+                for line in old | new
+                if old.get(line) != new.get(line)
+            ]
+    assert_same_rows(result_of(queries.line_revisions, folder), expected)

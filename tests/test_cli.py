@@ -103,9 +103,11 @@ def test_plans(spark, run, output, tmp_path):
         plans.PROJECTS.at(spark, output).read(), "plan_name", "external_id", "status_external_id", "nomouact"
     )
     assert projects == [("agenda 2030", "2", "OK", "Vies")]
-    (tmp_path / "input/1/plans/broken.json").write_text("[{")
-    with pytest.raises(Exception, match="broken.json of organization 1"):
-        run("plans")
+    (tmp_path / "input/1/plans/agenda 2030.json").write_text("[{")
+    (tmp_path / "input/1/plans/action.json").write_text(json.dumps(_PLAN[2:]))
+    assert run("plans") == 0
+    assert picked(plans.PROJECTS.at(spark, output).read(), "plan_name") == [("action",), ("agenda 2030",)]
+    assert picked(plans.UNREADABLE_FILES.at(spark, output).read(), "plan_name") == [("agenda 2030",)]
 
 
 def test_a_strict_check_sets_the_exit_status(spark, run, output):

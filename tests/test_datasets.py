@@ -1,3 +1,4 @@
+import hashlib
 import random
 import re
 from itertools import takewhile
@@ -8,7 +9,6 @@ from pyspark.sql import functions as F
 
 from erari.budgets.sql import TYPED_BUDGET_ROWS
 from erari.datasets import jobs, queries
-from erari.datasets.columns import OTHER_CELLS, as_cells, as_columns
 from erari.sinks.quarantine import ViolationsFound
 from erari.sources.downloads import check_downloads, is_well_formed, read_open_records, read_records
 from erari.sources.inputs import Selection
@@ -151,13 +151,38 @@ def test_debt_is_replaced_even_by_nothing_and_never_by_an_older_file(inputs_of,
     assert load(debt("", month=6, organization=1), debt("4", month=4, organization=2)) == [(2, "5")]
 
 
-def test_header_names_beyond_the_column_limit_lose_no_cell(inputs_of):
-    downloads = inputs_of(source_files=[download("costs_2024.csv", "a,b,c\n1,2,3\n4,,\n")]).table("source_files")
-    files = check_downloads(downloads)
-    table = as_columns(read_open_records(downloads, files), files, ["record_no"], max_columns=1)
-    assert table.columns == ["record_no", "a", OTHER_CELLS]
-    cells = picked(as_cells(table, ["record_no"]), "record_no", "column_name", "cell")
-    assert cells == [(1, "a", "1"), (1, "b", "2"), (1, "c", "3"), (2, "a", "4")]
+def test_every_header_name_of_every_load_gets_a_column(inputs_of, output):
+    for organization, numbers in ((1, range(550)), (2, range(549, 600))):
+        text = ",".join(f"c{no}" for no in numbers) + "\n" + ",".join(map(str, numbers))
+        table = jobs.load_costs(inputs_of(source_files=[download("costs_2024.csv", text, 1, organization)]), output)
+    assert set(table.columns) == {*jobs.COSTS_KEY, *(f"c{no}" for no in range(600))}
+    assert picked(table, "organization_id", "c0", "c549", "c599") == [(1, "0", "549", None), (2, None, "549", "599")]
+
+
+def test_upload_requests(result_of, folder):
+    names = {"debt_total.csv": "Deute total", "debt_entity.csv": "Deute entitat", "debt_trend.csv": "Evolucio"}
+    files = sorted(plain_csv.current(folder, "|".join([COSTS, *names])), key=itemgetter("file_name"))
+    datasets = grouped(files, lambda file: (file["organization_id"], names.get(file["file_name"], "Costes")))
+    expected = []
+    for (_, name), own in datasets.items():
+        for no, file in enumerate(own, 1):
+            payload = file["raw_bytes"].decode("latin-1").encode() if name == "Costes" else file["raw_bytes"]
+            expected.append(
+                {column: file[column] for column in ("organization_id", "file_id", "file_name")}
+                | {"dataset_name": name, "request_no": no, "append": no > 1, "records": len(file.records)}
+                | {"slug": name.lower().replace(" ", "-"), "table_name": name.lower().replace(" ", "_")}
+                | {"payload_bytes": len(payload), "payload_sha256": hashlib.sha256(payload).hexdigest()}
+            )
+    assert_same_rows(result_of(queries.upload_requests, folder), expected)
+
+
+def test_no_upload_is_queued_twice(inputs_of, output, stop_before):
+    inputs = inputs_of(source_files=[download(f"costs_{year}.csv", "Plaça\n") for year in (2024, 2019)])
+    jobs.queue_uploads(inputs, output)
+    with stop_before(jobs.UPLOAD_OUTBOX):
+        jobs.queue_uploads(inputs, output)
+    outbox = picked(jobs.queue_uploads(inputs, output), "file_name", "append", "payload")
+    assert outbox == [("costs_2019.csv", False, "Plaça\n".encode()), ("costs_2024.csv", True, "Plaça\n".encode())]
 
 
 def test_column_profile(result_of, folder):

@@ -34,9 +34,9 @@ def test_empty_input_gives_no_rows_by_plans_that_scale(spark, tmp_path, monkeypa
         assert not re.search("CartesianProduct|Broadcast|BatchEvalPython", _plan(frame))
         return frame
 
-    def check_and_write(writer: DataFrameWriter, path: str) -> None:
+    def check_and_write(writer: DataFrameWriter, path: str, **options) -> None:
         checked(writer._df)
-        write_parquet(writer, path)
+        write_parquet(writer, path, **options)
 
     monkeypatch.setattr(DataFrameWriter, "parquet", check_and_write)
     # With no table counting as small, any broadcast left in a plan is one that nobody has checked.

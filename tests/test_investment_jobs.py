@@ -1,13 +1,16 @@
+import hashlib
 import json
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from erari.investments import jobs
+from erari.investments import content, jobs, quality, queries
 from erari.sinks.quarantine import ViolationsFound
-from erari.sources.inputs import Selection
-from tests.building import cut_off, detail_file, index_document
-from tests.comparing import assert_same_rows, picked, records
+from erari.sources.inputs import Inputs, Selection
+from erari.streaming.queries import investment_upsert
+from tests.building import cut_off, detail_file, index_document, write_inputs
+from tests.comparing import assert_same_rows, grouped, picked, records
 
 
 @pytest.fixture
@@ -60,7 +63,7 @@ def test_refresh_stores_documents_and_reports_what_it_left_alone(spark, inputs,
     assert stored(jobs.VIOLATIONS, "rule", "subject") == [("unreadable_detail", "3"), ("unreadable_index", "2")]
     assert stored(jobs.UNKNOWN_KEYS, "json_key") == [("codi",), ("nou",)]
     assert stored(jobs.UNMAPPED_FIELDS, "uid") == [("sense-origen",)]
-    uploads = stored(jobs.ATTACHMENTS, "file_name", "collection_id", "description", "file_text")
+    uploads = stored(jobs.UPLOAD_RECORDS, "file_name", "collection_id", "description", "file_text")
     assert uploads == [("a.png", "12", '{"id":4,"code":"PNG"}', "QUJD")]
 
 
@@ -100,3 +103,76 @@ def test_each_project_is_written_as_one_json_line(inputs, output):
 def test_a_strict_check_fails(inputs, output):
     with pytest.raises(ViolationsFound, match="2 violations"):
         jobs.check_source(inputs, output, strict=True)
+
+
+def test_a_run_for_one_organization_keeps_the_unknown_keys_of_the_others(spark, inputs_of, output):
+    inputs = inputs_of(
+        investment_index=[index_document({"id": 1}, organization=no) for no in (1, 2)],
+        investment_details=[detail_file("1-new.json", {"codi": "A", f"of_{no}": 1}, organization=no) for no in (1, 2)],
+    )
+    for no in (1, 2):
+        jobs.prepare(inputs, output, Selection(organizations=[no]))
+    report = quality.unknown_keys(jobs.UNKNOWN_KEYS.at(spark, output).read())
+    assert picked(report, "json_key", "organizations") == [("codi", 2), ("of_1", 1), ("of_2", 1)]
+
+
+def test_valid_json_is_read_in_any_session_however_long_its_strings(spark, tmp_path, output):
+    session, text = spark.newSession(), "QUJD" * 6_250_000
+    session.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
+    repeated_key = '{"items":[{"detallobrainv":[{"codi":"first","codi":"B"}]}]}'
+    details = [
+        detail_file("1-new.json", {"codi": "A", "imagenes": [{"content": text}]}),
+        detail_file("2-new.json", {}) | {"raw_json": repeated_key},
+        detail_file("3-new.json", {}) | {"raw_json": repeated_key + " junk"},
+        cut_off(detail_file("4-new.json", {})),
+    ]
+    index = [index_document(*({"id": no} for no in (1, 2, 3, 4)))]
+    folder = write_inputs(tmp_path / "input", investment_index=index, investment_details=details)
+    assert picked(jobs.transform_projects(Inputs(session, folder), output), "external_id") == [("A",), ("B",)]
+    manifest = picked(jobs.ATTACHMENTS.at(session, output).read(), "file_chars", "file_sha256")
+    assert manifest == [(len(text), hashlib.sha256(text.encode()).hexdigest())]
+    assert picked(investment_upsert(session, folder), "external_id") == [("A",), ("B",)]
+
+
+def test_lifting_attachments_out_of_huge_downloads_changes_no_result(spark, odd, result_of, monkeypatch):
+    expected = {query: result_of(query, odd) for query in (queries.attachment_manifest, queries.violations)}
+    monkeypatch.setattr(content, "_LARGEST_WHOLE_DOWNLOAD", 0)
+    for query, rows in expected.items():
+        assert_same_rows(query(spark, odd), rows)
+
+
+def test_request_bodies_are_the_template_with_the_document_and_the_answers(result_of, folder):
+    def of_project(row: dict) -> tuple:
+        return row["organization_id"], row["project_id"]
+
+    manifest = sorted(result_of(queries.attachment_manifest, folder), key=lambda row: row["item_no"])
+    files, expected = grouped(manifest, lambda row: (*of_project(row), row["target"])), []
+    for project in result_of(queries.projects_transform, folder):
+        gallery = [f"/files/{file['file_sha256']}" for file in files.get((*of_project(project), "gallery"), [])]
+        documents = [
+            {"url": f"/files/{file['file_sha256']}", "human_readable_url": f"/docs/{file['file_sha256']}"}
+            | {"file_name": file["file_name"], "file_size": file["file_chars"], "nom": file["name"]}
+            for file in files.get((*of_project(project), "documents"), [])
+        ]
+        attributes = json.loads(project["document"])["data"]["attributes"]
+        attributes |= {"gallery": gallery, "documents": documents, "budget": "pending"}
+        body = {"data": {"type": "projects", "attributes": attributes}}
+        expected.append(
+            {name: project[name] for name in ("organization_id", "project_id", "external_id")}
+            | {"budget": "pending", "gallery_urls": ",".join(gallery), "body": json.dumps(body, sort_keys=True)}
+            | {"document_links": ",".join(document["human_readable_url"] for document in documents)}
+            | {"document_size": sum(document["file_size"] for document in documents)}
+        )
+    bodies = result_of(queries.request_bodies, folder)
+    assert_same_rows([row | {"body": json.dumps(json.loads(row["body"]), sort_keys=True)} for row in bodies], expected)
+
+
+def test_a_project_whose_upload_has_no_address_is_held_back(spark, inputs, output):
+    def refused(manifest):
+        return manifest.withColumns({"url": F.lit(" "), "human_readable_url": F.lit(None), "file_size": F.lit(None)})
+
+    template = '{"meta": [1, "}"], "data": {"attributes": {"wkt": {"old": 1}, "extra": null}}}'
+    ((project, body),) = picked(jobs.write_request_bodies(inputs, output, refused, template), "project_id", "body")
+    attributes = json.loads(body)["data"]["attributes"]
+    assert (project, json.loads(body)["meta"], attributes["wkt"], attributes["extra"]) == ("2", [1, "}"], None, None)
+    assert picked(jobs.UNANSWERED_UPLOADS.at(spark, output).read(), "project_id", "name") == [("1", "Foto")]

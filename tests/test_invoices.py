@@ -1,6 +1,9 @@
+import json
+import math
 from collections import Counter
 from itertools import pairwise
 from operator import itemgetter
+from pathlib import Path
 
 import pytest
 
@@ -119,3 +122,23 @@ def test_a_stopped_refresh_keeps_the_old_invoices_until_its_restart(spark, input
     assert picked(jobs.refresh_invoices(delivery(3, "3"), output), "value") == [(3,)]
     assert picked(jobs.refresh_invoices(delivery(2, "4"), output), "value") == [(3,)]
     assert jobs.refresh_invoices(delivery(4), output).isEmpty()
+
+
+def test_the_json_export_has_every_invoice(result_of, folder):
+    names = {"organization_id": "location_id", "invoice_date": "date"}
+    expected = [
+        {names.get(name, name): value for name, value in fact.items() if name != "row_id"}
+        | {"value": fact["value"] if math.isfinite(fact["value"]) else None}
+        for fact in sql_records(sql.INVOICE_FACTS, folder)
+    ]
+    assert_same_rows(result_of(queries.json_export, folder), expected)
+
+
+def test_exporting_again_replaces_only_those_organizations_even_by_nothing(inputs_of, output):
+    subject = 'Plaça "Major"\\\r\n'
+    jobs.export_invoices(inputs_of(invoice_rows=[invoice_row(organization_id=no) for no in (1, 2, 3, 4)]), output)
+    again = [invoice_row(concepte_fra=f"{subject}.", import_fra="1E999"), invoice_row(organization_id=2, data_fra="")]
+    exported = jobs.export_invoices(inputs_of(invoice_rows=again), output, Selection(organizations=[1, 2, 3]))
+    assert picked(exported, "location_id", "subject", "value") == [(1, f"{subject}.", None), (4, "Energia", 100.5)]
+    (file,) = Path(output).glob("invoices/export/location_id=1/part-*")
+    assert list(json.loads(file.read_text())) == exported.columns

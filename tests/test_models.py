@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from erari.budgets import models as budget_models
 from erari.budgets import sql as budget_sql
+from erari.functions.dates import invoice_day
 from erari.invoices import models as invoice_models
+from erari.invoices.cleaning import SKIPPED_STATES
 from erari.invoices.sql import WITH_INVOICES
 from erari.sources.inputs import Inputs
 from tests.building import budget_row, invoice_row
@@ -84,6 +86,16 @@ def test_group_suggestions_are_mostly_right(spark, folder, output):
     assert len(hits) < 1000 or np.mean(hits) >= 0.85
 
 
+def test_a_suggestion_ignores_the_group_of_its_own_row(spark, sample, tmp_path):
+    inputs = Inputs(spark, sample)
+    other_group = F.when(F.col("file_year") < 2026, F.col("parclsfun_grp")).otherwise(inputs.lookups.categories[0][0])
+    scrambled = inputs.with_tables(budget_rows=inputs.table("budget_rows").withColumn("parclsfun_grp", other_group))
+    seeing, blind = (
+        budget_models.suggest_groups(given, str(tmp_path), 2026).drop("group_code") for given in (inputs, scrambled)
+    )
+    assert_same_rows(seeing, records(blind))
+
+
 def test_with_nothing_to_learn_from_a_group_is_still_suggested(inputs_of, output):
     suggestions = budget_models.suggest_groups(inputs_of(budget_rows=[budget_row(file_year=2026)]), output, 2026)
     assert picked(suggestions, "group_code", "suggested_code", "confidence") == [("10", "9", 0)]
@@ -104,6 +116,20 @@ def test_late_invoices_get_the_higher_probabilities(spark, folder, output):
     assert len(late) + len(timely) < 1000 or area >= 0.7
 
 
+def test_a_late_probability_ignores_how_the_invoices_of_its_year_were_paid(spark, sample, tmp_path):
+    inputs = Inputs(spark, sample)
+    is_new = F.year(invoice_day("data_fra")) >= 2026
+    hidden = {
+        "data_pagament": F.when(is_new, "1-JAN-2030").otherwise(F.col("data_pagament")),
+        "estat_fra": F.when(is_new & ~F.col("estat_fra").isin(*SKIPPED_STATES), "Pagada").otherwise(F.col("estat_fra")),
+    }
+    scrambled = inputs.with_tables(invoice_rows=inputs.table("invoice_rows").withColumns(hidden))
+    seeing, blind = (
+        invoice_models.predict_late_payments(given, str(tmp_path), 2026).drop("late") for given in (inputs, scrambled)
+    )
+    assert_same_rows(seeing, records(blind))
+
+
 def test_budget_codes_follow_the_wording_and_the_organization(inputs_of, output):
     cleaning = {"parclseco": "22700-Neteja i sanejament", "programa": None}
     budgets = [

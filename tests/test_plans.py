@@ -97,12 +97,32 @@ def test_a_request_wraps_its_plan(result_of, folder):
 
 def test_pages_add_up_to_the_whole_request_and_reset_once(spark, result_of, odd):
     paged = records(queries.request_pages(spark, odd, page_size=7).orderBy("wave", "page_no"))
-    assert max(page["projects"] + page["category_terms"] for page in paged) <= 7
+    assert max(page["projects"] + page["category_terms"] + page["status_terms"] for page in paged) <= 7
     for request in result_of(queries.request_documents, odd):
         whole, pages = _attributes(request), [_attributes(page) for page in paged if of_plan(page) == of_plan(request)]
         assert [page["reset_plan"] for page in pages] == [whole["reset_plan"]] + [False] * (len(pages) - 1)
-        for name in LISTS:
-            assert [element for page in pages for element in page[name]] == whole[name]
+        projects, categories, statuses = ([element for page in pages for element in page[name]] for name in LISTS)
+        assert (projects, statuses) == (whole[LISTS[0]], whole[LISTS[2]])
+        assert sorted(categories, key=json.dumps) == sorted(whole[LISTS[1]], key=json.dumps)
+
+
+def test_pages_are_cut_by_position_and_bring_parents_before_children(inputs_of, output):
+    categories = [plan_node(f"c{no}", f"c{no // 2}", "2") for no in range(40, 0, -1)]
+    projects = [plan_node(f"p{no}", "c1", "4", l_estats=[{"codi": f"s{no}"}]) for no in range(25)]
+    nodes = [node | {"row_id": 100_000 * no} for no, node in enumerate(projects + categories)]
+    pages = records(jobs.write_requests(inputs_of(plan_nodes=nodes), output, page_size=10).orderBy("wave", "page_no"))
+    sizes = [(page["status_terms"], page["category_terms"], page["projects"]) for page in pages]
+    assert sizes == [*((n, 0, 0) for n in (10, 10, 5)), *[(0, 10, 0)] * 4, *((0, 0, n) for n in (10, 10, 5))]
+    waves, delivered = grouped(pages, itemgetter("wave")), {"c0"}
+    assert list(waves) == list(range(len(waves)))
+    for wave in waves.values():
+        earlier = set(delivered)
+        for page in wave:
+            known = set(earlier)
+            for term in _attributes(page)[LISTS[1]]:
+                assert term["parent_id"] in known
+                known.add(term["external_id"])
+            delivered |= known
 
 
 def test_plan_types_choose_level_fields_and_nodes(inputs_of, output):

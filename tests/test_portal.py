@@ -2,27 +2,48 @@
 
 import http.client
 import json
+import re
 import time
 from collections import Counter
 from dataclasses import dataclass
+from itertools import count
+from operator import itemgetter
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
+from erari.budgets import jobs as budgets
+from erari.budgets.lines import budget_lines
+from erari.budgets.rows import as_budget_rows
 from erari.investments.vocabularies import TERM_KEY
+from erari.invoices import jobs as invoices
 from erari.plans.sql import PROJECT_LEVELS
 from erari.portal import queries, transport
 from erari.portal.delivery import Courier, Pace
 from erari.portal.jobs import deliver_all
 from erari.portal.requests import Endpoints, term_requests
 from erari.portal.transport import HttpTransport, Request, Response, Sender
+from erari.sinks.tables import StoredTable
+from erari.sources.inputs import Inputs
 from erari.sources.schemas import string_columns
-from tests.building import detail_file, index_document, plan_node
-from tests.comparing import picked, records, sql_records
+from tests import plain_csv
+from tests.building import (
+    detail_file,
+    download,
+    index_document,
+    instant,
+    invoice_csv,
+    invoice_row,
+    plan_node,
+    read_table,
+    write_inputs,
+)
+from tests.comparing import assert_same_rows, grouped, picked, records, sql_records
 from tests.plain_investments import Source
 
 REQUEST = Request("POST", "/projects", '{"name":"Plaça"}', "key-1")
+UPLOADED = {"file_name": "a.png", "url": "/files/a.png", "human_readable_url": "/docs/a", "file_size": 1}
 TERM_COLUMNS = string_columns([*TERM_KEY, "name_ca", "external_id"])
 
 
@@ -38,7 +59,7 @@ def recording_portal(log: Path, refused: str | None = None):
                 file.write(json.dumps(request._asdict()) + "\n")
             if refused and request.path.endswith(refused):
                 return SimpleNamespace(status=503, body="busy", retry_after=0)
-            return SimpleNamespace(status=201, body='{"id": 777, "attachment": {"url": "/files/a.png"}}', retry_after=0)
+            return SimpleNamespace(status=201, body=json.dumps({"id": 777, "attachment": UPLOADED}), retry_after=0)
 
     return Portal()
 
@@ -49,12 +70,11 @@ def run(inputs_of, tmp_path, output):
     logs = (tmp_path / f"{no}.log" for no in range(10))
 
     def deliver(refused: str | None = None, title: str = "Pont"):
-        detail = {
-            "codi": "A", "nom_projecte": title, "tipus": "Nou", "imagenes": [{"filename": "a.png", "content": "QQ=="}]
-        }
+        files = [{"filename": "a.png", "content": "QQ=="}]
+        detail = {"codi": "A", "nom_projecte": title, "tipus": "Nou", "imagenes": files, "documents": files}
         inputs = inputs_of(
             investment_index=[index_document({"id": 1, "codi": "A"})],
-            investment_details=[detail_file("1-new.json", detail)],
+            investment_details=[detail_file("1-new.json", detail)] * 2,
             stored_projects=[{"stored_id": 40, "organization_id": 1, "external_id": "GONE"}],
             plan_nodes=[
                 plan_node("c", None, "2", plan_name="action 1"), plan_node("p", "c", "7", plan_name="action 1")
@@ -92,11 +112,94 @@ def test_a_failure_holds_back_its_dependents_and_a_rerun_sends_only_the_rest(run
     assert failed_keys == [sent[0]["idempotency_key"]] * 2
     project = json.loads(sent[1]["body"])["data"]["attributes"]
     assert (project["tipus"], project["gallery"]) == (777, ["/files/a.png"])
+    assert project["documents"] == [UPLOADED | {"nom": None}]
+    assert json.loads(sent[0]["body"])["attachment"]["file"] == "QQ=="
 
     assert run()[1] == []
     assert len(run(title="Pont nou")[1]) == 3
 
 
+def test_a_refused_plan_holds_back_no_other_plan(inputs_of, tmp_path, output):
+    nodes = [("child", "parent", "3", "0"), ("parent", None, "2", "0"), ("project", "child", "4", "1")]
+    inputs = inputs_of(
+        plan_nodes=[
+            plan_node(*node, es_fulla=is_leaf, plan_name=name)
+            for name in ("action_1", "agenda_1")
+            for *node, is_leaf in nodes
+        ]
+    )
+    courier = Courier(recording_portal(tmp_path / "log", "agenda_1"), output, Pace(None, senders=2, attempts=1))
+    receipts = deliver_all(inputs, courier, page_size=1)
+    assert picked(receipts.filter("kind = 'plan'"), "scope", "wave", "outcome") == [
+        *(("plans/1/action_1", wave, "delivered") for wave in range(4)),
+        *(("plans/1/agenda_1", wave, "held" if wave else "failed") for wave in range(4)),
+    ]
+    sent = [json.loads(line) for line in (tmp_path / "log").read_text().splitlines()]
+    bodies = "".join(request["body"] for request in sent if request["path"].endswith("action_1"))
+    assert re.findall(r'"external_id":"(\w+)"', bodies) == ["parent", "child", "project"]
+
+
+def test_a_stopped_delivery_repeats_one_batch_at_most(spark, tmp_path, output, monkeypatch):
+    terms = spark.createDataFrame([("7", "name", str(no), "Nou", None) for no in range(40)], TERM_COLUMNS)
+    courier = Courier(recording_portal(tmp_path / "log"), output, Pace(None, senders=1, batch_size=10))
+    replace, loads = StoredTable.replace, count()
+
+    def stop_after_sending(table, receipts):
+        if next(loads) < 3:
+            return replace(table, receipts)
+        receipts.collect()
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(StoredTable, "replace", stop_after_sending)
+        courier.deliver(term_requests(terms, Endpoints()))
+    sent_before = len((tmp_path / "log").read_text().splitlines())
+    assert picked(courier.deliver(term_requests(terms, Endpoints())), "outcome") == [("delivered",)] * 40
+    sent = (tmp_path / "log").read_text().splitlines()
+    assert len(set(sent)) == 40 and 0 < len(sent) - 40 < sent_before / 2
+
+
+def test_announcements_follow_each_run_and_count_what_it_left_stored(spark, odd, tmp_path):
+    expected, downloads = [], read_table(odd, "source_files")
+    early = [file for file in downloads if file["fetched_at"] < instant(9)]
+    for run_no, own, so_far in ((1, early, early), (2, [file for file in downloads if file not in early], downloads)):
+        alone = write_inputs(tmp_path / f"only_{run_no}", source_files=own)
+        together = write_inputs(tmp_path / f"up_to_{run_no}", source_files=so_far)
+        inputs = Inputs(spark, odd).with_tables(source_files=Inputs(spark, together).table("source_files"))
+        _, rows = budgets.ingest_budget_files(inputs, f"{together}/output")
+        stored = {
+            ("budgets_updated", r"budget_\d{4}\.csv"): budget_lines(as_budget_rows(rows), inputs, breakdowns=True),
+            ("providers_updated", r"invoices\.csv"): invoices.refresh_invoices(inputs, f"{together}/output"),
+        }
+        for (event, pattern), rows in stored.items():
+            counts = Counter(organization for (organization,) in picked(rows, "organization_id"))
+            loaded = grouped(plain_csv.current(alone, pattern), itemgetter("organization_id"))
+            for organization, files in loaded.items():
+                expected.append(
+                    {"run_no": run_no, "organization_id": organization, "event": event}
+                    | {"file_names": ",".join(sorted(file["file_name"] for file in files))}
+                    | {"stored_rows": counts[organization], "clear_cache": event == "budgets_updated"}
+                )
+    assert_same_rows(queries.load_announcements(spark, odd), expected)
+
+
+def test_no_stop_or_rerun_loses_or_doubles_an_announcement(spark, inputs_of, output, stop_before):
+    first, second = (
+        inputs_of(source_files=[download("invoices.csv", invoice_csv(*[invoice_row()] * no), no, file_id=no)])
+        for no in (1, 2)
+    )
+    outbox = invoices.ANNOUNCEMENTS.table
+    with stop_before(invoices.INVOICES):
+        invoices.refresh_invoices(first, output)
+    assert not outbox.at(spark, output).exists()
+    invoices.refresh_invoices(first, output)
+    with stop_before(outbox):
+        invoices.refresh_invoices(second, output)
+    for inputs in (second, second, first):
+        invoices.refresh_invoices(inputs, output)
+    assert picked(outbox.at(spark, output).read(), "run_no", "stored_rows") == [(1, 1), (2, 2)]
+
+
 def test_a_term_accepted_without_an_id_has_failed(spark, output):
     terms = spark.createDataFrame([("7", "name", "Nou", "Nou", None)], TERM_COLUMNS)
     silent = SimpleNamespace(destination="test", send=lambda _: SimpleNamespace(status=200, body="{}", retry_after=0))

@@ -4,10 +4,11 @@ from types import SimpleNamespace
 
 import pytest
 
+from erari.filesystem import Folder
 from erari.sinks.exports import export_records, read_export
 from erari.sinks.tables import Table
 from erari.sources import lookups
-from erari.workspace import run_together, shared_folder, staged
+from erari.workspace import run_together, scratch_scope, shared_folder, staged
 from tests.comparing import picked
 
 TABLE = Table("things", key=["key"])
@@ -46,6 +47,23 @@ def test_many_loads_are_rewritten_as_one(spark, output, rows):
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 1
 
 
+def test_appended_batches_are_merged_and_a_replayed_one_adds_nothing(spark, output, rows, stop_before):
+    declared = Table("things", max_loads=3)
+    table = declared.at(spark, output)
+    table.append(spark.range(5000).selectExpr("0 AS key", "md5(id || '') AS text"), batch_id=0)
+    first_files = set(table.read().inputFiles())
+    for no in range(1, 8):
+        if no == 4:
+            with stop_before(declared):
+                table.append(rows((no, "lost")), no)
+        table.append(rows((no, "kept")), no)
+        table.append(rows((no, "replayed")), no)
+    assert picked(table.read().filter("key > 0"), "key", "batch_id", "text") == [(no, no, "kept") for no in range(1, 8)]
+    in_force = {Path(file).parent.name for file in table.read().inputFiles()}
+    assert len(in_force) <= 3 and first_files <= set(table.read().inputFiles())
+    assert {Path(load).name for load in table.expired_loads()} == {f"load={no}" for no in range(1, 10)} - in_force
+
+
 def test_a_partitioned_table_may_be_empty(spark, output, rows):
     table = Table("things", key=["key"], partition_by=["key"], schema="key int, text string").at(spark, output)
     assert table.replace(rows()).count() == table.read().count() == 0
@@ -66,6 +84,16 @@ def test_scratch_tables_lie_in_the_shared_folder(spark, rows):
     assert all(shared_folder(spark).removeprefix("file:") in file for file in staged(rows((1, "a"))).inputFiles())
 
 
+def test_a_scope_removes_its_own_scratch_and_no_other(spark, rows):
+    shared, kept = Folder(spark, shared_folder(spark)), staged(rows((1, "a")))
+    before = set(shared.names())
+    with scratch_scope(spark):
+        run_together(spark, lambda: staged(rows((2, "b"))))
+        assert set(shared.names()) > before
+    shared.remove_temporary()
+    assert set(shared.names()) == before and kept.count() == 1
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     assert shared_folder(SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "/shared"})) == "/shared"

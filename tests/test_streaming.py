@@ -3,11 +3,13 @@ from pathlib import Path
 
 import pytest
 
+from erari.filesystem import Folder
 from erari.invoices.sql import RUN_COUNTERS
 from erari.sources.inputs import Inputs
 from erari.sources.intake import MALFORMED_FILES
 from erari.streaming import jobs, queries, sql
 from erari.streaming.runner import read_stream
+from erari.workspace import shared_folder
 from tests import plain_csv
 from tests.building import read_table, write_table
 from tests.comparing import assert_same_rows, picked, sql_records
@@ -62,6 +64,8 @@ def test_shuffled_arrivals_and_a_stop_within_a_batch_change_nothing(spark, odd,
         arrivals = read_stream(spark, job.source, str(tmp_path / "arrivals"))
         job.start(arrivals, Inputs(spark, odd), output).awaitTermination()
 
+    scratch = Folder(spark, shared_folder(spark))
+    scratch_before = set(scratch.names())
     write_table(tmp_path / "arrivals" / "1.parquet", job.source, rows[::3])
     catch_up()
     write_table(tmp_path / "arrivals" / "2.parquet", job.source, rows[1::3] + rows[2::3])
@@ -74,6 +78,7 @@ def test_shuffled_arrivals_and_a_stop_within_a_batch_change_nothing(spark, odd,
     catch_up()
     wanted = expected(odd)
     assert_same_rows(job.table.at(spark, output).read().select(*wanted[0]), wanted)
+    assert set(scratch.names()) == scratch_before
 
 
 def test_invoice_batches_account_for_every_row(spark, odd, output):
