@@ -1,7 +1,7 @@
 """Toxicity scores from two Kneser-Ney bigram models, one of toxic documents and one of ordinary ones.
 
 A document's *margin* is the difference of its two log-likelihoods, divided by its length. A logistic
-curve, fitted to the examples, turns the margin into a score.
+curve, fitted to the examples, turns it into a score, allowing for the noise of a mean over few words.
 
 Rare expressions are smoothed through what the classes share. A word that is too rare to judge backs
 off to its stem, and failing that to one term for all other words. An unseen bigram backs off to its
@@ -29,10 +29,12 @@ _SEPARATORS = WHITE_SPACE + string.punctuation.encode()
 _AROUND_WORDS = "¡¿«»‘’“”„…"
 _STEM_LETTERS = 4
 _DISCOUNT = 0.75
-# Each toxic example names its most telling terms. Its n-th must have n times this G statistic (p = 0.001).
-_NAMED_TERMS = 3
+# A term is significant from this G statistic on (p = 0.001). A toxic example names its few most telling stems.
 _SIGNIFICANT = 10.83
-_RIDGE = 1e-6
+_NAMED_STEMS = 3
+# The margin of a one-word text beyond which more of it adds less and less to the score.
+_CLEAR_MARGIN = 0.2
+_RIDGE = 1e-4
 
 
 @dataclass(frozen=True)
@@ -44,24 +46,25 @@ class ToxicityModel:
     slope: float = 1.0
     intercept: float = 0.0
 
-    def margin(self, text: Column | str) -> Column:
-        """The mean log-likelihood ratio per word. A text without words is scored as one ordinary word."""
-        terms, log_ratios = self.terms, self.log_ratios
+    def score(self, text: Column | str) -> Column:
+        """From 0 to 1, how likely a whole text is toxic. Null or empty text scores as one without telling words."""
+        return 1 / (1 + F.exp(-(self.slope * self.evidence(text) + self.intercept)))
+
+    def evidence(self, text: Column | str) -> Column:
+        """How far a text's margin exceeds that of untelling words, in units of its noise and on a compressed scale."""
+        terms, log_ratios = self.terms, self.log_ratios - self.log_ratios[-1, -1]
 
         @F.arrow_udf("double")
-        def margins(texts: pa.Array) -> pa.Array:
+        def weigh(texts: pa.Array) -> pa.Array:
             found = []
             for part in arrays.text_slices(texts):
-                bigrams, counts = _bigrams(part, terms)
-                sums = np.bincount(arrays.row_numbers(counts), log_ratios.take(bigrams), len(counts))
-                found.append(np.where(counts > 0, sums / np.maximum(counts, 1), log_ratios[-1, -1]))
+                bigrams, words = _bigrams(part, terms)
+                totals = np.bincount(arrays.row_numbers(words), log_ratios.take(bigrams), len(words))
+                margins = totals / np.maximum(words, 1)
+                found.append(np.arcsinh(margins * np.sqrt(words) / _CLEAR_MARGIN))
             return pa.array(np.concatenate(found))
 
-        return margins(F.make_valid_utf8(text))
-
-    def score(self, text: Column | str) -> Column:
-        """From 0 to 1, how likely a whole text is toxic. It depends on nothing but the text, and is never null."""
-        return 1 / (1 + F.exp(-(self.slope * self.margin(text) + self.intercept)))
+        return weigh(F.make_valid_utf8(text))
 
 
 def fit_toxicity(
@@ -82,9 +85,9 @@ def fit_toxicity(
     terms = _telling_terms(examples, sizes["ordinary"], sizes["toxic"], max_terms) if all(sizes.values()) else ()
     ordinary, toxic = kneser_ney(_bigram_counts(examples, terms))
     model = ToxicityModel(terms, np.log(toxic / ordinary))
-    scored = examples.select(model.margin("text").alias("margin"), "toxic").toArrow()
-    scored = scored.sort_by([("margin", "ascending"), ("toxic", "ascending")])
-    slope, intercept = _logistic_fit(scored["margin"].to_numpy(), scored["toxic"].to_numpy())
+    scored = examples.select(model.evidence("text").alias("evidence"), "toxic").toArrow()
+    scored = arrays.sorted_by(scored, "evidence", "toxic")
+    slope, intercept = _logistic_fit(scored["evidence"].to_numpy(), scored["toxic"].to_numpy())
     return replace(model, slope=slope, intercept=intercept)
 
 
@@ -125,10 +128,10 @@ def _examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> Dat
 
 
 def _telling_terms(examples: DataFrame, ordinary: int, toxic: int, max_terms: int) -> tuple[str, ...]:
-    """The words and stems that best explain why examples are toxic.
+    """The stems that best explain why examples are toxic, and their words, as far as each is significant.
 
     Near copies of one toxic document make all its words look significant. As each example may name
-    only its best few terms, such a group adds next to none of its own.
+    only its best few stems, on ever more evidence, such a group adds next to none of its own.
     """
 
     @F.arrow_udf("array<string>")
@@ -137,16 +140,22 @@ def _telling_terms(examples: DataFrame, ordinary: int, toxic: int, max_terms: in
 
     uses = examples.select("doc_id", "toxic", F.explode(distinct_terms("text")).alias("term"))
     in_toxic, in_ordinary = F.count_if("toxic"), F.count_if(~F.col("toxic"))
-    evidence = F.when(in_toxic * ordinary > in_ordinary * toxic, _g_statistic(in_ordinary, ordinary, in_toxic, toxic))
-    significant = staged(uses.groupBy("term").agg(evidence.alias("evidence")).filter(F.col("evidence") >= _SIGNIFICANT))
-    best_first = [F.desc("evidence"), "term"]
+    strength = F.when(in_toxic * ordinary > in_ordinary * toxic, _g_statistic(in_ordinary, ordinary, in_toxic, toxic))
+    significant = staged(
+        uses.groupBy("term")
+        .agg((strength / _SIGNIFICANT).alias("strength"))
+        .filter(F.col("strength") >= 1)
+        .withColumn("stem", F.substring(F.substring_index("term", "-", 1), 1, _STEM_LETTERS))
+    )
     named = (
         uses.filter("toxic")
         .join(significant, "term")
-        .withColumn("rank", F.row_number().over(Window.partitionBy("doc_id").orderBy(*best_first)))
-        .filter((F.col("rank") <= _NAMED_TERMS) & (F.col("evidence") >= F.col("rank") * _SIGNIFICANT))
+        .groupBy("doc_id", "stem")
+        .agg(F.max("strength").alias("strength"))
+        .withColumn("rank", F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("strength"), "stem")))
+        .filter((F.col("rank") <= _NAMED_STEMS) & (2 * F.col("strength") >= F.col("rank") + 1))
     )
-    best = named.select("term", "evidence").distinct().orderBy(*best_first).limit(max_terms)
+    best = significant.join(named, "stem", "left_semi").orderBy(F.desc("strength"), "term").limit(max_terms)
     return tuple(row.term for row in best.collect())
 
 
@@ -203,9 +212,9 @@ def _bigrams(texts: pa.Array, terms: tuple[str, ...]) -> tuple[np.ndarray, np.nd
     return before * (other + 1) + current, words.counts
 
 
-def _logistic_fit(margins: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
+def _logistic_fit(evidence: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     """Slope and intercept by damped Newton steps. A light penalty keeps them finite if the classes separate."""
-    inputs, signs = np.column_stack([margins, np.ones(len(margins))]), np.where(toxic, 1.0, -1.0)
+    inputs, signs = np.column_stack([evidence, np.ones(len(evidence))]), np.where(toxic, 1.0, -1.0)
 
     def loss(weights: np.ndarray) -> float:
         return np.logaddexp(0, -signs * (inputs @ weights)).sum() + _RIDGE * weights @ weights / 2
