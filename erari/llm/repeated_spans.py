@@ -27,7 +27,17 @@ from pyspark.sql import functions as F
 
 from erari.llm import arrays
 from erari.llm.frames import releasing_shuffles, text_key, text_or_empty
-from erari.llm.shards import PARCELS, by_shard, census_counts, parcels, shard_count, take_census, unpacked, with_shard
+from erari.llm.shards import (
+    PARCELS,
+    by_shard,
+    census_counts,
+    forwarded,
+    parcels,
+    shard_count,
+    take_census,
+    unpacked,
+    with_shard,
+)
 from erari.llm.suffix_arrays import earliest_holders
 from erari.workspace import staged
 
@@ -89,7 +99,10 @@ def without_repeated_spans(documents: DataFrame, search: SpanSearch = SpanSearch
     def ask(rows: pa.Table, counts: pa.Table) -> pa.Table:
         shard = _Shard(rows, search)
         excerpts = shard.open_excerpts(census_counts(shard.excerpts["anchor"], shards, counts))
-        return parcels(rows, excerpts["anchor"] % shards, shard.questions(excerpts))
+        return parcels(rows, shards, excerpts["anchor"] % shards, shard.questions(excerpts))
+
+    def answer(received: pa.Table) -> pa.Table:
+        return parcels(received, shards, *_answers(*unpacked(received, search.question), search))
 
     def mark(rows: pa.Table, received: pa.Table) -> pa.Table:
         shard, is_count = _Shard(rows, search), pc.field("is_count")
@@ -97,8 +110,9 @@ def without_repeated_spans(documents: DataFrame, search: SpanSearch = SpanSearch
         return shard.spans(unpacked(received.filter(~is_count), search.answer)[0])
 
     questions = by_shard(pieces, shards).cogroup(by_shard(anchor_counts, shards)).applyInArrow(ask, PARCELS)
+    answers = by_shard(forwarded(questions, shards, search.question), shards).applyInArrow(answer, PARCELS)
     with releasing_shuffles(documents.sparkSession):
-        answers = staged(by_shard(questions, shards).applyInArrow(lambda got: _answers(got, search), PARCELS))
+        answers = staged(forwarded(answers, shards, search.answer))
         replies = anchor_counts.withColumn("is_count", F.lit(True)).union(answers.withColumn("is_count", F.lit(False)))
         spans = by_shard(pieces, shards).cogroup(by_shard(replies, shards)).applyInArrow(mark, _SPANS)
         in_order = F.sort_array(F.collect_set(F.struct("start", "end")))
@@ -217,9 +231,8 @@ def _identical(contents: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return same, arrays.run_heads(np.maximum.accumulate(same))
 
 
-def _answers(received: pa.Table, search: SpanSearch) -> pa.Table:
-    """An owner's reply: for each excerpt with repeated windows, a bit for every window."""
-    questions, senders = unpacked(received, search.question)
+def _answers(questions: np.ndarray, senders: np.ndarray, search: SpanSearch) -> tuple[np.ndarray, np.ndarray]:
+    """An owner's reply: for each excerpt with repeated windows, its sender and a bit for every window."""
     order = np.argsort(questions["doc_id"])
     questions, senders = questions.take(order), senders[order]
     same, is_first = _identical(questions["content"])
@@ -234,7 +247,7 @@ def _answers(received: pa.Table, search: SpanSearch) -> pa.Table:
     answers["start"] = questions["start"]
     answers["repeated"] = np.packbits(earliest[same] < questions["doc_id"][:, None], axis=1)
     has_repeats = answers["repeated"].any(axis=1)
-    return parcels(received, senders[has_repeats], answers.compress(has_repeats))
+    return senders[has_repeats], answers.compress(has_repeats)
 
 
 def _cut(text: str, spans: str) -> Column:

@@ -3,6 +3,10 @@
 A corpus has hundreds of n-grams or substrings for each document. As rows of their own they would
 take many times the room of the text, so all that one shard has for another travels in one
 compressed *parcel*, and answers come back by shard rather than by document.
+
+Among very many shards, two would have next to nothing for each other. So the shards are then laid
+out as a square, and a parcel goes through a relay that gathers what one row has for one other.
+Each shard then sends to the square root of their number, and parcels stay large.
 """
 
 import math
@@ -19,8 +23,12 @@ from erari.llm.frames import releasing_shuffles
 from erari.session import shuffle_partitions
 from erari.workspace import staged
 
-PARCELS = "shard int, sender int, records binary"
+PARCELS = "shard int, count int, content binary"
 
+_SHARDS_PER_TASK = 16
+_MOST_SHARDS_WITHOUT_RELAYS = 1024
+# Of a record in a parcel: its sender in the upper half, and its receiver in the lower.
+_ADDRESS = np.dtype("<i8")
 _TALLY = np.dtype([("key", "<u4"), ("count", "<u4")])
 _LARGEST_COUNT = 2**32 - 1
 
@@ -36,31 +44,33 @@ def with_shard(rows: DataFrame, shards: int, *keys: Column | str) -> DataFrame:
 
 
 def by_shard(rows: DataFrame, shards: int) -> GroupedData:
-    """Rows or parcels grouped by ``shard``, each shard in a task of its own."""
-    return rows.repartitionById(shards, "shard").groupBy("shard")
+    """Rows or parcels grouped by ``shard``. Tasks get equal numbers of shards, and work on one at a time."""
+    tasks = min(shards, max(shuffle_partitions(rows.sparkSession), math.ceil(shards / _SHARDS_PER_TASK)))
+    return rows.repartitionById(tasks, "shard").groupBy("shard")
 
 
-def parcels(sender: pa.Table, receivers: np.ndarray, records: np.ndarray) -> pa.Table:
-    """Pack records for their receiving shards. ``sender`` holds rows of the shard that sends them."""
-    order = np.argsort(receivers, kind="stable")
-    receivers, records = receivers[order], records.take(order)
-    starts = np.flatnonzero(run_heads(receivers))
-    compress = zstandard.ZstdCompressor(level=1).compress
-    return pa.table(
-        {
-            "shard": pa.array(receivers[starts], pa.int32()),
-            "sender": pa.repeat(sender["shard"][0], len(starts)),
-            "records": pa.array([compress(part.tobytes()) for part in np.split(records, starts)[1:]], pa.binary()),
-        }
-    )
+def parcels(sender: pa.Table, shards: int, receivers: np.ndarray, records: np.ndarray) -> pa.Table:
+    """Pack records for their receivers, to be :func:`forwarded`. ``sender`` holds rows of the shard that sends them."""
+    own, receivers = sender["shard"][0].as_py(), receivers.astype(np.int64)
+    side = math.isqrt(shards - 1) + 1
+    relays = own // side * side + receivers // side if shards > _MOST_SHARDS_WITHOUT_RELAYS else receivers
+    return _packed(relays, own << 32 | receivers, records)
+
+
+def forwarded(sent: DataFrame, shards: int, record: np.dtype) -> DataFrame:
+    """Parcels with the ``shard`` that they are for."""
+
+    def relay(received: pa.Table) -> pa.Table:
+        addresses, records = _opened(received, record)
+        return _packed(addresses & 0xFFFFFFFF, addresses, records)
+
+    return by_shard(sent, shards).applyInArrow(relay, PARCELS) if shards > _MOST_SHARDS_WITHOUT_RELAYS else sent
 
 
 def unpacked(received: pa.Table, record: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     """The records of some parcels, and the sender of each record."""
-    decompress = zstandard.ZstdDecompressor().decompress
-    parts = [decompress(part) for part in received["records"].to_pylist()]
-    counts = np.array([len(part) // record.itemsize for part in parts], np.int64)
-    return np.frombuffer(b"".join(parts), record), np.repeat(received["sender"].to_numpy(), counts)
+    addresses, records = _opened(received, record)
+    return records, addresses >> 32
 
 
 def take_census(rows: DataFrame, shards: int, hashes_of: Callable[[pa.Table], np.ndarray]) -> DataFrame:
@@ -73,18 +83,18 @@ def take_census(rows: DataFrame, shards: int, hashes_of: Callable[[pa.Table], np
 
     def ask(shard: pa.Table) -> pa.Table:
         keys, counts = np.unique(_census_keys(hashes_of(shard), shards), return_counts=True)
-        return parcels(shard, keys >> 32, _tallies(keys, counts))
+        return parcels(shard, shards, keys >> 32, _tallies(keys, counts))
 
     def answer(received: pa.Table) -> pa.Table:
         tallies, senders = unpacked(received, _TALLY)
         _, same = np.unique(tallies["key"], return_inverse=True)
         totals = np.bincount(same, tallies["count"])[same]
         repeated = totals > 1
-        return parcels(received, senders[repeated], _tallies(tallies["key"][repeated], totals[repeated]))
+        return parcels(received, shards, senders[repeated], _tallies(tallies["key"][repeated], totals[repeated]))
 
-    questions = by_shard(rows, shards).applyInArrow(ask, PARCELS)
+    questions = forwarded(by_shard(rows, shards).applyInArrow(ask, PARCELS), shards, _TALLY)
     with releasing_shuffles(rows.sparkSession):
-        return staged(by_shard(questions, shards).applyInArrow(answer, PARCELS))
+        return staged(forwarded(by_shard(questions, shards).applyInArrow(answer, PARCELS), shards, _TALLY))
 
 
 def census_counts(hashes: np.ndarray, shards: int, answers: pa.Table) -> np.ndarray:
@@ -107,3 +117,25 @@ def _tallies(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
     tallies = np.empty(len(keys), _TALLY)
     tallies["key"], tallies["count"] = keys, np.minimum(counts, _LARGEST_COUNT)
     return tallies
+
+
+def _packed(next_shards: np.ndarray, addresses: np.ndarray, records: np.ndarray) -> pa.Table:
+    order = np.argsort(next_shards, kind="stable")
+    starts = np.flatnonzero(run_heads(next_shards[order]))
+    parts, compress = np.split(order, starts)[1:], zstandard.ZstdCompressor(level=1).compress
+    contents = [compress(addresses[part].tobytes() + records.take(part).tobytes()) for part in parts]
+    return pa.table(
+        {
+            "shard": pa.array(next_shards[order[starts]], pa.int32()),
+            "count": pa.array(map(len, parts), pa.int32()),
+            "content": pa.array(contents, pa.binary()),
+        }
+    )
+
+
+def _opened(received: pa.Table, record: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    addresses, records, decompress = bytearray(), bytearray(), zstandard.ZstdDecompressor().decompress
+    for count, content in zip(received["count"].to_pylist(), map(decompress, received["content"].to_pylist())):
+        addresses += content[: count * _ADDRESS.itemsize]
+        records += content[count * _ADDRESS.itemsize :]
+    return np.frombuffer(addresses, _ADDRESS), np.frombuffer(records, record)

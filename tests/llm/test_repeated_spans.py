@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from erari.llm import queries
+from erari.llm import queries, shards
 from erari.llm.repeated_spans import SpanSearch, without_repeated_spans
 from erari.llm.suffix_arrays import common_prefixes, earliest_holders, suffix_array
 from tests.comparing import picked
@@ -57,11 +57,12 @@ def test_merged_shards_know_the_earliest_holder_of_every_window(texts, shard):
     "search",
     [
         SpanSearch(),
-        SpanSearch(piece_bytes=300, shard_bytes=30_000, array_bytes=500, crowd=3),
+        SpanSearch(piece_bytes=300, shard_bytes=15_000, array_bytes=500, crowd=3),
         SpanSearch(length=9, piece_bytes=1000, array_bytes=2000, crowd=20),
     ],
 )
-def test_odd_rows_and_common_passages_are_cut_as_by_brute_force(spark, search):
+def test_odd_rows_and_common_passages_are_cut_as_by_brute_force(spark, monkeypatch, search):
+    monkeypatch.setattr(shards, "_MOST_SHARDS_WITHOUT_RELAYS", 8)
     chance, passage = random.Random(0), prose(50, 25)
     rows = [row[:2] for row in odd_rows()]
     rows += [(100 + no, f"{prose(100 + no, no % 9)} {passage} {prose(200 + no, 5)}") for no in range(60)]
