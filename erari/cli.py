@@ -48,6 +48,7 @@ JOBS: dict[str, tuple[Callable, str]] = {
     "provider-counts": (providers.update_provider_counts, "store summaries for counting distinct providers"),
     "investment-index": (investments.extract_index, "list the detail files to download, the codes and the extra data"),
     "investment-documents": (investments.transform_projects, "export one JSON document per project"),
+    "investment-bodies": (investments.write_request_bodies, "export the documents with template and upload answers"),
     "investment-upserts": (investments.upsert_projects, "only create and update projects"),
     "investment-deletions": (investments.delete_projects, "only delete the projects that are no longer listed"),
     "plan-requests": (plans.write_requests, "export one JSON request per plan"),
@@ -72,6 +73,7 @@ _JOB_OPTIONS = {
     "bubble_years": ("--bubble-years", {"type": int, "nargs": "+", "help": "the years of the bubble chart"}),
     "collection_id": ("--collection-id", {"help": "the portal's collection for attachments"}),
     "page_size": ("--page-size", {"type": int, "help": "cut plans with more elements into several requests"}),
+    "answers": ("--answers", {"required": True, "help": "Parquet table of the portal's answers to the uploads"}),
     "run_no": ("--run-no", {"type": int, "help": "the run's number in announcements; by default the next"}),
     "template": (
         "--template",
@@ -144,6 +146,8 @@ def _job_arguments(inputs: Inputs, options: argparse.Namespace) -> dict:
     arguments = {name: value for name, value in vars(options).items() if name in _JOB_OPTIONS}
     if "kept_codes" in inspect.signature(options.job).parameters:
         arguments["kept_codes"] = files.kept_codes(inputs.spark, inputs.folder)
+    if "answers" in arguments:
+        arguments["answers"] = inputs.spark.read.parquet(options.answers)
     organizations = options.organizations and _organization_ids(inputs, options.organizations)
     return {"selection": Selection(organizations, options.years, options.plans), **arguments}
 

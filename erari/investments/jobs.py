@@ -4,7 +4,7 @@ The project table starts as a copy of the portal's ``stored_projects``. A run ch
 step and in a single load, so a stopped run has not changed it at all.
 """
 
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -130,18 +130,18 @@ def transform_projects(
 def write_request_bodies(
     inputs: Inputs,
     output: str,
-    answers_to: Callable[[DataFrame], DataFrame],
+    answers: DataFrame,
     template: str = BARE_TEMPLATE,
     selection: Selection = EVERYTHING,
     collection_id: str = DEFAULT_COLLECTION,
 ) -> DataFrame:
     """Write and return each project's ``body``: the template with its document and the answers to its uploads.
 
-    ``answers_to`` gets the manifest, and gives rows of ``documents.ATTACHMENT`` and ``documents.ANSWER``.
+    ``answers`` has the ``documents.ANSWER`` for each ``documents.ATTACHMENT`` of :func:`list_uploads`.
     A project with an upload that has no address is held back, and that upload is reported.
     """
     prepared = prepare(inputs, output, selection, collection_id)
-    files = staged(documents.with_answers(prepared.attachments, answers_to(prepared.attachments)))
+    files = staged(documents.with_answers(prepared.attachments, answers))
     unanswered = files.filter(F.isnull("url")).select(*documents.ATTACHMENT, "name")
     complete = prepared.documents(files, template).filter("is_complete")
     bodies, _ = run_together(

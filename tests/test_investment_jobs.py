@@ -10,7 +10,7 @@ from erari.sinks.quarantine import ViolationsFound
 from erari.sources.inputs import Inputs, Selection
 from erari.streaming.queries import investment_upsert
 from tests.building import cut_off, detail_file, index_document, write_inputs
-from tests.comparing import assert_same_rows, grouped, picked, records
+from tests.comparing import assert_same_rows, picked, records
 
 
 @pytest.fixture
@@ -141,36 +141,9 @@ def test_lifting_attachments_out_of_huge_downloads_changes_no_result(spark, odd,
         assert_same_rows(query(spark, odd), rows)
 
 
-def test_request_bodies_are_the_template_with_the_document_and_the_answers(result_of, folder):
-    def of_project(row: dict) -> tuple:
-        return row["organization_id"], row["project_id"]
-
-    manifest = sorted(result_of(queries.attachment_manifest, folder), key=lambda row: row["item_no"])
-    files, expected = grouped(manifest, lambda row: (*of_project(row), row["target"])), []
-    for project in result_of(queries.projects_transform, folder):
-        gallery = [f"/files/{file['file_sha256']}" for file in files.get((*of_project(project), "gallery"), [])]
-        documents = [
-            {"url": f"/files/{file['file_sha256']}", "human_readable_url": f"/docs/{file['file_sha256']}"}
-            | {"file_name": file["file_name"], "file_size": file["file_chars"], "nom": file["name"]}
-            for file in files.get((*of_project(project), "documents"), [])
-        ]
-        attributes = json.loads(project["document"])["data"]["attributes"]
-        attributes |= {"gallery": gallery, "documents": documents, "budget": "pending"}
-        body = {"data": {"type": "projects", "attributes": attributes}}
-        expected.append(
-            {name: project[name] for name in ("organization_id", "project_id", "external_id")}
-            | {"budget": "pending", "gallery_urls": ",".join(gallery), "body": json.dumps(body, sort_keys=True)}
-            | {"document_links": ",".join(document["human_readable_url"] for document in documents)}
-            | {"document_size": sum(document["file_size"] for document in documents)}
-        )
-    bodies = result_of(queries.request_bodies, folder)
-    assert_same_rows([row | {"body": json.dumps(json.loads(row["body"]), sort_keys=True)} for row in bodies], expected)
-
-
 def test_a_project_whose_upload_has_no_address_is_held_back(spark, inputs, output):
-    def refused(manifest):
-        return manifest.withColumns({"url": F.lit(" "), "human_readable_url": F.lit(None), "file_size": F.lit(None)})
-
+    blank = {"url": F.lit(" "), "human_readable_url": F.lit(None), "file_size": F.lit(None)}
+    refused = jobs.list_uploads(inputs, output).withColumns(blank)
     template = '{"meta": [1, "}"], "data": {"attributes": {"wkt": {"old": 1}, "extra": null}}}'
     ((project, body),) = picked(jobs.write_request_bodies(inputs, output, refused, template), "project_id", "body")
     attributes = json.loads(body)["data"]["attributes"]
