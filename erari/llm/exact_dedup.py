@@ -155,11 +155,8 @@ def _chained(entries: DataFrame) -> DataFrame:
 
 def _merged_across_pages(index: DataFrame) -> DataFrame:
     """Replace the figures of each page's copies by those of all pages."""
-    place = ["key", "page", "link"]
-    same_text = Window.partitionBy("key", "text")
-    groups = index.filter("is_head").select(
-        *place,
-        F.max("keep_id").over(same_text).alias("keep_id"),
-        F.sum("group_size").over(same_text).alias("group_size"),
-    )
-    return index.drop("keep_id", "group_size", "text").join(groups, place)
+    place, heads = ["key", "page", "link"], index.filter("is_head")
+    figures = F.max("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size")
+    groups = heads.groupBy("key", "text").agg(*figures)
+    of_place = heads.select(*place, "text").join(as_lookup(groups), ["key", "text"]).drop("text")
+    return index.drop("keep_id", "group_size", "text").join(of_place, place)

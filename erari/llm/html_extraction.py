@@ -22,6 +22,8 @@ _PATH_STEPS = 6
 # The share of a container's score that the next one around it gets. Above a half, two sections beat either alone.
 _PASSED_UP = 0.7
 _WEIGHT_OF_TAG = {"article": 3.0, "main": 1.5}
+# Enough for the container of a title to beat that of the text below it.
+_WEIGHT_OF_TITLE = 1.5
 # An article can be wrapped in a form, or in an element with a misleading name. It wins if the page has little else.
 _WEIGHT_IN_FURNITURE = 0.01
 
@@ -80,14 +82,8 @@ def winning_paths(pages: DataFrame, min_votes: int, min_share: float) -> DataFra
 def main_text(markup: str, paths: Sequence[str] = ()) -> str:
     """The text at the first of ``paths`` that the page has, or else in its best container."""
     page = parse(markup)
-    at_path = defaultdict(list)
-    for container in page.containers:
-        at_path[path_of(container)].append(container)
-    path = next((path for path in paths if path in at_path), None)
-    if path is None and (best := _best(_scores(page))):
-        path = path_of(best)
     texts, done = [], 0
-    for container in at_path[path]:
+    for container in _chosen(_scores(page), paths):
         end = len(page.blocks) if container.end is None else container.end
         blocks = page.blocks[max(done, container.first) : end]
         texts += [block.text for block in blocks if block.element.furniture is container.furniture]
@@ -104,6 +100,20 @@ def path_of(container: Element) -> str:
     return ">".join(reversed(steps))
 
 
+def _chosen(scores: dict[Element, float], paths: Sequence[str]) -> list[Element]:
+    """The containers at the chosen path, as parts of one article; or only the best, if the path tells none apart."""
+    at_path = defaultdict(dict)
+    for container, score in scores.items():
+        at_path[path_of(container)][container] = score
+    own_choice = [path_of(best)] if (best := _best(scores)) else []
+    matches = next((at_path[path] for path in [*paths, *own_choice] if path in at_path), None)
+    if not matches:
+        return []
+    best = max(matches, key=matches.get)
+    is_bare_column = best.step == best.tag and (best.tag == "td" or path_of(best).count(">") < 2)
+    return [best] if best.tag == "article" or is_bare_column else list(matches)
+
+
 def _scores(page: Page) -> dict[Element, float]:
     """Each container's characters outside links, with a share of those of the containers within it."""
     prose = dict.fromkeys(page.containers, 0.0)
@@ -112,11 +122,13 @@ def _scores(page: Page) -> dict[Element, float]:
     for container in reversed(page.containers[1:]):
         if container.furniture is container.parent.container.furniture:
             prose[container.parent.container] += _PASSED_UP * prose[container]
-    return {container: amount * _weight(container) for container, amount in prose.items()}
+    titled = {block.element.container for block in page.blocks if block.element.block.tag == "h1"}
+    return {container: amount * _weight(container, container in titled) for container, amount in prose.items()}
 
 
-def _weight(container: Element) -> float:
-    weight, furniture = _WEIGHT_OF_TAG.get(container.tag, 1.0), container.furniture
+def _weight(container: Element, has_title: bool) -> float:
+    usual = _WEIGHT_OF_TITLE if has_title and container.tag not in ("", "body") else 1.0
+    weight, furniture = _WEIGHT_OF_TAG.get(container.tag, usual), container.furniture
     if furniture is None:
         return weight
     in_form = furniture.tag == "form" and furniture is not container

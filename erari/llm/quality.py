@@ -239,8 +239,13 @@ def _character_histograms(texts: pa.Array) -> np.ndarray:
     classes = np.zeros(points.max(initial=127) + 1, np.uint8)
     for point in [*range(128), *np.unique(points[points > 127]).tolist()]:
         classes[point] = CHARACTER_CLASSES.index(character_class(chr(point)))
-    row_of = arrays.row_numbers(pc.utf8_length(texts.view(pa.large_string())).to_numpy())
-    return _histograms(row_of, classes.take(points), len(texts), len(CHARACTER_CLASSES))
+    offsets = arrays.offsets_of(pc.utf8_length(texts.view(pa.large_string())).to_numpy())
+    histograms = np.zeros((len(texts), len(CHARACTER_CLASSES)), np.int64)
+    for start in range(0, len(points), arrays.SLICE_BYTES):
+        end = start + arrays.SLICE_BYTES
+        row_of = arrays.row_numbers(np.diff(offsets.clip(start, end)))
+        histograms += _histograms(row_of, classes.take(points[start:end]), *histograms.shape)
+    return histograms
 
 
 def character_class(character: str) -> str:

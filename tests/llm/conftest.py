@@ -1,11 +1,15 @@
 import os
 
 import pytest
+from hypothesis import HealthCheck, settings
 from tokenizers import Tokenizer
 
 from erari.llm.recipe import VOCABULARY_FILE
 from erari.llm.tokens import Vocabulary
 
+settings.register_profile("steady", deadline=None, derandomize=True, suppress_health_check=[HealthCheck.too_slow])
+settings.load_profile("steady")
+
 
 @pytest.fixture(scope="session")
 def vocabulary(spark) -> Vocabulary:

@@ -41,6 +41,10 @@ def blog_page(no: int, article: str, thread: str) -> str:
         ("<main><section><p>First half</section><section><p>Second half</section></main>", "First half Second half"),
         ("<article><ul><li>a<li>b</ul><table><tr><td>c<td>d<tr><td>e</table></article>", "a b c d e"),
         ("<article><h1>Title</h1><div><div><div><p>A deeply nested body</article>", "Title A deeply nested body"),
+        ("<div><h1>Title</h1><div class=text><p>A body that is far longer", "Title A body that is far longer"),
+        ("<body><div><a>Home</a></div><div><p>The longest column</div><div>Legal</div>", "The longest column"),
+        ("<article>Teaser</article><article>The story itself</article>", "The story itself"),
+        ("<div class=part>The first and longer part</div><div class=part>End</div>", "The first and longer part End"),
         ("<form><nav>Menu</nav><div><p>All in a form</p></div></form>", "All in a form"),
         ("<div class='has-sidebar'><article><p>Still found</article></div>", "Still found"),
         ("<p>Cut off <a href='x", "Cut off"),

@@ -40,7 +40,7 @@ def encoder(vocabulary) -> Encoder:
     return Encoder(vocabulary, 2)
 
 
-@settings(max_examples=500, deadline=None)
+@settings(max_examples=500)
 @given(texts=st.lists(TEXTS, max_size=6))
 def test_chunk_by_chunk_gives_the_ids_of_the_whole_text(encoder, plain_ids, texts):
     assert encoded(encoder, texts) == [[*plain_ids(text), 2] for text in texts]
