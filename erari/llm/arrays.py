@@ -94,7 +94,10 @@ def text_slices(texts: pa.Array | pa.ChunkedArray, limit: int = SLICE_BYTES) ->
     """The texts in order, as binary arrays of about ``limit`` bytes. Null becomes empty."""
     for chunk in texts.chunks if isinstance(texts, pa.ChunkedArray) else [texts]:
         filled = chunk.cast(pa.large_binary()).fill_null(b"")
-        yield from (filled[rows] for rows in batches_of(pc.binary_length(filled).to_numpy() + 1, limit))
+        for rows in batches_of(pc.binary_length(filled).to_numpy() + 1, limit):
+            yield filled[rows]
+            # Arrow would otherwise hold on to what the work on this slice has freed.
+            pa.default_memory_pool().release_unused()
 
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from erari.operators.reshape import as_lookup
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def text_or_empty(text: Column | str = "text") -> Column:
@@ -42,6 +43,12 @@ def chosen_documents(documents: DataFrame, chosen: DataFrame) -> DataFrame:
     )
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Hand Python a few megabytes of text at a time, unless the session says how many. Its arrays are much larger."""
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "8m")
+
+
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark drop a query's shuffle files when its table is written, not at some later garbage collection."""

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from erari.llm.frames import limit_arrow_batches
 from erari.llm.html_blocks import COMMENT_WORDS, Element, Page, parse
 from erari.operators.reshape import as_lookup
 from erari.workspace import staged
@@ -39,6 +40,7 @@ def main_texts(pages: DataFrame, min_votes: int = 2, min_share: float = 0.2) ->
     a host do not vote and are cut on their own. Each repeated row votes and gets its result. Other
     columns are ignored.
     """
+    limit_arrow_batches(pages.sparkSession)
     pages = pages.select("page_id", "url", F.make_valid_utf8("html").alias("html"), host_of("url").alias("host"))
     paths = staged(winning_paths(pages, min_votes, min_share))
 

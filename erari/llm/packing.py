@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from erari.llm import arrays
-from erari.llm.frames import text_key
+from erari.llm.frames import limit_arrow_batches, text_key
 from erari.llm.shards import by_shard, with_shard
 from erari.llm.tokens import Encoder, Vocabulary
 from erari.workspace import staged_with_metrics
@@ -48,6 +48,7 @@ def token_pieces(documents: DataFrame, vocabulary: Vocabulary, end_id: int, capa
                     | {"piece": piece.astype(np.int32), "start": ends - lengths, "length": lengths, "ids": piece_ids}
                 )
 
+    limit_arrow_batches(documents.sparkSession)
     texts = documents.select(
         F.col("doc_id").cast("bigint"), text_key().alias("text_key"), F.make_valid_utf8("text").alias("text")
     )

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from erari.llm import arrays
-from erari.llm.frames import releasing_shuffles, wrapped
+from erari.llm.frames import limit_arrow_batches, releasing_shuffles, wrapped
 from erari.llm.words import Words, words_of
 from erari.workspace import staged
 
@@ -105,6 +105,7 @@ def language_references(documents: DataFrame, rules: QualityRules = QualityRules
                 counts = _corpus_counts(batch["text"][start:end], rules)
                 yield from counts.append_column("lang", pa.repeat(lang, len(counts))).to_batches()
 
+    limit_arrow_batches(documents.sparkSession)
     texts = documents.select(F.make_valid_utf8("text").alias("text"), F.coalesce("lang", F.lit("")).alias("lang"))
     counts = (
         texts.mapInArrow(count, "kind string, item string, count bigint, lang string")
@@ -152,6 +153,7 @@ def _reference(lang: str, tally: dict[str, dict[str, int]]) -> Reference:
 
 
 def _verdict(documents: DataFrame, rules: QualityRules, references: Sequence[Reference] | None) -> Column:
+    limit_arrow_batches(documents.sparkSession)
     references = language_references(documents, rules) if references is None else references
 
     @F.arrow_udf(_VERDICT)

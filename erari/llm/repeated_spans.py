@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erari.llm import arrays
-from erari.llm.frames import releasing_shuffles, text_key, text_or_empty
+from erari.llm.frames import limit_arrow_batches, releasing_shuffles, text_key, text_or_empty
 from erari.llm.shards import (
     PARCELS,
     by_shard,
@@ -91,6 +91,7 @@ def without_repeated_spans(documents: DataFrame, search: SpanSearch = SpanSearch
     Null text is empty. Rows with the same id take nothing from each other, and a row with a null id
     neither loses bytes nor causes a loss. Other columns are ignored.
     """
+    limit_arrow_batches(documents.sparkSession)
     texts = documents.select("doc_id", text_key().alias("text_key"), text_or_empty().cast("binary").alias("text"))
     shards = shard_count(texts, search.shard_bytes)
     pieces = with_shard(_pieces(texts, search), shards, "doc_id", "text_key", "start")

@@ -13,6 +13,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -21,6 +22,7 @@ from erari.llm import arrays
 
 _SLICE_BYTES = 4 << 20
 _MOST_KNOWN_CHUNKS = 1 << 20
+_MOST_KNOWN_BYTES = 32 << 20
 _BYTES_PER_CALL = 512
 
 
@@ -89,19 +91,27 @@ class Encoder:
         return np.array(ids, np.int32), np.array(counts, np.int64)
 
     def _by_chunks(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if len(self._chunks) > _MOST_KNOWN_CHUNKS or self._chunk_ids.nbytes > 16 * _SLICE_BYTES:
-            self._forget()
         data, offsets = arrays.flat_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         gaps = np.flatnonzero(_is_gap(data[2:])) + 2
         is_cut[gaps[_ends_word(data, gaps)]] = is_cut[offsets] = True
-        cuts, known = np.flatnonzero(is_cut), len(self._chunks)
-        chunks = pa.concat_arrays([self._chunks, arrays.binary_rows(data, cuts)]).dictionary_encode()
-        self._chunks = chunks.dictionary
-        self._chunk_ids = pa.concat_arrays([self._chunk_ids, self._ids_of_chunks(self._chunks[known:])])
-        ids, id_offsets = arrays.flat_bytes(self._chunk_ids.take(chunks.indices[known:]))
+        cuts = np.flatnonzero(is_cut)
+        chunks = arrays.binary_rows(data, cuts).dictionary_encode()
+        ids, id_offsets = arrays.flat_bytes(self._recalled(chunks.dictionary).take(chunks.indices))
         return ids.view(np.int32), np.diff(id_offsets[np.searchsorted(cuts, offsets)]) // 4
 
+    def _recalled(self, chunks: pa.Array) -> pa.Array:
+        """The ids of distinct chunks. Those not seen before are tokenized and remembered."""
+        if len(self._chunks) > _MOST_KNOWN_CHUNKS or self._chunk_ids.nbytes > _MOST_KNOWN_BYTES:
+            self._forget()
+        wanted_at, places = pc.index_in(self._chunks, chunks).fill_null(-1).to_numpy(), np.full(len(chunks), -1)
+        places[wanted_at[wanted_at >= 0]] = np.flatnonzero(wanted_at >= 0)
+        unseen = chunks.filter(places < 0)
+        places[places < 0] = len(self._chunks) + np.arange(len(unseen))
+        self._chunks = pa.concat_arrays([self._chunks, unseen])
+        self._chunk_ids = pa.concat_arrays([self._chunk_ids, self._ids_of_chunks(unseen)])
+        return self._chunk_ids.take(places)
+
     def _ids_of_chunks(self, chunks: pa.Array) -> pa.Array:
         """The ids of each chunk as one binary value.
 

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from erari.llm import arrays
+from erari.llm.frames import limit_arrow_batches
 from erari.llm.words import WHITE_SPACE, Words, words_of
 from erari.operators.reshape import union_all
 from erari.workspace import staged, staged_with_metrics
@@ -79,6 +80,7 @@ def fit_toxicity(
     several texts with one id the greatest is used. Equal texts count once. Without examples of both
     classes, or without a telling term, every text gets the same score: the share of toxic examples.
     """
+    limit_arrow_batches(documents.sparkSession)
     examples, sizes = staged_with_metrics(
         _examples(documents, labels, max_examples), ordinary=F.count_if(~F.col("toxic")), toxic=F.count_if("toxic")
     )

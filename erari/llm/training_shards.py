@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from erari.filesystem import Folder
 from erari.llm import arrays
-from erari.llm.frames import releasing_shuffles, text_key
+from erari.llm.frames import limit_arrow_batches, releasing_shuffles, text_key
 from erari.llm.shards import by_shard, shard_count
 from erari.llm.tokens import Encoder, Vocabulary
 from erari.operators.ordered import id_range, with_running_totals
@@ -116,6 +116,7 @@ def write_shards(
     if target.has(MANIFEST):
         raise FileExistsError(f"{folder} already holds a finished set of shards.")
     dtype = "<u2" if max(vocabulary.size - 1, layout.end_id) < 2**16 else "<u4"
+    limit_arrow_batches(spark)
     with releasing_shuffles(spark):
         stream = staged(_token_stream(documents, vocabulary, layout, dtype, block_bytes), compression="zstd")
         sizes = stream.groupBy("block").agg(F.sum("length").alias("length"))
