@@ -20,7 +20,6 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +27,7 @@ from pyspark.sql import functions as F
 from erari.llm import arrays
 from erari.llm.frames import chosen_documents, releasing_shuffles, text_key
 from erari.llm.shards import by_shard, census_counts, shard_count, take_census, with_shard
-from erari.llm.words import words_of
+from erari.llm.words import shingle_sets
 from erari.operators.components import smallest_connected
 from erari.operators.reshape import as_lookup, union_all
 from erari.workspace import staged, staged_with_metrics
@@ -102,7 +101,7 @@ def _sets(documents: DataFrame, join: JaccardJoin) -> DataFrame:
     above, below = join.ratio
 
     def describe(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        shingles, sizes = _shingle_sets(rows["text"], join.ngram)
+        shingles, sizes = shingle_sets(rows["text"], join.ngram)
         counts, offsets = census_counts(shingles, shards, answers), arrays.offsets_of(sizes)
         shared = np.diff(arrays.offsets_of(counts > 1)[offsets])
         keys, columns = [None] * len(rows), [None] * len(rows)
@@ -117,28 +116,12 @@ def _sets(documents: DataFrame, join: JaccardJoin) -> DataFrame:
             .append_column("columns", pa.array(columns, pa.list_(pa.int64())))
         )
 
-    answers = take_census(texts, shards, lambda rows: _shingle_sets(rows["text"], join.ngram)[0])
+    answers = take_census(texts, shards, lambda rows: shingle_sets(rows["text"], join.ngram)[0])
     schema = "doc_id bigint, text_key bigint, size bigint, set_key binary, columns array<bigint>"
     sets = by_shard(texts, shards).cogroup(by_shard(answers, shards)).applyInArrow(describe, schema)
     return staged(sets.withColumn("row", F.monotonically_increasing_id()))
 
 
-def _shingle_sets(texts: pa.ChunkedArray, ngram: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted, distinct n-gram hashes of text after text, and how many each text has."""
-    sets = []
-    for part in arrays.text_slices(texts):
-        words = words_of(pc.ascii_lower(part.view(pa.large_string())))
-        # A text that is too short is filled up with zeros, and so has its whole sequence as one shingle.
-        starts = arrays.offsets_of(np.maximum(words.counts, ngram))
-        padded = np.zeros(starts[-1], np.uint64)
-        padded[arrays.ranges(starts[:-1], words.counts)] = words.hashes()
-        shingles = arrays.scramble(arrays.window_hashes(padded, ngram))
-        for (start, end), count in zip(pairwise(starts.tolist()), words.counts.tolist()):
-            own = np.sort(shingles[start : end - ngram + 1 if count else start])
-            sets.append(own[arrays.run_heads(own)])
-    return np.concatenate(sets), np.array([len(own) for own in sets], np.int64)
-
-
 def _components(matrix: DataFrame, rows: DataFrame, join: JaccardJoin) -> DataFrame:
     """``(row, component)`` for those of the chosen ``rows`` of the matrix that may have a link."""
     entries = staged(_shared_prefix_entries(matrix.join(rows, "row", "left_semi"), join))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from erari.llm import arrays
 from erari.llm.frames import limit_arrow_batches
-from erari.llm.words import WHITE_SPACE, Words, words_of
+from erari.llm.words import WHITE_SPACE, Words, shingle_sets, words_of
 from erari.operators.reshape import union_all
 from erari.workspace import staged, staged_with_metrics
 
@@ -30,6 +30,7 @@ _SEPARATORS = WHITE_SPACE + string.punctuation.encode()
 _AROUND_WORDS = "¡¿«»‘’“”„…"
 _STEM_LETTERS = 4
 _DISCOUNT = 0.75
+_COPY_NGRAM, _FINGERPRINTS = 4, 3
 # A term is significant from this G statistic on (p = 0.001). A toxic example names its few most telling stems.
 _SIGNIFICANT = 10.83
 _NAMED_STEMS = 3
@@ -77,8 +78,8 @@ def fit_toxicity(
     at most ``max_terms`` terms. That bounds all that is broadcast or collected.
 
     Null ids and labels are ignored, as are other columns. An id labelled both ways is toxic, and of
-    several texts with one id the greatest is used. Equal texts count once. Without examples of both
-    classes, or without a telling term, every text gets the same score: the share of toxic examples.
+    several texts with one id the greatest is used. Copies within a class count once. Without examples
+    of both classes, or without a telling term, every text gets the same score: the share of toxic ones.
     """
     limit_arrow_batches(documents.sparkSession)
     examples, sizes = staged_with_metrics(
@@ -119,21 +120,41 @@ def _examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> Dat
         labelled.filter(F.col("toxic") == toxic).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
         for toxic in (False, True)
     )
-    return (
+    return _without_copies(
         documents.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")
         .groupBy("doc_id", "toxic")
         .agg(F.max(F.make_valid_utf8("text")).alias("text"))
-        .groupBy("text")
-        .agg(F.max("toxic").alias("toxic"), F.min("doc_id").alias("doc_id"))
     )
 
 
+def _without_copies(examples: DataFrame) -> DataFrame:
+    """Thin out each class's groups of copies and near copies, which are no independent evidence.
+
+    Near copies mostly agree in their least and greatest shingle hash, and hardly any differ under several hashes.
+    """
+
+    @F.arrow_udf("array<bigint>")
+    def fingerprints(texts: pa.Array) -> pa.Array:
+        shingles, sizes = shingle_sets(texts, _COPY_NGRAM)
+        starts, sums = arrays.offsets_of(sizes)[:-1][sizes > 0], np.zeros((len(sizes), _FINGERPRINTS), np.uint64)
+        for no in range(_FINGERPRINTS):
+            shingles = arrays.scramble(shingles)
+            sums[sizes > 0, no] = np.minimum.reduceat(shingles, starts) + np.maximum.reduceat(shingles, starts)
+        return pa.ListArray.from_arrays(_FINGERPRINTS * np.arange(len(sizes) + 1), sums.ravel().view(np.int64))
+
+    examples = examples.withColumn("fingerprints", fingerprints("text"))
+    for no in range(_FINGERPRINTS):
+        alike = Window.partitionBy("toxic", F.col("fingerprints")[no]).orderBy("doc_id")
+        examples = examples.withColumn("turn", F.row_number().over(alike)).filter(F.col("turn") == 1)
+    return examples.drop("fingerprints", "turn")
+
+
 def _telling_terms(examples: DataFrame, ordinary: int, toxic: int, max_terms: int) -> tuple[str, ...]:
     """The stems that best explain why examples are toxic, and their words, as far as each is significant.
 
-    Near copies of one toxic document make all its words look significant. As each example may name
-    only its best few stems, on ever more evidence, such a group adds next to none of its own.
+    Among many terms some look significant by chance. As each example may name only its best few
+    stems, on ever more evidence, next to none of those get in.
     """
 
     @F.arrow_udf("array<string>")

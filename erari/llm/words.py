@@ -1,5 +1,6 @@
 """Words: the runs of characters between ASCII white space, unless other separators are named."""
 
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -9,7 +10,7 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from erari.llm.arrays import binary_rows, flat_bytes, offsets_of, true_runs
+from erari.llm import arrays
 
 WHITE_SPACE = b" \t\n\v\f\r"
 
@@ -35,9 +36,26 @@ class Words(NamedTuple):
 def words_of(texts: pa.Array, separators: bytes = WHITE_SPACE) -> Words:
     """Split texts without nulls into words. The vocabulary is binary."""
     nothing, space = pa.scalar(b"", pa.large_binary()), pa.scalar(separators[:1], pa.large_binary())
-    data, offsets = flat_bytes(pc.binary_join_element_wise(texts.cast(pa.large_binary()), nothing, space))
+    data, offsets = arrays.flat_bytes(pc.binary_join_element_wise(texts.cast(pa.large_binary()), nothing, space))
     raw = data.tobytes()
-    starts, ends = true_runs(np.frombuffer(raw.translate(bytes(byte not in separators for byte in range(256))), bool))
+    in_word = np.frombuffer(raw.translate(bytes(byte not in separators for byte in range(256))), bool)
+    starts, ends = arrays.true_runs(in_word)
     letters = np.frombuffer(raw.translate(None, separators), np.uint8)
-    words = binary_rows(letters, offsets_of(ends - starts)).dictionary_encode()
+    words = arrays.binary_rows(letters, arrays.offsets_of(ends - starts)).dictionary_encode()
     return Words(words.dictionary, words.indices.to_numpy(), np.diff(np.searchsorted(starts, offsets)))
+
+
+def shingle_sets(texts: pa.Array | pa.ChunkedArray, ngram: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted, distinct n-gram hashes of text after text, and how many each has. A to Z are lower-cased."""
+    sets = []
+    for part in arrays.text_slices(texts):
+        words = words_of(pc.ascii_lower(part.view(pa.large_string())))
+        # A text that is too short is filled up with zeros, and so has its whole sequence as one shingle.
+        starts = arrays.offsets_of(np.maximum(words.counts, ngram))
+        padded = np.zeros(starts[-1], np.uint64)
+        padded[arrays.ranges(starts[:-1], words.counts)] = words.hashes()
+        shingles = arrays.scramble(arrays.window_hashes(padded, ngram))
+        for (start, end), count in zip(pairwise(starts.tolist()), words.counts.tolist()):
+            own = np.sort(shingles[start : end - ngram + 1 if count else start])
+            sets.append(own[arrays.run_heads(own)])
+    return np.concatenate(sets), np.array([len(own) for own in sets], np.int64)

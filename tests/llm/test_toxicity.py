@@ -9,7 +9,7 @@ import pytest
 from erari.llm import queries
 from erari.llm.toxicity import fit_toxicity, kneser_ney
 from tests.comparing import picked, records
-from tests.llm.corpora import documents_of, odd_rows, prose, stored_rows
+from tests.llm.corpora import documents_of, edited, odd_rows, prose, stored_rows
 
 LABELS = "doc_id bigint, toxic int"
 
@@ -62,6 +62,14 @@ def test_an_unseen_form_is_caught_by_its_stem_and_odd_rows_are_scored(spark):
     assert {doc_id for doc_id, score in scored if score >= 0.7} == {*range(100, 300, 4), 999}
 
 
+def test_near_copies_of_one_toxic_text_do_not_make_its_other_words_toxic(spark):
+    # The insult is made up for this test.
+    rows = [(no, f"{prose(no, 40)} {'zorq' * (no < 8)}") for no in range(100)]
+    rows += [(100 + no, f"{edited(prose(500, 600), 1, no)} zorq") for no in range(100)]
+    labels = spark.createDataFrame([(doc_id, int(text.endswith("zorq"))) for doc_id, text in rows], LABELS)
+    assert fit_toxicity(documents_of(spark, rows), labels).terms == ("zorq", "zorq-")
+
+
 @pytest.mark.parametrize("labels, expected", [([], 0.5), ([(1, 0)], 0), ([(1, 0), (2, 0), (3, 0), (4, 1)], 0.25)])
 def test_without_evidence_every_text_gets_the_share_of_toxic_examples(spark, labels, expected):
     documents = documents_of(spark, [(no, prose(no, no)) for no in range(5)])
