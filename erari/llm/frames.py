@@ -57,4 +57,6 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        # Of several uses that overlap, only the one that switched it on switches it off.
+        if before != "true":
+            spark.conf.set(_SHUFFLE_CLEANUP, before)
