@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from erari.llm import arrays
 from erari.llm.frames import limit_arrow_batches, releasing_shuffles, wrapped
 from erari.llm.words import Words, words_of
-from erari.workspace import staged
+from erari.workspace import staged, staged_with_metrics
 
 CHARACTER_CLASSES = ("letter", "capital", "digit", "space", "punctuation", "symbol", "control")
 # The marks of ordinary sentences. Other ASCII marks count as symbols.
@@ -34,6 +34,8 @@ _AROUND_WORDS = string.punctuation + "¡¿«»‘’“”„…"
 
 # A document's share of a character class is tallied in so many steps, to find the median.
 _SHARE_STEPS = 500
+# No rarer word counts as common, so at most 10,000 words of a language are ranked.
+_RAREST_COMMON_WORD = 1e-4
 
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _VERDICT = (
@@ -112,20 +114,9 @@ def language_references(documents: DataFrame, rules: QualityRules = QualityRules
         .groupBy("lang", "kind", "item")
         .agg(F.sum("count").alias("count"))
     )
-    kind, of_kind = F.col("kind"), Window.partitionBy("lang", "kind")
-    # Cutting all kinds at one rank lets Spark drop the rare words before it shuffles them. No other kind is as long.
-    ranked = counts.withColumn("rank", F.row_number().over(of_kind.orderBy(F.desc("count"), "item")))
     with releasing_shuffles(documents.sparkSession):
-        counts = staged(ranked.filter(F.col("rank") <= max(rules.common_words, _SHARE_STEPS + 1)))
-    totals = counts.filter(kind == "total")
-    least = max(rules.min_reference_words, rules.min_reference_share * (totals.agg(F.sum("count")).first()[0] or 0), 1)
-    medians = (
-        counts.filter(kind.isin(*CHARACTER_CLASSES))
-        .groupBy("lang", F.lit("character"), "kind")
-        .agg(F.percentile(F.col("item").try_cast("int"), 0.5, F.col("count")))
-    )
-    words = counts.filter(kind.isin("word", "total") & (F.col("rank") <= rules.common_words)).drop("rank")
-    summaries = words.union(medians).join(totals.filter(F.col("count") >= least), "lang", "left_semi")
+        counts, corpus = staged_with_metrics(counts, words=F.sum(F.when(F.col("kind") == "total", F.col("count"))))
+    summaries = _summaries(counts, corpus["words"] or 0, rules)
     tallies: dict[str, dict[str, dict[str, float]]] = {}
     for lang, kind_name, item, amount in sorted(summaries.collect()):
         tallies.setdefault(lang, {}).setdefault(kind_name, {})[item] = amount
@@ -142,6 +133,25 @@ def jensen_shannon_distances(histograms: np.ndarray, shares: Sequence[float]) ->
     return np.sqrt(np.maximum(entropy((own + other) / 2) - (entropy(own) + entropy(other)) / 2, 0))
 
 
+def _summaries(counts: DataFrame, corpus_words: int, rules: QualityRules) -> DataFrame:
+    """Of the languages that are large enough: the total, the commonest words, and each class's median share."""
+    kind, count = F.col("kind"), F.col("count")
+    least = max(rules.min_reference_words, rules.min_reference_share * corpus_words, 1)
+    totals = counts.filter((kind == "total") & (count >= least)).select("lang", count.alias("total"))
+    counts = counts.join(staged(totals), "lang")
+    words = (
+        counts.filter(kind.isin("word", "total") & (count >= _RAREST_COMMON_WORD * F.col("total")))
+        .withColumn("rank", F.row_number().over(Window.partitionBy("lang", "kind").orderBy(count.desc(), "item")))
+        .filter(F.col("rank") <= rules.common_words)
+    )
+    medians = (
+        counts.filter(kind.isin(*CHARACTER_CLASSES))
+        .groupBy("lang", F.lit("character"), "kind")
+        .agg(F.percentile(F.col("item").try_cast("int"), 0.5, count))
+    )
+    return words.select("lang", "kind", "item", "count").union(medians)
+
+
 def _reference(lang: str, tally: dict[str, dict[str, int]]) -> Reference:
     characters, words, total = tally["character"], tally.get("word", {}), tally["total"]["words"]
     return Reference(
