@@ -32,6 +32,7 @@ from erari.llm.shards import (
     by_shard,
     census_counts,
     forwarded,
+    hops,
     parcels,
     shard_count,
     take_census,
@@ -39,6 +40,7 @@ from erari.llm.shards import (
     with_shard,
 )
 from erari.llm.suffix_arrays import earliest_holders
+from erari.operators.reshape import union_all
 from erari.workspace import staged
 
 _EXCERPT = np.dtype([("start", "i8"), ("windows", "i8"), ("doc_id", "i8"), ("anchor", "u8")])
@@ -97,23 +99,13 @@ def without_repeated_spans(documents: DataFrame, search: SpanSearch = SpanSearch
     pieces = with_shard(_pieces(texts, search), shards, "doc_id", "text_key", "start")
     anchor_counts = take_census(pieces, shards, lambda rows: _Shard(rows, search).excerpts["anchor"])
 
-    def ask(rows: pa.Table, counts: pa.Table) -> pa.Table:
-        shard = _Shard(rows, search)
-        excerpts = shard.open_excerpts(census_counts(shard.excerpts["anchor"], shards, counts))
-        return parcels(rows, shards, excerpts["anchor"] % shards, shard.questions(excerpts))
-
-    def answer(received: pa.Table) -> pa.Table:
-        return parcels(received, shards, *_answers(*unpacked(received, search.question), search))
-
     def mark(rows: pa.Table, received: pa.Table) -> pa.Table:
         shard, is_count = _Shard(rows, search), pc.field("is_count")
         shard.open_excerpts(census_counts(shard.excerpts["anchor"], shards, received.filter(is_count)))
         return shard.spans(unpacked(received.filter(~is_count), search.answer)[0])
 
-    questions = by_shard(pieces, shards).cogroup(by_shard(anchor_counts, shards)).applyInArrow(ask, PARCELS)
-    answers = by_shard(forwarded(questions, shards, search.question), shards).applyInArrow(answer, PARCELS)
     with releasing_shuffles(documents.sparkSession):
-        answers = staged(forwarded(answers, shards, search.answer))
+        answers = union_all(_inquiry(pieces, anchor_counts, shards, search, turn) for turn in range(hops(shards)))
         replies = anchor_counts.withColumn("is_count", F.lit(True)).union(answers.withColumn("is_count", F.lit(False)))
         spans = by_shard(pieces, shards).cogroup(by_shard(replies, shards)).applyInArrow(mark, _SPANS)
         in_order = F.sort_array(F.collect_set(F.struct("start", "end")))
@@ -125,6 +117,26 @@ def without_repeated_spans(documents: DataFrame, search: SpanSearch = SpanSearch
     )
 
 
+def _inquiry(pieces: DataFrame, anchor_counts: DataFrame, shards: int, search: SpanSearch, turn: int) -> DataFrame:
+    """Send excerpts to their owners and stage the answers.
+
+    Parcels that are shuffled twice take twice the room, so then half of the owners are asked in each ``turn``.
+    """
+
+    def ask(rows: pa.Table, counts: pa.Table) -> pa.Table:
+        shard = _Shard(rows, search)
+        excerpts = shard.open_excerpts(census_counts(shard.excerpts["anchor"], shards, counts))
+        excerpts = excerpts.compress(excerpts["anchor"] % shards * hops(shards) // shards == turn)
+        return parcels(rows, shards, excerpts["anchor"] % shards, shard.questions(excerpts))
+
+    def answer(received: pa.Table) -> pa.Table:
+        return parcels(received, shards, *_answers(*unpacked(received, search.question), search))
+
+    questions = by_shard(pieces, shards).cogroup(by_shard(anchor_counts, shards)).applyInArrow(ask, PARCELS)
+    answers = by_shard(forwarded(questions, shards, search.question), shards).applyInArrow(answer, PARCELS)
+    return staged(forwarded(answers, shards, search.answer))
+
+
 def _pieces(texts: DataFrame, search: SpanSearch) -> DataFrame:
     """Texts cut into overlapping pieces, such that each window lies in exactly one."""
     last_window = F.length("text") - search.length

@@ -49,11 +49,16 @@ def by_shard(rows: DataFrame, shards: int) -> GroupedData:
     return rows.repartitionById(tasks, "shard").groupBy("shard")
 
 
+def hops(shards: int) -> int:
+    """How often a parcel is shuffled on its way."""
+    return 2 if shards > _MOST_SHARDS_WITHOUT_RELAYS else 1
+
+
 def parcels(sender: pa.Table, shards: int, receivers: np.ndarray, records: np.ndarray) -> pa.Table:
     """Pack records for their receivers, to be :func:`forwarded`. ``sender`` holds rows of the shard that sends them."""
     own, receivers = sender["shard"][0].as_py(), receivers.astype(np.int64)
     side = math.isqrt(shards - 1) + 1
-    relays = own // side * side + receivers // side if shards > _MOST_SHARDS_WITHOUT_RELAYS else receivers
+    relays = own // side * side + receivers // side if hops(shards) > 1 else receivers
     return _packed(relays, own << 32 | receivers, records)
 
 
@@ -64,7 +69,7 @@ def forwarded(sent: DataFrame, shards: int, record: np.dtype) -> DataFrame:
         addresses, records = _opened(received, record)
         return _packed(addresses & 0xFFFFFFFF, addresses, records)
 
-    return by_shard(sent, shards).applyInArrow(relay, PARCELS) if shards > _MOST_SHARDS_WITHOUT_RELAYS else sent
+    return by_shard(sent, shards).applyInArrow(relay, PARCELS) if hops(shards) > 1 else sent
 
 
 def unpacked(received: pa.Table, record: np.dtype) -> tuple[np.ndarray, np.ndarray]:
