@@ -34,6 +34,8 @@ _COPY_NGRAM, _FINGERPRINTS = 4, 3
 # A term is significant from this G statistic on (p = 0.001). A toxic example names its few most telling stems.
 _SIGNIFICANT = 10.83
 _NAMED_STEMS = 3
+# With many examples even a slight difference is significant, so a term must also be this much likelier in toxic ones.
+_LEAST_RATE_RATIO = 2
 # The margin of a one-word text beyond which more of it adds less and less to the score.
 _CLEAR_MARGIN = 0.2
 _RIDGE = 1e-4
@@ -163,7 +165,8 @@ def _telling_terms(examples: DataFrame, ordinary: int, toxic: int, max_terms: in
 
     uses = examples.select("doc_id", "toxic", F.explode(distinct_terms("text")).alias("term"))
     in_toxic, in_ordinary = F.count_if("toxic"), F.count_if(~F.col("toxic"))
-    strength = F.when(in_toxic * ordinary > in_ordinary * toxic, _g_statistic(in_ordinary, ordinary, in_toxic, toxic))
+    stands_out = in_toxic * ordinary > _LEAST_RATE_RATIO * in_ordinary * toxic
+    strength = F.when(stands_out, _g_statistic(in_ordinary, ordinary, in_toxic, toxic))
     significant = staged(
         uses.groupBy("term")
         .agg((strength / _SIGNIFICANT).alias("strength"))
