@@ -5,23 +5,27 @@ rolling hash of all turns up to it. A conversation whose last hash is an earlier
 is such a snapshot, and an anti-join drops it. The maximal conversations are then rendered.
 
 The rolling hash is the sum of 120-bit hashes of position, role and text. Sums can be taken block by
-block, so no conversation has to fit a task.
+block, so no conversation has to fit a task. All this works on digests; the texts are shuffled only
+to bring the turns of a conversation together.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from erari.llm.frames import text_or_empty
+from erari.llm.frames import releasing_shuffles, text_or_empty
 from erari.operators.ordered import with_running_totals
-from erari.operators.reshape import as_lookup
+from erari.operators.reshape import as_lookup, union_all
 from erari.workspace import staged
 
 # Turns are numbered and summed in blocks of 2**10.
 _BLOCK_BITS = 10
+_DIGEST_BYTES = 16
 _LANES = ("low", "high")
 _HEX_DIGITS_PER_LANE = 15
+_PLACE = ["conversation", "place"]
+_PART = ["conversation", "part"]
 
 
 @dataclass(frozen=True)
@@ -31,81 +35,115 @@ class ChatTemplate:
     start: str = "<|im_start|>"
     end: str = "<|im_end|>"
     trained_roles: tuple[str, ...] = ("assistant",)
-    # A longer conversation is rendered as several rows, so that no value grows without bound.
-    turns_per_part: int = 1024
 
 
-def maximal_conversations(turns: DataFrame) -> DataFrame:
-    """The turns of conversations that no other one begins with: ``conv_id``, ``position`` (from 0), ``role``, ``text``.
+def maximal_conversations(turns: DataFrame, turns_per_part: int = 1024) -> DataFrame:
+    """The conversations that no other one begins with: ``conv_id``, ``part`` and ``turns``, a list of (role, text).
+
+    One of more than ``turns_per_part`` turns comes as several parts, from 0, so that no list grows without bound.
 
     Rows are ``(conv_id, turn, role, text)``; other columns are ignored. Only the order of ``turn``
     matters, with null first and ties by role and text. Of equal conversations the smallest id stays.
     Repeated rows count once. Null text is empty, a null role is ``unknown``, and all turns with a
-    null ``conv_id`` are one conversation, with the smallest id.
+    null ``conv_id`` are one conversation, with the smallest id. No turns give no rows.
     """
-    numbered = staged(_numbered(turns))
-    digest = F.sha2(F.concat_ws(":", "position", F.length("role"), "role", "text"), 256)
-    lanes = {
-        lane: F.conv(F.substring("digest", 1 + no * _HEX_DIGITS_PER_LANE, _HEX_DIGITS_PER_LANE), 16, 10).cast("dec(19)")
-        for no, lane in enumerate(_LANES)
-    }
-    hashed = numbered.select("conversation", "position", "is_last", digest.alias("digest")).withColumns(lanes)
-    block = F.shiftright("position", _BLOCK_BITS)
-    summed = with_running_totals(hashed, ["conversation"], "position", block, {lane: F.col(lane) for lane in _LANES})
-    prefix = F.struct("position", *((F.col(f"{lane}_below") + F.col(lane)).alias(lane) for lane in _LANES))
-    prefixes = staged(summed.select("conversation", "is_last", prefix.alias("prefix")))
-    wholes = prefixes.filter("is_last").groupBy("prefix").agg(F.min("conversation").alias("conversation"))
-    continued = prefixes.filter(~F.col("is_last")).select("prefix").distinct()
-    maximal = wholes.join(continued, "prefix", "left_anti")
-    kept = numbered.join(as_lookup(maximal), "conversation", "left_semi")
-    return kept.select("conversation.conv_id", "position", "role", "text")
+    if turns_per_part < 1:
+        raise ValueError("A part has at least one turn.")
+    said = _said(turns)
+    with releasing_shuffles(turns.sparkSession):
+        numbered = staged(_numbered(said)).withColumn("part", F.floor(F.col("position") / turns_per_part).cast("int"))
+        openings = numbered.filter(F.col("position") % turns_per_part == 0).select(*_PART)
+        kept = staged(openings.join(as_lookup(_maximal(numbered)), "conversation", "left_semi"))
+        # Only the turns of long conversations need to look up their part, so this table is mostly small or empty.
+        later = staged(numbered.filter(F.col("part") > 0).select(*_PLACE, "digest", "part"))
+    in_order = F.sort_array(F.collect_set(F.struct("place.turn", "place.role", "text")))
+    return (
+        said.join(later, [*_PLACE, "digest"], "left")
+        .fillna({"part": 0})
+        .groupBy(*_PART)
+        .agg(F.transform(in_order, lambda turn: turn.dropFields("turn")).alias("turns"))
+        .join(kept, _PART, "left_semi")
+        .select("conversation.conv_id", "part", "turns")
+    )
 
 
-def rendered(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+def rendered(conversations: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Render the result of :func:`maximal_conversations`: ``conv_id``, ``part``, ``n_turns``, ``text``, ``loss_spans``.
 
     The spans, in code points from 0, cover what the trained roles say and their end marks. A mark
     of the template inside a turn is broken by a space, so that no text can forge a turn.
     """
 
-    def harmless(name: str) -> Column:
-        value = F.col(name)
+    def harmless(value: Column) -> Column:
         for mark in (template.start, template.end):
             value = F.replace(value, F.lit(mark), F.lit(f"{mark[:1]} {mark[1:]}"))
         return value
 
-    body = F.concat(harmless("text"), F.lit(template.end))
-    piece = F.concat(F.lit(template.start), harmless("role"), F.lit("\n"), body, F.lit("\n"))
-    end = F.sum(F.length("piece")).over(Window.partitionBy("conv_id", "part").orderBy("position")) - 1
-    span = F.struct((F.col("end") - F.col("said")).alias("start"), "end")
-    return (
-        turns.select(
-            "conv_id",
-            "position",
-            F.floor(F.col("position") / template.turns_per_part).cast("int").alias("part"),
-            piece.alias("piece"),
-            F.when(F.col("role").isin(*template.trained_roles), F.length(body)).alias("said"),
-        )
-        .withColumn("end", end)
-        .groupBy("conv_id", "part")
-        .agg(
-            F.count("*").alias("n_turns"),
-            F.array_join(F.sort_array(F.collect_list(F.struct("position", "piece")))["piece"], "").alias("text"),
-            F.sort_array(F.collect_list(F.when(F.col("said").isNotNull(), span))).alias("loss_spans"),
+    def piece(turn: Column) -> Column:
+        return F.struct(
+            F.concat(F.lit(template.start), harmless(turn.role), F.lit("\n")).alias("head"),
+            F.concat(harmless(turn.text), F.lit(f"{template.end}\n")).alias("body"),
+            turn.role.isin(*template.trained_roles).alias("trained"),
         )
+
+    def with_piece(before: Column, piece: Column) -> Column:
+        start = before.length + F.length(piece.head)
+        length = start + F.length(piece.body)
+        span = F.struct(start.alias("start"), (length - 1).alias("end"))
+        spans = F.when(piece.trained, F.concat(before.spans, F.array(span))).otherwise(before.spans)
+        return F.struct(length.alias("length"), spans.alias("spans"))
+
+    no_spans = F.array().cast("array<struct<start: bigint, end: bigint>>")
+    nothing = F.struct(F.lit(0).cast("bigint").alias("length"), no_spans.alias("spans"))
+    return conversations.select("conv_id", "part", F.transform("turns", piece).alias("pieces")).select(
+        "conv_id",
+        "part",
+        F.size("pieces").cast("bigint").alias("n_turns"),
+        F.array_join(F.transform("pieces", lambda piece: F.concat(piece.head, piece.body)), "").alias("text"),
+        F.aggregate("pieces", nothing, with_piece).spans.alias("loss_spans"),
     )
 
 
-def _numbered(turns: DataFrame) -> DataFrame:
-    """Distinct turns with their ``position``. The id goes into a struct, where null equals null in a join."""
-    role, text = F.coalesce("role", F.lit("unknown")).alias("role"), text_or_empty().alias("text")
-    distinct = turns.select(F.struct("conv_id").alias("conversation"), F.struct("turn", role, text).alias("said"))
-    block = F.coalesce(F.shiftright(F.col("said.turn").cast("bigint"), _BLOCK_BITS), F.lit(-(2**63)))
-    counted = with_running_totals(staged(distinct.distinct()), ["conversation"], "said", block, {"turns": F.lit(1)})
-    return counted.select(
-        "conversation",
+def _said(turns: DataFrame) -> DataFrame:
+    """Turns with a ``digest`` of role and text. Id and turn go into structs, where null equals null in a join."""
+    role, text = F.coalesce("role", F.lit("unknown")), text_or_empty()
+    digest = F.unhex(F.sha2(F.concat_ws(":", F.length(role), role, text), 256))
+    return turns.select(
+        F.struct("conv_id").alias("conversation"),
+        F.struct("turn", role.alias("role")).alias("place"),
+        F.substring(digest, 1, _DIGEST_BYTES).alias("digest"),
+        text.alias("text"),
+    )
+
+
+def _numbered(said: DataFrame) -> DataFrame:
+    """Distinct turns with their ``position``, and without their texts. These are read only where they break a tie."""
+    digests = staged(said.drop("text").distinct())
+    tied = staged(digests.groupBy(*_PLACE).count().filter(F.col("count") > 1))
+    tied_turns = staged(said.join(tied, _PLACE, "left_semi").distinct())
+    distinct = union_all([digests.join(tied, _PLACE, "left_anti"), tied_turns])
+    block = F.coalesce(F.shiftright(F.col("place.turn").cast("bigint"), _BLOCK_BITS), F.lit(-(2**63)))
+    ordered = distinct.withColumn("order", F.struct("place", "text"))
+    return with_running_totals(ordered, ["conversation"], "order", block, {"turns": F.lit(1)}).select(
+        *_PLACE,
+        "digest",
         F.col("turns_below").alias("position"),
         (F.col("turns_below") + 1 == F.col("group_turns")).alias("is_last"),
-        "said.role",
-        "said.text",
     )
+
+
+def _maximal(numbered: DataFrame) -> DataFrame:
+    """The first ``conversation`` that ends at each rolling hash from which no conversation goes on."""
+    placed = F.sha2(F.concat_ws(":", "position", F.hex("digest")), 256)
+    lanes = {
+        lane: F.conv(F.substring("placed", 1 + no * _HEX_DIGITS_PER_LANE, _HEX_DIGITS_PER_LANE), 16, 10).cast("dec(19)")
+        for no, lane in enumerate(_LANES)
+    }
+    hashed = numbered.select("conversation", "position", "is_last", placed.alias("placed")).withColumns(lanes)
+    block = F.shiftright("position", _BLOCK_BITS)
+    summed = with_running_totals(hashed, ["conversation"], "position", block, {lane: F.col(lane) for lane in _LANES})
+    prefix = F.struct("position", *((F.col(f"{lane}_below") + F.col(lane)).alias(lane) for lane in _LANES))
+    prefixes = staged(summed.select("conversation", "is_last", prefix.alias("prefix")))
+    wholes = prefixes.filter("is_last").groupBy("prefix").agg(F.min("conversation").alias("conversation"))
+    continued = prefixes.filter(~F.col("is_last")).select("prefix").distinct()
+    return wholes.join(continued, "prefix", "left_anti").select("conversation")
