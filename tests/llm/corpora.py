@@ -3,6 +3,7 @@
 import random
 from collections.abc import Iterable
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -68,3 +69,10 @@ def documents_of(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
 def stored_rows(folder: str, table: str, *columns: str) -> list[tuple]:
     rows = pq.read_table(f"{folder}/{table}.parquet", columns=list(columns)).to_pylist()
     return [tuple(row.values()) for row in rows]
+
+
+def sql_rows(statement: str, folder: str, table: str) -> list[dict]:
+    """The result of DuckDB SQL over one table of a folder."""
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{folder}/{table}.parquet").create_view(table)
+        return connection.sql(statement).to_arrow_table().to_pylist()
