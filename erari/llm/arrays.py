@@ -116,3 +116,11 @@ def binary_rows(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 def sorted_by(rows: pa.Table, *columns: str) -> pa.Table:
     return rows.sort_by([(name, "ascending") for name in columns])
+
+
+def groups_of(rows: pa.RecordBatch | pa.Table, column: str) -> Iterator[tuple[pa.Scalar, pa.RecordBatch | pa.Table]]:
+    """Each value of a column without nulls, in ascending order, with its rows."""
+    rows, done = rows.sort_by(column), 0
+    for group in pc.value_counts(rows[column]):
+        yield group["values"], rows.slice(done, group["counts"].as_py())
+        done += group["counts"].as_py()

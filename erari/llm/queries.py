@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from erari.llm import recipe
 from erari.llm.chat import maximal_conversations, rendered
+from erari.llm.collocations import best_collocations
 from erari.llm.exact_dedup import exact_copies
 from erari.llm.html_extraction import main_texts
 from erari.llm.jaccard import JaccardJoin, similarity_classes
+from erari.llm.language_id import learn_profiles, with_language
 from erari.llm.quality import quality_report
 from erari.llm.repeated_spans import without_repeated_spans
 from erari.llm.tables import corpus_table
@@ -79,3 +81,16 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's class under a Jaccard similarity of at least 0.85 between sets of four-word shingles."""
     join = JaccardJoin(ngram=4, threshold=0.85)
     return similarity_classes(corpus_table(spark, folder, "documents"), join).drop("text_key")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's likeliest language. A quarter of the ids is held out, so that the profiles can be tested."""
+    documents = corpus_table(spark, folder, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+    profiles = learn_profiles(documents.filter(~held_out))
+    return with_language(documents.select("doc_id", held_out.alias("held_out"), "text"), profiles).drop("text")
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2,000 phrases of two to five words that hold together best, among those seen 100 times."""
+    return best_collocations(corpus_table(spark, folder, "documents"))

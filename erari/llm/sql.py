@@ -42,3 +42,41 @@ SELECT own.doc_id, coalesce(size, 0) AS n_shingles, min(other.doc_id) AS compone
 FROM texts own JOIN reachable USING (node) LEFT JOIN sizes USING (node) JOIN texts other ON other.node = reached
 GROUP BY own.node, own.doc_id, size
 """
+
+COLLOCATIONS = r"""
+WITH
+pieces AS (
+    SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words
+    FROM (SELECT coalesce(lang, 'und') AS lang,
+                 unnest(regexp_split_to_array(
+                     translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[.,;:!?\x0A-\x0D]'
+                 )) AS piece
+          FROM documents)
+),
+frequent AS MATERIALIZED (
+    SELECT lang, words[start:start + size - 1] AS words, count(*) AS f
+    FROM (SELECT lang, words, size, unnest(range(1, len(words) - size + 2)) AS start
+          FROM (SELECT *, unnest(range(1, 6)) AS size FROM pieces))
+    GROUP BY ALL HAVING count(*) >= 100
+),
+totals AS (SELECT lang, sum(len(words)) AS n FROM pieces GROUP BY lang),
+contained AS (
+    SELECT lang, words[start:start + size - 1] AS words, max(f) AS longer_f
+    FROM (SELECT *, unnest(range(1, len(words) - size + 2)) AS start
+          FROM (SELECT *, unnest(range(2, len(words))) AS size FROM frequent))
+    GROUP BY ALL
+),
+weakest AS (
+    SELECT c.lang, array_to_string(c.words, ' ') AS phrase, c.f AS a, one.f AS l, other.f AS r, CAST(n AS BIGINT) AS n,
+           CAST(1000 * n * c.f // (CAST(one.f AS HUGEINT) * other.f) AS BIGINT) AS score
+    FROM (SELECT *, unnest(range(1, len(words))) AS cut
+          FROM frequent LEFT JOIN contained USING (lang, words) WHERE coalesce(longer_f, 0) < f) c
+    JOIN frequent one ON one.lang = c.lang AND one.words = c.words[1:cut]
+    JOIN frequent other ON other.lang = c.lang AND other.words = c.words[cut + 1:]
+    JOIN totals ON totals.lang = c.lang
+    QUALIFY row_number() OVER (PARTITION BY c.lang, phrase ORDER BY score, cut) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM weakest QUALIFY rank <= 2000
+"""
