@@ -4,6 +4,9 @@ Values are held as ``VARIANT``, which tells a string from a number and an absent
 one. The ``as_`` functions give null for a value of any other type than the one asked for.
 """
 
+import re
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,7 +29,7 @@ def parsed(json_text: Column | str) -> Column:
     Spark stops reading after the first value, so the text is parsed inside a list whose second
     element must come out intact. Its quick parser refuses very long strings, so whatever it refuses
     is read again by :func:`parsed_as`. One value holds 128 MB; larger texts need that function with
-    a type that has several, or :func:`without_strings`.
+    a type that has several, or :func:`parsed_apart`.
     """
     values = as_list(F.try_parse_json(F.concat(F.lit("["), json_text, F.lit(f',"{_END_MARK}"]'))))
     quickly = F.get(values, F.when(F.get(values, 1).try_cast("string") == _END_MARK, 0))
@@ -41,23 +44,49 @@ def parsed_as(json_text: Column | str, data_type: str) -> Column:
     return F.get(F.get(intact, 0)["values"], 0)
 
 
-def strings_under(json_text: Column | str, key: str) -> Column:
-    """All strings that a JSON text has under a plain key, at any depth, in order. The text is not parsed."""
-    literals = F.regexp_extract_all(json_text, F.lit(_string_member(key)), 1)
-    return F.transform(literals, lambda literal: parsed_as(literal, "string"))
+def parsed_apart(json_text: Column, key: str, holders: Callable[[Column], Column]) -> Column:
+    """The ``document`` of a JSON text that is too large for one value, and the bulky strings ``lifted`` out of it.
+
+    ``holders`` lists the objects of a document whose string under ``key`` is bulky. In its place
+    stands its number, from 0, in the list ``lifted``. All else stays as it is, also under that key.
+
+    The text is first parsed with a number for every string under the key. That shows which of them
+    lie in the holders, and it is then parsed again with the others put back.
+    """
+    spellings = "".join(rf"(?:{re.escape(letter)}|\\u(?i:{ord(letter):04x}))" for letter in key)
+    string_member = rf'(?<!\\)"{spellings}"[ \t\n\r]*+:[ \t\n\r]*+({_STRING})'
+
+    def numbered(no: Column) -> Column:
+        return F.format_string('"%d"', no)
+
+    def take_apart(between: Column, literals: Column) -> Column:
+        def parsed_with(values: Column) -> Column:
+            members = F.transform(values, lambda value: F.concat(F.lit(f'"{key}":'), value))
+            return _once(F.concat_ws("", F.flatten(F.zip_with(between, members, lambda a, b: F.array(a, b)))), parsed)
+
+        def without(bulky: Column) -> Column:
+            values = F.concat(
+                F.transform(bulky, lambda no: _placed(no, numbered(no))),
+                F.transform(F.array_except(numbers, bulky), lambda no: _placed(no, literals[no])),
+            )
+            lifted = F.transform(literals, lambda literal: parsed_as(literal, "string"))
+            return F.struct(parsed_with(F.sort_array(values)["value"]).alias("document"), lifted.alias("lifted"))
 
+        numbers = F.transform(literals, lambda _, no: no)
+        held = _once(parsed_with(F.transform(numbers, numbered)), holders)
+        return _once(F.array_compact(F.transform(held, lambda it: as_string(member(it, key)).try_cast("int"))), without)
 
-def without_strings(json_text: Column | str, key: str) -> Column:
-    """The text with ``{"lifted": n}`` in place of the n-th, from 0, of its :func:`strings_under` a key."""
+    cut = F.array(F.split(json_text, string_member), F.regexp_extract_all(json_text, F.lit(string_member), 1))
+    return _once(cut, lambda both: take_apart(both[0], both[1]))
 
-    def after_reference(piece: Column, no: Column) -> Column:
-        return F.concat(F.when(no > 0, F.format_string(f'"{key}":{{"lifted":%d}}', no - 1)).otherwise(""), piece)
 
-    return F.array_join(F.transform(F.split(json_text, _string_member(key)), after_reference), "")
+def _placed(no: Column, value: Column) -> Column:
+    return F.struct(no.alias("no"), value.alias("value"))
 
 
-def _string_member(key: str) -> str:
-    return rf'(?<!\\)"{key}"[ \t\n\r]*+:[ \t\n\r]*+({_STRING})'
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.get(F.transform(F.array(value), lambda it: use(it)), 0)
 
 
 def member(value: Column, path: str) -> Column:

@@ -9,16 +9,11 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from erari.functions.json_values import as_list, as_string, as_text, json_record, member
+from erari.functions.json_values import as_list, as_text, json_record, member
 from erari.functions.text import is_blank
-from erari.investments.content import ATTACHMENT_TEXT_KEY, PROJECT
+from erari.investments.content import ATTACHMENT_KEYS, PROJECT, TARGET_KEYS, attachment_text
 from erari.operators.reshape import with_costly_column
 
-GALLERY, DOCUMENTS = "gallery", "documents"
-# The source lists that feed each of the portal's two collections, in order.
-TARGET_KEYS = {GALLERY: ("imagen_principal", "imagenes_i_documents", "imagenes"), DOCUMENTS: ("documents",)}
-ATTACHMENT_KEYS = tuple(key for keys in TARGET_KEYS.values() for key in keys)
-
 _DESCRIBED_BY = {"file_name": "filename", "name": "nom", "attachment_id": "id", "attachment_code": "codi"}
 
 
@@ -42,7 +37,7 @@ def set_apart(downloads: DataFrame, kept_keys: Collection[str] = ()) -> DataFram
         "file_texts": F.col("files.file_text"),
         "detail": F.transform_values("detail", emptied),
     }
-    listed = with_costly_column(downloads, "files", F.concat(*map(_files_for, TARGET_KEYS)))
+    listed = with_costly_column(downloads, "files", F.concat(*(_files_for(it, kept_keys) for it in TARGET_KEYS)))
     return listed.withColumns(columns).drop("files", "lifted")
 
 
@@ -61,10 +56,10 @@ def manifest(projects: DataFrame, collection_id: str) -> DataFrame:
     return projects.select(*PROJECT, F.inline("attached")).withColumn("collection_id", F.lit(collection_id))
 
 
-def _files_for(target: str) -> Column:
+def _files_for(target: str, kept_keys: Collection[str]) -> Column:
     def files_under(key: str) -> Column:
         files = F.coalesce(as_list(F.col("detail")[key]), F.array())
-        return F.transform(files, lambda file: _as_given(key, file))
+        return F.transform(files, lambda file: _as_given(key, file, may_be_lifted=key not in kept_keys))
 
     def numbered(file: Column, position: Column) -> Column:
         download = ["organization_id", "file_name", F.unix_micros("fetched_at")]
@@ -82,10 +77,9 @@ def _files_for(target: str) -> Column:
     return F.transform(F.filter(listed, lambda file: ~is_blank(file.file_text)), numbered)
 
 
-def _as_given(key: str, file: Column) -> Column:
-    lifted = F.get("lifted", F.try_variant_get(file, f"$.{ATTACHMENT_TEXT_KEY}.lifted", "int"))
+def _as_given(key: str, file: Column, may_be_lifted: bool) -> Column:
     return F.struct(
         F.lit(key).alias("source_key"),
         *(member(file, source).alias(name) for name, source in _DESCRIBED_BY.items()),
-        F.coalesce(as_string(member(file, ATTACHMENT_TEXT_KEY)), lifted).alias("file_text"),
+        attachment_text(file, may_be_lifted).alias("file_text"),
     )

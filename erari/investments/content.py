@@ -18,9 +18,8 @@ from erari.functions.json_values import (
     as_text,
     member,
     parsed,
+    parsed_apart,
     parsed_as,
-    strings_under,
-    without_strings,
 )
 from erari.operators.reshape import with_costly_column
 from erari.sources.downloads import FILE_KEY
@@ -34,7 +33,12 @@ ENTRIES_PATH = "items[0].llistaobres2"
 NEW_DETAIL_PATH, NEW_SUFFIX = "items[0].detallobrainv[0]", "-new.json"
 OLD_DETAIL_PATH, OLD_SUFFIX = "items[0].detallobre2[0]", ".json"
 EXTRA_KEYS = ("element", "import", "nom_servei_gestor", "tipus", "tipus_projecte")
-ATTACHMENT_TEXT_KEY = "content"
+
+GALLERY, DOCUMENTS = "gallery", "documents"
+# The source lists that feed each of the portal's two collections, in order, and the key of their elements' text.
+TARGET_KEYS = {GALLERY: ("imagen_principal", "imagenes_i_documents", "imagenes"), DOCUMENTS: ("documents",)}
+ATTACHMENT_KEYS = tuple(key for keys in TARGET_KEYS.values() for key in keys)
+_TEXT_KEY = "content"
 
 # An index that is too large for one value is read with a value for each entry.
 _INDEX_BY_ENTRY = "struct<items: array<struct<llistaobres2: array<variant>>>>"
@@ -102,24 +106,36 @@ def listing(projects: DataFrame) -> DataFrame:
     )
 
 
-def with_detail(details: DataFrame, is_wanted: KeyTest | None = None) -> DataFrame:
+def with_detail(details: DataFrame, is_wanted: KeyTest | None = None, whole_keys: Collection[str] = ()) -> DataFrame:
     """Replace each download's JSON text by the wanted keys of its ``detail`` object; null if it is unreadable.
 
     Most of a download's bytes are attachments, and dropping them here keeps them out of every
-    shuffle. Those of a huge download are in ``lifted``; see :func:`without_strings`.
+    shuffle. The texts in a huge download's attachment lists, other than ``whole_keys``, are moved to
+    ``lifted``; :func:`attachment_text` finds them either way. Nothing else depends on the size.
     """
-    document, is_new = F.col("document"), F.col("file_name").endswith(NEW_SUFFIX)
-    detail = as_object(F.when(is_new, member(document, NEW_DETAIL_PATH)).otherwise(member(document, OLD_DETAIL_PATH)))
+
+    def detail_of(document: Column) -> Column:
+        is_new = F.col("file_name").endswith(NEW_SUFFIX)
+        return F.when(is_new, member(document, NEW_DETAIL_PATH)).otherwise(member(document, OLD_DETAIL_PATH))
+
+    def attachments_of(document: Column) -> Column:
+        lists = (as_list(member(detail_of(document), key)) for key in ATTACHMENT_KEYS if key not in whole_keys)
+        return F.flatten(F.array_compact(F.array(F.array().cast("array<variant>"), *lists)))
+
+    text = F.col("raw_json")
+    whole = F.struct(parsed(text).alias("document"), F.lit(None).cast("array<string>").alias("lifted"))
+    apart = F.when(F.octet_length(text) > _LARGEST_WHOLE_DOWNLOAD, parsed_apart(text, _TEXT_KEY, attachments_of))
+    detail = as_object(detail_of(F.col("document")))
     if is_wanted:
         detail = F.map_filter(detail, lambda key, _: is_wanted(key))
-    huge = F.when(F.octet_length("raw_json") > _LARGEST_WHOLE_DOWNLOAD, F.col("raw_json"))
-    documents = details.withColumns(
-        {
-            "document": parsed(F.coalesce(without_strings(huge, ATTACHMENT_TEXT_KEY), "raw_json")),
-            "lifted": strings_under(huge, ATTACHMENT_TEXT_KEY),
-        }
-    )
-    return with_costly_column(documents, "detail", detail).drop("raw_json", "document")
+    documents = details.select("*", F.inline(F.array(apart.otherwise(whole)))).drop("raw_json")
+    return with_costly_column(documents, "detail", detail).drop("document")
+
+
+def attachment_text(file: Column, may_be_lifted: bool) -> Column:
+    """The text of an element of an attachment list of :func:`with_detail`; null unless it is a string."""
+    given = as_string(member(file, _TEXT_KEY))
+    return F.nvl2("lifted", F.get("lifted", given.try_cast("int")), given) if may_be_lifted else given
 
 
 def worth_parsing(details: DataFrame) -> DataFrame:

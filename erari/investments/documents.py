@@ -22,8 +22,7 @@ from erari.functions.json_values import (
     parsed_as,
 )
 from erari.functions.text import is_blank, or_empty
-from erari.investments.attachments import DOCUMENTS, GALLERY
-from erari.investments.content import PROJECT, value
+from erari.investments.content import DOCUMENTS, GALLERY, PROJECT, value
 from erari.investments.fields import plain_text, table_cells, term_links
 from erari.investments.form import DATE, LOCALIZED, PLUGIN, TYPE_LABEL_UID, VOCABULARY, Form, field_list
 from erari.investments.vocabularies import BY_EXTERNAL_ID, TERM_KEY

@@ -89,10 +89,11 @@ def prepare(inputs: Inputs, output: str, selection: Selection, collection_id: st
     """Parse each JSON text once, report what is wrong, add missing terms and list the attachments."""
     spark, form, known_keys = inputs.spark, Form.read(inputs), inputs.lookups.source_keys
     custom_fields = inputs.table("custom_fields")
+    shown_lists = source_keys([field for field in form.fields if field not in form.plain_fields])
     entries, downloads = run_together(
         spark,
         lambda: _read_index(inputs, selection),
-        lambda: _read_downloads(selection.of(inputs.table("investment_details")), kept_keys=source_keys(form.fields)),
+        lambda: _read_downloads(selection.of(inputs.table("investment_details")), kept_keys=shown_lists),
     )
     latest = content.latest_of(downloads.drop("file_texts"))
     files = staged(content.paired_files(content.listed_projects(entries), latest))
@@ -230,7 +231,8 @@ def _read_index(inputs: Inputs, selection: Selection) -> DataFrame:
 def _read_downloads(
     details: DataFrame, is_wanted: content.KeyTest | None = None, kept_keys: Collection[str] = ()
 ) -> DataFrame:
-    return staged(attachments.set_apart(content.with_detail(content.worth_parsing(details), is_wanted), kept_keys))
+    downloads = content.with_detail(content.worth_parsing(details), is_wanted, kept_keys)
+    return staged(attachments.set_apart(downloads, kept_keys))
 
 
 def _project_table(inputs: Inputs, output: str) -> StoredTable:

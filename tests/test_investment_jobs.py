@@ -9,7 +9,7 @@ from erari.investments import content, jobs, quality, queries
 from erari.sinks.quarantine import ViolationsFound
 from erari.sources.inputs import Inputs, Selection
 from erari.streaming.queries import investment_upsert
-from tests.building import cut_off, detail_file, index_document, write_inputs
+from tests.building import CUSTOM_FIELDS, cut_off, detail_file, index_document, write_inputs
 from tests.comparing import assert_same_rows, picked, records
 
 
@@ -135,12 +135,34 @@ def test_valid_json_is_read_in_any_session_however_long_its_strings(spark, tmp_p
 
 
 def test_lifting_attachments_out_of_huge_downloads_changes_no_result(spark, odd, result_of, monkeypatch):
-    expected = {query: result_of(query, odd) for query in (queries.attachment_manifest, queries.violations)}
+    checked = (queries.attachment_manifest, queries.violations, queries.projects_transform)
+    expected = {query: result_of(query, odd) for query in checked}
     monkeypatch.setattr(content, "_LARGEST_WHOLE_DOWNLOAD", 0)
     for query, rows in expected.items():
         assert_same_rows(query(spark, odd), rows)
 
 
+def test_a_document_is_the_same_with_a_small_and_a_huge_attachment(spark, inputs_of, output):
+    tasks = [{"content": "hello"}, {"documents": [{"content": "0"}], "note": '"content": "quoted"'}]
+    shown, forged = [{"content": "U0hPV04="}], [{"content": {"lifted": 0}}, {"content": 0}, {"content": "1"}]
+    texts = {"1": "QUJD", "2": "QUJD" * 8_500_000}
+    details = [
+        detail_file(f"{no}-new.json", {"tasques": tasks, "imagenes": shown, "documents": [*forged, {"KEY": text}]})
+        for no, text in texts.items()
+    ]
+    inputs = inputs_of(
+        investment_index=[index_document({"id": 1}, {"id": 2})],
+        investment_details=[it | {"raw_json": it["raw_json"].replace("KEY", "c\\u006Fntent")} for it in details],
+        custom_fields=[*CUSTOM_FIELDS, {"uid": "imagenes", "field_type": "plugin", "plugin_type": "slides"}],
+    )
+    for project_id, document in picked(jobs.transform_projects(inputs, output), "project_id", "document"):
+        attributes = json.loads(document)["data"]["attributes"]
+        digests = [f"sha256:{hashlib.sha256(text.encode()).hexdigest()}" for text in ("1", texts.pop(project_id))]
+        assert (attributes["tasques"], attributes["imagenes"]) == (tasks, shown)
+        assert [file["url"] for file in attributes["documents"]] == digests
+    assert not texts
+
+
 def test_a_project_whose_upload_has_no_address_is_held_back(spark, inputs, output):
     blank = {"url": F.lit(" "), "human_readable_url": F.lit(None), "file_size": F.lit(None)}
     refused = jobs.list_uploads(inputs, output).withColumns(blank)
