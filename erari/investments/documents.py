@@ -68,7 +68,7 @@ def project_documents(
 
     ``uses`` are the projects' :func:`term_uses`, ``created_terms`` give ids to those that the form
     lacks, and ``attachments`` is the manifest with a ``url`` and any more of the ``ANSWER``.
-    ``is_complete`` is false if an id or an address is missing.
+    ``is_complete`` is false if a new term's id or an address is missing. A term of the form without an id is null.
     """
     items = (
         _term_items(uses, created_terms)
@@ -171,14 +171,15 @@ def _attribute(field: Column) -> Column:
 
 def _term_items(uses: DataFrame, created_terms: DataFrame) -> DataFrame:
     """One JSON value per vocabulary choice and one JSON object per table row."""
-    term_id, is_cell = F.coalesce("term_id", "created_id"), F.col("is_cell")
+    is_matched, is_cell = F.col("is_matched"), F.col("is_cell")
+    term_id = F.when(is_matched, F.col("term_id")).otherwise(F.col("created_id"))
     # The portal wants the ids of a multiple choice as strings, and any other as a number.
     id_as_string = F.when(~is_cell & (F.col("matched_by") == BY_EXTERNAL_ID), term_id.cast("string"))
-    candidates = (id_as_string, term_id, F.col("number_value"), F.col("text_value"))
+    candidates = (id_as_string, term_id, F.col("number_value"), F.when(~is_matched, F.col("text_value")))
     resolved = uses.join(created_terms.withColumnRenamed("term_id", "created_id"), list(TERM_KEY), "left").withColumns(
         {
             "value": F.coalesce(*(each.cast("variant") for each in candidates), F.parse_json(F.lit("null"))),
-            "is_pending": term_id.isNull() & F.isnotnull("vocabulary_id") & F.isnotnull("term_key"),
+            "is_pending": ~is_matched & term_id.isNull() & F.isnotnull("vocabulary_id") & F.isnotnull("term_key"),
         }
     )
     item = [*PROJECT, "uid", "item_no"]

@@ -7,6 +7,8 @@ from erari.investments.form import Form, source_keys
 from erari.sources.inputs import Inputs
 from erari.workspace import scratch_folder
 
+_MATCHING = ("matched_by", "term_key", "is_matched")
+
 
 def refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The stored projects after the whole investments job, each created, updated or untouched."""
@@ -45,7 +47,7 @@ def term_links(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
     form = Form.read(inputs)
     projects = content.projects_with(inputs, source_keys(form.vocabulary_fields))
-    return fields.term_links(projects, form, inputs.table("custom_fields")).drop("matched_by", "term_key")
+    return fields.term_links(projects, form, inputs.table("custom_fields")).drop(*_MATCHING)
 
 
 def table_cells(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,7 +56,7 @@ def table_cells(spark: SparkSession, folder: str) -> DataFrame:
     form = Form.read(inputs)
     projects = content.projects_with(inputs, source_keys(form.table_fields))
     cells = fields.table_cells(projects, form, inputs.table("custom_fields"))
-    return cells.dropna(subset=["column_id"]).drop("matched_by", "term_key")
+    return cells.dropna(subset=["column_id"]).drop(*_MATCHING)
 
 
 def new_terms(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,9 +24,10 @@ def _field_terms(custom_fields: DataFrame) -> DataFrame:
 
 
 def with_term_id(uses: DataFrame, custom_fields: DataFrame) -> DataFrame:
-    """Add ``term_id``: that of the first term of the field ``uid`` that ``term_key`` matches.
+    """Add ``is_matched`` and ``term_id``, from the first term of the field ``uid`` that ``term_key`` matches.
 
-    Each term is listed under all its keys, which makes "by either name" a plain equi-join.
+    A term may match and yet have no id. Each term is listed under all its keys, which makes "by
+    either name" a plain equi-join.
     """
     lookup = ["uid", "matched_by", "term_key"]
     keys = [(BY_EXTERNAL_ID, "external_id"), (BY_NAME, "name"), (BY_NAME, "name_ca")]
@@ -36,7 +37,8 @@ def with_term_id(uses: DataFrame, custom_fields: DataFrame) -> DataFrame:
         .groupBy(*lookup)
         .agg(F.min_by("term_id", "position").alias("term_id"))
     )
-    return uses.join(as_lookup(first_matches), lookup, "left").select(*uses.columns, "term_id")
+    matched = uses.join(as_lookup(first_matches.withColumn("is_matched", F.lit(True))), lookup, "left")
+    return matched.select(*uses.columns, "term_id", F.isnotnull("is_matched").alias("is_matched"))
 
 
 def form_terms(custom_fields: DataFrame) -> DataFrame:
@@ -51,9 +53,9 @@ def created_terms(vocabularies: DataFrame) -> DataFrame:
 
 
 def new_terms(uses: DataFrame, vocabularies: DataFrame) -> DataFrame:
-    """One row with a ``new_term_id`` for each term that is used, unresolved and not created before."""
+    """One row with a ``new_term_id`` for each term that is used, matches none and was not created before."""
     missing = (
-        uses.filter(F.col("term_id").isNull())
+        uses.filter(~F.col("is_matched"))
         .dropna(subset=list(TERM_KEY))
         .groupBy(*TERM_KEY)
         .agg(

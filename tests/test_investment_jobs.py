@@ -68,10 +68,17 @@ def test_refresh_stores_documents_and_reports_what_it_left_alone(spark, inputs,
 
 
 def test_terms_are_created_once(inputs, output):
-    assert picked(jobs.create_terms(inputs, output), "vocabulary_id", "term_key") == [("7", "Aturat"), ("8", "Parc")]
+    assert picked(jobs.create_terms(inputs, output), "vocabulary_id", "term_key") == [("7", "Aturat")]
     assert jobs.create_terms(inputs, output).isEmpty()
 
 
+def test_a_matched_term_without_an_id_is_null_and_holds_no_project_back(inputs, output):
+    prepared = jobs.prepare(inputs, output, Selection())
+    ((document, is_complete),) = picked(prepared.documents().filter("external_id = 'B'"), "document", "is_complete")
+    assert is_complete and json.loads(document)["data"]["attributes"]["tipus"] is None
+    assert picked(prepared.vocabularies.dropna(subset=["term_key"]), "term_key") == [("Aturat",)]
+
+
 def test_a_second_upsert_creates_nothing(inputs, output):
     assert picked(jobs.upsert_projects(inputs, output), "action") == [("create",), ("update",)]
     assert picked(jobs.upsert_projects(inputs, output), "action") == [("update",), ("update",)]

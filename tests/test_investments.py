@@ -74,14 +74,22 @@ def _term_uses(source: Source) -> list[dict]:
         for link in source.term_links()
     ]
     cells = [cell | {"name": cell["text_value"], "by": "external_id"} for cell in source.table_cells()]
-    return [
-        use | {"term": (use["vocabulary_id"], use["by"], use["name" if use["by"] == "name" else "source_id"])}
-        for use in links + cells
-    ]
+    known = {
+        (field["uid"], "external_id" if no == 0 else "name", key)
+        for field in source.fields
+        for term in field["vocabulary_terms"] or []
+        for no, key in enumerate([term["external_id"], term["name"], (term["name_translations"] or {}).get("ca")])
+    }
+
+    def with_term(use: dict) -> dict:
+        term = use["vocabulary_id"], use["by"], use["name" if use["by"] == "name" else "source_id"]
+        return use | {"term": term, "is_matched": None not in term and (use["uid"], *term[1:]) in known}
+
+    return [with_term(use) for use in links + cells]
 
 
 def test_new_terms(result_of, folder, source):
-    unresolved = [use for use in _term_uses(source) if use["term_id"] is None and None not in use["term"]]
+    unresolved = [use for use in _term_uses(source) if not use["is_matched"] and None not in use["term"]]
     expected = [
         dict(zip(("vocabulary_id", "matched_by", "term_key"), term))
         | {
@@ -107,6 +115,8 @@ def test_documents_hold_every_field(spark, folder, source, output):
     files = grouped(source.attachments(), lambda file: (*of_project(file), file["target"]))
 
     def value_of(use: dict) -> object:
+        if use["is_matched"]:
+            return use["term_id"]
         candidates = (use["term_id"], created.get(use["term"]), use.get("number_value"))
         return next((value for value in candidates if value is not None), use["name"])
 
