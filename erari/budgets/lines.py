@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from erari.budgets.rollup import additions
 from erari.budgets.rows import AREAS, BUDGET_FILE, CUSTOM, ECONOMIC, EXPENSE, FUNCTIONAL, PHASES, PLANNED, group_code
 from erari.corrections import Corrections
-from erari.functions.numbers import cents_sum, per_inhabitant, sum_of_sums
+from erari.functions.numbers import cents_sum, money_sum, per_inhabitant
 from erari.operators.reshape import as_lookup, union_all
 from erari.sources.dimensions import census_with_fallback, territories
 from erari.sources.inputs import Inputs
@@ -35,8 +35,8 @@ def budget_lines(
 
     ``inputs`` supplies the category list, places and populations. Budget files without a place or a
     positive population give no lines; only the planned phase may use the year before's population.
-    A longer ``file_key`` keeps several versions of a budget file apart. A sum too large for an
-    amount is null. The rows are read and summed once, for lines and breakdowns together.
+    A longer ``file_key`` keeps several versions of a budget file apart. A sum is null if it or a
+    part of it overflows. The rows are read and summed once, for lines and breakdowns together.
     """
     categories, hierarchy = inputs.lookups.categories, [*file_key, "phase", "area"]
     sums = _code_sums(additions(rows, categories, phases, areas, file_key), hierarchy, breakdowns)
@@ -105,7 +105,7 @@ def _hierarchy_lines(
         sums.filter(_in_hierarchy())
         .groupBy(*hierarchy, "kind", _shortened_code().alias("code"))
         .agg(
-            sum_of_sums("amount").alias("amount"),
+            money_sum("amount").alias("amount"),
             F.max("last_row").alias("last_row"),
             F.max_by("last_group", "last_row").alias("last_group"),
         )

@@ -5,7 +5,18 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from erari.budgets.rows import BUDGET_FILE, EXPENSE, group_code, group_no, label_code, with_phases
+from erari.budgets.rows import (
+    BUDGET_FILE,
+    EXECUTED,
+    EXPENSE,
+    PLANNED,
+    group_code,
+    group_no,
+    label_code,
+    phase_sum,
+    phase_sum_or_zero,
+    with_phases,
+)
 from erari.functions.numbers import money_sum, or_zero, ratio
 from erari.functions.text import strip, unless_empty
 from erari.operators.effects import fit_effects, with_score
@@ -69,7 +80,7 @@ def _concept_sums(rows: DataFrame, categories: Pairs) -> DataFrame:
         with_costly_column(with_phases(rows), "code", label_code("parclseco_3d", categories))
         .filter(F.length("code") == 3)
         .groupBy(*BUDGET_FILE, "kind", "code")
-        .agg(money_sum("planned").alias("planned"), money_sum(or_zero("executed")).alias("executed"))
+        .agg(phase_sum(PLANNED).alias("planned"), phase_sum_or_zero(EXECUTED).alias("executed"))
         .filter(F.col("planned") > 0)
         .withColumn("chapter", F.substring("code", 1, 1))
     )
@@ -93,16 +104,16 @@ def cluster_spending(inputs: Inputs, output: str, clusters: int = 4) -> DataFram
 
 
 def _spending_profiles(rows: DataFrame, categories: Pairs) -> DataFrame:
-    spending = with_phases(rows).withColumn("planned", F.when(F.col("kind") == EXPENSE, F.col("planned")))
+    is_spending = F.col("is_planned") & (F.col("kind") == EXPENSE)
     shares = (
         ratio(or_zero(F.sum(F.when(F.col("code") == str(digit), F.col("planned")))), F.sum("planned"))
         for digit in range(10)
     )
     return (
-        with_costly_column(spending, "code", label_code("parclsfun_1d", categories))
+        with_costly_column(with_phases(rows), "code", label_code("parclsfun_1d", categories))
         .filter(F.col("code").rlike(r"\A\d\z"))
         .groupBy(*BUDGET_FILE, "code")
-        .agg(money_sum("planned").alias("planned"))
+        .agg(money_sum("planned", where=is_spending).alias("planned"))
         .filter(F.col("planned") > 0)
         .groupBy(*BUDGET_FILE)
         .agg(F.min_by("code", F.struct(-F.col("planned"), "code")).alias("top_code"), F.array(*shares).alias("profile"))

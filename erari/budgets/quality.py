@@ -1,6 +1,6 @@
 """Checks that tell a data team what in the budget files would be lost or misfiled."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erari.budgets.lines import PROGRAM_LENGTH
@@ -10,17 +10,19 @@ from erari.budgets.rows import (
     CUSTOM,
     LABELS,
     PHASES,
+    PLANNED,
     accrues_in_file_year,
     each_label,
     group_code,
     group_no,
     label_code,
+    phase_sum_or_zero,
     with_phases,
 )
 from erari.corrections import Corrections
-from erari.functions.numbers import as_money, is_grouped_number, is_oversized, money_sum, or_zero
+from erari.functions.numbers import as_money, is_grouped_number, is_oversized, or_zero, wide_sum
 from erari.functions.text import strip
-from erari.operators.reshape import union_all, with_costly_column
+from erari.operators.reshape import one_row_each, union_all, with_costly_column
 from erari.sources.dimensions import census_with_fallback, territories
 from erari.sources.lookups import Pairs
 from erari.sources.schemas import BUDGET_SUMS
@@ -98,14 +100,19 @@ def thousands_effects(rows: DataFrame) -> DataFrame:
     key = [*BUDGET_FILE, "phase", "kind", "chapter"]
 
     def amounts(version: DataFrame, name: str) -> DataFrame:
-        return with_phases(version).unpivot([*BUDGET_FILE, "kind", "chapter"], list(PHASES), "phase", name).dropna()
+        each_phase = one_row_each({"phase": F.when(F.col(f"is_{it}"), it), "amount": F.col(it)} for it in PHASES)
+        unpivoted = with_phases(version).select(*BUDGET_FILE, "kind", "chapter", each_phase)
+        return unpivoted.dropna(subset=["phase"]).withColumn("version", F.lit(name))
+
+    def total(name: str) -> Column:
+        return wide_sum("amount", where=F.col("version") == name)
 
     affected = rows.filter(F.greatest(*(F.col(name).contains(".") & is_grouped_number(name) for name in BUDGET_SUMS)))
     corrected = Corrections(thousands_points=True).of_sums(affected)
     return (
         union_all([amounts(rows, "published"), amounts(affected, "misread"), amounts(corrected, "meant")])
         .groupBy(*key)
-        .agg(money_sum("published").alias("published"), as_money(F.sum("meant") - F.sum("misread")).alias("lost"))
+        .agg(as_money(total("published")).alias("published"), as_money(total("meant") - total("misread")).alias("lost"))
         .filter(F.col("lost") != 0)
         .withColumn("corrected", as_money(F.col("published") + F.col("lost")))
     )
@@ -120,7 +127,7 @@ def unmapped_labels(rows: DataFrame, categories: Pairs) -> DataFrame:
         .agg(
             F.count("*").alias("row_count"),
             F.count_distinct("organization_id").alias("organizations"),
-            money_sum(or_zero("planned")).alias("planned_amount"),
+            phase_sum_or_zero(PLANNED).alias("planned_amount"),
         )
     )
 

@@ -18,7 +18,7 @@ from erari.budgets.rows import (
     label_code,
     with_phases,
 )
-from erari.functions.numbers import as_money, cents_sum, or_zero, ratio, to_cents
+from erari.functions.numbers import as_money, cents_sum, ratio, to_cents
 from erari.functions.text import or_empty
 from erari.operators.reshape import one_row_each, with_costly_column
 from erari.sources.lookups import Pairs
@@ -41,7 +41,10 @@ def additions(
     is_custom = F.col("area") == CUSTOM
     in_cents = {name: to_cents(F.col(name)) for phase in phases for name in (phase, _CUSTOM_AMOUNTS[phase])}
     each_phase = one_row_each(
-        {"phase": phase, "cents": F.when(is_custom, F.col(_CUSTOM_AMOUNTS[phase])).otherwise(F.col(phase))}
+        {
+            "phase": F.when(F.col(f"is_{phase}"), phase),
+            "cents": F.when(is_custom, F.col(_CUSTOM_AMOUNTS[phase])).otherwise(F.col(phase)),
+        }
         for phase in phases
     )
     labels = (
@@ -53,7 +56,7 @@ def additions(
     return (
         with_costly_column(labels, "code", label_code("label", categories))
         .select(*file_key, "row_id", "area", "kind", "code", "chapter", "group_no", each_phase)
-        .filter(F.isnotnull("cents") & ((F.col("phase") != PLANNED) | F.isnotnull("code")))
+        .filter(F.isnotnull("phase") & ((F.col("phase") != PLANNED) | F.isnotnull("code")))
         .withColumn("code", or_empty("code"))
     )
 
@@ -69,22 +72,16 @@ def code_rollup(rows: DataFrame, categories: Pairs) -> DataFrame:
 
 def execution_rates(rows: DataFrame, categories: Pairs) -> DataFrame:
     """The three phases side by side for every non-empty code, with modifications and execution rates."""
-    planned, executed, updated = (or_zero(phase) for phase in PHASES)
+    sums = {phase: cents_sum("cents", where=F.col("phase") == phase) for phase in (PLANNED, UPDATED, EXECUTED)}
+    planned, updated, executed = (F.when(F.bool_or(F.col("phase") == it), sums[it]).otherwise(0) for it in sums)
     return (
         additions(rows, categories)
         .filter(F.col("code") != "")
         .groupBy(*BUDGET_FILE, "area", "kind", "code")
         .agg(
-            *(
-                cents_sum(F.when(F.col("phase") == phase, F.col("cents"))).alias(phase)
-                for phase in (PLANNED, UPDATED, EXECUTED)
-            )
-        )
-        .withColumns(
-            {
-                "modification": as_money(updated - planned),
-                "unspent": as_money(updated - executed),
-                "execution_rate": ratio(executed, updated),
-            }
+            *(total.alias(phase) for phase, total in sums.items()),
+            as_money(updated - planned).alias("modification"),
+            as_money(updated - executed).alias("unspent"),
+            ratio(executed, updated).alias("execution_rate"),
         )
     )

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erari.functions.literals import constant, looked_up
-from erari.functions.numbers import amount, integer
+from erari.functions.numbers import amount, integer, money_sum, money_sum_or_zero
 from erari.functions.text import WHITE_SPACE_CLASS, is_blank, strip, unless_empty
 from erari.operators.reshape import one_row_each
 from erari.sources.lookups import Pairs, first_wins
@@ -88,6 +88,15 @@ def with_phases(rows: DataFrame) -> DataFrame:
     )
 
 
+def phase_sum(phase: str, column: str | None = None) -> Column:
+    """Aggregate: a phase's amounts of :func:`with_phases`, or those in ``column``; null if it has no rows."""
+    return money_sum(column or phase, where=F.col(f"is_{phase}"))
+
+
+def phase_sum_or_zero(phase: str) -> Column:
+    return money_sum_or_zero(phase, where=F.col(f"is_{phase}"))
+
+
 def each_label(areas: Sequence[str] = AREAS) -> Column:
     """A generator of one row per label of the areas: ``area``, ``label_no`` (into ``LABELS``) and ``label``."""
     return one_row_each(

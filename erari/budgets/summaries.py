@@ -18,7 +18,7 @@ from erari.budgets.rows import (
     label_code,
     label_name,
 )
-from erari.functions.numbers import as_money, money_sum, or_zero, per_inhabitant, ratio, sum_of_sums
+from erari.functions.numbers import as_money, money_sum, money_sum_or_zero, per_inhabitant, ratio
 from erari.operators.ordered import distribution, medians
 from erari.operators.reshape import as_lookup, one_row_each, with_costly_column
 from erari.sources.lookups import Pairs
@@ -33,7 +33,7 @@ def totals(lines: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("chapters"),
             F.max("population").alias("population"),
-            sum_of_sums("amount").alias("total"),
+            money_sum("amount").alias("total"),
         )
         .withColumn("total_per_inhabitant", per_inhabitant(F.col("total"), F.col("population")))
     )
@@ -50,7 +50,7 @@ def territory_totals(organization_totals: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("organizations"),
             F.sum("population").alias("population"),
-            sum_of_sums("total").alias("total"),
+            money_sum("total").alias("total"),
         )
         .withColumn("total_per_inhabitant", per_inhabitant(F.col("total"), F.col("population")))
     )
@@ -113,35 +113,39 @@ def named_lines(lines: DataFrame, rows: DataFrame, categories: Pairs) -> DataFra
 
 
 def hierarchy_gaps(lines: DataFrame) -> DataFrame:
-    """Among the lines of one phase, the parents that have no line or whose children do not add up to it."""
-    as_itself = {"node": F.col("code"), "own": F.col("amount"), "from_child": None}
-    as_child = {"node": F.col("parent_code"), "own": None, "from_child": F.col("amount")}
+    """Among the lines of one phase, the parents that have no line or whose children are not known to add up to it."""
+    roles = [{"node": F.col("code"), "is_child": False}, {"node": F.col("parent_code"), "is_child": True}]
+    is_child = F.col("is_child")
+    of_children = money_sum("amount", where=is_child)
     return (
-        lines.select("*", one_row_each([as_itself, as_child]))
+        lines.select("*", one_row_each(roles))
         .filter(F.col("node") != "")
         .groupBy(*BUDGET_FILE, "type", "kind", F.col("node").alias("code"))
         .agg(
-            F.max("own").alias("amount"),
-            F.count("from_child").alias("children"),
-            money_sum("from_child").alias("children_amount"),
+            money_sum("amount", where=~is_child).alias("amount"),
+            F.count_if(is_child).alias("children"),
+            of_children.alias("children_amount"),
+            as_money(money_sum_or_zero("amount", where=~is_child) - of_children).alias("gap"),
         )
-        .filter((F.col("children") > 0) & ~F.col("amount").eqNullSafe(F.col("children_amount")))
-        .withColumn("gap", as_money(or_zero("amount") - F.col("children_amount")))
+        .filter((F.col("children") > 0) & ~(F.col("amount") == F.col("children_amount")).eqNullSafe(True))
     )
 
 
 def peer_ranking(lines: DataFrame) -> DataFrame:
-    """Rank the functional lines of levels 1 and 2, of one phase, within their region by spending per head."""
+    """Rank the functional lines of levels 1 and 2, of one phase, within their region by spending per head.
+
+    A line whose amount overflows has no rank and is nobody's peer.
+    """
     peers, spending = ["autonomous_region_id", "file_year", "code"], "amount_per_inhabitant"
     functions = staged(
         lines.filter((F.col("type") == FUNCTIONAL) & F.col("level").isin(1, 2)).select(
             *BUDGET_FILE, "code", "autonomous_region_id", spending
         )
     )
-    levels = staged(distribution(functions, peers, spending))
+    levels = staged(distribution(functions.dropna(subset=[spending]), peers, spending))
     return (
-        functions.join(levels, [*peers, spending])
-        .join(as_lookup(medians(levels, peers, spending).drop("group_rows")), peers)
+        functions.join(levels, [*peers, spending], "left")
+        .join(as_lookup(medians(levels, peers, spending).drop("group_rows")), peers, "left")
         .select(
             *functions.columns,
             F.col("group_rows").alias("peers"),

@@ -5,7 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from erari.budgets.rows import REVENUE, with_phases
+from erari.budgets.rows import EXECUTED, REVENUE, phase_sum, with_phases
+from erari.datasets.uploads import dataset_downloads
 from erari.functions.dates import utc_day
 from erari.functions.numbers import amount, integer, money_sum, or_zero, per_inhabitant, ratio
 from erari.functions.text import strip
@@ -31,6 +32,13 @@ def _current_records(downloads: DataFrame, headers: Mapping[str, str]) -> DataFr
     return read_records(downloads, staged(current_files(check_downloads(downloads)).select("file_id")), headers)
 
 
+def stated_sums(downloads: DataFrame) -> DataFrame:
+    """Each ``cell`` of sums in the current costs and debt files, with a ``column_name`` such as ``costs.import``."""
+    dataset = F.regexp_extract("file_name", r"\A(costs|\w+)", 1)
+    records = _current_records(dataset_downloads(downloads), {"cell": "import"})
+    return records.select("organization_id", F.concat(dataset, F.lit(".import")).alias("column_name"), "cell")
+
+
 def costs_year_change(downloads: DataFrame, populations: DataFrame) -> DataFrame:
     """Each service's yearly cost, per inhabitant and against the year before."""
     cost, previous = F.col("cost"), F.col("previous_cost")
@@ -69,7 +77,7 @@ def debt_burden(downloads: DataFrame, budget_rows: DataFrame, populations: DataF
         with_phases(budget_rows)
         .filter((F.col("kind") == REVENUE) & F.col("chapter").isin(*CURRENT_REVENUE_CHAPTERS))
         .groupBy("organization_id", F.col("file_year").alias("fiscal_year"))
-        .agg(money_sum("executed").alias("current_revenue"))
+        .agg(phase_sum(EXECUTED).alias("current_revenue"))
     )
     return (
         debts.join(revenues, key, "left")

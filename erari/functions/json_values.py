@@ -130,7 +130,7 @@ def as_text(value: Column) -> Column:
 
 
 def as_amount(value: Column) -> Column:
-    """A sum given as a number or as text, in exact cents; 0 for anything else."""
+    """A sum given as a number or as text, in exact cents; 0 for anything else, and null if it overflows."""
     return amount(value.try_cast("string"))
 
 

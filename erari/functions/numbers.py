@@ -1,4 +1,9 @@
-"""Reading numbers leniently, and exact money arithmetic."""
+"""Reading numbers leniently, and exact money arithmetic.
+
+An amount has 16 whole digits. Null stands for one that overflows, and for nothing else: a cell
+without a number is 0. Unlike Spark's own sums, those here do not skip nulls but pass them on, so an
+overflow shows in every figure that it is part of, however many steps later.
+"""
 
 from decimal import Decimal
 
@@ -23,7 +28,7 @@ def integer(cell: Column | str) -> Column:
 
 
 def _leading_decimal(cell: Column | str, data_type: str) -> Column:
-    return F.coalesce(F.regexp_extract(cell, _LEADING_DECIMAL, 1).try_cast(data_type), F.lit(0).cast(data_type))
+    return F.regexp_extract(cell, _LEADING_DECIMAL, 1).try_cast(data_type)
 
 
 def _commas_as_points(cell: Column | str) -> Column:
@@ -32,7 +37,7 @@ def _commas_as_points(cell: Column | str) -> Column:
 
 def point_number(cell: Column | str) -> Column:
     """The decimal that starts a cell written with a decimal point; 0 if there is none."""
-    return _leading_decimal(cell, "double")
+    return F.coalesce(_leading_decimal(cell, "double"), F.lit(0.0))
 
 
 def number(cell: Column | str) -> Column:
@@ -41,19 +46,24 @@ def number(cell: Column | str) -> Column:
 
 
 def amount(cell: Column | str) -> Column:
-    """A cell's number in exact cents, halves away from zero; 0 if there is none.
+    """A cell's number in exact cents, halves away from zero; 0 if there is none, and null if it overflows.
 
-    A cell that :func:`is_oversized` adds nothing either; the jobs quarantine such cells. Thousands
-    points are not understood, so ``1.234,56`` is 1.23, as in the figures already published. See
-    :class:`erari.corrections.Corrections`.
+    Thousands points are not understood, so ``1.234,56`` is 1.23, as in the figures already
+    published. See :class:`erari.corrections.Corrections`.
     """
-    return _leading_decimal(_commas_as_points(cell), MONEY)
+    nothing = F.when(F.abs(number(cell)) < 1, F.lit(0).cast(MONEY))
+    return F.coalesce(_leading_decimal(_commas_as_points(cell), MONEY), nothing)
 
 
 def is_oversized(cell: Column | str) -> Column:
     """Whether a cell's number has more whole digits than an amount. Only a long cell or an exponent can have."""
     may_be = (F.octet_length(cell) > 16) | F.contains(cell, F.lit("e")) | F.contains(cell, F.lit("E"))
-    return may_be & (F.abs(number(cell)) > 1) & (amount(cell) == 0)
+    return may_be & amount(cell).isNull()
+
+
+def is_positive(worth: Column, cell: Column | str) -> Column:
+    """Whether the :func:`amount` ``worth`` of a cell is above zero, even if it overflows."""
+    return F.coalesce(worth > 0, number(cell) > 0)
 
 
 def is_plain_number(cell: Column | str) -> Column:
@@ -78,14 +88,24 @@ def as_money(value: Column) -> Column:
     return value.try_cast(MONEY)
 
 
-def money_sum(value: Column | str) -> Column:
-    """Aggregate: the exact sum of amounts; null without any, or if it does not fit."""
-    return as_money(F.sum(value))
+def unless_overflowed(result: Column, value: Column | str, where: Column | bool = True) -> Column:
+    """Aggregate: the aggregate ``result``, or null if ``value`` has overflowed in a row that meets ``where``."""
+    return F.when(F.count_if(F.isnull(value) & where) == 0, result)
+
+
+def wide_sum(value: Column | str, where: Column | bool = True) -> Column:
+    """Aggregate: a :func:`money_sum` that may be larger than an amount, for ratios and further sums."""
+    return unless_overflowed(F.sum(_only(value, where)), value, where)
+
+
+def money_sum(value: Column | str, where: Column | bool = True) -> Column:
+    """Aggregate: the exact sum of the amounts that meet ``where``; null without any, or if one or the sum overflows."""
+    return as_money(wide_sum(value, where))
 
 
-def sum_of_sums(value: Column | str) -> Column:
-    """Aggregate: the sum of earlier sums; null if it or any of them does not fit."""
-    return F.when(F.count(value) == F.count("*"), money_sum(value))
+def money_sum_or_zero(value: Column | str, where: Column) -> Column:
+    """Aggregate: a :func:`money_sum` that is 0 without any amount, so that null means nothing but an overflow."""
+    return unless_overflowed(as_money(or_zero(F.sum(_only(value, where)))), value, where)
 
 
 def to_cents(value: Column) -> Column:
@@ -93,14 +113,13 @@ def to_cents(value: Column) -> Column:
     return (value * 100).cast("bigint")
 
 
-def cents_sum(cents: Column | str) -> Column:
-    """Aggregate: the exact sum of :func:`to_cents` values, as an amount; null if it does not fit."""
-    return as_money(F.try_sum(cents) * F.lit(Decimal("0.01")))
+def cents_sum(cents: Column | str, where: Column | bool = True) -> Column:
+    """Aggregate: the :func:`money_sum` of :func:`to_cents` values."""
+    return unless_overflowed(as_money(F.try_sum(_only(cents, where)) * F.lit(Decimal("0.01"))), cents, where)
 
 
-def money_sum_if(condition: Column, value: Column) -> Column:
-    """Aggregate: the exact sum of the amounts that meet a condition; 0 without any."""
-    return as_money(or_zero(F.sum(F.when(condition, value))))
+def _only(value: Column | str, where: Column | bool) -> Column:
+    return F.when(F.lit(where), F.col(value) if isinstance(value, str) else value)
 
 
 def per_inhabitant(total: Column, population: Column) -> Column:

@@ -3,37 +3,41 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from erari.budgets.rows import BUDGET_FILE, EXPENSE, label_code, with_phases
+from erari.budgets.rows import BUDGET_FILE, EXECUTED, EXPENSE, UPDATED, label_code, phase_sum, with_phases
 from erari.functions.dates import project_day
 from erari.functions.json_values import as_amount, as_list, as_number, as_string, as_text, member
-from erari.functions.numbers import money_sum, or_zero, ratio
+from erari.functions.numbers import is_positive, money_sum, or_zero, ratio, unless_overflowed, wide_sum
 from erari.functions.text import name_key, or_empty, strip
 from erari.investments.content import projects_with, value
 from erari.invoices.cleaning import invoices
-from erari.operators.reshape import with_costly_column
+from erari.operators.reshape import one_row_each, with_costly_column
 from erari.sources.inputs import Inputs
 
 _SUMS = {"tendered": "import_licitacio", "awarded": "import_adjudicacio", "settled": "import_liquidacio"}
 
 
+def stated_sums(inputs: Inputs) -> DataFrame:
+    """Each sum of each project as a ``cell`` of text, with a ``column_name`` such as ``investments.import``."""
+    keys = ["import", *_SUMS.values()]
+    cells = one_row_each({"column_name": f"investments.{key}", "cell": value(key).try_cast("string")} for key in keys)
+    return projects_with(inputs, keys).select("organization_id", cells)
+
+
 def cost_overruns(inputs: Inputs) -> DataFrame:
     """Tendered, awarded and settled sums of the projects that have all three, per organization and type."""
     tendered, awarded, settled = (F.col(name) for name in _SUMS)
+    is_large = 10 * settled > 11 * awarded
     return (
         projects_with(inputs, ["tipus_projecte", *_SUMS.values()])
-        .select(
-            "organization_id",
-            or_empty(strip(as_string(value("tipus_projecte")))).alias("project_type"),
-            *(as_amount(value(key)).alias(name) for name, key in _SUMS.items()),
-        )
-        .filter(F.least(*_SUMS) > 0)
-        .groupBy("organization_id", "project_type")
+        .withColumns({name: as_amount(value(key)) for name, key in _SUMS.items()})
+        .filter(F.least(*(is_positive(F.col(name), value(key).try_cast("string")) for name, key in _SUMS.items())))
+        .groupBy("organization_id", or_empty(strip(as_string(value("tipus_projecte")))).alias("project_type"))
         .agg(
             F.count("*").alias("projects"),
             *(money_sum(name).alias(name) for name in _SUMS),
-            (1 - ratio(F.sum(awarded), F.sum(tendered))).alias("award_discount"),
-            (ratio(F.sum(settled), F.sum(awarded)) - 1).alias("overrun"),
-            F.count_if(10 * settled > 11 * awarded).alias("large_overruns"),
+            (1 - ratio(wide_sum(awarded), wide_sum(tendered))).alias("award_discount"),
+            (ratio(wide_sum(settled), wide_sum(awarded)) - 1).alias("overrun"),
+            unless_overflowed(F.count_if(is_large), is_large).alias("large_overruns"),
         )
     )
 
@@ -82,7 +86,7 @@ def zone_totals(inputs: Inputs) -> DataFrame:
         .agg(
             F.count("*").alias("projects"),
             F.count_if(F.col("zone_count") > 1).alias("shared_projects"),
-            F.sum("share").alias("invested"),
+            wide_sum("share").alias("invested"),
         )
     )
 
@@ -102,7 +106,7 @@ def budget_links(inputs: Inputs) -> DataFrame:
     budgeted = (
         with_costly_column(expenses, "code", label_code("prjnom", inputs.lookups.categories))
         .groupBy(*key)
-        .agg(money_sum("project_updated").alias("updated"), money_sum("project_executed").alias("executed"))
+        .agg(*(phase_sum(phase, f"project_{phase}").alias(phase) for phase in (UPDATED, EXECUTED)))
     )
     return awarded.join(budgeted, key, "left").withColumn("over_budget", F.col("awarded") > F.col("updated"))
 
@@ -122,4 +126,5 @@ def contractor_invoices(inputs: Inputs) -> DataFrame:
         .groupBy(*key)
         .agg(F.count("*").alias("invoices"), money_sum("amount").alias("invoiced"))
     )
-    return awarded.join(billed, key, "left").withColumns({name: or_zero(name) for name in ("invoices", "invoiced")})
+    unless_billed = {"invoices": or_zero("invoices"), "invoiced": F.nvl2("invoices", "invoiced", F.lit(0))}
+    return awarded.join(billed, key, "left").withColumns(unless_billed)

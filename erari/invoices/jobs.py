@@ -21,7 +21,7 @@ FOLDER = "invoices"
 INVOICES = Table(f"{FOLDER}/invoices", key=["organization_id"])
 QUARANTINED_ROWS = Table(f"{FOLDER}/quarantined_rows", key=["organization_id"])
 COUNTERS = Table(f"{FOLDER}/counters", key=["organization_id"])
-# Rows whose value is too large for an amount. They are loaded, but add nothing to the sums of the reports.
+# Rows whose value is too large for an amount. They are loaded, and make the sums that they are part of null.
 OVERSIZED_ROWS = Table(f"{FOLDER}/oversized_rows", key=["organization_id"])
 ANNOUNCEMENTS = Announcements(FOLDER, "providers_updated", clear_cache=False)
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from erari.functions.dates import iso_day, iso_month
-from erari.functions.numbers import as_money, money_sum, money_sum_if, or_zero, ratio
+from erari.functions.numbers import as_money, is_positive, money_sum, money_sum_or_zero, or_zero, ratio, wide_sum
 from erari.invoices.cleaning import invoices, with_delay
 from erari.operators.reshape import one_row_each, with_costly_column
 
@@ -26,15 +26,15 @@ def payment_periods(rows: DataFrame) -> DataFrame:
     is_late = delay > PAYMENT_TERM_DAYS
     return (
         with_costly_column(with_delay(invoices(rows)), "amount", worth)
-        .filter(delay.isNotNull() & (worth > 0))
+        .filter(delay.isNotNull() & is_positive(worth, "import_fra"))
         .groupBy("organization_id", iso_month(F.date_add("invoice_date", delay)).alias("payment_month"))
         .agg(
             F.count("*").alias("invoices"),
             money_sum(worth).alias("total"),
-            ratio(F.sum(worth * delay), F.sum(worth)).alias("weighted_days"),
+            ratio(F.sum(worth * delay), wide_sum(worth)).alias("weighted_days"),
             F.median(delay).alias("median_days"),
             F.count_if(is_late).alias("late_invoices"),
-            money_sum_if(is_late, worth).alias("late_total"),
+            money_sum_or_zero(worth, is_late).alias("late_total"),
         )
     )
 
@@ -54,7 +54,7 @@ def unpaid_aging(rows: DataFrame, as_of: date) -> DataFrame:
         .groupBy("organization_id", "provider")
         .agg(
             F.count("*").alias("invoices"),
-            *(money_sum_if(applies, worth).alias(name) for name, applies in brackets.items()),
+            *(money_sum_or_zero(worth, applies).alias(name) for name, applies in brackets.items()),
             iso_day(F.min("invoice_date")).alias("oldest_date"),
         )
     )
@@ -65,7 +65,7 @@ def month_end_balances(rows: DataFrame, first_year: int, last_year: int) -> Data
 
     An invoice raises the balance in the month of its date and lowers it in that of its payment, so
     the balances are running sums of at most one change per organization and month. Paid invoices
-    without a payment date are left out.
+    without a payment date are left out. A total is null while an invoice whose worth overflows is open.
     """
     months = 12 * (last_year - first_year + 1)
 
@@ -78,26 +78,31 @@ def month_end_balances(rows: DataFrame, first_year: int, last_year: int) -> Data
     closing = {"month_no": closed, "count": -1, "worth": -F.col("amount")}
     change = F.try_element_at("changes", "month_no")
     so_far = Window.partitionBy("organization_id").orderBy("month_no")
+    balance = {name: or_zero(F.sum(change[name]).over(so_far)) for name in ("count", "worth", "overflows")}
     return (
         with_costly_column(invoices(rows), "payment_date", F.col("payment_date"))
         .filter(~F.col("paid") | F.col("payment_date").isNotNull())
         .select("organization_id", one_row_each([opening, closing]))
+        .withColumn("overflows", F.when(F.isnull("worth"), F.col("count")))
         .groupBy("organization_id", "month_no")
-        .agg(F.struct(F.sum("count").alias("count"), F.sum("worth").alias("worth")).alias("change"))
+        .agg(F.struct(*(F.sum(name).alias(name) for name in balance)).alias("change"))
         .groupBy("organization_id")
         .agg(F.map_from_entries(F.collect_list(F.struct("month_no", "change"))).alias("changes"))
         .withColumn("month_no", F.explode(F.sequence(F.lit(0), F.lit(months - 1))))
         .select(
             "organization_id",
             F.last_day(F.add_months(F.lit(date(first_year, 1, 1)), "month_no")).alias("month_end"),
-            or_zero(F.sum(change["count"]).over(so_far)).alias("open_invoices"),
-            as_money(or_zero(F.sum(change["worth"]).over(so_far))).alias("open_total"),
+            balance["count"].alias("open_invoices"),
+            F.when(balance["overflows"] == 0, as_money(balance["worth"])).alias("open_total"),
         )
     )
 
 
 def value_quantiles(rows: DataFrame) -> DataFrame:
-    """Approximate quantiles of invoice amounts per organization and year, for companies and freelancers."""
+    """Approximate quantiles of invoice amounts per organization and year, for companies and freelancers.
+
+    An invoice whose worth overflows is counted, but has no amount to be ranked by.
+    """
     group = ["organization_id", "invoice_year", "freelance"]
     return (
         invoices(rows)

@@ -85,8 +85,7 @@ def misread_amounts(spark: SparkSession, folder: str) -> DataFrame:
 
 def amount_ranges(spark: SparkSession, folder: str) -> DataFrame:
     """How large each organization's sums get, and where cells or their totals are too large to be amounts."""
-    inputs = Inputs(spark, folder)
-    return reconciliation.amount_ranges(inputs.table("invoice_rows"), inputs.table("budget_rows"))
+    return reconciliation.amount_ranges(Inputs(spark, folder))
 
 
 def late_payments(spark: SparkSession, folder: str, year: int = CURRENT_YEAR) -> DataFrame:

@@ -6,21 +6,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from erari.budgets.rows import EXPENSE, with_phases
+from erari.datasets import reports as datasets
 from erari.functions.numbers import (
     amount,
     is_grouped_number,
     is_oversized,
     is_plain_number,
     money_sum,
-    money_sum_if,
+    money_sum_or_zero,
     number,
     or_zero,
     ratio,
     without_thousands_points,
 )
 from erari.functions.text import is_blank
+from erari.investments import reports as investments
 from erari.invoices.cleaning import invoices
-from erari.operators.reshape import with_costly_column
+from erari.operators.reshape import union_all, with_costly_column
+from erari.sources.inputs import Inputs
 from erari.sources.schemas import BUDGET_SUMS, INVOICE_SUMS
 
 # Expense chapters that are paid by invoice: goods and services, and investment.
@@ -59,19 +62,22 @@ def misread_amounts(invoice_rows: DataFrame, budget_rows: DataFrame) -> DataFram
         .groupBy("organization_id", "column_name")
         .agg(
             *(F.count_if(F.col("notation") == name).alias(f"{name}_cells") for name in ("plain", "grouped", "odd")),
-            money_sum_if(is_grouped, amount("cell")).alias("read_sum"),
-            money_sum_if(is_grouped, amount(without_thousands_points("cell"))).alias("meant_sum"),
+            money_sum_or_zero(amount("cell"), is_grouped).alias("read_sum"),
+            money_sum_or_zero(amount(without_thousands_points("cell")), is_grouped).alias("meant_sum"),
         )
     )
 
 
-def amount_ranges(invoice_rows: DataFrame, budget_rows: DataFrame) -> DataFrame:
+def amount_ranges(inputs: Inputs) -> DataFrame:
     """How large each organization's sums get, column by column, and how many cells are too large to be amounts.
 
-    ``turnover`` adds the amounts without their signs. Where it is null it does not fit, and other sums may not.
+    It covers budgets, invoices, costs, debt and investments, and so explains any figure that is null
+    for an overflow. ``turnover`` adds the amounts without their signs; unless it is null, all sums fit.
     """
+    of_rows = _sum_cells(inputs.table("invoice_rows"), inputs.table("budget_rows"))
     return (
-        _sum_cells(invoice_rows, budget_rows)
+        union_all([of_rows, datasets.stated_sums(inputs.table("source_files")), investments.stated_sums(inputs)])
+        .dropna(subset=["cell"])
         .groupBy("organization_id", "column_name")
         .agg(
             F.count("*").alias("cells"),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from erari.functions.dates import iso_day
-from erari.functions.numbers import is_oversized, money_sum
+from erari.functions.numbers import money_sum, wide_sum
 from erari.functions.text import name_key, strip, unless_empty
 from erari.invoices.cleaning import provider, provider_invoices
 from erari.operators.components import smallest_connected
@@ -20,15 +20,14 @@ def directory(rows: DataFrame) -> DataFrame:
     The ``total`` is null if it, or the worth of one of the ``oversized_invoices``, is too large for an amount.
     """
     per_name, per_organization = F.col("name").isNotNull(), F.col("organization_id").isNotNull()
-    oversized = F.sum(F.when(per_organization, F.col("oversized")))
     return (
         provider_invoices(rows)
         .withColumn("name", unless_empty(strip("nom_prov")))
         .groupingSets([["provider", "name"], ["provider", "organization_id"]], "provider", "name", "organization_id")
         .agg(
             F.count("*").alias("invoices"),
-            F.sum("amount").alias("total"),
-            F.count_if(is_oversized("import_fra")).alias("oversized"),
+            wide_sum("amount").alias("total"),
+            F.count_if(F.isnull("amount")).alias("oversized"),
             F.min("invoice_date").alias("first_date"),
             F.max("invoice_date").alias("last_date"),
         )
@@ -38,10 +37,10 @@ def directory(rows: DataFrame) -> DataFrame:
             F.count_if(per_name).alias("names"),
             F.count_if(per_organization).alias("organizations"),
             F.sum(F.when(per_organization, F.col("invoices"))).alias("invoices"),
-            F.when(oversized == 0, money_sum(F.when(per_organization, F.col("total")))).alias("total"),
+            money_sum("total", where=per_organization).alias("total"),
             iso_day(F.min("first_date")).alias("first_date"),
             iso_day(F.max("last_date")).alias("last_date"),
-            oversized.alias("oversized_invoices"),
+            F.sum(F.when(per_organization, F.col("oversized"))).alias("oversized_invoices"),
         )
     )
 

@@ -2,20 +2,26 @@
 
 from pyspark.sql import DataFrame
 
+from erari.functions.numbers import is_oversized
+from erari.invoices.cleaning import provider_invoices
 from erari.providers import identity, spending
 from erari.sinks.tables import Table
 from erari.sources.inputs import EVERYTHING, Inputs, Selection
 
 DIRECTORY = Table("providers/directory")
 OVERSIZED_TOTALS = Table("providers/oversized_totals")
+OVERSIZED_CELLS = Table("providers/oversized_cells")
 SKETCHES = Table("providers/sketches", key=["organization_id"])
 
 
 def rebuild_directory(inputs: Inputs, output: str) -> DataFrame:
-    """Write and return the table of all providers, and report those whose total is too large to be stated."""
-    directory = DIRECTORY.at(inputs.spark, output).overwrite(identity.directory(inputs.table("invoice_rows")))
-    oversized = directory.filter(directory.total.isNull()).select("provider", "invoices", "oversized_invoices")
-    OVERSIZED_TOTALS.at(inputs.spark, output).overwrite(oversized)
+    """Write and return the table of all providers, and report the totals and cells that are too large to be stated."""
+    spark, rows = inputs.spark, inputs.table("invoice_rows")
+    directory = DIRECTORY.at(spark, output).overwrite(identity.directory(rows))
+    totals = directory.filter(directory.total.isNull()).select("provider", "invoices", "oversized_invoices")
+    has_cells = not OVERSIZED_TOTALS.at(spark, output).overwrite(totals).filter("oversized_invoices > 0").isEmpty()
+    cells = provider_invoices(rows.filter(is_oversized("import_fra") & has_cells))
+    OVERSIZED_CELLS.at(spark, output).overwrite(cells.select("provider", "organization_id", "row_id", "import_fra"))
     return directory.drop("oversized_invoices")
 
 

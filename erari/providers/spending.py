@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from erari.functions.dates import iso_day
-from erari.functions.numbers import as_money, money_sum, ratio
+from erari.functions.numbers import as_money, money_sum, ratio, unless_overflowed, wide_sum
 from erari.invoices.cleaning import provider_invoices
 from erari.operators.ordered import distribution
-from erari.operators.reshape import one_row_each, with_costly_column
+from erari.operators.reshape import one_row_each, union_all, with_costly_column
 from erari.sources.dimensions import territories
 from erari.workspace import staged
 
@@ -31,13 +31,14 @@ def ranking(rows: DataFrame, top: int = 10) -> DataFrame:
     """Each organization's largest providers per year, with their share of all providers' totals.
 
     Spark keeps the leaders of each task before it shuffles, so no task sorts a whole organization.
+    A total that overflows ranks first, and leaves the year's shares null.
     """
     totals = staged(_yearly_totals(rows))
-    largest_first = Window.partitionBy(*_YEAR).orderBy(F.desc("total"), "provider")
+    largest_first = Window.partitionBy(*_YEAR).orderBy(F.desc_nulls_first("total"), "provider")
     return (
         totals.withColumn("provider_rank", F.row_number().over(largest_first))
         .filter(F.col("provider_rank") <= top)
-        .join(totals.groupBy(*_YEAR).agg(F.sum("total").alias("all_providers")), _YEAR)
+        .join(totals.groupBy(*_YEAR).agg(wide_sum("total").alias("all_providers")), _YEAR)
         .select(
             *_YEAR,
             "provider_rank",
@@ -54,22 +55,25 @@ def concentration(rows: DataFrame) -> DataFrame:
 
     ``concentration`` is the Herfindahl index; ``providers_for_80`` counts the largest providers that
     together reach 80% of the total. Providers whose credit notes outweigh their invoices are left out.
+    If one's total overflows, only the providers are counted.
     """
     total, ties, everyone = F.col("total"), F.col("ties"), as_money(F.col("group_sum"))
     share = ratio(total, everyone)
     # Those not needed for 80% are the smallest providers that together stay within a fifth.
     room = everyone - 5 * as_money(F.col("sum_below"))
     not_needed = F.least(F.greatest(F.call_function("div", room, 5 * total), F.lit(0)), ties)
+    figures = {
+        "total": F.max(everyone),
+        "concentration": F.least(F.sum(ties * share * share), F.lit(1.0)),
+        "top_share": F.max(share),
+        "providers_for_80": F.sum(ties - not_needed),
+    }
+    totals = staged(_yearly_totals(rows))
+    overflowed = totals.filter(total.isNull()).select(*_YEAR, F.lit(1).alias("ties"))
     return (
-        distribution(_yearly_totals(rows).filter(total > 0), _YEAR, "total")
+        union_all([distribution(totals.filter(total > 0), _YEAR, "total"), overflowed])
         .groupBy(*_YEAR)
-        .agg(
-            F.sum(ties).alias("providers"),
-            F.max(everyone).alias("total"),
-            F.least(F.sum(ties * share * share), F.lit(1.0)).alias("concentration"),
-            F.max(share).alias("top_share"),
-            F.sum(ties - not_needed).alias("providers_for_80"),
-        )
+        .agg(F.sum(ties).alias("providers"), *(unless_overflowed(figures[it], share).alias(it) for it in figures))
     )
 
 

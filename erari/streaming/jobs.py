@@ -7,11 +7,11 @@ combined within each task before they reach the state store, so a hot key costs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from erari.budgets.rows import BUDGET_FILE, EXECUTED, PHASES, PLANNED, UPDATED, with_phases
+from erari.budgets.rows import BUDGET_FILE, EXECUTED, PHASES, PLANNED, UPDATED, phase_sum_or_zero, with_phases
 from erari.datasets.reports import COST_HEADERS
 from erari.functions.dates import iso_month, utc_day
 from erari.functions.json_values import as_string, as_text, json_record
-from erari.functions.numbers import money_sum, money_sum_if, or_zero, ratio
+from erari.functions.numbers import money_sum, money_sum_or_zero, ratio
 from erari.investments.content import with_detail
 from erari.investments.fields import rewritten
 from erari.invoices.cleaning import BUDGET_CODES, invoice_facts, invoices, quarantined_rows, run_counters
@@ -57,7 +57,7 @@ def monthly_totals(rows: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("invoices"),
             money_sum("amount").alias("total"),
-            money_sum_if(F.col("paid"), F.col("amount")).alias("paid_total"),
+            money_sum_or_zero("amount", where=F.col("paid")).alias("paid_total"),
             F.count_if(F.datediff(utc_day("received_at"), "invoice_date") > LATE_ARRIVAL_DAYS).alias("late_invoices"),
             F.max("received_at").alias("last_received_at"),
         )
@@ -87,7 +87,7 @@ def chapter_execution(rows: DataFrame) -> DataFrame:
         with_costly_column(with_phases(rows), "counts", counts)
         .filter("counts")
         .groupBy(*BUDGET_FILE, "kind", "chapter")
-        .agg(*(money_sum(or_zero(phase)).alias(phase) for phase in (PLANNED, UPDATED, EXECUTED)))
+        .agg(*(phase_sum_or_zero(phase).alias(phase) for phase in (PLANNED, UPDATED, EXECUTED)))
         .withColumn("execution_rate", ratio(F.col(EXECUTED), F.col(UPDATED)))
     )
 
