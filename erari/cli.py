@@ -6,6 +6,8 @@ import inspect
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import fields, replace
+from datetime import datetime
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,12 +17,15 @@ from erari.budgets.rows import PHASES
 from erari.corrections import Corrections
 from erari.datasets import jobs as datasets
 from erari.investments import jobs as investments
+from erari.investments.fetching import STORED, WebSource, fetch_details, with_fetched_details
 from erari.invoices import jobs as invoices
 from erari.plans import jobs as plans
 from erari.plans.settings import PLAN_TYPES
-from erari.portal.delivery import DELIVERED, Courier, Pace
+from erari.portal import outboxes
+from erari.portal.delivery import DELIVERED, Courier
 from erari.portal.jobs import deliver_all
 from erari.portal.requests import Endpoints
+from erari.portal.sending import Pace
 from erari.portal.transport import DryRun, HttpTransport
 from erari.providers import jobs as providers
 from erari.session import build_session
@@ -75,6 +80,7 @@ _JOB_OPTIONS = {
     "page_size": ("--page-size", {"type": int, "help": "cut plans with more elements into several requests"}),
     "answers": ("--answers", {"required": True, "help": "Parquet table of the portal's answers to the uploads"}),
     "run_no": ("--run-no", {"type": int, "help": "the run's number in announcements; by default the next"}),
+    "fresh_since": ("--fresh-since", {"type": datetime.fromisoformat, "help": "keep answers from this instant on"}),
     "template": (
         "--template",
         {"type": lambda path: Path(path).read_text(encoding="utf-8"), "help": "JSON file that documents start from"},
@@ -90,11 +96,14 @@ _JOB_OPTIONS = {
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run a command and return the exit status: 1 after violations in a strict run or undelivered requests."""
+    """Run a command and return the exit status: 1 after violations in a strict run or unsuccessful requests."""
     options = _parser().parse_args(arguments)
     corrections = Corrections(**dict.fromkeys(getattr(options, "correct", []), True))
+    inputs = Inputs(spark or build_session(), options.input, corrections=corrections)
+    if getattr(options, "fetched", False):
+        inputs = with_fetched_details(inputs, options.output)
     try:
-        return options.run(Inputs(spark or build_session(), options.input, corrections=corrections), options)
+        return options.run(inputs, options)
     except ViolationsFound as violations:
         print(violations, file=sys.stderr)
         return 1
@@ -113,6 +122,7 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument("--organizations", nargs="+", help="only these, by id or slug; all by default")
             command.add_argument("--years", type=int, nargs="+", help="of yearly files, only these")
             command.add_argument("--plans", nargs="+", help="of plans, only these")
+            command.add_argument("--fetched", action="store_true", help="read the files that investment-fetch stored")
             corrections = [correction.name for correction in fields(Corrections)]
             command.add_argument("--correct", nargs="+", default=[], choices=corrections, help="quirks to correct")
             for parameter in sorted(_JOB_OPTIONS.keys() & inspect.signature(job).parameters.keys()):
@@ -123,14 +133,20 @@ def _parser() -> argparse.ArgumentParser:
     for name, (job, summary) in JOBS.items():
         add_command(name, summary, _run_job, job)
 
-    deliver = add_command("deliver", "send investments and plans to the portal", _deliver, deliver_all)
-    target = deliver.add_mutually_exclusive_group(required=True)
-    target.add_argument("--portal", help=f"base address; executors take the token from ${HttpTransport.token_variable}")
-    target.add_argument("--dry-run", action="store_true", help="send nothing")
-    deliver.add_argument("--requests-per-second", type=float, default=Pace.requests_per_second)
-    deliver.add_argument("--senders", type=int, help="tasks that send at the same time")
-    for endpoint in fields(Endpoints):
-        deliver.add_argument(f"--{endpoint.name}-path", default=endpoint.default, help="default: %(default)s")
+    for name, (run, job, summary) in _DELIVERIES.items():
+        deliver = add_command(name, summary, run, job)
+        target = deliver.add_mutually_exclusive_group(required=True)
+        target.add_argument("--portal", help="the portal's base address")
+        target.add_argument("--dry-run", action="store_true", help="send nothing")
+        _add_sending_options(deliver, HttpTransport.token_variable)
+        for endpoint in fields(Endpoints):
+            deliver.add_argument(f"--{endpoint.name}-path", default=endpoint.default, help="default: %(default)s")
+
+    fetch = add_command("investment-fetch", "download the listed projects' detail files", _fetch, fetch_details)
+    fetch.add_argument("--source", required=True, help="the source's base address")
+    for name in ("new_path", "old_path"):
+        fetch.add_argument(f"--{name.replace('_', '-')}", default=getattr(WebSource, name), help="default: %(default)s")
+    _add_sending_options(fetch, None)
 
     stream = add_command("stream", "keep a table up to date from arriving Parquet files", _stream)
     stream.add_argument("name", choices=STREAMS)
@@ -167,15 +183,53 @@ def _run_job(inputs: Inputs, options: argparse.Namespace) -> int:
     return 0
 
 
-def _deliver(inputs: Inputs, options: argparse.Namespace) -> int:
-    transport = DryRun() if options.dry_run else HttpTransport(options.portal)
+def _add_sending_options(command: argparse.ArgumentParser, token_variable: str | None) -> None:
+    command.add_argument("--token-variable", default=token_variable, help="where executors find the bearer token")
+    command.add_argument("--requests-per-second", type=float, default=Pace.requests_per_second)
+    command.add_argument("--senders", type=int, help="tasks that send at the same time")
+
+
+def _portal(options: argparse.Namespace) -> dict:
+    transport = DryRun() if options.dry_run else HttpTransport(options.portal, options.token_variable)
     pace = Pace(None if options.dry_run else options.requests_per_second, options.senders)
     endpoints = Endpoints(**{field.name: getattr(options, f"{field.name}_path") for field in fields(Endpoints)})
-    courier = Courier(transport, options.output, pace)
-    receipts = deliver_all(inputs, courier, endpoints=endpoints, **_job_arguments(inputs, options))
-    outcomes = dict(receipts.groupBy("outcome").count().collect())
+    return {"courier": Courier(transport, options.output, pace), "endpoints": endpoints}
+
+
+def _status_of(results: DataFrame, good: str) -> int:
+    outcomes = dict(results.groupBy("outcome").count().collect())
     print(", ".join(f"{count} {outcome}" for outcome, count in sorted(outcomes.items())))
-    return 0 if outcomes.keys() <= {DELIVERED} else 1
+    return 0 if outcomes.keys() <= {good} else 1
+
+
+def _deliver(inputs: Inputs, options: argparse.Namespace) -> int:
+    return _status_of(deliver_all(inputs, **_portal(options), **_job_arguments(inputs, options)), DELIVERED)
+
+
+def _deliver_outbox(read: Callable[[SparkSession, str], DataFrame], inputs: Inputs, options: argparse.Namespace) -> int:
+    outbox = _job_arguments(inputs, options)["selection"].of(read(inputs.spark, options.output))
+    return _status_of(options.job(outbox, **_portal(options)), DELIVERED)
+
+
+def _fetch(inputs: Inputs, options: argparse.Namespace) -> int:
+    pace = Pace(options.requests_per_second, options.senders)
+    source = WebSource(HttpTransport(options.source, options.token_variable), pace, options.new_path, options.old_path)
+    return _status_of(fetch_details(inputs, options.output, source, **_job_arguments(inputs, options)), STORED)
+
+
+_DELIVERIES = {
+    "deliver": (_deliver, deliver_all, "send investments and plans to the portal"),
+    "deliver-datasets": (
+        partial(_deliver_outbox, lambda spark, output: datasets.UPLOAD_OUTBOX.at(spark, output).read()),
+        outboxes.deliver_datasets,
+        "send the queued costs and debt files to the portal",
+    ),
+    "deliver-announcements": (
+        partial(_deliver_outbox, outboxes.stored_announcements),
+        outboxes.deliver_announcements,
+        "tell the portal about stored budgets and invoices",
+    ),
+}
 
 
 def _stream(inputs: Inputs, options: argparse.Namespace) -> int:

@@ -1,146 +1,119 @@
-"""Sending tables of requests from the executors, throttled, and keeping a receipt for each.
+"""Delivering tables of requests, and keeping a receipt for each.
 
 Delivery is at least once: a lost task sends its share again, under the same idempotency keys. What
 has a receipt is not sent again until it changes, so a rerun only retries what failed or was held.
 Receipts are stored batch by batch, so a stopped run repeats one batch at most.
 """
 
-import math
-from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
-import pyarrow as pa
-from pyspark import TaskContext, cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from erari.investments.documents import ANSWER
-from erari.operators.reshape import union_all
-from erari.portal import transport as transport_module
+from erari.operators.reshape import as_lookup, union_all
 from erari.portal.requests import with_file
-from erari.portal.transport import Request, Sender, Transport
-from erari.sinks.tables import Table
+from erari.portal.sending import Pace, sent
+from erari.portal.transport import Transport
+from erari.sinks.tables import StoredTable, Table
 from erari.sources.schemas import string_columns
 from erari.workspace import LARGEST_BROADCAST_BYTES, staged, staged_with_metrics
 
-# Tasks get the transport's code along with it, so executors need not have this library installed.
-cloudpickle.register_pickle_by_value(transport_module)
-
-DELIVERED, FAILED, HELD = "delivered", "failed", "held"
+DELIVERED, FAILED, HELD, WITHDRAWN = "delivered", "failed", "held", "withdrawn"
 RECEIPTS = Table("receipts", key=["subject"])
 
-_ABOUT = "module kind organization_id scope subject method path body_bytes version idempotency_key".split()
-_RESPONSE = "http_status int, response string, attempts int"
 _UPLOADED = f"struct<{string_columns(ANSWER)}>"
-_SLOW_ANSWER_SECONDS = 4
-_SECONDS_PER_BATCH = 600
-_UNTHROTTLED_BATCH = 100_000
-
-
-@dataclass(frozen=True)
-class Pace:
-    """How hard the portal is pressed: ``requests_per_second`` is shared among all ``senders``; ``None`` is no limit."""
-
-    requests_per_second: float | None = 0.5
-    senders: int | None = None
-    attempts: int = 3
-    backoff_seconds: float = 2.0
-    batch_size: int | None = None
-
-    def batches_for(self, requests: int) -> int:
-        """Unless told, a batch is about ten minutes' worth of a limited rate."""
-        usual = self.requests_per_second * _SECONDS_PER_BATCH if self.requests_per_second else _UNTHROTTLED_BATCH
-        return math.ceil(requests / max(self.batch_size or usual, 1))
-
-    def senders_on(self, cores: int) -> int:
-        """Unless told, use all cores, or as many as keep up a limited rate when answers are slow."""
-        enough = math.ceil(self.requests_per_second * _SLOW_ANSWER_SECONDS) if self.requests_per_second else cores
-        return self.senders or min(cores, enough)
+# What a receipt keeps of the portal's response.
+_FINDINGS = {"http_status": "int", "answer": "string", "uploaded": _UPLOADED, "updated_projects": "int"}
 
 
 @dataclass(frozen=True)
 class Courier:
-    """Delivers to one portal and keeps its receipts below ``output``."""
+    """Delivers to one portal and keeps its ``receipts`` below ``output``."""
 
     transport: Transport
     output: str
     pace: Pace = Pace()
+    receipts: Table = RECEIPTS
 
-    def deliver(self, requests: DataFrame, upload_records: DataFrame | None = None) -> DataFrame:
+    def table(self, spark: SparkSession, declared: Table) -> StoredTable:
+        """A table in this portal's own folder."""
+        return declared.at(spark, f"{self.output}/portal/{self.transport.destination}")
+
+    def deliver(self, requests: DataFrame, files: DataFrame | None = None, in_turn: bool = False) -> DataFrame:
         """Send what is ready and not yet delivered, and return a receipt for every request.
 
+        ``files`` has, by ``upload_id``, a ``file`` to go beside the body or a ``file_text`` to go into
+        it. With ``in_turn``, the requests of a ``scope`` go in the order of their ``turn``, each only
+        once the one before is delivered; a failure holds the rest of its scope and nothing else.
+
         A receipt's ``answer`` is the id or address that the portal assigned, or its whole response to
-        a failure; ``uploaded`` is all that it said about an attachment.
+        a failure or to a request in turn. ``uploaded`` is all that it said about an attachment, and
+        ``updated_projects`` counts the projects that it lists for a plan. ``attempts`` are this run's.
         """
-        table = RECEIPTS.at(requests.sparkSession, f"{self.output}/portal/{self.transport.destination}")
+        table = self.table(requests.sparkSession, self.receipts)
         is_due = F.isnull("outcome")
         outbox, totals = staged_with_metrics(
             _with_history(requests, table.read() if table.exists() else None),
             due=F.count_if(is_due),
             upload_bytes=F.sum(F.when(is_due & F.isnotnull("upload_id"), F.octet_length(F.to_json(F.struct("*"))))),
         )
-        settled, due = outbox.filter(~is_due).drop("body", "answer_path", "upload_id"), outbox.filter(is_due)
+        settled = outbox.filter(~is_due).drop("body", "answer_path", "upload_id")
+        due = outbox.filter(is_due).drop("outcome", "attempts", *_FINDINGS)
         if totals["upload_bytes"]:
-            due = _with_files(due, upload_records, are_few=totals["upload_bytes"] <= LARGEST_BROADCAST_BYTES)
-        batches = self.pace.batches_for(totals["due"])
-        if batches <= 1:
-            return table.replace(union_all([settled, self._send(due)]) if batches else settled)
-        due = staged(due.withColumn("batch", F.pmod(F.xxhash64("subject"), batches)).sortWithinPartitions("batch"))
+            due = _with_files(due, files, are_few=totals["upload_bytes"] <= LARGEST_BROADCAST_BYTES)
+        batches = self.pace.batches_of(due.drop("upload_id"), totals["due"], "scope" if in_turn else "subject")
+        if len(batches) <= 1:
+            return table.replace(union_all([settled, *(self._send(batch, in_turn) for batch in batches)]))
         table.replace(settled)
-        for batch in range(batches):
-            table.replace(self._send(due.filter(F.col("batch") == batch)))
+        for batch in batches:
+            table.replace(self._send(batch, in_turn))
         return staged(table.read().join(outbox, "subject", "left_semi"))
 
-    def _send(self, due: DataFrame) -> DataFrame:
-        senders = self.pace.senders_on(due.sparkSession.sparkContext.defaultParallelism)
-        send_all = _sending(self.transport, self.pace, senders)
-        shared_out = due.select(*_ABOUT, "answer_path", "body").repartition(senders, "subject")
-        # A download that was stored twice has its upload records twice.
-        shared_out = shared_out.dropDuplicates(["subject"])
-        status, answer = F.col("http_status"), F.call_function("get_json_object", "response", "answer_path")
-        # Sending a deletion again finds nothing to delete, which is what was asked for.
-        is_accepted = status.between(200, 299) | ((F.col("method") == "DELETE") & (status == 404))
-        is_done = is_accepted & (F.isnull("answer_path") | answer.isNotNull())
+    def start_over_changed(self, requests: DataFrame) -> None:
+        """Withdraw all receipts of each scope in which something was sent that is no longer among ``requests``.
+
+        That is for requests that add to one another, so that none can be corrected on its own.
+        """
+        table = self.table(requests.sparkSession, self.receipts)
+        if not table.exists():
+            return
+        receipts = table.read()
+        tried = receipts.filter(F.col("outcome").isin(DELIVERED, FAILED))
+        outdated = tried.join(requests, ["subject", "version"], "left_anti").select("scope").distinct()
+        changed, found = staged_with_metrics(outdated.join(requests, "scope", "left_semi"), scopes=F.count("*"))
+        if found["scopes"]:
+            void = {"outcome": F.lit(WITHDRAWN), "version": F.lit(None).cast("string")}
+            table.replace(receipts.join(as_lookup(changed), "scope", "left_semi").withColumns(void))
+
+    def _send(self, due: DataFrame, in_turn: bool) -> DataFrame:
+        answered = sent(due, self.transport, self.pace, *(("scope", "turn") if in_turn else ("subject",)))
+        response, answer = F.col("response"), F.call_function("get_json_object", "response", "answer_path")
+        is_done = F.col("accepted") & (F.isnull("answer_path") | answer.isNotNull())
+        projects = F.json_array_length(F.get_json_object(response, "$.data.attributes.projects"))
         return (
-            shared_out.mapInArrow(send_all, f"{shared_out.drop('body').schema.toDDL()}, {_RESPONSE}")
+            answered.withColumn("response", F.make_valid_utf8(response.cast("string")))
             .withColumns(
                 {
-                    "outcome": F.when(is_done, DELIVERED).otherwise(FAILED),
-                    "answer": F.when(is_done, answer).otherwise(F.col("response")),
-                    "uploaded": F.when(is_done, F.from_json("response", f"attachment {_UPLOADED}").attachment),
+                    "outcome": F.when(is_done, DELIVERED).when(F.col("attempts") == 0, HELD).otherwise(FAILED),
+                    "answer": F.when(is_done & (not in_turn), answer).otherwise(response),
+                    "uploaded": F.when(is_done, F.from_json(response, f"attachment {_UPLOADED}").attachment),
+                    "updated_projects": F.when(is_done, projects),
                 }
             )
-            .drop("answer_path", "response")
+            .drop("accepted", "answer_path", "response")
         )
 
 
-def _with_files(due: DataFrame, upload_records: DataFrame, are_few: bool) -> DataFrame:
-    """Put the files into the bodies. Few requests go to where the files lie, so that only those due are moved."""
-    uploads, files = due.dropna(subset=["upload_id"]), upload_records.select("upload_id", "file_text")
-    filled = files.join(F.broadcast(uploads) if are_few else uploads, "upload_id")
-    filled = filled.withColumn("body", with_file(F.col("body"), F.col("file_text"))).drop("file_text")
-    return due.filter(F.isnull("upload_id")).unionByName(filled)
-
-
-def _sending(
-    transport: Transport, pace: Pace, senders: int
-) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """A task that sends its requests in turn and replaces each body by the response. Tasks start staggered."""
-    gap = 1 / pace.requests_per_second if pace.requests_per_second else 0.0
-    attempts, backoff = pace.attempts, pace.backoff_seconds
-
-    def send_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sender = Sender(transport, gap * senders, attempts, backoff, delay=gap * TaskContext.get().partitionId())
-        for batch in batches:
-            answers = [sender.send(Request(**row)) for row in batch.select(Request._fields).to_pylist()]
-            yield (
-                batch.drop_columns("body")
-                .append_column("http_status", pa.array([response.status for response, _ in answers], pa.int32()))
-                .append_column("response", pa.array([response.body for response, _ in answers], pa.string()))
-                .append_column("attempts", pa.array([count for _, count in answers], pa.int32()))
-            )
-
-    return send_all
+def _with_files(due: DataFrame, files: DataFrame, are_few: bool) -> DataFrame:
+    """Give the requests their files. Few requests go to where the files lie, so that only those due are moved."""
+    content = "file" if "file" in files.columns else "file_text"
+    uploads = due.dropna(subset=["upload_id"])
+    filled = files.select("upload_id", content).join(F.broadcast(uploads) if are_few else uploads, "upload_id")
+    if content == "file_text":
+        filled = filled.withColumn("body", with_file(F.col("body"), F.col(content))).drop(content)
+    return union_all([due.filter(F.isnull("upload_id")), filled])
 
 
 def _with_history(requests: DataFrame, receipts: DataFrame | None) -> DataFrame:
@@ -148,23 +121,20 @@ def _with_history(requests: DataFrame, receipts: DataFrame | None) -> DataFrame:
 
     A subject's idempotency keys form a chain, so going back to an earlier state is a new request.
     """
-    texts = ["version", "idempotency_key", "outcome", "answer"]
+    kept = dict.fromkeys(["subject", "version", "idempotency_key", "outcome"], "string") | _FINDINGS
+    receipt = StructType.fromDDL(", ".join(f"{name} {data_type}" for name, data_type in kept.items()))
     if receipts is None:
-        no_receipt = F.lit(None).cast(f"struct<{string_columns(texts)}, http_status int, uploaded {_UPLOADED}>")
-        known = requests.withColumn("last", no_receipt)
+        known = requests.withColumn("last", F.lit(None).cast(receipt))
     else:
-        history = receipts.select("subject", F.struct(*texts, "http_status", "uploaded").alias("last"))
-        known = requests.join(history, "subject", "left")
+        known = requests.join(receipts.to(receipt).select("subject", F.struct("*").alias("last")), "subject", "left")
     is_unchanged = F.col("version").eqNullSafe(F.col("last.version"))
     is_done = is_unchanged & (F.col("last.outcome") == DELIVERED)
     new_key = F.sha2(F.concat_ws(" ", "subject", "version", "last.idempotency_key"), 256)
-    key = F.when(is_unchanged, F.col("last.idempotency_key")).otherwise(new_key)
-    return known.withColumn("idempotency_key", key).select(
-        *_ABOUT,
+    return known.select(
+        *requests.drop("body", "ready", "file_chars").columns,
+        F.when(is_unchanged, F.col("last.idempotency_key")).otherwise(new_key).alias("idempotency_key"),
         F.when(is_done, DELIVERED).when(~F.col("ready"), HELD).alias("outcome"),
-        *(F.when(is_done, F.col("last")[name]).alias(name) for name in ("http_status", "answer", "uploaded")),
+        *(F.when(is_done, F.col("last")[name]).alias(name) for name in _FINDINGS),
         F.lit(0).alias("attempts"),
-        "answer_path",
-        "upload_id",
         F.when(~is_done & F.col("ready"), F.col("body")).alias("body"),
     )

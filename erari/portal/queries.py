@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from erari.budgets import jobs as budgets
 from erari.invoices import jobs as invoices
-from erari.operators.reshape import union_all
-from erari.portal.delivery import Courier, Pace
+from erari.portal.delivery import Courier
 from erari.portal.jobs import deliver_all
+from erari.portal.outboxes import stored_announcements
+from erari.portal.sending import Pace
 from erari.portal.transport import DryRun
 from erari.sources.inputs import Inputs
 from erari.sources.intake import two_runs
@@ -18,7 +19,7 @@ from erari.workspace import run_together, scratch_folder
 def dry_run(spark: SparkSession, folder: str) -> DataFrame:
     """A receipt for every request that a delivery would send, wave by wave. Nothing leaves the cluster."""
     courier = Courier(DryRun(), scratch_folder(spark), Pace(requests_per_second=None))
-    return deliver_all(Inputs(spark, folder), courier).drop("version", "answer", "uploaded")
+    return deliver_all(Inputs(spark, folder), courier).drop("version", "answer", "uploaded", "updated_projects")
 
 
 def load_announcements(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,5 +28,4 @@ def load_announcements(spark: SparkSession, folder: str) -> DataFrame:
     for run_no, inputs in enumerate(two_runs(Inputs(spark, folder)), 1):
         jobs = (budgets.refresh_budgets, invoices.refresh_invoices)
         run_together(spark, *(partial(job, inputs, output, run_no=run_no) for job in jobs))
-    outboxes = (budgets.ANNOUNCEMENTS, invoices.ANNOUNCEMENTS)
-    return union_all(outbox.table.at(spark, output).read() for outbox in outboxes).drop("file_ids")
+    return stored_announcements(spark, output).drop("file_ids", "module")

@@ -13,6 +13,7 @@ from string import Formatter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from erari.datasets.uploads import DATASET
 from erari.functions.json_values import json_record
 from erari.investments.content import PROJECT
 from erari.investments.sync import PUBLIC_CODE
@@ -20,8 +21,10 @@ from erari.investments.vocabularies import TERM_KEY
 from erari.operators.reshape import as_lookup
 from erari.plans.projects import PLAN
 
-INVESTMENTS, PLANS = "investments", "plans"
+INVESTMENTS, PLANS, DATASETS = "investments", "plans", "datasets"
 ATTACHMENT_KEY = (*PROJECT, "file_name", "file_sha256")
+UPLOAD_KEY = (*DATASET, "request_no")
+PUBLISH_ACTIVITY, CLEAR_CACHE = "publish_activity", "clear_cache"
 # The events that tell the portal's subscribers about an update.
 _EVENTS = {INVESTMENTS: "investments_projects_updated", PLANS: "plans_projects_updated"}
 
@@ -35,6 +38,7 @@ class Endpoints:
     projects: str = "/organizations/{organization_id}/projects"
     project: str = "/organizations/{organization_id}/projects/{stored_id}"
     plan: str = "/organizations/{organization_id}/plans/{plan_name}"
+    dataset: str = "/organizations/{organization_id}/datasets/{slug}"
     activities: str = "/organizations/{organization_id}/activities"
     cache: str = "/organizations/{organization_id}/caches/{module}"
 
@@ -48,7 +52,8 @@ def combined_version(*columns: str) -> Column:
     return F.sum(F.xxhash64(*columns).cast("decimal(20,0)")).cast("string")
 
 
-def _path(template: str) -> Column:
+def path_of(template: str) -> Column:
+    """A path whose names in braces are filled from a row's columns."""
     pieces = []
     for text, column, _, _ in Formatter().parse(template):
         pieces.append(F.lit(text))
@@ -76,7 +81,7 @@ def _requests(rows: DataFrame, kind: str, key: Sequence[str], method: str, endpo
         F.lit(kind).alias("kind"),
         subject(key).alias("subject"),
         F.lit(method).alias("method"),
-        _path(endpoint).alias("path"),
+        path_of(endpoint).alias("path"),
         *(value.alias(name) for name, value in {**defaults, **given}.items()),
     ).withColumns(derived)
 
@@ -160,3 +165,37 @@ def announcements(receipts: DataFrame, endpoints: Endpoints) -> DataFrame:
     events, body = updates.withColumn("event", event), json_record(event=F.col("event"))
     activities = _requests(events, "activity", [*key, "event"], "POST", endpoints.activities, body=body, **shared)
     return activities.unionByName(_requests(updates, "cache", key, "DELETE", endpoints.cache, **shared))
+
+
+def dataset_requests(outbox: DataFrame, endpoints: Endpoints) -> DataFrame:
+    """One request per queued file, which takes its ``turn`` within its dataset."""
+    named = {name: F.col(name) for name in ("slug", "table_name", "append")}
+    return _requests(
+        outbox,
+        "dataset",
+        UPLOAD_KEY,
+        "PUT",
+        endpoints.dataset,
+        module=F.lit(DATASETS),
+        scope=F.col("slug"),
+        turn=F.col("request_no"),
+        body=json_record(name=F.col("dataset_name"), **named, file_name=F.col("file_name")),
+        version=F.col("payload_sha256"),
+        upload_id=subject(UPLOAD_KEY),
+        file_chars=F.col("payload_bytes"),
+        **{name: F.col(name) for name in ("slug", "request_no", "file_name", "append")},
+    )
+
+
+def announcement_calls(outbox: DataFrame, endpoints: Endpoints) -> DataFrame:
+    """The one or two calls of each stored announcement, which take their ``turn`` within its organization and event."""
+
+    def calls(rows: DataFrame, action: str, step: int, method: str, endpoint: str, **given: Column) -> DataFrame:
+        key, turn = ["organization_id", "event", "run_no", "action"], 2 * F.col("run_no").cast("bigint") + step
+        given |= {name: F.col(name) for name in ("module", "event", "run_no")}
+        rows = rows.withColumn("action", F.lit(action))
+        return _requests(rows, action, key, method, endpoint, scope=F.col("event"), turn=turn, **given)
+
+    body = json_record(event=F.col("event"))
+    activities = calls(outbox, PUBLISH_ACTIVITY, 0, "POST", endpoints.activities, body=body)
+    return activities.unionByName(calls(outbox.filter("clear_cache"), CLEAR_CACHE, 1, "DELETE", endpoints.cache))

@@ -1,5 +1,6 @@
 """Sending one request. This runs inside Spark tasks and needs nothing but the standard library."""
 
+import hashlib
 import http.client
 import json
 import os
@@ -10,22 +11,33 @@ from urllib.parse import quote, urlsplit
 
 # Stands in for a status when no answer came.
 NO_ANSWER = 0
+NOT_FOUND = 404
 _WORTH_RETRYING = {NO_ANSWER, 408, 425, 429, 500, 502, 503, 504}
 
 
 class Request(NamedTuple):
+    """``body`` is JSON. With a ``file`` both go as a form, with a field for each member of the body."""
+
     method: str
     path: str
     body: str | None
     idempotency_key: str
+    file: bytes | None = None
 
 
 class Response(NamedTuple):
+    """Bytes of the ``body`` that are not UTF-8 are kept as surrogates, so that it can be stored as it came."""
+
     status: int
     body: str
     retry_after: float = 0.0
 
 
+def is_accepted(request: Request, response: Response) -> bool:
+    """Sending a deletion again finds nothing to delete, which is what was asked for."""
+    return 200 <= response.status < 300 or (request.method, response.status) == ("DELETE", NOT_FOUND)
+
+
 class Transport(Protocol):
     @property
     def destination(self) -> str:
@@ -36,10 +48,10 @@ class Transport(Protocol):
 
 @dataclass(frozen=True)
 class HttpTransport:
-    """A real portal. Executors read the bearer token from their environment, so it is in no plan or log."""
+    """A real server. Executors read the bearer token, if it needs one, from their environment: it is in no plan."""
 
     base_url: str
-    token_variable: str = "ERARI_PORTAL_TOKEN"
+    token_variable: str | None = "ERARI_PORTAL_TOKEN"
     timeout_seconds: float = 120.0
 
     @property
@@ -48,18 +60,16 @@ class HttpTransport:
 
     def send(self, request: Request) -> Response:
         base = urlsplit(self.base_url)
-        headers = {
-            "Authorization": f"Bearer {os.environ[self.token_variable]}",
-            "Content-Type": "application/json",
-            "Idempotency-Key": request.idempotency_key,
-        }
+        content_type, body = _encoded(request)
+        headers = {"Content-Type": content_type, "Idempotency-Key": request.idempotency_key}
+        if self.token_variable:
+            headers["Authorization"] = f"Bearer {os.environ[self.token_variable]}"
         connect = http.client.HTTPConnection if base.scheme == "http" else http.client.HTTPSConnection
         connection = connect(base.netloc, timeout=self.timeout_seconds)
         try:
-            body = None if request.body is None else request.body.encode()
             connection.request(request.method, base.path.rstrip("/") + request.path, body, headers)
             answer = connection.getresponse()
-            text, wait = answer.read().decode(errors="replace"), answer.getheader("Retry-After", "")
+            text, wait = answer.read().decode(errors="surrogateescape"), answer.getheader("Retry-After", "")
             return Response(answer.status, text, float(wait) if wait.isdecimal() else 0.0)
         except (OSError, http.client.HTTPException) as error:
             return Response(NO_ANSWER, repr(error))
@@ -67,6 +77,19 @@ class HttpTransport:
             connection.close()
 
 
+def _encoded(request: Request) -> tuple[str, bytes | None]:
+    """A request's content type and bytes. No file can hold its own digest, so that serves as a form's boundary."""
+    if request.file is None:
+        return "application/json", None if request.body is None else request.body.encode()
+    boundary = hashlib.sha256(request.file).hexdigest()
+    fields = json.loads(request.body or "{}").items()
+    parts = [(f'name="{name}"', (it if isinstance(it, str) else json.dumps(it)).encode()) for name, it in fields]
+    parts.append(('name="file"; filename="data.csv"\r\nContent-Type: text/csv; charset=utf-8', request.file))
+    opening = f"--{boundary}\r\nContent-Disposition: form-data; "
+    body = b"".join(f"{opening}{about}\r\n\r\n".encode() + content + b"\r\n" for about, content in parts)
+    return f"multipart/form-data; boundary={boundary}", body + f"--{boundary}--\r\n".encode()
+
+
 @dataclass(frozen=True)
 class DryRun:
     """Sends nothing and accepts everything, with placeholders for the ids and addresses that a portal assigns."""

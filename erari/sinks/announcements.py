@@ -2,12 +2,17 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erari.functions.numbers import or_zero
 from erari.sinks.tables import Table
 
+_SCHEMA = """
+    run_no int, organization_id bigint, event string, file_names string, stored_rows bigint, clear_cache boolean,
+    file_ids array<bigint>
+"""
+
 
 @dataclass(frozen=True)
 class Announcements:
@@ -21,6 +26,10 @@ class Announcements:
     def table(self) -> Table:
         return Table(f"{self.folder}/announcements", key=["run_no", "organization_id"])
 
+    def read(self, spark: SparkSession, output: str) -> DataFrame:
+        """All announcements so far; none if the job has not run."""
+        return self.table.at(spark, output).read_or(spark.createDataFrame([], _SCHEMA))
+
     def add(self, files: DataFrame, stored: DataFrame, output: str, run_no: int | None = None) -> None:
         """As a job's last step, announce each organization with loaded ``files``, and count its ``stored`` rows.
 

@@ -20,9 +20,10 @@ from erari.investments.vocabularies import TERM_KEY
 from erari.invoices import jobs as invoices
 from erari.plans.sql import PROJECT_LEVELS
 from erari.portal import queries, transport
-from erari.portal.delivery import Courier, Pace
+from erari.portal.delivery import Courier
 from erari.portal.jobs import deliver_all
 from erari.portal.requests import Endpoints, term_requests
+from erari.portal.sending import Pace
 from erari.portal.transport import HttpTransport, Request, Response, Sender
 from erari.sinks.tables import StoredTable
 from erari.sources.inputs import Inputs
@@ -59,7 +60,8 @@ def recording_portal(log: Path, refused: str | None = None):
                 file.write(json.dumps(request._asdict()) + "\n")
             if refused and request.path.endswith(refused):
                 return SimpleNamespace(status=503, body="busy", retry_after=0)
-            return SimpleNamespace(status=201, body=json.dumps({"id": 777, "attachment": UPLOADED}), retry_after=0)
+            answer = json.loads(request.body or "{}") | {"id": 777, "attachment": UPLOADED}
+            return SimpleNamespace(status=201, body=json.dumps(answer), retry_after=0)
 
     return Portal()
 
@@ -134,6 +136,7 @@ def test_a_refused_plan_holds_back_no_other_plan(inputs_of, tmp_path, output):
         *(("plans/1/action_1", wave, "delivered") for wave in range(4)),
         *(("plans/1/agenda_1", wave, "held" if wave else "failed") for wave in range(4)),
     ]
+    assert picked(receipts.filter("updated_projects > 0"), "wave", "updated_projects") == [(3, 1)]
     sent = [json.loads(line) for line in (tmp_path / "log").read_text().splitlines()]
     bodies = "".join(request["body"] for request in sent if request["path"].endswith("action_1"))
     assert re.findall(r'"external_id":"(\w+)"', bodies) == ["parent", "child", "project"]
