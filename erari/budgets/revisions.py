@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from erari.budgets.lines import LINE_KEY, budget_lines
 from erari.budgets.rows import BUDGET_FILE, as_budget_rows
 from erari.operators.reshape import as_lookup
-from erari.sources.downloads import read_records, yearly_downloads
+from erari.sources.downloads import check_downloads, read_records, yearly_downloads
 from erari.sources.inputs import Inputs
 from erari.sources.schemas import BUDGET_HEADERS
 from erari.sources.versions import roles_in, successions
@@ -24,14 +24,15 @@ def line_revisions(inputs: Inputs) -> DataFrame:
         return [F.max(F.when(is_side, F.col(name))).alias(alias) for alias, is_side in sides.items()]
 
     downloads, repairs = yearly_downloads(inputs.table("source_files"), "budget"), inputs.lookups.quote_repairs
-    comparisons = successions(downloads, repairs)
-    roles = roles_in(comparisons)
-    rows = as_budget_rows(read_records(downloads, roles.select("file_id"), BUDGET_HEADERS, repairs))
+    checks = check_downloads(downloads, repairs)
+    comparisons = successions(checks)
+    roles = roles_in(comparisons, checks)
+    rows = as_budget_rows(read_records(downloads, roles.drop("roles"), BUDGET_HEADERS, repairs))
     lines = budget_lines(inputs.corrections.of_sums(rows), inputs, breakdowns=True, file_key=[*BUDGET_FILE, "file_id"])
     is_same = F.struct("amount", "parent_code") == F.struct("previous_amount", "previous_parent_code")
     change = F.when(F.min("is_new"), "added").when(~F.max("is_new"), "removed").otherwise("changed")
     revisions = (
-        lines.join(as_lookup(roles), "file_id")
+        lines.join(as_lookup(roles.select("file_id", "roles")), "file_id")
         .select("*", F.inline("roles"))
         .groupBy(F.col("comparison").alias("file_id"), *BUDGET_FILE, "phase", *LINE_KEY)
         .agg(change.alias("change"), *before_and_after("amount"), *before_and_after("parent_code"))

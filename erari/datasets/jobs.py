@@ -12,7 +12,7 @@ from erari.sinks.tables import Table
 from erari.sources.downloads import check_downloads, current_files, is_well_formed, read_open_records, yearly_downloads
 from erari.sources.inputs import EVERYTHING, Inputs, Selection
 from erari.sources.intake import admit_files, screen_downloads
-from erari.workspace import run_together, staged
+from erari.workspace import run_together
 
 COSTS_KEY = ("organization_id", "file_year", "record_no")
 DEBT_KEY = ("organization_id", "record_no")
@@ -69,7 +69,7 @@ def queue_uploads(inputs: Inputs, output: str, selection: Selection = EVERYTHING
 def check_formats(inputs: Inputs, output: str, selection: Selection = EVERYTHING, strict: bool = False) -> DataFrame:
     """Store and return the check of every download. A ``strict`` run then fails if any is malformed."""
     checks = check_downloads(selection.of(inputs.table("source_files")), inputs.lookups.quote_repairs)
-    checks = staged(checks.drop("header"))
+    checks = checks.drop("header", "parts")
     current = current_files(checks).select("file_id", F.lit(True).alias("is_current"))
     table = FORMAT_CHECKS.at(inputs.spark, output)
     results = table.replace(checks.join(current, "file_id", "left").fillna({"is_current": False}).drop("fetched_at"))

@@ -29,7 +29,7 @@ CURRENT_REVENUE_CHAPTERS = ("1", "2", "3", "4", "5")
 
 
 def _current_records(downloads: DataFrame, headers: Mapping[str, str]) -> DataFrame:
-    return read_records(downloads, staged(current_files(check_downloads(downloads)).select("file_id")), headers)
+    return read_records(downloads, staged(current_files(check_downloads(downloads))), headers)
 
 
 def stated_sums(downloads: DataFrame) -> DataFrame:
@@ -140,7 +140,7 @@ def source_freshness(downloads: DataFrame, quote_repairs: Pairs) -> DataFrame:
     unnoticed. ``status`` is ``fresh``, ``stale`` (with ``failures_since`` and ``days_behind``) or
     ``never_loaded``.
     """
-    checks = staged(check_downloads(downloads, quote_repairs).select(*FILE_KEY, *VERSION, "problem"))
+    checks = check_downloads(downloads, quote_repairs).select(*FILE_KEY, *VERSION, "problem")
     version, in_force = F.struct(*VERSION), F.col("in_force")
     status = F.when(in_force.isNull(), "never_loaded").when(F.col("failures_since") > 0, "stale").otherwise("fresh")
     return (

@@ -21,6 +21,16 @@ def is_well_quoted(text: Column | str) -> Column:
     return F.regexp_like(text, F.lit(_WELL_QUOTED))
 
 
+def problem(decodes: Column, well_quoted: Column, fewest_cells: Column, most_cells: Column) -> Column:
+    """The first of ``encoding``, ``quoting``, ``empty`` and ``cell_count`` that applies; null if none does."""
+    return (
+        F.when(~decodes, "encoding")
+        .when(~well_quoted, "quoting")
+        .when(fewest_cells.isNull(), "empty")
+        .when(fewest_cells != most_cells, "cell_count")
+    )
+
+
 def records(text: Column | str) -> Column:
     """The records of a well-quoted text, header first. Empty lines are no records."""
     return F.regexp_extract_all(text, F.lit(_RECORD), 0)

@@ -8,7 +8,7 @@ from erari.functions.text import or_empty, strip
 from erari.invoices.cleaning import provider_invoices
 from erari.operators.ordered import distribution, id_range, medians, with_previous
 from erari.operators.reshape import as_lookup, with_costly_column
-from erari.sources.downloads import read_records
+from erari.sources.downloads import check_downloads, read_records
 from erari.sources.schemas import INVOICE_HEADERS
 from erari.sources.versions import roles_in, successions
 from erari.workspace import staged
@@ -80,10 +80,11 @@ def file_changes(downloads: DataFrame) -> DataFrame:
     then per identity. Repeated records never multiply.
     """
     downloads = invoice_downloads(downloads)
-    comparisons = successions(downloads).drop("file_name")
+    checks = check_downloads(downloads)
+    comparisons = successions(checks).drop("file_name")
     paired = F.least("new", "old")
     counts = (
-        read_records(downloads, roles_in(comparisons), INVOICE_HEADERS)
+        read_records(downloads, roles_in(comparisons, checks), INVOICE_HEADERS)
         .select(*_IDENTITY, *_STATE, F.inline("roles"))
         .groupBy("comparison", *_IDENTITY, *_STATE)
         .agg(F.count_if("is_new").alias("new"), F.count_if(~F.col("is_new")).alias("old"))

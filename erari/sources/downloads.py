@@ -1,9 +1,11 @@
 """Downloaded CSV files: decoding, repairing, checking and cutting them into records.
 
 Checking yields a few numbers per download, so choosing the files in force moves no file content.
-Only the chosen files are then cut into cells.
+Only the chosen files are then cut into cells. A large download is checked and read by many tasks;
+see :mod:`erari.sources.ranges`.
 """
 
+import codecs
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -11,13 +13,18 @@ from pyspark.sql import functions as F
 
 from erari.functions import csv_text
 from erari.functions.literals import constant
-from erari.operators.reshape import with_costly_column
+from erari.operators.reshape import union_all, with_costly_column
+from erari.session import shuffle_partitions
+from erari.sources import ranges
 from erari.sources.lookups import Pairs
+from erari.workspace import staged, staged_with_metrics
 
 FILE_KEY = ("organization_id", "file_name")
 VERSION = ("fetched_at", "file_id")
 
-_RECORDS_PER_CHUNK = 2_000
+# About this much of a download is checked or read at a time. It shapes the work, never the result.
+RANGE_BYTES = 4 << 20
+_OF_GOOD_FILES = ("header", "header_cells", "records", "parts")
 
 
 def yearly_downloads(downloads: DataFrame, dataset: str) -> DataFrame:
@@ -29,16 +36,17 @@ def yearly_downloads(downloads: DataFrame, dataset: str) -> DataFrame:
 
 
 def _decoded(downloads: DataFrame, quote_repairs: Pairs) -> DataFrame:
-    """Replace ``raw_bytes`` by ``text``, null if they do not decode, and count the ``repairs`` made.
+    """Add the ``text`` of the ``raw_bytes`` from ``start`` on, null if they do not decode, and count its ``repairs``.
 
     Debt files are UTF-8 and all others ISO-8859-1. Only budget files are repaired.
     """
-    utf8 = F.regexp_replace(F.try_validate_utf8(F.col("raw_bytes").cast("string")), r"\A\uFEFF", "")
+    has_mark = (F.col("start") == 0) & F.startswith("raw_bytes", F.lit(codecs.BOM_UTF8))
+    utf8 = F.try_validate_utf8(F.substr("raw_bytes", 1 + len(codecs.BOM_UTF8) * has_mark.cast("int")).cast("string"))
     text = F.when(F.col("file_name").startswith("debt"), utf8).otherwise(F.decode("raw_bytes", "ISO-8859-1"))
     unrepaired = F.struct(text.alias("text"), F.lit(0).alias("repairs"))
     repair_list = constant([pair for pair in quote_repairs if pair[0]], "array<array<string>>")
     applicable = F.when(F.col("file_name").startswith("budget"), repair_list).otherwise(F.array())
-    return downloads.select("*", F.inline(F.array(F.aggregate(applicable, unrepaired, _repair)))).drop("raw_bytes")
+    return downloads.select("*", F.inline(F.array(F.aggregate(applicable, unrepaired, _repair))))
 
 
 def _repair(file: Column, pair: Column) -> Column:
@@ -53,33 +61,48 @@ def _repair(file: Column, pair: Column) -> Column:
     ).otherwise(file)
 
 
-def check_downloads(downloads: DataFrame, quote_repairs: Pairs = ()) -> DataFrame:
-    """Replace each download's bytes by ``repairs``, ``problem``, ``header``, ``header_cells`` and ``records``.
+def check_downloads(downloads: DataFrame, quote_repairs: Pairs = (), range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """A staged table with ``repairs`` and ``problem`` in place of each download's bytes, which are read once.
 
     ``problem`` is the first of ``encoding``, ``empty``, ``quoting`` and ``cell_count`` that applies,
-    and null for a well-formed file. The header and the counts are known for well-formed files only.
+    and null for a well-formed file. Such a file also has its ``header``, ``header_cells``, data
+    ``records``, and the ``parts`` in which it can be read.
     """
-    widths = F.col("widths")
-    problem = (
-        F.when(F.col("text").isNull(), "encoding")
-        .when(~csv_text.is_well_quoted("text"), "quoting")
-        .when(F.size(widths) == 0, "empty")
-        .when(F.array_min(widths) != F.array_max(widths), "cell_count")
+    spark, about = downloads.sparkSession, downloads.drop("raw_bytes").columns
+    content, is_whole = F.col("raw_bytes"), F.col("is_whole")
+    # A repair that reaches across lines, or changes them, needs the whole text.
+    spans_lines = F.lit(any("\n" in "".join(pair) for pair in quote_repairs)) & F.col("file_name").startswith("budget")
+    as_one = F.array(F.struct(F.lit(0).alias("start"), content))
+    pieces = (
+        downloads.withColumn("is_whole", spans_lines | (F.length(content) <= range_bytes))
+        .withColumn("ranges", F.when(is_whole, as_one).otherwise(ranges.whole_lines(content, F.lit(range_bytes))))
+        .select(*about, is_whole, F.inline("ranges"))
+        .withColumns({"raw_bytes": F.when(is_whole, content), "unchecked": F.when(~is_whole, content)})
     )
-    measured = _decoded(downloads, quote_repairs).withColumn(
-        "widths", F.transform(csv_text.records("text"), csv_text.cell_count)
+    checks, left = staged_with_metrics(_checked_whole(_decoded(pieces, quote_repairs)), ranges=F.count("unchecked"))
+    if left["ranges"]:
+        unchecked = checks.filter(~is_whole).select(*about, "start", F.col("unchecked").alias("raw_bytes"))
+        shared_out = unchecked.repartition(min(left["ranges"], shuffle_partitions(spark)), "file_id", "start")
+        large = ranges.checked(_decoded(shared_out, quote_repairs)).join(unchecked.select(*about).distinct(), "file_id")
+        checks = union_all([checks.filter(is_whole), staged(large)])
+    return checks.withColumn("header_cells", F.size("header")).select(
+        *about, "repairs", "problem", *(F.when(is_well_formed(), F.col(name)).alias(name) for name in _OF_GOOD_FILES)
     )
-    return (
-        with_costly_column(measured, "problem", problem)
-        .withColumns(
-            {
-                "header": F.when(is_well_formed(), csv_text.header("text")),
-                "header_cells": F.when(is_well_formed(), F.get(widths, 0)),
-                "records": F.when(is_well_formed(), F.size(widths) - 1).cast("bigint"),
-            }
-        )
-        .drop("text", "widths")
+
+
+def _checked_whole(texts: DataFrame) -> DataFrame:
+    widths = F.col("widths")
+    problem = csv_text.problem(
+        F.isnotnull("text"), csv_text.is_well_quoted("text"), F.array_min(widths), F.array_max(widths)
     )
+    findings = {
+        "problem": problem,
+        "header": csv_text.header("text"),
+        "records": (F.size(widths) - 1).cast("bigint"),
+        "parts": F.array(ranges.part(0, F.length("raw_bytes"), 0)),
+    }
+    measured = texts.withColumn("widths", F.transform(csv_text.records("text"), csv_text.cell_count))
+    return measured.withColumns(findings).drop("raw_bytes", "text", "widths")
 
 
 def is_well_formed() -> Column:
@@ -97,29 +120,18 @@ def current_files(checks: DataFrame) -> DataFrame:
 
 
 def _chunks(downloads: DataFrame, files: DataFrame, quote_repairs: Pairs) -> DataFrame:
-    """Cut the downloads among ``files`` into runs of records, spread so that a huge file occupies many tasks.
-
-    Each run has the columns of both frames and the file's ``header``.
-    """
+    """The parts of the checked ``files`` as text, with the columns of both frames. They are shared out as bytes."""
     chosen = downloads.join(files.drop(*(name for name in downloads.columns if name != "file_id")), "file_id")
-    starts = F.sequence(F.lit(0), F.greatest(F.size("lines") - 2, F.lit(0)), F.lit(_RECORDS_PER_CHUNK))
-    runs = F.transform(starts, lambda start: F.slice("lines", start + 2, _RECORDS_PER_CHUNK))
-    return (
-        with_costly_column(_decoded(chosen, quote_repairs), "lines", csv_text.records("text"))
-        .withColumn("header", csv_text.header(F.get("lines", 0)))
-        .select("*", F.posexplode(runs).alias("chunk_no", "chunk"))
-        .drop("text", "lines")
-        .repartition("file_id", "chunk_no")
-    )
+    parts = F.transform("parts", lambda it: it.withField("raw_bytes", F.substr("raw_bytes", it.start + 1, it.length)))
+    shared_out = chosen.select(*chosen.drop("raw_bytes", "parts", "repairs").columns, F.inline(parts))
+    decoded = _decoded(shared_out.repartition("file_id", "start"), quote_repairs)
+    return decoded.drop("raw_bytes", "start", "length", "repairs")
 
 
 def _records(chunks: DataFrame) -> DataFrame:
-    lines = chunks.select("*", F.posexplode("chunk").alias("offset", "line"))
-    return (
-        with_costly_column(lines, "cells", csv_text.cells("line"))
-        .withColumn("record_no", F.col("chunk_no") * _RECORDS_PER_CHUNK + F.col("offset") + 1)
-        .drop("chunk", "chunk_no", "offset", "line")
-    )
+    lines = chunks.select(*chunks.drop("text").columns, F.posexplode(csv_text.records("text")).alias("offset", "line"))
+    data = lines.withColumn("record_no", F.col("first_record") + F.col("offset")).filter(F.col("record_no") > 0)
+    return with_costly_column(data, "cells", csv_text.cells("line")).drop("first_record", "offset", "line")
 
 
 def read_records(

@@ -8,7 +8,6 @@ from erari.sinks.tables import Table
 from erari.sources.downloads import FILE_KEY, VERSION, check_downloads, current_files, is_well_formed
 from erari.sources.inputs import Inputs
 from erari.sources.lookups import Pairs
-from erari.workspace import staged
 
 MALFORMED_FILES = Table("malformed_files", key=["file_id"])
 FILES_IN_FORCE = Table("files_in_force", key=FILE_KEY)
@@ -16,7 +15,7 @@ FILES_IN_FORCE = Table("files_in_force", key=FILE_KEY)
 
 def screen_downloads(downloads: DataFrame, folder: str, quote_repairs: Pairs = ()) -> DataFrame:
     """Check all downloads, quarantine the malformed ones in ``folder`` and return the latest well-formed ones."""
-    checks = staged(check_downloads(downloads, quote_repairs))
+    checks = check_downloads(downloads, quote_repairs)
     MALFORMED_FILES.at(downloads.sparkSession, folder).replace(checks.filter(~is_well_formed()), cleared=checks)
     return current_files(checks)
 

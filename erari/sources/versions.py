@@ -6,14 +6,13 @@ from pyspark.sql import functions as F
 from erari.functions.dates import utc_day
 from erari.operators.ordered import with_previous
 from erari.operators.reshape import one_row_each
-from erari.sources.downloads import FILE_KEY, VERSION, check_downloads, is_well_formed
-from erari.sources.lookups import Pairs
+from erari.sources.downloads import FILE_KEY, VERSION, is_well_formed
 from erari.workspace import staged
 
 
-def successions(downloads: DataFrame, quote_repairs: Pairs = ()) -> DataFrame:
+def successions(checks: DataFrame) -> DataFrame:
     """Each well-formed download that follows another of its organization and name, with that ``previous_file_id``."""
-    files = check_downloads(downloads, quote_repairs).filter(is_well_formed()).select(*FILE_KEY, *VERSION)
+    files = checks.filter(is_well_formed()).select(*FILE_KEY, *VERSION)
     return staged(
         with_previous(files, FILE_KEY, VERSION, ["file_id"], blocks=[utc_day("fetched_at")])
         .select("file_id", *FILE_KEY, F.col("previous.file_id").alias("previous_file_id"))
@@ -21,8 +20,8 @@ def successions(downloads: DataFrame, quote_repairs: Pairs = ()) -> DataFrame:
     )
 
 
-def roles_in(comparisons: DataFrame) -> DataFrame:
-    """The one or two ``roles`` of each download in :func:`successions`, so that it is read only once.
+def roles_in(comparisons: DataFrame, checks: DataFrame) -> DataFrame:
+    """Each checked download in :func:`successions` with its one or two ``roles``, so that it is read only once.
 
     A role names the ``comparison`` by its later download, and says whether this one ``is_new`` there.
     """
@@ -32,4 +31,5 @@ def roles_in(comparisons: DataFrame) -> DataFrame:
         comparisons.select(one_row_each([as_new, as_old]))
         .groupBy(F.col("source").alias("file_id"))
         .agg(F.collect_list(F.struct("comparison", "is_new")).alias("roles"))
+        .join(checks, "file_id")
     )

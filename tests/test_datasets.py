@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from erari.budgets.sql import TYPED_BUDGET_ROWS
 from erari.datasets import jobs, queries
 from erari.sinks.quarantine import ViolationsFound
-from erari.sources.downloads import check_downloads, is_well_formed, read_open_records, read_records
+from erari.sources.downloads import RANGE_BYTES, check_downloads, is_well_formed, read_open_records, read_records
 from erari.sources.inputs import Selection
 from erari.sources.intake import MALFORMED_FILES
 from tests import plain_csv
@@ -74,31 +74,46 @@ def test_source_freshness(result_of, folder):
     assert_same_rows(result_of(queries.source_freshness, folder), expected)
 
 
-def test_random_texts_are_checked_and_cut_like_one_character_at_a_time(inputs_of):
+@pytest.mark.parametrize("range_bytes", [1, 7, RANGE_BYTES])
+def test_random_texts_are_checked_and_cut_like_one_character_at_a_time(inputs_of, range_bytes):
     # The texts are made up for the test, and most are malformed on purpose.
     dice, pieces = random.Random(7), ["a", "b", "é", " ", ",", ",", '"', '""', '"a,\n"', "\n", "\n", "\r\n", "\r"]
     texts = [
         dice.choice(["", "x,y\n", "x\n"]) + "".join(dice.choices(pieces, k=dice.randrange(9))) for _ in range(5000)
     ]
-    inputs = inputs_of(source_files=[download("costs_2024.csv", text) for text in texts])
-    expected = plain_csv.downloads(inputs.folder)
-    checks = check_downloads(inputs.table("source_files"))
-    assert picked(checks, "file_id", "problem") == [(file["file_id"], file.problem) for file in expected]
-    records = read_open_records(inputs.table("source_files"), checks.filter(is_well_formed()))
+    cells = ["a", "", "é", '"\n\n"', '"é\n""\r\n,b"', '"""\n"""', '"a\n"Can Roca"\n"']
+    tables = [
+        "".join(",".join(dice.choices(cells, k=width)) + dice.choice(["\n", "\r\n\n"]) for width in widths)
+        for widths in (dice.choices([3] * 15 + [4], k=1 + no % 4) for no in range(400))
+    ]
+    files = [download("costs_2024.csv", text) for text in texts] + [download("budget_2024.csv", it) for it in tables]
+    files += [download("debt_total.csv", "\ufeff" + text.replace("a", "\ufeff")) for text in tables]
+    inputs = inputs_of(source_files=[*files, download("debt_total.csv", b'a\n"b\n\xff"\n"')])
+    expected, repairs = plain_csv.downloads(inputs.folder), inputs.lookups.quote_repairs
+    checks = check_downloads(inputs.table("source_files"), repairs, range_bytes)
+    assert picked(checks, "file_id", "problem", "repairs", "records") == [
+        (file["file_id"], file.problem, file.repairs, None if file.problem else len(file.records)) for file in expected
+    ]
+    good, is_budget = [file for file in expected if not file.problem], F.col("file_name").startswith("budget")
+    records = read_open_records(inputs.table("source_files"), checks.filter(is_well_formed() & ~is_budget))
     assert_same_rows(
         records.select("file_id", "record_no", F.explode("cells").alias("column_name", "cell")),
-        _cells([file for file in expected if not file.problem], file_id=itemgetter("file_id")),
+        _cells([file for file in good if file["file_name"] != "budget_2024.csv"], file_id=itemgetter("file_id")),
     )
+    records = read_records(inputs.table("source_files"), checks.filter(is_well_formed()), {"cell": "é"}, repairs)
+    assert picked(records, "file_id", "record_no", "cell") == [
+        (file["file_id"], no, record.get("é")) for file in good for no, record in enumerate(file.records, 1)
+    ]
 
 
-def test_a_large_file_is_numbered_through_and_long_cells_survive(inputs_of):
-    long_cell = 'a ""quoted"", line\n' * 50_000
-    text = "no,text\n" + "".join(f"{no},x\n" for no in range(1, 30_001)) + f'30001,"{long_cell}"'
+def test_a_large_file_is_read_in_parts_and_numbered_through_and_long_cells_survive(inputs_of):
+    long_cell, short_cells = 'a ""quoted"", line\n' * 500_000, [f'"{"x" * 150}\ny"'] * 30_000
+    text = "no,text\n" + "".join(f"{no},{it}\n" for no, it in enumerate([*short_cells, f'"{long_cell}"', "last"], 1))
     downloads = inputs_of(source_files=[download("costs_2024.csv", text)]).table("source_files")
-    records = read_records(downloads, check_downloads(downloads).filter(is_well_formed()), {"no": "no", "cell": "text"})
-    rows = picked(records, "record_no", "no", "cell")
-    assert [row[:2] for row in rows] == [(no, str(no)) for no in range(1, 30_002)]
-    assert rows[-1][2] == long_cell.replace('""', '"')
+    checks = check_downloads(downloads)
+    rows = picked(read_records(downloads, checks, {"no": "no", "cell": "text"}), "record_no", "no", "cell")
+    assert [row[:2] for row in rows] == [(no, str(no)) for no in range(1, 30_003)]
+    assert rows[-2][2] == long_cell.replace('""', '"') and len(checks.first().parts) == 3
 
 
 def test_a_strict_format_check_fails_after_writing_its_results(spark, inputs_of, output):
