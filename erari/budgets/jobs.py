@@ -5,14 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from erari.budgets import categories, quality, summaries
+from erari.budgets import categories, import_files, quality, summaries
 from erari.budgets.lines import LINE_KEY, budget_lines
 from erari.budgets.rows import BUDGET_FILE, ECONOMIC, FUNCTIONAL, PHASES, PLANNED, as_budget_rows
 from erari.operators.merge import with_missing_ids
 from erari.operators.reshape import as_lookup
 from erari.periods import BUBBLE_YEARS
 from erari.sinks.announcements import Announcements
-from erari.sinks.exports import export_records, read_export
+from erari.sinks.exports import Export
 from erari.sinks.quarantine import fail_on_any
 from erari.sinks.tables import Table
 from erari.sources.downloads import read_records, yearly_downloads
@@ -39,12 +39,12 @@ NAMELESS_LABELS = Table(f"{FOLDER}/nameless_labels", key=["organization_id"])
 OVERSIZED_LINES = Table(f"{FOLDER}/oversized_lines", key=[*BUDGET_FILE, "phase"])
 ANNOUNCEMENTS = Announcements(FOLDER, "budgets_updated", clear_cache=True)
 
-_OVERSIZED_LINE = (*OVERSIZED_LINES.key, *LINE_KEY)
-
+BUBBLES = Export(f"{FOLDER}/exports/bubbles", "organization_id bigint")
+ANNUAL_DATA = Export(f"{FOLDER}/exports/annual", "file_year int")
+PHASE_LINES = {phase: Export(f"{FOLDER}/exports/{phase}", "file_year int, organization_id bigint") for phase in PHASES}
+IMPORT_FILES = Export(f"{FOLDER}/exports/import_files", "organization_id bigint, file_year int, phase string")
 
-def export_path(output: str, dataset: str) -> str:
-    """Where a JSON dataset is published: ``bubbles``, ``annual`` or the lines of a phase."""
-    return f"{output}/{FOLDER}/exports/{dataset}"
+_OVERSIZED_LINE = (*OVERSIZED_LINES.key, *LINE_KEY)
 
 
 def refresh_budgets(
@@ -109,12 +109,36 @@ def publish_lines(inputs: Inputs, output: str, phase: str, selection: Selection
     records, key = lines.drop("phase"), [name for name in LINE_KEY if name in lines.columns]
     run_together(
         inputs.spark,
-        lambda: export_records(records, export_path(output, phase), ["file_year", "organization_id"], files, key),
+        lambda: PHASE_LINES[phase].at(inputs.spark, output).write_records(records, files, key),
         lambda: _report_oversized(lines, files, [phase], output),
     )
     return records
 
 
+def publish_import_files(inputs: Inputs, output: str, selection: Selection = EVERYTHING) -> DataFrame:
+    """Publish the lines of ``budget_rows`` as one JSON array per organization, year and phase, and read all back.
+
+    A budget file's three phases are replaced together. A phase without lines gets an empty array;
+    one that lacks a place or a population gets none and is reported. What is selected by name and
+    no longer has any rows is withdrawn.
+    """
+    rows, export = selection.of(inputs.table("budget_rows")), IMPORT_FILES.at(inputs.spark, output)
+    lines, files = run_together(
+        inputs.spark,
+        lambda: staged(budget_lines(rows, inputs, breakdowns=True)),
+        lambda: _report_problems(rows, inputs, output),
+    )
+    coverage = quality.population_coverage(files, inputs.table("places"), inputs.table("populations"))
+    frames = import_files.array_frames(coverage)
+    named = selection.of(export.manifest()).select(*BUDGET_FILE).filter(F.lit(selection != EVERYTHING))
+    run_together(
+        inputs.spark,
+        lambda: export.write_documents(staged(frames), import_files.array_elements(lines), files.union(named)),
+        lambda: _report_oversized(lines, files, PHASES, output),
+    )
+    return import_files.objects_of(export.read_documents("array<variant>"))
+
+
 def check_rows(inputs: Inputs, output: str, selection: Selection = EVERYTHING, strict: bool = False) -> DataFrame:
     """Store and return the violations in ``budget_rows``. A ``strict`` run then fails if there is any."""
     rows = selection.of(inputs.table("budget_rows"))
@@ -157,7 +181,7 @@ def publish_annual_data(inputs: Inputs, output: str, selection: Selection = EVER
     stored = selection.of(NAMED_LINES.at(inputs.spark, output).read_or(rows)).select(*BUDGET_FILE)
     in_these_years = stored.join(rows.select("file_year").distinct(), "file_year", "left_semi")
     _write_annual_data(lines, rows.select(*BUDGET_FILE).unionByName(in_these_years), output)
-    return read_export(inputs.spark, export_path(output, "annual"), lines.schema)
+    return ANNUAL_DATA.at(inputs.spark, output).read_records(lines.schema)
 
 
 def _report_problems(rows: DataFrame, inputs: Inputs, output: str, files: DataFrame | None = None) -> DataFrame:
@@ -204,7 +228,7 @@ def _merge_categories(rows: DataFrame, files: DataFrame, inputs: Inputs, output:
 
 def _write_bubbles(lines: DataFrame, files: DataFrame, output: str, years: Sequence[int]) -> DataFrame:
     bubbles = staged(summaries.bubbles(lines, years))
-    export_records(bubbles, export_path(output, "bubbles"), ["organization_id"], cleared=files)
+    BUBBLES.at(lines.sparkSession, output).write_records(bubbles, cleared=files)
     return bubbles
 
 
@@ -216,4 +240,4 @@ def _write_annual_data(named_lines: DataFrame, files: DataFrame, output: str) ->
     if had_lines:
         years = staged(years)
         published = table.read().join(years, "file_year", "left_semi").select(*named_lines.columns)
-    export_records(published, export_path(output, "annual"), ["file_year"], cleared=years)
+    ANNUAL_DATA.at(table.spark, output).write_records(published, cleared=years)

@@ -78,6 +78,11 @@ def annual_export(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.publish_annual_data(Inputs(spark, folder), scratch_folder(spark))
 
 
+def import_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The objects of the JSON arrays that the portal imports, as read back from their files."""
+    return jobs.publish_import_files(Inputs(spark, folder), scratch_folder(spark))
+
+
 def code_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """The sums of every code in every phase, down to projects and subconcepts."""
     inputs = Inputs(spark, folder)

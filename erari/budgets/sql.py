@@ -315,3 +315,14 @@ GROUP BY ALL HAVING sum(planned) > 0
 """
 
 ROW_GROUP_CODES = f"{_WITH} SELECT row_id, organization_id, file_year, group_code FROM typed"
+
+IMPORTED_LINES = f"""
+SELECT * EXCLUDE (autonomous_region_id, file_year), organization_id AS ine_code, autonomous_region_id AS autonomy_id,
+    file_year AS year, count(*) OVER (PARTITION BY organization_id, file_year, phase) AS array_length,
+    if(type LIKE 'economic-%', 14, 13) AS key_count
+FROM (
+    SELECT *, 'planned' AS phase FROM ({PLANNED_LINES})
+    UNION ALL BY NAME SELECT *, 'executed' AS phase FROM ({EXECUTED_LINES})
+    UNION ALL BY NAME SELECT *, 'updated' AS phase FROM ({UPDATED_LINES})
+)
+"""

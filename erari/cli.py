@@ -48,6 +48,7 @@ JOBS: dict[str, tuple[Callable, str]] = {
     "budget-totals": (budgets.update_totals, "store the totals of budget_rows"),
     "budget-bubbles": (budgets.publish_bubbles, "export the bubble chart data of budget_rows"),
     "budget-annual": (budgets.publish_annual_data, "export the yearly open datasets of budget_rows"),
+    "budget-import-files": (budgets.publish_import_files, "export budget_rows as the portal's JSON arrays"),
     "invoice-rows": (invoices.load_invoices, "load invoice_rows"),
     "invoice-export": (invoices.export_invoices, "export the invoices of invoice_rows as the portal's JSON records"),
     "provider-counts": (providers.update_provider_counts, "store summaries for counting distinct providers"),

@@ -17,7 +17,7 @@ from erari.investments.form import Form, source_keys
 from erari.investments.vocabularies import TERM_KEY
 from erari.operators.merge import with_missing_ids, with_status
 from erari.operators.reshape import union_all
-from erari.sinks.exports import export_lines
+from erari.sinks.exports import Export
 from erari.sinks.quarantine import fail_on_any
 from erari.sinks.tables import StoredTable, Table
 from erari.sources.inputs import EVERYTHING, Inputs, Selection
@@ -43,6 +43,9 @@ DELETIONS = Table(f"{FOLDER}/deletions", key=_ORGANIZATION)
 SKIPPED_ORGANIZATIONS = Table(f"{FOLDER}/skipped_organizations", key=_ORGANIZATION)
 PROJECTS = Table(f"{FOLDER}/projects", key=["stored_id"])
 
+DOCUMENTS = Export(f"{FOLDER}/documents", "organization_id bigint")
+REQUEST_BODIES = Export(f"{FOLDER}/request_bodies", "organization_id bigint")
+
 
 @dataclass(frozen=True)
 class Prepared:
@@ -124,7 +127,7 @@ def transform_projects(
     """Write each project's document as one JSON line in its organization's folder, and return the projects."""
     prepared = prepare(inputs, output, selection, collection_id)
     shaped = staged(prepared.documents().drop("listed_at", "is_complete"))
-    export_lines(shaped, F.col("document"), f"{output}/{FOLDER}/documents", _ORGANIZATION, prepared.entries, PROJECT)
+    DOCUMENTS.at(inputs.spark, output).write_lines(shaped, F.col("document"), prepared.entries, PROJECT)
     return shaped
 
 
@@ -150,7 +153,7 @@ def write_request_bodies(
         lambda: staged(complete.select(*PROJECT, F.col("document").alias("body"))),
         lambda: UNANSWERED_UPLOADS.at(inputs.spark, output).replace(unanswered, cleared=prepared.entries),
     )
-    export_lines(bodies, F.col("body"), f"{output}/{FOLDER}/request_bodies", _ORGANIZATION, prepared.entries, PROJECT)
+    REQUEST_BODIES.at(inputs.spark, output).write_lines(bodies, F.col("body"), prepared.entries, PROJECT)
     return bodies
 
 

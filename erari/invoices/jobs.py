@@ -9,7 +9,7 @@ from erari.functions.numbers import is_oversized
 from erari.invoices.audits import invoice_downloads
 from erari.invoices.cleaning import invoice_facts, portal_records, quarantined_rows, run_counters
 from erari.sinks.announcements import Announcements
-from erari.sinks.exports import export_records, read_export
+from erari.sinks.exports import Export
 from erari.sinks.tables import Table
 from erari.sources.downloads import read_records
 from erari.sources.inputs import EVERYTHING, Inputs, Selection
@@ -24,6 +24,7 @@ COUNTERS = Table(f"{FOLDER}/counters", key=["organization_id"])
 # Rows whose value is too large for an amount. They are loaded, and make the sums that they are part of null.
 OVERSIZED_ROWS = Table(f"{FOLDER}/oversized_rows", key=["organization_id"])
 ANNOUNCEMENTS = Announcements(FOLDER, "providers_updated", clear_cache=False)
+EXPORT = Export(f"{FOLDER}/export", "location_id bigint")
 
 
 def refresh_invoices(
@@ -51,14 +52,14 @@ def load_invoices(inputs: Inputs, output: str, selection: Selection = EVERYTHING
 def export_invoices(inputs: Inputs, output: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Replace the JSON dataset of each selected organization in ``invoice_rows``, and read back all datasets.
 
-    An organization that is selected by name and has no rows gets an empty one.
+    An organization that is selected by name and has no rows loses its dataset.
     """
-    spark, rows, path = inputs.spark, selection.of(inputs.table("invoice_rows")), f"{output}/{FOLDER}/export"
+    spark, rows, export = inputs.spark, selection.of(inputs.table("invoice_rows")), EXPORT.at(inputs.spark, output)
     records = staged(portal_records(invoice_facts(rows, inputs.table("places"), ["row_id", "organization_id"])))
     named = spark.range(1).select(F.explode(F.lit(list(selection.organizations or [])).cast("array<bigint>")))
     exported = rows.select(F.col("organization_id").alias("location_id")).union(named)
-    export_records(records, path, ["location_id"], exported, key=["invoice_id"])
-    return read_export(spark, path, records.schema)
+    export.write_records(records, exported, key=["invoice_id"])
+    return export.read_records(records.schema)
 
 
 def _replace_invoices(

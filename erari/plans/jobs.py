@@ -10,9 +10,9 @@ from erari.operators.merge import with_missing_ids, with_status, with_stored_id
 from erari.operators.reshape import union_all
 from erari.plans import fields
 from erari.plans.projects import PLAN, Plans
-from erari.plans.requests import paged_requests, whole_requests
+from erari.plans.requests import paged_requests, request_frames, request_items, whole_requests
 from erari.plans.settings import PLAN_TYPES, PlanType
-from erari.sinks.exports import export_lines
+from erari.sinks.exports import Export
 from erari.sinks.tables import Table
 from erari.sources import files
 from erari.sources.inputs import EVERYTHING, Inputs, Selection
@@ -26,6 +26,7 @@ STATUS_TERMS = Table(f"{FOLDER}/status_terms", key=_IN_PLAN)
 PROJECTS_WITHOUT_ID = Table(f"{FOLDER}/projects_without_id", key=PLAN)
 LOADED_COUNTS = Table(f"{FOLDER}/loaded_counts", key=PLAN)
 UNREADABLE_FILES = Table(f"{FOLDER}/unreadable_files", key=PLAN)
+REQUESTS = Export(f"{FOLDER}/requests", "organization_id bigint, plan_name string")
 
 
 def read_plans(inputs: Inputs, output: str, selection: Selection, plan_types: Sequence[PlanType] = PLAN_TYPES) -> Plans:
@@ -90,19 +91,25 @@ def write_requests(
     selection: Selection = EVERYTHING,
     plan_types: Sequence[PlanType] = PLAN_TYPES,
     page_size: int | None = None,
+    largest_file: int = 100_000,
 ) -> DataFrame:
     """Write each plan's request into a folder of its own, and return the requests.
 
+    No task holds a plan to write it. One of more than ``largest_file`` elements is written by many
+    tasks, as files that make up the request in the order of their names. The returned rows do hold
+    whole plans, but are only computed when used.
+
     With a ``page_size`` larger plans get several requests, each a JSON line with its wave and page.
     """
-    plans = read_plans(inputs, output, selection, plan_types)
+    plans, export = read_plans(inputs, output, selection, plan_types), REQUESTS.at(inputs.spark, output)
     if page_size is None:
-        requests, line, key = staged(whole_requests(plans)), F.col("body"), PLAN
-    else:
-        requests, key = staged(paged_requests(plans, page_size)), ("wave", "page_no")
-        line = F.format_string('{"wave":%d,"page_no":%d,"request":%s}', "wave", "page_no", "body")
-    export_lines(requests, line, f"{output}/{FOLDER}/requests", PLAN, plans.levels, key)
-    return requests
+        items = request_items(plans)
+        export.write_documents(request_frames(plans), items.dropna(subset=["json"]), plans.levels, largest_file)
+        return whole_requests(items, plans)
+    pages = staged(paged_requests(plans, page_size))
+    line = F.format_string('{"wave":%d,"page_no":%d,"request":%s}', "wave", "page_no", "body")
+    export.write_lines(pages, line, plans.levels, key=["wave", "page_no"])
+    return pages
 
 
 def _project_records(plans: Plans) -> DataFrame:

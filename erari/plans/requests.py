@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from erari.functions.json_values import json_list, json_members, json_object, json_record
+from erari.functions.json_values import json_members, json_record
 from erari.operators.ordered import id_range, with_running_totals
 from erari.operators.reshape import union_all
 from erari.operators.trees import with_root_paths
@@ -13,17 +13,27 @@ from erari.workspace import staged, staged_with_metrics
 
 # The lists of a request, in the order in which the portal needs them.
 STATUSES, CATEGORIES, PROJECTS = 0, 1, 2
-_LIST_NAMES = {CATEGORIES: "categories_vocabulary_terms", STATUSES: "statuses_vocabulary_terms", PROJECTS: "projects"}
+_LIST_NAMES = {STATUSES: "statuses_vocabulary_terms", CATEGORIES: "categories_vocabulary_terms", PROJECTS: "projects"}
 
 DEFAULT_PAGE_SIZE = 10_000
 # No order suits categories on or below a cycle, so they go after all others.
 _DEPTH_OF_CYCLES = 2**31
 
 
-def whole_requests(plans: Plans) -> DataFrame:
-    """One request per plan, holding all of it. A plan too large for one value needs :func:`paged_requests`."""
-    items = _items(plans).withColumns({"wave": F.lit(0), "page_no": F.lit(0)})
-    return _requests(items, plans).drop("wave", "page_no")
+def whole_requests(items: DataFrame, plans: Plans) -> DataFrame:
+    """One request per plan, holding all its :func:`request_items` in one value."""
+    return _requests(items.withColumns({"wave": F.lit(0), "page_no": F.lit(0)}), plans).drop("wave", "page_no")
+
+
+def request_frames(plans: Plans) -> DataFrame:
+    """Each plan's ``frame``: the texts of its whole request before, between and after the three lists."""
+    return plans.levels.select(*PLAN, F.array(*_frame(F.col("reset_plan"))).alias("frame"))
+
+
+def _frame(reset: Column) -> list[Column]:
+    first, *others = (f'"{name}":[' for name in _LIST_NAMES.values())
+    opening = F.concat(F.lit('{"data":{"attributes":{'), json_members(reset_plan=reset), F.lit(f",{first}"))
+    return [opening, *(F.lit(f"],{start}") for start in others), F.lit("]}}}")]
 
 
 def paged_requests(plans: Plans, page_size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
@@ -33,7 +43,7 @@ def paged_requests(plans: Plans, page_size: int = DEFAULT_PAGE_SIZE) -> DataFram
     statuses. Its further waves, numbered without gaps, hold the other statuses, the categories with
     parents before children, and the projects. The pages of one wave may be sent in any order.
     """
-    items = staged(_items(plans))
+    items = request_items(plans)
     sizes = items.groupBy(*PLAN).agg(F.count("json").alias("elements"))
     large, counts = staged_with_metrics(sizes.filter(F.col("elements") > page_size), plans=F.count("*"))
     at_once = {"wave": F.lit(0), "page_no": F.lit(0).cast("bigint")}
@@ -83,7 +93,7 @@ def _in_waves(items: DataFrame) -> DataFrame:
     return items.join(waves, page, "left").fillna({"wave": 0})
 
 
-def _items(plans: Plans) -> DataFrame:
+def request_items(plans: Plans) -> DataFrame:
     """Every element of every list as JSON, and one empty item per plan so that no plan goes without a request."""
 
     def term(**members: Column) -> Column:
@@ -100,7 +110,7 @@ def _items(plans: Plans) -> DataFrame:
     )
     statuses = plans.status_terms().withColumns({"order": F.col("term_no"), "json": term(slug=F.col("slug"))})
     others = union_all([statuses, plans.levels.select(*PLAN)]).withColumn("list", F.lit(STATUSES))
-    return union_all([nodes, others]).select(*PLAN, "list", "order", "external_id", "parent_id", "json")
+    return staged(union_all([nodes, others]).select(*PLAN, "list", "order", "external_id", "parent_id", "json"))
 
 
 def _requests(items: DataFrame, plans: Plans) -> DataFrame:
@@ -109,8 +119,8 @@ def _requests(items: DataFrame, plans: Plans) -> DataFrame:
         return F.sort_array(F.collect_list(F.when(is_element, F.struct("order", "external_id", "json"))))
 
     reset = F.col("reset_plan") & (F.col("wave") == 0)
-    lists = (F.concat(F.lit(f'"{name}":'), json_list(F.col(name).json)) for name in _LIST_NAMES.values())
-    attributes = json_object(json_members(reset_plan=reset), *lists)
+    opening, *after_lists = _frame(reset)
+    lists = (F.concat(F.concat_ws(",", F.col(name).json), end) for name, end in zip(_LIST_NAMES.values(), after_lists))
     return (
         items.groupBy(*PLAN, "wave", "page_no")
         .agg(*(elements(list_no).alias(name) for list_no, name in _LIST_NAMES.items()))
@@ -126,6 +136,6 @@ def _requests(items: DataFrame, plans: Plans) -> DataFrame:
             F.size(_LIST_NAMES[CATEGORIES]).cast("bigint").alias("category_terms"),
             F.size(_LIST_NAMES[STATUSES]).cast("bigint").alias("status_terms"),
             F.array_join(F.col(_LIST_NAMES[PROJECTS]).external_id, ",").alias("project_ids"),
-            F.concat(F.lit('{"data":{"attributes":'), attributes, F.lit("}}")).alias("body"),
+            F.concat(opening, *lists).alias("body"),
         )
     )

@@ -1,49 +1,145 @@
-"""Published datasets: JSON lines, one folder per organization or year, replaced folder by folder."""
+"""Published JSON datasets, with a folder for each organization, year or plan, that are never seen half written.
+
+Nothing is overwritten. A run writes a new ``generation=<n>``: its folders below ``files``, and a
+``manifest`` of JSON lines that names every folder in force and its generation. Its last step is
+the marker ``_PUBLISHED``. Readers follow the manifest of the highest published generation, so they
+get all of a run or nothing of it. One job at a time may write to an export.
+"""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from erari.filesystem import Folder
 from erari.functions.json_values import json_record
-from erari.operators.reshape import union_all
+from erari.operators.reshape import as_lookup, union_all
 from erari.session import shuffle_partitions
+from erari.workspace import run_together
+
+_MANIFEST, _PUBLISHED = "manifest", "_PUBLISHED"
+_STRICT = {"mode": "FAILFAST", "maxStringLen": str(2**31 - 1)}
+
+
+@dataclass(frozen=True)
+class Export:
+    """Declares an export: its name below an output folder, and the typed columns that its folders are named by."""
+
+    name: str
+    folders: str
+
+    def at(self, spark: SparkSession, output: str) -> "StoredExport":
+        return StoredExport(spark, f"{output}/{self.name}", StructType.fromDDL(self.folders))
 
 
-def export_lines(
-    rows: DataFrame, line: Column, path: str, folders: Sequence[str], cleared: DataFrame, key: Sequence[str] = ()
-) -> None:
-    """Write a line of text for each row, replacing the folders below ``path`` that get one and no others.
+@dataclass(frozen=True)
+class StoredExport:
+    """A declared export at its place in storage.
 
-    Folders in ``cleared`` that get none are replaced by one empty line, which readers skip. Ranges
-    keep a small folder in one file and share a large one among tasks, by a hash of ``key`` or else
-    of all columns. ``rows`` is read more than once, so it should be a stored or staged table.
+    Each write replaces the folders that it fills, and withdraws the others that ``cleared`` names by
+    some or all of their columns. It reads its rows more than once, so they should be stored or staged.
     """
-    spark = rows.sparkSession
-    lines = rows.withColumn("_spread", F.xxhash64(*key or rows.columns))
-    if Folder(spark, path).names():
-        filled = rows.select(*folders).distinct()
-        lines = union_all([lines, cleared.select(*folders).distinct().join(filled, list(folders), "left_anti")])
-    (
-        lines.repartitionByRange(shuffle_partitions(spark), *folders, "_spread")
-        .sortWithinPartitions(*folders)
-        .select(*folders, F.nvl2("_spread", line, F.lit("")).alias("line"))
-        .write.partitionBy(*folders)
-        .option("partitionOverwriteMode", "dynamic")
-        .mode("overwrite")
-        .text(path)
-    )
-
-
-def export_records(
-    rows: DataFrame, path: str, folders: Sequence[str], cleared: DataFrame, key: Sequence[str] = ()
-) -> None:
-    """:func:`export_lines` with each row as one JSON record, null members included."""
-    export_lines(rows, json_record(**{name: F.col(name) for name in rows.columns}), path, folders, cleared, key)
-
-
-def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read back the records of :func:`export_records`."""
-    return spark.read.schema(schema).options(mode="FAILFAST", maxStringLen=2**31 - 1).json(path).select(*schema.names)
+
+    spark: SparkSession
+    path: str
+    folders: StructType
+
+    def write_lines(self, rows: DataFrame, line: Column, cleared: DataFrame, key: Sequence[str] = ()) -> None:
+        """Publish a line of text for each row.
+
+        Ranges keep a small folder in one file and share a large one among tasks, by a hash of ``key``
+        or else of all columns.
+        """
+        names, spread = self.folders.names, F.xxhash64(*key or rows.columns)
+        shared_out = rows.repartitionByRange(shuffle_partitions(self.spark), *names, spread)
+        self._publish(shared_out.sortWithinPartitions(*names).select(*names, line), rows, cleared)
+
+    def write_records(self, rows: DataFrame, cleared: DataFrame, key: Sequence[str] = ()) -> None:
+        """:meth:`write_lines` with each row as one JSON record, null members included."""
+        self.write_lines(rows, json_record(**{name: F.col(name) for name in rows.columns}), cleared, key)
+
+    def write_documents(
+        self, frames: DataFrame, elements: DataFrame, cleared: DataFrame, largest_file: int | None = None
+    ) -> None:
+        """Publish one JSON document in each folder of ``frames``, line by line, so that no task holds one.
+
+        A ``frame`` is the list of texts before, between and after a document's lists. ``elements``
+        have the number of their ``list``, from 0, a unique ``order`` there, and their ``json``.
+
+        A document of more than ``largest_file`` elements is written by many tasks, as several
+        files: it is their concatenation in the order of their names. Any other is one file.
+        """
+        names, section = self.folders.names, [*self.folders.names, "section"]
+        texts = frames.select(*names, F.posexplode("frame").alias("list", "json"))
+        lines = union_all(
+            rows.withColumn("section", 2 * F.col("list") + no)
+            for no, rows in enumerate([texts, elements.select(*names, "list", "order", "json")])
+        )
+        sections = lines.groupBy(*section).agg(F.min("order").alias("first"), F.count("order").alias("size"))
+        sections = sections.withColumn("size", F.sum("size").over(Window.partitionBy(*names)))
+        lines, tasks = lines.join(as_lookup(sections), section), shuffle_partitions(self.spark)
+        if largest_file is None:
+            shared_out = lines.repartition(tasks, *names)
+        else:
+            place_if_large = F.when(F.col("size") > largest_file, F.struct("section", "order"))
+            shared_out = lines.repartitionByRange(tasks, *names, place_if_large)
+        line = F.concat_ws("", F.when(F.col("order") > F.col("first"), ","), "json")
+        self._publish(shared_out.sortWithinPartitions(*section, "order").select(*names, line), frames, cleared)
+
+    def read_records(self, schema: StructType) -> DataFrame:
+        """The records of :meth:`write_records` that are in force."""
+        return self._read(whole_files=False).select(F.inline(F.array(F.from_json("value", schema, _STRICT))))
+
+    def read_documents(self, data_type: str) -> DataFrame:
+        """Each folder in force with its ``document``, for those of :meth:`write_documents` that are one file."""
+        document = F.from_json("value", data_type, _STRICT)
+        return self._read(whole_files=True).select(*self.folders.names, document.alias("document"))
+
+    def manifest(self) -> DataFrame:
+        """Each folder in force with its ``generation``."""
+        schema, folder = f"{self.folders.toDDL()}, generation int", Folder(self.spark, self.path)
+        for no in reversed(self._generations()):
+            if folder.has(f"generation={no}/{_PUBLISHED}"):
+                return self.spark.read.schema(schema).json(f"{self.path}/generation={no}/{_MANIFEST}")
+        return self.spark.createDataFrame([], schema).limit(0)
+
+    def expired_generations(self) -> list[str]:
+        """The generations that hold no folder in force. They may be removed once no reader has them open."""
+        needed, folder = self._generations_in_force(self.manifest()), Folder(self.spark, self.path)
+        current = max((no for no in self._generations() if folder.has(f"generation={no}/{_PUBLISHED}")), default=0)
+        return [f"{self.path}/generation={no}" for no in self._generations() if no < current and no not in needed]
+
+    def _publish(self, lines: DataFrame, filled: DataFrame, cleared: DataFrame) -> None:
+        names, no = self.folders.names, max(self._generations(), default=0) + 1
+        generation, by = f"{self.path}/generation={no}", [name for name in names if name in cleared.columns]
+        kept = self.manifest().withColumn("named", F.struct(*by))
+        kept = kept.join(cleared.select(F.struct(*by).alias("named")).distinct(), "named", "left_anti")
+        manifest = union_all([kept, filled.select(*names, F.lit(no).alias("generation"))])
+        manifest = manifest.groupBy(*names).agg(F.max("generation").alias("generation"))
+        run_together(
+            self.spark,
+            lambda: lines.toDF(*names, "value").write.partitionBy(*names).text(f"{generation}/files"),
+            lambda: manifest.write.json(f"{generation}/{_MANIFEST}", ignoreNullFields=False),
+        )
+        Folder(self.spark, generation).touch(_PUBLISHED)
+
+    def _read(self, whole_files: bool) -> DataFrame:
+        def folder_name() -> Column:
+            return F.array(*(F.concat_ws("", name) for name in (*self.folders.names, "generation"))).alias("folder")
+
+        manifest, schema = self.manifest(), f"value string, {self.folders.toDDL()}, generation int"
+        generations = [f"{self.path}/generation={no}/files" for no in self._generations_in_force(manifest)]
+        reader = self.spark.read.schema(schema).options(basePath=self.path, wholetext=whole_files)
+        texts = reader.text(generations) if generations else self.spark.createDataFrame([], schema)
+        in_force = texts.select("*", folder_name()).join(manifest.select(folder_name()), "folder", "left_semi")
+        return in_force.select(*self.folders.names, "value")
+
+    def _generations(self) -> list[int]:
+        names = Folder(self.spark, self.path).matching("generation=*")
+        return sorted(int(name.removeprefix("generation=")) for name in names)
+
+    @staticmethod
+    def _generations_in_force(manifest: DataFrame) -> set[int]:
+        return {no for (no,) in manifest.select("generation").distinct().collect()}

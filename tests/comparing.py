@@ -1,16 +1,19 @@
 """Comparing results as bags of rows."""
 
 import inspect
+import json
 import math
 from collections import defaultdict
 from collections.abc import Callable, Iterable
 from datetime import UTC, datetime
+from pathlib import Path
 from types import ModuleType
 from typing import Any
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
+from erari.sinks.exports import Export
 from erari.sources.schemas import SCHEMAS
 
 Record = dict[str, Any]
@@ -34,6 +37,23 @@ def sql_records(sql: str, folder: str) -> list[Record]:
         return connection.sql(sql).to_arrow_table().to_pylist()
 
 
+def published(export: Export, output: str) -> dict[tuple, list[str]]:
+    """The texts of the files in each folder of an export, found as a reader without Spark would find them."""
+    root = Path(output, export.name)
+    current = max(int(marker.parent.name.split("=")[1]) for marker in root.glob("generation=*/_PUBLISHED"))
+    found = {}
+    for line in "".join(file.read_text() for file in root.glob(f"generation={current}/manifest/part-*")).splitlines():
+        names = json.loads(line)
+        folder = Path(root, f"generation={names.pop('generation')}", "files", *(f"{it}={names[it]}" for it in names))
+        found[tuple(names.values())] = [file.read_text() for file in sorted(folder.glob("part-*"))]
+    return found
+
+
+def published_records(export: Export, output: str) -> list[Record]:
+    texts = (text for files in published(export, output).values() for text in files)
+    return [json.loads(line) for text in texts for line in text.split("\n") if line]
+
+
 def grouped(items: Iterable, key: Callable) -> dict:
     groups = defaultdict(list)
     for item in items:

@@ -2,7 +2,6 @@ import json
 from decimal import Decimal
 from itertools import pairwise
 from operator import itemgetter
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,7 +15,7 @@ from erari.sources.intake import MALFORMED_FILES
 from erari.sources.schemas import BUDGET_HEADERS
 from tests import plain_csv
 from tests.building import budget_csv, budget_row, download, read_table, write_inputs
-from tests.comparing import assert_same_rows, grouped, picked, records, sql_records
+from tests.comparing import assert_same_rows, grouped, picked, published, published_records, records, sql_records
 
 
 @pytest.mark.parametrize(
@@ -31,6 +30,7 @@ from tests.comparing import assert_same_rows, grouped, picked, records, sql_reco
         (queries.territory_totals, sql.TERRITORY_TOTALS),
         (queries.bubbles, sql.BUBBLES),
         (queries.annual_export, sql.NAMED_LINES),
+        (queries.import_files, sql.IMPORTED_LINES),
         (queries.code_rollup, sql.CODE_ROLLUP),
         (queries.execution_rates, sql.EXECUTION_RATES),
         (queries.hierarchy_gaps, sql.HIERARCHY_GAPS),
@@ -99,11 +99,6 @@ def test_planned_lines_of_a_budget_small_enough_to_add_up_by_hand(inputs_of):
     assert ("10", Decimal("0.35"), 350) in of_type("custom", "code", "amount_per_inhabitant")
 
 
-def _published(output: str, dataset: str) -> list[dict]:
-    files = Path(jobs.export_path(output, dataset)).rglob("part-*")
-    return [json.loads(line) for file in files for line in file.read_text().splitlines() if line]
-
-
 def _budget(total: str, month: int, year: int = 2025, organization: int = 1, **cells) -> dict:
     row = budget_row(impassig_v3=total, impassig_v4=total, **cells)
     return download(f"budget_{year}.csv", budget_csv(row), month, organization)
@@ -134,8 +129,9 @@ def test_refresh_replaces_file_by_file_and_survives_a_stop(spark, inputs_of, out
     assert sorted(set(picked(lines, "organization_id", "file_year", "amount"))) == expected
     assert lines.count() == lines.distinct().count()
     assert picked(jobs.TOTALS.at(spark, output).read(), "organization_id", "file_year", "total") == expected
-    assert sorted(set(picked(_published(output, "annual"), "organization_id", "file_year", "amount"))) == expected
-    assert picked(_published(output, "bubbles"), "organization_id", "amount_2024", "change_2025") == [(1, 10, -80)]
+    annual, bubbles = (published_records(export, output) for export in (jobs.ANNUAL_DATA, jobs.BUBBLES))
+    assert sorted(set(picked(annual, "organization_id", "file_year", "amount"))) == expected
+    assert picked(bubbles, "organization_id", "amount_2024", "change_2025") == [(1, 10, -80)]
     assert picked(MALFORMED_FILES.at(spark, f"{output}/budgets").read(), "problem") == [("quoting",)]
     assert picked(jobs.ROW_VIOLATIONS.at(spark, output).read(), "organization_id", "rule") == [(3, "no_kind")]
     assert picked(jobs.UNLOADABLE_FILES.at(spark, output).read(), "organization_id", "population") == [(3, None)]
@@ -155,12 +151,32 @@ def test_lines_are_published_and_their_problems_reported(spark, inputs_of, outpu
     rows = [budget_row(**executed, prjnom=None), budget_row(**executed, importprjpartotal="1", organization_id=9)]
     lines = jobs.publish_lines(inputs_of(budget_rows=rows), output, EXECUTED)
     columns = ("type", "code", "parent_code")
-    assert picked(_published(output, EXECUTED), *columns) == picked(lines, *columns)
+    assert picked(published_records(jobs.PHASE_LINES[EXECUTED], output), *columns) == picked(lines, *columns)
     violations = picked(jobs.ROW_VIOLATIONS.at(spark, output).read(), "rule", "column_name")
     assert violations == [("null_amount", "importprjpartotal"), ("null_label", "prjnom")]
     assert picked(jobs.UNLOADABLE_FILES.at(spark, output).read(), "organization_id", "has_place") == [(9, False)]
 
 
+def test_import_files_are_whole_arrays_whose_phases_are_replaced_together(spark, inputs_of, output):
+    def arrays() -> dict[tuple, list]:
+        return {folder: json.loads(text) for folder, (text,) in published(jobs.IMPORT_FILES, output).items()}
+
+    executed = budget_row(desacum="Obligaciones Reconocidas", importpartotal="1234567890123456,78")
+    rows = [executed, budget_row(file_year=2026), budget_row(organization_id=2), budget_row(organization_id=9)]
+    objects = jobs.publish_import_files(inputs_of(budget_rows=rows), output)
+    first = arrays()
+    assert len(first) == 9 and first[1, 2025, "updated"] == [] and first[1, 2025, "executed"]
+    assert (Decimal("1234567890123456.78"),) in picked(objects, "amount")
+    assert picked(jobs.UNLOADABLE_FILES.at(spark, output).read(), "organization_id") == [(9,)]
+    last_census = [{"place_id": 1, "census_year": 2024, "population": 10}]
+    again = inputs_of(budget_rows=[budget_row(impassig_v3="5")], populations=last_census)
+    objects = jobs.publish_import_files(again, output, Selection(years=[2025]))
+    second = arrays()
+    assert objects.count() == sum(map(len, second.values()))
+    assert {(line["amount"], line["amount_per_inhabitant"]) for line in second.pop((1, 2025, "planned"))} == {(5, 0.5)}
+    assert second == {folder: lines for folder, lines in first.items() if folder[1] == 2026}
+
+
 def test_a_strict_check_fails_only_on_violations(inputs_of, output):
     jobs.check_rows(inputs_of(budget_rows=[budget_row()]), output, strict=True)
     with pytest.raises(ViolationsFound):

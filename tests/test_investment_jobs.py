@@ -1,6 +1,5 @@
 import hashlib
 import json
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +9,7 @@ from erari.sinks.quarantine import ViolationsFound
 from erari.sources.inputs import Inputs, Selection
 from erari.streaming.queries import investment_upsert
 from tests.building import CUSTOM_FIELDS, cut_off, detail_file, index_document, write_inputs
-from tests.comparing import assert_same_rows, picked, records
+from tests.comparing import assert_same_rows, picked, published_records, records
 
 
 @pytest.fixture
@@ -102,8 +101,7 @@ def test_index_tables_keep_absent_keys_apart_from_null_ones(spark, inputs, outpu
 
 def test_each_project_is_written_as_one_json_line(inputs, output):
     jobs.transform_projects(inputs, output)
-    files = Path(output).glob("investments/documents/organization_id=1/part-*")
-    written = [json.loads(line)["data"]["attributes"] for file in files for line in file.read_text().splitlines()]
+    written = [document["data"]["attributes"] for document in published_records(jobs.DOCUMENTS, output)]
     assert picked(written, "external_id") == [("A",), ("B",)]
 
 

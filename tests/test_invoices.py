@@ -3,7 +3,6 @@ import math
 from collections import Counter
 from itertools import pairwise
 from operator import itemgetter
-from pathlib import Path
 
 import pytest
 
@@ -12,7 +11,7 @@ from erari.sources.inputs import Selection
 from erari.sources.schemas import INVOICE_HEADERS
 from tests import plain_csv
 from tests.building import download, invoice_csv, invoice_row, read_table, write_inputs
-from tests.comparing import assert_same_rows, grouped, picked, sql_records
+from tests.comparing import assert_same_rows, grouped, picked, published, sql_records
 
 
 @pytest.mark.parametrize(
@@ -140,5 +139,5 @@ def test_exporting_again_replaces_only_those_organizations_even_by_nothing(input
     again = [invoice_row(concepte_fra=f"{subject}.", import_fra="1E999"), invoice_row(organization_id=2, data_fra="")]
     exported = jobs.export_invoices(inputs_of(invoice_rows=again), output, Selection(organizations=[1, 2, 3]))
     assert picked(exported, "location_id", "subject", "value") == [(1, f"{subject}.", None), (4, "Energia", 100.5)]
-    (file,) = Path(output).glob("invoices/export/location_id=1/part-*")
-    assert list(json.loads(file.read_text())) == exported.columns
+    (text,) = published(jobs.EXPORT, output)[1,]
+    assert list(json.loads(text)) == exported.columns

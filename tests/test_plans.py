@@ -1,6 +1,5 @@
 import json
 from operator import itemgetter
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +9,7 @@ from erari.plans import jobs, queries, sql
 from erari.plans.projects import Plans
 from erari.plans.settings import PlanType
 from tests.building import plan_node
-from tests.comparing import assert_same_rows, grouped, picked, records, sql_records
+from tests.comparing import assert_same_rows, grouped, picked, published, records, sql_records
 
 of_plan = itemgetter("organization_id", "plan_name")
 LISTS = ("projects", "categories_vocabulary_terms", "statuses_vocabulary_terms")
@@ -140,8 +139,19 @@ def test_plan_types_choose_level_fields_and_nodes(inputs_of, output):
     (project,) = _attributes(request)["projects"]
     assert (request["level_detected"], request["reset_plan"], project["shout"]) == (False, True, "NODE A")
     assert [name for name in project if name.startswith("custom")] == ["custom_field_vocabulary_options_nomouact"]
-    (written,) = Path(output).glob("plans/requests/organization_id=1/plan_name=agenda_1/part-*")
-    assert json.loads(written.read_text()) == json.loads(request["body"])
+    (written,) = published(jobs.REQUESTS, output)[1, "agenda_1"]
+    assert json.loads(written) == json.loads(request["body"])
+
+
+def test_a_large_request_is_written_by_many_tasks_and_small_ones_whole(inputs_of, output):
+    nodes = [plan_node(str(no), None, "4" if no % 5 else "2", nom='Line\nbreak, "]"') for no in range(2000)]
+    nodes += [plan_node("a", None, level, plan_name=f"agenda_{level}", organization_id=2) for level in "124"]
+    requests = records(jobs.write_requests(inputs_of(plan_nodes=nodes), output, largest_file=100))
+    files = published(jobs.REQUESTS, output)
+    assert {plan: json.loads("".join(texts)) for plan, texts in files.items()} == {
+        of_plan(request): json.loads(request["body"]) for request in requests
+    }
+    assert len(files.pop((1, "agenda_1"))) > 4 and {len(texts) for texts in files.values()} == {1}
 
 
 def test_refresh_resets_or_merges_and_is_never_left_half_done(spark, inputs_of, output, stop_before):

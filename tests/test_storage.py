@@ -1,17 +1,18 @@
-import json
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from erari.filesystem import Folder
-from erari.sinks.exports import export_records, read_export
+from erari.sinks.exports import Export
 from erari.sinks.tables import Table
 from erari.sources import lookups
 from erari.workspace import run_together, scratch_scope, shared_folder, staged
-from tests.comparing import picked
+from tests.comparing import picked, published_records
 
 TABLE = Table("things", key=["key"])
+EXPORT = Export("things", "key int")
 
 
 @pytest.fixture
@@ -73,11 +74,30 @@ def test_a_partitioned_table_may_be_empty(spark, output, rows):
 
 def test_an_export_keeps_text_exactly_and_replaces_folder_by_folder(spark, output, rows):
     texts = rows((1, "007"), (1, ""), (1, None), (1, 'Plaça, "Major"\n'), (2, "old"), (3, "emptied"))
-    export_records(texts, output, ["key"], cleared=texts)
-    export_records(rows((2, "new")), output, ["key"], cleared=rows((2, None), (3, None)))
-    published = picked(read_export(spark, output, texts.schema), "key", "text")
-    assert published == [(1, None), (1, ""), (1, "007"), (1, 'Plaça, "Major"\n'), (2, "new")]
-    assert [json.loads(file.read_text()) for file in Path(output).glob("key=2/part-*")] == [{"key": 2, "text": "new"}]
+    export = EXPORT.at(spark, output)
+    assert export.read_records(texts.schema).isEmpty()
+    export.write_records(texts, cleared=texts)
+    export.write_records(rows((2, "new")), cleared=rows((3, None)))
+    in_force = picked(export.read_records(texts.schema), "key", "text")
+    assert in_force == [(1, None), (1, ""), (1, "007"), (1, 'Plaça, "Major"\n'), (2, "new")]
+    assert picked(published_records(EXPORT, output), "key", "text") == in_force
+
+
+def test_a_stop_in_mid_write_or_before_publishing_leaves_the_earlier_export_whole(spark, output, rows, monkeypatch):
+    export, earlier = EXPORT.at(spark, output), rows((1, "a"), (2, "b"), (None, "c"))
+    export.write_records(earlier, cleared=earlier)
+    with pytest.raises(Exception, match="stopped for the test"):
+        failing = F.when(F.col("key") == 2, F.raise_error("stopped for the test")).otherwise("{}")
+        export.write_lines(rows((1, "lost"), (2, "lost")), failing, cleared=earlier)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Folder, "touch", lambda *_: 1 / 0)
+        export.write_records(rows((1, "lost")), cleared=earlier)
+    open_reader = export.read_records(earlier.schema)
+    assert export.expired_generations() == []
+    export.write_records(rows((3, "d")), cleared=earlier)
+    assert picked(open_reader, "text") == [("a",), ("b",), ("c",)]
+    assert picked(export.read_records(earlier.schema), "text") == [("d",)]
+    assert [Path(path).name for path in export.expired_generations()] == [f"generation={no}" for no in (1, 2, 3)]
 
 
 def test_scratch_tables_lie_in_the_shared_folder(spark, rows):
