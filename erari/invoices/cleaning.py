@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erari.functions.dates import invoice_day, iso_day
-from erari.functions.numbers import amount, number
+from erari.functions.numbers import amount, is_oversized, number
 from erari.functions.text import is_blank, or_empty, strip
 from erari.operators.reshape import with_costly_column
 from erari.sources.dimensions import territories
@@ -46,19 +46,19 @@ def invoices(rows: DataFrame) -> DataFrame:
 
     Tax ids of companies start with a letter, so any other provider counts as ``freelance``.
     """
-    return (
-        with_outcome(rows)
-        .filter(F.col("outcome") == TRANSFORMED)
-        .withColumns(
-            {
-                "invoice_year": F.year("invoice_date"),
-                "payment_date": invoice_day("data_pagament"),
-                "amount": amount("import_fra"),
-                "paid": F.lower(strip("estat_fra")) == PAID_STATE,
-                "provider": provider(),
-                "freelance": ~or_empty("nif_prov").rlike(r"\A[A-Za-z]"),
-            }
-        )
+    return _typed(with_outcome(rows).filter(F.col("outcome") == TRANSFORMED))
+
+
+def _typed(rows: DataFrame) -> DataFrame:
+    return rows.withColumns(
+        {
+            "invoice_year": F.year("invoice_date"),
+            "payment_date": invoice_day("data_pagament"),
+            "amount": amount("import_fra"),
+            "paid": F.lower(strip("estat_fra")) == PAID_STATE,
+            "provider": provider(),
+            "freelance": ~or_empty("nif_prov").rlike(r"\A[A-Za-z]"),
+        }
     )
 
 
@@ -80,8 +80,27 @@ def invoice_facts(rows: DataFrame, places: DataFrame, origin: Sequence[str]) ->
     The ``origin`` columns say where a row came from and make its ``invoice_id``, so that loading a
     row again gives the same id while rows with equal cells stay apart.
     """
+    return noted_facts(rows, places, origin).filter(is_invoice()).drop("note")
+
+
+def is_invoice() -> Column:
+    return F.col("note.outcome") == TRANSFORMED
+
+
+def noted_facts(rows: DataFrame, places: DataFrame, origin: Sequence[str]) -> DataFrame:
+    """Every row shaped like :func:`invoice_facts`, with a ``note`` of all that a run reports about it.
+
+    That is its ``outcome``, whether it ``lost_payment_date``, and the row itself if it is
+    ``quarantined`` or its value is ``oversized``.
+    """
+    note = F.struct(
+        "outcome",
+        _lost_payment_date(),
+        F.when(F.col("outcome") == QUARANTINED, F.struct(*rows.columns)).alias("quarantined"),
+        F.when(is_oversized("import_fra"), F.struct(*origin, "import_fra")).alias("oversized"),
+    )
     return (
-        invoices(rows)
+        _typed(with_outcome(rows))
         .join(territories(places), "organization_id", "left")
         .select(
             *origin,
@@ -97,6 +116,7 @@ def invoice_facts(rows: DataFrame, places: DataFrame, origin: Sequence[str]) ->
             strip("concepte_fra").alias("subject"),
             "freelance",
             *(F.lit(None).cast("string").alias(name) for name in BUDGET_CODES),
+            note.alias("note"),
         )
     )
 
@@ -128,14 +148,19 @@ def quarantined_rows(rows: DataFrame) -> DataFrame:
 
 def run_counters(rows: DataFrame) -> DataFrame:
     """Each organization's rows counted by outcome, and the invoices whose payment date could not be read."""
-    outcome = F.col("outcome")
-    lost_payment_date = F.isnull("payment_date") & (outcome == TRANSFORMED) & ~is_blank("data_pagament")
-    return (
-        with_costly_column(with_outcome(rows), "payment_date", invoice_day("data_pagament"))
-        .groupBy("organization_id")
-        .agg(
-            F.count("*").alias("input_rows"),
-            *(F.count_if(outcome == name).alias(name) for name in OUTCOMES),
-            F.count_if(lost_payment_date).alias("unreadable_payment_dates"),
-        )
+    dated = with_costly_column(with_outcome(rows), "payment_date", invoice_day("data_pagament"))
+    return counted(dated.select("organization_id", "outcome", _lost_payment_date()))
+
+
+def counted(notes: DataFrame) -> DataFrame:
+    """The :func:`run_counters` from rows of ``(organization_id, outcome, lost_payment_date)``."""
+    return notes.groupBy("organization_id").agg(
+        F.count("*").alias("input_rows"),
+        *(F.count_if(F.col("outcome") == name).alias(name) for name in OUTCOMES),
+        F.count_if("lost_payment_date").alias("unreadable_payment_dates"),
     )
+
+
+def _lost_payment_date() -> Column:
+    is_lost = (F.col("outcome") == TRANSFORMED) & ~is_blank("data_pagament") & F.isnull("payment_date")
+    return is_lost.alias("lost_payment_date")

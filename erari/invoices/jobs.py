@@ -1,13 +1,14 @@
 """The invoice jobs. Stored invoices are replaced only once the new ones are complete."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from erari.functions.numbers import is_oversized
 from erari.invoices.audits import invoice_downloads
-from erari.invoices.cleaning import invoice_facts, portal_records, quarantined_rows, run_counters
+from erari.invoices.cleaning import counted, invoice_facts, is_invoice, noted_facts, portal_records
+from erari.operators.reshape import union_all
 from erari.sinks.announcements import Announcements
 from erari.sinks.exports import Export
 from erari.sinks.tables import Table
@@ -38,7 +39,7 @@ def refresh_invoices(
     files = admit_files(downloads, f"{output}/{FOLDER}")
     origin = ["organization_id", "record_no", "file_id"]
     rows = staged(read_records(downloads, files, INVOICE_HEADERS).select(*origin, *INVOICE_CELLS))
-    stored = _replace_invoices(inputs.corrections.of_sums(rows), origin, files, inputs, output)
+    stored = _replace_invoices(inputs.corrections.of_sums(rows), origin, inputs, output, files)
     ANNOUNCEMENTS.add(files, stored, output, run_no)
     return stored
 
@@ -46,7 +47,7 @@ def refresh_invoices(
 def load_invoices(inputs: Inputs, output: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Replace the invoices of each selected organization in ``invoice_rows``, and return all stored ones."""
     rows = selection.of(inputs.table("invoice_rows"))
-    return _replace_invoices(rows, ["row_id", "organization_id"], rows, inputs, output)
+    return _replace_invoices(rows, ["row_id", "organization_id"], inputs, output)
 
 
 def export_invoices(inputs: Inputs, output: str, selection: Selection = EVERYTHING) -> DataFrame:
@@ -63,15 +64,21 @@ def export_invoices(inputs: Inputs, output: str, selection: Selection = EVERYTHI
 
 
 def _replace_invoices(
-    rows: DataFrame, origin: Sequence[str], organizations: DataFrame, inputs: Inputs, output: str
+    rows: DataFrame, origin: Sequence[str], inputs: Inputs, output: str, files: DataFrame | None = None
 ) -> DataFrame:
-    spark = inputs.spark
-    table, oversized = INVOICES.at(spark, output), rows.filter(is_oversized("import_fra")).select(*origin, "import_fra")
-    run_together(
-        spark,
-        lambda: table.replace(invoice_facts(rows, inputs.table("places"), origin), cleared=organizations),
-        lambda: QUARANTINED_ROWS.at(spark, output).replace(quarantined_rows(rows), cleared=organizations),
-        lambda: OVERSIZED_ROWS.at(spark, output).replace(oversized, cleared=organizations),
-        lambda: COUNTERS.at(spark, output).replace(run_counters(rows), cleared=organizations),
-    )
+    """Read the rows once. The invoices go straight into their table, and the reports are made from the notes.
+
+    The organizations of the ``files`` are replaced as well, even if they have no rows.
+    """
+    spark, routed = inputs.spark, noted_facts(rows, inputs.table("places"), origin)
+    if files is not None:
+        routed = union_all([routed, files.select("organization_id")])
+    table = INVOICES.at(spark, output)
+    loaded = table.replace_routed(routed, is_invoice().eqNullSafe(True), "note")
+    reports = [
+        (COUNTERS, counted(loaded.select("organization_id", "note.*").dropna(subset=["outcome"]))),
+        (QUARANTINED_ROWS, loaded.filter(F.isnotnull("note.quarantined.organization_id")).select("note.quarantined.*")),
+        (OVERSIZED_ROWS, loaded.filter(F.isnotnull("note.oversized.organization_id")).select("note.oversized.*")),
+    ]
+    run_together(spark, *(partial(report.at(spark, output).replace, found, loaded) for report, found in reports))
     return table.read()

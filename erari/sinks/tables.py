@@ -10,16 +10,17 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erari.filesystem import Folder
-from erari.operators.reshape import as_lookup
+from erari.operators.reshape import as_lookup, union_all
 
 # Markers of a complete load: one that changes some keys, and one that holds the whole table.
 _CHANGES, _WHOLE = "_CHANGES", "_WHOLE"
 # Followed by a number, it marks a load that holds the rows of all loads from that one on.
 _MERGED_FROM = "_MERGED_FROM_"
+_NOTE = "_note"
 
 
 @dataclass(frozen=True)
@@ -74,15 +75,24 @@ class StoredTable:
 
     def overwrite(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table and return them as written. Earlier loads may then be expired."""
-        return self._add_load(rows, None, [_WHOLE])
+        return _rows_of(self._add_load(_as_rows(rows), [_WHOLE]), rows.columns)
 
     def replace(self, rows: DataFrame, cleared: DataFrame | None = None) -> DataFrame:
         """Replace the rows of every key in ``rows`` or in ``cleared``, and return ``rows`` as written."""
-        loads = self._loads_in_force()
-        written = self._add_load(rows, cleared if loads else None, [_CHANGES])
-        if len(loads) >= self.table.max_loads:
-            self.overwrite(self.read())
-        return written
+        load = _as_rows(rows)
+        if cleared is not None and self.exists():
+            load = union_all([load, self._bare_keys(cleared)])
+        return _rows_of(self._add_changes(load), rows.columns)
+
+    def replace_routed(self, rows: DataFrame, is_row: Column, note: str) -> DataFrame:
+        """Replace every key in ``rows`` by those that meet ``is_row``, and return the key and column ``note`` of all.
+
+        The notes are written in the same pass, as a column of the load that readers of the table skip.
+        So reports on the input need only that column and no further scan of the input.
+        """
+        only_of_rows = {name: F.when(is_row, F.col(name)) for name in rows.drop(*self.table.key, note).columns}
+        load = self._add_changes(rows.withColumns({**only_of_rows, "_is_row": is_row}).withColumnRenamed(note, _NOTE))
+        return load.select(*self.table.key, F.col(_NOTE).alias(note))
 
     def clear(self, keys: DataFrame) -> None:
         """Leave these keys without rows."""
@@ -96,12 +106,32 @@ class StoredTable:
         rows, markers = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")), [batch_marker, _CHANGES]
         if len(loads) >= self.table.max_loads:
             merged = self._loads_to_merge(loads)
-            rows = self._read(merged).unionByName(rows, allowMissingColumns=True)
-            last_kept = max((no for no in loads if no < merged[0]), default=0)
-            markers.insert(0, f"{_MERGED_FROM}{last_kept + 1}")
-        self._add_load(rows, None, markers)
+            rows = union_all([self._read(merged), rows])
+            markers.insert(0, _merge_marker(loads, merged))
+        self._add_load(_as_rows(rows), markers)
+
+    def _add_changes(self, load: DataFrame) -> DataFrame:
+        """Add a load, and if there are then too many, merge the last small ones by key.
+
+        The merged load goes on naming the keys that these had emptied, as long as earlier loads may hold them.
+        """
+        written, loads = self._add_load(load, [_CHANGES]), self._loads_in_force()
+        if len(loads) > self.table.max_loads:
+            merged = self._loads_to_merge(loads)
+            rows = _as_rows(self._read(merged))
+            if len(merged) < len(loads):
+                rows = union_all([rows, self._bare_keys(self._latest(merged).filter(~F.col("_is_row")))])
+            self._add_load(rows, [_merge_marker(loads, merged), _CHANGES])
+        return written
+
+    def _bare_keys(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self.table.key).distinct().withColumn("_is_row", F.lit(False))
 
     def _read(self, loads: Sequence[int]) -> DataFrame:
+        return self._latest(loads).filter("_is_row").drop("_is_row", _NOTE, "load")
+
+    def _latest(self, loads: Sequence[int]) -> DataFrame:
+        """The rows and bare keys of some loads, for each key from the last of them that names it."""
         folders = [f"{self.path}/load={no}" for no in loads]
         reader = self.spark.read.options(basePath=self.path, mergeSchema=len(loads) > 1)
         if self.table.schema:
@@ -117,7 +147,7 @@ class StoredTable:
             )
             same_key = [F.col(name).eqNullSafe(F.col(f"_later_{name}")) for name in self.table.key]
             rows = rows.join(as_lookup(later), [*same_key, F.col("load") < F.col("_later_load")], "left_anti")
-        return rows.filter("_is_row").drop("_is_row", "load")
+        return rows
 
     def _loads_to_merge(self, loads: Sequence[int]) -> Sequence[int]:
         """The last loads, back to one that is larger than they are together. So a row is seldom rewritten."""
@@ -127,16 +157,12 @@ class StoredTable:
             first -= 1
         return loads[first:]
 
-    def _add_load(self, rows: DataFrame, cleared: DataFrame | None, markers: Sequence[str]) -> DataFrame:
-        load = rows.withColumn("_is_row", F.lit(True))
-        if cleared is not None:
-            bare_keys = cleared.select(*self.table.key).distinct().withColumn("_is_row", F.lit(False))
-            load = load.unionByName(bare_keys, allowMissingColumns=True)
+    def _add_load(self, load: DataFrame, markers: Sequence[str]) -> DataFrame:
         folder = f"{self.path}/load={max(self._load_numbers(), default=0) + 1}"
         load.write.partitionBy(*self.table.partition_by).parquet(folder)
         for marker in markers:
             Folder(self.spark, folder).touch(marker)
-        return self.spark.read.schema(load.schema).parquet(folder).filter("_is_row").select(*rows.columns)
+        return self.spark.read.schema(load.schema).parquet(folder)
 
     def _load_numbers(self) -> list[int]:
         names = Folder(self.spark, self.path).names()
@@ -155,6 +181,18 @@ class StoredTable:
         return loads
 
 
+def _as_rows(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("_is_row", F.lit(True))
+
+
+def _rows_of(load: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return load.filter("_is_row").select(*columns)
+
+
+def _merge_marker(loads: Sequence[int], merged: Sequence[int]) -> str:
+    return f"{_MERGED_FROM}{max((no for no in loads if no < merged[0]), default=0) + 1}"
+
+
 def _first_merged(markers: Sequence[str], own: int) -> int:
     """The earliest load whose rows a load holds."""
     return next((int(name.removeprefix(_MERGED_FROM)) for name in markers if name.startswith(_MERGED_FROM)), own)

@@ -92,10 +92,10 @@ def stop_before(monkeypatch):
     def stopping(table: Table) -> Iterator[None]:
         add_load = StoredTable._add_load
 
-        def add_load_or_stop(stored: StoredTable, rows, cleared, markers):
+        def add_load_or_stop(stored: StoredTable, load, markers):
             if stored.table != table:
-                return add_load(stored, rows, cleared, markers)
-            add_load(stored, rows, cleared, markers[:-1])
+                return add_load(stored, load, markers)
+            add_load(stored, load, markers[:-1])
             raise Stopped("stopped for the test")
 
         with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):

@@ -14,14 +14,17 @@ from pyspark.sql.types import StructType
 from erari.budgets import queries as budgets
 from erari.investments import content, sync
 from erari.investments import jobs as investments
+from erari.invoices import jobs as invoices
 from erari.invoices.audits import value_outliers
+from erari.invoices.sql import RUN_COUNTERS
 from erari.operators.components import smallest_connected
 from erari.operators.similarity import similar_pairs
 from erari.plans.projects import Plans
 from erari.providers.identity import identity_groups
+from erari.sources.inputs import Inputs
 from erari.sources.schemas import SCHEMAS
 from tests.building import detail_file, index_document, invoice_row, plan_node
-from tests.comparing import picked
+from tests.comparing import assert_same_rows, picked, sql_records
 
 ROWS = 6000
 _NOTHING_IS_SMALL = {
@@ -140,3 +143,13 @@ def test_attachments_are_never_shuffled_and_superseded_downloads_never_parsed(nu
 def test_planned_lines_scan_the_rows_twice(spark, odd, plans_of):
     plans = plans_of(lambda: budgets.planned_lines(spark, odd))
     assert sum(len(re.findall(r"FileScan parquet \[[^]]*tippartida", plan.toString())) for plan in plans) == 2
+
+
+def test_the_invoice_load_fills_four_tables_from_one_scan(spark, odd, output, plans_of):
+    plans = plans_of(lambda: invoices.load_invoices(Inputs(spark, odd), output))
+    scans = [scan for plan in plans for scan in re.findall(r"FileScan parquet \[([^]]*)", plan.toString())]
+    assert sum("data_fra" in scan for scan in scans) == 1
+    assert all("_note" in scan or "province_id" in scan for scan in scans if "data_fra" not in scan)
+    counters = sql_records(RUN_COUNTERS, odd)
+    assert_same_rows(invoices.COUNTERS.at(spark, output).read(), counters)
+    assert invoices.QUARANTINED_ROWS.at(spark, output).read().count() == sum(row["quarantined"] for row in counters)

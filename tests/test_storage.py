@@ -48,6 +48,28 @@ def test_many_loads_are_rewritten_as_one(spark, output, rows):
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 1
 
 
+def test_small_loads_are_merged_by_key_and_never_rewrite_a_large_first_one(spark, output, rows):
+    table = Table("things", key=["key"], max_loads=3).at(spark, output)
+    first = table.replace(spark.range(5000).selectExpr("int(id) AS key", "md5(id || '') AS text"))
+    expected, first_files = dict(picked(first, "key", "text")), set(first.inputFiles())
+    for no in range(12):
+        table.replace(rows((no % 5, f"load {no}")), cleared=rows((no * 3 % 7, None), (100 + no, None)))
+        expected = {key: text for key, text in expected.items() if key not in (no * 3 % 7, 100 + no)}
+        expected[no % 5] = f"load {no}"
+    files = set(table.read().inputFiles())
+    assert picked(table.read(), "key", "text") == sorted(expected.items())
+    assert first_files <= files and len({Path(file).parent for file in files}) <= 3
+
+
+def test_routed_rows_replace_their_keys_and_leave_only_notes(spark, output, rows):
+    table = TABLE.at(spark, output)
+    table.replace(rows((1, "old"), (2, "old"), (3, "old")))
+    routed = rows((1, "kept"), (1, None), (2, None)).withColumn("reason", F.nvl2("text", F.lit("good"), F.lit("bad")))
+    notes = table.replace_routed(routed, F.col("reason") == "good", "reason")
+    assert picked(notes, "key", "reason") == [(1, "bad"), (1, "good"), (2, "bad")]
+    assert picked(table.read(), *table.read().columns) == [(1, "kept"), (3, "old")]
+
+
 def test_appended_batches_are_merged_and_a_replayed_one_adds_nothing(spark, output, rows, stop_before):
     declared = Table("things", max_loads=3)
     table = declared.at(spark, output)
