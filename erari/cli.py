@@ -67,6 +67,7 @@ STREAMS = {
     "invoices": streams.INVOICE_LOAD,
     "invoice-totals": streams.INVOICE_TOTALS,
     "invoice-repeats": streams.INVOICE_REPEATS,
+    "invoice-bookings": streams.INVOICE_BOOKINGS,
     "budget-execution": streams.BUDGET_EXECUTION,
     "costs": streams.COSTS_REFRESH,
     "investments": streams.INVESTMENT_UPSERT,
@@ -235,7 +236,7 @@ _DELIVERIES = {
 
 def _stream(inputs: Inputs, options: argparse.Namespace) -> int:
     job = STREAMS[options.name]
-    arrivals = read_stream(inputs.spark, job.source, inputs.path(job.source), options.files_per_batch)
+    arrivals = [read_stream(inputs.spark, name, inputs.path(name), options.files_per_batch) for name in job.sources]
     job.start(arrivals, inputs, options.output, options.interval).awaitTermination()
     return 0
 

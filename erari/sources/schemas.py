@@ -51,6 +51,7 @@ def string_columns(names: Iterable[str]) -> str:
 SCHEMAS = {
     "budget_rows": f"row_id bigint, organization_id bigint, file_year int, {string_columns(BUDGET_CELLS)}",
     "invoice_rows": f"row_id bigint, organization_id bigint, received_at timestamp, {string_columns(INVOICE_CELLS)}",
+    "invoice_bookings": "booking_id bigint, invoice_row_id bigint, economic_code string, functional_code string",
     "source_files": "file_id bigint, organization_id bigint, file_name string, fetched_at timestamp, raw_bytes binary",
     "investment_index": "document_id bigint, organization_id bigint, new_api boolean, raw_json string",
     "investment_details": "file_name string, organization_id bigint, fetched_at timestamp, raw_json string",

@@ -14,6 +14,7 @@ from erari.functions.json_values import as_string, as_text, json_record
 from erari.functions.numbers import money_sum, money_sum_or_zero, ratio
 from erari.investments.content import with_detail
 from erari.investments.fields import rewritten
+from erari.invoices.bookings import BOOKED_LABELS, booked_invoices
 from erari.invoices.cleaning import BUDGET_CODES, invoice_facts, invoices, quarantined_rows, run_counters
 from erari.operators.reshape import with_costly_column
 from erari.sinks.tables import Table
@@ -32,6 +33,9 @@ QUARANTINED_INVOICE_ROWS = Table("streams/quarantined_invoice_rows")
 INVOICE_COUNTERS = Table("streams/invoice_counters")
 MONTHLY_TOTALS = Table("streams/monthly_totals", key=["organization_id", "invoice_month"])
 REPEATS = Table("streams/repeats", key=["organization_id", "digest"])
+BOOKED_INVOICES = Table("streams/booked_invoices", key=["row_id"])
+BOOKINGS_WITHOUT_INVOICE = Table("streams/bookings_without_invoice", key=["row_id"])
+UNKNOWN_CODES = Table("streams/unknown_codes", key=["row_id"])
 EXECUTION = Table("streams/execution", key=[*BUDGET_FILE, "kind", "chapter"])
 COSTS = Table("streams/costs/records", key=["organization_id", "file_year"])
 PROJECTS = Table("streams/projects", key=FILE_KEY)
@@ -80,6 +84,24 @@ def repeats(rows: DataFrame) -> DataFrame:
     )
 
 
+def _store_bookings(batch: DataFrame, _batch_id: int, inputs: Inputs, output: str) -> None:
+    """A report loses its row when the invoice arrives after all, or a later booking has known codes."""
+    spark, changes, is_invoice = inputs.spark, staged(batch), F.isnotnull("organization_id")
+    booked = changes.filter(F.col("bookings") > 0)
+    coded = changes.filter(is_invoice).select("row_id", "organization_id", "booking_id", "bookings", *BUDGET_CODES)
+    orphans = changes.filter(~is_invoice).select("row_id", "booking_id", "bookings")
+    each_area = one_row_each(
+        {"area": it, "cell": F.col(f"{it}_code"), "code": F.col(f"{it}_budget_line_code")} for it in BOOKED_LABELS
+    )
+    unknown = booked.select("row_id", "organization_id", "booking_id", each_area).filter(F.isnull("code")).drop("code")
+    run_together(
+        spark,
+        lambda: BOOKED_INVOICES.at(spark, output).replace(coded),
+        lambda: BOOKINGS_WITHOUT_INVOICE.at(spark, output).replace(orphans, cleared=booked),
+        lambda: UNKNOWN_CODES.at(spark, output).replace(unknown, cleared=booked),
+    )
+
+
 def chapter_execution(rows: DataFrame) -> DataFrame:
     """Planned, updated and executed sums per budget file, kind and chapter."""
     counts = F.isnotnull("chapter") & F.greatest(*(f"is_{phase}" for phase in PHASES))
@@ -125,9 +147,12 @@ def _upsert_projects(batch: DataFrame, _batch_id: int, inputs: Inputs, output: s
     )
 
 
-INVOICE_LOAD = StreamJob("invoice_rows", INVOICES, store=_append_invoices)
-INVOICE_TOTALS = StreamJob("invoice_rows", MONTHLY_TOTALS, monthly_totals)
-INVOICE_REPEATS = StreamJob("invoice_rows", REPEATS, repeats)
-BUDGET_EXECUTION = StreamJob("budget_rows", EXECUTION, chapter_execution)
-COSTS_REFRESH = StreamJob("source_files", COSTS, lambda files: yearly_downloads(files, "costs"), _replace_costs)
-INVESTMENT_UPSERT = StreamJob("investment_details", PROJECTS, latest_projects, _upsert_projects)
+INVOICE_LOAD = StreamJob(["invoice_rows"], INVOICES, store=_append_invoices)
+INVOICE_TOTALS = StreamJob(["invoice_rows"], MONTHLY_TOTALS, monthly_totals)
+INVOICE_REPEATS = StreamJob(["invoice_rows"], REPEATS, repeats)
+INVOICE_BOOKINGS = StreamJob(
+    ["invoice_rows", "invoice_bookings"], BOOKED_INVOICES, booked_invoices, _store_bookings, fixed=["budget_rows"]
+)
+BUDGET_EXECUTION = StreamJob(["budget_rows"], EXECUTION, chapter_execution)
+COSTS_REFRESH = StreamJob(["source_files"], COSTS, lambda files: yearly_downloads(files, "costs"), _replace_costs)
+INVESTMENT_UPSERT = StreamJob(["investment_details"], PROJECTS, latest_projects, _upsert_projects)

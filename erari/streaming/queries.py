@@ -25,6 +25,11 @@ def invoice_repeats(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def invoice_bookings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each invoice with the budget codes of its latest booking, whichever of the two arrived first."""
+    return jobs.INVOICE_BOOKINGS.replay(Inputs(spark, folder), scratch_folder(spark))
+
+
 def budget_execution(spark: SparkSession, folder: str) -> DataFrame:
     """Running planned, updated and executed sums per budget chapter."""
     return jobs.BUDGET_EXECUTION.replay(Inputs(spark, folder), scratch_folder(spark))

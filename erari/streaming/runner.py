@@ -1,7 +1,7 @@
 """Starting a stream, and feeding one from a table."""
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -31,19 +31,23 @@ def read_stream(spark: SparkSession, table_name: str, path: str, files_per_batch
 
 @dataclass(frozen=True)
 class StreamJob:
-    """Keeps ``table`` up to date from the rows of the input table ``source``.
+    """Keeps ``table`` up to date from the rows that arrive in the input tables ``sources``.
 
-    ``changes`` turns the stream into the rows that change in each batch. They replace the table's
-    rows of the same key, unless ``store`` takes them. Either way a batch that is repeated after a
-    stop leaves the same table, so no row is lost or doubled.
+    ``changes`` turns the streams, and the input tables ``fixed`` as they are at the start, into the
+    rows that change in each batch. They replace the table's rows of the same key, unless ``store``
+    takes them. Either way a batch that is repeated after a stop leaves the same table, so no row is
+    lost or doubled.
     """
 
-    source: str
+    sources: Sequence[str]
     table: Table
-    changes: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    changes: Callable[..., DataFrame] = lambda rows: rows
     store: Callable[[DataFrame, int, Inputs, str], None] | None = None
+    fixed: Sequence[str] = ()
 
-    def start(self, stream: DataFrame, inputs: Inputs, output: str, interval: str | None = None) -> StreamingQuery:
+    def start(
+        self, streams: Sequence[DataFrame], inputs: Inputs, output: str, interval: str | None = None
+    ) -> StreamingQuery:
         """Run a batch every ``interval``, or without one catch up and stop. Progress is kept beside the table.
 
         State never expires, so it is kept in RocksDB and not on the heap unless the session chooses otherwise.
@@ -58,7 +62,7 @@ class StreamJob:
                     table.replace(batch)
 
         writer = (
-            self.changes(stream)
+            self.changes(*streams, *map(inputs.table, self.fixed))
             .writeStream.outputMode("update")
             .foreachBatch(write_batch)
             .option("checkpointLocation", f"{table.path}_progress")
@@ -68,17 +72,19 @@ class StreamJob:
             return writer.start()
 
     def replay(self, inputs: Inputs, output: str, batches: int = 3) -> DataFrame:
-        """Feed the whole source table through the job in about so many batches, and return the stored table.
-
-        A batch takes whole Parquet files, so a table with too few is first copied into more.
-        """
-        spark, rows, path = inputs.spark, inputs.table(self.source), inputs.path(self.source)
-        files = len(rows.inputFiles()) if inputs.is_parquet(self.source) else 0
-        if files < batches:
-            files, path = max(batches, spark.sparkContext.defaultParallelism), f"{scratch_folder(spark)}/rows"
-            rows.repartition(files).write.parquet(path)
-        self.start(read_stream(spark, self.source, path, math.ceil(files / batches)), inputs, output).awaitTermination()
-        return self.table.at(spark, output).read()
+        """Feed the whole source tables through the job in about so many batches, and return the stored table."""
+        self.start([_in_batches(inputs, name, batches) for name in self.sources], inputs, output).awaitTermination()
+        return self.table.at(inputs.spark, output).read()
+
+
+def _in_batches(inputs: Inputs, name: str, batches: int) -> DataFrame:
+    """A table as a stream. A batch takes whole Parquet files, so a table with too few is first copied into more."""
+    spark, rows, path = inputs.spark, inputs.table(name), inputs.path(name)
+    files = len(rows.inputFiles()) if inputs.is_parquet(name) else 0
+    if files < batches:
+        files, path = max(batches, spark.sparkContext.defaultParallelism), f"{scratch_folder(spark)}/rows"
+        rows.repartition(files).write.parquet(path)
+    return read_stream(spark, name, path, math.ceil(files / batches))
 
 
 @contextmanager

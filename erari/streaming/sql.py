@@ -1,7 +1,7 @@
 """What the streaming jobs end with once all rows have arrived, as DuckDB SQL over the input tables."""
 
 from erari.budgets.sql import TYPED_BUDGET_ROWS
-from erari.functions.sql import money, ratio
+from erari.functions.sql import money, ratio, stripped
 from erari.invoices.sql import INVOICE_FACTS, WITH_INVOICES
 
 APPENDED_INVOICES = f"SELECT * EXCLUDE (economic_budget_line_code, functional_budget_line_code) FROM ({INVOICE_FACTS})"
@@ -22,6 +22,24 @@ GROUP BY organization_id, data_fra, data_pagament, estat_fra, import_fra, nif_pr
 HAVING count(*) > 1
 """
 
+BOOKED_INVOICES = rf"""{WITH_INVOICES},
+known AS (
+    SELECT regexp_extract({stripped("parclseco_3d")}, '^([I0-9-]+)-[^\n]+$', 1) AS economic,
+        regexp_extract({stripped("parclsfun")}, '^([I0-9-]+)-[^\n]+$', 1) AS functional
+    FROM budget_rows WHERE {stripped("tippartida")} = 'Despeses'
+),
+latest AS (
+    SELECT invoice_row_id AS row_id, booking_id, count(*) OVER (PARTITION BY invoice_row_id) AS bookings,
+        {stripped("economic_code")} AS economic, {stripped("functional_code")} AS functional
+    FROM invoice_bookings QUALIFY booking_id = max(booking_id) OVER (PARTITION BY invoice_row_id)
+)
+SELECT row_id, organization_id, booking_id, coalesce(bookings, 0) AS bookings,
+    if(length(economic) = 3 AND economic IN (SELECT economic FROM known), economic, NULL) AS economic_budget_line_code,
+    if(length(functional) = 3 AND functional IN (SELECT functional FROM known), functional, NULL)
+        AS functional_budget_line_code
+FROM invoice LEFT JOIN latest USING (row_id)
+"""
+
 CHAPTER_EXECUTION = f"""
 SELECT organization_id, file_year, kind, chapter, {money("coalesce(sum(r.planned), 0)")} AS planned,
     {money("coalesce(sum(r.updated), 0)")} AS updated, {money("coalesce(sum(r.executed), 0)")} AS executed,

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from erari.sources.schemas import BUDGET_HEADERS, INVOICE_HEADERS, SCHEMAS
 from tests.comparing import Record
 
-_ID_COLUMNS = {"row_id", "file_id", "document_id", "category_id", "stored_id", "entry_id"}
+_ID_COLUMNS = {"row_id", "file_id", "document_id", "category_id", "stored_id", "entry_id", "booking_id"}
 
 PLACES = [
     {"place_id": no, "slug": f"town-{no}", "province_id": 10 + no % 2, "autonomous_region_id": 20 + no // 4}

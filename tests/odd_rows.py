@@ -59,6 +59,11 @@ _INVOICE_CELLS = {
     "nom_prov": ["Llums, S.L.", "LLUMS  SL", "Neteges Sol", "Neteges Sols", " . ", *_BLANKS],
     "concepte_fra": ["Energia", " energia", "Neteja viària", *_BLANKS],
 }
+_BOOKING_CELLS = {
+    "invoice_row_id": [*range(-20, 600), *[7] * 100],
+    "economic_code": ["221", "221", " 227\n", "600", "22", "22100", "165", "999", *_BLANKS],
+    "functional_code": ["165", "165", "011", "11", "163 ", "221", "n/d", *_BLANKS],
+}
 _PLAN_DATES = [*_BLANKS, "3/1/2024", "03/01/2024", "31/02/2024", "2026-12-31", "30/12/2026", "aviat", "1/2/"]
 _PROJECT_DATES = ["2026-01-05", " 2026-02-01T10:00", "05/01/2026"] * 4
 _PROJECT_DATES += [*_BLANKS, "5/1/2026", "2026-02-30", "0000-01-01"]
@@ -118,6 +123,7 @@ def odd_tables(seed: int = 1) -> dict[str, list[Record]]:
             {"place_id": 4, "census_year": 2024, "population": 0},
             {"place_id": 9, "census_year": 2025, "population": 5},
         ],
+        "invoice_bookings": [dice.row(_BOOKING_CELLS) for _ in range(500)],
     }
 
 

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from erari.filesystem import Folder
+from erari.invoices.cleaning import BUDGET_CODES
 from erari.invoices.sql import RUN_COUNTERS
 from erari.sources.inputs import Inputs
 from erari.sources.intake import MALFORMED_FILES
@@ -11,7 +12,7 @@ from erari.streaming import jobs, queries, sql
 from erari.streaming.runner import read_stream
 from erari.workspace import shared_folder
 from tests import plain_csv
-from tests.building import read_table, write_table
+from tests.building import budget_row, invoice_row, read_table, write_table
 from tests.comparing import assert_same_rows, picked, sql_records
 from tests.plain_investments import detail_of, string, text
 
@@ -42,6 +43,7 @@ CASES = {
     "invoices": (queries.invoice_load, jobs.INVOICE_LOAD, _from_sql(sql.APPENDED_INVOICES)),
     "totals": (queries.invoice_monthly_totals, jobs.INVOICE_TOTALS, _from_sql(sql.MONTHLY_TOTALS)),
     "repeats": (queries.invoice_repeats, jobs.INVOICE_REPEATS, _from_sql(sql.REPEATED_ROWS)),
+    "bookings": (queries.invoice_bookings, jobs.INVOICE_BOOKINGS, _from_sql(sql.BOOKED_INVOICES)),
     "execution": (queries.budget_execution, jobs.BUDGET_EXECUTION, _from_sql(sql.CHAPTER_EXECUTION)),
     "costs": (queries.costs_refresh, jobs.COSTS_REFRESH, _current_costs),
     "investments": (queries.investment_upsert, jobs.INVESTMENT_UPSERT, _latest_projects),
@@ -57,18 +59,21 @@ def test_a_replay_ends_with_the_batch_result(result_of, sample, case):
 @pytest.mark.parametrize("case", CASES)
 def test_shuffled_arrivals_and_a_stop_within_a_batch_change_nothing(spark, odd, tmp_path, output, stop_before, case):
     _, job, expected = CASES[case]
-    rows = read_table(odd, job.source)
-    random.Random(1).shuffle(rows)
+    tables = {name: read_table(odd, name) for name in job.sources}
+    for rows in tables.values():
+        random.Random(1).shuffle(rows)
 
     def catch_up():
-        arrivals = read_stream(spark, job.source, str(tmp_path / "arrivals"))
+        arrivals = [read_stream(spark, name, str(tmp_path / name)) for name in job.sources]
         job.start(arrivals, Inputs(spark, odd), output).awaitTermination()
 
     scratch = Folder(spark, shared_folder(spark))
     scratch_before = set(scratch.names())
-    write_table(tmp_path / "arrivals" / "1.parquet", job.source, rows[::3])
+    for name, rows in tables.items():
+        write_table(tmp_path / name / "1.parquet", name, rows[::3])
     catch_up()
-    write_table(tmp_path / "arrivals" / "2.parquet", job.source, rows[1::3] + rows[2::3])
+    for name, rows in tables.items():
+        write_table(tmp_path / name / "2.parquet", name, rows[1::3] + rows[2::3])
     with stop_before(job.table):
         catch_up()
     catch_up()
@@ -81,6 +86,27 @@ def test_shuffled_arrivals_and_a_stop_within_a_batch_change_nothing(spark, odd,
     assert set(scratch.names()) == scratch_before
 
 
+def test_codes_and_reports_follow_each_batch_of_bookings(spark, inputs_of, tmp_path, output):
+    inputs, job = inputs_of(budget_rows=[budget_row()]), jobs.INVOICE_BOOKINGS
+
+    def arrive(no: int, invoice_ids: list[int], bookings: list[tuple]) -> list[list[tuple]]:
+        columns = ("booking_id", "invoice_row_id", "economic_code", "functional_code")
+        tables = [[invoice_row(row_id=row_id) for row_id in invoice_ids], [dict(zip(columns, row)) for row in bookings]]
+        for name, rows in zip(job.sources, tables):
+            write_table(tmp_path / name / f"{no}.parquet", name, rows)
+        job.start([read_stream(spark, it, str(tmp_path / it)) for it in job.sources], inputs, output).awaitTermination()
+        return [
+            picked(jobs.BOOKED_INVOICES.at(spark, output).read(), "row_id", "bookings", *BUDGET_CODES),
+            picked(jobs.BOOKINGS_WITHOUT_INVOICE.at(spark, output).read(), "row_id"),
+            picked(jobs.UNKNOWN_CODES.at(spark, output).read(), "row_id", "area", "cell"),
+        ]
+
+    first = arrive(1, [1], [(5, 1, " 221 ", "999"), (7, 2, "221", "165")])
+    assert first == [[(1, 1, "221", None)], [(2,)], [(1, "functional", "999")]]
+    second = arrive(2, [2, 3], [(6, 2, "junk", "junk"), (8, 1, None, "165")])
+    assert second == [[(1, 2, None, "165"), (2, 2, "221", "165"), (3, 0, None, None)], [], [(1, "economic", None)]]
+
+
 def test_invoice_batches_account_for_every_row(spark, odd, output):
     jobs.INVOICE_LOAD.replay(Inputs(spark, odd), output, batches=2)
     counters, expected = jobs.INVOICE_COUNTERS.at(spark, output).read(), sql_records(RUN_COUNTERS, odd)
