@@ -1,27 +1,20 @@
-"""Models learnt from invoices. Each job saves its model and scores with the saved one."""
-
-from functools import partial
+"""Which invoices will be paid late. The job saves its model and scores with the saved one."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from erari.budgets.rows import EXPENSE, kind, label_code, label_name
-from erari.functions.numbers import or_zero, ratio
-from erari.functions.text import or_empty, strip, unless_empty
+from erari.functions.numbers import ratio
 from erari.invoices.cleaning import invoices, with_delay
 from erari.invoices.payments import PAYMENT_TERM_DAYS
 from erari.operators.effects import fit_effects, with_score
 from erari.operators.ordered import distribution
-from erari.operators.reshape import as_lookup, one_row_each, union_all
-from erari.operators.votes import learn_votes, tally_votes
+from erari.operators.reshape import as_lookup
 from erari.sinks.tables import Table
 from erari.sources.inputs import Inputs
-from erari.workspace import run_together, staged
+from erari.workspace import staged
 
 LATE_PAYMENT_MODEL = Table("invoices/late_payment/model")
 LATE_PAYMENT_QUALITY = Table("invoices/late_payment/quality")
-ECONOMIC_CODE_MODEL = Table("invoices/budget_codes/economic_model")
-FUNCTIONAL_CODE_MODEL = Table("invoices/budget_codes/functional_model")
 
 _LATENESS_FACTORS = ((), ("organization_id",), ("magnitude",), ("month",), ("provider",))
 # Pulls the log-odds of a level towards zero, as much as 20 evenly split invoices would.
@@ -85,78 +78,3 @@ def _ranking_quality(predictions: DataFrame) -> DataFrame:
         .withColumn("auc", ratio(F.col("rank_sum") - late * (late + 1) / 2, late * (F.col("settled_invoices") - late)))
         .drop("rank_sum")
     )
-
-
-def suggest_budget_codes(inputs: Inputs, output: str) -> DataFrame:
-    """Suggest an economic and a functional code for every invoice; null where nothing speaks for one.
-
-    The economic code says what was bought, so it is the subconcept whose name the subject echoes.
-    The functional code says what for: the function under which the organization, or else any,
-    books that subconcept, and the function or program whose name the subject echoes.
-    """
-    spark = inputs.spark
-    subjects = invoices(inputs.table("invoice_rows")).select(
-        "row_id", "organization_id", strip("concepte_fra").alias("subject"), _words("concepte_fra").alias("words")
-    )
-    bookings, subjects = run_together(
-        spark, partial(staged, _bookings(inputs.table("budget_rows"))), partial(staged, subjects)
-    )
-
-    def learn(table: Table, label: str, *examples: DataFrame) -> DataFrame:
-        labelled = union_all(examples).select("feature", F.col(label).alias("label"))
-        return table.at(spark, output).overwrite(learn_votes(labelled.dropna()))
-
-    economic_model, functional_model = run_together(
-        spark,
-        lambda: learn(ECONOMIC_CODE_MODEL, "economic", _phrases(bookings, "economic_name")),
-        lambda: learn(FUNCTIONAL_CODE_MODEL, "functional", _phrases(bookings, "functional_name"), _habits(bookings)),
-    )
-    wording = _phrases(subjects, "words")
-    economic = tally_votes(wording, economic_model, "row_id").toDF("row_id", "economic", "economic_confidence")
-    coded = staged(subjects.drop("words").join(economic, "row_id", "left"))
-    functional = tally_votes(union_all([wording, _habits(coded)]), functional_model, "row_id")
-    return coded.join(functional, "row_id", "left").select(
-        "row_id",
-        "organization_id",
-        "subject",
-        F.col("economic").alias("economic_budget_line_code"),
-        or_zero("economic_confidence").alias("economic_confidence"),
-        F.col("label").alias("functional_budget_line_code"),
-        or_zero("confidence").alias("functional_confidence"),
-    )
-
-
-def _bookings(budget_rows: DataFrame) -> DataFrame:
-    """Which subconcept each organization spends under which function and program, with their names."""
-    return (
-        budget_rows.filter(kind() == EXPENSE)
-        .select("organization_id", "parclseco", "parclsfun", "programa")
-        .distinct()
-        .select(
-            "organization_id",
-            unless_empty(label_code("parclseco")).alias("economic"),
-            unless_empty(label_code("parclsfun")).alias("functional"),
-            _words(label_name("parclseco")).alias("economic_name"),
-            _words(F.concat_ws(" ", label_name("parclsfun"), label_name("programa"))).alias("functional_name"),
-        )
-    )
-
-
-def _words(text: Column | str) -> Column:
-    """Articles, numbers and other words of fewer than three letters tell nothing."""
-    return F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}[\p{L}·]{2,}"), 0)
-
-
-def _phrases(rows: DataFrame, words: str) -> DataFrame:
-    """A row for each word alone and one for it with what precedes it. Subjects lead with what was bought."""
-    word, lead = F.col("word"), 1 / (1 + F.col("no"))
-    in_context = F.concat(or_empty(F.get(words, F.col("no") - 1)), F.lit(" "), word)
-    features = [{"feature": in_context, "emphasis": lead}, {"feature": word, "emphasis": lead / 2}]
-    return rows.select("*", F.posexplode(words).alias("no", "word")).select("*", one_row_each(features))
-
-
-def _habits(rows: DataFrame) -> DataFrame:
-    """A row for booking the subconcept ``economic`` in this organization, and a weaker one for booking it anywhere."""
-    anywhere = F.concat(F.lit("#"), "economic")
-    here = F.concat(anywhere, F.lit("@"), F.col("organization_id").cast("string"))
-    return rows.select("*", one_row_each([{"feature": here, "emphasis": 4.0}, {"feature": anywhere, "emphasis": 1.0}]))

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from erari.invoices import audits, cleaning, jobs, models, payments, reconciliation
+from erari.invoices import audits, cleaning, coding, jobs, models, payments, reconciliation
 from erari.periods import CURRENT_YEAR, FIRST_INVOICE_YEAR
 from erari.sources.inputs import Inputs
 from erari.sources.intake import two_runs
@@ -94,5 +94,5 @@ def late_payments(spark: SparkSession, folder: str, year: int = CURRENT_YEAR) ->
 
 
 def budget_code_suggestions(spark: SparkSession, folder: str) -> DataFrame:
-    """A suggested economic and functional budget code for each invoice."""
-    return models.suggest_budget_codes(Inputs(spark, folder), scratch_folder(spark))
+    """A suggested economic and functional budget code for each invoice, from earlier bookings and budget labels."""
+    return coding.suggest_budget_codes(Inputs(spark, folder), scratch_folder(spark))

@@ -168,6 +168,7 @@ READERS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "plan_nodes": plan_nodes,
     "stored_projects": stored_projects,
     "stored_categories": lambda spark, _: spark.createDataFrame([], SCHEMAS["stored_categories"]),
+    "invoice_bookings": lambda spark, _: spark.createDataFrame([], SCHEMAS["invoice_bookings"]),
     "custom_fields": custom_fields,
     "places": _csv_table("places"),
     "populations": _csv_table("populations"),

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from erari.budgets import models as budget_models
 from erari.budgets import sql as budget_sql
 from erari.functions.dates import invoice_day
+from erari.invoices import coding
 from erari.invoices import models as invoice_models
-from erari.invoices.cleaning import SKIPPED_STATES
+from erari.invoices.cleaning import BUDGET_CODES, SKIPPED_STATES
 from erari.invoices.sql import WITH_INVOICES
 from erari.sources.inputs import Inputs
+from erari.streaming.sql import BOOKED_INVOICES
 from tests.building import budget_row, invoice_row
 from tests.comparing import assert_same_rows, grouped, picked, records, sql_records
 
@@ -130,31 +132,50 @@ def test_a_late_probability_ignores_how_the_invoices_of_its_year_were_paid(spark
     assert_same_rows(seeing, records(blind))
 
 
-def test_budget_codes_follow_the_wording_and_the_organization(inputs_of, output):
-    cleaning = {"parclseco": "22700-Neteja i sanejament", "programa": None}
+def test_budget_codes_follow_the_bookings_of_the_organization_and_else_the_wording(inputs_of, output):
+    cleaning = {"parclseco_3d": "227-Treballs", "parclseco": "22700-Neteja i sanejament", "programa": None}
     budgets = [
         budget_row(parclseco="22100-Energia elèctrica"),
         budget_row(**cleaning, parclsfun="163-Vies"),
         budget_row(**cleaning, parclsfun="323-Escoles", organization_id=2),
     ]
-    subjects = [
-        (1, "Factura d'ENERGIA elèctrica, gener"), (1, "Neteja de març"), (2, "Neteja de març"), (1, "Res"), (1, None)
+    cases = [(1, "A1", "Factura d'ENERGIA per a l'enllumenat"), (1, "A2", "Res"), (1, None, None)]
+    cases += [(1, "B1", "Neteja de març"), (2, "B1", "Març")] + [(1, "B1", "Gener"), (2, "B1", "Gener")] * 5
+    invoices = [invoice_row(organization_id=no, nif_prov=tax_id, concepte_fra=subject) for no, tax_id, subject in cases]
+    bookings = [
+        {"invoice_row_id": row_id, "economic_code": "227", "functional_code": code}
+        for row_id in range(6, 16)
+        for code in ("165", ("163", "323")[row_id % 2])
     ]
-    invoices = [invoice_row(organization_id=organization, concepte_fra=subject) for organization, subject in subjects]
-    suggestions = invoice_models.suggest_budget_codes(inputs_of(budget_rows=budgets, invoice_rows=invoices), output)
-    codes = picked(suggestions, "row_id", "economic_budget_line_code", "functional_budget_line_code")
-    assert codes == [(1, "22100", "165"), (2, "22700", "163"), (3, "22700", "323"), (4, None, None), (5, None, None)]
+    inputs = inputs_of(budget_rows=budgets, invoice_rows=invoices, invoice_bookings=bookings)
+    codes = picked(coding.suggest_budget_codes(inputs, output), "row_id", *BUDGET_CODES)
+    assert codes[:5] == [(1, "221", "165"), (2, None, None), (3, None, None), (4, "227", "163"), (5, "227", "323")]
+
+
+def test_budget_codes_beat_the_commonest_on_bookings_that_were_not_learnt_from(spark, sample, output):
+    inputs = Inputs(spark, sample)
+    suggestions = coding.suggest_budget_codes(inputs, output)
+    reported = {row["area"]: row for row in records(coding.ACCURACY.at(spark, output).read())}
+    booked = {row["row_id"]: row for row in sql_records(BOOKED_INVOICES, sample)}
+    held_out = suggestions.filter("held_out")
+    for area, code in zip(("economic", "functional"), BUDGET_CODES):
+        hits = [found == booked[no][code] for no, found in picked(held_out, "row_id", code) if booked[no][code]]
+        assert reported[area]["accuracy"] == pytest.approx(np.mean(hits))
+        assert np.mean(hits) > max(0.75, 2 * reported[area]["commonest_code_accuracy"])
+    unseen = held_out.select(F.col("row_id").alias("invoice_row_id"))
+    blind = inputs.with_tables(invoice_bookings=inputs.table("invoice_bookings").join(unseen, unseen.columns, "anti"))
+    assert_same_rows(coding.suggest_budget_codes(blind, output), records(suggestions))
 
 
 def test_subjects_that_open_with_a_subconcept_get_its_code(spark, sample, output):
     openings = f"""{WITH_INVOICES}
         SELECT row_id, arg_max(code, length(name)) AS code FROM invoice JOIN (
-            SELECT left(parclseco, 5) AS code, substr(parclseco, 7) AS name FROM budget_rows
+            SELECT left(parclseco, 3) AS code, substr(parclseco, 7) AS name FROM budget_rows
             WHERE tippartida = 'Despeses' AND regexp_matches(parclseco, '^[0-9]{{5}}-.') GROUP BY ALL
         ) ON starts_with(concepte_fra, name || ' ') GROUP BY row_id
     """
     expected = picked(sql_records(openings, sample), "row_id", "code")
-    suggested = picked(
-        invoice_models.suggest_budget_codes(Inputs(spark, sample), output), "row_id", "economic_budget_line_code"
-    )
+    inputs = Inputs(spark, sample)
+    unbooked = inputs.with_tables(invoice_bookings=inputs.table("invoice_bookings").limit(0))
+    suggested = picked(coding.suggest_budget_codes(unbooked, output), "row_id", "economic_budget_line_code")
     assert len(set(expected) & set(suggested)) >= 0.9 * len(expected) > 1000
