@@ -10,6 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from erari.functions.binding import once
 from erari.functions.numbers import amount
 
 _END_MARK = "end of the document"
@@ -62,7 +63,7 @@ def parsed_apart(json_text: Column, key: str, holders: Callable[[Column], Column
     def take_apart(between: Column, literals: Column) -> Column:
         def parsed_with(values: Column) -> Column:
             members = F.transform(values, lambda value: F.concat(F.lit(f'"{key}":'), value))
-            return _once(F.concat_ws("", F.flatten(F.zip_with(between, members, lambda a, b: F.array(a, b)))), parsed)
+            return once(F.concat_ws("", F.flatten(F.zip_with(between, members, lambda a, b: F.array(a, b)))), parsed)
 
         def without(bulky: Column) -> Column:
             values = F.concat(
@@ -73,22 +74,17 @@ def parsed_apart(json_text: Column, key: str, holders: Callable[[Column], Column
             return F.struct(parsed_with(F.sort_array(values)["value"]).alias("document"), lifted.alias("lifted"))
 
         numbers = F.transform(literals, lambda _, no: no)
-        held = _once(parsed_with(F.transform(numbers, numbered)), holders)
-        return _once(F.array_compact(F.transform(held, lambda it: as_string(member(it, key)).try_cast("int"))), without)
+        held = once(parsed_with(F.transform(numbers, numbered)), holders)
+        return once(F.array_compact(F.transform(held, lambda it: as_string(member(it, key)).try_cast("int"))), without)
 
     cut = F.array(F.split(json_text, string_member), F.regexp_extract_all(json_text, F.lit(string_member), 1))
-    return _once(cut, lambda both: take_apart(both[0], both[1]))
+    return once(cut, lambda both: take_apart(both[0], both[1]))
 
 
 def _placed(no: Column, value: Column) -> Column:
     return F.struct(no.alias("no"), value.alias("value"))
 
 
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with the value computed once however often it is used."""
-    return F.get(F.transform(F.array(value), lambda it: use(it)), 0)
-
-
 def member(value: Column, path: str) -> Column:
     """The value at a path such as ``nom`` or ``items[0].id``."""
     return F.try_variant_get(value, f"$.{path}", "variant")

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erari.functions import csv_text
+from erari.functions.binding import once
 from erari.functions.literals import constant
 from erari.operators.reshape import union_all, with_costly_column
 from erari.session import shuffle_partitions
@@ -73,9 +74,10 @@ def check_downloads(downloads: DataFrame, quote_repairs: Pairs = (), range_bytes
     # A repair that reaches across lines, or changes them, needs the whole text.
     spans_lines = F.lit(any("\n" in "".join(pair) for pair in quote_repairs)) & F.col("file_name").startswith("budget")
     as_one = F.array(F.struct(F.lit(0).alias("start"), content))
+    as_ranges = once(content, lambda it: ranges.whole_lines(it, F.lit(range_bytes)))
     pieces = (
         downloads.withColumn("is_whole", spans_lines | (F.length(content) <= range_bytes))
-        .withColumn("ranges", F.when(is_whole, as_one).otherwise(ranges.whole_lines(content, F.lit(range_bytes))))
+        .withColumn("ranges", F.when(is_whole, as_one).otherwise(as_ranges))
         .select(*about, is_whole, F.inline("ranges"))
         .withColumns({"raw_bytes": F.when(is_whole, content), "unchecked": F.when(~is_whole, content)})
     )
@@ -121,8 +123,12 @@ def current_files(checks: DataFrame) -> DataFrame:
 
 def _chunks(downloads: DataFrame, files: DataFrame, quote_repairs: Pairs) -> DataFrame:
     """The parts of the checked ``files`` as text, with the columns of both frames. They are shared out as bytes."""
+
+    def parts_of(content: Column) -> Column:
+        return F.transform("parts", lambda it: it.withField("raw_bytes", F.substr(content, it.start + 1, it.length)))
+
     chosen = downloads.join(files.drop(*(name for name in downloads.columns if name != "file_id")), "file_id")
-    parts = F.transform("parts", lambda it: it.withField("raw_bytes", F.substr("raw_bytes", it.start + 1, it.length)))
+    parts = once(F.col("raw_bytes"), parts_of)
     shared_out = chosen.select(*chosen.drop("raw_bytes", "parts", "repairs").columns, F.inline(parts))
     decoded = _decoded(shared_out.repartition("file_id", "start"), quote_repairs)
     return decoded.drop("raw_bytes", "start", "length", "repairs")

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from erari.functions import csv_text
+from erari.functions.binding import once
 from erari.functions.numbers import or_zero
 
 
@@ -39,7 +40,7 @@ def whole_lines(content: Column, range_bytes: Column) -> Column:
     size = F.length(content)
     starts = F.filter(F.sequence(F.lit(0), size, range_bytes), lambda start: size - start > range_bytes)
     cuts = F.concat(F.array(F.lit(0)), F.array_compact(F.transform(starts, end_of_last_line)), F.array(size))
-    return F.flatten(F.transform(F.array(cuts), between))
+    return once(cuts, between)
 
 
 def checked(ranges: DataFrame) -> DataFrame:
