@@ -1,9 +1,9 @@
 """Published JSON datasets, with a folder for each organization, year or plan, that are never seen half written.
 
-Nothing is overwritten. A run writes a new ``generation=<n>``: its folders below ``files``, and a
-``manifest`` of JSON lines that names every folder in force and its generation. Its last step is
-the marker ``_PUBLISHED``. Readers follow the manifest of the highest published generation, so they
-get all of a run or nothing of it. One job at a time may write to an export.
+Nothing is overwritten. A run writes its folders into a new ``generation=<n>``, and beside it a
+``manifest=<n>`` of JSON lines that names every folder in force and its generation. Its last step is
+to mark the manifest ``_PUBLISHED``. Readers follow the highest published manifest, so they get all
+of a run or nothing of it. One job at a time may write to an export.
 """
 
 from collections.abc import Sequence
@@ -19,7 +19,7 @@ from erari.operators.reshape import as_lookup, union_all
 from erari.session import shuffle_partitions
 from erari.workspace import run_together
 
-_MANIFEST, _PUBLISHED = "manifest", "_PUBLISHED"
+_PUBLISHED = "_PUBLISHED"
 _STRICT = {"mode": "FAILFAST", "maxStringLen": str(2**31 - 1)}
 
 
@@ -99,46 +99,48 @@ class StoredExport:
 
     def manifest(self) -> DataFrame:
         """Each folder in force with its ``generation``."""
-        schema, folder = f"{self.folders.toDDL()}, generation int", Folder(self.spark, self.path)
-        for no in reversed(self._generations()):
-            if folder.has(f"generation={no}/{_PUBLISHED}"):
-                return self.spark.read.schema(schema).json(f"{self.path}/generation={no}/{_MANIFEST}")
+        schema = f"{self.folders.toDDL()}, generation int"
+        if current := self._current():
+            return self.spark.read.schema(schema).json(f"{self.path}/manifest={current}")
         return self.spark.createDataFrame([], schema).limit(0)
 
     def expired_generations(self) -> list[str]:
         """The generations that hold no folder in force. They may be removed once no reader has them open."""
-        needed, folder = self._generations_in_force(self.manifest()), Folder(self.spark, self.path)
-        current = max((no for no in self._generations() if folder.has(f"generation={no}/{_PUBLISHED}")), default=0)
-        return [f"{self.path}/generation={no}" for no in self._generations() if no < current and no not in needed]
+        needed, current = self._generations_in_force(self.manifest()), self._current()
+        expired = (no for no in self._numbers("generation") if no < current and no not in needed)
+        return [f"{self.path}/generation={no}" for no in expired]
 
     def _publish(self, lines: DataFrame, filled: DataFrame, cleared: DataFrame) -> None:
-        names, no = self.folders.names, max(self._generations(), default=0) + 1
-        generation, by = f"{self.path}/generation={no}", [name for name in names if name in cleared.columns]
-        kept = self.manifest().withColumn("named", F.struct(*by))
-        kept = kept.join(cleared.select(F.struct(*by).alias("named")).distinct(), "named", "left_anti")
+        names, no = self.folders.names, max(self._numbers("{generation,manifest}"), default=0) + 1
+        named = F.struct(*(name for name in names if name in cleared.columns)).alias("named")
+        kept = self.manifest().select("*", named).join(cleared.select(named).distinct(), "named", "left_anti")
         manifest = union_all([kept, filled.select(*names, F.lit(no).alias("generation"))])
         manifest = manifest.groupBy(*names).agg(F.max("generation").alias("generation"))
         run_together(
             self.spark,
-            lambda: lines.toDF(*names, "value").write.partitionBy(*names).text(f"{generation}/files"),
-            lambda: manifest.write.json(f"{generation}/{_MANIFEST}", ignoreNullFields=False),
+            lambda: lines.toDF(*names, "value").write.partitionBy(*names).text(f"{self.path}/generation={no}"),
+            lambda: manifest.write.json(f"{self.path}/manifest={no}", ignoreNullFields=False),
         )
-        Folder(self.spark, generation).touch(_PUBLISHED)
+        Folder(self.spark, f"{self.path}/manifest={no}").touch(_PUBLISHED)
 
     def _read(self, whole_files: bool) -> DataFrame:
         def folder_name() -> Column:
             return F.array(*(F.concat_ws("", name) for name in (*self.folders.names, "generation"))).alias("folder")
 
         manifest, schema = self.manifest(), f"value string, {self.folders.toDDL()}, generation int"
-        generations = [f"{self.path}/generation={no}/files" for no in self._generations_in_force(manifest)]
+        generations = [f"{self.path}/generation={no}" for no in self._generations_in_force(manifest)]
         reader = self.spark.read.schema(schema).options(basePath=self.path, wholetext=whole_files)
         texts = reader.text(generations) if generations else self.spark.createDataFrame([], schema)
         in_force = texts.select("*", folder_name()).join(manifest.select(folder_name()), "folder", "left_semi")
         return in_force.select(*self.folders.names, "value")
 
-    def _generations(self) -> list[int]:
-        names = Folder(self.spark, self.path).matching("generation=*")
-        return sorted(int(name.removeprefix("generation=")) for name in names)
+    def _current(self) -> int:
+        """The number of the highest published manifest; 0 if there is none."""
+        folder = Folder(self.spark, self.path)
+        return next((no for no in reversed(self._numbers("manifest")) if folder.has(f"manifest={no}/{_PUBLISHED}")), 0)
+
+    def _numbers(self, kind: str) -> list[int]:
+        return sorted(int(name.partition("=")[2]) for name in Folder(self.spark, self.path).matching(f"{kind}=*"))
 
     @staticmethod
     def _generations_in_force(manifest: DataFrame) -> set[int]:

@@ -40,11 +40,11 @@ def sql_records(sql: str, folder: str) -> list[Record]:
 def published(export: Export, output: str) -> dict[tuple, list[str]]:
     """The texts of the files in each folder of an export, found as a reader without Spark would find them."""
     root = Path(output, export.name)
-    current = max(int(marker.parent.name.split("=")[1]) for marker in root.glob("generation=*/_PUBLISHED"))
+    current = max(int(marker.parent.name.split("=")[1]) for marker in root.glob("manifest=*/_PUBLISHED"))
     found = {}
-    for line in "".join(file.read_text() for file in root.glob(f"generation={current}/manifest/part-*")).splitlines():
+    for line in "".join(file.read_text() for file in root.glob(f"manifest={current}/part-*")).splitlines():
         names = json.loads(line)
-        folder = Path(root, f"generation={names.pop('generation')}", "files", *(f"{it}={names[it]}" for it in names))
+        folder = Path(root, f"generation={names.pop('generation')}", *(f"{it}={names[it]}" for it in names))
         found[tuple(names.values())] = [file.read_text() for file in sorted(folder.glob("part-*"))]
     return found
 
