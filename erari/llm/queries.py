@@ -68,8 +68,15 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     documents, labels = corpus_table(spark, folder, "documents"), corpus_table(spark, folder, "labels")
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
     model = fit_toxicity(documents, labels.filter(~held_out))
-    scored = documents.select("doc_id", held_out.alias("held_out"), model.score("text").alias("score"))
-    return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+    return model.with_scores(documents.select("doc_id", "text")).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
+        "n_tokens",
+        "ordinary_log_likelihood",
+        "toxic_log_likelihood",
+    )
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:

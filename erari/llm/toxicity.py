@@ -1,115 +1,106 @@
-"""Toxicity scores from two Kneser-Ney bigram models, one of toxic documents and one of ordinary ones.
+"""Toxicity scores from two Kneser-Ney models, one of toxic documents and one of ordinary ones.
 
-A document's *margin* is the difference of its two log-likelihoods, divided by its length. A logistic
-curve, fitted to the examples, turns it into a score, allowing for the noise of a mean over few words.
+A document's *margin* is the difference of its two log-likelihoods, divided by its length. Most of a
+toxic document is ordinary text, so its likelihood interpolates the toxic model with the ordinary
+one. That keeps differences of language and topic between two sets of examples from drowning the
+few expressions that matter, while every word has its say.
 
-Rare expressions are smoothed through what the classes share. A word that is too rare to judge backs
-off to its stem, and failing that to one term for all other words. An unseen bigram backs off to its
-class's continuation counts, and these to the counts of both classes together. Only terms that
-tell the classes apart get counts of their own; otherwise differences of language and topic between
-two small sets of examples would drown the few words that matter.
+A logistic curve turns the margin into a score, allowing for the noise of a mean over few tokens.
+Models know their own examples too well, so the curve is fitted to the margins that each half of
+the examples gets from the models of the other half.
 """
 
-import string
-from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erari.llm import arrays
-from erari.llm.frames import limit_arrow_batches
-from erari.llm.words import WHITE_SPACE, Words, shingle_sets, words_of
+from erari.llm.frames import limit_arrow_batches, releasing_shuffles
+from erari.llm.kneser_ney import CLASSES, ClassModels, bigram_uses
+from erari.llm.words import shingle_sets
 from erari.operators.reshape import union_all
-from erari.workspace import staged, staged_with_metrics
-
-_SEPARATORS = WHITE_SPACE + string.punctuation.encode()
-_AROUND_WORDS = "¡¿«»‘’“”„…"
-_STEM_LETTERS = 4
-_DISCOUNT = 0.75
-_COPY_NGRAM, _FINGERPRINTS = 4, 3
-# A term is significant from this G statistic on (p = 0.001). A toxic example names its few most telling stems.
-_SIGNIFICANT = 10.83
-_NAMED_STEMS = 3
-# With many examples even a slight difference is significant, so a term must also be this much likelier in toxic ones.
-_LEAST_RATE_RATIO = 2
-# The margin of a one-word text beyond which more of it adds less and less to the score.
+from erari.workspace import run_together, staged
+
+TOXIC_SHARE = 0.01
+
+_HALVES = (0, 1)
+_FAMILY_NGRAM = 4
+# The margin of a one-token text beyond which more of it adds less and less to the score.
 _CLEAR_MARGIN = 0.2
+# Ordinary texts differ in more than chance, so a margin is never surer than one over this many tokens.
+_SUREST_TOKENS = 1000
 _RIDGE = 1e-4
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``log_ratios[h, w]`` is ``log P(w | h, toxic) - log P(w | h, ordinary)``; the last index is "any other word"."""
-
-    terms: tuple[str, ...]
-    log_ratios: np.ndarray
-    slope: float = 1.0
-    intercept: float = 0.0
-
-    def score(self, text: Column | str) -> Column:
-        """From 0 to 1, how likely a whole text is toxic. Null or empty text scores as one without telling words."""
-        return 1 / (1 + F.exp(-(self.slope * self.evidence(text) + self.intercept)))
+    """The two models, and the curve that turns a margin above the ``usual_margin`` of ordinary texts into a score."""
 
-    def evidence(self, text: Column | str) -> Column:
-        """How far a text's margin exceeds that of untelling words, in units of its noise and on a compressed scale."""
-        terms, log_ratios = self.terms, self.log_ratios - self.log_ratios[-1, -1]
+    models: ClassModels
+    usual_margin: float
+    slope: float
+    intercept: float
 
-        @F.arrow_udf("double")
-        def weigh(texts: pa.Array) -> pa.Array:
-            found = []
-            for part in arrays.text_slices(texts):
-                bigrams, words = _bigrams(part, terms)
-                totals = np.bincount(arrays.row_numbers(words), log_ratios.take(bigrams), len(words))
-                margins = totals / np.maximum(words, 1)
-                found.append(np.arcsinh(margins * np.sqrt(words) / _CLEAR_MARGIN))
-            return pa.array(np.concatenate(found))
+    def with_scores(self, documents: DataFrame) -> DataFrame:
+        """Add each row's ``score`` from 0 to 1, its ``n_tokens``, ``ordinary_`` and ``toxic_log_likelihood``.
 
-        return weigh(F.make_valid_utf8(text))
+        Columns of these names are replaced. Only ``text`` is read, and all of it, however long. Null
+        or empty text has no tokens and scores as a usual ordinary one. Each repeated row gets its
+        result, and an empty table stays empty.
+        """
+        evidence = F.asinh(_over_noise(_margin() - self.usual_margin, F.col("n_tokens")))
+        score = 1 / (1 + F.exp(-(self.slope * evidence + self.intercept)))
+        return self.models.with_log_likelihoods(documents, TOXIC_SHARE).withColumn("score", score)
 
 
-def fit_toxicity(
-    documents: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_terms: int = 1000
-) -> ToxicityModel:
-    """Learn from the texts of ``(doc_id, text)`` rows that ``(doc_id, toxic)`` rows mark with 0 or 1.
+def fit_toxicity(documents: DataFrame, labels: DataFrame, max_examples: int = 5000) -> ToxicityModel:
+    """Learn from the whole texts of ``(doc_id, text)`` rows that ``(doc_id, toxic)`` rows mark with 0 or 1.
 
-    At most ``max_examples`` documents of each class are used, chosen by a hash of their ids, and
-    at most ``max_terms`` terms. That bounds all that is broadcast or collected.
+    At most ``max_examples`` documents of each class are used, chosen by a hash of their ids. That
+    is the only bound: all their words are counted.
 
     Null ids and labels are ignored, as are other columns. An id labelled both ways is toxic, and of
-    several texts with one id the greatest is used. Copies within a class count once. Without examples
-    of both classes, or without a telling term, every text gets the same score: the share of toxic ones.
+    several texts with one id the greatest is used. Copies, and most near copies, are one family,
+    which counts once for a bigram. Unless both halves of the families have examples of both
+    classes, as with empty tables, every text gets the same score: the share of toxic examples.
     """
-    limit_arrow_batches(documents.sparkSession)
-    examples, sizes = staged_with_metrics(
-        _examples(documents, labels, max_examples), ordinary=F.count_if(~F.col("toxic")), toxic=F.count_if("toxic")
+    spark = documents.sparkSession
+    limit_arrow_batches(spark)
+
+    def models_of(*halves: int) -> ClassModels:
+        sums = (sum(F.col(f"{own}_{half}") for half in halves).alias(own) for own in CLASSES)
+        return ClassModels.of(counts.select("history", "token", *sums))
+
+    def margins_of(half: int) -> pa.Table:
+        scored = models_of(1 - half).with_log_likelihoods(examples.filter(_half() == half), TOXIC_SHARE)
+        return scored.select(_margin().alias("margin"), "n_tokens", "toxic").toArrow()
+
+    cells = (
+        F.count_if((F.col("toxic") == (own == "toxic")) & (_half() == half)).alias(f"{own}_{half}")
+        for own in CLASSES
+        for half in _HALVES
     )
-    terms = _telling_terms(examples, sizes["ordinary"], sizes["toxic"], max_terms) if all(sizes.values()) else ()
-    ordinary, toxic = kneser_ney(_bigram_counts(examples, terms))
-    model = ToxicityModel(terms, np.log(toxic / ordinary))
-    scored = examples.select(model.evidence("text").alias("evidence"), "toxic").toArrow()
-    scored = arrays.sorted_by(scored, "evidence", "toxic")
-    slope, intercept = _logistic_fit(scored["evidence"].to_numpy(), scored["toxic"].to_numpy())
-    return replace(model, slope=slope, intercept=intercept)
+    with releasing_shuffles(spark):
+        examples = staged(_examples(documents, labels, max_examples).withColumn("family", _family("text")))
+        counts = staged(bigram_uses(examples).groupBy("history", "token").agg(*cells))
+        models, *trials = run_together(spark, partial(models_of, *_HALVES), *(partial(margins_of, h) for h in _HALVES))
+    return ToxicityModel(models, *_curve(trials))
 
 
-def kneser_ney(counts: np.ndarray) -> np.ndarray:
-    """From ``counts[class, history, word]``, the interpolated probabilities of the same shape.
+def _margin() -> Column:
+    return (F.col("toxic_log_likelihood") - F.col("ordinary_log_likelihood")) / F.greatest("n_tokens", F.lit(1))
 
-    Each class backs off to the number of different histories after which it has a word, and then to
-    those numbers of all classes together.
-    """
 
-    def interpolated(seen: np.ndarray, backoff: np.ndarray) -> np.ndarray:
-        own = np.maximum(seen - _DISCOUNT, 0) / np.maximum(seen.sum(axis=-1, keepdims=True), 1)
-        return own + (1 - own.sum(axis=-1, keepdims=True)) * backoff
+def _over_noise[Numbers: (Column, np.ndarray)](margin: Numbers, tokens: Numbers) -> Numbers:
+    return margin * (tokens / (1 + tokens / _SUREST_TOKENS)) ** 0.5 / _CLEAR_MARGIN
 
-    continuations = (counts > 0).sum(axis=1, keepdims=True)
-    shared = continuations.sum(axis=0) + 1
-    return interpolated(counts, interpolated(continuations, shared / shared.sum()))
+
+def _half() -> Column:
+    return F.pmod("family", F.lit(len(_HALVES)))
 
 
 def _examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
@@ -122,7 +113,7 @@ def _examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> Dat
         labelled.filter(F.col("toxic") == toxic).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
         for toxic in (False, True)
     )
-    return _without_copies(
+    return (
         documents.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")
         .groupBy("doc_id", "toxic")
@@ -130,112 +121,27 @@ def _examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> Dat
     )
 
 
-def _without_copies(examples: DataFrame) -> DataFrame:
-    """Thin out each class's groups of copies and near copies, which are no independent evidence.
-
-    Near copies mostly agree in their least and greatest shingle hash, and hardly any differ under several hashes.
-    """
-
-    @F.arrow_udf("array<bigint>")
-    def fingerprints(texts: pa.Array) -> pa.Array:
-        shingles, sizes = shingle_sets(texts, _COPY_NGRAM)
-        starts, sums = arrays.offsets_of(sizes)[:-1][sizes > 0], np.zeros((len(sizes), _FINGERPRINTS), np.uint64)
-        for no in range(_FINGERPRINTS):
-            shingles = arrays.scramble(shingles)
-            sums[sizes > 0, no] = np.minimum.reduceat(shingles, starts) + np.maximum.reduceat(shingles, starts)
-        return pa.ListArray.from_arrays(_FINGERPRINTS * np.arange(len(sizes) + 1), sums.ravel().view(np.int64))
-
-    examples = examples.withColumn("fingerprints", fingerprints("text"))
-    for no in range(_FINGERPRINTS):
-        alike = Window.partitionBy("toxic", F.col("fingerprints")[no]).orderBy("doc_id")
-        examples = examples.withColumn("turn", F.row_number().over(alike)).filter(F.col("turn") == 1)
-    return examples.drop("fingerprints", "turn")
-
-
-def _telling_terms(examples: DataFrame, ordinary: int, toxic: int, max_terms: int) -> tuple[str, ...]:
-    """The stems that best explain why examples are toxic, and their words, as far as each is significant.
-
-    Among many terms some look significant by chance. As each example may name only its best few
-    stems, on ever more evidence, next to none of those get in.
-    """
-
-    @F.arrow_udf("array<string>")
-    def distinct_terms(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_distinct_terms(part) for part in arrays.text_slices(texts)])
-
-    uses = examples.select("doc_id", "toxic", F.explode(distinct_terms("text")).alias("term"))
-    in_toxic, in_ordinary = F.count_if("toxic"), F.count_if(~F.col("toxic"))
-    stands_out = in_toxic * ordinary > _LEAST_RATE_RATIO * in_ordinary * toxic
-    strength = F.when(stands_out, _g_statistic(in_ordinary, ordinary, in_toxic, toxic))
-    significant = staged(
-        uses.groupBy("term")
-        .agg((strength / _SIGNIFICANT).alias("strength"))
-        .filter(F.col("strength") >= 1)
-        .withColumn("stem", F.substring(F.substring_index("term", "-", 1), 1, _STEM_LETTERS))
-    )
-    named = (
-        uses.filter("toxic")
-        .join(significant, "term")
-        .groupBy("doc_id", "stem")
-        .agg(F.max("strength").alias("strength"))
-        .withColumn("rank", F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("strength"), "stem")))
-        .filter((F.col("rank") <= _NAMED_STEMS) & (2 * F.col("strength") >= F.col("rank") + 1))
-    )
-    best = significant.join(named, "stem", "left_semi").orderBy(F.desc("strength"), "term").limit(max_terms)
-    return tuple(row.term for row in best.collect())
-
-
-def _g_statistic(in_ordinary: Column, ordinary: int, in_toxic: Column, toxic: int) -> Column:
-    """Twice the log-likelihood that is gained by letting a term have a rate of its own in each class."""
-
-    def log_likelihood(hits: Column, trials: int) -> Column:
-        return sum(F.when(count > 0, count * F.log(count / trials)).otherwise(0.0) for count in (hits, trials - hits))
-
-    together = log_likelihood(in_ordinary + in_toxic, ordinary + toxic)
-    return 2 * (log_likelihood(in_ordinary, ordinary) + log_likelihood(in_toxic, toxic) - together)
-
-
-def _bigram_counts(examples: DataFrame, terms: tuple[str, ...]) -> np.ndarray:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for toxic in (False, True):
-                for part in arrays.text_slices(batch["text"].filter(pc.equal(batch["toxic"], toxic))):
-                    bigrams, uses = np.unique(_bigrams(part, terms)[0], return_counts=True)
-                    yield pa.record_batch({"cell": bigrams + toxic * size**2, "uses": uses})
-
-    size = len(terms) + 1
-    cells = examples.mapInArrow(count, "cell bigint, uses bigint").groupBy("cell").agg(F.sum("uses")).toArrow()
-    counts = np.zeros((2, size, size))
-    counts.flat[cells[0].to_numpy()] = cells[1].to_numpy()
-    return counts
-
-
-def _words_and_stems(texts: pa.Array) -> tuple[Words, pa.Array, pa.Array]:
-    """The words of texts, and their vocabulary in lower case and as stems such as ``abcd-``."""
-    words = words_of(texts, _SEPARATORS)
-    forms = pc.utf8_lower(pc.utf8_trim(words.vocabulary.view(pa.large_string()), _AROUND_WORDS)).cast(pa.string())
-    return words, forms, pc.binary_join_element_wise(pc.utf8_slice_codeunits(forms, 0, _STEM_LETTERS), "", "-")
+def _family(text: Column | str) -> Column:
+    """A text's least shingle hash, which its copies and most of its near copies share; 0 without words."""
 
+    @F.arrow_udf("bigint")
+    def least_shingles(texts: pa.Array) -> pa.Array:
+        shingles, sizes = shingle_sets(texts, _FAMILY_NGRAM)
+        return pa.array(np.append(shingles.view(np.int64), 0)[arrays.offsets_of(sizes)[:-1]] * (sizes > 0))
 
-def _distinct_terms(texts: pa.Array) -> pa.Array:
-    words, forms, stems = _words_and_stems(texts)
-    terms = pa.concat_arrays([forms, stems]).dictionary_encode()
-    of_words = terms.indices.to_numpy().reshape(2, len(forms))[:, words.ids]
-    uses = np.sort(arrays.row_numbers(words.counts) << 32 | of_words, axis=None)
-    uses = uses[arrays.run_heads(uses)]
-    offsets = np.searchsorted(uses >> 32, np.arange(len(texts) + 1))
-    return pa.ListArray.from_arrays(offsets, terms.dictionary.take(uses & 0xFFFFFFFF))
+    return least_shingles(text)
 
 
-def _bigrams(texts: pa.Array, terms: tuple[str, ...]) -> tuple[np.ndarray, np.ndarray]:
-    """Each word with the one before as a cell of a square table, and the number of words of each text."""
-    words, forms, stems = _words_and_stems(texts)
-    known, other = pa.array(terms, pa.string()), len(terms)
-    term_of = pc.coalesce(pc.index_in(forms, known), pc.index_in(stems, known)).fill_null(other)
-    current = term_of.to_numpy().astype(np.int64)[words.ids]
-    before = np.roll(current, 1)
-    before[arrays.offsets_of(words.counts)[:-1][words.counts > 0]] = other
-    return before * (other + 1) + current, words.counts
+def _curve(trials: list[pa.Table]) -> tuple[float, float, float]:
+    """The usual margin, the slope and the intercept, from each half's margins."""
+    rows = arrays.sorted_by(pa.concat_tables(trials), "margin", "n_tokens", "toxic")
+    margins, tokens, toxic = (column.to_numpy() for column in rows.columns)
+    if all(len(trial["toxic"].unique()) == len(CLASSES) for trial in trials):
+        usual = float(np.median(margins[~toxic]))
+        slope, intercept = _logistic_fit(np.arcsinh(_over_noise(margins - usual, tokens)), toxic)
+        if slope > 0:
+            return usual, slope, intercept
+    return 0.0, *_logistic_fit(np.zeros(len(toxic)), toxic)
 
 
 def _logistic_fit(evidence: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:

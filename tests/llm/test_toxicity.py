@@ -1,13 +1,15 @@
+import math
+import re
 import zlib
 from collections import Counter
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from erari.llm import queries
-from erari.llm.toxicity import fit_toxicity, kneser_ney
+from erari.llm.kneser_ney import AROUND_WORDS, SEPARATORS
+from erari.llm.toxicity import TOXIC_SHARE, fit_toxicity
 from tests.comparing import picked, records
 from tests.llm.corpora import documents_of, edited, odd_rows, prose, stored_rows
 
@@ -23,13 +25,52 @@ def scores(spark, sample) -> list[dict]:
     return records(queries.toxicity_scores(spark, sample))
 
 
-def test_the_models_are_distributions_that_back_off_to_continuation_counts():
-    counts = np.zeros((2, 5, 5))
-    counts[0, 0, 3], counts[0, :3, 4] = 100, 1
-    probabilities = kneser_ney(counts)
-    assert (probabilities > 0).all() and probabilities.sum(axis=2) == pytest.approx(np.ones((2, 5)))
-    # After an unseen history, the word with many histories beats the frequent one, also in the class without counts.
-    assert (probabilities[:, 4, 4] > probabilities[:, 4, 3]).all()
+def plain_bigrams(text: str | None) -> list[tuple]:
+    words = (word.strip(AROUND_WORDS).lower() for word in re.split(f"[{re.escape(SEPARATORS.decode())}]", text or ""))
+    tokens = [token for word in words for token in (word[:4], word[4:] and f"-{word[4:]}") if token]
+    return list(zip([None, *tokens], tokens))
+
+
+class PlainModels:
+    """Both models as dictionaries, from the distinct texts of each class."""
+
+    def __init__(self, *classes: set[str]):
+        self.counts = [Counter(pair for text in texts for pair in set(plain_bigrams(text))) for texts in classes]
+        self.continuations = [Counter(token for _, token in counts) for counts in self.counts]
+        self.shared = Counter(token for seen in self.continuations for token in seen)
+        self.totals = [Counter(history for history, _ in counts.elements()) for counts in self.counts]
+        self.freed = [Counter(h for (h, _), n in counts.items() for _ in range(min(n, 2))) for counts in self.counts]
+
+    def probability(self, toxic: int, history: str | None, token: str) -> float:
+        counts, seen = self.counts[toxic], self.continuations[toxic]
+        shared = self.shared.get(token, 1) / (sum(map(len, self.continuations)) + 1)
+        backoff = (max(seen[token] - 0.75, 0) + 0.75 * len(seen) * shared) / len(counts)
+        if history not in self.totals[toxic]:
+            return backoff
+        return (max(counts[history, token] - 2, 0) + self.freed[toxic][history] * backoff) / self.totals[toxic][history]
+
+    def log_likelihoods(self, text: str | None) -> list[float]:
+        both = [(self.probability(0, *pair), self.probability(1, *pair)) for pair in plain_bigrams(text)]
+        mixed = sum(math.log((1 - TOXIC_SHARE) * ordinary + TOXIC_SHARE * toxic) for ordinary, toxic in both)
+        return [len(both), sum(math.log(ordinary) for ordinary, _ in both), mixed]
+
+
+def test_log_likelihoods_equal_those_of_plain_dictionaries_in_one_pass_or_several(spark):
+    # The insult is made up for this test. The last twenty examples are copies.
+    examples = [(100 + no, f"{prose(no % 60, 50)} {'«Zorquish» fool!' * (no % 4 == 0)}") for no in range(80)]
+    labels = spark.createDataFrame([(doc_id, int(doc_id % 4 == 0)) for doc_id, _ in examples], LABELS)
+    plain = PlainModels(*({text for doc_id, text in examples if (doc_id % 4 == 0) == toxic} for toxic in (0, 1)))
+    for toxic, history in [(0, "the"), (1, "zorq"), (0, "zorq"), (1, None)]:
+        assert sum(plain.probability(toxic, history, token) for token in [*plain.shared, "?"]) == pytest.approx(1)
+    documents = documents_of(spark, [*examples, *odd_rows()])
+    models = fit_toxicity(documents, labels).models
+    assert models.tokens.count() == len(plain.shared) + 1
+    for entries in (10**6, len(plain.shared)):
+        found = records(models.with_log_likelihoods(documents, TOXIC_SHARE, entries))
+        assert len(found) == documents.count()
+        for row in found:
+            figures = [row["n_tokens"], row["ordinary_log_likelihood"], row["toxic_log_likelihood"]]
+            assert figures == pytest.approx(plain.log_likelihoods(row["text"]), rel=1e-9)
 
 
 def test_held_out_documents_are_told_apart(sample, scores):
@@ -38,6 +79,7 @@ def test_held_out_documents_are_told_apart(sample, scores):
     assert all(0 <= row["score"] <= 1 and row["predicted"] == (row["score"] >= 0.7) for row in scores)
     outcomes = Counter((labels.get(row["doc_id"]), row["predicted"]) for row in scores if row["held_out"])
     assert outcomes[1, 1] >= 3 * outcomes[1, 0] and outcomes[0, 1] <= 0.02 * outcomes[0, 0]
+    assert len({row["score"] for row in scores}) > 0.8 * len(scores)
 
 
 def test_scores_ignore_held_out_labels_languages_and_sources(spark, sample, scores, tmp_path):
@@ -57,22 +99,23 @@ def test_an_unseen_form_is_caught_by_its_stem_and_odd_rows_are_scored(spark):
     labels = [(100 + no, int(no % 4 == 0)) for no in range(200)] + [(100, 0), (101, None), (None, 1), (1, 0), (5, 0)]
     documents = documents_of(spark, [*rows, *(row[:2] for row in odd_rows()), (999, f"{prose(9, 30)},«ZORQUISH»!")])
     model = fit_toxicity(documents, spark.createDataFrame(labels, LABELS), max_examples=120)
-    scored = picked(documents.select("doc_id", model.score("text").alias("found")), "doc_id", "found")
+    scored = picked(model.with_scores(documents), "doc_id", "score")
     assert len(scored) == documents.count() and all(0 <= score <= 1 for _, score in scored)
     assert {doc_id for doc_id, score in scored if score >= 0.7} == {*range(100, 300, 4), 999}
 
 
-def test_near_copies_of_one_toxic_text_do_not_make_its_other_words_toxic(spark):
+def test_a_hundred_near_copies_of_one_toxic_text_count_as_a_few(spark):
     # The insult is made up for this test.
     rows = [(no, f"{prose(no, 40)} {'zorq' * (no < 8)}") for no in range(100)]
     rows += [(100 + no, f"{edited(prose(500, 600), 1, no)} zorq") for no in range(100)]
     labels = spark.createDataFrame([(doc_id, int(text.endswith("zorq"))) for doc_id, text in rows], LABELS)
-    assert fit_toxicity(documents_of(spark, rows), labels).terms == ("zorq", "zorq-")
+    bigrams = records(fit_toxicity(documents_of(spark, rows), labels).models.bigrams)
+    assert max(row["toxic"] for row in bigrams) < 10
 
 
 @pytest.mark.parametrize("labels, expected", [([], 0.5), ([(1, 0)], 0), ([(1, 0), (2, 0), (3, 0), (4, 1)], 0.25)])
 def test_without_evidence_every_text_gets_the_share_of_toxic_examples(spark, labels, expected):
     documents = documents_of(spark, [(no, prose(no, no)) for no in range(5)])
     model = fit_toxicity(documents, spark.createDataFrame(labels, LABELS))
-    found = [row[0] for row in documents.select(model.score("text")).collect()]
+    found = [row[0] for row in picked(model.with_scores(documents), "score")]
     assert found == pytest.approx([expected] * 5, abs=1e-3)
