@@ -1,33 +1,52 @@
-"""One pass over a page's tags that finds its blocks of text and the containers around them."""
+"""One pass over a page's tags that finds its blocks of text, the containers around them, and its furniture.
+
+*Furniture* is all that surrounds an article. Some tags and roles always are. A class or id such as
+``related-work`` only raises a suspicion, which is weighed against the element's links and prose.
+"""
 
 import html
 import re
 from collections import Counter
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 # Elements whose content is not markup, and is never shown as text of the page.
 _RAW = "script|style|title|textarea|noscript|iframe"
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _CONTAINERS = frozenset("article body center div main section table td".split())
 _FURNITURE = frozenset("aside button dialog footer form head header menu nav object select svg template".split())
+_FURNITURE_ROLES = frozenset("alert banner complementary contentinfo dialog menu navigation search toolbar".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_WHOLE_PAGE = frozenset("body html main".split())
 _BLOCKS = (
     _CONTAINERS
+    | _HEADINGS
     | (_FURNITURE - {"button", "object", "select", "svg", "template"})
-    | set("address blockquote caption dd details dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr".split())
+    | set("address blockquote caption dd details dl dt fieldset figcaption figure hr".split())
     | set("hgroup html li ol p pre summary tbody tfoot th thead tr ul".split())
 )
 _IN_HEAD = frozenset("base link meta template".split())
 # Start tags that end an open element of these names, if it is the innermost block.
 _ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDS["tr"] = {"td", "th", "tr"}
-# Words in a class, id or role that mark something other than the article, unless it is a name like "has-sidebar".
-COMMENT_WORDS = frozenset("comment commentlist comments disqus replies reply".split())
-_FURNITURE_WORDS = COMMENT_WORDS | frozenset(
-    "ad ads adsense advert advertisement adverts alert banner breadcrumb breadcrumbs complementary consent contentinfo "
-    "cookie cookies dialog footer gdpr header masthead menu modal nav navbar navigation newsletter notice pager "
-    "pagination popup promo related share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
+# Words in a class or id: those of reader comments, of other furniture, of articles, and those that say nothing.
+_COMMENT_WORDS = frozenset("comment commentlist comments disqus replies reply".split())
+_FURNITURE_WORDS = _COMMENT_WORDS | frozenset(
+    "ad ads adsense advert advertisement adverts alert banner breadcrumb breadcrumbs consent cookie cookies copyright "
+    "dialog footer gdpr header legal masthead menu modal nav navbar navigation newsletter notice pager pagination "
+    "popup promo related share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
+)
+_ARTICLE_WORDS = frozenset("abstract article content entry intro lead post standfirst story summary text".split())
+_NEUTRAL_WORDS = frozenset(
+    "area articles bar block body bottom box buttons container icons inner item items left links list main outer "
+    "page panel posts primary right secondary section site slot stories thread top unit user wrap wrapper".split()
 )
-_LAYOUT_WORDS = frozenset("has layout no with without".split())
+# A name that starts with one of these gives a subject or a state, not the element's part in the page.
+_LABEL_WORDS = frozenset("cat category has is layout no tag term topic with without".split())
+# An element is furniture if its suspicion and its share of link text, less its merits, reach this.
+_CONVINCING = 0.7
+# What counts against a suspected element that has neither a paragraph nor a heading, and fewer characters than this.
+_BARENESS, _SHORT_TEXT = 0.25, 80
 
 _TOKEN = re.compile(
     rf"""<(?:
@@ -42,6 +61,17 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NUMBERED = re.compile(r"(?<![^\W_])[^\W\d_]*+\d[^\W_]*+")
+_DECIMAL_REFERENCE = re.compile(r"&#(?=[0-9])0*+([0-9]{0,8})[0-9]*+")
+
+
+class _Traits(NamedTuple):
+    """What attributes say: ``names`` as they recur from page to page, and a ``suspicion`` from 0 to 1."""
+
+    names: str = ""
+    is_furniture: bool = False
+    suspicion: float = 0.0
+    names_comments: bool = False
+    names_article: bool = False
 
 
 @dataclass(slots=True, eq=False)
@@ -52,13 +82,17 @@ class Element:
     step: str
     parent: "Element | None"
     first: int
-    # What makes it furniture, if anything.
-    marks: set[str]
-    # The innermost element, this one included, that is furniture, that is a container, and that is a block.
-    furniture: "Element | None" = None
+    traits: _Traits
+    # Within furniture that is no block of its own, such as a button.
+    is_muted: bool = False
+    # The innermost element, this one included, that is a container, a block, suspected, and named as an article.
     container: "Element | None" = None
     block: "Element | None" = None
-    end: int | None = None
+    suspected: "Element | None" = None
+    named_article: "Element | None" = None
+    # Of a container: the innermost one that is furniture.
+    furniture: "Element | None" = None
+    end: int = 0
 
 
 @dataclass(slots=True)
@@ -90,13 +124,46 @@ def parse(markup: str) -> Page:
             reader.start_tag(tag.lower(), attributes)
         done = end
     reader.add_text(markup[done:])
-    reader.end_block()
+    reader.close("")
+    _find_furniture(reader.page)
     return reader.page
 
 
+def _find_furniture(page: Page) -> None:
+    """Judge containers from the inside out, so that none is blamed for the furniture within it."""
+    held = {container: Counter() for container in page.containers}
+    for block in page.blocks:
+        own, tag = held[block.element.container], block.element.block.tag
+        own["text"] += len(block.text)
+        own["links"] += block.link_characters
+        own["paragraphs"] += tag == "p" or tag in _HEADINGS
+        own["signs"] += tag == "h1" or block.element.container.tag in ("article", "main")
+    all_prose = sum(own["text"] - own["links"] for own in held.values()) or 1
+    for container in reversed(page.containers[1:]):
+        own, traits = held[container], container.traits
+        case = traits.suspicion
+        if case:
+            is_bare = not own["paragraphs"] and own["text"] < _SHORT_TEXT
+            case += own["links"] / (own["text"] or 1) + _BARENESS * is_bare
+            if (own["signs"] or traits.suspicion < 1) and not traits.names_comments:
+                case -= ((own["text"] - own["links"]) / all_prose) ** 2
+        if traits.is_furniture or case >= _CONVINCING:
+            container.furniture = container
+        else:
+            held[container.parent.container].update(own)
+    for container in page.containers[1:]:
+        if container.tag not in _WHOLE_PAGE:
+            container.furniture = container.furniture or container.parent.container.furniture
+
+
+def _decoded(text: str) -> str:
+    """Decode character references. Eight digits are beyond any code point already, and Python refuses thousands."""
+    return html.unescape(_DECIMAL_REFERENCE.sub(r"&#0\1", text) if "&#" in text else text)
+
+
 class _Reader:
     def __init__(self) -> None:
-        self.current = root = Element("", "", None, 0, set())
+        self.current = root = Element("", "", None, 0, _Traits())
         root.container = root.block = root
         self.page = Page(containers=[root])
         self.open_tags: Counter[str] = Counter()
@@ -105,10 +172,8 @@ class _Reader:
         self.holder = root
 
     def add_text(self, text: str) -> None:
-        furniture = self.current.furniture
-        # Furniture within a line, such as a button, is dropped here, since it is no block of its own.
-        if furniture is None or furniture is self.current.block.furniture:
-            self.texts.append(html.unescape(text))
+        if not self.current.is_muted:
+            self.texts.append(_decoded(text))
             self.link_characters += len(text) if self.open_tags["a"] else 0
             self.holder = self.current
 
@@ -120,11 +185,11 @@ class _Reader:
 
     def start_tag(self, tag: str, attributes: str) -> None:
         if self.current.tag == "head" and tag not in _IN_HEAD or self.current.tag == tag == "a":
-            self._close(self.current.tag)
+            self.close(self.current.tag)
         if tag in _BLOCKS:
             self.end_block()
             while self.current.block.tag == "p" or self.current.block.tag in _ENDS.get(tag, ()):
-                self._close(self.current.block.tag)
+                self.close(self.current.block.tag)
         if tag == "br":
             self.add_text(" ")
         elif tag not in _VOID and (tag in _BLOCKS or not attributes.endswith("/") or tag == "a"):
@@ -134,31 +199,27 @@ class _Reader:
         if tag in _BLOCKS:
             self.end_block()
             if self.open_tags[tag] and tag not in ("body", "html"):
-                self._close(tag)
+                self.close(tag)
         elif tag == "br":
             self.add_text(" ")
         elif self.open_tags[tag]:
-            self._close(tag)
+            self.close(tag)
 
     def _open(self, tag: str, attributes: str) -> None:
         parent = self.current
-        classes, marks = _described(attributes) if "=" in attributes or "hidden" in attributes else ("", set())
-        if tag in _FURNITURE:
-            marks.add(tag)
-        if self.open_tags["article"]:
-            # An article's own header holds its title.
-            marks.discard("header")
-        self.current = element = Element(tag, tag + classes, parent, len(self.page.blocks), marks)
-        if tag not in ("body", "html", "main"):
-            element.furniture = element if marks else parent.furniture
+        traits = _traits(tag, attributes, in_article=self.open_tags["article"] > 0)
+        self.current = element = Element(tag, tag + traits.names, parent, len(self.page.blocks), traits)
+        element.is_muted = tag not in _WHOLE_PAGE and (parent.is_muted or traits.is_furniture and tag not in _BLOCKS)
         element.block = element if tag in _BLOCKS else parent.block
+        element.suspected = element if traits.suspicion else parent.suspected
+        element.named_article = element if traits.names_article else parent.named_article
         element.container = parent.container
-        if tag in _CONTAINERS or tag in _BLOCKS and element.furniture is element:
+        if tag in _CONTAINERS or tag in _BLOCKS and (traits.is_furniture or traits.suspicion):
             element.container = element
             self.page.containers.append(element)
         self.open_tags[tag] += 1
 
-    def _close(self, tag: str) -> None:
+    def close(self, tag: str) -> None:
         """End the innermost open element of that name, and all within it."""
         while True:
             element = self.current
@@ -170,13 +231,35 @@ class _Reader:
                 return
 
 
-def _described(attributes: str) -> tuple[str, set[str]]:
-    """An element's id and classes as they recur from page to page, and what marks it as furniture."""
+def _traits(tag: str, attributes: str, in_article: bool) -> _Traits:
+    """Names raise no suspicion against headings or within a line, and an article's own header holds its title."""
+    is_furniture = tag in _FURNITURE and not (tag == "header" and in_article)
+    if "=" not in attributes and "hidden" not in attributes:
+        return _Traits(is_furniture=is_furniture)
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     names = [f"#{name}" for name in values.get("id", "").split()]
     names += [f".{name}" for name in values.get("class", "").split()]
-    wordings = ({word.lower() for word in _NAME_WORD.findall(name)} for name in [*names, values.get("role", "")])
-    marks = {word for words in wordings if not words & _LAYOUT_WORDS for word in words & _FURNITURE_WORDS}
-    if "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", "")):
-        marks.add("hidden")
-    return "".join(sorted({_NUMBERED.sub("0", name.lower()) for name in names})), marks
+    wordings = {name: [word.lower() for word in _NAME_WORD.findall(name)] for name in names}
+    wordings = {name: words for name, words in wordings.items() if len(words) < 2 or words[0] not in _LABEL_WORDS}
+    recurring = "".join(sorted({_NUMBERED.sub("0", name.lower()) for name in wordings}))
+    if tag in _WHOLE_PAGE:
+        return _Traits(recurring)
+    is_hidden = "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", ""))
+    is_furniture = bool(is_furniture or is_hidden or values.get("role") in _FURNITURE_ROLES)
+    if tag not in _BLOCKS or tag in _HEADINGS:
+        return _Traits(recurring, is_furniture)
+    shares = [(_furniture_share(words, in_article), set(words)) for words in wordings.values()]
+    names_comments = any(share == 1 and words & _COMMENT_WORDS for share, words in shares)
+    names_article = not names_comments and any(not share and words & _ARTICLE_WORDS for share, words in shares)
+    suspicion = max((share for share, _ in shares), default=0) / (1 + names_article)
+    return _Traits(recurring, is_furniture, suspicion, names_comments, names_article)
+
+
+def _furniture_share(words: list[str], in_article: bool) -> float:
+    """How many of a name's telling words are those of furniture: all of ``ad-box``, and half of ``share-price``."""
+    if in_article or _ARTICLE_WORDS.intersection(words):
+        words = [word for word in words if word != "header"]
+    telling = [word for word in words if word not in _NEUTRAL_WORDS and word not in _ARTICLE_WORDS]
+    # A name such as "content-sidebar" is that of a wrapper around both.
+    wraps_content = words[:1] == ["content"]
+    return sum(word in _FURNITURE_WORDS for word in telling) / (len(telling) + wraps_content or 1)

@@ -1,21 +1,28 @@
 """The main text of web pages, by the consensus of each host.
 
-Each page scores its containers by the prose that they hold, and votes for the generalised path of
-the best: its tags and classes, without numbers. A host's pages share templates, so the paths with
-many votes are where its articles stand. Each page is then read again and cut at its host's winning
-paths. That finds a short article next to a long thread of comments, which the page alone would
-not. A page that has none of those paths falls back on its own best container.
+Each page is first reduced to an *outline*: its containers with their prose and their generalised
+paths, which are tags and classes without numbers. A text that stands at one path in most of a
+host's pages belongs to the template, and is marked down. Each page then votes for the path of its
+best container. A host's pages share templates, so the paths with many votes are where its articles stand.
+
+Each page is then read again and cut at its host's winning paths. That finds a short article next to
+a long thread of comments, which the page alone would not. A page that has none of those paths falls
+back on its own best container.
 """
 
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from typing import NamedTuple
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from erari.llm.frames import limit_arrow_batches
-from erari.llm.html_blocks import COMMENT_WORDS, Element, Page, parse
+from erari.llm.html_blocks import Block, Element, Page, parse
 from erari.operators.reshape import as_lookup
 from erari.workspace import staged
 
@@ -27,6 +34,22 @@ _WEIGHT_OF_TAG = {"article": 3.0, "main": 1.5}
 _WEIGHT_OF_TITLE = 1.5
 # An article can be wrapped in a form, or in an element with a misleading name. It wins if the page has little else.
 _WEIGHT_IN_FURNITURE = 0.01
+# A text belongs to the template if this many different pages of a host have it, and this share of them.
+_TEMPLATE_PAGES, _TEMPLATE_SHARE = 3, 0.5
+_WEIGHT_OF_TEMPLATE = 0.02
+_SENTENCE_ENDS, _CLOSING_MARKS = tuple(".!?…。！？"), "\"')]»”’"
+_OUTLINE = "array<struct<path: string, parent: int, prose: bigint, weight: double, text_key: bigint>>"
+
+
+class _Candidate(NamedTuple):
+    """A container in an outline. Its score goes on to the one at the place ``parent``, if any."""
+
+    path: str
+    parent: int | None
+    prose: int
+    weight: float
+    # A hash of its path and of the text directly in it. The cells of a table have none: their labels may well recur.
+    text_key: int | None
 
 
 def main_texts(pages: DataFrame, min_votes: int = 2, min_share: float = 0.2) -> DataFrame:
@@ -36,22 +59,23 @@ def main_texts(pages: DataFrame, min_votes: int = 2, min_share: float = 0.2) ->
     decoded and each run of white space made one space. Menus, headers, footers, sidebars, notices,
     adverts, forms, scripts, styles and comments are left out.
 
-    Null or empty HTML, or a page of nothing but such furniture, gives an empty text. Pages without
-    a host do not vote and are cut on their own. Each repeated row votes and gets its result. Other
-    columns are ignored.
+    Null or empty HTML, or a page of nothing but such furniture, gives an empty text. A page is read
+    whole, however long, and in linear time. Pages without a host do not vote and are cut on their
+    own. Each repeated row votes and gets its result. Other columns are ignored, and an empty table
+    gives no rows.
     """
     limit_arrow_batches(pages.sparkSession)
     pages = pages.select("page_id", "url", F.make_valid_utf8("html").alias("html"), host_of("url").alias("host"))
-    paths = staged(winning_paths(pages, min_votes, min_share))
+    consensus = staged(host_consensus(pages, min_votes, min_share))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pairs = zip(batch["html"], batch["paths"].to_pylist())
-            texts = pa.array((main_text(markup.as_py() or "", won or ()) for markup, won in pairs), pa.string())
-            yield batch.select(["page_id", "url"]).append_column("text", texts)
+            rows = zip(batch["html"], batch["paths"], batch["template"])
+            texts = (main_text(page.as_py() or "", won.as_py() or (), keys.as_py() or ()) for page, won, keys in rows)
+            yield batch.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
     schema = pages.select("page_id", "url", F.lit(None).cast("string").alias("text")).schema
-    return pages.join(paths, "host", "left").mapInArrow(extract, schema)
+    return pages.join(consensus, "host", "left").mapInArrow(extract, schema)
 
 
 def host_of(url: Column | str) -> Column:
@@ -60,37 +84,68 @@ def host_of(url: Column | str) -> Column:
     return F.nullif(F.lower(host), F.lit(""))
 
 
-def winning_paths(pages: DataFrame, min_votes: int, min_share: float) -> DataFrame:
-    """For each ``host``, the ``paths`` with enough of its votes, by votes and name: ``1 / min_share`` at most."""
+def host_consensus(pages: DataFrame, min_votes: int, min_share: float) -> DataFrame:
+    """What each host in rows of ``(host, html)`` agrees on, if anything.
+
+    ``paths`` are those with enough of its votes, by votes and name: ``1 / min_share`` at most.
+    ``template`` has the keys of its recurring texts: at most twice as many as its average page has.
+    """
+    outline_type = to_arrow_type(DataType.fromDDL(_OUTLINE))
+
+    def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [list(_outline(parse(markup.as_py())).values()) for markup in batch["html"]]
+            yield batch.select(["host"]).append_column("outline", pa.array(found, outline_type))
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            choices = (_best(_scores(parse(markup.as_py()))) for markup in batch["html"])
-            paths = pa.array((choice and path_of(choice) for choice in choices), pa.string())
-            yield batch.select(["host"]).append_column("path", paths)
+            rows = zip(batch["outline"], batch["template"])
+            choices = (_best_path([_Candidate(**it) for it in own.as_py()], keys.as_py() or ()) for own, keys in rows)
+            yield batch.select(["host"]).append_column("path", pa.array(choices, pa.string()))
+
+    outlines = staged(pages.select("host", "html").dropna().mapInArrow(outline, f"host string, outline {_OUTLINE}"))
+    different = staged(outlines.select("host", F.array_compact("outline.text_key").alias("keys")).distinct())
+    uses = different.select("host", F.explode(F.array_distinct("keys")).alias("key"))
+    templates = staged(_agreed(uses, "key", different, _TEMPLATE_PAGES, _TEMPLATE_SHARE).toDF("host", "template"))
+    ballots = staged(outlines.join(templates, "host", "left").mapInArrow(vote, "host string, path string").dropna())
+    return _agreed(ballots, "path", ballots, min_votes, min_share).toDF("host", "paths").join(templates, "host", "full")
+
 
-    ballots = pages.select("host", "html").dropna().mapInArrow(vote, "host string, path string").dropna()
-    votes = staged(ballots.groupBy("host", "path").agg(F.count("*").alias("votes")))
-    turnout = as_lookup(votes.groupBy("host").agg(F.sum("votes").alias("turnout")))
+def _agreed(ballots: DataFrame, choice: str, voters: DataFrame, min_votes: int, min_share: float) -> DataFrame:
+    """Each ``host`` with the list of the choices that enough of its voters make, by votes and value."""
+    turnout = as_lookup(voters.groupBy("host").agg(F.count("*").alias("turnout")))
     return (
-        votes.filter(F.col("votes") >= min_votes)
+        ballots.groupBy("host", choice)
+        .agg(F.count("*").alias("votes"))
+        .filter(F.col("votes") >= min_votes)
         .join(turnout, "host")
         .filter(F.col("votes") >= min_share * F.col("turnout"))
         .groupBy("host")
-        .agg(F.sort_array(F.collect_list(F.struct(-F.col("votes"), "path")))["path"].alias("paths"))
+        .agg(F.sort_array(F.collect_list(F.struct(-F.col("votes"), choice)))[choice])
     )
 
 
-def main_text(markup: str, paths: Sequence[str] = ()) -> str:
-    """The text at the first of ``paths`` that the page has, or else in its best container."""
-    page = parse(markup)
-    texts, done = [], 0
-    for container in _chosen(_scores(page), paths):
-        end = len(page.blocks) if container.end is None else container.end
-        blocks = page.blocks[max(done, container.first) : end]
-        texts += [block.text for block in blocks if block.element.furniture is container.furniture]
-        done = max(done, end)
-    return " ".join(texts)
+def main_text(markup: str, paths: Sequence[str] = (), template: Collection[int] = ()) -> str:
+    """The text at the first of ``paths`` that the page has, or else in its best container, with the lead beside it.
+
+    Texts of the host's ``template`` are left out, unless they are at that very path.
+    """
+    page, template = parse(markup), set(template)
+    outline = _outline(page)
+    if not (parts := _chosen(outline, paths, template)):
+        return ""
+    recurring = {container for container, it in outline.items() if it.text_key in template}.difference(parts)
+    kept, done = set(), 0
+    for part in parts:
+        inside = range(max(done, part.first), part.end)
+        kept.update(no for no in inside if page.blocks[no].element.container.furniture is part.furniture)
+        done = max(done, part.end)
+    if (first := parts[0]).tag in ("div", "section"):
+        around = first.parent.container
+        beside = range(around.first, around.end)
+        kept.update(no for no in beside if _belongs(page.blocks[no], around, is_before=no < first.first))
+    blocks = (page.blocks[no] for no in sorted(kept))
+    return " ".join(block.text for block in blocks if block.element.container not in recurring)
 
 
 def path_of(container: Element) -> str:
@@ -102,13 +157,23 @@ def path_of(container: Element) -> str:
     return ">".join(reversed(steps))
 
 
-def _chosen(scores: dict[Element, float], paths: Sequence[str]) -> list[Element]:
+def _belongs(block: Block, around: Element, is_before: bool) -> bool:
+    """Whether a block beside the article is part of it: named so, its title, or a sentence before or next to it."""
+    element = block.element
+    if element.container.furniture is not around.furniture or element.suspected is not around.suspected:
+        return False
+    is_near = is_before or element.container is around and around.tag not in ("", "body")
+    is_prose = element.block.tag == "h1" or block.text.rstrip(_CLOSING_MARKS).endswith(_SENTENCE_ENDS)
+    is_named = element.named_article is not around.named_article
+    return (is_near and is_prose or is_named) and 2 * block.link_characters < len(block.text)
+
+
+def _chosen(outline: dict[Element, _Candidate], paths: Sequence[str], template: Collection[int]) -> list[Element]:
     """The containers at the chosen path, as parts of one article; or only the best, if the path tells none apart."""
-    at_path = defaultdict(dict)
-    for container, score in scores.items():
-        at_path[path_of(container)][container] = score
-    own_choice = [path_of(best)] if (best := _best(scores)) else []
-    matches = next((at_path[path] for path in [*paths, *own_choice] if path in at_path), None)
+    candidates, at_path = list(outline.values()), defaultdict(dict)
+    for container, score in zip(outline, _scores(candidates, template)):
+        at_path[outline[container].path][container] = score
+    matches = next((at_path[path] for path in [*paths, _best_path(candidates, template)] if path in at_path), None)
     if not matches:
         return []
     best = max(matches, key=matches.get)
@@ -116,16 +181,27 @@ def _chosen(scores: dict[Element, float], paths: Sequence[str]) -> list[Element]
     return [best] if best.tag == "article" or is_bare_column else list(matches)
 
 
-def _scores(page: Page) -> dict[Element, float]:
-    """Each container's characters outside links, with a share of those of the containers within it."""
-    prose = dict.fromkeys(page.containers, 0.0)
+def _outline(page: Page) -> dict[Element, _Candidate]:
+    """The containers that hold text and could be the article, in page order."""
+    blocks_in = defaultdict(list)
     for block in page.blocks:
-        prose[block.element.container] += len(block.text) - block.link_characters
-    for container in reversed(page.containers[1:]):
-        if container.furniture is container.parent.container.furniture:
-            prose[container.parent.container] += _PASSED_UP * prose[container]
-    titled = {block.element.container for block in page.blocks if block.element.block.tag == "h1"}
-    return {container: amount * _weight(container, container in titled) for container, amount in prose.items()}
+        blocks_in[block.element.container].append(block)
+    outline, places = {}, {}
+    for container in page.containers:
+        own = blocks_in[container]
+        weight = _weight(container, any(block.element.block.tag == "h1" for block in own))
+        if weight and container.first < container.end:
+            path, around = path_of(container), container.parent and container.parent.container
+            key = xxhash.xxh3_64_intdigest("\n".join([path, *(block.text for block in own)]).encode(errors="replace"))
+            places[container] = len(outline)
+            outline[container] = _Candidate(
+                path,
+                places.get(around) if around and around.furniture is container.furniture else None,
+                sum(len(block.text) - block.link_characters for block in own),
+                weight,
+                key >> 1 if own and container.tag not in ("table", "td") else None,
+            )
+    return outline
 
 
 def _weight(container: Element, has_title: bool) -> float:
@@ -134,10 +210,20 @@ def _weight(container: Element, has_title: bool) -> float:
     if furniture is None:
         return weight
     in_form = furniture.tag == "form" and furniture is not container
-    misnamed = container.tag == "article" and not furniture.marks & {furniture.tag, "hidden", *COMMENT_WORDS}
+    misnamed = container.tag == "article" and not (furniture.traits.is_furniture or furniture.traits.names_comments)
     return weight * _WEIGHT_IN_FURNITURE * (in_form or misnamed)
 
 
-def _best(scores: dict[Element, float]) -> Element | None:
-    best = max(scores, key=scores.get)
-    return best if scores[best] > 0 else None
+def _scores(candidates: list[_Candidate], template: Collection[int]) -> list[float]:
+    """Each container's characters outside links, with a share of those of the containers within it."""
+    template = set(template)
+    prose = [it.prose * (_WEIGHT_OF_TEMPLATE if it.text_key in template else 1) for it in candidates]
+    for no in reversed(range(len(candidates))):
+        if (parent := candidates[no].parent) is not None:
+            prose[parent] += _PASSED_UP * prose[no]
+    return [amount * it.weight for amount, it in zip(prose, candidates)]
+
+
+def _best_path(candidates: list[_Candidate], template: Collection[int]) -> str | None:
+    scores = _scores(candidates, template)
+    return candidates[scores.index(max(scores))].path if any(scores) else None

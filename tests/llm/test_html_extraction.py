@@ -1,6 +1,7 @@
 import html
 import re
 import time
+from collections import Counter
 
 import pytest
 from hypothesis import given
@@ -8,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from erari.llm import queries
-from erari.llm.html_extraction import main_text, main_texts
+from erari.llm.html_extraction import host_consensus, host_of, main_text, main_texts
 from tests.comparing import picked
 from tests.llm.corpora import prose, stored_rows
 
@@ -20,7 +21,9 @@ FURNITURE = (
     "<section class='comments'><article><p>A long comment, longer than all the rest of it</p></article></section>"
     "<!-- <p>old</p> --><div hidden>Not shown</div><footer>&copy; Site</footer>"
 )
+BODY = prose(0, 48)
 SCRAPS = [*"<>/=\"'& x", "<!--", "<p", "</p>", "<div", "</div>", "<td>", "<head>", "<a>", "</a>"]
+SCRAPS += ["&#", "&#x", "0" * 5000, "9" * 5000, ";", "<div class=ad>", "<p class='lead share-x'>", "<main>", "<svg>"]
 
 
 def blog_page(no: int, article: str, thread: str) -> str:
@@ -49,6 +52,19 @@ def blog_page(no: int, article: str, thread: str) -> str:
         ("<div class='has-sidebar'><article><p>Still found</article></div>", "Still found"),
         ("<p>Cut off <a href='x", "Cut off"),
         ("plain text", "plain text"),
+        pytest.param(f"<p>&#{'7' * 5000}; &#{'0' * 5000}65 &#0; &#;", "\ufffd A \ufffd &#;", id="long references"),
+        (f"<div class='post category-social'><p>{BODY}</div><div>All rights reserved.</div>", BODY),
+        ("<article class='post tag-cookies'><p>A recipe</article><div>Legal line</div>", "A recipe"),
+        ("<div class=content-sidebar-wrap><div>News</div><div class=sidebar><a>Many more links</a>", "News"),
+        ("<div class=sidebar><div><h1>Misnamed</h1><p>But all there is</div></div>", "Misnamed But all there is"),
+        ("<p>closed at <span class='share-price'>12.50</span> euros", "closed at 12.50 euros"),
+        ("<article><h2 id=social-policy>A</h2><pre>b <span class=hljs-comment># c</span></pre>", "A b # c"),
+        ("<article><p>Our own long work<section id=related-work><p>Theirs</section>", "Our own long work Theirs"),
+        ("<article><p>Our own long work<section id=related-work><p><a>Theirs</a></section>", "Our own long work"),
+        ("<article><p>The story goes on and on<div class=promo-summer>Buy</div>", "The story goes on and on"),
+        ("<article><p>Short<div class=post-comments><p>A comment that is far longer</div>", "Short"),
+        (f"<div class=lead>Lead</div><div class=text><p>{BODY}", f"Lead {BODY}"),
+        (f"<div><p>Lead.<div><p>{BODY}</div><p>End.<div>Not this.</div>", f"Lead. {BODY} End."),
     ],
 )
 def test_a_page_on_its_own(markup, expected):
@@ -91,3 +107,33 @@ def test_the_host_outvotes_a_page_and_odd_rows_are_cut_on_their_own(spark):
     pages = spark.createDataFrame(cases, "page_id bigint, url string, html string, expected string")
     result = main_texts(pages.withColumns({name: F.lit(0) for name in ("host", "paths", "text")}))
     assert picked(result, "page_id", "url", "text") == picked(pages, "page_id", "url", "expected")
+
+
+def test_hosts_with_several_templates_agree_as_in_a_plain_vote(spark):
+    notice = f"<div class=k><p>{prose(7, 300)}</div>"
+    # Each template with the paths of its article and of its thread. Only the recurring texts give away its notices.
+    templates = [
+        (notice + "<div class=x><div class='a n-{no}'><p>{}</div></div><div class=y><p>{}", "div.x>div.a.n-0", "div.y"),
+        (notice + "<section id=s{no}><p>{}<div class=ad>Buy</div></section><div class=z><p>{}", "section#0", "div.z"),
+        ("<div class=b><p>{}<div class=c>Follow us.</div></div><aside>More</aside><div class=t>{}", "div.b", "div.t"),
+    ]
+    rows, votes = [], {"one.test": Counter(), "two.test": Counter()}
+    for no in range(90):
+        host, is_discussed = "two.test" if no % 3 == 2 else "one.test", no % 7 == 0
+        markup, at_article, at_thread = templates[no % 3]
+        article, thread = prose(100 + no, 60), prose(200 + no, 400 if is_discussed else 3)
+        rows.append((no, f"https://{host}/{no}", markup.format(article, thread, no=no), article))
+        votes[host][at_thread if is_discussed else at_article] += 1
+    expected = [
+        (host, sorted((path for path in own if own[path] >= 0.2 * own.total()), key=lambda path: (-own[path], path)))
+        for host, own in votes.items()
+    ]
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string, expected string")
+    assert picked(host_consensus(pages.withColumn("host", host_of("url")), 2, 0.2), "host", "paths") == expected
+    assert picked(main_texts(pages), "page_id", "text") == picked(pages, "page_id", "expected")
+
+
+def test_copies_of_a_page_do_not_make_its_text_a_template(spark):
+    rows = [(no, f"https://one.test/{no}", "<article><h1>Title</h1><div>Body</div></article>") for no in range(9)]
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
+    assert picked(main_texts(pages), "text") == [("Title Body",)] * 9
