@@ -5,21 +5,25 @@ rolling hash of all turns up to it. A conversation whose last hash is an earlier
 is such a snapshot, and an anti-join drops it. The maximal conversations are then rendered.
 
 The rolling hash is the sum of 120-bit hashes of position, role and text. Sums can be taken block by
-block, so no conversation has to fit a task. All this works on digests; the texts are shuffled only
-to bring the turns of a conversation together.
+block, so no conversation has to fit a task until it is rendered. All this works on digests; the
+texts are shuffled only to bring the turns of a conversation together.
 """
 
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from erari.llm import arrays
 from erari.llm.frames import releasing_shuffles, text_or_empty
+from erari.llm.ranking import with_position
 from erari.operators.ordered import with_running_totals
-from erari.operators.reshape import as_lookup, union_all
+from erari.operators.reshape import union_all
 from erari.workspace import staged
 
-# Turns are numbered and summed in blocks of 2**10.
+# Hashes are summed in blocks of 2**10.
 _BLOCK_BITS = 10
 _DIGEST_BYTES = 16
 _LANES = ("low", "high")
@@ -37,30 +41,34 @@ class ChatTemplate:
     trained_roles: tuple[str, ...] = ("assistant",)
 
 
-def maximal_conversations(turns: DataFrame, turns_per_part: int = 1024) -> DataFrame:
+def maximal_conversations(turns: DataFrame, turns_per_part: int | None = None) -> DataFrame:
     """The conversations that no other one begins with: ``conv_id``, ``part`` and ``turns``, a list of (role, text).
 
-    One of more than ``turns_per_part`` turns comes as several parts, from 0, so that no list grows without bound.
+    A conversation is one row, with ``part`` 0, however long. Logs that are too long for one value of
+    2 GB can be had in parts of ``turns_per_part`` turns; a later part then lacks its context.
 
     Rows are ``(conv_id, turn, role, text)``; other columns are ignored. Only the order of ``turn``
     matters, with null first and ties by role and text. Of equal conversations the smallest id stays.
     Repeated rows count once. Null text is empty, a null role is ``unknown``, and all turns with a
     null ``conv_id`` are one conversation, with the smallest id. No turns give no rows.
     """
-    if turns_per_part < 1:
+    if turns_per_part is not None and turns_per_part < 1:
         raise ValueError("A part has at least one turn.")
     said = _said(turns)
     with releasing_shuffles(turns.sparkSession):
-        numbered = staged(_numbered(said)).withColumn("part", F.floor(F.col("position") / turns_per_part).cast("int"))
-        openings = numbered.filter(F.col("position") % turns_per_part == 0).select(*_PART)
-        kept = staged(openings.join(as_lookup(_maximal(numbered)), "conversation", "left_semi"))
-        # Only the turns of long conversations need to look up their part, so this table is mostly small or empty.
-        later = staged(numbered.filter(F.col("part") > 0).select(*_PLACE, "digest", "part"))
+        numbered = staged(_numbered(said))
+        maximal = staged(_maximal(numbered))
+        if turns_per_part is None:
+            said, kept = (rows.withColumn("part", F.lit(0)) for rows in (said, maximal))
+        else:
+            numbered = numbered.withColumn("part", F.floor(F.col("position") / turns_per_part).cast("int"))
+            kept = staged(numbered.select(*_PART).distinct().join(maximal, "conversation", "left_semi"))
+            # Only the turns of long conversations need to look up their part, so this table is mostly small or empty.
+            later = staged(numbered.filter(F.col("part") > 0).select(*_PLACE, "digest", "part"))
+            said = said.join(later, [*_PLACE, "digest"], "left").fillna({"part": 0})
     in_order = F.sort_array(F.collect_set(F.struct("place.turn", "place.role", "text")))
     return (
-        said.join(later, [*_PLACE, "digest"], "left")
-        .fillna({"part": 0})
-        .groupBy(*_PART)
+        said.groupBy(*_PART)
         .agg(F.transform(in_order, lambda turn: turn.dropFields("turn")).alias("turns"))
         .join(kept, _PART, "left_semi")
         .select("conversation.conv_id", "part", "turns")
@@ -86,21 +94,24 @@ def rendered(conversations: DataFrame, template: ChatTemplate = ChatTemplate())
             turn.role.isin(*template.trained_roles).alias("trained"),
         )
 
-    def with_piece(before: Column, piece: Column) -> Column:
-        start = before.length + F.length(piece.head)
-        length = start + F.length(piece.body)
-        span = F.struct(start.alias("start"), (length - 1).alias("end"))
-        spans = F.when(piece.trained, F.concat(before.spans, F.array(span))).otherwise(before.spans)
-        return F.struct(length.alias("length"), spans.alias("spans"))
+    def extent(piece: Column) -> Column:
+        return F.array(F.length(piece.head), F.length(piece.body), piece.trained.cast("int"))
+
+    @F.arrow_udf("array<struct<start: bigint, end: bigint>>")
+    def loss_spans(extents: pa.Array) -> pa.Array:
+        heads, bodies, trained = extents.flatten().flatten().to_numpy().reshape(-1, 3).T
+        turns, before = extents.value_lengths().to_numpy(), arrays.offsets_of(heads + bodies)
+        firsts, chosen = arrays.offsets_of(turns), trained == 1
+        ends = (before[1:] - np.repeat(before[firsts[:-1]], turns))[chosen]
+        spans = pa.StructArray.from_arrays([ends - bodies[chosen], ends - 1], ["start", "end"])
+        return pa.ListArray.from_arrays(arrays.offsets_of(trained)[firsts], spans)
 
-    no_spans = F.array().cast("array<struct<start: bigint, end: bigint>>")
-    nothing = F.struct(F.lit(0).cast("bigint").alias("length"), no_spans.alias("spans"))
     return conversations.select("conv_id", "part", F.transform("turns", piece).alias("pieces")).select(
         "conv_id",
         "part",
         F.size("pieces").cast("bigint").alias("n_turns"),
         F.array_join(F.transform("pieces", lambda piece: F.concat(piece.head, piece.body)), "").alias("text"),
-        F.aggregate("pieces", nothing, with_piece).spans.alias("loss_spans"),
+        loss_spans(F.transform("pieces", extent)).alias("loss_spans"),
     )
 
 
@@ -121,15 +132,10 @@ def _numbered(said: DataFrame) -> DataFrame:
     digests = staged(said.drop("text").distinct())
     tied = staged(digests.groupBy(*_PLACE).count().filter(F.col("count") > 1))
     tied_turns = staged(said.join(tied, _PLACE, "left_semi").distinct())
-    distinct = union_all([digests.join(tied, _PLACE, "left_anti"), tied_turns])
-    block = F.coalesce(F.shiftright(F.col("place.turn").cast("bigint"), _BLOCK_BITS), F.lit(-(2**63)))
-    ordered = distinct.withColumn("order", F.struct("place", "text"))
-    return with_running_totals(ordered, ["conversation"], "order", block, {"turns": F.lit(1)}).select(
-        *_PLACE,
-        "digest",
-        F.col("turns_below").alias("position"),
-        (F.col("turns_below") + 1 == F.col("group_turns")).alias("is_last"),
-    )
+    distinct = staged(union_all([digests.join(tied, _PLACE, "left_anti"), tied_turns]))
+    is_last = F.col("position") + 1 == F.col("group_rows")
+    numbered = with_position(distinct, "conversation", ["place", "text"])
+    return numbered.select(*_PLACE, "digest", "position", is_last.alias("is_last"))
 
 
 def _maximal(numbered: DataFrame) -> DataFrame:
