@@ -18,12 +18,14 @@ from pyspark.sql import functions as F
 
 from erari.llm import arrays
 from erari.llm.frames import limit_arrow_batches, text_key
-from erari.llm.shards import by_shard, with_shard
+from erari.llm.ranking import with_position
+from erari.llm.shards import by_shard
 from erari.llm.tokens import Encoder, Vocabulary
 from erari.workspace import staged_with_metrics
 
 _PIECES = "doc_id bigint, text_key bigint, piece int, start bigint, length bigint, ids binary"
 _PIECE_KEY = ["doc_id", "text_key", "piece"]
+_COPIES_KEPT_APART = 16
 
 
 def token_pieces(documents: DataFrame, vocabulary: Vocabulary, end_id: int, capacity: int) -> DataFrame:
@@ -59,14 +61,19 @@ def pack(pieces: DataFrame, capacity: int, pool_size: int = 16_384) -> DataFrame
     """Add ``sequence_id`` and ``offset`` to the rows of :func:`token_pieces`, replacing columns of these names.
 
     Other columns are carried along, so drop ``ids`` first if only the plan is wanted. A sequence's
-    pieces follow one another from offset 0 without gaps. Repeated rows each get a place, ties go
-    by document and piece so that reruns agree, and no pieces give no rows.
+    pieces follow one another from offset 0 without gaps. Ties go by document and piece so that
+    reruns agree, and no pieces give no rows.
+
+    Repeated rows each get a place. The copies of a piece are dealt to the pools in turn, so two
+    share a sequence only if there are more of them than pools, and more than 16.
     """
     pieces = pieces.drop("sequence_id", "offset")
     pieces, counts = staged_with_metrics(pieces, pieces=F.count("*"), longest=F.max("length"))
     if (counts["longest"] or 0) > capacity:
         raise ValueError(f"A piece of {counts['longest']} tokens does not fit a sequence of {capacity}.")
-    pools = max(1, math.ceil(counts["pieces"] / pool_size))
+    keyed = pieces.select(F.struct("*").alias("row"), F.xxhash64(*_PIECE_KEY).alias("key"))
+    most_copies = keyed.groupBy("key").count().agg(F.max("count")).first()[0] or 1
+    pools = max(math.ceil(counts["pieces"] / pool_size), min(most_copies, _COPIES_KEPT_APART))
 
     def place(pool: pa.Table) -> pa.Table:
         first_id = pool["shard"][0].as_py() << 32
@@ -74,7 +81,8 @@ def pack(pieces: DataFrame, capacity: int, pool_size: int = 16_384) -> DataFrame
         bins, offsets = minimum_slack_bins(rows["length"].to_numpy(), capacity)
         return rows.append_column("sequence_id", [bins + first_id]).append_column("offset", [offsets])
 
-    pooled = with_shard(pieces.select(F.struct("*").alias("row")), pools, *(f"row.{name}" for name in _PIECE_KEY))
+    numbered = with_position(keyed, "key", []) if most_copies > 1 else keyed.withColumn("position", F.lit(0))
+    pooled = numbered.select("row", F.pmod(F.col("key") % pools + F.col("position"), pools).cast("int").alias("shard"))
     return by_shard(pooled, pools).applyInArrow(place, f"{pieces.schema.toDDL()}, sequence_id bigint, offset bigint")
 
 

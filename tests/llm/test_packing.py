@@ -95,3 +95,13 @@ def test_odd_rows_come_back_whole_from_the_sequences_of_many_pools(spark, vocabu
     )
     place = ("doc_id", "piece", "sequence_id", "offset")
     assert picked(pack(pieces.repartition(3), 64, pool_size=300), *place) == picked(placed, *place)
+
+
+@pytest.mark.parametrize("pool_size", [250, 10**6])
+def test_no_sequence_holds_a_piece_twice_and_many_pools_waste_little(spark, pool_size):
+    lengths = np.random.default_rng(0).integers(1, 400, 1500).tolist()
+    rows = [(no, 0, 0, length) for no, length in enumerate(lengths) for _ in range(1 + no % 3)]
+    pieces = spark.createDataFrame(rows, "doc_id bigint, text_key bigint, piece int, length bigint")
+    placed = records(pack(pieces, 1024, pool_size))
+    assert len(set(picked(placed, "sequence_id", "doc_id"))) == len(placed) == len(rows)
+    assert assert_gapless(placed, 1024) <= sum(row[3] for row in rows) / 1024 + max(3, len(rows) / pool_size)

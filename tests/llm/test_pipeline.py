@@ -5,8 +5,8 @@ import corpus_pipeline
 from erari.llm import queries
 from erari.llm.tables import SCHEMAS
 from erari.workspace import staged
-from tests.comparing import picked, queries_of, records
-from tests.llm.corpora import documents_of, edited, odd_rows, prose
+from tests.comparing import grouped, picked, queries_of, records
+from tests.llm.corpora import documents_of, edited, odd_rows, prose, stored_rows
 
 
 def test_each_stage_works_on_what_the_one_before_kept(spark):
@@ -27,6 +27,17 @@ def test_each_stage_works_on_what_the_one_before_kept(spark):
     assert Counter(row["doc_id"] for row in pieces if row["piece"] == 0) == mixed
 
 
+def test_a_whole_run_packs_good_and_distinct_documents_at_most_twice(spark, sample, plain_ids):
+    texts = dict(stored_rows(sample, "documents", "doc_id", "text"))
+    pieces = records(corpus_pipeline.run(spark, sample))
+    taken = grouped(pieces, lambda row: row["doc_id"])
+    assert len({texts[doc_id] for doc_id in taken}) == len(taken) > len(texts) / 2
+    for doc_id, own in taken.items():
+        assert sum(row["length"] for row in own) / (len(plain_ids(texts[doc_id])) + 1) in (1, 2)
+        assert len(texts[doc_id].split()) >= 20
+    assert len(set(picked(pieces, "sequence_id", "doc_id", "piece"))) == len(pieces)
+
+
 def test_empty_tables_give_no_rows(spark, tmp_path):
     for name, schema in SCHEMAS.items():
         spark.createDataFrame([], schema).write.parquet(str(tmp_path / f"{name}.parquet"))
