@@ -85,8 +85,9 @@ def plan_mix(documents: DataFrame, weigh: Weighting, volume: float = 1.0, max_ep
     excess goes to the others, and is lost only if all are at that limit. A source's taken words
     miss its target by at most half the document on the boundary.
 
-    Null text has size 0. Rows with the same id and text, null ids included, each count and are
-    taken alike. An empty table gives an empty mix. The result does not depend on partitioning.
+    Null text has size 0, and a text is taken whole or not at all, however long. Rows with the same id
+    and text, null ids included, each count and are taken alike. An empty table gives an empty mix.
+    The result does not depend on partitioning.
     """
     apply_required_settings(documents.sparkSession)
     sizes = staged(

@@ -91,7 +91,8 @@ def without_repeated_spans(documents: DataFrame, search: SpanSearch = SpanSearch
     inside a character). Windows are judged on the input and never cross documents.
 
     Null text is empty. Rows with the same id take nothing from each other, and a row with a null id
-    neither loses bytes nor causes a loss. Other columns are ignored.
+    neither loses bytes nor causes a loss. A very long text is searched whole, in overlapping pieces.
+    Other columns are ignored, and an empty table gives no rows.
     """
     limit_arrow_batches(documents.sparkSession)
     texts = documents.select("doc_id", text_key().alias("text_key"), text_or_empty().cast("binary").alias("text"))

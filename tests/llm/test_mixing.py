@@ -61,3 +61,15 @@ def test_a_larger_budget_takes_all_that_a_smaller_one_took(spark):
     small, large = (set(picked(plan_mix(documents, weigh, volume).rows(), "source", "doc_id")) for volume in (0.1, 0.3))
     assert small < large
     assert Counter(source for source, _ in large) == {"a": 180, None: 90}
+
+
+def test_the_chosen_documents_are_those_that_a_sort_by_hash_would_take(spark):
+    documents = documents_of(spark, [(no, "w " * (1 + no % 9), "en", "ab"[no % 2]) for no in range(20_000)])
+    mix, expected = plan_mix(documents, named_weights({"a": 2, "b": 1}), volume=0.37), []
+    targets = dict(picked(mix.sources.select("key.source", "target"), "source", "target"))
+    for source, own in grouped(records(mix.sizes), lambda row: row["key"]["source"]).items():
+        left = targets[source]
+        for row in sorted(own, key=lambda row: row["hash"]):
+            expected += [(row["doc_id"],)] * (2 * left >= row["size"])
+            left -= row["size"]
+    assert picked(mix.rows(), "doc_id") == sorted(expected)
