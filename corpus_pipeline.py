@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but the
 last return rows of ``docs`` with all their columns, whatever these are named. Null text counts as
-empty, every row is a document whatever its id, and an empty table passes through as empty.
+empty, a text counts whole however long it is, every row is a document whatever its id, and an empty
+table passes through as empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,7 +38,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of each row its place in a sequence."""
+    """Give each piece of each row its place in a sequence, apart from its own repeat."""
     return recipe.packing_plan(docs)
 
 
