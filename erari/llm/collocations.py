@@ -5,13 +5,17 @@ times, is ``a n / (l r)`` times as frequent as chance would have it. Its score i
 cut, in thousandths. The second part occurs at least as often as the whole. So no phrase scores more
 than ``1000 n / l`` for the count ``l`` of any of its prefixes, and its first word gives the least bound.
 
-Frequent words are therefore expanded in *waves*, those with the best bounds first. A wave grows its
-words into phrases a word at a time, as long as these stay frequent, and then scores them exactly.
-Once a language has enough phrases, the last one's score is its threshold. A word whose bound lies
-below it is never expanded, while one whose bound equals it is, which settles ties. The common
-words, which start most of a corpus's phrases, are thus the ones that are spared.
+The *frontier* starts with the frequent words, which are expanded in *waves*, best bounds first. A wave
+grows its words into phrases a word at a time, as long as these stay frequent. That yields each
+phrase's last cut, a much tighter bound, with which it joins the frontier. Only the phrases with the
+best bounds are then counted by their spelling and scored exactly.
+
+Once a language has enough scored phrases, the last one's score is its threshold. A word or phrase
+whose bound lies below it leaves the frontier, while one whose bound equals it stays, which settles
+ties. The common words, which start most of a corpus's phrases, are thus the ones that are spared.
 """
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -20,7 +24,7 @@ from pyspark.sql import functions as F
 from erari.functions.numbers import or_zero
 from erari.llm.frames import releasing_shuffles
 from erari.llm.language_id import UNDETERMINED
-from erari.llm.phrase_counts import Sieve, WordBlocks, phrase_key
+from erari.llm.phrase_counts import Sieve, WordBlocks, phrase_key, stem_key
 from erari.llm.ranking import leading_rows
 from erari.operators.ordered import distribution
 from erari.operators.reshape import as_lookup, union_all
@@ -28,6 +32,8 @@ from erari.workspace import staged, staged_with_metrics
 
 _PHRASE = ["lang", "phrase"]
 _RESULT = "lang string, rank bigint, phrase string, a bigint, l bigint, r bigint, n bigint, score bigint"
+# Some phrases score below their bounds or turn out to be absorbed, so a few more are scored than are wanted.
+_CONTENDERS_PER_PLACE = 1.25
 
 
 @dataclass(frozen=True)
@@ -70,18 +76,27 @@ def best_collocations(documents: DataFrame, search: PhraseSearch = PhraseSearch(
         corpus = WordBlocks.of(documents.select(lang.alias("lang"), F.make_valid_utf8("text").alias("text")))
         totals = staged(corpus.totals())
         words = staged(corpus.word_counts().filter(F.col("count") >= search.min_count))
-        frontier = _in_waves(words, totals, search)
+        frontier, places = _in_waves(words, totals, search), math.ceil(_CONTENDERS_PER_PLACE * search.top)
         while True:
             frontier, state = staged_with_metrics(
                 _still_open(frontier, leaders, search), wave=F.min("wave"), shelves=F.collect_set(_shelf())
             )
-            if state["wave"] is None:
+            if not state["shelves"]:
                 return leaders.to(nothing.schema)
-            is_due, unsettled = F.col("wave") == state["wave"], corpus.where(_shelf().isin(list(state["shelves"])))
-            if (phrases := _grown(frontier.filter(is_due), unsettled, search)) is not None:
-                entrants = union_all([leaders.drop("rank"), _scored(phrases, words, totals, unsettled, search)])
+            wave, unsettled = F.col("wave"), corpus.where(_shelf().isin(list(state["shelves"])))
+            phrases = frontier.filter(wave.isNull())
+            if state["wave"] is None:
+                places *= search.wave_growth
+            else:
+                due = frontier.filter(wave == state["wave"])
+                phrases = union_all([phrases, *_grown(due, words, unsettled, search)])
+            contenders, sizes = staged_with_metrics(_contenders(phrases, leaders, places), phrases=F.count("*"))
+            if sizes["phrases"]:
+                scored = _scored(contenders, sizes["phrases"], words, unsettled, search)
+                entrants = union_all([leaders.drop("rank"), scored])
                 leaders = staged(leading_rows(entrants, ["lang"], [F.desc("score"), F.desc("a")], "phrase", search.top))
-            frontier = frontier.filter(~is_due)
+            waiting = phrases.join(contenders, _PHRASE, "left_anti")
+            frontier = frontier.filter(wave > F.lit(state["wave"])).unionByName(waiting)
 
 
 def cut_score(whole: Column, left: Column, right: Column, words: Column) -> Column:
@@ -104,12 +119,13 @@ def _in_waves(words: DataFrame, totals: DataFrame, search: PhraseSearch) -> Data
         .join(totals, "lang")
         .select(
             "lang",
+            "n",
             count,
             cut_score(count, count, count, F.col("n")).alias("bound"),
             F.greatest(F.floor(reach) + 1, F.lit(0)).alias("wave"),
         )
     )
-    return words.join(as_lookup(levels), ["lang", "count"]).drop("count")
+    return words.join(as_lookup(levels), ["lang", "count"])
 
 
 def _still_open(frontier: DataFrame, leaders: DataFrame, search: PhraseSearch) -> DataFrame:
@@ -117,68 +133,74 @@ def _still_open(frontier: DataFrame, leaders: DataFrame, search: PhraseSearch) -
     return frontier.join(thresholds, "lang", "left").filter(F.col("bound") >= or_zero("score")).drop("score")
 
 
-def _grown(first_words: DataFrame, corpus: WordBlocks, search: PhraseSearch) -> DataFrame | None:
-    """The frequent phrases that start with these words, counted exactly; ``None`` if there are none.
+def _grown(first_words: DataFrame, words: DataFrame, corpus: WordBlocks, search: PhraseSearch) -> list[DataFrame]:
+    """The frequent phrases that start with these words, with their bounds: a table for each length.
 
-    Growth counts hashes, which are small to shuffle. Only what turns out frequent is then spelt out.
+    Growth counts 64-bit keys, which are small to shuffle. A frequent phrase then takes its spelling
+    from its prefix and its last word, which are frequent too.
     """
-    prefixes = first_words.select(phrase_key("lang", F.array("phrase")).alias("key"))
-    size, longest = first_words.count(), 1
-    while longest < search.max_words:
-        with Sieve.of(prefixes, size) as sieve:
-            frequent = corpus.extension_counts(sieve, longest + 1).filter(F.col("count") >= search.min_count)
-            frequent, found = staged_with_metrics(frequent.select("key"), keys=F.count("*"))
-        if not found["keys"]:
+    own_key = phrase_key("lang", F.array("phrase"))
+    last_words = words.select(own_key, "phrase", "count").toDF("word", "last_word", "r")
+    levels, size = [first_words.withColumns({"key": own_key, "first_bound": F.col("bound")})], first_words.count()
+    while len(levels) < search.max_words:
+        prefixes = levels[-1].select(*_PHRASE, "n", "first_bound", stem_key("key").alias("stem"), "count")
+        with Sieve.of(union_all(levels), size) as sieve:
+            longer = (
+                corpus.extension_counts(sieve, len(levels) + 1)
+                .filter(F.col("count") >= search.min_count)
+                .join(prefixes.withColumnRenamed("count", "l"), "stem")
+                .join(last_words, "word")
+                .select(
+                    "lang",
+                    F.concat_ws(" ", "phrase", "last_word").alias("phrase"),
+                    "count",
+                    "n",
+                    F.least("first_bound", cut_score(*map(F.col, ["count", *"lrn"]))).alias("bound"),
+                    "first_bound",
+                    F.col("stem").bitwiseXOR(F.col("word")).alias("key"),
+                )
+            )
+            longer, found = staged_with_metrics(longer, phrases=F.count("*"))
+        if not found["phrases"]:
             break
-        prefixes, size, longest = prefixes.union(frequent), size + found["keys"], longest + 1
-    if longest == 1:
-        return None
-    with Sieve.of(prefixes, size) as sieve:
-        phrases = corpus.phrase_counts(sieve, longest).filter(F.col("count") >= search.min_count)
-        phrases = phrases.withColumn("first_word", F.substring_index("phrase", " ", 1))
-        wanted = first_words.select("lang", F.col("phrase").alias("first_word"))
-        return staged(phrases.join(wanted, ["lang", "first_word"], "left_semi").drop("first_word"))
-
-
-def _scored(
-    phrases: DataFrame, words: DataFrame, totals: DataFrame, corpus: WordBlocks, search: PhraseSearch
-) -> DataFrame:
-    """The phrases that no longer one absorbs, each with the figures of its weakest cut."""
-    length, cut = F.size("words"), F.col("cut")
-    cuts = (
-        phrases.withColumn("words", F.split("phrase", " "))
-        .filter(~F.col("is_bound") | (length == search.max_words))
-        .withColumn("cut", F.explode(F.sequence(F.lit(1), length - 1)))
-        .select(
-            *_PHRASE,
-            F.col("count").alias("a"),
-            cut,
-            F.array_join(F.slice("words", 1, cut), " ").alias("left"),
-            F.array_join(F.slice("words", cut + 1, length), " ").alias("right"),
-        )
+        levels.append(longer)
+        size += found["phrases"]
+    return [level.drop("key", "first_bound") for level in levels[1:]]
+
+
+def _contenders(phrases: DataFrame, leaders: DataFrame, places: int) -> DataFrame:
+    """The unscored phrases that would take one of their language's first ``places`` if they reached their bounds."""
+    entrants = union_all(
+        [phrases.withColumn("is_new", F.lit(True)), leaders.select(*_PHRASE, F.col("score").alias("bound"))]
     )
-    counts = words.unionByName(phrases.drop("is_bound"))
-    endings = cuts.select("lang", F.col("right").alias("phrase")).distinct().join(counts, _PHRASE, "left_anti")
-    counts = union_all([counts, *_counts_of(endings, corpus)])
+    return leading_rows(entrants, ["lang"], [F.desc("bound")], "phrase", places).filter("is_new").select(*_PHRASE, "n")
+
+
+def _scored(phrases: DataFrame, count: int, words: DataFrame, corpus: WordBlocks, search: PhraseSearch) -> DataFrame:
+    """Those of ``count`` phrases that no longer one absorbs, each with the figures of its weakest cut.
+
+    One scan counts the phrases and all their parts by their spelling.
+    """
+    length, cut, start = F.size("words"), F.col("cut"), F.col("start")
+    phrases = phrases.withColumn("words", F.split("phrase", " "))
+    parts = (
+        phrases.withColumn("start", F.explode(F.sequence(F.lit(1), length)))
+        .withColumn("end", F.explode(F.sequence(start, length)))
+        .select(phrase_key("lang", F.slice("words", start, F.col("end") - start + 1)).alias("key"))
+    )
+    with Sieve.of(parts, count * math.comb(search.max_words + 1, 2)) as sieve:
+        counted = staged(corpus.phrase_counts(sieve, search.max_words).filter(F.col("count") >= search.min_count))
+    counts = words.unionByName(counted.drop("is_bound")).select(*_PHRASE, "count")
     score = cut_score(*map(F.col, "alrn"))
     return (
-        cuts.join(counts.select("lang", "phrase", "count").toDF("lang", "left", "l"), ["lang", "left"])
-        .join(counts.select("lang", "phrase", "count").toDF("lang", "right", "r"), ["lang", "right"])
-        .join(totals, "lang")
+        phrases.join(counted.withColumnRenamed("count", "a"), _PHRASE)
+        .filter(~F.col("is_bound") | (length == search.max_words))
+        .withColumn("cut", F.explode(F.sequence(F.lit(1), length - 1)))
+        .withColumn("left", F.array_join(F.slice("words", 1, cut), " "))
+        .withColumn("right", F.array_join(F.slice("words", cut + 1, length), " "))
+        .join(counts.toDF("lang", "left", "l"), ["lang", "left"])
+        .join(counts.toDF("lang", "right", "r"), ["lang", "right"])
         .groupBy(*_PHRASE, "a", "n")
         .agg(F.min(F.struct(score.alias("score"), cut, "l", "r")).alias("weakest"))
         .select(*_PHRASE, "a", "n", "weakest.score", "weakest.l", "weakest.r")
     )
-
-
-def _counts_of(phrases: DataFrame, corpus: WordBlocks) -> list[DataFrame]:
-    """A table with the counts of just these phrases, unless there are none."""
-    phrases = phrases.withColumn("words", F.split("phrase", " "))
-    phrases, sizes = staged_with_metrics(phrases, prefixes=F.sum(F.size("words")), longest=F.max(F.size("words")))
-    if not sizes["prefixes"]:
-        return []
-    prefixes = phrases.select("lang", "words", F.explode(F.sequence(F.lit(1), F.size("words"))).alias("length"))
-    keys = prefixes.select(phrase_key("lang", F.slice("words", 1, F.col("length"))).alias("key"))
-    with Sieve.of(keys, sizes["prefixes"]) as sieve:
-        counted = corpus.phrase_counts(sieve, sizes["longest"]).drop("is_bound")
-        return [staged(counted.join(phrases, _PHRASE, "left_semi"))]

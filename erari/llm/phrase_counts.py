@@ -35,7 +35,12 @@ _WIDEST_SIEVE = 28
 def phrase_key(lang: Column | str, words: Column) -> Column:
     """The 64-bit hash of a list of words in a language. Tasks compute the same from the keys of single words."""
     start = F.lit(0).cast("bigint")
-    return F.aggregate(words, start, lambda key, word: F.shiftleft(key, 1).bitwiseXOR(F.xxhash64(lang, word)))
+    return F.aggregate(words, start, lambda key, word: stem_key(key).bitwiseXOR(F.xxhash64(lang, word)))
+
+
+def stem_key(key: Column | str) -> Column:
+    """What a phrase's key adds to the keys of the phrases that are one word longer."""
+    return F.shiftleft(key, 1)
 
 
 @dataclass(frozen=True)
@@ -101,17 +106,19 @@ class WordBlocks:
         return uses.groupBy("lang", F.col("vocabulary").alias("phrase")).agg(F.sum("counts").alias("count"))
 
     def extension_counts(self, prefixes: Sieve, length: int) -> DataFrame:
-        """``(key, count)`` for the phrases of ``length`` words whose shorter prefixes all pass the sieve.
+        """``(stem, word, count)`` for the phrases of ``length`` words whose shorter prefixes all pass the sieve.
 
-        Phrases that share a key are counted together, so a count is never too low.
+        ``word`` is the key of the last word, and ``stem`` the :func:`stem_key` of those before it.
         """
 
         def count(block: pa.StructScalar) -> Iterator[pa.Table]:
-            keys, counts = np.unique(_Walk(block, prefixes).extended_to(length), return_counts=True)
-            yield pa.table({"key": keys, "count": counts})
+            walk = _Walk(block, prefixes)
+            keys, firsts, counts = np.unique(walk.extended_to(length), return_index=True, return_counts=True)
+            words = walk.word_keys_at(length - 1)[firsts]
+            yield pa.table({"stem": keys ^ words, "word": words, "count": counts})
 
-        counted = self._scanned(["keys", "ids"], count, "key bigint, count bigint")
-        return counted.groupBy("key").agg(F.sum("count").alias("count"))
+        counted = self._scanned(["keys", "ids"], count, "stem bigint, word bigint, count bigint")
+        return counted.groupBy("stem", "word").agg(F.sum("count").alias("count"))
 
     def phrase_counts(self, phrases: Sieve, longest: int) -> DataFrame:
         """``(lang, phrase, count, is_bound)`` for the phrases of 2 to ``longest`` words that pass with all prefixes.

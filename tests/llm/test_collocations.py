@@ -71,6 +71,18 @@ def test_a_bound_that_ties_with_the_threshold_is_expanded_and_a_lower_one_is_not
     assert expanded == [[("rare",)], [("pair",), ("phrase",), ("tied",)]]
 
 
+def test_phrases_are_scored_only_while_their_bounds_reach_the_threshold(spark, monkeypatch):
+    # Ten phrases tie for two places. Thirty others have as rare a first word, but a common last one.
+    text = "".join(f"t{no} u{no}." * 4 for no in range(10)) + "".join(f"w{no} the." * 4 for no in range(30))
+    contenders, scored = [], collocations._scored
+    monkeypatch.setattr(
+        collocations, "_scored", lambda some, *rest: contenders.extend(picked(some, "phrase")) or scored(some, *rest)
+    )
+    found = best_collocations(documents_of(spark, [(1, text)]), PhraseSearch(2, 4, max_words=2))
+    assert picked(found, "rank", "phrase") == [(1, "t0 u0"), (2, "t1 u1")]
+    assert sorted(contenders) == [(f"t{no} u{no}",) for no in range(10)]
+
+
 def test_scores_are_exact_beyond_64_bits(spark):
     counts = [(10**15 + 1, 10**15 + 2, 10**15 + 1, 10**16 + 19), (10**17 - 1,) * 4, (100, 100, 100, 10**17 - 1)]
     scores = spark.createDataFrame(counts, "a long, l long, r long, n long").select(cut_score(*map(F.col, "alrn")))
