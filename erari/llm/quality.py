@@ -3,13 +3,18 @@
 Two base rules reject texts that are too short or that mostly repeat themselves. From all other
 documents each language gets a *reference*: the shares of its commonest words and of all the rest,
 and those of the character classes in its median document, which junk among them does not move. A
-document is kept if its own two histograms lie within a Jensen-Shannon distance of one reference.
-Any language's will do, so a wrong ``lang`` does no harm.
+document is kept if its own two histograms lie within a Jensen-Shannon distance of its language's.
+
+Failing that, it may match a reference that is *lent* to all documents, so a wrong or missing ``lang``
+does no harm. Junk under a ``lang`` of its own must not become such a yardstick. So a reference needs
+the characters of prose, and it is lent only if it rests on several documents and has common words.
+None of these conditions depends on the other languages of the corpus.
 
 A short text's histogram is noisy. The limits therefore widen as texts get shorter, and below a
 minimum length a histogram is not judged at all.
 """
 
+import math
 import string
 import unicodedata
 from collections.abc import Iterator, Sequence
@@ -18,13 +23,15 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from erari.functions.numbers import or_zero
 from erari.llm import arrays
 from erari.llm.frames import limit_arrow_batches, releasing_shuffles, wrapped
+from erari.llm.ranking import leading_rows
 from erari.llm.words import Words, words_of
-from erari.workspace import staged, staged_with_metrics
+from erari.workspace import staged
 
 CHARACTER_CLASSES = ("letter", "capital", "digit", "space", "punctuation", "symbol", "control")
 # The marks of ordinary sentences. Other ASCII marks count as symbols.
@@ -34,13 +41,13 @@ _AROUND_WORDS = string.punctuation + "¡¿«»‘’“”„…"
 
 # A document's share of a character class is tallied in so many steps, to find the median.
 _SHARE_STEPS = 500
-# No rarer word counts as common, so at most 10,000 words of a language are ranked.
-_RAREST_COMMON_WORD = 1e-4
 
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+_REPORTED = (*_COUNTS, "base_failed", "kept", "character_distance", "word_distance", "nearest_lang")
+# Of two verdicts on a text, the lesser is the one that counts.
 _VERDICT = (
-    f"{', '.join(f'{name} bigint' for name in _COUNTS)}, base_failed boolean, kept boolean, "
-    "character_distance double, word_distance double, nearest_lang string"
+    "strain double, nearest_lang string, character_distance double, word_distance double, base_failed boolean, "
+    f"kept boolean, {', '.join(f'{name} bigint' for name in _COUNTS)}"
 )
 
 
@@ -56,23 +63,20 @@ class QualityRules:
     min_judged_characters: int = 100
     min_judged_words: int = 50
     common_words: int = 24
-    # A language has a reference if it has this many words, and this share of all. So there are at most 1,000.
+    # A reference needs this many words, and in its median text these shares of small letters and of plain characters.
     min_reference_words: int = 1000
-    min_reference_share: float = 0.001
-
-
-@dataclass(frozen=True)
-class Reference:
-    """A language's shares of ``CHARACTER_CLASSES``, and of its common ``words`` followed by all others together."""
-
-    lang: str
-    character_shares: tuple[float, ...]
-    words: tuple[str, ...]
-    word_shares: tuple[float, ...]
+    min_letter_share: float = 0.5
+    min_plain_share: float = 0.85
+    # To be lent, it needs this many documents, and common words that make up this share of their words.
+    min_lending_documents: int = 10
+    min_common_share: float = 0.1
 
 
 def quality_report(
-    documents: DataFrame, rules: QualityRules = QualityRules(), references: Sequence[Reference] | None = None
+    documents: DataFrame,
+    rules: QualityRules = QualityRules(),
+    references: DataFrame | None = None,
+    bytes_per_pass: int = 16 << 20,
 ) -> DataFrame:
     """Judge each row of ``(doc_id, text, lang)``, by default against references from these same rows.
 
@@ -80,47 +84,77 @@ def quality_report(
     with a word that equal an earlier one) and ``n_repeat_words`` (words in windows that occur twice);
     ``base_failed`` and ``kept``; and the two distances to the reference of ``nearest_lang``.
 
-    Null text has no words and fails. Null is a language like any other. A document whose language
-    has no reference is judged by its characters only, and without any reference the base rules
-    decide and the distances are null. Each repeated row gets its result. Other columns are ignored.
+    Null text has no words and fails, and a text counts whole, however long. A document whose ``lang``
+    is null or has no reference must match a lent one. Where there is none to try, the base rules
+    decide and the distances are null. Of equally near references the first by ``lang`` is named.
+    Each repeated row gets its result, other columns are ignored, and an empty table gives no rows.
+
+    About ``bytes_per_pass`` of the references are broadcast at a time. More take further passes.
     """
-    verdict = _verdict(documents, rules, references)
-    return wrapped(documents).select("row.doc_id", verdict.alias("verdict")).select("doc_id", "verdict.*")
+    judged = _judged(documents, rules, references, bytes_per_pass)
+    return judged.select("row.doc_id", *(f"verdict.{name}" for name in _REPORTED))
 
 
 def good_documents(
-    documents: DataFrame, rules: QualityRules = QualityRules(), references: Sequence[Reference] | None = None
+    documents: DataFrame,
+    rules: QualityRules = QualityRules(),
+    references: DataFrame | None = None,
+    bytes_per_pass: int = 16 << 20,
 ) -> DataFrame:
     """The rows that :func:`quality_report` keeps, with all their columns."""
-    return wrapped(documents).filter(_verdict(documents, rules, references)["kept"]).select("row.*")
+    return _judged(documents, rules, references, bytes_per_pass).filter("verdict.kept").select("row.*")
 
 
-def language_references(documents: DataFrame, rules: QualityRules = QualityRules()) -> list[Reference]:
-    """Count the characters and words of all documents that pass the base rules, and keep each language's summary."""
+def language_references(documents: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
+    """A row for each ``lang`` that earns a reference, from all its documents that pass the base rules.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    It has the ``character_shares`` of ``CHARACTER_CLASSES``, the commonest ``words`` (ties by code
+    point), their ``word_shares`` followed by that of all others, and whether it ``is_lent``.
+    """
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            batch = batch.sort_by("lang")
-            languages = pc.run_end_encode(batch["lang"])
-            ends = languages.run_ends.to_pylist()
-            for lang, start, end in zip(languages.values, [0, *ends], ends):
-                counts = _corpus_counts(batch["text"][start:end], rules)
+            for lang, rows in arrays.groups_of(batch, "lang"):
+                counts = _corpus_counts(rows["text"], rules)
                 yield from counts.append_column("lang", pa.repeat(lang, len(counts))).to_batches()
 
+    def total_of(name: str) -> Column:
+        return F.sum(F.when(item == name, count)).alias(f"all_{name}")
+
+    def median_of(name: str) -> Column:
+        return F.percentile(F.when(kind == name, item.try_cast("int")), 0.5, count).alias(name)
+
     limit_arrow_batches(documents.sparkSession)
-    texts = documents.select(F.make_valid_utf8("text").alias("text"), F.coalesce("lang", F.lit("")).alias("lang"))
-    counts = (
-        texts.mapInArrow(count, "kind string, item string, count bigint, lang string")
-        .groupBy("lang", "kind", "item")
-        .agg(F.sum("count").alias("count"))
-    )
+    kind, item, count, all_words = map(F.col, ("kind", "item", "count", "all_words"))
+    all_shares = sum(map(F.col, CHARACTER_CLASSES))
+    texts = documents.select(*(F.make_valid_utf8(name).alias(name) for name in ("text", "lang"))).dropna()
     with releasing_shuffles(documents.sparkSession):
-        counts, corpus = staged_with_metrics(counts, words=F.sum(F.when(F.col("kind") == "total", F.col("count"))))
-    summaries = _summaries(counts, corpus["words"] or 0, rules)
-    tallies: dict[str, dict[str, dict[str, float]]] = {}
-    for lang, kind_name, item, amount in sorted(summaries.collect()):
-        tallies.setdefault(lang, {}).setdefault(kind_name, {})[item] = amount
-    return [_reference(lang, tally) for lang, tally in tallies.items()]
+        schema = "kind string, item string, count bigint, share double, is_leading boolean, lang string"
+        tallies = staged(texts.mapInArrow(tally, schema))
+        languages = staged(
+            tallies.filter(kind != "word")
+            .groupBy("lang")
+            .agg(total_of("words"), total_of("documents"), *map(median_of, CHARACTER_CLASSES))
+            .filter(all_words >= rules.min_reference_words)
+            .filter(F.col("letter") >= rules.min_letter_share * all_shares)
+            .filter(F.col("letter") + F.col("space") + F.col("punctuation") >= rules.min_plain_share * all_shares)
+        )
+        common = (
+            _commonest(tallies.filter(kind == "word"), languages, rules.common_words)
+            .groupBy("lang")
+            .agg(F.sort_array(F.collect_list(F.struct("rank", item, count))).alias("top"), F.sum(count).alias("count"))
+        )
+        word_counts = F.array_append("top.count", all_words - count)
+        is_attested = F.col("all_documents") >= rules.min_lending_documents
+        return staged(
+            languages.join(common, "lang").select(
+                "lang",
+                F.array(*(F.col(name) / all_shares for name in CHARACTER_CLASSES)).alias("character_shares"),
+                F.col("top.item").alias("words"),
+                F.transform(word_counts, lambda uses: uses / all_words).alias("word_shares"),
+                (is_attested & (count >= rules.min_common_share * all_words)).alias("is_lent"),
+            )
+        )
 
 
 def jensen_shannon_distances(histograms: np.ndarray, shares: Sequence[float]) -> np.ndarray:
@@ -133,51 +167,68 @@ def jensen_shannon_distances(histograms: np.ndarray, shares: Sequence[float]) ->
     return np.sqrt(np.maximum(entropy((own + other) / 2) - (entropy(own) + entropy(other)) / 2, 0))
 
 
-def _summaries(counts: DataFrame, corpus_words: int, rules: QualityRules) -> DataFrame:
-    """Of the languages that are large enough: the total, the commonest words, and each class's median share."""
-    kind, count = F.col("kind"), F.col("count")
-    least = max(rules.min_reference_words, rules.min_reference_share * corpus_words, 1)
-    totals = counts.filter((kind == "total") & (count >= least)).select("lang", count.alias("total"))
-    counts = counts.join(staged(totals), "lang")
-    words = (
-        counts.filter(kind.isin("word", "total") & (count >= _RAREST_COMMON_WORD * F.col("total")))
-        .withColumn("rank", F.row_number().over(Window.partitionBy("lang", "kind").orderBy(count.desc(), "item")))
-        .filter(F.col("rank") <= rules.common_words)
-    )
-    medians = (
-        counts.filter(kind.isin(*CHARACTER_CLASSES))
-        .groupBy("lang", F.lit("character"), "kind")
-        .agg(F.percentile(F.col("item").try_cast("int"), 0.5, count))
-    )
-    return words.select("lang", "kind", "item", "count").union(medians)
-
-
-def _reference(lang: str, tally: dict[str, dict[str, int]]) -> Reference:
-    characters, words, total = tally["character"], tally.get("word", {}), tally["total"]["words"]
-    return Reference(
-        lang,
-        tuple(characters[name] / max(sum(characters.values()), 1) for name in CHARACTER_CLASSES),
-        tuple(words),
-        tuple(count / total for count in [*words.values(), total - sum(words.values())]),
-    )
-
-
-def _verdict(documents: DataFrame, rules: QualityRules, references: Sequence[Reference] | None) -> Column:
+def _commonest(tallies: DataFrame, languages: DataFrame, top: int) -> DataFrame:
+    """Exactly each language's ``top`` words with their ``count`` and ``rank``, without shuffling its vocabulary.
+
+    The words that lead in some block of texts give a floor for the last one's count. A word that
+    reaches this share of the language's words also reaches it in some block. Only those are added up.
+    """
+
+    def ranked(rows: DataFrame) -> DataFrame:
+        counts = rows.groupBy("lang", "item").agg(F.sum("count").alias("count"))
+        return leading_rows(counts, ["lang"], [F.desc("count")], "item", top)
+
+    last = ranked(tallies.filter("is_leading")).filter(F.col("rank") == top)
+    # Half a use less keeps the rounding of shares from losing a word that is right at the floor.
+    least_share = ((or_zero("count") - 0.5) / F.col("all_words")).alias("least_share")
+    floors = staged(languages.join(last, "lang", "left").select("lang", least_share))
+    candidates = tallies.join(floors, "lang").filter(F.col("share") >= F.col("least_share"))
+    return ranked(tallies.join(staged(candidates.select("lang", "item").distinct()), ["lang", "item"], "left_semi"))
+
+
+def _judged(documents: DataFrame, rules: QualityRules, references: DataFrame | None, bytes_per_pass: int) -> DataFrame:
+    """Each ``row`` with its ``verdict``."""
     limit_arrow_batches(documents.sparkSession)
     references = language_references(documents, rules) if references is None else references
+    size = references.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 1
+    passes = math.ceil(size / bytes_per_pass)
+    shares = (references.filter(F.pmod(F.xxhash64("lang"), F.lit(passes)) == no) for no in range(passes))
+    rows = wrapped(documents).withColumn("verdict", _verdict(next(shares), rules))
+    for some in shares:
+        rows = staged(rows).withColumn("verdict", F.least("verdict", _verdict(some, rules)))
+    return rows
+
+
+@dataclass(frozen=True)
+class _Reference:
+    """``places`` are those of its common words among the words of all references."""
+
+    lang: str
+    character_shares: list[float]
+    places: list[int]
+    word_shares: list[float]
+    is_lent: bool
+
+
+def _verdict(references: DataFrame, rules: QualityRules) -> Column:
+    rows = sorted(references.select("lang", "character_shares", "words", "word_shares", "is_lent").collect())
+    known = {word: no for no, word in enumerate({word for row in rows for word in row.words})}
+    fields = [(lang, shares, [known[word] for word in words], *rest) for lang, shares, words, *rest in rows]
+    shared = references.sparkSession.sparkContext.broadcast((pa.array(list(known), pa.large_string()), fields))
 
     @F.arrow_udf(_VERDICT)
-    def judge(texts: pa.Array, has_reference: pa.Array) -> pa.Array:
-        has_reference, done, parts = has_reference.to_numpy(zero_copy_only=False), 0, []
+    def judge(texts: pa.Array, langs: pa.Array) -> pa.Array:
+        words, fields = shared.value
+        own_langs, done, parts = langs.to_numpy(zero_copy_only=False), 0, []
+        usable = [_Reference(*values) for values in fields]
         for part in arrays.text_slices(texts):
             measures = _Measures(part, rules)
-            columns = measures.counts | measures.verdicts(references, has_reference[done : done + len(part)])
+            columns = measures.verdicts(usable, words, own_langs[done : done + len(part)]) | measures.counts
             parts.append(pa.record_batch(columns).to_struct_array())
             done += len(part)
         return pa.concat_arrays(parts)
 
-    known = [reference.lang for reference in references]
-    return judge(F.make_valid_utf8("row.text"), F.coalesce("row.lang", F.lit("")).isin(known))
+    return judge(F.make_valid_utf8("row.text"), F.make_valid_utf8("row.lang"))
 
 
 class _Measures:
@@ -203,38 +254,55 @@ class _Measures:
         too_repetitive = 100 * repeats > rules.max_repeat_percent * self.words.counts
         self.base_failed = (self.words.counts < rules.min_words) | too_repetitive
 
-    def verdicts(self, references: Sequence[Reference], has_reference: np.ndarray) -> dict[str, np.ndarray | pa.Array]:
-        """Each text is judged by the reference whose limits it strains least."""
-        rules, rows = self.rules, len(self.characters)
-        n_characters, n_words = self.characters.sum(axis=1), self.words.counts
-        least_strain, distances = np.full(rows, np.inf if references else 0.0), np.full((2, rows), np.nan)
-        nearest = np.full(rows, None, object)
+    def verdicts(
+        self, references: Sequence[_Reference], known: pa.Array, langs: np.ndarray
+    ) -> dict[str, np.ndarray | pa.Array]:
+        """A text that fails its own language's reference is also compared with those that are lent."""
+        count, present = len(langs), set(langs)
+        places = pc.index_in(self.plain_words, known).fill_null(len(known)).to_numpy()[self.words.ids]
+        least, distances, nearest = np.full(count, np.inf), np.full((2, count), np.nan), np.full(count, None, object)
+
+        def compare(chosen: np.ndarray, candidates: list[_Reference]) -> None:
+            rows, in_rows = np.flatnonzero(chosen), chosen[self.row_of_word]
+            row_of, own_places = arrays.row_numbers(self.words.counts[rows]), places[in_rows]
+            for reference in candidates:
+                bin_at = np.full(len(known) + 1, len(reference.places))
+                bin_at[reference.places] = np.arange(len(reference.places))
+                words = _histograms(row_of, bin_at[own_places], len(rows), len(reference.word_shares))
+                strain, found = self._strain(reference, rows, words)
+                # Among references that a text satisfies, its own comes first. Words tell the others apart best.
+                strain = found[1] + np.where(strain <= 1, -1 - 2 * (langs[rows] == reference.lang), strain)
+                nearer = strain < least[rows]
+                least[rows[nearer]], nearest[rows[nearer]] = strain[nearer], reference.lang
+                distances[:, rows[nearer]] = found[:, nearer]
+
+        has_words = self.words.counts > 0
         for reference in references:
-            of_characters = jensen_shannon_distances(self.characters, reference.character_shares)
-            of_words = jensen_shannon_distances(self._word_histograms(reference.words), reference.word_shares)
-            # Characters come a word at a time, so the number of words is the sample size of both histograms.
-            character_strain = of_characters / _limit(rules.max_character_distance, len(CHARACTER_CLASSES), n_words)
-            word_strain = of_words / _limit(rules.max_word_distance, len(reference.word_shares), n_words)
-            strain = np.maximum(
-                character_strain * (n_characters >= rules.min_judged_characters),
-                word_strain * (has_reference & (n_words >= rules.min_judged_words)),
-            )
-            # Among references that a text satisfies, its words tell the language best.
-            strain = np.where(strain <= 1, of_words - 1, strain)
-            nearer = strain < least_strain
-            least_strain[nearer], nearest[nearer] = strain[nearer], reference.lang
-            distances[:, nearer] = of_characters[nearer], of_words[nearer]
+            if reference.lang in present:
+                compare(has_words & (langs == reference.lang), [reference])
+        compare(has_words & (least > 1), [reference for reference in references if reference.is_lent])
         return {
+            "strain": least,
+            "nearest_lang": pa.array(nearest, pa.string()),
+            "character_distance": pa.array(distances[0], from_pandas=True),
+            "word_distance": pa.array(distances[1], from_pandas=True),
             "base_failed": self.base_failed,
-            "kept": ~self.base_failed & (least_strain <= 1),
-            "character_distance": pa.array(distances[0], mask=np.isnan(distances[0]) | (n_words == 0)),
-            "word_distance": pa.array(distances[1], mask=np.isnan(distances[1]) | (n_words == 0)),
-            "nearest_lang": pa.array(nearest, pa.string(), mask=n_words == 0),
+            "kept": ~self.base_failed & ((least <= 1) | np.isinf(least)),
         }
 
-    def _word_histograms(self, common: Sequence[str]) -> np.ndarray:
-        bins = pc.index_in(self.plain_words, pa.array(common, pa.large_string())).fill_null(len(common)).to_numpy()
-        return _histograms(self.row_of_word, bins[self.words.ids], len(self.characters), len(common) + 1)
+    def _strain(self, reference: _Reference, rows: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For some rows with their histograms of words: the greater share of a limit they take, and both distances."""
+        rules, characters, n_words = self.rules, self.characters[rows], self.words.counts[rows]
+        of_characters = jensen_shannon_distances(characters, reference.character_shares)
+        of_words = jensen_shannon_distances(words, reference.word_shares)
+        # Characters come a word at a time, so the number of words is the sample size of both histograms.
+        character_strain = of_characters / _limit(rules.max_character_distance, len(CHARACTER_CLASSES), n_words)
+        word_strain = of_words / _limit(rules.max_word_distance, len(reference.word_shares), n_words)
+        strain = np.maximum(
+            character_strain * (characters.sum(axis=1) >= rules.min_judged_characters),
+            word_strain * (n_words >= rules.min_judged_words),
+        )
+        return strain, np.array([of_characters, of_words])
 
 
 def _limit(distance: float, bins: int, samples: np.ndarray) -> np.ndarray:
@@ -288,23 +356,28 @@ def _repeated_words(words: Words, width: int) -> np.ndarray:
 
 
 def _corpus_counts(texts: pa.Array, rules: QualityRules) -> pa.Table:
-    """``(kind, item, count)`` for the texts that pass the base rules.
+    """``(kind, item, count)`` for those of a block of texts that pass the base rules.
 
-    The kinds are ``word``, the ``total`` of words, and each character class, whose items are its shares of a text.
+    The kinds are ``word``, the ``total`` of words and documents, and each character class, whose items
+    are its shares of a text. A word has its ``share`` of the block, and the commonest are ``is_leading``.
     """
 
     def tally(kind: str, items: pa.Array, counts: Sequence[int]) -> pa.Table:
         return pa.table({"kind": pa.repeat(kind, len(items)), "item": items.cast(pa.string()), "count": counts})
 
-    tallies = []
+    tallies, all_words = [], 0
     for part in arrays.text_slices(texts):
         measures = _Measures(part, rules)
         passed = ~measures.base_failed
         counts = np.bincount(measures.words.ids[passed[measures.row_of_word]], minlength=len(measures.plain_words))
-        tallies += [tally("word", measures.plain_words, counts), tally("total", pa.array(["words"]), [counts.sum()])]
+        totals = tally("total", pa.array(["words", "documents"]), [counts.sum(), passed.sum()])
+        tallies, all_words = [*tallies, tally("word", measures.plain_words, counts), totals], all_words + counts.sum()
         characters = measures.characters[passed]
         shares = np.rint(_SHARE_STEPS * characters / np.maximum(characters.sum(axis=1, keepdims=True), 1)).astype(int)
         tallies += [tally(name, pa.array(own), np.ones_like(own)) for name, own in zip(CHARACTER_CLASSES, shares.T)]
     counted = pa.concat_tables(tallies).filter((pc.field("item") != "") & (pc.field("count") > 0))
     summed = counted.group_by(["kind", "item"], use_threads=False).aggregate([("count", "sum")])
-    return summed.rename_columns({"count_sum": "count"})
+    of_words = summed["count_sum"].to_numpy() * pc.equal(summed["kind"], "word").to_numpy()
+    is_leading = np.isin(np.arange(len(summed)), np.argsort(of_words)[-rules.common_words :])
+    summed = summed.rename_columns({"count_sum": "count"}).append_column("share", [of_words / max(all_words, 1)])
+    return summed.append_column("is_leading", [is_leading])

@@ -1,13 +1,23 @@
 import math
 import random
+import statistics
+import string
 from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from erari.llm import queries
-from erari.llm.quality import good_documents, jensen_shannon_distances, language_references, quality_report
-from tests.comparing import picked, records
+from erari.llm.quality import (
+    CHARACTER_CLASSES,
+    character_class,
+    good_documents,
+    jensen_shannon_distances,
+    language_references,
+    quality_report,
+)
+from tests.comparing import grouped, picked, records
 from tests.llm.corpora import COMMON_WORDS, documents_of, odd_rows, prose, stored_rows
 
 COLUMNS = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
@@ -24,6 +34,48 @@ def plain_counts(doc_id: int | None, text: str | None) -> dict:
     return dict(zip(COLUMNS, (doc_id, *counts, repeats, len(words) < 20 or 100 * repeats > 30 * len(words))))
 
 
+def plain_words(text: str) -> list[str]:
+    return [word.decode().strip(string.punctuation + "¡¿«»‘’“”„…").lower() for word in text.encode().split()]
+
+
+def plain_characters(text: str) -> list[int]:
+    classes = Counter(map(character_class, text))
+    return [classes[name] for name in CHARACTER_CLASSES]
+
+
+def plain_distance(one: list[float], other: list[float]) -> float:
+    shares = [(left / sum(one), right / sum(other)) for left, right in zip(one, other)]
+    return math.sqrt(max(sum(p * math.log2(2 * p / sum(pair)) for pair in shares for p in pair if p) / 2, 0))
+
+
+def plain_verdicts(rows: list[tuple]) -> list[tuple]:
+    """``(doc_id, kept, nearest_lang, distances)`` for the rows that pass the base rules, if all languages are lent."""
+    rows, references = [row for row in rows if not plain_counts(*row[:2])["base_failed"]], {}
+    for lang, own in grouped(rows, lambda row: row[2]).items():
+        uses = Counter(word for row in own for word in plain_words(row[1]))
+        common = sorted(filter(None, uses), key=lambda word: (-uses[word], word))[:24]
+        shares = [[round(500 * count / len(row[1])) for count in plain_characters(row[1])] for row in own]
+        references[lang] = [statistics.median(column) for column in zip(*shares)], common, uses
+
+    def histogram(uses: Counter, common: list[str]) -> list[int]:
+        return [*(uses[word] for word in common), uses.total() - sum(uses[word] for word in common)]
+
+    def verdict(doc_id: int, text: str, own_lang: str) -> tuple:
+        words, classes, trials = Counter(plain_words(text)), plain_characters(text), []
+        noise = 1 / (8 * math.log(2) * words.total())
+        for lang, (characters, common, uses) in references.items():
+            far = plain_distance(classes, characters), plain_distance(histogram(words, common), histogram(uses, common))
+            strain = max(
+                far[0] / math.sqrt(0.18**2 + 7 * noise) * (len(text) >= 100),
+                far[1] / math.sqrt(0.25**2 + 25 * noise) * (words.total() >= 50),
+            )
+            standing = (2, strain + far[1]) if strain > 1 else (lang != own_lang, far[1])
+            trials.append((standing, strain <= 1, lang, far))
+        return doc_id, *min(trials)[1:]
+
+    return sorted(verdict(*row) for row in rows)
+
+
 def test_the_distance_is_that_of_the_definition():
     distances = jensen_shannon_distances(np.array([[2, 2, 0], [0, 0, 9], [4, 0, 0]]), [0.5, 0.5, 0])
     divergence = (math.log2(4 / 3) + (math.log2(2 / 3) + 1) / 2) / 2
@@ -34,6 +86,10 @@ def test_the_query_counts_as_plain_python_and_agrees_with_the_labels(spark, samp
     report = records(queries.document_quality(spark, sample))
     expected = [plain_counts(*row) for row in stored_rows(sample, "documents", "doc_id", "text")]
     assert picked(report, *COLUMNS) == picked(expected, *COLUMNS)
+    columns = ("doc_id", "kept", "nearest_lang", "character_distance", "word_distance")
+    plain = plain_verdicts(stored_rows(sample, "documents", "doc_id", "text", "lang"))
+    judged = picked([row for row in report if not row["base_failed"]], *columns)
+    assert judged == [(*verdict, *map(pytest.approx, distances)) for *verdict, distances in plain]
     labels = dict(stored_rows(sample, "labels", "doc_id", "quality"))
     outcomes = Counter((labels.get(row["doc_id"]), row["kept"]) for row in report if not row["base_failed"])
     assert outcomes[1, False] <= 0.01 * outcomes[1, True] and outcomes[0, True] <= 0.1 * outcomes[0, False]
@@ -60,17 +116,40 @@ def test_junk_goes_and_clean_text_stays_whatever_language_it_claims(spark):
     unusual = [
         (100, prose(100, 300, "de"), "en", "web"),
         (101, prose(101, 300), None, "web"),
-        (102, junk[-1], "a language without reference", "web"),
+        (102, prose(102, 300), "a language without reference", "web"),
     ]
-    documents = documents_of(spark, [*CLEAN, *unusual, *((200 + no, text) for no, text in enumerate(junk))])
+    rejected = [(200 + no, text, lang) for no, text in enumerate(junk) for lang in ("en", None, f"rare {no}")]
+    documents = documents_of(spark, [*CLEAN, *unusual, *rejected])
     kept = good_documents(documents)
     assert kept.columns == documents.columns
     assert picked(kept, "doc_id") == [row[:1] for row in [*CLEAN, *unusual]]
 
 
-def test_references_have_the_common_words_and_without_any_the_base_rules_decide(spark):
-    german, english = language_references(documents_of(spark, CLEAN))
+def test_junk_under_a_null_or_made_up_language_changes_no_other_verdict(spark):
+    # Deliberately corrupted text, made up for this test.
+    numbers = [" ".join(map(str, random.Random(no).sample(range(10**6), 300))) for no in range(24)]
+    salads = [" ".join(word for word in prose(no, 500).split() if len(word) > 5) for no in range(24)]
+    rows = [*CLEAN, *((100 + no, text) for no, text in enumerate(numbers[:4] + salads[:4]))]
+    added = [(999, text, lang) for lang in (None, "xx") for text in numbers[4:]]
+    added += [(999, text, lang) for lang in (None, "yy") for text in salads[4:]]
+    kept = picked(good_documents(documents_of(spark, rows + added)), "doc_id")
+    assert [row for row in kept if row != (999,)] == [row[:1] for row in CLEAN]
+
+
+def test_a_small_language_keeps_its_reference_however_large_another_grows(spark):
+    small = documents_of(spark, [(no, prose(no, 300, "de"), "de") for no in range(4)])
+    large = documents_of(spark, [(9, prose(9, 5000))]).withColumn("doc_id", F.explode(F.sequence(F.lit(9), F.lit(400))))
+    (alone,) = records(language_references(small))
+    assert alone in records(language_references(small.union(large).repartition(5)))
+
+
+def test_references_have_the_common_words_can_be_split_among_passes_and_may_be_missing(spark):
+    references = language_references(documents_of(spark, CLEAN))
+    german, english = sorted(references.collect())
     assert set(COMMON_WORDS["de"]) <= set(german.words) and set(COMMON_WORDS["en"]) <= set(english.words)
     assert sum(english.word_shares) == pytest.approx(1) == sum(english.character_shares)
+    documents = documents_of(spark, [*CLEAN, *odd_rows()])
+    whole, split = (quality_report(documents, references=references, bytes_per_pass=size) for size in (10**6, 500))
+    assert picked(whole, *whole.columns) == picked(split, *whole.columns)
     report = quality_report(documents_of(spark, [(1, prose(1, 19)), (2, prose(2, 20))]))
     assert picked(report, "doc_id", "kept", "word_distance") == [(1, False, None), (2, True, None)]
