@@ -57,10 +57,14 @@ def _can_be_cut(definition: dict) -> bool:
 
 
 class Encoder:
-    """One task's tokenizer, and the ids of the chunks that the task has seen."""
+    """One task's tokenizer, and the ids of the chunks that the task has seen.
 
-    def __init__(self, vocabulary: Vocabulary, end_id: int):
+    With ``special_as_text``, the spelling of a special token is encoded like any other text.
+    """
+
+    def __init__(self, vocabulary: Vocabulary, end_id: int, special_as_text: bool = False):
         self._tokenizer = Tokenizer.from_str(vocabulary.definition.value)
+        self._tokenizer.encode_special_tokens = special_as_text
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._encode = self._by_chunks if vocabulary.in_chunks else self._one_by_one

@@ -19,7 +19,7 @@ from dataclasses import asdict, dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erari.filesystem import Folder
@@ -32,6 +32,9 @@ from erari.workspace import staged, staged_with_metrics
 
 MANIFEST = "manifest.json"
 
+_STARTED = "_STARTED"
+# Hadoop's names for stores that Arrow knows by another.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _FEISTEL_STEPS = 6
 _ORDER_BITS = 31
 _STREAM = "block int, doc_id bigint, start bigint, length bigint, ids binary"
@@ -53,7 +56,7 @@ class Layout:
 
 @dataclass(frozen=True)
 class ShardSet:
-    """The finished shards in ``folder``, an address that ``pyarrow.fs`` understands."""
+    """The finished shards in ``folder``, the address of a store that ``pyarrow.fs`` can reach."""
 
     folder: str
     layout: Layout
@@ -62,7 +65,7 @@ class ShardSet:
 
     @classmethod
     def open(cls, folder: str) -> "ShardSet":
-        storage, path = pyarrow.fs.FileSystem.from_uri(folder)
+        storage, path = _storage(folder)
         with storage.open_input_stream(f"{path}/{MANIFEST}") as manifest:
             saved = json.loads(manifest.read())
         return cls(folder, Layout(**saved["layout"]), saved["dtype"], saved["tokens"])
@@ -81,7 +84,7 @@ class ShardSet:
 
     def read(self, from_slot: int = 0) -> Iterator[np.ndarray]:
         """The sequences in training order, from any slot on."""
-        storage, path = pyarrow.fs.FileSystem.from_uri(self.folder)
+        storage, path = _storage(self.folder)
         first, skipped = divmod(from_slot, self.layout.sequences_per_shard)
         for shard in range(first, self.files):
             with storage.open_input_file(f"{path}/{_file_name(shard)}") as file:
@@ -108,13 +111,16 @@ def write_shards(
     A task tokenizes about ``block_bytes`` of text. The shards are written in some ``passes`` over
     the stream, so that only that share of the ids lies in shuffle files at any time.
 
-    Null text is empty and adds just the end id. Every row is a document, whatever its id, and other
-    columns are ignored. An empty table gives a manifest and no shards.
+    Null text is empty and adds just the end id. A text is tokenized whole, however long, and the
+    spelling of a special token in it is plain text, so that none can forge the end of a document.
+    Every row is a document, whatever its id, and other columns are ignored. An empty table gives a
+    manifest and no shards.
     """
     spark = documents.sparkSession
     target = Folder(spark, folder)
     if target.has(MANIFEST):
         raise FileExistsError(f"{folder} already holds a finished set of shards.")
+    _probe(spark, target)
     dtype = "<u2" if max(vocabulary.size - 1, layout.end_id) < 2**16 else "<u4"
     limit_arrow_batches(spark)
     with releasing_shuffles(spark):
@@ -167,7 +173,7 @@ def _token_stream(
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, before = arrays.sorted_by(pa.Table.from_batches(batches), "order", "doc_id", "text_key"), 0
-        for rows, ids, counts in Encoder(vocabulary, layout.end_id).documents(block):
+        for rows, ids, counts in Encoder(vocabulary, layout.end_id, special_as_text=True).documents(block):
             offsets = arrays.offsets_of(counts)
             packed = arrays.binary_rows(ids.astype(dtype), offsets).cast(pa.binary())
             columns = {"start": before + offsets[:-1], "length": counts, "ids": packed}
@@ -234,13 +240,31 @@ def _written(fragments: DataFrame, shards: ShardSet, tasks: int) -> DataFrame:
     return by_shard(fragments, tasks).applyInArrow(write, _INDEX)
 
 
+def _storage(folder: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    scheme, colon, rest = folder.partition(":")
+    return pyarrow.fs.FileSystem.from_uri(_ARROW_SCHEMES.get(scheme, scheme) + colon + rest)
+
+
+def _probe(spark: SparkSession, target: Folder) -> None:
+    """Have a task write a marker, so that a store that it cannot write to fails before any text is read."""
+    address = target.address()
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _write_whole(address, _STARTED, b"")
+        yield from batches
+
+    spark.range(0, 1, numPartitions=1).mapInArrow(mark, "id bigint").collect()
+    if not target.has(_STARTED):
+        raise OSError(f"{address} is not the same folder for the executors.")
+
+
 def _file_name(shard: int) -> str:
     return f"shard-{shard:08d}.bin"
 
 
 def _write_whole(folder: str, name: str, content: bytes) -> None:
     """Write a file under a name of its own and then rename it, so that no attempt leaves half a file."""
-    storage, path = pyarrow.fs.FileSystem.from_uri(folder)
+    storage, path = _storage(folder)
     storage.create_dir(path)
     draft = f"{path}/.{name}.{uuid.uuid4().hex}"
     with storage.open_output_stream(draft) as file:

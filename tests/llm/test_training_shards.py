@@ -1,17 +1,21 @@
+import hashlib
 import zlib
 from collections import Counter
 from dataclasses import replace
+from itertools import batched, groupby
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
+import xxhash
 from hypothesis import given
 from hypothesis import strategies as st
 
-from erari.llm import training_shards
+from erari.llm import queries, training_shards
 from erari.llm.training_shards import Layout, ShardSet, permuted, write_shards
-from tests.comparing import records
-from tests.llm.corpora import documents_of, odd_rows
+from tests.comparing import picked, records
+from tests.llm.corpora import documents_of, odd_rows, stored_rows
 
 END = 50256
 LAYOUT = Layout(END, key="first run", sequence_length=100, sequences_per_shard=250)
@@ -21,6 +25,63 @@ def shard_files(folder: Path) -> dict[str, bytes]:
     return {path.name: path.read_bytes() for path in folder.glob("shard-*.bin")}
 
 
+def plain_slot(number: int, count: int, key: str) -> int:
+    def mixed(value: int) -> int:
+        value = (value ^ value >> 30) * 0xBF58476D1CE4E5B9 % 2**64
+        value = (value ^ value >> 27) * 0x94D049BB133111EB % 2**64
+        return value ^ value >> 31
+
+    side = next(2**bits for bits in range(1, 33) if 4**bits >= count)
+    left, right = divmod(number, side)
+    for step_key in batched(hashlib.blake2b(key.encode(), digest_size=48).digest(), 8):
+        left, right = right, left ^ mixed(right ^ int.from_bytes(step_key, "little")) % side
+    image = left * side + right
+    return image if image < count else plain_slot(image, count, key)
+
+
+def plain_place(doc_id: int, text: str) -> tuple[int, int]:
+    """Spark's ``xxhash64`` starts from the seed 42, and seeds each value's hash with the one before."""
+    place = xxhash.xxh64_intdigest(b"", 42)
+    for value in (doc_id, xxhash.xxh64_intdigest(text.encode(), 42)):
+        place = xxhash.xxh64_intdigest(value.to_bytes(8, "little"), place)
+    return place >> 33, doc_id
+
+
+def test_the_query_writes_the_files_and_index_of_a_plain_version(spark, sample, plain_ids, tmp_path, monkeypatch):
+    documents = sorted(stored_rows(sample, "documents", "doc_id", "text"), key=lambda row: plain_place(*row))
+    sequences = list(batched(((doc_id, id_) for doc_id, text in documents for id_ in [*plain_ids(text), END]), 2048))
+    expected, by_slot = [], {}
+    for no, sequence in enumerate(sequences):
+        (owners, ids), slot = zip(*sequence), plain_slot(no, len(sequences), "")
+        by_slot[slot] = np.array([*ids, *[END] * (2048 - len(ids))], "<u2").tobytes()
+        doc_ids = [doc_id for doc_id, _ in groupby(owners)]
+        expected.append((slot, 0, 4096 * slot, no, len(ids), zlib.crc32(by_slot[slot]), doc_ids))
+    monkeypatch.setattr(queries, "scratch_folder", lambda _: str(tmp_path))
+    index = queries.training_order(spark, sample)
+    assert picked(index, *index.columns) == sorted(expected)
+    assert shard_files(tmp_path) == {"shard-00000000.bin": b"".join(map(by_slot.get, sorted(by_slot)))}
+
+
+def test_a_text_cannot_forge_the_end_of_a_document(spark, vocabulary, tmp_path):
+    documents = documents_of(spark, [(1, "one <|endoftext|> two"), (2, "<|endoftext|>")])
+    (row,) = records(write_shards(documents, str(tmp_path), vocabulary, LAYOUT))
+    (ids,) = ShardSet.open(tmp_path.as_uri()).read()
+    assert row["n_tokens"] > 15 and ids[: row["n_tokens"]].tolist().count(END) == 2
+
+
+def test_an_address_of_hadoop_is_translated_for_arrow(monkeypatch):
+    monkeypatch.setattr(training_shards.pyarrow.fs, "FileSystem", SimpleNamespace(from_uri={}.__getitem__))
+    with pytest.raises(KeyError, match="s3://bucket/run:1"):
+        ShardSet.open("s3a://bucket/run:1")
+
+
+def test_a_target_that_cannot_be_written_fails_before_any_text_is_read(spark, vocabulary, tmp_path):
+    (tmp_path / "file").touch()
+    unreadable = spark.range(1).selectExpr("id AS doc_id", "string(raise_error('text was read')) AS text")
+    with pytest.raises(Exception, match="Cannot create directory"):
+        write_shards(unreadable, str(tmp_path / "file" / "shards"), vocabulary, LAYOUT)
+
+
 @given(st.integers(1, 3000), st.text(max_size=5))
 def test_every_sequence_gets_a_slot_of_its_own(count, key):
     assert sorted(permuted(np.arange(count), count, key)) == list(range(count))
