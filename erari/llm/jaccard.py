@@ -16,7 +16,6 @@ A task returns only enough links to connect what it found, so no group is expand
 
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +32,9 @@ from erari.operators.reshape import as_lookup, union_all
 from erari.workspace import staged, staged_with_metrics
 
 _BLOCK = ["label", "part"]
-_COLUMNS_PER_SLAB = 2048
+# A column that adds to more overlaps of a tile than this is cheaper to multiply as part of a dense slab.
+_MOST_SPARSE_PAIRS = 1024
+_PAIRS_PER_STEP, _COLUMNS_PER_SLAB = 1 << 21, 2048
 # A component of this many rows gets blocks of its own, which its members then need not visit.
 _OWN_BLOCKS = 32
 
@@ -66,7 +67,8 @@ def similarity_classes(documents: DataFrame, join: JaccardJoin = JaccardJoin())
 
     Only A to Z are lower-cased. A text with fewer words than an n-gram has one shingle, and a null
     or blank one has none and links to nothing. Every row is a document, also if it repeats another
-    or its id is null; a null id names a class only if it has no other. Other columns are ignored.
+    or its id is null; a null id names a class only if it has no other. A text counts whole, however
+    long. Other columns are ignored, and an empty table gives no rows.
     """
     with releasing_shuffles(documents.sparkSession):
         sets = _sets(documents, join)
@@ -201,6 +203,7 @@ def _visits(entries: DataFrame, placed: DataFrame, join: JaccardJoin) -> DataFra
     """Each row with the blocks that may hold a partner that is no larger and in another component.
 
     Components and blocks are matched before rows are, so a column costs little once its rows are connected.
+    Of two rows of equal size only the one in the later block visits the other.
     """
     above, below = join.ratio
     entries = entries.join(placed.drop("size"), "row").withColumn("largest_partner", F.least("largest_partner", "size"))
@@ -227,7 +230,9 @@ def _visits(entries: DataFrame, placed: DataFrame, join: JaccardJoin) -> DataFra
         .filter(sizes_fit & ~F.col("only_component").eqNullSafe(F.col("component")))
         .select("column", "component", *_BLOCK, "smallest_host", "largest_host")
     )
-    matches = entries.drop(*_BLOCK).join(as_lookup(wanted), ["column", "component"]).filter(sizes_fit)
+    is_due = (F.col("smallest_host") < F.col("size")) | (F.col("home") >= F.struct(*_BLOCK))
+    visitors = entries.withColumn("home", F.struct(*_BLOCK)).drop(*_BLOCK)
+    matches = visitors.join(as_lookup(wanted), ["column", "component"]).filter(sizes_fit & is_due)
     return matches.select("row", "size", *_BLOCK).distinct()
 
 
@@ -254,18 +259,31 @@ def _block_links(tiles: DataFrame, matrix: DataFrame, join: JaccardJoin) -> Data
 
 
 def _overlaps(rows: pa.ListArray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The product of two selections of sparse rows, accumulated over slabs of the columns that two or more share."""
-    columns = rows.flatten().to_numpy()
-    order = np.argsort(columns)
-    heads = arrays.run_heads(columns[order])
-    shared = ~(heads & np.append(heads[1:], True))
-    row_of = arrays.row_numbers(rows.value_lengths().to_numpy())[order[shared]]
-    slab_of, column_of = np.divmod(np.cumsum(heads[shared]) - 1, _COLUMNS_PER_SLAB)
-    overlaps = np.zeros((len(left), len(right)), np.int64)
-    for start, end in pairwise([*np.flatnonzero(arrays.run_heads(slab_of)), len(slab_of)]):
-        slab = np.zeros((len(rows), column_of[end - 1] + 1), np.float32)
-        slab[row_of[start:end], column_of[start:end]] = 1
-        overlaps += (slab[left] @ slab[right].T).astype(np.int32)
+    """The product of two selections of sparse rows: each column adds one for each pair of its entries."""
+    numbered = rows.flatten().dictionary_encode()
+    columns, lengths = numbered.indices.to_numpy(), rows.value_lengths().to_numpy()
+
+    def by_column(chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        own = columns[arrays.ranges(arrays.offsets_of(lengths)[chosen], lengths[chosen])]
+        counts = np.bincount(own, minlength=len(numbered.dictionary))
+        return arrays.row_numbers(lengths[chosen])[np.argsort(own)], arrays.offsets_of(counts), counts
+
+    def slab(row_of: np.ndarray, starts: np.ndarray, counts: np.ndarray, some: np.ndarray) -> np.ndarray:
+        cells = np.zeros((len(some), row_of.max() + 1), np.float32)
+        cells[arrays.row_numbers(counts[some]), row_of[arrays.ranges(starts[some], counts[some])]] = 1
+        return cells
+
+    lefts, rights = by_column(left), by_column(right)
+    (left_rows, left_starts, left_counts), (right_rows, right_starts, right_counts) = lefts, rights
+    pairs, overlaps = left_counts * right_counts, np.zeros((len(left), len(right)), np.int64)
+    sparse, dense = np.flatnonzero(pairs <= _MOST_SPARSE_PAIRS), np.flatnonzero(pairs > _MOST_SPARSE_PAIRS)
+    for some in (sparse[step] for step in arrays.batches_of(pairs[sparse], _PAIRS_PER_STEP)):
+        column_of = np.repeat(some, left_counts[some])
+        cells = np.repeat(left_rows[arrays.ranges(left_starts[some], left_counts[some])], right_counts[column_of])
+        cells = cells * len(right) + right_rows[arrays.ranges(right_starts[column_of], right_counts[column_of])]
+        overlaps += np.bincount(cells, minlength=overlaps.size).reshape(overlaps.shape)
+    for some in (dense[start : start + _COLUMNS_PER_SLAB] for start in range(0, len(dense), _COLUMNS_PER_SLAB)):
+        overlaps += (slab(*lefts, some).T @ slab(*rights, some)).astype(np.int32)
     return overlaps
 
 

@@ -3,9 +3,11 @@ from fractions import Fraction
 from itertools import combinations
 
 import duckdb
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from erari.llm import queries, sql
+from erari.llm import jaccard, queries, shards, sql
 from erari.llm.jaccard import JaccardJoin, similarity_classes
 from tests.comparing import assert_same_rows, picked, records
 from tests.llm.corpora import documents_of, edited, odd_rows, prose
@@ -57,3 +59,22 @@ def test_a_pair_right_at_the_threshold_links_and_only_ascii_is_lower_cased(spark
     documents = documents_of(spark, enumerate(map(" ".join, texts)))
     result = similarity_classes(documents, JaccardJoin(4, 0.85))
     assert [row[1] for row in picked(result, "doc_id", "component_id")] == [0, 0, 2, 3, 4, 4, 6, 7]
+
+
+def test_sparse_and_dense_columns_add_up_to_the_overlaps(monkeypatch):
+    monkeypatch.setattr(jaccard, "_PAIRS_PER_STEP", 5000)
+    chance = random.Random(0)
+    sets = [{0} | {column for column in range(1, 300) if chance.random() < 9 / column} for _ in range(150)]
+    left, right = np.arange(100), np.arange(60, 150)
+    found = jaccard._overlaps(pa.array(map(list, sets), pa.list_(pa.int64())), left, right)
+    assert found.tolist() == [[len(sets[one] & sets[other]) for other in right] for one in left]
+
+
+def test_equally_long_fillings_of_a_template_lose_no_link_among_many_blocks_and_through_relays(spark, monkeypatch):
+    monkeypatch.setattr(shards, "_MOST_SHARDS_WITHOUT_RELAYS", 1)
+    chance, join = random.Random(0), JaccardJoin(4, 0.85, block_rows=16)
+    fillings = ([f"w{at}-{chance.randrange(3) * (at % 10 == 5)}" for at in range(70)] for _ in range(200))
+    rows = list(enumerate(map(" ".join, fillings)))
+    expected = plain_classes(rows, join)
+    assert 20 < len({row["component_id"] for row in expected}) < 150
+    assert picked(similarity_classes(documents_of(spark, rows), join), *COLUMNS) == picked(expected, *COLUMNS)
