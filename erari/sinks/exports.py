@@ -129,8 +129,8 @@ class StoredExport:
 
         manifest, schema = self.manifest(), f"value string, {self.folders.toDDL()}, generation int"
         generations = [f"{self.path}/generation={no}" for no in self._generations_in_force(manifest)]
-        reader = self.spark.read.schema(schema).options(basePath=self.path, wholetext=whole_files)
-        texts = reader.text(generations) if generations else self.spark.createDataFrame([], schema)
+        reader = self.spark.read.schema(schema).format("text").options(basePath=self.path, wholetext=whole_files)
+        texts = reader.load(generations) if generations else self.spark.createDataFrame([], schema)
         in_force = texts.select("*", folder_name()).join(manifest.select(folder_name()), "folder", "left_semi")
         return in_force.select(*self.folders.names, "value")
 
