@@ -102,7 +102,7 @@ def thousands_effects(rows: DataFrame) -> DataFrame:
     def amounts(version: DataFrame, name: str) -> DataFrame:
         each_phase = one_row_each({"phase": F.when(F.col(f"is_{it}"), it), "amount": F.col(it)} for it in PHASES)
         unpivoted = with_phases(version).select(*BUDGET_FILE, "kind", "chapter", each_phase)
-        return unpivoted.dropna(subset=["phase"]).withColumn("version", F.lit(name))
+        return unpivoted.dropna(subset=["phase", "chapter"]).withColumn("version", F.lit(name))
 
     def total(name: str) -> Column:
         return wide_sum("amount", where=F.col("version") == name)
