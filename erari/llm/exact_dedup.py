@@ -12,10 +12,10 @@ are tables on shared storage.
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from erari.llm.frames import chosen_documents, releasing_shuffles, text_key, text_or_empty
+from erari.llm.frames import releasing_shuffles, text_key, text_or_empty, wrapped
 from erari.operators.reshape import as_lookup
 from erari.session import shuffle_partitions
 from erari.workspace import staged, staged_with_metrics
@@ -45,7 +45,8 @@ def exact_copies(documents: DataFrame, task_bytes: int = 64 << 20, key: Column |
 
     Returns ``doc_id``, ``keep_id`` (the group's largest id), ``group_size``, ``kept``, ``text_sha256``
     and ``text_key``. Null text counts as empty, and a null id is smaller than any other. Repeated
-    rows all count, and exactly one row of a group is kept. Other columns are ignored.
+    rows all count, and exactly one row of a group is kept. Texts compare whole, however long. Other
+    columns are ignored, and an empty table gives no rows.
 
     A task gets about ``task_bytes`` of text. ``key`` may replace the hash by any non-null bigint
     function of ``text``; the result does not depend on it.
@@ -70,9 +71,25 @@ def exact_copies(documents: DataFrame, task_bytes: int = 64 << 20, key: Column |
     )
 
 
-def without_exact_copies(documents: DataFrame) -> DataFrame:
-    """The rows that :func:`exact_copies` keeps, with all their columns."""
-    return chosen_documents(documents, exact_copies(documents).filter("kept"))
+def without_exact_copies(documents: DataFrame, task_bytes: int = 64 << 20) -> DataFrame:
+    """The rows that :func:`exact_copies` keeps, with all their columns, which decide among rows of one id and text.
+
+    A row travels to its owner with its text, so it is shuffled once; only the heads of overflow pages meet again.
+    """
+
+    def heads(rows: DataFrame, *place: str) -> DataFrame:
+        chain = Window.partitionBy(*place, "key").orderBy("text", F.desc("doc_id"), F.to_json("rest"))
+        return rows.withColumn("is_head", _is_head(chain)).filter("is_head")
+
+    # The rest of a row has an empty text, or a null one if that is what it had.
+    rest = F.col("row").withField("text", F.substring("row.text", 1, 0))
+    entries = wrapped(documents).select("row.doc_id", text_or_empty("row.text").alias("text"), rest.alias("rest"))
+    entries = entries.withColumn("key", text_key())
+    with releasing_shuffles(documents.sparkSession):
+        of_pages = heads(_dealt_to_owners(entries, build_directory(entries, task_bytes)), "owner", "page")
+    overflowing = F.col("pages") > 1
+    kept = of_pages.filter(~overflowing).union(heads(of_pages.filter(overflowing)))
+    return kept.select(F.col("rest").withField("text", F.concat("rest.text", "text")).alias("row")).select("row.*")
 
 
 def build_directory(entries: DataFrame, task_bytes: int) -> Directory:
@@ -134,12 +151,16 @@ def _dealt_to_owners(entries: DataFrame, directory: Directory) -> DataFrame:
     )
 
 
+def _is_head(chain: WindowSpec) -> Column:
+    return ~F.lag("text").over(chain).eqNullSafe(F.col("text"))
+
+
 def _chained(entries: DataFrame) -> DataFrame:
     """The index. ``link`` numbers the different texts of a key on a page, and one row of each is its head."""
     chain = Window.partitionBy("owner", "key", "page").orderBy("text", F.desc("doc_id"))
     copies = Window.partitionBy("owner", "key", "page", "link")
     return (
-        entries.withColumn("is_head", ~F.lag("text").over(chain).eqNullSafe(F.col("text")))
+        entries.withColumn("is_head", _is_head(chain))
         .withColumn("link", F.count_if("is_head").over(chain.rowsBetween(Window.unboundedPreceding, 0)))
         .withColumns(
             {

@@ -3,10 +3,10 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erari.operators.reshape import as_lookup
+from erari.workspace import staged_with_metrics
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -26,21 +26,26 @@ def wrapped(rows: DataFrame) -> DataFrame:
     return rows.select(F.struct("*").alias("row"))
 
 
-def chosen_documents(documents: DataFrame, chosen: DataFrame) -> DataFrame:
-    """One whole row of ``documents`` for each ``(doc_id, text_key)`` of ``chosen``; null ids match too.
+def kept_documents(documents: DataFrame, decisions: DataFrame) -> DataFrame:
+    """The whole rows of ``documents`` that ``decisions``, a row of ``(doc_id, text_key, kept)`` for each, keeps.
 
-    Among rows of one id and text, the other columns decide, so that reruns agree.
+    Only the keys that lose a row are joined, so the texts stay in place while those are few, and
+    are otherwise shuffled once. If some rows of one id and text go and one stays, the other columns
+    decide which, so that reruns agree. Null ids match too.
     """
-    keys = as_lookup(chosen.select(F.struct("doc_id", "text_key").alias("key")))
-    other_columns = F.to_json(F.col("row").dropFields("text"))
-    return (
-        wrapped(documents)
-        .withColumn("key", F.struct("row.doc_id", text_key("row.text").alias("text_key")))
-        .join(keys, "key", "left_semi")
-        .withColumn("turn", F.row_number().over(Window.partitionBy("key").orderBy(other_columns)))
-        .filter(F.col("turn") == 1)
-        .select("row.*")
+    stays = F.col("staying") > 0
+    losing, counts = staged_with_metrics(
+        decisions.groupBy(F.struct("doc_id", "text_key").alias("key"))
+        .agg(F.count_if("kept").alias("staying"), F.count("*").alias("rows"))
+        .filter(F.col("staying") < F.col("rows")),
+        repeated=F.count_if(stays),
     )
+    keyed = wrapped(documents).withColumn("key", F.struct("row.doc_id", text_key("row.text").alias("text_key")))
+    kept = keyed.join(losing, "key", "left_anti").select("row")
+    if counts["repeated"]:
+        first = F.min_by("row", F.to_json(F.col("row").dropFields("text"))).alias("row")
+        kept = kept.union(keyed.join(losing.filter(stays), "key", "left_semi").groupBy("key").agg(first).select("row"))
+    return kept.select("row.*")
 
 
 def limit_arrow_batches(spark: SparkSession) -> None:

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erari.llm import arrays
-from erari.llm.frames import chosen_documents, releasing_shuffles, text_key
+from erari.llm.frames import kept_documents, releasing_shuffles, text_key
 from erari.llm.shards import by_shard, census_counts, shard_count, take_census, with_shard
 from erari.llm.words import shingle_sets
 from erari.operators.components import smallest_connected
@@ -92,7 +92,7 @@ def similarity_classes(documents: DataFrame, join: JaccardJoin = JaccardJoin())
 
 def without_near_copies(documents: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
     """The rows that :func:`similarity_classes` keeps, with all their columns."""
-    return chosen_documents(documents, similarity_classes(documents, join).filter("kept"))
+    return kept_documents(documents, similarity_classes(documents, join))
 
 
 def _sets(documents: DataFrame, join: JaccardJoin) -> DataFrame:

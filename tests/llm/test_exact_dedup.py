@@ -55,6 +55,14 @@ def test_kept_rows_come_whole_and_once(spark):
     assert picked(kept, "doc_id") == [row[:1] for row in plain_copies(odd_rows()) if row[3]]
 
 
+def test_kept_rows_are_unchanged_and_their_texts_are_dealt_to_owners_once(spark):
+    rows = [(no, prose(no if no % 3 else 0, 30), "en", f"source {no}") for no in range(300)] + [(300, None, None, "a")]
+    kept = without_exact_copies(documents_of(spark, [*rows, (299, rows[299][1], "en", "z"), (0, "")]))
+    assert sorted(tuple(row[:4]) for row in kept.collect()) == [row for row in rows if row[0] % 3 or row[0] >= 297]
+    final_plan = kept._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert final_plan.count("- Exchange shufflepartitionidpassthrough") == 1
+
+
 def test_no_python_runs_on_the_executors(spark):
     plan = exact_copies(documents_of(spark, []))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Arrow" not in plan
