@@ -19,10 +19,11 @@ from dataclasses import asdict, dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erari.filesystem import Folder
+from erari.functions.binding import once
 from erari.llm import arrays
 from erari.llm.frames import limit_arrow_batches, releasing_shuffles, text_key
 from erari.llm.shards import by_shard, shard_count
@@ -135,7 +136,7 @@ def write_shards(
         placed = placed.withColumn("start", F.col("start") + F.col("tokens_below"))
         index_name, per_pass = f"index-{uuid.uuid4().hex}", max(1, math.ceil(shards.files / passes))
         for first in range(0, max(shards.files, 1), per_pass):
-            fragments = _fragments(placed, shards).filter(F.col("shard").between(first, first + per_pass - 1))
+            fragments = _fragments(placed, shards, range(first, first + per_pass))
             _written(fragments, shards, per_pass).write.mode("append").parquet(f"{folder}/{index_name}")
     manifest = {"layout": asdict(layout), "dtype": dtype, "tokens": shards.tokens, "index": index_name}
     _write_whole(shards.folder, MANIFEST, json.dumps(manifest, indent=2).encode())
@@ -184,32 +185,33 @@ def _token_stream(
     return by_shard(ordered, blocks).applyInArrow(tokenize, _STREAM)
 
 
-def _fragments(stream: DataFrame, shards: ShardSet) -> DataFrame:
-    """Documents cut where sequences end. A fragment has its sequence's ``slot`` and ``shard``, and its ``offset``."""
-    length, width = shards.layout.sequence_length, np.dtype(shards.dtype).itemsize
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            starts = batch["start"].to_numpy()
-            ends = starts + batch["length"].to_numpy()
-            counts = (ends - 1) // length - starts // length + 1
-            row, sequences = arrays.row_numbers(counts), arrays.ranges(starts // length, counts)
-            offsets = np.maximum(starts[row] - sequences * length, 0)
-            lengths = np.minimum(ends[row] - sequences * length, length) - offsets
-            slots = permuted(sequences, shards.sequences, shards.layout.key)
-            ids = arrays.binary_rows(arrays.flat_bytes(batch["ids"])[0], width * arrays.offsets_of(lengths))
-            yield pa.record_batch(
-                {
-                    "shard": (slots // shards.layout.sequences_per_shard).astype(np.int32),
-                    "slot": slots,
-                    "sequence": sequences,
-                    "offset": offsets,
-                    "doc_id": batch["doc_id"].take(row),
-                    "ids": ids.cast(pa.binary()),
-                }
-            )
-
-    return stream.mapInArrow(cut, "shard int, slot bigint, sequence bigint, offset bigint, doc_id bigint, ids binary")
+def _fragments(stream: DataFrame, shards: ShardSet, files: range) -> DataFrame:
+    """The parts of documents that go into some ``files``, each with its ``slot``, ``shard`` and ``offset``.
+
+    Python sees only where a document lies in the stream, and answers with slots. Spark cuts the ids.
+    """
+    layout, width = shards.layout, np.dtype(shards.dtype).itemsize
+
+    @F.arrow_udf("array<struct<shard: int, slot: bigint, sequence: bigint>>")
+    def places(starts: pa.Array, ends: pa.Array) -> pa.Array:
+        firsts = starts.to_numpy() // layout.sequence_length
+        counts = (ends.to_numpy() - 1) // layout.sequence_length - firsts + 1
+        sequences = arrays.ranges(firsts, counts)
+        slots = permuted(sequences, shards.sequences, layout.key)
+        file_of = (slots // layout.sequences_per_shard).astype(np.int32)
+        is_due = (file_of >= files.start) & (file_of < files.stop)
+        due = pa.record_batch({"shard": file_of, "slot": slots, "sequence": sequences}).filter(is_due)
+        return pa.ListArray.from_arrays(arrays.offsets_of(is_due)[arrays.offsets_of(counts)], due.to_struct_array())
+
+    def fragment(ids: Column, place: Column) -> Column:
+        lead = F.col("start") - place.sequence * layout.sequence_length
+        first, end = F.greatest(-lead, F.lit(0)), F.least(layout.sequence_length - lead, F.col("length"))
+        own_ids = F.substring(ids, (width * first + 1).cast("int"), (width * (end - first)).cast("int"))
+        return place.withField("offset", lead + first).withField("ids", own_ids)
+
+    cut = once(F.col("ids"), lambda ids: F.transform("places", lambda place: fragment(ids, place)))
+    located = stream.withColumn("places", places("start", F.col("start") + F.col("length")))
+    return located.select("doc_id", F.inline(cut))
 
 
 def _written(fragments: DataFrame, shards: ShardSet, tasks: int) -> DataFrame:

@@ -125,6 +125,23 @@ def test_a_stopped_run_is_repeated_to_the_same_files_in_any_partitioning(spark,
         write_shards(documents, str(tmp_path / "once"), vocabulary, LAYOUT)
 
 
+def test_a_pass_cuts_only_its_own_fragments_and_hands_python_no_ids(spark):
+    shards = ShardSet("", Layout(END, sequence_length=4, sequences_per_shard=2), "<u2", tokens=23)
+    bounds = [(0, 1), (1, 4), (4, 21), (21, 23)]
+    rows = [(start, start, end - start, np.arange(start, end, dtype="<u2").tobytes()) for start, end in bounds]
+    stream = spark.createDataFrame(rows, "doc_id bigint, start bigint, length bigint, ids binary")
+    places = []
+    for files in (range(0, 1), range(1, 3)):
+        fragments = training_shards._fragments(stream, shards, files)
+        for row in records(fragments):
+            assert row["shard"] in files and row["slot"] == plain_slot(row["sequence"], 6, "")
+            places += enumerate(np.frombuffer(row["ids"], "<u2").tolist(), 4 * row["sequence"] + row["offset"])
+    assert sorted(places) == [(no, no) for no in range(23)]
+    plan = fragments._jdf.queryExecution().optimizedPlan().toString()
+    (in_python,) = (line for line in plan.splitlines() if "Arrow" in line)
+    assert "ids#" not in in_python
+
+
 def test_ids_take_four_bytes_if_two_do_not_do(spark, vocabulary, tmp_path):
     write_shards(documents_of(spark, [(1, None)]), str(tmp_path), vocabulary, Layout(70_000, sequence_length=2))
     assert [ids.tolist() for ids in ShardSet.open(tmp_path.as_uri()).read()] == [[70_000, 70_000]]
