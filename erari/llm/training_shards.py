@@ -26,8 +26,9 @@ from erari.filesystem import Folder
 from erari.functions.binding import once
 from erari.llm import arrays
 from erari.llm.frames import limit_arrow_batches, releasing_shuffles, text_key
+from erari.llm.ranked_bpe import worker_encoder
 from erari.llm.shards import by_shard, shard_count
-from erari.llm.tokens import Encoder, Vocabulary
+from erari.llm.tokens import Vocabulary
 from erari.operators.ordered import id_range, with_running_totals
 from erari.workspace import staged, staged_with_metrics
 
@@ -169,12 +170,12 @@ def _token_stream(
     texts = documents.select(
         F.col("doc_id").cast("bigint"), text_key().alias("text_key"), F.make_valid_utf8("text").alias("text")
     )
-    blocks = shard_count(texts, block_bytes)
+    blocks, encoder = shard_count(texts, block_bytes), worker_encoder(texts.sparkSession, vocabulary, layout.end_id)
     order = F.shiftrightunsigned(F.xxhash64(F.lit(layout.key), "doc_id", "text_key"), 64 - _ORDER_BITS)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, before = arrays.sorted_by(pa.Table.from_batches(batches), "order", "doc_id", "text_key"), 0
-        for rows, ids, counts in Encoder(vocabulary, layout.end_id, special_as_text=True).documents(block):
+        for rows, ids, counts in encoder().documents(block):
             offsets = arrays.offsets_of(counts)
             packed = arrays.binary_rows(ids.astype(dtype), offsets).cast(pa.binary())
             columns = {"start": before + offsets[:-1], "length": counts, "ids": packed}
