@@ -1,6 +1,6 @@
 """DataFrame steps that the corpus operators share."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -54,6 +54,22 @@ def limit_arrow_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES, "8m")
 
 
+def once_per_worker[T](spark: SparkSession, make: Callable[[], T]) -> Callable[[], T]:
+    """A function that gives a task the result of ``make``, which runs once in each Python worker.
+
+    The result is kept in the worker's copy of a broadcast, until that worker gets a task of another
+    stage. Use it for caches only: a lost worker starts afresh.
+    """
+    kept = spark.sparkContext.broadcast([])
+
+    def result() -> T:
+        if not kept.value:
+            kept.value.append(make())
+        return kept.value[0]
+
+    return result
+
+
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark drop a query's shuffle files when its table is written, not at some later garbage collection."""

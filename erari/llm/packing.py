@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from erari.llm import arrays
-from erari.llm.frames import limit_arrow_batches, text_key
+from erari.llm.frames import limit_arrow_batches, once_per_worker, text_key
 from erari.llm.ranking import with_position
 from erari.llm.shards import by_shard
 from erari.llm.tokens import Encoder, Vocabulary
@@ -35,11 +35,11 @@ def token_pieces(documents: DataFrame, vocabulary: Vocabulary, end_id: int, capa
     32-bit numbers). All pieces but a document's first are full. Null text is empty and gives one
     piece of one id. Every row is a document, whatever its id. Other columns are ignored.
     """
+    encoder = once_per_worker(documents.sparkSession, lambda: Encoder(vocabulary, end_id))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(vocabulary, end_id)
         for batch in batches:
-            for rows, ids, counts in encoder.documents(batch):
+            for rows, ids, counts in encoder().documents(batch):
                 pieces = -(-counts // capacity)
                 row, piece = arrays.row_numbers(pieces), arrays.ranges(0, pieces)
                 ends = counts[row] - (pieces[row] - 1 - piece) * capacity

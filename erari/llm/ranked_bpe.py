@@ -14,6 +14,7 @@ import tiktoken
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+from erari.llm.frames import once_per_worker
 from erari.llm.tokens import Encoder, Vocabulary
 
 # How a byte-level BPE splits a text into the pieces within which it merges.
@@ -64,20 +65,10 @@ def merges_by_rank(vocabulary: Vocabulary) -> bool:
 
 
 def worker_encoder(spark: SparkSession, vocabulary: Vocabulary, end_id: int) -> Callable[[], Encoder]:
-    """A function that gives a task the fastest encoder that reads special tokens as text.
-
-    It is made once in each Python worker, and kept in that worker's copy of a broadcast. So the
-    later tasks of a stage find the tokenizer loaded and the common chunks known.
-    """
-    by_rank, kept = merges_by_rank(vocabulary), spark.sparkContext.broadcast([])
-
-    def encoder() -> Encoder:
-        if not kept.value:
-            made = RankedEncoder(vocabulary, end_id) if by_rank else Encoder(vocabulary, end_id, special_as_text=True)
-            kept.value.append(made)
-        return kept.value[0]
-
-    return encoder
+    """A function that gives a task its worker's encoder: the fastest that reads special tokens as text."""
+    if merges_by_rank(vocabulary):
+        return once_per_worker(spark, lambda: RankedEncoder(vocabulary, end_id))
+    return once_per_worker(spark, lambda: Encoder(vocabulary, end_id, special_as_text=True))
 
 
 def _byte_of_letter() -> dict[int, int]:
