@@ -55,16 +55,17 @@ def exact_copies(documents: DataFrame, task_bytes: int = 64 << 20, key: Column |
     entries = entries.withColumn("key", text_key() if key is None else key)
     with releasing_shuffles(documents.sparkSession):
         index = staged(_chained(_dealt_to_owners(entries, build_directory(entries, task_bytes))))
-    overflowing = F.col("pages") > 1
+    overflowing, on_keep_page = F.col("pages") > 1, F.col("page") == F.col("keep_page")
     return (
         index.filter(~overflowing)
         .drop("text")
+        .withColumn("keep_page", F.col("page"))
         .unionByName(_merged_across_pages(index.filter(overflowing)))
         .select(
             "doc_id",
             "keep_id",
             "group_size",
-            (F.col("is_head") & F.col("doc_id").eqNullSafe(F.col("keep_id"))).alias("kept"),
+            (F.col("is_head") & on_keep_page & F.col("doc_id").eqNullSafe(F.col("keep_id"))).alias("kept"),
             "text_sha256",
             "text_key",
         )
@@ -138,14 +139,19 @@ def _doubled(slots: DataFrame) -> DataFrame:
 
 
 def _dealt_to_owners(entries: DataFrame, directory: Directory) -> DataFrame:
-    """Send each row to the task that owns its bucket's key range, or to one after it for an overflow page."""
+    """Send each row to the task that owns its bucket's key range, or to one after it for an overflow page.
+
+    The page follows from a row's id and the partition that it comes from, so copies with one id, or
+    none, are spread too. It does not depend on the order of rows, so a repeated task deals alike.
+    """
     slots = F.broadcast(directory.slots) if directory.depth <= _DEEPEST_BROADCAST else as_lookup(directory.slots)
     slots_of_bucket = F.pow(2, directory.depth - F.col("local_depth")).cast("bigint")
     range_start = (F.col("slot") - F.col("slot") % slots_of_bucket) / 2**directory.depth
     return (
-        entries.withColumn("slot", _slot(directory.depth))
+        entries.withColumns({"slot": _slot(directory.depth), "origin": F.spark_partition_id()})
         .join(slots, "slot")
-        .withColumn("page", F.pmod(F.xxhash64("doc_id"), F.col("pages")))
+        .withColumn("page", F.pmod(F.xxhash64("doc_id") % F.col("pages") + F.col("origin"), F.col("pages")))
+        .drop("origin")
         .withColumn("owner", ((F.floor(range_start * directory.tasks) + F.col("page")) % directory.tasks).cast("int"))
         .repartitionById(directory.tasks, "owner")
     )
@@ -175,9 +181,9 @@ def _chained(entries: DataFrame) -> DataFrame:
 
 
 def _merged_across_pages(index: DataFrame) -> DataFrame:
-    """Replace the figures of each page's copies by those of all pages."""
+    """Replace the figures of each page's copies by those of all pages, and name the ``keep_page`` of the kept row."""
     place, heads = ["key", "page", "link"], index.filter("is_head")
-    figures = F.max("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size")
-    groups = heads.groupBy("key", "text").agg(*figures)
-    of_place = heads.select(*place, "text").join(as_lookup(groups), ["key", "text"]).drop("text")
+    keeper = F.max(F.struct("keep_id", F.col("page").alias("keep_page"))).alias("keeper")
+    groups = as_lookup(heads.groupBy("key", "text").agg(keeper, F.sum("group_size").alias("group_size")))
+    of_place = heads.select(*place, "text").join(groups, ["key", "text"]).select(*place, "keeper.*", "group_size")
     return index.drop("keep_id", "group_size", "text").join(of_place, place)

@@ -5,7 +5,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from erari.llm import queries, sql
+from erari.llm import exact_dedup, queries, sql
 from erari.llm.exact_dedup import build_directory, exact_copies, without_exact_copies
 from tests.comparing import assert_same_rows, grouped, picked, records
 from tests.llm.corpora import documents_of, odd_rows, prose
@@ -48,6 +48,18 @@ def test_doubling_splits_only_overfull_buckets_and_copies_get_pages(spark):
     assert slots[100]["pages"] == 1
 
 
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_copies_under_one_id_are_spread_over_tasks_and_one_of_them_stays(spark, doc_id):
+    columns = F.lit(doc_id).cast("bigint").alias("doc_id"), F.lit("same").alias("text")
+    copies = spark.range(800, numPartitions=8).select(*columns)
+    entries = copies.withColumn("key", F.xxhash64("text"))
+    dealt = exact_dedup._dealt_to_owners(entries, build_directory(entries, task_bytes=1 << 20))
+    assert max(Counter(picked(dealt, "owner")).values()) <= 200
+    found = Counter(picked(exact_copies(copies), "keep_id", "group_size", "kept"))
+    assert found == {(doc_id, 800, True): 1, (doc_id, 800, False): 799}
+    assert picked(without_exact_copies(copies), "doc_id", "text") == [(doc_id, "same")]
+
+
 def test_kept_rows_come_whole_and_once(spark):
     documents = documents_of(spark, odd_rows())
     kept = without_exact_copies(documents)
