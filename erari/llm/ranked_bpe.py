@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from erari.llm.frames import once_per_worker
-from erari.llm.tokens import Encoder, Vocabulary
+from erari.llm.tokens import Encoder, Vocabulary, byte_of_letter
 
 # How a byte-level BPE splits a text into the pieces within which it merges.
 _PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -28,13 +28,14 @@ class RankedEncoder(Encoder):
 
     def __init__(self, vocabulary: Vocabulary, end_id: int):
         super().__init__(vocabulary, end_id, special_as_text=True)
-        byte_of, added = _byte_of_letter(), self._tokenizer.get_added_tokens_decoder()
+        byte_of, added = byte_of_letter(), self._tokenizer.get_added_tokens_decoder()
         ranks = {
             spelling.translate(byte_of).encode("latin-1"): id_
             for spelling, id_ in self._tokenizer.get_vocab().items()
             if id_ not in added
         }
         self._ranked = tiktoken.Encoding("ranked", pat_str=_PIECES, mergeable_ranks=ranks, special_tokens={})
+        self._of_plain_words = self._split
 
     def _one_by_one(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         ids = [self._ids_of(text.decode(errors="replace")) for text in texts.to_pylist()]
@@ -58,7 +59,7 @@ def merges_by_rank(vocabulary: Vocabulary) -> bool:
     return (
         all(token["special"] for token in added)
         and not definition["model"].get("ignore_merges")
-        and {ord(spelling) for spelling in ordinary if len(spelling) == 1} == _byte_of_letter().keys()
+        and {ord(spelling) for spelling in ordinary if len(spelling) == 1} == byte_of_letter().keys()
         and [spelling for spelling in ordinary if len(spelling) > 1] == merged
         and all(len(model.tokenize(spelling)) == 1 for spelling in merged)
     )
@@ -69,9 +70,3 @@ def worker_encoder(spark: SparkSession, vocabulary: Vocabulary, end_id: int) ->
     if merges_by_rank(vocabulary):
         return once_per_worker(spark, lambda: RankedEncoder(vocabulary, end_id))
     return once_per_worker(spark, lambda: Encoder(vocabulary, end_id, special_as_text=True))
-
-
-def _byte_of_letter() -> dict[int, int]:
-    """A token's spelling has visible Latin-1 bytes as they are, and the other bytes in order from U+0100 on."""
-    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    return dict(zip(visible, visible)) | dict(enumerate(sorted(set(range(0x100)) - set(visible)), 0x100))

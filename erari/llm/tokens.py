@@ -1,13 +1,15 @@
 """Token ids of whole texts, from a vocabulary file of the ``tokenizers`` library.
 
-A byte-level BPE never joins a word to the white space after it. So a text can be cut there into
-*chunks* whose ids simply follow one another, and a task needs the tokenizer only once for each
-distinct chunk. Tokenizers of other kinds are given the whole texts.
+A byte-level BPE never joins a word to the white space, point or comma after it. So a text can be cut
+there into *chunks* whose ids simply follow one another, and a task needs the tokenizer only once for
+each distinct chunk. Tokenizers of other kinds are given the whole texts.
 """
 
+import codecs
 import json
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -24,6 +26,10 @@ _SLICE_BYTES = 4 << 20
 _MOST_KNOWN_CHUNKS = 1 << 20
 _MOST_KNOWN_BYTES = 32 << 20
 _BYTES_PER_CALL = 512
+# A space and Latin or Cyrillic letters, in UTF-8: a word that the tokenizer's splitter would leave whole.
+_PLAIN_WORD = r"\A (?:[A-Za-z]|\xC3[\x80-\x96\x98-\xB6\xB8-\xBF]|[\xC4-\xC9\xD0\xD1][\x80-\xBF])+\z"
+# The bytes of a token that could reach from one plain word into the next.
+_ACROSS_WORDS = re.compile(r"(?:[A-Za-z]|(?<!\xC2)[\x80-\xBF]) ")
 
 
 @dataclass(frozen=True)
@@ -50,7 +56,7 @@ def _can_be_cut(definition: dict) -> bool:
         and not splitter["add_prefix_space"]
         and not any(model.get(name) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
         and not any(
-            token["lstrip"] or token["rstrip"] or not all("!" <= letter <= "~" for letter in token["content"])
+            token["lstrip"] or token["rstrip"] or re.search("[^!-~]|[A-Za-z][.,]", token["content"])
             for token in definition["added_tokens"]
         )
     )
@@ -73,6 +79,7 @@ class Encoder:
         spellings = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(vocabulary.size, np.int64)
         self._token_bytes[list(spellings.values())] = [len(spelling) for spelling in spellings]
+        self._of_plain_words = self._unsplit if vocabulary.in_chunks and self._needs_no_split() else self._split
         self._forget()
 
     def documents(self, batch: pa.RecordBatch | pa.Table) -> Iterator[tuple[pa.Table, np.ndarray, np.ndarray]]:
@@ -98,7 +105,8 @@ class Encoder:
         data, offsets = arrays.flat_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         gaps = np.flatnonzero(_is_gap(data[2:])) + 2
-        is_cut[gaps[_ends_word(data, gaps)]] = is_cut[offsets] = True
+        stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
+        is_cut[gaps[_ends_word(data, gaps)]] = is_cut[stops[_is_ascii_letter(data[stops - 1])]] = is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         chunks = arrays.binary_rows(data, cuts).dictionary_encode()
         ids, id_offsets = arrays.flat_bytes(self._recalled(chunks.dictionary).take(chunks.indices))
@@ -120,24 +128,58 @@ class Encoder:
         """The ids of each chunk as one binary value.
 
         Chunks that start with a gap and end with a word can be strung together, which saves most
-        calls. Their ids are parted again by counting bytes.
+        calls. Most of them are plain words, which can also skip the tokenizer's splitter.
         """
         data, offsets = arrays.flat_bytes(chunks)
         joinable = _is_gap(data[offsets[:-1]]) & (np.diff(offsets) > 1) & _ends_word(data, offsets[1:])
-        data, offsets = arrays.flat_bytes(chunks.filter(joinable))
-        calls = np.append(offsets[arrays.run_heads(offsets // _BYTES_PER_CALL)], offsets[-1])
-        joined_ids, _ = self._one_by_one(arrays.binary_rows(data, calls))
-        id_offsets = np.searchsorted(arrays.offsets_of(self._token_bytes[joined_ids]), offsets)
+        plain = pc.match_substring_regex(chunks, _PLAIN_WORD).to_numpy(zero_copy_only=False)
         other_ids, counts = self._one_by_one(chunks.filter(~joinable))
-        both = [arrays.binary_rows(joined_ids, id_offsets), arrays.binary_rows(other_ids, arrays.offsets_of(counts))]
-        places = np.where(joinable, np.cumsum(joinable), joinable.sum() + np.cumsum(~joinable)) - 1
-        return pa.concat_arrays(both).take(places)
+        by_kind = [
+            arrays.binary_rows(other_ids, arrays.offsets_of(counts)),
+            self._strung_together(chunks.filter(joinable & ~plain), self._split),
+            self._strung_together(chunks.filter(plain), self._of_plain_words),
+        ]
+        order = np.argsort(joinable.astype(np.int8) + plain, kind="stable")
+        return pa.concat_arrays(by_kind).take(np.argsort(order, kind="stable"))
+
+    def _strung_together(self, chunks: pa.Array, encode: Callable[[pa.Array], np.ndarray]) -> pa.Array:
+        """Encode many chunks in one call, and part their ids again by counting bytes."""
+        data, offsets = arrays.flat_bytes(chunks)
+        calls = np.append(offsets[arrays.run_heads(offsets // _BYTES_PER_CALL)], offsets[-1])
+        ids = encode(arrays.binary_rows(data, calls))
+        return arrays.binary_rows(ids, np.searchsorted(arrays.offsets_of(self._token_bytes[ids]), offsets))
+
+    def _split(self, texts: pa.Array) -> np.ndarray:
+        return self._one_by_one(texts)[0]
+
+    def _unsplit(self, texts: pa.Array) -> np.ndarray:
+        """The ids that the tokenizer's model gives to the bytes of some texts, by its merges alone."""
+        byte_of, merged = byte_of_letter(), self._tokenizer.model.tokenize
+        letters = "".join(map(chr, sorted(byte_of, key=byte_of.get)))
+        spellings = (codecs.charmap_decode(text, "strict", letters)[0] for text in texts.to_pylist())
+        return np.array([token.id for spelling in spellings for token in merged(spelling)], np.int32)
+
+    def _needs_no_split(self) -> bool:
+        """Whether plain words get the same ids side by side as they do one at a time."""
+        tokens = "\n".join(self._tokenizer.get_vocab(with_added_tokens=False)).translate(byte_of_letter())
+        return not self._tokenizer.model.ignore_merges and not _ACROSS_WORDS.search(tokens)
+
+
+def byte_of_letter() -> dict[int, int]:
+    """A token's spelling has visible Latin-1 bytes as they are, and the other bytes in order from U+0100 on."""
+    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    return dict(zip(visible, visible)) | dict(enumerate(sorted(set(range(0x100)) - set(visible)), 0x100))
 
 
 def _is_gap(data: np.ndarray) -> np.ndarray:
     return (data == ord(" ")) | (data == ord("\n"))
 
 
+def _is_ascii_letter(data: np.ndarray) -> np.ndarray:
+    lower_case = data | 0x20
+    return (lower_case >= ord("a")) & (lower_case <= ord("z"))
+
+
 def _ends_word(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Whether the character before each position is surely no white space: visible ASCII, or U+00C0 to U+07FF."""
     last, before = data[ends - 1], data[np.maximum(ends - 2, 0)]

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from erari.llm import queries
 from erari.llm.packing import fullest_combination, minimum_slack_bins, pack, packed_sequences, token_pieces
@@ -17,7 +17,7 @@ from erari.llm.tokens import Encoder, Vocabulary
 from tests.comparing import grouped, picked, records
 from tests.llm.corpora import documents_of, odd_rows, stored_rows
 
-AWKWARD = [*" \n\t\r \u0085 　 é×ßà中😀\0.1a", "  ", "\n\n", "'s", "'", "word", "<|endoftext|>"]
+AWKWARD = [*" \n\t\r \u0085 　 é×ßà中😀\0.,1aж", "  ", "\n\n", "'s", "'", "word", "<|endoftext|>"]
 TEXTS = st.one_of(st.none(), st.text(), st.lists(st.sampled_from(AWKWARD), max_size=30).map("".join))
 
 
@@ -46,6 +46,22 @@ def test_chunk_by_chunk_gives_the_ids_of_the_whole_text(encoder, plain_ids, text
     assert encoded(encoder, texts) == [[*plain_ids(text), 2] for text in texts]
 
 
+def test_so_it_does_for_words_with_any_letter_or_sign_of_two_bytes(encoder, plain_ids):
+    texts = [f"x {sign} a{sign}b, {sign}{sign}. A{sign}... Z.{sign}" for sign in map(chr, range(0x800))]
+    assert encoded(encoder, texts) == [[*plain_ids(text), 2] for text in texts]
+
+
+@pytest.mark.parametrize(("merges", "token", "whole_words"), [([("a", "Ġ")], "aĠ", False), ([], "Ġba", True)])
+def test_words_go_through_the_splitter_if_the_model_needs_it(spark, tmp_path, merges, token, whole_words):
+    spellings = [*sorted(pre_tokenizers.ByteLevel.alphabet()), token]
+    tokenizer = Tokenizer(models.BPE({it: no for no, it in enumerate(spellings)}, merges, ignore_merges=whole_words))
+    tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
+    tokenizer.save(str(tmp_path / "small.json"))
+    vocabulary, text = Vocabulary.load(spark, "small.json", str(tmp_path)), "a ba ca da"
+    assert vocabulary.in_chunks
+    assert encoded(Encoder(vocabulary, 0), [text]) == [[*tokenizer.encode(text).ids, 0]]
+
+
 def test_a_tokenizer_of_another_kind_is_given_whole_texts(spark):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     expected = tokenizer.encode("Two  Words, apart", add_special_tokens=False).ids
