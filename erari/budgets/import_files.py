@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from erari.budgets.lines import LINE_KEY
 from erari.budgets.rows import BUDGET_FILE, PHASES, PLANNED
-from erari.functions.json_values import as_object, json_members, json_object
+from erari.functions.json_values import json_record
 from erari.functions.numbers import MONEY
 
 # The members of every object, with their types. A breakdown by chapter adds the code that it splits.
@@ -18,6 +18,9 @@ MEMBERS = {
     **dict.fromkeys(["amount", "amount_per_inhabitant"], MONEY),
 }
 BREAKDOWN_MEMBERS = dict.fromkeys(["custom_code", "functional_code"], "string")
+# An array is read once for its objects' values, and once for their keys alone, which tells absent from null.
+VALUES = f"array<struct<{', '.join(f'{name} {kind}' for name, kind in (MEMBERS | BREAKDOWN_MEMBERS).items())}>>"
+KEYS = "array<map<string,void>>"
 # The members that the portal names otherwise than the lines do.
 _LINE_COLUMNS = {"ine_code": "organization_id", "autonomy_id": "autonomous_region_id", "year": "file_year"}
 
@@ -31,23 +34,24 @@ def array_frames(coverage: DataFrame) -> DataFrame:
 
 def array_elements(lines: DataFrame) -> DataFrame:
     """Each line as a JSON object. They are ordered by their keys, so that equal lines give equal files."""
-    shared = json_members(**{name: F.col(_LINE_COLUMNS.get(name, name)) for name in MEMBERS})
-    added = (F.when(F.isnotnull(name), json_members(**{name: F.col(name)})) for name in BREAKDOWN_MEMBERS)
+    shared = {name: F.col(_LINE_COLUMNS.get(name, name)) for name in MEMBERS}
+    breakdowns = (F.when(F.isnotnull(name), json_record(**shared, **{name: F.col(name)})) for name in BREAKDOWN_MEMBERS)
     return lines.select(
         *BUDGET_FILE,
         "phase",
         F.lit(0).alias("list"),
         F.struct(*LINE_KEY).alias("order"),
-        json_object(shared, *added).alias("json"),
+        F.coalesce(*breakdowns, json_record(**shared)).alias("json"),
     )
 
 
 def objects_of(arrays: DataFrame) -> DataFrame:
-    """One row per object of each ``document``, with its file's ``phase`` and ``array_length`` and its ``key_count``."""
-    members, types = F.col("members"), MEMBERS | BREAKDOWN_MEMBERS
-    columns = [members[name].cast(data_type).alias(name) for name, data_type in types.items()]
+    """One row per object, with its file's ``phase`` and ``array_length`` and its ``key_count``.
+
+    Each array is given as a ``document`` of the type ``VALUES``, and as ``keys`` of the type ``KEYS``.
+    """
     return (
-        arrays.select("phase", F.size("document").alias("array_length"), F.explode("document").alias("object"))
-        .withColumn("members", as_object(F.col("object")))
-        .select(*columns, "phase", F.col("array_length").cast("bigint"), F.size(members).alias("key_count"))
+        arrays.withColumn("array_length", F.size("document").cast("bigint"))
+        .select("phase", "array_length", F.inline(F.arrays_zip("document", "keys")))
+        .select("document.*", "phase", "array_length", F.size("keys").alias("key_count"))
     )

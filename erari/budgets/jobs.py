@@ -136,7 +136,7 @@ def publish_import_files(inputs: Inputs, output: str, selection: Selection = EVE
         lambda: export.write_documents(staged(frames), import_files.array_elements(lines), files.union(named)),
         lambda: _report_oversized(lines, files, PHASES, output),
     )
-    return import_files.objects_of(export.read_documents("array<variant>"))
+    return import_files.objects_of(export.read_documents(import_files.VALUES, keys=import_files.KEYS))
 
 
 def check_rows(inputs: Inputs, output: str, selection: Selection = EVERYTHING, strict: bool = False) -> DataFrame:

@@ -17,6 +17,11 @@ class Folder:
         """The folder's full URI, for libraries that do not know the session's default file system."""
         return self._storage.makeQualified(self._path).toUri().toASCIIString()
 
+    def mounted_path(self) -> str | None:
+        """The folder's path in the operating system; ``None`` on any other storage than ``file:``."""
+        uri = self._storage.makeQualified(self._path).toUri()
+        return uri.getPath() if uri.getScheme() == "file" else None
+
     def names(self) -> list[str]:
         """The names of the folder's direct children; none if it does not exist."""
         if not self._storage.exists(self._path):
@@ -37,6 +42,9 @@ class Folder:
         """The bytes of all files below the path."""
         return self._storage.getContentSummary(self._path).getLength()
 
+    def make(self) -> None:
+        self._storage.mkdirs(self._path)
+
     def touch(self, name: str) -> None:
         """Create an empty file, failing if it exists."""
         self._storage.create(self._path_of(self._path, name), False).close()

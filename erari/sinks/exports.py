@@ -17,6 +17,7 @@ from erari.filesystem import Folder
 from erari.functions.json_values import json_record
 from erari.operators.reshape import as_lookup, union_all
 from erari.session import shuffle_partitions
+from erari.sinks import mounted
 from erari.workspace import run_together
 
 _PUBLISHED = "_PUBLISHED"
@@ -77,25 +78,31 @@ class StoredExport:
             rows.withColumn("section", 2 * F.col("list") + no)
             for no, rows in enumerate([texts, elements.select(*names, "list", "order", "json")])
         )
-        sections = lines.groupBy(*section).agg(F.min("order").alias("first"), F.count("order").alias("size"))
-        sections = sections.withColumn("size", F.sum("size").over(Window.partitionBy(*names)))
-        lines, tasks = lines.join(as_lookup(sections), section), shuffle_partitions(self.spark)
+        tasks = shuffle_partitions(self.spark)
         if largest_file is None:
             shared_out = lines.repartition(tasks, *names)
+            follows = F.row_number().over(Window.partitionBy(*section).orderBy("order")) > 1
         else:
+            sections = lines.groupBy(*section).agg(F.min("order").alias("first"), F.count("order").alias("size"))
+            sections = sections.withColumn("size", F.sum("size").over(Window.partitionBy(*names)))
             place_if_large = F.when(F.col("size") > largest_file, F.struct("section", "order"))
-            shared_out = lines.repartitionByRange(tasks, *names, place_if_large)
-        line = F.concat_ws("", F.when(F.col("order") > F.col("first"), ","), "json")
-        self._publish(shared_out.sortWithinPartitions(*section, "order").select(*names, line), frames, cleared)
+            shared_out = lines.join(as_lookup(sections), section).repartitionByRange(tasks, *names, place_if_large)
+            follows = F.col("order") > F.col("first")
+        with_commas = shared_out.withColumn("json", F.concat_ws("", F.when(follows, ","), "json"))
+        self._publish(with_commas.sortWithinPartitions(*section, "order").select(*names, "json"), frames, cleared)
 
     def read_records(self, schema: StructType) -> DataFrame:
         """The records of :meth:`write_records` that are in force."""
         return self._read(whole_files=False).select(F.inline(F.array(F.from_json("value", schema, _STRICT))))
 
-    def read_documents(self, data_type: str) -> DataFrame:
-        """Each folder in force with its ``document``, for those of :meth:`write_documents` that are one file."""
-        document = F.from_json("value", data_type, _STRICT)
-        return self._read(whole_files=True).select(*self.folders.names, document.alias("document"))
+    def read_documents(self, data_type: str, **further: str) -> DataFrame:
+        """Each folder in force with its ``document``, for those of :meth:`write_documents` that are one file.
+
+        ``further`` columns hold the same document, read as other types.
+        """
+        types = {"document": data_type, **further}
+        documents = (F.from_json("value", types[name], _STRICT).alias(name) for name in types)
+        return self._read(whole_files=True).select(*self.folders.names, *documents)
 
     def manifest(self) -> DataFrame:
         """Each folder in force with its ``generation``."""
@@ -118,16 +125,27 @@ class StoredExport:
         manifest = manifest.groupBy(*names).agg(F.max("generation").alias("generation"))
         run_together(
             self.spark,
-            lambda: lines.toDF(*names, "value").write.partitionBy(*names).text(f"{self.path}/generation={no}"),
+            lambda: self._write(lines.toDF(*names, "value"), f"{self.path}/generation={no}"),
             lambda: manifest.write.json(f"{self.path}/manifest={no}", ignoreNullFields=False),
         )
         Folder(self.spark, f"{self.path}/manifest={no}").touch(_PUBLISHED)
 
+    def _write(self, lines: DataFrame, path: str) -> None:
+        folder = Folder(self.spark, path)
+        if root := folder.mounted_path():
+            folder.make()
+            mounted.write_lines(lines, root, self.folders.names)
+        else:
+            lines.write.partitionBy(*self.folders.names).text(path)
+
     def _read(self, whole_files: bool) -> DataFrame:
         def folder_name() -> Column:
             return F.array(*(F.concat_ws("", name) for name in (*self.folders.names, "generation"))).alias("folder")
 
         manifest, schema = self.manifest(), f"value string, {self.folders.toDDL()}, generation int"
+        if whole_files and (root := Folder(self.spark, self.path).mounted_path()):
+            folders = manifest.repartition(shuffle_partitions(self.spark), *self.folders.names)
+            return mounted.read_texts(folders.select("generation", *self.folders.names), root).drop("generation")
         generations = [f"{self.path}/generation={no}" for no in self._generations_in_force(manifest)]
         reader = self.spark.read.schema(schema).format("text").options(basePath=self.path, wholetext=whole_files)
         texts = reader.load(generations) if generations else self.spark.createDataFrame([], schema)

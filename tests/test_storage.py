@@ -13,6 +13,7 @@ from tests.comparing import picked, published_records
 
 TABLE = Table("things", key=["key"])
 EXPORT = Export("things", "key int")
+NAMED_EXPORT = Export("things", "name string")
 
 
 @pytest.fixture
@@ -122,6 +123,36 @@ def test_a_stop_in_mid_write_or_before_publishing_leaves_the_earlier_export_whol
     assert [Path(path).name for path in export.expired_generations()] == [f"generation={no}" for no in (1, 2, 3)]
 
 
+def write_arrays(export, elements) -> None:
+    frames = elements.select("name").distinct().withColumn("frame", F.lit(["[", "]"]))
+    export.write_documents(frames, elements.withColumns({"list": F.lit(0), "json": F.concat_ws("", "order")}), frames)
+
+
+def test_documents_on_a_mounted_disk_are_one_file_each_and_are_read_without_listing_them(spark, output):
+    export = NAMED_EXPORT.at(spark, output)
+    write_arrays(export, spark.range(25_000).selectExpr("if(id < 3, 'small', 'large') AS name", "id AS order"))
+    documents = export.read_documents("array<int>")
+    assert picked(documents, "name", "document") == [("large", list(range(3, 25_000))), ("small", [0, 1, 2])]
+    assert not [file for file in documents.inputFiles() if "generation=" in file]
+    assert sum(path.is_file() for path in Path(export.path, "generation=1").rglob("*")) == 2
+
+
+def test_an_export_has_the_same_folders_and_bytes_on_a_mounted_disk_as_on_other_storage(spark, tmp_path):
+    def files(root: Path) -> dict[Path, bytes]:
+        return {file.parent.relative_to(root): file.read_bytes() for file in root.glob("*/generation=1/*/part-*")}
+
+    names = [None, "../a/b", "007", "100% {a}=[b]: c?", "it's\t#1*"]
+    disk, store = tmp_path / "a disk", tmp_path / "store"
+    store.mkdir()
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.exports.link./store", store.as_uri())
+    elements = spark.createDataFrame([(name, no) for name in names for no in (2, 1)], "name string, order int")
+    for output in (str(disk), "viewfs://exports/store"):
+        export = NAMED_EXPORT.at(spark, output)
+        write_arrays(export, elements.coalesce(1))
+        assert picked(export.read_documents("array<int>"), "name", "document") == [(name, [1, 2]) for name in names]
+    assert len(files(disk)) == len(names) and files(disk) == files(store)
+
+
 def test_scratch_tables_lie_in_the_shared_folder(spark, rows):
     assert all(shared_folder(spark).removeprefix("file:") in file for file in staged(rows((1, "a"))).inputFiles())
 
