@@ -56,6 +56,11 @@ def with_answers(attachments: DataFrame, answers: DataFrame) -> DataFrame:
     return attachments.join(best, list(ATTACHMENT), "left").select(*ATTACHMENT, "name", "answer.*")
 
 
+def public_codes(projects: DataFrame) -> DataFrame:
+    """The columns of :func:`project_documents` that decide a project's action, without making its document."""
+    return projects.select(*PROJECT, _public_code().alias("external_id"), "listed_at")
+
+
 def project_documents(
     projects: DataFrame,
     form: Form,
@@ -98,7 +103,7 @@ def project_documents(
         .withColumns(
             {
                 "items": F.coalesce("items", F.array()),
-                "external_id": as_text(value("codi")),
+                "external_id": _public_code(),
                 "title": as_string(value("nom_projecte")),
                 "type_label": F.concat_ws(" - ", *(or_empty(as_string(value(key))) for key in _TYPE_KEYS)),
             }
@@ -145,6 +150,10 @@ def _around_attributes(template: str, replaced: Collection[str]) -> tuple[str, s
     return opening, closing
 
 
+def _public_code() -> Column:
+    return as_text(value("codi"))
+
+
 def _items_of(uid: Column) -> Column:
     return F.filter("items", lambda item: item.uid == uid).json
 

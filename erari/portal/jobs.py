@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from erari.investments import documents, sync
+from erari.investments.content import PROJECT
 from erari.investments.jobs import DEFAULT_COLLECTION, Prepared, prepare
 from erari.investments.vocabularies import TERM_KEY, created_terms
 from erari.operators.reshape import as_lookup, union_all
@@ -37,11 +38,12 @@ def deliver_all(
     """
 
     def plan_pages() -> tuple[DataFrame, dict]:
-        pages = staged(paged_requests(read_plans(inputs, courier.output, selection), page_size))
-        return staged_with_metrics(requests.with_plan_version(pages), last_wave=F.max("wave"))
+        plans = read_plans(inputs, courier.output, selection)
+        pages, paging = staged_with_metrics(paged_requests(plans, page_size), last_wave=F.max("wave"))
+        return requests.with_plan_version(pages), paging
 
-    def deliver(*parts: DataFrame) -> None:
-        receipts = courier.deliver(union_all(parts), prepared.upload_records)
+    def deliver(**parts: DataFrame) -> None:
+        receipts = courier.deliver({requests.KINDS[sort]: parts[sort] for sort in parts}, prepared.upload_records)
         waves.append(receipts.withColumn("wave", F.lit(len(waves))))
 
     def next_pages() -> DataFrame:
@@ -53,17 +55,18 @@ def deliver_all(
     )
     stored = sync.stored_investments(inputs.table("stored_projects"))
     deliver(
-        requests.term_requests(prepared.vocabularies, endpoints),
-        requests.attachment_requests(prepared.attachments, endpoints),
-        requests.plan_requests(pages, 0, endpoints),
+        terms=requests.term_requests(prepared.vocabularies, endpoints),
+        attachments=requests.attachment_requests(prepared.attachments, endpoints),
+        plans=requests.plan_requests(pages, 0, endpoints),
     )
-    outbox = sync.outbox(sync.upsert_actions(staged(_answered_documents(prepared, waves[0], template)), stored))
-    deliver(requests.project_requests(outbox, endpoints), next_pages())
+    actions = sync.upsert_actions(staged(documents.public_codes(prepared.projects)), stored)
+    outbox = _answered_documents(prepared, waves[0], template).join(sync.outbox(actions), list(PROJECT), "left_semi")
+    deliver(projects=requests.project_requests(outbox, endpoints), plans=next_pages())
     deletions = sync.deletions(prepared.entries, sync.listed_codes(prepared.entries, kept_codes), stored)
-    deliver(_after(waves, requests.deletion_requests(deletions, endpoints)), next_pages())
+    deliver(projects=_after(waves, requests.deletion_requests(deletions, endpoints)), plans=next_pages())
     while len(waves) <= (paging["last_wave"] or 0):
-        deliver(next_pages())
-    deliver(_after(waves, requests.announcements(union_all(waves), endpoints), ["organization_id", "module"]))
+        deliver(plans=next_pages())
+    deliver(updates=_after(waves, requests.announcements(union_all(waves), endpoints), ["organization_id", "module"]))
     return union_all(waves)
 
 
@@ -83,7 +86,7 @@ def _answered_documents(prepared: Prepared, receipts: DataFrame, template: str)
         return about.join(delivered.select("subject", "answer", "uploaded"), "subject", "left")
 
     terms = with_receipt(created_terms(prepared.vocabularies), TERM_KEY, "term")
-    terms = terms.select(*TERM_KEY, F.col("answer").try_cast("bigint").alias("term_id"))
+    terms = staged(terms.select(*TERM_KEY, F.col("answer").try_cast("bigint").alias("term_id")))
     uploads = with_receipt(prepared.attachments, requests.ATTACHMENT_KEY, "attachment")
     files = documents.with_answers(prepared.attachments, uploads.select(*documents.ATTACHMENT, "uploaded.*"))
     return documents.project_documents(prepared.projects, prepared.form, prepared.term_uses, terms, files, template)

@@ -18,13 +18,21 @@ from erari.functions.json_values import json_record
 from erari.investments.content import PROJECT
 from erari.investments.sync import PUBLIC_CODE
 from erari.investments.vocabularies import TERM_KEY
-from erari.operators.reshape import as_lookup
 from erari.plans.projects import PLAN
+from erari.workspace import staged
 
 INVESTMENTS, PLANS, DATASETS = "investments", "plans", "datasets"
 ATTACHMENT_KEY = (*PROJECT, "file_name", "file_sha256")
 UPLOAD_KEY = (*DATASET, "request_no")
 PUBLISH_ACTIVITY, CLEAR_CACHE = "publish_activity", "clear_cache"
+# The kinds of request about each sort of subject. Subjects of different sorts have different keys, so never coincide.
+KINDS = {
+    "terms": ("term",),
+    "attachments": ("attachment",),
+    "projects": ("project", "deletion"),
+    "plans": ("plan",),
+    "updates": ("activity", "cache"),
+}
 # The events that tell the portal's subscribers about an update.
 _EVENTS = {INVESTMENTS: "investments_projects_updated", PLANS: "plans_projects_updated"}
 
@@ -138,7 +146,7 @@ def deletion_requests(deletions: DataFrame, endpoints: Endpoints) -> DataFrame:
 def with_plan_version(pages: DataFrame) -> DataFrame:
     """A plan may be reset, so its pages share a ``version``: when any of them changes, all are sent again."""
     versions = pages.groupBy(*PLAN).agg(combined_version("wave", "page_no", "body").alias("version"))
-    return pages.join(as_lookup(versions), list(PLAN))
+    return pages.join(staged(versions), list(PLAN))
 
 
 def plan_requests(pages: DataFrame, wave: int, endpoints: Endpoints) -> DataFrame:

@@ -21,6 +21,8 @@ _RESULT = "accepted boolean, http_status int, response binary, attempts int"
 _SLOW_ANSWER_SECONDS = 4
 _SECONDS_PER_BATCH = 600
 _UNTHROTTLED_BATCH = 100_000
+# Each key draws one of so many lots, and a batch is a range of them.
+_LOTS = 2**31 - 1
 # A task hands its responses on whenever it holds this many bytes of them.
 _HELD_BYTES = 32 << 20
 
@@ -35,14 +37,15 @@ class Pace:
     backoff_seconds: float = 2.0
     batch_size: int | None = None
 
-    def batches_of(self, requests: DataFrame, count: int, key: str) -> list[DataFrame]:
-        """Cut ``count`` requests by their ``key``. Unless told, a batch is about ten minutes of a limited rate."""
+    def batch_count(self, count: int) -> int:
+        """The batches that ``count`` requests make. Unless told, a batch is about ten minutes of a limited rate."""
         usual = self.requests_per_second * _SECONDS_PER_BATCH if self.requests_per_second else _UNTHROTTLED_BATCH
-        batches = math.ceil(count / max(self.batch_size or usual, 1))
-        if batches <= 1:
-            return [requests] * batches
-        dealt = staged(requests.withColumn("_batch", F.pmod(F.xxhash64(key), batches)).sortWithinPartitions("_batch"))
-        return [dealt.filter(F.col("_batch") == no).drop("_batch") for no in range(batches)]
+        return math.ceil(count / max(self.batch_size or usual, 1))
+
+    def batches_of(self, requests: DataFrame, count: int, key: str) -> list[DataFrame]:
+        """Cut ``count`` requests by their ``key``."""
+        batches = self.batch_count(count)
+        return [requests] * batches if batches <= 1 else cut_by_lot(staged(with_lots(requests, key)), batches)
 
     def senders_on(self, cores: int) -> int:
         """Unless told, use all cores, or as many as keep up a limited rate when answers are slow."""
@@ -50,6 +53,17 @@ class Pace:
         return self.senders or min(cores, enough)
 
 
+def with_lots(requests: DataFrame, key: str) -> DataFrame:
+    """Order requests by a ``lot`` that their ``key`` draws. Stored so, they can be cut into any number of batches."""
+    return requests.withColumn("lot", F.pmod(F.xxhash64(key), _LOTS)).sortWithinPartitions("lot")
+
+
+def cut_by_lot(requests: DataFrame, batches: int) -> list[DataFrame]:
+    """Stored requests of :func:`with_lots` in about equal batches."""
+    ranges = ((no * _LOTS // batches, (no + 1) * _LOTS // batches - 1) for no in range(batches))
+    return [requests.filter(F.col("lot").between(first, last)).drop("lot") for first, last in ranges]
+
+
 def sent(requests: DataFrame, transport: Transport, pace: Pace, queue: str, turn: str | None = None) -> DataFrame:
     """The requests with ``accepted``, ``http_status``, ``response`` and ``attempts`` in place of their content.
 

@@ -10,7 +10,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from erari.filesystem import Folder
@@ -52,12 +52,20 @@ class StoredTable:
     def exists(self) -> bool:
         return bool(self._loads_in_force())
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later loads do not change what the returned frame holds."""
+    def may_hold(self, where: Column) -> bool:
+        """Whether a load in force has such a row, even if a later one has replaced it. This shuffles nothing."""
+        loads = self._loads_in_force()
+        return bool(loads) and not self._reader(loads).parquet(*self._folders(loads)).filter(where).isEmpty()
+
+    def read(self, where: Column | None = None) -> DataFrame:
+        """The table as it is now. Later loads do not change what the returned frame holds.
+
+        ``where`` picks rows before the loads are compared, so all rows ever loaded for a key must agree on it.
+        """
         loads = self._loads_in_force()
         if not loads:
             raise FileNotFoundError(f"Nothing has been loaded into {self.path}.")
-        return self._read(loads)
+        return self._read(loads, where)
 
     def expired_loads(self) -> list[str]:
         """The folders that later loads have made needless. They may be removed once no reader has them open."""
@@ -84,6 +92,14 @@ class StoredTable:
             load = union_all([load, self._bare_keys(cleared)])
         return _rows_of(self._add_changes(load), rows.columns)
 
+    def replace_in_steps(self, steps: Sequence[DataFrame]) -> DataFrame:
+        """:meth:`replace` with a load for each step. Returns the rows of all, as written, in the first's columns."""
+        loads = []
+        for rows in steps:
+            loads.append(self._next_load())
+            self.replace(rows)
+        return self.spark.read.schema(steps[0].schema).parquet(*self._folders(loads))
+
     def replace_routed(self, rows: DataFrame, is_row: Column, note: str) -> DataFrame:
         """Replace every key in ``rows`` by those that meet ``is_row``, and return the key and column ``note`` of all.
 
@@ -127,21 +143,27 @@ class StoredTable:
     def _bare_keys(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.table.key).distinct().withColumn("_is_row", F.lit(False))
 
-    def _read(self, loads: Sequence[int]) -> DataFrame:
-        return self._latest(loads).filter("_is_row").drop("_is_row", _NOTE, "load")
+    def _folders(self, loads: Sequence[int]) -> list[str]:
+        return [f"{self.path}/load={no}" for no in loads]
 
-    def _latest(self, loads: Sequence[int]) -> DataFrame:
-        """The rows and bare keys of some loads, for each key from the last of them that names it."""
-        folders = [f"{self.path}/load={no}" for no in loads]
+    def _reader(self, loads: Sequence[int]) -> DataFrameReader:
         reader = self.spark.read.options(basePath=self.path, mergeSchema=len(loads) > 1)
-        if self.table.schema:
-            reader = reader.schema(f"{self.table.schema}, _is_row boolean, load int")
-        rows = reader.parquet(*folders)
+        return reader.schema(f"{self.table.schema}, _is_row boolean, load int") if self.table.schema else reader
+
+    def _read(self, loads: Sequence[int], where: Column | None = None) -> DataFrame:
+        return self._latest(loads, where).filter("_is_row").drop("_is_row", _NOTE, "load")
+
+    def _latest(self, loads: Sequence[int], where: Column | None = None) -> DataFrame:
+        """The rows and bare keys of some loads, for each key from the last of them that names it."""
+        folders, reader = self._folders(loads), self._reader(loads)
+        is_wanted = F.lit(True) if where is None else where | ~F.col("_is_row")
+        rows = reader.parquet(*folders).filter(is_wanted)
         if self.table.key and len(loads) > 1:
             # Read on their own, small later loads are known to be small, and the first is not shuffled.
             later = (
                 reader.schema(rows.schema)
                 .parquet(*folders[1:])
+                .filter(is_wanted)
                 .groupBy(*(F.col(name).alias(f"_later_{name}") for name in self.table.key))
                 .agg(F.max("load").alias("_later_load"))
             )
@@ -158,12 +180,15 @@ class StoredTable:
         return loads[first:]
 
     def _add_load(self, load: DataFrame, markers: Sequence[str]) -> DataFrame:
-        folder = f"{self.path}/load={max(self._load_numbers(), default=0) + 1}"
+        folder = f"{self.path}/load={self._next_load()}"
         load.write.partitionBy(*self.table.partition_by).parquet(folder)
         for marker in markers:
             Folder(self.spark, folder).touch(marker)
         return self.spark.read.schema(load.schema).parquet(folder)
 
+    def _next_load(self) -> int:
+        return max(self._load_numbers(), default=0) + 1
+
     def _load_numbers(self) -> list[int]:
         names = Folder(self.spark, self.path).names()
         return sorted(int(name.removeprefix("load=")) for name in names if name.startswith("load="))

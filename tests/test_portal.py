@@ -16,18 +16,20 @@ import pytest
 from erari.budgets import jobs as budgets
 from erari.budgets.lines import budget_lines
 from erari.budgets.rows import as_budget_rows
+from erari.filesystem import Folder
 from erari.investments.vocabularies import TERM_KEY
 from erari.invoices import jobs as invoices
 from erari.plans.sql import PROJECT_LEVELS
 from erari.portal import queries, transport
 from erari.portal.delivery import Courier
 from erari.portal.jobs import deliver_all
-from erari.portal.requests import Endpoints, term_requests
+from erari.portal.requests import KINDS, Endpoints, deletion_requests, project_requests, term_requests
 from erari.portal.sending import Pace
 from erari.portal.transport import HttpTransport, Request, Response, Sender
 from erari.sinks.tables import StoredTable
 from erari.sources.inputs import Inputs
 from erari.sources.schemas import string_columns
+from erari.workspace import shared_folder
 from tests import plain_csv
 from tests.building import (
     detail_file,
@@ -162,6 +164,37 @@ def test_a_stopped_delivery_repeats_one_batch_at_most(spark, tmp_path, output, m
     assert len(set(sent)) == 40 and 0 < len(sent) - 40 < sent_before / 2
 
 
+def test_a_delivery_in_batches_stores_its_requests_once_and_returns_its_receipts_as_written(spark, tmp_path, output):
+    terms = spark.createDataFrame([("7", "name", str(no), "Nou", None) for no in range(30)], TERM_COLUMNS)
+    courier = Courier(recording_portal(tmp_path / "log"), output, Pace(None, senders=1, batch_size=10))
+    scratch = Folder(spark, shared_folder(spark))
+    before = set(scratch.names())
+    receipts = courier.deliver(term_requests(terms.coalesce(1), Endpoints()))
+    assert len(set(scratch.names()) - before) == 1
+    assert all("/receipts/load=" in file for file in receipts.inputFiles())
+    assert picked(receipts, "outcome", "attempts") == [("delivered", 1)] * 30
+    assert len((tmp_path / "log").read_text().splitlines()) == len(set(picked(receipts, "subject"))) == 30
+
+
+def test_requests_are_looked_up_only_among_receipts_that_can_share_their_subjects(spark, output, monkeypatch):
+    def deliver(sort: str, requests) -> tuple:
+        return picked(courier.deliver({KINDS[sort]: requests.coalesce(1)}), "attempts", "idempotency_key")[0]
+
+    def noting_kinds(table, *where):
+        looked_at.append(picked(read(table, *where), "kind"))
+        return read(table, *where)
+
+    courier, read, looked_at = Courier(transport.DryRun(), output, Pace(None, senders=1)), StoredTable.read, []
+    monkeypatch.setattr(StoredTable, "read", noting_kinds)
+    term = spark.createDataFrame([("7", "name", "Nou", "Nou", None)], TERM_COLUMNS)
+    project = spark.sql("SELECT 1L organization_id, 'A' external_id, 40 stored_id, '{}' document, true is_complete")
+    deliver("terms", term_requests(term, Endpoints()))
+    steps = (project_requests, deletion_requests, project_requests, project_requests)
+    attempts, keys = zip(*(deliver("projects", requests_of(project, Endpoints())) for requests_of in steps))
+    assert attempts == (1, 1, 1, 0) and len(set(keys)) == 3
+    assert looked_at == [[("project",)], [("deletion",)], [("project",)]]
+
+
 def test_announcements_follow_each_run_and_count_what_it_left_stored(spark, odd, tmp_path):
     expected, downloads = [], read_table(odd, "source_files")
     early = [file for file in downloads if file["fetched_at"] < instant(9)]
